@@ -1,0 +1,57 @@
+"""Single cleaning steps over whole raw inputs, for seeing what a rule does before a load relies on it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ludolake.functions import companies
+from ludolake.functions.dates import date_parts
+from ludolake.functions.lists import decode_number_list, decode_text_list
+from ludolake.functions.text import normalize_title, override_like
+from ludolake.operators.repair import nullify
+from ludolake.operators.shape import melt
+from ludolake.plans import game_sources
+from ludolake.plans.corrections import load_corrections
+from ludolake.sources.inputs import InputFolder
+
+
+def company_names(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per name in the developer and publisher cells of the usage records, without legal forms."""
+    cells = melt(InputFolder(spark, folder).read("usage_stats"), ["developer", "publisher"], "string", "role", ["seq"])
+    names = cells.select("seq", "role", F.posexplode(companies.company_names(F.col("value"))))
+    return names.selectExpr("seq", "role", "pos + 1 AS pos", "col AS name")
+
+
+def title_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usage record's name after the substring rewrites, and after the wildcard overrides as well."""
+    inputs = InputFolder(spark, folder)
+    corrections = load_corrections(inputs.read("fix_rules"))
+    rewritten = normalize_title(F.col("name"), corrections.title_rewrites).alias("clean_title")
+    titles = inputs.read("usage_stats").select("seq", rewritten)
+    return titles.withColumn("final_title", override_like(F.col("clean_title"), corrections.title_overrides))
+
+
+def plain_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store record's description, languages and system requirements without the listed markup."""
+    texts = game_sources.plain_texts()
+    return InputFolder(spark, folder).read("store_details").withColumns(texts).select("seq", *texts)
+
+
+def release_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store record's release month, read from text in several languages; null where it is known wrong."""
+    inputs = InputFolder(spark, folder)
+    dated = game_sources.with_release_month(inputs.read("store_details"), load_corrections(inputs.read("fix_rules")))
+    return dated.select("seq", "release_date").withColumns(date_parts(F.col("release_date"), "release"))
+
+
+def decode_list_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' genre ids and countries as arrays, and whether either cell held text that is no list."""
+    decoded = nullify(InputFolder(spark, folder).read("series_rows").select("seq", "genre_ids", "origin_country"))
+    return decoded.withColumns({
+        "ids": decode_number_list(F.col("genre_ids")),
+        "countries": decode_text_list(F.col("origin_country")),
+    }).selectExpr(
+        "seq",
+        "ids AS genre_ids",
+        "countries AS origin_country",
+        "isnull(ids) != isnull(genre_ids) OR isnull(countries) != isnull(origin_country) AS is_malformed",
+    )

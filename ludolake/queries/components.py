@@ -1,0 +1,67 @@
+"""Principal component studies of games, labelled by genre, by release year and by media success."""
+
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ludolake.plans import tables
+from ludolake.plans.components import (
+    BY_GENRE,
+    BY_MEDIA,
+    BY_YEAR,
+    STUDIES,
+    ComponentAnalysis,
+    Study,
+    feature_rows,
+    game_features,
+)
+from ludolake.plans.derived import read_tables
+from ludolake.runtime import concurrently, scratch_folder
+from ludolake.sources.zone import Zone
+
+
+def _features_and_streams(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    *media, streams = read_tables(spark, folder, tables.GAMES, tables.MOVIES, tables.SERIES, tables.STREAMS)
+    return game_features(*media), streams
+
+
+def _analysis(spark: SparkSession, folder: str, studies: Sequence[Study] = STUDIES) -> ComponentAnalysis:
+    return ComponentAnalysis(*_features_and_streams(spark, folder), studies)
+
+
+def pca_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The 24 numeric features and the labels, once per game and stream observation."""
+    return feature_rows(*_features_and_streams(spark, folder))
+
+
+def pca_feature_scaling(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """How each study fills and standardizes each feature. The standardized rows are published in `target`."""
+    analysis, zone = _analysis(spark, folder), Zone(spark, target or scratch_folder(spark, "features"))
+    concurrently(spark, *(partial(zone.replace, study.name, analysis.z_scores(study)) for study in STUDIES))
+    return analysis.scaling
+
+
+def pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature's loading on the first six components of each study."""
+    return _analysis(spark, folder).loadings()
+
+
+def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of variance that each of a study's first six components explains."""
+    return _analysis(spark, folder).explained_variance()
+
+
+def pca_scores_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the genre study on its first two components."""
+    return _analysis(spark, folder, [BY_GENRE]).scores(BY_GENRE)
+
+
+def pca_scores_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the release year study on its first two components."""
+    return _analysis(spark, folder, [BY_YEAR]).scores(BY_YEAR)
+
+
+def pca_scores_by_media(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the media success study on its first two components."""
+    return _analysis(spark, folder, [BY_MEDIA]).scores(BY_MEDIA)

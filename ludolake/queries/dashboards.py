@@ -1,0 +1,110 @@
+"""The warehouse's views, answered without building the fact table.
+
+The fact table repeats a game for every studio and stream observation. Each query here gives its view the
+smallest input that has the same answer: repeats that cannot matter are left out, and those that are summed or
+averaged are reduced to one row per game first.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ludolake.plans import tables, views
+from ludolake.plans.derived import cleaned_tables
+from ludolake.plans.fact import game_facts, with_studios
+from ludolake.plans.streams import match_streams
+from ludolake.plans.studios import studios_of_game
+from ludolake.sources.lake import Tables
+
+
+def _games(cleaned: Tables) -> DataFrame:
+    return game_facts(cleaned.read(tables.GAMES))
+
+
+def _per_studio(cleaned: Tables, games: DataFrame | None = None) -> DataFrame:
+    return with_studios(_games(cleaned) if games is None else games, cleaned.read(tables.LISTED_STUDIOS))
+
+
+def _with_audience(cleaned: Tables, aggregate: Column) -> DataFrame:
+    audience = cleaned.read(tables.STREAMS).groupBy(F.col("game_name").alias("title")).agg(aggregate)
+    return _games(cleaned).join(audience, "title", "left")
+
+
+def _summed_over_observations(cleaned: Tables, measure: str) -> DataFrame:
+    games = _with_audience(cleaned, F.count("*").alias("observations"))
+    return _per_studio(cleaned, games.withColumn(measure, F.col(measure) * F.coalesce("observations", F.lit(1))))
+
+
+def _revenue_sums(view: views.View, cleaned: Tables) -> DataFrame:
+    sums = view.over(_summed_over_observations(cleaned, "revenue_reviews"))
+    return sums.withColumn("revenue_reviews", F.col("revenue_reviews").cast("decimal(30,2)"))
+
+
+def consultant_top_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean revenues, playtime, positivity and viewers of each title that has a review-based revenue."""
+    mean_viewers = F.avg("viewer_count").alias("viewer_count")
+    return views.TOP_TITLE.over(_with_audience(cleaned_tables(spark, folder), mean_viewers))
+
+
+def consultant_line_chart_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review-based revenue and playtime per title, release month and studio type."""
+    return views.LINE_CHART_REVIEWS.over(_per_studio(cleaned_tables(spark, folder)))
+
+
+def consultant_line_chart_owners(spark: SparkSession, folder: str) -> DataFrame:
+    """Owner-based revenue and playtime per title, release month and studio type."""
+    return views.LINE_CHART_OWNERS.over(_per_studio(cleaned_tables(spark, folder)))
+
+
+def consultant_title(spark: SparkSession, folder: str) -> DataFrame:
+    """All titles, for the dashboards' filters."""
+    return views.TITLES.over(_games(cleaned_tables(spark, folder)))
+
+
+def consultant_general_kpi(spark: SparkSession, folder: str) -> DataFrame:
+    """Each title with its free flag and review-based revenue, once per type among its studios."""
+    return views.GENERAL_KPI.over(_per_studio(cleaned_tables(spark, folder)))
+
+
+def game_artist_genres_by_release(spark: SparkSession, folder: str) -> DataFrame:
+    """The first two genres of each title released after January 2000."""
+    return views.GENRES_BY_RELEASE.over(_games(cleaned_tables(spark, folder)))
+
+
+def game_artist_revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The three revenue estimates of each title that has a genre."""
+    return views.REVENUE_BY_GENRE.over(_games(cleaned_tables(spark, folder)))
+
+
+def game_artist_revenue_by_tag(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratings and revenue estimates of each title that has a tag."""
+    return views.REVENUE_BY_TAG.over(_games(cleaned_tables(spark, folder)))
+
+
+def game_artist_top_indiedeveloper_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The five indie studios with the most review-based revenue, summed over fact rows."""
+    return _revenue_sums(views.TOP_INDIE_REVENUE, cleaned_tables(spark, folder))
+
+
+def game_artist_top_indiedeveloper_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """The five indie studios with the most ratings, summed over fact rows."""
+    return views.TOP_INDIE_RATINGS.over(_summed_over_observations(cleaned_tables(spark, folder), "total_ratings_store"))
+
+
+def game_artist_revenue_country_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Review-based revenue summed over fact rows by studio country and first genre, greatest first."""
+    return _revenue_sums(views.COUNTRY_GENRE_REVENUE, cleaned_tables(spark, folder))
+
+
+def sm_developer_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows of located studios with their games' release month, genre and revenue, for a map."""
+    cleaned = cleaned_tables(spark, folder)
+    return views.STUDIO_MAP.over(match_streams(_per_studio(cleaned), cleaned.read(tables.STREAMS), how="left"))
+
+
+def sm_top_viewed_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewers summed over fact rows by title, streamer and language, greatest first."""
+    cleaned = cleaned_tables(spark, folder)
+    studio_rows = F.greatest(F.array_size(studios_of_game(cleaned.read(tables.LISTED_STUDIOS))), F.lit(1))
+    games = _games(cleaned).select("title", studio_rows.alias("studio_rows"))
+    observed = match_streams(games, cleaned.read(tables.STREAMS))
+    return views.TOP_VIEWED_GAMES.over(observed.withColumn("viewer_count", F.expr("viewer_count * studio_rows")))

@@ -1,0 +1,91 @@
+"""The lake's tables, each checked, published and read back."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ludolake.jobs import chain
+from ludolake.jobs.cleaned_zone import LakeLoader, refresh_games, refresh_media, refresh_streams
+from ludolake.plans import tables
+from ludolake.runtime import scratch_folder
+
+
+def _loader(spark: SparkSession, folder: str) -> LakeLoader:
+    return LakeLoader.between(spark, folder, scratch_folder(spark, "lake"))
+
+
+def clean_studios(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrected studio list, with one row per cleaned name."""
+    return _loader(spark, folder).load_source(tables.LISTED_STUDIOS)
+
+
+def clean_player_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated owners of each game."""
+    return _loader(spark, folder).load_source(tables.PLAYER_COUNTS)
+
+
+def clean_game_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's prices, playtimes, genres and companies according to the usage API."""
+    return _loader(spark, folder).load_source(tables.GAME_USAGE)
+
+
+def clean_store_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's ratings, third-party revenue, genres and companies according to the scraped store."""
+    return _loader(spark, folder).load_source(tables.STORE_GAMES)
+
+
+def clean_game_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's prices, texts, release month, tags and companies according to the store API."""
+    return _loader(spark, folder).load_source(tables.GAME_DETAILS)
+
+
+def game_master(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per game from all four sources, with revenue estimated from reviews and from owners."""
+    return _loader(spark, folder).load_game_master()
+
+
+def studio_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed studios, completed by those that only games name."""
+    return _loader(spark, folder).complete_studios()
+
+
+def studio_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per game and each of its up to three studios."""
+    return _loader(spark, folder).load_studio_bridge()
+
+
+def games_cleaned_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all eight game and studio tables, and tell for each what became of its raw rows."""
+    return refresh_games(spark, folder, scratch_folder(spark, "lake"))
+
+
+def landed_to_game_master(spark: SparkSession, folder: str) -> DataFrame:
+    """The key figures of the game master that results from the landed responses and stored pages."""
+    return chain.landed_to_games(spark, folder, scratch_folder(spark, "chain")).select(
+        "app_id", "title", "genre1", "genre2", "developer1", "developer2", "publisher1", "tag1", "release_date",
+        "has_dlc", "initial_price", "owners_estimate", "total_ratings", "positivity", "revenue_thirdparty",
+        "revenue_reviews", "revenue_owners",
+    )
+
+
+def clean_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The films that have a genre, with two genre names, flags and the release month."""
+    return _loader(spark, folder).load_source(tables.MOVIES)
+
+
+def clean_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The series that have a genre and a first air date, in the shape of films."""
+    return _loader(spark, folder).load_source(tables.SERIES)
+
+
+def media_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """How the films and series of each game's genre and release month were received."""
+    return refresh_media(spark, folder, scratch_folder(spark, "lake")).drop("media_affinity_id")
+
+
+def clean_streams(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stream observation, typed and with true nulls."""
+    return _loader(spark, folder).load_streams()
+
+
+def streamed_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stream observation whose game name is the title of a known game."""
+    return refresh_streams(spark, folder, scratch_folder(spark, "lake"))

@@ -1,0 +1,124 @@
+"""Profiles of the cleaned sources: the tables behind an exploratory analysis's summaries and charts."""
+
+from functools import partial
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, NumericType, StringType
+
+from ludolake.operators.binning import histograms, pair_density
+from ludolake.operators.joins import reconcile
+from ludolake.operators.profiling import describe_numbers, describe_texts, leading_values, missing_profile
+from ludolake.operators.shape import columns_of_type, melt, union_all, union_labelled
+from ludolake.operators.summaries import box_stats
+from ludolake.plans import tables
+from ludolake.plans.derived import read_tables
+from ludolake.plans.media import MOVIE, SERIES, with_chosen_media
+from ludolake.runtime import checkpointed, concurrently
+from ludolake.sources.lake import Table
+
+_TEXT_SOURCES = (tables.STUDIOS, tables.STORE_GAMES, tables.GAME_DETAILS, tables.GAME_USAGE)
+_SOURCES = (*_TEXT_SOURCES, tables.PLAYER_COUNTS, tables.MOVIES, tables.SERIES)
+_IDENTIFIERS = ("seq", "id", "app_id", "first_app_id", "developer_id", "genre_1", "genre_2")
+
+# The places shown of each ranking. Where they start at 2, the leading value would dwarf the rest of the chart.
+_SHOWN_PLACES = {
+    tables.STUDIOS: {"country": (1, 10), "city": (1, 10)},
+    tables.STORE_GAMES: {"genres": (1, 10), "publishers": (2, 11), "developers": (2, 11)},
+    tables.GAME_DETAILS: {"languages": (2, 11), "pc_requirements_minimum": (2, 11), "has_dlc": (1, None)},
+    tables.MOVIES: {"genre_name1": (1, None)},
+}
+
+# The game measures that share a scatter matrix, each time together with the review-based revenue.
+_GAME_MEASURE_SETS = (
+    ("total_ratings", "positivity", "revenue_thirdparty", "owners_estimate"),
+    ("revenue_owners", "average_playtime_forever", "average_playtime_2weeks"),
+    ("median_playtime_forever", "current_price", "initial_price"),
+    ("metacritic_score", "total_nr_recommendations", "media_vote_average"),
+    ("media_vote_count", "media_popularity"),
+)
+_MEDIA_MEASURES = ("popularity", "vote_average", "vote_count")
+_BINS = 10
+
+
+def _named(spark: SparkSession, folder: str, *wanted: Table) -> dict[str, DataFrame]:
+    return {table.name: rows for table, rows in zip(wanted, read_tables(spark, folder, *wanted))}
+
+
+def _only(kind: type[DataType], sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {name: rows.select(columns_of_type(rows, kind, _IDENTIFIERS)) for name, rows in sources.items()}
+
+
+def source_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows, column types and missing values of every cleaned source."""
+    return missing_profile(_named(spark, folder, *_SOURCES, tables.STREAMS))
+
+
+def source_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, spread and exact quartiles of every measure in the studio, game and media sources."""
+    return describe_numbers(_only(NumericType, _named(spark, folder, *_SOURCES)))
+
+
+def source_text_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, distinct values and the most frequent one of every text column in the studio and game sources."""
+    return describe_texts(_only(StringType, _named(spark, folder, *_TEXT_SOURCES))).drop("missing_count", "total_chars")
+
+
+def source_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading countries, cities, genres, companies, languages and system requirements."""
+    places = {table.name: shown for table, shown in _SHOWN_PLACES.items()}
+    return leading_values(_named(spark, folder, *_SHOWN_PLACES), places)
+
+
+def reconcile_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The scraped store's rating count beside the store API's recommendation count, for every game in either."""
+    store, details = read_tables(spark, folder, tables.STORE_GAMES, tables.GAME_DETAILS)
+    sides = {
+        "store": store.select("app_id", "total_ratings"),
+        "details": details.select("app_id", "total_nr_recommendations"),
+    }
+    return reconcile(sides, "app_id")
+
+
+def rating_measure_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Histograms that set ratings against recommendations, and the users' positivity against the critics' score."""
+    store, details, games = read_tables(spark, folder, tables.STORE_GAMES, tables.GAME_DETAILS, tables.GAMES)
+    measures = checkpointed(union_all(
+        store.select("total_ratings"),
+        details.select("total_nr_recommendations"),
+        games.select("positivity", "metacritic_score"),
+    ))
+    return histograms(measures, dict.fromkeys(measures.columns, _BINS))
+
+
+def _media_measures(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    movies, series = read_tables(spark, folder, tables.MOVIES, tables.SERIES)
+    return {MOVIE: movies.select(*_MEDIA_MEASURES), SERIES: series.select(*_MEDIA_MEASURES)}
+
+
+def media_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Histograms of the vote average, vote count and popularity of films and of series."""
+    media, bins = _media_measures(spark, folder), dict.fromkeys(_MEDIA_MEASURES, _BINS)
+    binned = concurrently(spark, *(partial(histograms, rows, bins) for rows in media.values()))
+    return union_labelled(dict(zip(media, binned)), "medium").withColumnRenamed("series", "measure")
+
+
+def media_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box plots of the vote count and popularity of films and of series."""
+    media = union_labelled(_media_measures(spark, folder), "medium")
+    values = melt(media, ["vote_count", "popularity"], "double", "measure", keep=["medium"])
+    return box_stats(values, ["medium", "measure"], "value")
+
+
+def measure_pair_density(spark: SparkSession, folder: str) -> DataFrame:
+    """The scatter matrices of game measures and of film measures, as counts on a 10 by 10 grid per pair."""
+    games, movies, series = read_tables(spark, folder, tables.GAMES, tables.MOVIES, tables.SERIES)
+    pairs = [pair for names in _GAME_MEASURE_SETS for pair in combinations(sorted((*names, "revenue_reviews")), 2)]
+    measures = with_chosen_media(games, movies, series).select(sorted({name for pair in pairs for name in pair}))
+    of_games, of_movies = concurrently(
+        spark,
+        lambda: pair_density(checkpointed(measures), pairs, _BINS),
+        lambda: pair_density(movies, list(combinations(_MEDIA_MEASURES, 2)), _BINS),
+    )
+    return union_labelled({"games": of_games, "movies": of_movies}, "source")

@@ -1,0 +1,49 @@
+"""Reports on what is wrong with the inputs."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ludolake.jobs.admission import admit_inputs
+from ludolake.operators.dedupe import duplicate_rows
+from ludolake.operators.integrity import orphans
+from ludolake.operators.shape import union_labelled
+from ludolake.plans import studios, tables
+from ludolake.plans.derived import Derived
+from ludolake.plans.media import MOVIE, SERIES, genre_names
+from ludolake.runtime import checkpointed, scratch_folder
+from ludolake.sources.inputs import InputFolder
+
+
+def duplicate_stream_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stream observation that equals another in all but the poll time, with the size of its group."""
+    shown = ["id", "snapshot_ts", "user_id", "game_name", "title", "viewer_count"]
+    return duplicate_rows(InputFolder(spark, folder).read("stream_polls"), ["snapshot_ts"], shown)
+
+
+def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw rows break each key, not-null and length rule of a relational load."""
+    return admit_inputs(spark, folder, scratch_folder(spark, "admission"))
+
+
+def rejected_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw row that the cleaning turns away, by the table that it was meant for, with the reason."""
+    derived = Derived(InputFolder(spark, folder))
+    screened = {table.name: derived.screened(table) for table in (*tables.GAME_SOURCES, tables.MOVIES, tables.SERIES)}
+    return union_labelled({name: rows.select("seq", "reason") for name, (_, rows) in screened.items()}, "table_name")
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    """The studios, games and genres that rows refer to although no such parent exists, with how many rows do."""
+    inputs = InputFolder(spark, folder)
+    read, genres = Derived(inputs).read, inputs.read("media_genres")
+    games = checkpointed(read(tables.GAMES).select(*studios.GAME_COLUMNS))
+    named = games.select(F.explode(studios.named_studios()))
+    relations = {
+        "game_studio": (named, read(tables.LISTED_STUDIOS).select("developer_name")),
+        "stream_game": (read(tables.STREAMS).select("game_name"), games.select("title")),
+        "players_game": (read(tables.PLAYER_COUNTS).select("app_id"), games.select("app_id")),
+        "details_game": (read(tables.GAME_DETAILS).select("app_id"), games.select("app_id")),
+        "movie_genre": (read(tables.MOVIES).select("genre_1"), genre_names(genres, MOVIE).select("id")),
+        "series_genre": (read(tables.SERIES).select("genre_1"), genre_names(genres, SERIES).select("id")),
+    }
+    return union_labelled({name: orphans(*sides) for name, sides in relations.items()}, "relation")

@@ -1,0 +1,73 @@
+"""The raw zone: what landed responses and stored pages contain."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ludolake.jobs import raw_zone, scraping
+from ludolake.plans import landed, scraped, streams
+from ludolake.runtime import scratch_folder
+from ludolake.sources.inputs import InputFolder
+
+
+def response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many requests of each source and run succeeded, failed or got no usable answer."""
+    return landed.response_outcomes(InputFolder(spark, folder).read("api_responses"))
+
+
+def app_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """All games that the usage index and the store's app list knew in each run."""
+    return raw_zone.publish_app_lists(spark, folder, scratch_folder(spark, "raw"))
+
+
+def usage_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The usage API's records of all runs, as published to the raw zone."""
+    return raw_zone.publish_usage(spark, folder, scratch_folder(spark, "raw"))
+
+
+def details_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The store API's flattened records of all runs, as published to the raw zone."""
+    return raw_zone.publish_details(spark, folder, scratch_folder(spark, "raw"))
+
+
+def media_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The films and series of the latest run, as published to the raw zone."""
+    return raw_zone.publish_media(spark, folder, scratch_folder(spark, "raw"))
+
+
+def stream_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The stream master, as rebuilt from the files of all landed polls."""
+    return raw_zone.publish_streams(spark, folder, scratch_folder(spark, "raw"))
+
+
+def top_games_by_poll(spark: SparkSession, folder: str) -> DataFrame:
+    """Each poll's ranking of the most watched games."""
+    return landed.top_games(InputFolder(spark, folder).read("api_responses"))
+
+
+def top_streams_per_game(spark: SparkSession, folder: str) -> DataFrame:
+    """Each poll sampled by quota: the 100 largest streams of its top game and 25 of each of the next 18."""
+    return streams.sample_by_quota(InputFolder(spark, folder).read("stream_polls"), top_games_by_poll(spark, folder))
+
+
+def store_listing_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The search results on the store's listing pages."""
+    return scraped.listing_rows(InputFolder(spark, folder).read("scraped_pages"))
+
+
+def store_page_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled fields and review figures on each game's store page."""
+    return scraped.game_page_facts(InputFolder(spark, folder).read("scraped_pages"))
+
+
+def revenue_page_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue that each page of the statistics site states."""
+    return scraped.revenue_amounts(InputFolder(spark, folder).read("scraped_pages"))
+
+
+def scrape_studio_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The commercial and the indie studio list merged, as published to the raw zone."""
+    return scraping.publish_studio_list(spark, folder, scratch_folder(spark, "raw"))
+
+
+def scrape_store_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The store's listed games with their page facts and outside revenue, as published to the raw zone."""
+    return scraping.publish_store_catalog(spark, folder, scratch_folder(spark, "raw"))

@@ -1,0 +1,47 @@
+"""The warehouse, built from the lake in the folder or, given raw inputs, from a lake that is loaded first."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ludolake.jobs import chain, export
+from ludolake.jobs.cleaned_zone import LakeLoader
+from ludolake.jobs.warehouse import load_fact, refresh_warehouse
+from ludolake.plans import tables
+from ludolake.runtime import scratch_folder
+from ludolake.sources.lake import Lake
+
+
+def _lake_folder(spark: SparkSession, folder: str, load=LakeLoader.load_relations) -> str:
+    if Lake(spark, folder).has(tables.GAMES):
+        return folder
+    lake = scratch_folder(spark, "lake")
+    load(LakeLoader.between(spark, folder, lake))
+    return lake
+
+
+def fact_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table: one row per game, studio and stream observation."""
+    return load_fact(spark, _lake_folder(spark, folder), scratch_folder(spark, "warehouse"))
+
+
+def fact_sheet_by_studio_pointer(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table with each studio shown only on the one game that it points back to."""
+    return load_fact(spark, _lake_folder(spark, folder), scratch_folder(spark, "warehouse"), pointed_games_only=True)
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the fact table, publish its 13 views in the session, and count the rows of each."""
+    return refresh_warehouse(spark, _lake_folder(spark, folder), scratch_folder(spark, "warehouse"))
+
+
+def landed_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every stage from the landed responses and stored pages to the views, and count the rows of each."""
+    return chain.landed_to_views(spark, folder, scratch_folder(spark, "chain"))
+
+
+def database_table_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the lake's tables and the fact table into the configured database, and verify each copy."""
+    database = export.configured_database(spark)
+    lake = _lake_folder(spark, folder, LakeLoader.load_everything)
+    contents = {table: Lake(spark, lake).read(table) for table in tables.CLEANED_ZONE}
+    contents[tables.FACT_SHEET] = load_fact(spark, lake, scratch_folder(spark, "warehouse"))
+    return export.export_tables(database, contents)
