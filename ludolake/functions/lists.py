@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.text import SPACE, trim_space
 
+SLOTS = 3
+
 _NUMBER = "[0-9]{1,18}"
 _QUOTED_TEXT = r"""(?:'[^'\\]*+'|"[^"\\]*+")"""
 
@@ -15,7 +17,7 @@ def split_list(text: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(piece))
 
 
-def slots(values: Column, prefix: str, count: int = 3) -> dict[str, Column]:
+def slots(values: Column, prefix: str, count: int = SLOTS) -> dict[str, Column]:
     """The first elements of an array as columns `prefix1`, `prefix2` and so on; null where it is shorter."""
     return {f"{prefix}{index + 1}": F.get(values, index) for index in range(count)}
 

@@ -122,14 +122,15 @@ class LakeLoader:
             return self.lake.read(tables.GAMES).select(*columns)
         return checkpointed(self.derived.read(tables.GAMES).select(*columns))
 
-    def _stage_source(self, table: Table) -> list:
-        rows, rejected = self.derived.screened(table)
-        return self._concurrently(partial(self.lake.stage, table, rows), partial(self._keep_rejected, table, rejected))
-
-    def _keep_rejected(self, table: Table, rejected: DataFrame) -> DataFrame:
-        kept = self.lake.report(table, "rejected", rejected)
-        log.info("%s leaves out %d raw rows", table.name, kept.count())
-        return kept
+    def _stage_source(self, table: Table) -> tuple[Draft, DataFrame]:
+        """The source's checked draft, and its rejected rows as stored."""
+        def keep_rejected() -> DataFrame:
+            rejected = self.lake.report(table, "rejected", cleaned.screening.rejected)
+            log.info("%s leaves out %d raw rows", table.name, rejected.count())
+            return rejected
+
+        cleaned = self.derived.cleaned(table)
+        return tuple(self._concurrently(partial(self.lake.stage, table, cleaned.rows), keep_rejected))
 
     def _stage_studios(self, listed: DataFrame, master: DataFrame) -> dict[Table, Draft]:
         dimension = self.lake.stage(tables.STUDIOS, studios.studio_dimension(listed, master))

@@ -2,25 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.operators.skew import repeat_rows
 
 
-def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key by `order`, which must leave no ties. Null keys form one group.
+def keep_best(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The first row of each key by a SQL order that leaves no ties, such as 'score DESC, id'. Nulls are one key.
 
     Spark applies the limit within each input partition before it shuffles, so a hot key costs nothing extra.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_place", place).where("_place = 1").drop("_place")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS _place"
+    return df.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
 def keep_first(df: DataFrame, keys_in_turn: Sequence[str], order: str = "seq") -> DataFrame:
     """The earliest row per value of the first key, then among these per value of the next key, and so on."""
     for key in keys_in_turn:
-        df = keep_best(df, [key], [order])
+        df = keep_best(df, [key], order)
     return df
 
 

@@ -1,6 +1,6 @@
 """Combining tables. Every join here is an equi-join that Spark sizes and plans by itself."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ def lookup_slots(df: DataFrame, names: DataFrame, slots: Mapping[str, str]) -> D
     return df
 
 
-def attach_one(df: DataFrame, related: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add the columns of the first related row by `order`, or nulls. Rows are never multiplied."""
+def attach_one(df: DataFrame, related: DataFrame, key: str, order: str) -> DataFrame:
+    """Add the columns of the first related row by a SQL order, or nulls. Rows are never multiplied."""
     return lookup(df, keep_best(related, [key], order), key)
 
 

@@ -22,7 +22,7 @@ def from_latest_pages(pages: DataFrame, kinds: Sequence[str], extract: Callable[
     wanted = F.col("kind").isin(*kinds)
     extracted = extract(pages.where(wanted).select(*fetch, html.visible(F.col("html")).alias("html"))).drop("html")
     fetches = union_all(extracted, pages.where(~wanted).select(fetch))
-    return keep_best(fetches, ["url"], [F.desc("page_id")]).where(wanted)
+    return keep_best(fetches, ["url"], "page_id DESC").where(wanted)
 
 
 def extract_listing(pages: DataFrame, kind: str, container_id: str, classes: Mapping[str, str]) -> DataFrame:

@@ -5,6 +5,7 @@ they may be any size, and are joined.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,19 @@ from ludolake.functions.text import null_if_missing
 from ludolake.operators.skew import lookup
 
 
+@cache
+def _with_true_nulls(name: str, kind: str, keep_infinite: bool) -> Column:
+    if kind == "string":
+        return null_if_missing(F.col(name))
+    return F.nanvl(name, F.lit(None)) if keep_infinite else finite(F.col(name))
+
+
 def nullify(df: DataFrame, without: Sequence[str] = (), keep_infinite: bool = False) -> DataFrame:
     """Turn missing marks in text columns, and NaN or infinity in double columns, into nulls."""
-    repairs = {
-        "string": null_if_missing,
-        "double": (lambda number: F.nanvl(number, F.lit(None))) if keep_infinite else finite,
-    }
     return df.withColumns({
-        name: repairs[kind](F.col(name)) for name, kind in df.dtypes if kind in repairs and name not in without
+        name: _with_true_nulls(name, kind, keep_infinite)
+        for name, kind in df.dtypes
+        if kind in ("string", "double") and name not in without
     })
 
 

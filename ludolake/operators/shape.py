@@ -1,7 +1,9 @@
 """Choosing, stacking and screening columns and rows. Nothing here shuffles."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache, reduce
+from typing import NamedTuple
 
 import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,14 +40,13 @@ def conform(df: DataFrame, schema: Schema, **derived: Column) -> DataFrame:
 
     Each is the `derived` expression of its name, else the input column of its name, else null.
     """
-    def column(name: str, data_type: DataType) -> Column | str:
-        if name not in present:
-            return F.lit(None).cast(data_type.simpleString()).alias(name)
-        return name if present[name] == data_type.simpleString() else F.col(name).cast(data_type.simpleString())
+    def column(name: str, declared: str) -> str:
+        value = f"`{name}`" if name in present else "NULL"
+        return value if present.get(name) == declared else f"CAST({value} AS {declared}) AS `{name}`"
 
     extended = df.withColumns(derived) if derived else df
     present = dict(extended.dtypes)
-    return extended.select([column(field.name, field.dataType) for field in as_struct(schema)])
+    return extended.selectExpr(*(column(field.name, field.dataType.simpleString()) for field in as_struct(schema)))
 
 
 def columns_of_type(df: DataFrame, kind: type[DataType], without: Sequence[str] = ()) -> list[str]:
@@ -74,13 +75,13 @@ def melt(df: DataFrame, columns: Sequence[str], as_type: str, label: str, keep:
     return alike.unpivot(list(keep), list(columns), label, "value")
 
 
-def where_computed(df: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute.
+def where_computed(df: DataFrame, condition: str) -> DataFrame:
+    """Filter by a SQL condition on columns that are costly to compute.
 
     Catalyst moves a plain filter below the projection by copying the expressions, so a payload would be parsed
     again for each mention. It does not move a generator, and this one yields one row or none.
     """
-    return df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_kept")).drop("_kept")
+    return df.selectExpr("*", f"explode(CASE WHEN {condition} THEN array(true) END) AS _kept").drop("_kept")
 
 
 def first_fault(faults: Mapping[str, Column]) -> Column:
@@ -88,7 +89,31 @@ def first_fault(faults: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(applies, fault) for fault, applies in faults.items()))
 
 
-def screen(df: DataFrame, faults: Mapping[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into the accepted and the rejected; the latter get their first fault as `reason`."""
-    reason = first_fault(faults)
-    return where_computed(df, reason.isNull()), where_computed(df, reason.isNotNull()).withColumn("reason", reason)
+@dataclass(frozen=True)
+class Screening:
+    """Rows, and the columns that each must have, with the reason for rejecting a row that lacks one."""
+
+    rows: DataFrame
+    required: Mapping[str, str]
+
+    @property
+    def accepted(self) -> DataFrame:
+        """The rows that have all required values."""
+        return where_computed(self.rows, self._is_complete)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The other rows, with the `reason` of the first value that they lack."""
+        reason = first_fault({reason: F.isnull(name) for name, reason in self.required.items()})
+        return where_computed(self.rows, f"NOT ({self._is_complete})").withColumn("reason", reason)
+
+    @property
+    def _is_complete(self) -> str:
+        return " AND ".join(f"`{name}` IS NOT NULL" for name in self.required)
+
+
+class Cleaned(NamedTuple):
+    """A cleaned table, and the screening that its raw rows went through."""
+
+    rows: DataFrame
+    screening: Screening

@@ -20,9 +20,8 @@ def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "left") -> Data
     Spark splits a skewed partition only if both sides come straight from a shuffle, and a table that was just
     made unique by its key would skip its own. Adding the key's hash to the join keys rules that out.
     """
-    key_hash = F.xxhash64(key)
-    joined = many.withColumn("_hash", key_hash).join(one.withColumn("_hash", key_hash), ["_hash", key], how)
-    return joined.drop("_hash")
+    many, one = (side.selectExpr("*", f"xxhash64(`{key}`) AS _hash") for side in (many, one))
+    return many.join(one, ["_hash", key], how).drop("_hash")
 
 
 def join_sliced(

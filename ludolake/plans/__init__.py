@@ -1 +1,5 @@
-"""The tables of the game market, each defined as a transformation of other DataFrames."""
+"""The tables of the game market, each defined as a transformation of other DataFrames.
+
+Functions that only spell out a table's column expressions are cached. Expressions hold no data and never change,
+and building a wide table's takes thousands of calls into the JVM.
+"""

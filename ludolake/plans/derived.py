@@ -4,6 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludolake.operators.shape import Cleaned
 from ludolake.plans import game_sources, games, media, streams, studios, tables
 from ludolake.plans.corrections import Corrections, load_corrections
 from ludolake.sources.inputs import InputFolder, Inputs
@@ -37,8 +38,8 @@ class Derived:
         """The raw input of a cleaned source."""
         return self.inputs.read(RAW_INPUT[table])
 
-    def screened(self, table: Table) -> tuple[DataFrame, DataFrame]:
-        """The rows of a cleaned source, and the raw rows that it rejects."""
+    def cleaned(self, table: Table) -> Cleaned:
+        """A source whose cleaning can reject rows."""
         raw = self.raw(table)
         match table:
             case tables.LISTED_STUDIOS:
@@ -73,8 +74,7 @@ class Derived:
                 return streams.clean_streams(self.raw(table))
             case tables.STREAMED_GAMES:
                 return streams.streamed_games(read(tables.GAMES), read(tables.STREAMS))
-        rows, _ = self.screened(table)
-        return rows
+        return self.cleaned(table).rows
 
 
 def cleaned_tables(spark: SparkSession, folder: str) -> Tables:

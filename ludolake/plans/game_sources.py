@@ -1,9 +1,11 @@
 """Cleaning the four raw game files into one row per game each.
 
-Every function returns the cleaned rows and the rejected raw rows with their reason. Only a row's id and title
-are derived before duplicates are removed; the other columns are computed for the survivors.
+Only a row's id and title are derived before duplicates are removed; the other columns are computed for the
+survivors, and only if they are used.
 """
 
+from functools import cache, lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from ludolake.functions.companies import company_names, listed_company_names
 from ludolake.functions.dates import release_month
 from ludolake.functions.estimates import estimated_units
 from ludolake.functions.flags import pair_flags
-from ludolake.functions.lists import slots, split_list, unpack_record
+from ludolake.functions.lists import SLOTS, slots, split_list, unpack_record
 from ludolake.functions.numbers import MONEY, from_cents, whole_number
 from ludolake.functions.text import (
+    Rules,
     app_id_in_link,
     normalize_title,
     null_if_empty,
@@ -24,7 +27,7 @@ from ludolake.functions.text import (
 )
 from ludolake.operators.dedupe import keep_first
 from ludolake.operators.repair import blank_for_keys, nullify
-from ludolake.operators.shape import conform, screen
+from ludolake.operators.shape import Cleaned, Screening, conform
 from ludolake.plans import tables
 from ludolake.plans.corrections import Corrections
 
@@ -38,144 +41,177 @@ REQUIREMENTS_MARKUP = (*LAYOUT_MARKUP, "\r", "\t", "\n")
 
 GENRE_FLAGS = ("action", "adventure", "action_and_adventure")
 
+_ID_AND_TITLE = {"app_id": "no app id", "title": "no title"}
+
 
-def genre_flags(first_genre: str, second_genre: str) -> dict[str, Column]:
+def genre_flags(first_genre: Column, second_genre: Column) -> dict[str, Column]:
     """The exclusive flags by which games are compared with films."""
-    return dict(zip(GENRE_FLAGS, pair_flags([F.col(first_genre), F.col(second_genre)], "Action", "Adventure")))
+    return dict(zip(GENRE_FLAGS, pair_flags([first_genre, second_genre], "Action", "Adventure")))
 
 
-def plain_texts() -> dict[str, Column]:
-    """The description, language list and system requirements of a store record, without the listed markup."""
-    def stripped(column: str, markup: tuple[str, ...]) -> Column:
-        return strip_markup(null_if_missing(F.col(column)), markup)
+@lru_cache
+def _title(column: str, rewrites: Rules) -> Column:
+    return normalize_title(F.col(column), rewrites)
 
-    return {
-        "detailed_description": stripped("detailed_description", PROSE_MARKUP),
-        "languages": F.translate(stripped("supported_languages", PROSE_MARKUP), "*", " "),
-        "pc_requirements_minimum": stripped("pc_requirements.minimum", REQUIREMENTS_MARKUP),
-    }
 
+@lru_cache
+def _overridden_title(overrides: Rules) -> Column:
+    return override_like(F.col("title"), overrides)
 
-def with_release_month(records: DataFrame, corrections: Corrections) -> DataFrame:
-    """Store records whose release_date is the first of its month, or null if it is unreadable or known wrong."""
-    dated = records.withColumn("release_date", release_month(F.col("release_date.date")))
-    return blank_for_keys(dated, "release_date", F.col("steam_appid").cast("string"), corrections.undated_apps)
 
+def _screen_games(raw: DataFrame, app_id: Column, name: str, corrections: Corrections) -> Screening:
+    keys = {"app_id": app_id, "title": _title(name, tuple(corrections.title_rewrites))}
+    return Screening(raw.withColumns(keys), _ID_AND_TITLE)
 
-def _screen_games(
-    raw: DataFrame, app_id: Column, name: str, corrections: Corrections
-) -> tuple[DataFrame, DataFrame]:
-    keyed = raw.withColumns({"app_id": app_id, "title": normalize_title(F.col(name), corrections.title_rewrites)})
-    return screen(keyed, {"no app id": F.isnull("app_id"), "no title": F.isnull("title")})
 
+@cache
+def _lists_in_cells(genres: str) -> dict[str, Column]:
+    return {
+        "genre_list": split_list(F.col(genres)),
+        "developer_list": company_names(F.col("developer")),
+        "publisher_list": company_names(F.col("publisher")),
+        "has_publisher": F.isnotnull("publisher"),
+    }
 
-def _with_slots_and_flags(games: DataFrame, genres: Column, developers: Column, publishers: Column) -> DataFrame:
-    """Add the three lists as genre_list, developer_list and publisher_list, and what derives from them."""
-    listed = games.withColumns({"genre_list": genres, "developer_list": developers, "publisher_list": publishers})
-    filled = listed.withColumns({
-        **slots(F.col("genre_list"), "genre"),
-        **slots(F.col("developer_list"), "developer"),
-        **slots(F.col("publisher_list"), "publisher"),
-    })
-    return filled.withColumns({**genre_flags("genre1", "genre2"), "has_another_developer": F.isnotnull("developer2")})
 
+@cache
+def _slots_and_flags() -> dict[str, Column]:
+    """What every source derives from its genre_list, developer_list and publisher_list."""
+    genres, developers, publishers = (slots(F.col(f"{kind}_list"), kind) for kind in ("genre", "developer", "publisher"))
+    return {
+        **genres,
+        **developers,
+        **publishers,
+        **genre_flags(genres["genre1"], genres["genre2"]),
+        "has_another_developer": developers["developer2"].isNotNull(),
+    }
 
-def clean_player_counts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The owner estimates, whose lines often arrive packed into the title cell. Earliest per id, then title."""
+
+@cache
+def _unpacked_counts() -> dict[str, Column]:
     title, owners, app_id = unpack_record(F.col("title"), F.col("players_estimate"), F.col("steam_app_id"))
-    typed = nullify(raw).withColumns({
+    return {
         "raw_title": F.col("title"),
         "title": null_if_empty(title),
         "owners_estimate": whole_number(owners),
         "app_id": whole_number(app_id),
-    })
-    accepted, rejected = screen(typed, {
-        "no title": F.isnull("title"),
-        "no number of owners": F.isnull("owners_estimate"),
-        "no app id": F.isnull("app_id"),
-    })
-    return conform(keep_first(accepted, ["app_id", "title"]), tables.PLAYER_COUNTS.schema), rejected
+    }
 
 
-def clean_game_usage(raw: DataFrame, corrections: Corrections) -> tuple[DataFrame, DataFrame]:
+def clean_player_counts(raw: DataFrame) -> Cleaned:
+    """The owner estimates, whose lines often arrive packed into the title cell. Earliest per id, then title."""
+    required = {"title": "no title", "owners_estimate": "no number of owners", "app_id": "no app id"}
+    screening = Screening(nullify(raw).withColumns(_unpacked_counts()), required)
+    return Cleaned(conform(keep_first(screening.accepted, ["app_id", "title"]), tables.PLAYER_COUNTS.schema), screening)
+
+
+@cache
+def _usage_columns() -> dict[str, Column]:
+    return {
+        "average_playtime_forever": F.col("average_forever"),
+        "average_playtime_2weeks": F.col("average_2weeks"),
+        "median_playtime_forever": F.col("median_forever"),
+        "median_playtime_2weeks": F.col("median_2weeks"),
+        "current_price": from_cents(F.col("price")),
+        "initial_price": from_cents(F.col("initialprice")),
+        **_slots_and_flags(),
+    }
+
+
+def clean_game_usage(raw: DataFrame, corrections: Corrections) -> Cleaned:
     """The usage API's playtimes, owner ranges and prices. Earliest per id, then per title."""
-    accepted, rejected = _screen_games(raw, F.col("appid"), "name", corrections)
-    games = _with_slots_and_flags(
-        nullify(keep_first(accepted, ["app_id", "title"]), without=["title"]),
-        genres=split_list(F.col("genre")),
-        developers=company_names(F.col("developer")),
-        publishers=company_names(F.col("publisher")),
-    )
-    cleaned = conform(
-        games,
-        tables.GAME_USAGE.schema,
-        average_playtime_forever=F.col("average_forever"),
-        average_playtime_2weeks=F.col("average_2weeks"),
-        median_playtime_forever=F.col("median_forever"),
-        median_playtime_2weeks=F.col("median_2weeks"),
-        current_price=from_cents(F.col("price")),
-        initial_price=from_cents(F.col("initialprice")),
-        has_publisher=F.isnotnull("publisher"),
-    )
-    return cleaned, rejected
-
-
-def clean_store_games(raw: DataFrame, corrections: Corrections) -> tuple[DataFrame, DataFrame]:
-    """The scraped store's ratings and third-party revenue. Earliest per title, then per id.
+    screening = _screen_games(raw, F.col("appid"), "name", corrections)
+    games = nullify(keep_first(screening.accepted, ["app_id", "title"]), without=["title"])
+    listed = games.withColumns(_lists_in_cells("genre"))
+    return Cleaned(conform(listed, tables.GAME_USAGE.schema, **_usage_columns()), screening)
 
-    Title overrides apply to the survivors, so titles may repeat here until the sources are merged.
-    """
+
+@cache
+def _store_columns() -> dict[str, Column]:
     def joined(names: str) -> Column:
         return F.when(F.array_size(names) > 0, F.array_join(names, ", "))
 
-    accepted, rejected = _screen_games(raw, app_id_in_link(F.col("link")), "title", corrections)
-    games = _with_slots_and_flags(
-        nullify(keep_first(accepted, ["title", "app_id"]), without=["title"]),
-        genres=split_list(F.col("genres")),
-        developers=company_names(F.col("developer")),
-        publishers=company_names(F.col("publisher")),
-    )
     ratings = F.col("tot_ratings").try_cast("bigint")
-    cleaned = conform(
-        games,
-        tables.STORE_GAMES.schema,
-        title=override_like(F.col("title"), corrections.title_overrides),
-        developers=joined("developer_list"),
-        publishers=joined("publisher_list"),
-        total_ratings=ratings,
-        estimated_units=estimated_units(ratings),
-        positivity=F.col("pos_ratings_perc"),
-        revenue_thirdparty=F.col("revenue").try_cast(MONEY),
-        has_publisher=F.isnotnull("publisher"),
+    return {
+        "developers": joined("developer_list"),
+        "publishers": joined("publisher_list"),
+        "total_ratings": ratings,
+        "estimated_units": estimated_units(ratings),
+        "positivity": F.col("pos_ratings_perc"),
+        "revenue_thirdparty": F.col("revenue").try_cast(MONEY),
         **slots(split_list(F.col("franchise")), "franchise"),
-    )
-    return cleaned, rejected
+        **_slots_and_flags(),
+    }
 
 
-def clean_game_details(raw: DataFrame, corrections: Corrections) -> tuple[DataFrame, DataFrame]:
-    """The store API's nested records, with release month and plain texts. Earliest per id, then per title."""
-    def descriptions(records: str) -> Column:
-        return F.array(*(trim_space(F.get(records, index)["description"]) for index in range(3)))
-
-    accepted, rejected = _screen_games(raw, F.col("steam_appid"), "name", corrections)
-    games = _with_slots_and_flags(
-        with_release_month(keep_first(accepted, ["app_id", "title"]), corrections),
-        genres=descriptions("genres"),
-        developers=listed_company_names(F.col("developers")),
-        publishers=listed_company_names(F.col("publishers")),
-    )
-    cleaned = conform(
-        games,
-        tables.GAME_DETAILS.schema,
-        game_type=null_if_missing(F.col("type")),
-        initial_price=from_cents(F.col("price_overview.initial")),
-        current_price=from_cents(F.col("price_overview.final")),
-        discount=F.col("price_overview.discount_percent"),
-        metacritic_score=F.col("metacritic.score"),
-        total_nr_recommendations=F.col("recommendations.total"),
-        has_dlc=F.isnotnull("dlc"),
-        has_publisher=F.isnotnull("publishers"),
-        **slots(descriptions("categories"), "tag"),
+def clean_store_games(raw: DataFrame, corrections: Corrections) -> Cleaned:
+    """The scraped store's ratings and third-party revenue. Earliest per title, then per id.
+
+    Title overrides apply to the survivors, so titles may repeat here until the sources are merged.
+    """
+    screening = _screen_games(raw, app_id_in_link(F.col("link")), "title", corrections)
+    games = nullify(keep_first(screening.accepted, ["title", "app_id"]), without=["title"])
+    listed = games.withColumns(_lists_in_cells("genres"))
+    title = _overridden_title(tuple(corrections.title_overrides))
+    return Cleaned(conform(listed, tables.STORE_GAMES.schema, title=title, **_store_columns()), screening)
+
+
+def plain_texts() -> dict[str, Column]:
+    """The description, language list and system requirements of a store record, without the listed markup."""
+    def stripped(column: str, markup: tuple[str, ...]) -> Column:
+        return strip_markup(null_if_missing(F.col(column)), markup)
+
+    return {
+        "detailed_description": stripped("detailed_description", PROSE_MARKUP),
+        "languages": F.replace(stripped("supported_languages", PROSE_MARKUP), F.lit("*"), F.lit(" ")),
+        "pc_requirements_minimum": stripped("pc_requirements.minimum", REQUIREMENTS_MARKUP),
+    }
+
+
+@cache
+def _release_month() -> Column:
+    return release_month(F.col("release_date.date"))
+
+
+def with_release_month(records: DataFrame, corrections: Corrections) -> DataFrame:
+    """Store records whose release_date is the first of its month, or null if it is unreadable or known wrong."""
+    dated = records.withColumn("release_date", _release_month())
+    return blank_for_keys(dated, "release_date", F.col("steam_appid").cast("string"), corrections.undated_apps)
+
+
+@cache
+def _lists_in_record() -> dict[str, Column]:
+    def first_descriptions(records: str) -> Column:
+        return F.array(*(trim_space(F.get(f"{records}.description", index)) for index in range(SLOTS)))
+
+    return {
+        "genre_list": first_descriptions("genres"),
+        "tag_list": first_descriptions("categories"),
+        "developer_list": listed_company_names(F.col("developers")),
+        "publisher_list": listed_company_names(F.col("publishers")),
+        "has_publisher": F.isnotnull("publishers"),
+    }
+
+
+@cache
+def _details_columns() -> dict[str, Column]:
+    return {
+        "game_type": null_if_missing(F.col("type")),
+        "initial_price": from_cents(F.col("price_overview.initial")),
+        "current_price": from_cents(F.col("price_overview.final")),
+        "discount": F.col("price_overview.discount_percent"),
+        "metacritic_score": F.col("metacritic.score"),
+        "total_nr_recommendations": F.col("recommendations.total"),
+        "has_dlc": F.isnotnull("dlc"),
         **plain_texts(),
-    )
-    return cleaned, rejected
+        **slots(F.col("tag_list"), "tag"),
+        **_slots_and_flags(),
+    }
+
+
+def clean_game_details(raw: DataFrame, corrections: Corrections) -> Cleaned:
+    """The store API's nested records, with release month and plain texts. Earliest per id, then per title."""
+    screening = _screen_games(raw, F.col("steam_appid"), "name", corrections)
+    games = with_release_month(keep_first(screening.accepted, ["app_id", "title"]), corrections)
+    listed = games.withColumns(_lists_in_record())
+    return Cleaned(conform(listed, tables.GAME_DETAILS.schema, **_details_columns()), screening)

@@ -1,6 +1,8 @@
 """The game master: the four cleaned sources merged into one row per game, with revenue estimates."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.estimates import owner_revenue, review_revenue
@@ -19,6 +21,16 @@ _FROM_DETAILS = (
 _FROM_PLAYER_COUNTS = ("owners_estimate",)
 
 
+@cache
+def _ratings_and_revenues() -> dict[str, Column]:
+    ratings = F.coalesce("total_ratings", "total_nr_recommendations")
+    return {
+        "total_ratings": ratings,
+        "revenue_reviews": review_revenue(F.col("initial_price"), ratings),
+        "revenue_owners": owner_revenue(F.col("initial_price"), F.col("owners_estimate")),
+    }
+
+
 def game_master(usage: DataFrame, store: DataFrame, details: DataFrame, player_counts: DataFrame) -> DataFrame:
     """One row per game, unique by app_id and by title.
 
@@ -27,23 +39,19 @@ def game_master(usage: DataFrame, store: DataFrame, details: DataFrame, player_c
     enriched one wins, then the lowest app_id. Each source is read once and all joins share one partitioning.
     """
     shared = [name for name in usage.columns if name in store.columns and name != "app_id"]
-    candidates = usage.withColumn("in_usage", F.lit(True)).join(
+    candidates = usage.selectExpr("*", "true AS in_usage").join(
         store.selectExpr("app_id", *_FROM_STORE, *(f"{name} AS store_{name}" for name in shared)), "app_id", "full"
     )
     enriched = enrich(
         candidates,
         "app_id",
-        details.select("app_id", *_FROM_DETAILS),
-        player_counts.select("app_id", *_FROM_PLAYER_COUNTS),
-    ).withColumns({
-        **{name: F.expr(f"if(in_usage, {name}, store_{name})") for name in shared},
-        **{name: F.expr(f"if(in_usage, {name}, NULL)") for name in _FROM_DETAILS + _FROM_PLAYER_COUNTS},
-    })
-    ratings = F.coalesce("total_ratings", "total_nr_recommendations")
-    return conform(
-        keep_best(enriched, ["title"], [F.desc_nulls_last("in_usage"), "app_id"]),
-        tables.GAMES.schema,
-        total_ratings=ratings,
-        revenue_reviews=review_revenue(F.col("initial_price"), ratings),
-        revenue_owners=owner_revenue(F.col("initial_price"), F.col("owners_estimate")),
+        details.selectExpr("app_id", *_FROM_DETAILS),
+        player_counts.selectExpr("app_id", *_FROM_PLAYER_COUNTS),
+    ).selectExpr(
+        "in_usage",
+        *_FROM_STORE,
+        *(f"if(in_usage, {name}, store_{name}) AS {name}" if name in shared else name for name in usage.columns),
+        *(f"if(in_usage, {name}, NULL) AS {name}" for name in _FROM_DETAILS + _FROM_PLAYER_COUNTS),
     )
+    games = keep_best(enriched, ["title"], "in_usage DESC NULLS LAST, app_id")
+    return conform(games, tables.GAMES.schema, **_ratings_and_revenues())

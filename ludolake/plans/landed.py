@@ -67,12 +67,12 @@ def _route(responses: DataFrame, source: str) -> DataFrame:
 
 def answers(responses: DataFrame, source: str) -> DataFrame:
     """The last response to each request of a source, parsed and with its outcome. Earlier ones were retried."""
-    return _route(keep_best(responses.where(F.col("source") == source), REQUEST, [F.desc("response_id")]), source)
+    return _route(keep_best(responses.where(F.col("source") == source), REQUEST, "response_id DESC"), source)
 
 
 def ok_answers(responses: DataFrame, source: str) -> DataFrame:
     """Those `answers` that succeeded."""
-    return where_computed(answers(responses, source), F.col("outcome") == OK)
+    return where_computed(answers(responses, source), f"outcome = '{OK}'")
 
 
 def count_outcomes(requests: DataFrame, *keys: str, **more: Column) -> DataFrame:
@@ -128,7 +128,7 @@ def details_or_stubs(responses: DataFrame, names: DataFrame) -> DataFrame:
     """
     routed = _route(responses.where("source = 'store_details'"), "store_details")
     is_stub = F.col("outcome") == FAILED
-    readable = where_computed(routed, F.col("outcome") != SKIPPED).withColumn("body", F.when(~is_stub, F.col("body")))
+    readable = where_computed(routed, f"outcome != '{SKIPPED}'").withColumn("body", F.when(~is_stub, F.col("body")))
     asked_for = whole_number(F.col("request_key"), max_digits=19)
     named = lookup(
         flatten_records(readable, "$.data", DETAILS_RECORD, _ANSWER).withColumn(
@@ -158,5 +158,5 @@ def polled_streams(responses: DataFrame) -> DataFrame:
 
 def top_games(responses: DataFrame) -> DataFrame:
     """Each poll's ranking of games, from its last ok response: snapshot_ts, game_rank from 1, id and name."""
-    rankings = keep_best(ok_answers(responses, "top_games"), ["snapshot_ts"], [F.desc("response_id")])
+    rankings = keep_best(ok_answers(responses, "top_games"), ["snapshot_ts"], "response_id DESC")
     return page_rows(rankings, "$.data", _NAMED_ID, ["snapshot_ts"]).withColumnRenamed("pos", "game_rank")

@@ -1,5 +1,7 @@
 """Films and series, and how games relate to the media of their own genre and release month."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ludolake.functions.lists import decode_number_list
 from ludolake.operators.joins import lookup_slots
 from ludolake.operators.keys import with_surrogate_key
 from ludolake.operators.repair import nullify
-from ludolake.operators.shape import conform, screen, union_labelled
+from ludolake.operators.shape import Cleaned, Screening, conform, union_labelled
 from ludolake.plans import tables
 from ludolake.plans.game_sources import GENRE_FLAGS, genre_flags
 
@@ -21,56 +23,70 @@ SUCCESS_VOTE = 6.55
 GAME_COLUMNS = ("app_id", "title", "release_date", *GENRE_FLAGS)
 MEDIA_COLUMNS = ("media_vote_average", "media_vote_count", "media_popularity", "has_successful_media")
 
+_MEASURES = {"vote_average": "avg", "vote_count": "sum", "popularity": "sum"}
+
+# The one genre flag that a game, film or series has, if any, and its release month.
+_PERIOD = (
+    "CASE WHEN action THEN 1 WHEN adventure THEN 2 WHEN action_and_adventure THEN 3 END AS flag",
+    "release_date AS month",
+)
+
 
 def genre_names(genres: DataFrame, medium: str) -> DataFrame:
     """The (id, name) pairs of one medium."""
-    return genres.where(F.col("medium") == medium).select("id", "name")
+    return genres.where(f"medium = '{medium}'").selectExpr("id", "name")
 
 
-def _typed(raw: DataFrame, date_column: str) -> DataFrame:
+@cache
+def _genre_ids_and_month(date_column: str) -> dict[str, Column]:
     ids = decode_number_list(F.col("genre_ids"))
-    return nullify(raw).withColumns({
+    return {
         "genre_1": F.get(ids, 0),
         "genre_2": F.coalesce(F.get(ids, 1), F.lit(0)),
         "release_month": month_of_iso_date(F.col(date_column)),
-    })
+    }
 
 
-def _with_names_and_year(titles: DataFrame, names: DataFrame) -> DataFrame:
-    named = lookup_slots(titles, names, {"genre_1": "genre_name1", "genre_2": "genre_name2"})
+def _named(screening: Screening, genres: DataFrame, medium: str) -> DataFrame:
+    slots = {"genre_1": "genre_name1", "genre_2": "genre_name2"}
+    return lookup_slots(screening.accepted, genre_names(genres, medium), slots)
+
+
+def _shared_columns() -> dict[str, Column]:
     has_name = F.coalesce("genre_name1", "genre_name2").isNotNull()
-    return named.withColumns({
+    return {
         "genre_accumulated": F.when(has_name, F.concat_ws(",", "genre_name1", "genre_name2")),
         "release_date": F.col("release_month"),
         "release_year": F.year("release_month"),
-    })
+    }
 
 
-def clean_movies(raw: DataFrame, genres: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The films with two named genres, flags and release month; and those dropped for lack of a genre."""
-    accepted, dropped = screen(_typed(raw, "release_date"), {"no genre": F.isnull("genre_1")})
-    movies = _with_names_and_year(accepted, genre_names(genres, MOVIE))
-    return conform(movies, tables.MOVIES.schema, **genre_flags("genre_name1", "genre_name2")), dropped
+@cache
+def _movie_columns() -> dict[str, Column]:
+    return {**_shared_columns(), **genre_flags(F.col("genre_name1"), F.col("genre_name2"))}
 
 
-def clean_series(raw: DataFrame, genres: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The series in the shape of films; and those dropped for lack of a genre or a first air date."""
-    accepted, dropped = screen(
-        _typed(raw, "first_air_date"), {"no genre": F.isnull("genre_1"), "no date": F.isnull("release_month")}
-    )
-    series = conform(
-        _with_names_and_year(accepted, genre_names(genres, SERIES)),
-        tables.SERIES.schema,
-        title=F.col("name"),
-        original_title=F.col("original_name"),
-        action_and_adventure=in_exactly_one(F.col("genre_name1"), F.col("genre_name2"), "Action & Adventure"),
-    )
-    return series, dropped
+def clean_movies(raw: DataFrame, genres: DataFrame) -> Cleaned:
+    """The films with two named genres, flags and release month. Those without a genre are rejected."""
+    screening = Screening(nullify(raw).withColumns(_genre_ids_and_month("release_date")), {"genre_1": "no genre"})
+    return Cleaned(conform(_named(screening, genres, MOVIE), tables.MOVIES.schema, **_movie_columns()), screening)
+
+
+@cache
+def _series_columns() -> dict[str, Column]:
+    return {
+        **_shared_columns(),
+        "title": F.col("name"),
+        "original_title": F.col("original_name"),
+        "action_and_adventure": in_exactly_one(F.col("genre_name1"), F.col("genre_name2"), "Action & Adventure"),
+    }
 
 
-def _period() -> dict[str, Column]:
-    """The one genre flag that a row has, if any, and its release month."""
-    return {"flag": F.coalesce(*(F.when(F.col(flag), flag) for flag in GENRE_FLAGS)), "month": F.col("release_date")}
+def clean_series(raw: DataFrame, genres: DataFrame) -> Cleaned:
+    """The series in the shape of films. Those without a genre or a first air date are rejected."""
+    typed = nullify(raw).withColumns(_genre_ids_and_month("first_air_date"))
+    screening = Screening(typed, {"genre_1": "no genre", "release_month": "no date"})
+    return Cleaned(conform(_named(screening, genres, SERIES), tables.SERIES.schema, **_series_columns()), screening)
 
 
 def _with_period_metrics(games: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
@@ -79,46 +95,48 @@ def _with_period_metrics(games: DataFrame, movies: DataFrame, series: DataFrame)
     The media are aggregated first. Three flags in the months of four-digit years make at most 360,000 rows,
     whatever the input's size, so the games need no shuffle.
     """
-    media = union_labelled({MOVIE: movies, SERIES: series}, "medium").withColumns(_period())
-    periods = media.dropna(subset=["flag", "month"]).groupBy("flag", "month").agg(*(
+    media = union_labelled({MOVIE: movies, SERIES: series}, "medium").selectExpr("medium", *_PERIOD, *_MEASURES)
+    periods = media.where("flag IS NOT NULL AND month IS NOT NULL").groupBy("flag", "month").agg(*(
         F.expr(f"{function}({measure}) FILTER (WHERE medium = '{medium}') AS {medium}_{measure}")
         for medium in (MOVIE, SERIES)
-        for measure, function in (("vote_average", "avg"), ("vote_count", "sum"), ("popularity", "sum"))
+        for measure, function in _MEASURES.items()
     ))
     movie_rank, series_rank = (
-        F.expr(
-            f"struct(round({medium}_vote_average, {COMPARED_DECIMALS}) AS mean, {medium}_vote_count AS votes, "
-            f"round({medium}_popularity, {COMPARED_DECIMALS}) AS popularity)"
-        )
+        f"struct(round({medium}_vote_average, {COMPARED_DECIMALS}) AS mean, {medium}_vote_count AS votes, "
+        f"round({medium}_popularity, {COMPARED_DECIMALS}) AS popularity)"
         for medium in (MOVIE, SERIES)
     )
-    compared = periods.withColumns({"series_differ": series_rank != movie_rank, "series_win": series_rank > movie_rank})
-    return games.withColumns(_period()).join(F.broadcast(compared), ["flag", "month"], "left")
+    compared = periods.selectExpr(
+        "*", f"{series_rank} != {movie_rank} AS series_differ", f"{series_rank} > {movie_rank} AS series_win"
+    )
+    return games.selectExpr("*", *_PERIOD).join(F.broadcast(compared), ["flag", "month"], "left")
 
 
-def _metrics(of_series: Column) -> dict[str, Column]:
-    metrics = {
-        f"media_{measure}": F.when(of_series, F.col(f"{SERIES}_{measure}")).otherwise(F.col(f"{MOVIE}_{measure}"))
-        for measure in ("vote_average", "vote_count", "popularity")
-    }
+@cache
+def _metrics(of_series: str) -> dict[str, Column]:
+    metrics = {f"media_{name}": F.expr(f"if({of_series}, {SERIES}_{name}, {MOVIE}_{name})") for name in _MEASURES}
     success = F.when(F.isnotnull("flag"), exceeds(metrics["media_vote_average"], SUCCESS_VOTE))
     return {**metrics, "has_successful_media": success}
 
 
 def media_affinity(games: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
-    """For each flagged game a row on the films of its flag and month, and one on the series if they differ.
+    """For each flagged game a row on the films of its flag and month.
 
+    Series know only the combined genre, so its games get a second row on them unless the metrics are the same.
     is_chosen marks the row with the higher mean vote, then more votes, then more popularity.
     """
-    media = F.when(F.col("series_differ"), F.lit([MOVIE, SERIES])).otherwise(F.lit([MOVIE]))
-    rows = _with_period_metrics(games, movies, series).where("flag IS NOT NULL").withColumn("medium", F.explode(media))
-    of_series = F.col("medium") == SERIES
-    measured = rows.withColumns({**_metrics(of_series), "is_chosen": of_series == F.expr("series_win <=> true")})
+    media = f"if(action_and_adventure AND series_differ, array('{MOVIE}', '{SERIES}'), array('{MOVIE}'))"
+    of_series = f"(medium = '{SERIES}')"
+    measured = (
+        _with_period_metrics(games, movies, series).where("flag IS NOT NULL")
+        .selectExpr("*", f"explode({media}) AS medium")
+        .withColumns({**_metrics(of_series), "is_chosen": F.expr(f"{of_series} = (series_win <=> true)")})
+    )
     keyed = with_surrogate_key(measured, "media_affinity_id", ["app_id", "medium"])
     return conform(keyed, tables.MEDIA_AFFINITY.schema)
 
 
 def with_chosen_media(games: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
     """Every game with the `MEDIA_COLUMNS` of its chosen `media_affinity` row, null if it has no flag."""
-    measured = _with_period_metrics(games, movies, series).withColumns(_metrics(F.col("series_win")))
-    return measured.select(*games.columns, *MEDIA_COLUMNS)
+    measured = _with_period_metrics(games, movies, series).withColumns(_metrics("series_win"))
+    return measured.selectExpr(*games.columns, *MEDIA_COLUMNS)

@@ -1,5 +1,7 @@
 """Studios: the cleaned list, the dimension that adds the studios only games name, and the bridge between."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -11,7 +13,7 @@ from ludolake.operators.dedupe import keep_first
 from ludolake.operators.joins import bridge
 from ludolake.operators.keys import with_surrogate_key
 from ludolake.operators.repair import correct_cells, nullify
-from ludolake.operators.shape import columns_of_type, conform, screen
+from ludolake.operators.shape import Cleaned, Screening, columns_of_type, conform
 from ludolake.plans import tables
 from ludolake.plans.corrections import Corrections
 
@@ -21,18 +23,22 @@ GAME_COLUMNS = ("app_id", "title", "developer1", "developer2", "developer3")
 _PLACEHOLDER = "NaN"
 
 
-def clean_studios(raw: DataFrame, corrections: Corrections) -> tuple[DataFrame, DataFrame]:
-    """The earliest corrected row of each cleaned name, and the rows that were left without a name."""
-    corrected = correct_cells(nullify(raw), corrections.cells, columns_of_type(raw, StringType))
+@cache
+def _name_and_year() -> dict[str, Column]:
     names = F.array_remove(company_names(cut_annotations(F.col("developer_name"))), "")
-    named = corrected.withColumns({
+    return {
         "raw_name": F.col("developer_name"),
         "developer_name": null_if_empty(F.array_join(names, ", ")),
-    })
-    accepted, rejected = screen(named, {"no name": F.isnull("developer_name")})
-    studios = with_surrogate_key(keep_first(accepted, ["developer_name"]), "developer_id", ["developer_name"])
-    year = whole_number(F.col("established_since"), min_digits=4, max_digits=4)
-    return conform(studios, tables.LISTED_STUDIOS.schema, established_since=year), rejected
+        "established_since": whole_number(F.col("established_since"), min_digits=4, max_digits=4),
+    }
+
+
+def clean_studios(raw: DataFrame, corrections: Corrections) -> Cleaned:
+    """The earliest corrected row of each cleaned name. Rows that are left without a name are rejected."""
+    corrected = correct_cells(nullify(raw), corrections.cells, columns_of_type(raw, StringType))
+    screening = Screening(corrected.withColumns(_name_and_year()), {"developer_name": "no name"})
+    studios = with_surrogate_key(keep_first(screening.accepted, ["developer_name"]), "developer_id", ["developer_name"])
+    return Cleaned(conform(studios, tables.LISTED_STUDIOS.schema), screening)
 
 
 def named_studios() -> Column:

@@ -4,3 +4,23 @@ Queries that run a whole job publish into a new folder under `spark.checkpoint.d
 back; call the job in `ludolake.jobs` to choose the target. Reports and studies accept a folder of raw inputs as
 well as a loaded lake.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of all topics in this package, by name."""
+    topics = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if found.ispkg]
+    return {
+        name: function
+        for topic in topics
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

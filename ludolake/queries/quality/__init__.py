@@ -28,8 +28,11 @@ def contract_violations(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw row that the cleaning turns away, by the table that it was meant for, with the reason."""
     derived = Derived(InputFolder(spark, folder))
-    screened = {table.name: derived.screened(table) for table in (*tables.GAME_SOURCES, tables.MOVIES, tables.SERIES)}
-    return union_labelled({name: rows.select("seq", "reason") for name, (_, rows) in screened.items()}, "table_name")
+    rejected = {
+        table.name: derived.cleaned(table).screening.rejected.select("seq", "reason")
+        for table in (*tables.GAME_SOURCES, tables.MOVIES, tables.SERIES)
+    }
+    return union_labelled(rejected, "table_name")
 
 
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:

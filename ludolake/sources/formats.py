@@ -74,7 +74,7 @@ class Delimited(FileFormat):
 
     def _header(self, spark: SparkSession, path: str) -> tuple[str, ...]:
         line = first_line(spark, path, self.options["encoding"]) or ""
-        return tuple(next(csv.reader([line], delimiter=self.options["sep"])))
+        return tuple(next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")], delimiter=self.options["sep"])))
 
     def _scan(
         self,
@@ -107,7 +107,7 @@ def _nested(schema: StructType) -> list[StructField]:
 
 def _column_name(header_cell: str) -> str:
     """Hand-made files pad and capitalize their headers: ' Players Estimate ' names players_estimate."""
-    return "_".join(header_cell.lstrip("\N{BYTE ORDER MARK}").lower().replace(".", " ").split())
+    return "_".join(header_cell.lower().replace(".", " ").split())
 
 
 PARQUET = FileFormat("parquet")

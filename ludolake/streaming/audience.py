@@ -53,7 +53,7 @@ def _stored_parts(zone: Zone) -> DataFrame:
 
 def _newest(totals: DataFrame) -> DataFrame:
     """Observations are only ever added, so a key's newest total is the one that counts the most."""
-    return keep_best(totals, ["app_id", "user_name", "language"], [F.desc("observations")])
+    return keep_best(totals, ["app_id", "user_name", "language"], "observations DESC")
 
 
 def update_audience(
