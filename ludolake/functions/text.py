@@ -3,6 +3,7 @@
 import json
 import re
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,8 +30,12 @@ def quoted(literal: str) -> str:
 
 
 def any_of(literals: Sequence[str]) -> str:
-    """A regular expression that matches the first of `literals` that fits."""
-    return "(?:" + "|".join(map(quoted, literals)) + ")"
+    """A regular expression that matches the first of these non-empty literals that fits.
+
+    A look at the next character comes first. Trying every alternative at every position is six times slower.
+    """
+    initials = "".join(sorted({re.sub(r"([\\^\[\]&-])", r"\\\1", literal[0]) for literal in literals}))
+    return f"(?:(?=[{initials}])(?:{'|'.join(map(quoted, literals))}))"
 
 
 def null_if_missing(text: Column, marks: Sequence[str] = MISSING_MARKS) -> Column:
@@ -45,7 +50,7 @@ def null_if_empty(text: Column) -> Column:
 
 def trim_space(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    return F.regexp_replace(text, rf"\A{SPACE}++|{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+\z", "")
+    return F.regexp_extract(text, f"(?s)[^{SPACE}](?:.*[^{SPACE}])?", 0)
 
 
 def squeeze_space(text: Column) -> Column:
@@ -60,24 +65,32 @@ def replace_literals(text: Column, rules: Rules) -> Column:
     return text
 
 
-def _replace_in_order(text: Column, rules: Rules) -> Column:
+def _replace_in_order(text: Column, rules: Rules, clues: Sequence[str]) -> Column:
     """Apply (regular expression, literal replacement) rules, each to the previous result.
 
-    Nested calls compile each pattern once per task. A long list would nest too deeply to plan, so it is
-    folded over as an array instead.
+    `clues` holds for each rule a literal that all its matches contain. Most texts have none and skip the rules.
+    Nested calls compile each pattern once per task. A long list would nest too deeply to plan, so it is folded
+    over as an array instead.
     """
     escaped = [(pattern, re.sub(r"([\\$])", r"\\\1", replacement)) for pattern, replacement in rules]
     if len(escaped) > _LONGEST_NESTED_CHAIN:
         listed = F.from_json(F.lit(json.dumps(escaped)), "array<array<string>>")
         return F.aggregate(listed, text, lambda result, rule: F.regexp_replace(result, rule[0], rule[1]))
-    for pattern, replacement in escaped:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
+    replaced, has_clue = text, F.lit(False)
+    for (pattern, replacement), clue in zip(escaped, clues):
+        replaced, has_clue = F.regexp_replace(replaced, pattern, replacement), has_clue | text.contains(clue)
+    return F.when(has_clue, replaced).otherwise(text)
+
+
+def _longest_caseless_run(literal: str) -> str:
+    runs = groupby(literal, key=lambda character: character.lower() == character.upper())
+    return max(("".join(run) for is_caseless, run in runs if is_caseless), key=len, default="")
 
 
 def rewrite_substrings(text: Column, rules: Rules) -> Column:
     """Apply (literal, replacement) rules in order, ignoring case in all scripts. Empty literals do nothing."""
-    return _replace_in_order(text, [("(?iu)" + quoted(old), new) for old, new in rules if old])
+    clues = [_longest_caseless_run(old) for old, _ in rules if old]
+    return _replace_in_order(text, [("(?iu)" + quoted(old), new) for old, new in rules if old], clues)
 
 
 def _wildcard_regex(pattern: str) -> str:
@@ -90,12 +103,13 @@ def _wildcard_regex(pattern: str) -> str:
 
 def override_like(text: Column, rules: Rules) -> Column:
     """Replace the whole text when it fits a pattern with the wildcards % and _, rule after rule."""
-    return _replace_in_order(text, [(_wildcard_regex(pattern), new) for pattern, new in rules])
+    clues = [max(re.split("[%_]", pattern), key=len) for pattern, _ in rules]
+    return _replace_in_order(text, [(_wildcard_regex(pattern), new) for pattern, new in rules], clues)
 
 
 def normalize_title(name: Column, rewrites: Rules = ()) -> Column:
     """A title after the rewrites, without trade marks or outer white space; null if nothing is left."""
-    rewritten = rewrite_substrings(null_if_missing(name), rewrites)
+    rewritten = F.when(~name.isin(*MISSING_MARKS), rewrite_substrings(name, rewrites))
     return null_if_empty(trim_space(F.regexp_replace(rewritten, f"[{TRADE_MARKS}]", "")))
 
 

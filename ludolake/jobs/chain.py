@@ -30,6 +30,7 @@ class RawZoneInputs:
     """
 
     def __init__(self, zone: Zone, others: Inputs):
+        self.spark = zone.spark
         self.zone = zone
         self.others = others
 

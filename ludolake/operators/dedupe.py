@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.operators.skew import repeat_rows
+from ludolake.operators.skew import broadcast_if_small, lookup, repeat_rows
 
 
 def keep_best(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -29,18 +29,27 @@ def drop_identical(df: DataFrame, order: str = "seq") -> DataFrame:
     return df.groupBy(df.drop(order).columns).agg(F.min(order).alias(order)).select(df.columns)
 
 
+def _suspects(df: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The rows whose hash repeats. Finding them shuffles 8 bytes a row, and only they need comparing in full."""
+    hashed = df.withColumn("_row_hash", F.xxhash64(*compared))
+    repeated = hashed.groupBy("_row_hash").count().where("count > 1").drop("count")
+    return lookup(hashed, broadcast_if_small(repeated), "_row_hash", "semi").drop("_row_hash")
+
+
 def duplicate_groups(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """One row per group of rows that are identical apart from the ignored columns, with its size as `copies`."""
-    return df.groupBy(df.drop(*ignoring).columns).agg(F.count("*").alias("copies")).where("copies > 1")
+    compared = [name for name in df.columns if name not in ignoring]
+    return _suspects(df, compared).groupBy(compared).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def duplicate_rows(df: DataFrame, ignoring: Sequence[str] = (), show: Sequence[str] | None = None) -> DataFrame:
     """The `show` columns of every member of the groups that `duplicate_groups` finds, with `copies`.
 
-    Copies are counted before they are shuffled and written out again at the end, so a group takes up one row
+    Copies are counted before they are compared and written out again at the end, so a group takes up one row
     per value of the ignored columns, however large it is.
     """
-    counted = df.groupBy(df.columns).agg(F.count("*").alias("_times"))
-    copies = F.sum("_times").over(Window.partitionBy(df.drop(*ignoring).columns))
+    compared = [name for name in df.columns if name not in ignoring]
+    counted = _suspects(df, compared).groupBy(df.columns).agg(F.count("*").alias("_times"))
+    copies = F.sum("_times").over(Window.partitionBy(compared))
     members = counted.select(*(show or df.columns), copies.alias("copies"), "_times").where("copies > 1")
     return repeat_rows(members, "_times")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.payloads import elements, entries, flat_fields, is_object, node
-from ludolake.operators.shape import Schema, as_struct
+from ludolake.operators.shape import Schema, as_struct, computed_once
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 
@@ -41,7 +41,8 @@ def route_responses(responses: DataFrame, rules: Mapping[str, SuccessRule]) -> D
         body = F.when(source == name, rule.body(document)).otherwise(body)
         succeeded = F.when(source == name, rule.succeeded(F.col("body"))).otherwise(succeeded)
     outcome = F.when(is_complete, F.when(succeeded, OK).otherwise(FAILED)).otherwise(SKIPPED)
-    return responses.withColumn("payload", parsed).withColumn("body", body).withColumn("outcome", outcome).drop("payload")
+    judged = responses.withColumn("payload", parsed).withColumn("body", body).withColumn("outcome", outcome)
+    return computed_once(judged.drop("payload"), ["outcome"])
 
 
 def flatten_records(routed: DataFrame, path: str, schema: Schema, keep: Sequence[str]) -> DataFrame:

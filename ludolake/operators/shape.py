@@ -75,13 +75,15 @@ def melt(df: DataFrame, columns: Sequence[str], as_type: str, label: str, keep:
     return alike.unpivot(list(keep), list(columns), label, "value")
 
 
-def where_computed(df: DataFrame, condition: str) -> DataFrame:
-    """Filter by a SQL condition on columns that are costly to compute.
+def computed_once(df: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The same rows, with these costly columns placed last and computed once, whatever filters follow.
 
-    Catalyst moves a plain filter below the projection by copying the expressions, so a payload would be parsed
-    again for each mention. It does not move a generator, and this one yields one row or none.
+    Catalyst moves a filter below a projection by copying its expressions, so a payload would be parsed again for
+    each mention. Here the columns come out of a one-row generator, which no filter on them can pass.
     """
-    return df.selectExpr("*", f"explode(CASE WHEN {condition} THEN array(true) END) AS _kept").drop("_kept")
+    costly = [f"`{name}`" for name in columns]
+    others = [f"`{name}`" for name in df.columns if f"`{name}`" not in costly]
+    return df.selectExpr(*others, f"inline(array(struct({', '.join(costly)})))")
 
 
 def first_fault(faults: Mapping[str, Column]) -> Column:
@@ -99,13 +101,13 @@ class Screening:
     @property
     def accepted(self) -> DataFrame:
         """The rows that have all required values."""
-        return where_computed(self.rows, self._is_complete)
+        return computed_once(self.rows, self.required).where(self._is_complete)
 
     @property
     def rejected(self) -> DataFrame:
         """The other rows, with the `reason` of the first value that they lack."""
         reason = first_fault({reason: F.isnull(name) for name, reason in self.required.items()})
-        return where_computed(self.rows, f"NOT ({self._is_complete})").withColumn("reason", reason)
+        return computed_once(self.rows, self.required).where(f"NOT ({self._is_complete})").withColumn("reason", reason)
 
     @property
     def _is_complete(self) -> str:

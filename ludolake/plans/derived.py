@@ -1,6 +1,6 @@
 """The cleaned zone as plans over the raw inputs: which table is made from which."""
 
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,16 +23,22 @@ RAW_INPUT = {
 }
 
 
-class Derived:
+class Derived(Tables):
     """Cleaned tables that are computed when they are used, and only in the columns that are used."""
 
     def __init__(self, inputs: Inputs):
+        self.spark = inputs.spark
         self.inputs = inputs
+        self._corrections: Corrections | None = None
+        self._loading = Lock()
 
-    @cached_property
+    @property
     def corrections(self) -> Corrections:
-        """The hand-kept corrections among the inputs."""
-        return load_corrections(self.inputs.read("fix_rules"))
+        """The hand-kept corrections among the inputs, read once when a table first needs them."""
+        with self._loading:
+            if self._corrections is None:
+                self._corrections = load_corrections(self.inputs.read("fix_rules"))
+            return self._corrections
 
     def raw(self, table: Table) -> DataFrame:
         """The raw input of a cleaned source."""
@@ -60,20 +66,19 @@ class Derived:
 
     def read(self, table: Table) -> DataFrame:
         """Any table of the cleaned zone."""
-        read = self.read
         match table:
             case tables.GAMES:
-                return games.game_master(*map(read, games.MERGED_SOURCES))
+                return games.game_master(*self.read_all(*games.MERGED_SOURCES))
             case tables.STUDIOS:
-                return studios.studio_dimension(read(tables.LISTED_STUDIOS), read(tables.GAMES))
+                return studios.studio_dimension(*self.read_all(tables.LISTED_STUDIOS, tables.GAMES))
             case tables.STUDIO_BRIDGE:
-                return studios.studio_bridge(read(tables.GAMES), read(tables.STUDIOS))
+                return studios.studio_bridge(*self.read_all(tables.GAMES, tables.STUDIOS))
             case tables.MEDIA_AFFINITY:
-                return media.media_affinity(read(tables.GAMES), read(tables.MOVIES), read(tables.SERIES))
+                return media.media_affinity(*self.read_all(tables.GAMES, tables.MOVIES, tables.SERIES))
             case tables.STREAMS:
                 return streams.clean_streams(self.raw(table))
             case tables.STREAMED_GAMES:
-                return streams.streamed_games(read(tables.GAMES), read(tables.STREAMS))
+                return streams.streamed_games(*self.read_all(tables.GAMES, tables.STREAMS))
         return self.cleaned(table).rows
 
 
@@ -85,4 +90,4 @@ def cleaned_tables(spark: SparkSession, folder: str) -> Tables:
 
 def read_tables(spark: SparkSession, folder: str, *wanted: Table) -> list[DataFrame]:
     """Some of the `cleaned_tables`, in the order asked for."""
-    return list(map(cleaned_tables(spark, folder).read, wanted))
+    return cleaned_tables(spark, folder).read_all(*wanted)

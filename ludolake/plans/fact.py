@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from ludolake.operators.joins import bridge
 from ludolake.operators.shape import conform
 from ludolake.operators.skew import join_sliced, lookup
 from ludolake.plans import tables
-from ludolake.plans.studios import studios_of_game
 from ludolake.sources.lake import Tables
 
 _STUDIO_FACTS = ("developer_name", "developer_type", "country", "city")
@@ -17,11 +15,6 @@ def game_facts(games: DataFrame) -> DataFrame:
     return games.withColumnsRenamed({"total_ratings": "total_ratings_store", "positivity": "positivity_store"})
 
 
-def with_studios(games: DataFrame, studios: DataFrame) -> DataFrame:
-    """Each game once per studio with that studio's facts, or once with nulls; no bridge table is needed."""
-    return bridge(games, studios_of_game(studios), studios.select(*_STUDIO_FACTS), "developer_name", "left")
-
-
 def fact_sheet(cleaned: Tables, pointed_games_only: bool = False) -> DataFrame:
     """Join the cleaned zone's relations. A game without studios or streams stays, with nulls for that side.
 

@@ -17,7 +17,7 @@ from ludolake.operators.responses import (
     page_rows,
     route_responses,
 )
-from ludolake.operators.shape import conform, where_computed
+from ludolake.operators.shape import conform
 from ludolake.operators.skew import lookup
 from ludolake.sources.inputs import DETAILS_RECORD, STREAM_RECORD, USAGE_RECORD
 
@@ -72,7 +72,7 @@ def answers(responses: DataFrame, source: str) -> DataFrame:
 
 def ok_answers(responses: DataFrame, source: str) -> DataFrame:
     """Those `answers` that succeeded."""
-    return where_computed(answers(responses, source), f"outcome = '{OK}'")
+    return answers(responses, source).where(F.col("outcome") == OK)
 
 
 def count_outcomes(requests: DataFrame, *keys: str, **more: Column) -> DataFrame:
@@ -128,7 +128,7 @@ def details_or_stubs(responses: DataFrame, names: DataFrame) -> DataFrame:
     """
     routed = _route(responses.where("source = 'store_details'"), "store_details")
     is_stub = F.col("outcome") == FAILED
-    readable = where_computed(routed, f"outcome != '{SKIPPED}'").withColumn("body", F.when(~is_stub, F.col("body")))
+    readable = routed.where(F.col("outcome") != SKIPPED).withColumn("body", F.when(~is_stub, F.col("body")))
     asked_for = whole_number(F.col("request_key"), max_digits=19)
     named = lookup(
         flatten_records(readable, "$.data", DETAILS_RECORD, _ANSWER).withColumn(

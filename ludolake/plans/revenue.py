@@ -11,9 +11,8 @@ from ludolake.operators.inference import compare_groups
 from ludolake.operators.ranking import top_per_group
 from ludolake.operators.shape import melt
 from ludolake.operators.summaries import describe
-from ludolake.plans.fact import with_studios
 from ludolake.plans.media import MEDIA_COLUMNS, with_chosen_media
-from ludolake.plans.studios import studios_of_game
+from ludolake.plans.studios import with_studio_names, with_studios
 from ludolake.runtime import checkpointed
 
 # The studies' settings: genres set aside or singled out, and the revenues from which a game is an outlier.
@@ -33,8 +32,8 @@ ANALYSIS_COLUMNS = (
 
 def analysis_frame(games: DataFrame, studios: DataFrame, movies: DataFrame, series: DataFrame) -> DataFrame:
     """One row per game, with its chosen media row and the first of its studios by name."""
-    first_studio = F.array_min(studios_of_game(studios)).alias("developer_name")
-    return with_chosen_media(games, movies, series).select(*ANALYSIS_COLUMNS, first_studio)
+    related = with_studio_names(with_chosen_media(games, movies, series), studios)
+    return related.selectExpr(*ANALYSIS_COLUMNS, "array_min(studios) AS developer_name")
 
 
 def top_indie_studios(games: DataFrame, studios: DataFrame, places: int = 5) -> DataFrame:

@@ -46,10 +46,31 @@ def named_studios() -> Column:
     return F.expr("array_except(array(developer1, developer2, developer3), array('', NULL))")
 
 
-def studios_of_game(studios: DataFrame) -> Column:
-    """The names in a game's slots that the dimension holds: all but the placeholder, unless a studio bears it."""
-    is_a_studio = studios.where(F.col("developer_name") == _PLACEHOLDER).exists()
-    return F.array_remove(named_studios(), F.when(is_a_studio, "").otherwise(_PLACEHOLDER))
+def with_studio_names(games: DataFrame, studios: DataFrame) -> DataFrame:
+    """Add `studios`, the game's names that the dimension holds: all but the placeholder, unless a studio bears it."""
+    bearer = studios.where(F.col("developer_name") == _PLACEHOLDER).selectExpr("developer_name AS _bearer")
+    named = games.withColumn("studios", named_studios())
+    mention = F.when(F.array_contains("studios", _PLACEHOLDER), _PLACEHOLDER)
+    return (
+        named.join(F.broadcast(bearer), mention == F.col("_bearer"), "left")
+        .withColumn("studios", F.array_remove("studios", F.when(F.isnull("_bearer"), _PLACEHOLDER).otherwise("")))
+        .drop("_bearer")
+    )
+
+
+def with_studios(games: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each game once per studio with the studio's columns from the cleaned list, or once with nulls.
+
+    This equals going through the bridge and the dimension, without building either.
+    """
+    named = games.withColumn("studios", named_studios())
+    pairs = bridge(named, F.col("studios"), listed.withColumn("is_listed", F.lit(True)), "developer_name", "left")
+    is_studio = F.isnotnull("is_listed") | (F.col("developer_name") != _PLACEHOLDER)
+    return (
+        pairs.where(is_studio | (F.array_size("studios") <= 1))
+        .withColumn("developer_name", F.when(is_studio, F.col("developer_name")))
+        .drop("studios", "is_listed")
+    )
 
 
 def studio_dimension(known: DataFrame, games: DataFrame) -> DataFrame:
@@ -73,7 +94,7 @@ def studio_dimension(known: DataFrame, games: DataFrame) -> DataFrame:
 def studio_bridge(games: DataFrame, dimension: DataFrame) -> DataFrame:
     """One row per game and studio. The pointers mark a game's first studio by name and a studio's first game."""
     pairs = bridge(
-        games.select("app_id", "title", studios_of_game(dimension).alias("studios")),
+        with_studio_names(games, dimension).select("app_id", "title", "studios"),
         F.col("studios"),
         dimension.select("developer_name", "developer_id", "first_app_id"),
         "developer_name",

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ludolake.plans import tables, views
 from ludolake.plans.derived import cleaned_tables
-from ludolake.plans.fact import game_facts, with_studios
+from ludolake.plans.fact import game_facts
 from ludolake.plans.streams import match_streams
-from ludolake.plans.studios import studios_of_game
+from ludolake.plans.studios import with_studio_names, with_studios
 from ludolake.sources.lake import Tables
 
 
@@ -104,7 +104,7 @@ def sm_developer_country(spark: SparkSession, folder: str) -> DataFrame:
 def sm_top_viewed_games(spark: SparkSession, folder: str) -> DataFrame:
     """Viewers summed over fact rows by title, streamer and language, greatest first."""
     cleaned = cleaned_tables(spark, folder)
-    studio_rows = F.greatest(F.array_size(studios_of_game(cleaned.read(tables.LISTED_STUDIOS))), F.lit(1))
-    games = _games(cleaned).select("title", studio_rows.alias("studio_rows"))
+    named = with_studio_names(_games(cleaned), cleaned.read(tables.LISTED_STUDIOS))
+    games = named.selectExpr("title", "greatest(array_size(studios), 1) AS studio_rows")
     observed = match_streams(games, cleaned.read(tables.STREAMS))
     return views.TOP_VIEWED_GAMES.over(observed.withColumn("viewer_count", F.expr("viewer_count * studio_rows")))

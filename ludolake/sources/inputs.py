@@ -60,6 +60,8 @@ SCHEMAS = {
 class Inputs(Protocol):
     """Anything that supplies the raw inputs by name."""
 
+    spark: SparkSession
+
     def read(self, name: str) -> DataFrame:
         """The input of that name, with the columns of `SCHEMAS`."""
 

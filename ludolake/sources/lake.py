@@ -1,13 +1,15 @@
 """Tables with a declared schema and constraints, which a load must meet before readers see it."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Protocol
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.operators.integrity import IntegrityError, Rule, enforce
 from ludolake.operators.shape import as_struct
+from ludolake.runtime import concurrently
 from ludolake.sources.zone import Draft, Zone
 
 
@@ -26,14 +28,21 @@ class Table:
         return list(as_struct(self.schema).names)
 
 
-class Tables(Protocol):
+class Tables(ABC):
     """Anything that supplies declared tables, stored or computed."""
 
+    spark: SparkSession
+
+    @abstractmethod
     def read(self, table: Table) -> DataFrame:
         """The table's rows."""
 
+    def read_all(self, *wanted: Table) -> list[DataFrame]:
+        """Several tables in the order asked for. Their files are listed and their plans analyzed side by side."""
+        return concurrently(self.spark, *(partial(self.read, table) for table in wanted))
+
 
-class Lake:
+class Lake(Tables):
     """A zone of Parquet tables, with reports on their loads beside them."""
 
     def __init__(self, spark: SparkSession, root: str):

@@ -1,6 +1,7 @@
 """Poll files, whose time of polling is recorded only in their name."""
 
 import re
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ def read_polls(spark: SparkSession, folder: str, prefix: str, schema: Schema, st
 
     That time becomes the column snapshot_ts. `stamp` is its pattern, with one letter per digit.
     """
-    name = rf"/{quoted(prefix)}[_=-]?([0-9]{{{len(stamp)}}})(?:\.csv)?"
-    paths = [path for path in matching_paths(spark, f"{folder}/{prefix}*") if re.search(name + "$", path)]
-    polled = from_utc_stamp(F.regexp_extract("_metadata.file_path", rf"\A.*{name}(?:/[^/]*)?\z", 1), stamp)
+    name = rf"{quoted(prefix)}[_=-]?([0-9]{{{len(stamp)}}})(?:\.csv)?"
+    paths = [path for path in matching_paths(spark, f"{folder}/{prefix}*") if re.fullmatch(name, basename(path))]
+    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
+    polled = from_utc_stamp(F.regexp_extract(folder_and_file, name, 1), stamp)
     return CSV.read(spark, paths, schema, snapshot_ts=polled)

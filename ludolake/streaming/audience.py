@@ -5,17 +5,15 @@ part labelled with the batch number, and readers take each key from its newest p
 its own part with the same totals, so nothing is counted twice.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludolake.operators.dedupe import keep_best
 from ludolake.operators.shape import conform, union_all
-from ludolake.operators.skew import join_sliced
+from ludolake.operators.skew import lookup
 from ludolake.plans.streams import clean_streams
+from ludolake.runtime import checkpointed, session_settings, shuffle_partitions
 from ludolake.sources.formats import PARQUET
 from ludolake.sources.inputs import SCHEMAS
 from ludolake.sources.zone import Zone
@@ -30,19 +28,14 @@ BATCHES_PER_FULL_COPY = 24
 
 _DATASET = "totals"
 _FULL_COPY = "-full"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keys never expire, so the state must not live on the heap. A query reads this setting when it starts."""
-    previous = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.set(_STATE_STORE, previous)
+# Keys never expire, so the state lives on disk, and only its changes are uploaded with each batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _stored_parts(zone: Zone) -> DataFrame:
@@ -63,20 +56,22 @@ def update_audience(
     games: DataFrame,
     files_per_batch: int = FILES_PER_BATCH,
     batches_per_full_copy: int = BATCHES_PER_FULL_COPY,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Add the poll files that are new in `arrivals` to the totals in `target`, then stop.
 
     `games` is a stored game master. Observations of other games, or without a viewer count, are left out.
+    The first run fixes `state_partitions` for good; by default they are the session's shuffle partitions.
     """
     zone, titles = Zone(spark, target), games.select("app_id", "title")
 
     def store(changed: DataFrame, batch: int) -> None:
-        changed.persist()
-        totals, label = conform(join_sliced(titles, changed, "title", ["user_name"]), TOTALS), f"{batch:012d}"
+        # A join runs in the session of its left side, and the stream's own has adaptive execution switched off.
+        totals = conform(lookup(titles, checkpointed(changed), "title", "inner"), TOTALS)
+        label = f"{batch:012d}"
         if (batch + 1) % batches_per_full_copy == 0:
             totals, label = _newest(union_all(_stored_parts(zone), totals)), label + _FULL_COPY
         zone.replace_parts(_DATASET, totals, F.lit(label))
-        changed.unpersist()
 
     observations = clean_streams(PARQUET.read_stream(spark, arrivals, SCHEMAS["stream_polls"], files_per_batch))
     running = (
@@ -89,7 +84,8 @@ def update_audience(
         )
     )
     writer = running.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
-    with _state_on_disk(spark):
+    partitions = {"spark.sql.shuffle.partitions": state_partitions or shuffle_partitions(spark)}
+    with session_settings(spark, _STATE_SETTINGS | partitions):
         return writer.start(checkpointLocation=f"{target}/progress")
 
 

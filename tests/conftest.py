@@ -1,5 +1,6 @@
 import os
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.operators.shape import literal_rows
+from ludolake.runtime import session_settings
 from ludolake.session import build_session
 from tests import odd_market
 
@@ -57,16 +59,8 @@ def evaluate(table) -> Callable:
 @pytest.fixture
 def configure(spark) -> Callable:
     """Changes session settings until the test ends."""
-    previous = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture

@@ -112,7 +112,7 @@ def test_only_inputs_without_violations_are_admitted(spark, odd_folder, target):
     kept = zone.read("violations/usage_stats", "column_name string, rule string")
     assert_same_rows(
         kept.groupBy(kept.columns).agg(F.count("*").alias("violating_rows")),
-        report.where("table_name = 'usage_stats'").select(*kept.columns, "violating_rows"),
+        report.where("table_name = 'usage_stats' AND NOT passed").select(*kept.columns, "violating_rows"),
     )
 
 
