@@ -5,13 +5,13 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from ludolake.jobs import admission, chain, cleaned_zone, raw_zone, scraping, uploads, warehouse
+from ludolake.jobs import admission, catch_up, chain, cleaned_zone, export, raw_zone, scraping, uploads, warehouse
 from ludolake.queries import all_queries
 from ludolake.session import build_session
 
-JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
+JOBS: dict[str, Callable[..., DataFrame]] = {
     "publish-usage": raw_zone.publish_usage,
     "publish-details": raw_zone.publish_details,
     "publish-app-lists": raw_zone.publish_app_lists,
@@ -27,22 +27,31 @@ JOBS: dict[str, Callable[[SparkSession, str, str], DataFrame]] = {
     "refresh-streams": cleaned_zone.refresh_streams,
     "refresh-lake": cleaned_zone.refresh_lake,
     "refresh-warehouse": warehouse.refresh_warehouse,
+    "export-database": export.export_database,
+    "catch-up-polls": catch_up.catch_up_polls,
+    "catch-up-details": catch_up.catch_up_details,
+    "catch-up-audience": catch_up.catch_up_audience,
     "landed-to-games": chain.landed_to_games,
     "landed-to-views": chain.landed_to_views,
 }
 
 
+def _add_job(commands, name: str, job: Callable[..., DataFrame]) -> None:
+    """A command whose arguments are the job's text parameters; those with a default become options."""
+    description = inspect.getdoc(job)
+    command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.annotation in (str, str | None):
+            is_required = parameter.default is parameter.empty
+            command.add_argument(parameter.name if is_required else f"--{parameter.name}", default=argparse.SUPPRESS)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ludolake", description=__doc__)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="the folder to read")
-        command.add_argument("target", help="the folder to publish in")
-    commands.choices["refresh-warehouse"].add_argument("--database", help="keep the views in this catalog database")
-    commands.choices["rebuild-stream-master"].add_argument("--prefix", default="streams", help="of the file names")
+        _add_job(commands, name, job)
     query = commands.add_parser("query", help="Answer one of the ready-made queries.")
     query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("folder", help="the raw inputs or a loaded lake")

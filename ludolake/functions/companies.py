@@ -22,9 +22,15 @@ LEGAL_FORMS = (
 PORT_NOTES = ("(Mac)", "(Linux)", "(Mac/Linux)")
 DROPPED_WORDS = LEGAL_FORMS + PORT_NOTES
 
+# The spellings of legal forms that cleaning by substring deletes, in order of use.
+LEGAL_FORM_SPELLINGS = (
+    ",Ltd.", ", Ltd.", "Ltd.", "Ltd", ", LLC,", ", LLC", ",LLC", "LLC", "LLC.", "GmbH", ",Co.", "Co.",
+    ",Inc", ",Inc.", ", Inc.", ", Inc", "Inc.,", "Inc.", "S.A.", "SA", "S.L.", "A/S", "S.r.l.", "SRL", "GbR",
+)
+
 
 def _without_marks(cell: Column) -> Column:
-    return F.regexp_replace(null_if_missing(cell), f'[{TRADE_MARKS}"]', "")
+    return F.regexp_replace(cell, f'[{TRADE_MARKS}"]', "")
 
 
 def company_names(cell: Column, dropped: Sequence[str] = DROPPED_WORDS) -> Column:
@@ -34,7 +40,7 @@ def company_names(cell: Column, dropped: Sequence[str] = DROPPED_WORDS) -> Colum
     was blank stays as '': 'Oak Co., Ltd., Salt Inc' gives [Oak, Salt] and 'Oak,' gives [Oak, ''].
     """
     word = rf"(?i:{any_of(dropped)})(?![^,{SPACE}])"
-    pieces = F.concat(F.lit(","), _without_marks(cell))
+    pieces = F.concat(F.lit(","), _without_marks(null_if_missing(cell)))
     kept = F.regexp_replace(pieces, rf",(?:{SPACE}*+{word})++{SPACE}*+(?![^,])", "")
     spaced = F.regexp_replace(kept, rf"(?:(,)|{SPACE})(?:{SPACE}|{word})*+", "$1 ")
     return F.regexp_extract_all(spaced, F.lit(r", ([^,]*?) ?(?![^,])"))
@@ -47,9 +53,10 @@ def listed_company_names(cells: Column) -> Column:
     return company_names(F.array_join(cells, ","))
 
 
-def company_names_by_substring(cell: Column, dropped: Sequence[str]) -> Column:
+def company_names_by_substring(cell: Column, dropped: Sequence[str] = LEGAL_FORM_SPELLINGS) -> Column:
     """Like `company_names`, but deleting each spelling in turn wherever it occurs, also inside words.
 
     This damages names ('SA' makes 'Sample' into 'mple'). It is for matching data that was cleaned that way.
     """
-    return split_list(rewrite_substrings(_without_marks(cell), [(spelling, "") for spelling in dropped]))
+    cut = rewrite_substrings(null_if_missing(cell), [(spelling, "") for spelling in dropped])
+    return split_list(_without_marks(cut))

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludolake.operators.integrity import check_rules, key, max_length, not_null, unique, violating_rows
 from ludolake.operators.shape import union_labelled
@@ -32,13 +31,15 @@ def admit_inputs(spark: SparkSession, source: str, target: str) -> DataFrame:
     inputs = {name: folder.read(name) for name in INPUT_RULES}
     checks = {name: check_rules(inputs[name], rules) for name, rules in INPUT_RULES.items()}
     report = zone.replace("rule_checks", union_labelled(checks, "table_name"))
-    failed = {tuple(row) for row in report.where(~F.col("passed")).select("table_name", "column_name", "rule").collect()}
+    failed = set(report.where("NOT passed").select("table_name", "column_name", "rule").collect())
 
     def admit_or_refuse(name: str) -> None:
-        if broken := [rule for rule in INPUT_RULES[name] if (name, rule.column, rule.kind) in failed]:
-            zone.replace(f"violations/{name}", violating_rows(inputs[name], broken))
+        rows, rules = inputs[name], INPUT_RULES[name]
+        if broken := [rule for rule in rules if (name, rule.column, rule.kind) in failed]:
+            zone.replace(f"violations/{name}", violating_rows(rows, broken))
         else:
-            zone.replace(f"admitted/{name}", inputs[name])
+            zone.replace(f"violations/{name}", violating_rows(rows.where("false"), rules))
+            zone.replace(f"admitted/{name}", rows)
 
     concurrently(spark, *(partial(admit_or_refuse, name) for name in inputs))
     return report

@@ -1,15 +1,17 @@
 """From the lake and the warehouse to a relational database, for tools that cannot read Parquet."""
 
 from collections.abc import Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.operators.shape import union_labelled
+from ludolake.plans import tables
 from ludolake.runtime import is_single_process, scratch_folder
 from ludolake.sources.database import Database, primary_key
 from ludolake.sources.formats import lists_as_json
-from ludolake.sources.lake import Table
+from ludolake.sources.lake import Lake, Table
 
 URL_SETTING = "spark.ludolake.jdbc.url"
 
@@ -18,9 +20,9 @@ def configured_database(spark: SparkSession) -> Database:
     """The database that the session names. A session of one process that names none gets an embedded Derby."""
     if url := spark.conf.get(URL_SETTING, None):
         return Database(spark, url)
-    if not is_single_process(spark):
+    scheme, _, folder, *_ = urlsplit(scratch_folder(spark, "database"))
+    if not is_single_process(spark) or scheme not in ("", "file"):
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
-    folder = scratch_folder(spark, "database").removeprefix("file:")
     spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}.log")
     return Database(spark, f"jdbc:derby:{folder};create=true")
 
@@ -48,3 +50,10 @@ def export_tables(database: Database, contents: Mapping[Table, DataFrame]) -> Da
         *(F.expr(f"max(row_count) FILTER (WHERE side = '{side}') AS rows_{side}") for side in ("sent", "read_back")),
         F.expr("min(checksum) <=> max(checksum) AND min(row_count) = max(row_count) AS content_matches"),
     )
+
+
+def export_database(spark: SparkSession, lake: str, warehouse: str) -> DataFrame:
+    """Copy the lake's tables and the fact table into the `configured_database`, and verify each copy."""
+    contents = dict(zip(tables.CLEANED_ZONE, Lake(spark, lake).read_all(*tables.CLEANED_ZONE)))
+    contents[tables.FACT_SHEET] = Lake(spark, warehouse).read(tables.FACT_SHEET)
+    return export_tables(configured_database(spark), contents)

@@ -58,9 +58,10 @@ def publish_details(spark: SparkSession, source: str, target: str) -> DataFrame:
 def publish_app_lists(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the two lists of all known games, the usage index sorted by app id, and return both."""
     zone, responses = Zone(spark, target), _responses(spark, source)
+    indexed = landed.usage_index(responses)
     index, listed = concurrently(
         spark,
-        lambda: zone.replace("usage_index", checkpointed(landed.usage_index(responses)).orderBy("app_id"), CSV),
+        lambda: zone.replace("usage_index", checkpointed(indexed).orderBy("app_id", "snapshot_ts", "name"), CSV),
         lambda: zone.replace("app_list", landed.app_list(responses), CSV),
     )
     return union_labelled({"usage_index": index, "app_list": listed}, "source")
@@ -73,18 +74,18 @@ def publish_media(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     zone = Zone(spark, target)
     responses = _responses(spark, source).where(F.col("source").isin(*landed.MEDIA_RECORDS))
-    last_runs = dict(
-        landed.response_outcomes(responses).where(F.col(OK) > 0).groupBy("source").agg(F.max("snapshot_ts")).collect()
-    )
+    usable_runs = landed.response_outcomes(responses).where(F.col(OK) > 0)
+    last_runs = dict(usable_runs.groupBy("source").agg(F.unix_micros(F.max("snapshot_ts"))).collect())
 
     def replace_file(name: str) -> DataFrame:
-        pages = landed.ok_answers(responses.where(F.col("snapshot_ts") == F.lit(last_runs.get(name))), name)
-        return zone.replace(name, landed.media_records(pages, name), CSV)
+        last_run = responses.where(F.col("snapshot_ts") == F.timestamp_micros(F.lit(last_runs.get(name)).cast("bigint")))
+        return zone.replace(name, landed.media_records(landed.ok_answers(last_run, name), name), CSV)
 
     written = concurrently(spark, *(partial(replace_file, name) for name in landed.MEDIA_RECORDS))
     files = dict(zip(landed.MEDIA_RECORDS, written))
     as_films = {"name": "title", "original_name": "original_title", "first_air_date": "release_date"}
-    return union_labelled({MOVIE: files["movies"], SERIES: files["series"].withColumnsRenamed(as_films)}, "medium").select(
+    media = union_labelled({MOVIE: files["movies"], SERIES: files["series"].withColumnsRenamed(as_films)}, "medium")
+    return media.select(
         "medium", "response_id", "page", "pos", "id", "title", "original_title", "original_language", "release_date",
         "genre_ids", "overview", "popularity", "vote_average", "vote_count",
     )

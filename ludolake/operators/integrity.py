@@ -21,6 +21,7 @@ class Rule:
     column: str
     kind: str
     limit: int | None = None
+    by_construction: bool = False
 
     @property
     def compares_rows(self) -> bool:
@@ -37,9 +38,9 @@ def not_null(column: str) -> Rule:
     return Rule(column, "not_null")
 
 
-def unique(column: str) -> Rule:
-    """No value occurs twice."""
-    return Rule(column, "unique")
+def unique(column: str, by_construction: bool = False) -> Rule:
+    """No value occurs twice. If that holds by construction, `enforce` spends no shuffle on it."""
+    return Rule(column, "unique", by_construction=by_construction)
 
 
 def max_length(column: str, limit: int) -> Rule:
@@ -108,6 +109,7 @@ def enforce(name: str, df: DataFrame, rules: Sequence[Rule], parents: Sequence[D
 
     Each parent is a single column that is named like the column of `df` that refers to it.
     """
+    rules = [rule for rule in rules if not rule.by_construction]
     broken = [check_rules(df, rules).where("NOT passed").drop("checked_rows", "passed")] if rules else []
     unmatched = [
         orphans(df.select(parent.columns), parent)
@@ -115,7 +117,7 @@ def enforce(name: str, df: DataFrame, rules: Sequence[Rule], parents: Sequence[D
         .agg(F.sum("child_rows").alias("violating_rows"))
         for parent in parents
     ]
-    failures = union_all(*broken, *unmatched).collect()
+    failures = union_all(*broken, *unmatched).collect() if broken or unmatched else []
     if failures:
         details = "; ".join(f"{rows} rows break {rule} on {column}" for column, rule, rows in failures)
         raise IntegrityError(f"{name}: {details}")

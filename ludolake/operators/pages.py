@@ -9,6 +9,7 @@ from ludolake.functions import html
 from ludolake.functions.text import any_of, null_if_empty, quoted
 from ludolake.operators.dedupe import keep_best
 from ludolake.operators.shape import first_fault, union_all
+from ludolake.operators.skew import across_all_cores
 
 _NESTED_TABLE = "<table>"
 
@@ -16,11 +17,12 @@ _NESTED_TABLE = "<table>"
 def from_latest_pages(pages: DataFrame, kinds: Sequence[str], extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The columns that `extract` adds from `html`, for the last fetch of each url if it is of one of the kinds.
 
-    Extraction runs on the scan and the last fetch is chosen afterwards, so no HTML is shuffled.
+    Extraction runs on the scan and the last fetch is chosen afterwards, so a large input's HTML is never shuffled.
     """
     fetch = ["page_id", "kind", "url"]
     wanted = F.col("kind").isin(*kinds)
-    extracted = extract(pages.where(wanted).select(*fetch, html.visible(F.col("html")).alias("html"))).drop("html")
+    of_kinds = across_all_cores(pages.where(wanted), "page_id")
+    extracted = extract(of_kinds.select(*fetch, html.visible(F.col("html")).alias("html"))).drop("html")
     fetches = union_all(extracted, pages.where(~wanted).select(fetch))
     return keep_best(fetches, ["url"], "page_id DESC").where(wanted)
 

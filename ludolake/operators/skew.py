@@ -65,6 +65,15 @@ def broadcast_if_small(narrow: DataFrame, most_rows: int = BROADCAST_ROWS) -> Da
     return F.broadcast(stored) if stored.count() <= most_rows else stored
 
 
+def across_all_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Deal out the rows of a scan that has fewer files than there are cores, before costly work on each row.
+
+    A large input has many files and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 0 < len(scan.inputFiles()) < cores else scan
+
+
 def repeat_rows(df: DataFrame, times: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """Repeat each row as often as its positive `times` column says, sharing large counts among tasks."""
     sliced = df.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(rows_per_slice))))

@@ -74,20 +74,40 @@ def feature_rows(featured: DataFrame, streams: DataFrame) -> DataFrame:
     return rows.select("app_id", "genre1", "has_successful_media", *FEATURES)
 
 
+def _with_audience(featured: DataFrame, streams: DataFrame) -> DataFrame:
+    """Add how many feature `rows` a game has, how many of them have a viewer count, and the sum of these."""
+    audience = streams.groupBy(F.col("game_name").alias("title")).agg(
+        F.count("*").alias("rows"),
+        F.count(VIEWERS).alias("counted_rows"),
+        F.sum(F.col(VIEWERS).cast("double")).alias("counted_viewers"),
+    )
+    return featured.join(audience, "title", "left").fillna({"rows": 1, "counted_rows": 0, "counted_viewers": 0})
+
+
+def label_counts(featured: DataFrame, streams: DataFrame, studies: Sequence[Study] = STUDIES) -> DataFrame:
+    """Per study and label as text: its games, its feature rows, and whether the study leaves it out."""
+    labels = F.array(*(
+        F.struct(
+            F.lit(study.name).alias("study"),
+            F.col(study.label).cast("string").alias("label"),
+            (~study.has_row()).alias("is_excluded"),
+        )
+        for study in studies
+    ))
+    labelled = _with_audience(featured, streams).select(F.inline(labels), "rows").dropna()
+    return labelled.groupBy("study", "label", "is_excluded").agg(
+        F.count("*").alias("game_count"), F.sum("rows").alias("row_count")
+    )
+
+
 class ComponentAnalysis:
     """Scaling, components and scores of some studies, from the `game_features` and the cleaned streams."""
 
     def __init__(self, featured: DataFrame, streams: DataFrame, studies: Sequence[Study] = STUDIES):
         self.streams = streams
         self.studies = studies
-        audience = streams.groupBy(F.col("game_name").alias("title")).agg(
-            F.count("*").alias("rows"),
-            F.count(VIEWERS).alias("counted_rows"),
-            F.sum(F.col(VIEWERS).cast("double")).alias("counted_viewers"),
-        )
-        member_of = F.array_compact(F.array(*(F.when(study.has_row(), study.name) for study in studies)))
-        weighted = featured.join(audience, "title", "left").fillna({"rows": 1, "counted_rows": 0, "counted_viewers": 0})
-        self.games = checkpointed(weighted.withColumn("studies", member_of))
+        member_of = F.array_remove(F.array(*(F.when(each.has_row(), each.name).otherwise("") for each in studies)), "")
+        self.games = checkpointed(_with_audience(featured, streams).withColumn("studies", member_of))
 
     @cached_property
     def scaling(self) -> DataFrame:

@@ -36,11 +36,12 @@ def _of_kind(rules: Sequence[Row], kind: str) -> Rules:
 
 
 def load_corrections(rules: DataFrame, most_inlined: int = MOST_INLINED_RULES) -> Corrections:
-    """Read a table of (rule_no, kind, pattern, replacement).
+    """Read a table of (rule_no, kind, pattern, replacement), in which an empty cell is the empty text.
 
     A short table becomes part of the cleaning expressions. In a long one, the rules that match by equality stay
     DataFrames and are joined. Title rules cannot be joined, since each title passes through all of them in turn.
     """
+    rules = rules.fillna("", subset=["pattern", "replacement"])
     listed = _first_rules(rules, most_inlined + 1)
     if len(listed) <= most_inlined:
         cells = dict(reversed(_of_kind(listed, "cell")))

@@ -18,7 +18,7 @@ from ludolake.operators.responses import (
     route_responses,
 )
 from ludolake.operators.shape import conform
-from ludolake.operators.skew import lookup
+from ludolake.operators.skew import across_all_cores, lookup
 from ludolake.sources.inputs import DETAILS_RECORD, STREAM_RECORD, USAGE_RECORD
 
 REQUEST = ("source", "request_key", "page", "snapshot_ts")
@@ -85,8 +85,8 @@ def count_outcomes(requests: DataFrame, *keys: str, **more: Column) -> DataFrame
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
-    """Per source and run: the landed responses, and the requests by outcome. No payload is shuffled."""
-    requests = route_responses(responses, _SUCCESS_RULES).groupBy(*REQUEST).agg(
+    """Per source and run: the landed responses, and the requests by outcome."""
+    requests = route_responses(across_all_cores(responses, "response_id"), _SUCCESS_RULES).groupBy(*REQUEST).agg(
         F.count("*").alias("attempts"), F.max_by("outcome", "response_id").alias("outcome")
     )
     return count_outcomes(requests, "source", "snapshot_ts", responses=F.sum("attempts"))

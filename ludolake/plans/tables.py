@@ -1,6 +1,6 @@
 """The tables of the cleaned zone and the warehouse."""
 
-from ludolake.operators.integrity import key, not_null
+from ludolake.operators.integrity import key, not_null, unique
 from ludolake.sources.lake import Table
 
 _SLOTS = """
@@ -107,7 +107,7 @@ STREAMED_GAMES = Table(
     "streamed_games",
     """streamed_games_id bigint, stream_id bigint, snapshot_ts timestamp, app_id bigint, title string,
     user_name string, language string, viewer_count bigint""",
-    (*key("streamed_games_id"), not_null("app_id")),
+    (not_null("streamed_games_id"), unique("streamed_games_id", by_construction=True), not_null("app_id")),
     (("app_id", GAMES),),
 )
 

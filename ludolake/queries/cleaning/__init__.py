@@ -1,6 +1,8 @@
 """Single cleaning steps over whole raw inputs, for seeing what a rule does before a load relies on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.functions import companies
@@ -14,13 +16,22 @@ from ludolake.plans.corrections import load_corrections
 from ludolake.sources.inputs import InputFolder
 
 
-def company_names(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per name in the developer and publisher cells of the usage records, without legal forms."""
+def _one_row_per_name(spark: SparkSession, folder: str, names_in: Callable[[Column], Column]) -> DataFrame:
     cells = melt(InputFolder(spark, folder).read("usage_stats"), ["developer", "publisher"], "string", "role", ["seq"])
-    names = cells.select("seq", "role", F.posexplode(companies.company_names(F.col("value"))))
+    names = cells.select("seq", "role", F.posexplode(names_in(F.col("value"))))
     return names.selectExpr("seq", "role", "pos + 1 AS pos", "col AS name")
 
 
+def company_names(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per name in the developer and publisher cells of the usage records, without legal forms."""
+    return _one_row_per_name(spark, folder, companies.company_names)
+
+
+def company_names_by_substring(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `company_names`, with legal forms also cut out of words, to match names that were cleaned that way."""
+    return _one_row_per_name(spark, folder, companies.company_names_by_substring)
+
+
 def title_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Each usage record's name after the substring rewrites, and after the wildcard overrides as well."""
     inputs = InputFolder(spark, folder)

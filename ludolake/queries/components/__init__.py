@@ -15,6 +15,7 @@ from ludolake.plans.components import (
     Study,
     feature_rows,
     game_features,
+    label_counts,
 )
 from ludolake.plans.derived import read_tables
 from ludolake.runtime import concurrently, scratch_folder
@@ -35,6 +36,11 @@ def pca_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     return feature_rows(*_features_and_streams(spark, folder))
 
 
+def pca_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many games and rows each label has, which is what decides the labels that a study leaves out."""
+    return label_counts(*_features_and_streams(spark, folder))
+
+
 def pca_feature_scaling(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """How each study fills and standardizes each feature. The standardized rows are published in `target`."""
     analysis, zone = _analysis(spark, folder), Zone(spark, target or scratch_folder(spark, "features"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.operators.inference import qq_points, shapiro_wilk, t_test
-from ludolake.operators.profiling import describe_numbers
+from ludolake.operators.profiling import describe_numbers, missing_profile
 from ludolake.operators.ranking import number_rows, trim_top
 from ludolake.plans import revenue, tables
 from ludolake.plans.derived import read_tables
@@ -18,6 +18,11 @@ def analysis_frame(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def analysis_frame_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The size, column types and gaps of the `analysis_frame`, which show how many games a study can use."""
+    return missing_profile({"analysis_frame": analysis_frame(spark, folder)}).drop("source")
+
+
 def top_indie_studios_counted_once(spark: SparkSession, folder: str) -> DataFrame:
     """The five leading indie studios by revenue and by ratings, unaffected by how often their games are streamed."""
     return revenue.top_indie_studios(*read_tables(spark, folder, tables.GAMES, tables.LISTED_STUDIOS))

@@ -1,5 +1,7 @@
 """The warehouse, built from the lake in the folder or, given raw inputs, from a lake that is loaded first."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.jobs import chain, export
@@ -10,7 +12,7 @@ from ludolake.runtime import scratch_folder
 from ludolake.sources.lake import Lake
 
 
-def _lake_folder(spark: SparkSession, folder: str, load=LakeLoader.load_relations) -> str:
+def _lake_folder(spark: SparkSession, folder: str, load: Callable = LakeLoader.load_relations) -> str:
     if Lake(spark, folder).has(tables.GAMES):
         return folder
     lake = scratch_folder(spark, "lake")
@@ -40,8 +42,6 @@ def landed_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def database_table_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the lake's tables and the fact table into the configured database, and verify each copy."""
-    database = export.configured_database(spark)
-    lake = _lake_folder(spark, folder, LakeLoader.load_everything)
-    contents = {table: Lake(spark, lake).read(table) for table in tables.CLEANED_ZONE}
-    contents[tables.FACT_SHEET] = load_fact(spark, lake, scratch_folder(spark, "warehouse"))
-    return export.export_tables(database, contents)
+    lake, warehouse = _lake_folder(spark, folder, LakeLoader.load_everything), scratch_folder(spark, "warehouse")
+    load_fact(spark, lake, warehouse)
+    return export.export_database(spark, lake, warehouse)

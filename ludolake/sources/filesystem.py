@@ -9,6 +9,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.exists(path)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that fit a glob pattern, sorted."""
     filesystem, path = _resolve(spark, pattern)
@@ -22,7 +28,7 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def first_line(spark: SparkSession, location: str, encoding: str) -> str | None:
-    """The first line of a file, or of one data file in a folder; null if there is no such line."""
+    """The first line of a file, or of one data file in a folder; None if there is no such line."""
     filesystem, path = _resolve(spark, location)
     java_io = spark.sparkContext._jvm.java.io
     for status in filesystem.listStatus(path):

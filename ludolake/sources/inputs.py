@@ -2,9 +2,16 @@
 
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
-from ludolake.sources.formats import PARQUET
+from ludolake.functions.lists import decode_literal
+from ludolake.functions.numbers import grouped_number
+from ludolake.functions.payloads import flat_schema, nested_fields
+from ludolake.operators.shape import as_struct
+from ludolake.sources.filesystem import exists
+from ludolake.sources.formats import CSV, PARQUET
 
 USAGE_RECORD = """
     appid bigint, name string, developer string, publisher string, score_rank double, positive bigint,
@@ -67,12 +74,37 @@ class Inputs(Protocol):
 
 
 class InputFolder:
-    """A folder that holds each raw input as the Parquet file or folder `<name>.parquet`."""
+    """A folder that holds each raw input as the file or folder `<name>.parquet` or `<name>.csv`."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        """The input of that name, read with its declared schema."""
-        return PARQUET.read(self.spark, [f"{self.folder}/{name}.parquet"], SCHEMAS[name])
+        """The input of that name, read by column name with its declared schema."""
+        parquet, csv = (f"{self.folder}/{name}.{extension}" for extension in ("parquet", "csv"))
+        if exists(self.spark, parquet) or not exists(self.spark, csv):
+            return PARQUET.read(self.spark, [parquet], SCHEMAS[name])
+        return _read_exported_csv(self.spark, csv, as_struct(SCHEMAS[name]))
+
+
+def _from_cell(cell: Column, data_type: DataType) -> Column:
+    match data_type:
+        case NumericType():
+            return grouped_number(cell, data_type.simpleString())
+        case ArrayType():
+            return decode_literal(cell, data_type)
+    return cell.try_cast(data_type)
+
+
+def _read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV as data frame libraries export it: dotted headers for nested fields, printed lists, and 7.0 for 7.
+
+    Without a seq column, the rows of each file are numbered in their order.
+    """
+    flat = flat_schema(schema)
+    cells = CSV.read(spark, [path], ", ".join(f"{name} string" for name in flat.names))
+    typed = {field.name: _from_cell(F.col(field.name), field.dataType) for field in flat}
+    if "seq" in typed:
+        typed["seq"] = F.coalesce(typed["seq"], F.monotonically_increasing_id())
+    return cells.withColumns(typed).select(nested_fields(schema))

@@ -106,7 +106,7 @@ def test_comma_lists_keep_empty_pieces(check):
 def test_list_texts(check):
     check(lists.decode_number_list, {" [ 1,02 ] ": [1, 2], "[]": [], "[1,]": None, "[-1]": None, f"[{10**18}]": None})
     check(lists.decode_text_list, {"""['a"', "b', 'c", '']""": ['a"', "b', 'c", ""], "[a]": None, "['a' 'b']": None})
-    check(lambda value: lists.decode_record_list(value, "description"), {
+    check(lambda value: lists.decode_literal(value, "array<struct<description: string>>")["description"], {
         "[{'id': 2, 'description': 'Solo'}, {'description': 'a\\xa0b'}]": ["Solo", f"a{NBSP}b"],
         "[]": [],
     })

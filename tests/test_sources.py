@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pandas
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from ludolake import runtime
 from ludolake.jobs.export import configured_database, export_tables
 from ludolake.operators.integrity import IntegrityError, key
+from ludolake.plans.derived import read_tables
+from ludolake.plans.tables import GAMES
 from ludolake.sources.formats import CSV, JSON_LINES, PARQUET, TSV, Delimited
 from ludolake.sources.lake import Lake, Table
 from ludolake.sources.polls import read_polls
 from ludolake.sources.snapshots import Snapshots
 from ludolake.sources.zone import Zone
-from tests.expected import assert_same_rows
+from tests.expected import Stated, assert_same_rows
 from tests.odd_market import EARLY, LATE
 
 # Made up to trip CSV readers.
@@ -60,6 +63,15 @@ def test_hand_made_files_are_read_by_header_name(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [("Moon", None, None), ("Star", 7, None), ("Sun", 3, 99)]
 
 
+def test_inputs_exported_by_pandas_give_the_same_games(spark, data_dir, tmp_path):
+    stated = Stated(data_dir / "sf0.001")
+    for name in ("usage_stats", "store_scrape", "store_details", "player_counts", "fix_rules"):
+        records = sorted(stated.rows(name).to_pylist(), key=lambda record: record.pop("seq", 0))
+        pandas.json_normalize(records).to_csv(tmp_path / f"{name}.csv")
+    [games] = read_tables(spark, str(tmp_path), GAMES)
+    assert_same_rows(games, stated.rows("game_master"))
+
+
 def test_polls_take_their_time_from_the_name_and_ignore_other_files(spark, tmp_path):
     (tmp_path / "streams12052022040000.csv").write_text("id,title\n1,a\n1,a\n")
     (tmp_path / "streams_12062022040000").mkdir()

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.jobs import catch_up
+from ludolake.jobs.cleaned_zone import LakeLoader
+from ludolake.jobs.raw_zone import publish_app_lists
 from ludolake.plans import landed, tables
 from ludolake.plans.derived import read_tables
 from ludolake.runtime import checkpointed
@@ -14,7 +17,7 @@ from ludolake.sources.inputs import InputFolder
 from ludolake.sources.zone import Zone
 from ludolake.streaming import append, audience
 from tests.expected import Stated, as_rows, assert_same_rows
-from tests.odd_market import EARLY, LATE
+from tests.odd_market import EARLY, LATE, STREAMS
 
 
 def forget_last_commit(target: Path) -> None:
@@ -83,3 +86,13 @@ def test_audience_totals_equal_a_rebuild(spark, odd_folder, tmp_path, batches_pe
         FROM streamed_games WHERE viewer_count IS NOT NULL GROUP BY ALL""")
     assert_same_rows(audience.read_audience(spark, target), rebuilt.to_arrow_table())
     assert sum(label.endswith("full") for label in Zone(spark, target).parts("totals")) == full_copies
+
+
+def test_catching_up_reads_its_side_inputs_from_the_zones(spark, odd_folder, empty_folder, tmp_path):
+    raw, lake = str(tmp_path / "raw"), str(tmp_path / "lake")
+    publish_app_lists(spark, odd_folder, raw)
+    details = catch_up.catch_up_details(spark, f"{odd_folder}/api_*", str(tmp_path / "details"), raw)
+    assert details.where("is_stub AND name = 'Star'").count() == 2
+    assert catch_up.catch_up_polls(spark, f"{odd_folder}/stream_*", str(tmp_path / "polls")).count() == len(STREAMS)
+    LakeLoader.between(spark, empty_folder, lake).load_game_master()
+    assert catch_up.catch_up_audience(spark, f"{odd_folder}/stream_*", str(tmp_path / "audience"), lake).isEmpty()
