@@ -1,3 +1 @@
 """A video-game market lake and warehouse on Spark: from landed payloads to views and studies."""
-
-__version__ = "0.1.0"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Comparing at this many decimals hides the rounding noise of floating-point sums.
 COMPARED_DECIMALS = 9
+HALF_OF_LAST_DECIMAL = 0.5 * 10.0**-COMPARED_DECIMALS
 
 
 def is_one_of(value: Column, choices: Sequence) -> Column:
@@ -27,4 +28,4 @@ def in_exactly_one(first_slot: Column, second_slot: Column, value: str) -> Colum
 
 def exceeds(value: Column, cut: float) -> Column:
     """Whether a computed value lies strictly above the cut. The mean of 6.5 and 6.6 does not exceed 6.55."""
-    return (F.round(value, COMPARED_DECIMALS) > cut).eqNullSafe(True)
+    return (value >= cut + HALF_OF_LAST_DECIMAL).eqNullSafe(True)

@@ -19,6 +19,8 @@ from ludolake.sources.inputs import DETAILS_RECORD, USAGE_RECORD, InputFolder, I
 from ludolake.sources.lake import Lake
 from ludolake.sources.zone import Zone
 
+_MORE_THAN_A_PAGE = 1_000_000
+
 _GAME_JOBS = (raw_zone.publish_usage, raw_zone.publish_details, scraping.publish_store_catalog)
 _OTHER_JOBS = (scraping.publish_studio_list, raw_zone.publish_media, raw_zone.publish_streams)
 
@@ -51,7 +53,8 @@ class RawZoneInputs:
                 return _in_order(zone.read(scraping.MERGED_STUDIO_LIST, scraped.STUDIO_LIST, CSV), "page_id", "row_no")
             case "movie_rows" | "series_rows":
                 titles = self._media_file("movies" if name == "movie_rows" else "series")
-                return titles.withColumns({"seq": F.xxhash64("response_id", "pos"), "genre_ids": F.to_json("genre_ids")})
+                place = F.col("response_id") * _MORE_THAN_A_PAGE + F.col("pos")
+                return titles.withColumns({"seq": place, "genre_ids": F.to_json("genre_ids")})
             case "media_genres":
                 lists = {medium: self._media_file(f"{medium}_genres") for medium in (MOVIE, SERIES)}
                 return union_labelled(lists, "medium").groupBy("id", "medium").agg(F.min("name").alias("name"))

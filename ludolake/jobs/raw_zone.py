@@ -78,8 +78,9 @@ def publish_media(spark: SparkSession, source: str, target: str) -> DataFrame:
     last_runs = dict(usable_runs.groupBy("source").agg(F.unix_micros(F.max("snapshot_ts"))).collect())
 
     def replace_file(name: str) -> DataFrame:
-        last_run = responses.where(F.col("snapshot_ts") == F.timestamp_micros(F.lit(last_runs.get(name)).cast("bigint")))
-        return zone.replace(name, landed.media_records(landed.ok_answers(last_run, name), name), CSV)
+        last_run = F.timestamp_micros(F.lit(last_runs.get(name)).cast("bigint"))
+        pages = landed.ok_answers(responses.where(F.col("snapshot_ts") == last_run), name)
+        return zone.replace(name, landed.media_records(pages, name), CSV)
 
     written = concurrently(spark, *(partial(replace_file, name) for name in landed.MEDIA_RECORDS))
     files = dict(zip(landed.MEDIA_RECORDS, written))

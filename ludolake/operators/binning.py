@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.flags import COMPARED_DECIMALS
+from ludolake.functions.flags import HALF_OF_LAST_DECIMAL
 from ludolake.operators.shape import literal_rows, melt, union_all
 
 
@@ -23,7 +23,7 @@ class _Axis:
     def bin_of(self, value: Column) -> Column:
         """The bin from 1. A value on an edge goes to the upper bin, even if division leaves it a hair short."""
         scaled = self.bins * (value.cast("double") - self.low) / (self.high - self.low)
-        number = F.floor(scaled + 0.5 * 10.0**-COMPARED_DECIMALS) + 1
+        number = F.floor(scaled + HALF_OF_LAST_DECIMAL) + 1
         return F.when(value.isNotNull(), F.least(number, F.lit(self.bins)).cast("int"))
 
     def edge(self, number: int) -> float:

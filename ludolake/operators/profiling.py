@@ -3,8 +3,7 @@
 The functions take several named tables at once, so that one set of shuffles serves all of them.
 """
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,26 +53,13 @@ def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _cells(tables, "string").groupBy(*COLUMN, "value").agg(F.count("*").alias("row_count"))
 
 
-def leading_values(
-    tables: Mapping[str, DataFrame], places: Mapping[str, Mapping[str, tuple[int, int | None]]]
-) -> DataFrame:
-    """The non-null values of some columns by descending row_count, ties by value, with their `place`.
+def leading_values(tables: Mapping[str, DataFrame], places: int | None) -> DataFrame:
+    """The most frequent non-null values of each table and column with their `place`, ties by value.
 
-    `places` gives per table and column the first and the last place to show. No last place shows all values
-    and ranks them in one task, which suits only columns such as flags or genres.
+    Without a number of `places`, a column's values are all ranked by one task, which suits flags and genres.
     """
-    def ranked(columns: Mapping[str, Sequence[str]], last: int | None) -> DataFrame:
-        counts = value_counts({name: tables[name].select(*names) for name, names in columns.items()}).dropna()
-        return top_per_group(counts, COLUMN, [F.desc("row_count"), "value"], last)
-
-    deepest = max(last or 0 for shown in places.values() for _, last in shown.values())
-    columns_by_depth, is_shown = defaultdict(lambda: defaultdict(list)), []
-    for name, shown in places.items():
-        for column, (first, last) in shown.items():
-            columns_by_depth[last and deepest][name].append(column)
-            is_shown.append(f"source = '{name}' AND column_name = '{column}' AND place BETWEEN {first} AND {last or 'place'}")
-    rankings = union_all(*(ranked(columns, depth) for depth, columns in columns_by_depth.items()))
-    return rankings.where(" OR ".join(is_shown)).select(*COLUMN, "place", "value", "row_count")
+    ranked = top_per_group(value_counts(tables).dropna(), COLUMN, [F.desc("row_count"), "value"], places)
+    return ranked.select(*COLUMN, "place", "value", "row_count")
 
 
 def describe_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -171,7 +171,8 @@ class ComponentAnalysis:
             for study, number, component in self._numbered_components()
             for feature, loading in component.loadings.items()
         ]
-        return literal_rows(self.games.sparkSession, rows, "study string, component int, feature string, loading double")
+        schema = "study string, component int, feature string, loading double"
+        return literal_rows(self.games.sparkSession, rows, schema)
 
     def explained_variance(self) -> DataFrame:
         """Each component's share of its study's variance, and the running total of these shares."""

@@ -77,11 +77,11 @@ def _lists_in_cells(genres: str) -> dict[str, Column]:
 @cache
 def _slots_and_flags() -> dict[str, Column]:
     """What every source derives from its genre_list, developer_list and publisher_list."""
-    genres, developers, publishers = (slots(F.col(f"{kind}_list"), kind) for kind in ("genre", "developer", "publisher"))
+    genres, developers = slots(F.col("genre_list"), "genre"), slots(F.col("developer_list"), "developer")
     return {
         **genres,
         **developers,
-        **publishers,
+        **slots(F.col("publisher_list"), "publisher"),
         **genre_flags(genres["genre1"], genres["genre2"]),
         "has_another_developer": developers["developer2"].isNotNull(),
     }

@@ -73,5 +73,5 @@ def sample_by_quota(polls: DataFrame, top_games: DataFrame, quotas: Sequence[int
         .agg(F.max("viewer_count").alias("viewer_count"))
     )
     placed = top_per_group(candidates, poll_and_game, [F.desc_nulls_last("viewer_count"), "stream_id"], max(quotas))
-    within_quota = F.col("place") <= F.element_at(F.lit(list(quotas)), F.col("game_rank"))
-    return placed.where(within_quota).select("snapshot_ts", "game_rank", "game_id", "place", "stream_id", "viewer_count")
+    sample = placed.where(F.col("place") <= F.element_at(F.lit(list(quotas)), F.col("game_rank")))
+    return sample.select("snapshot_ts", "game_rank", "game_id", "place", "stream_id", "viewer_count")

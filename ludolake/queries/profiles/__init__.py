@@ -22,13 +22,9 @@ _TEXT_SOURCES = (tables.STUDIOS, tables.STORE_GAMES, tables.GAME_DETAILS, tables
 _SOURCES = (*_TEXT_SOURCES, tables.PLAYER_COUNTS, tables.MOVIES, tables.SERIES)
 _IDENTIFIERS = ("seq", "id", "app_id", "first_app_id", "developer_id", "genre_1", "genre_2")
 
-# The places shown of each ranking. Where they start at 2, the leading value would dwarf the rest of the chart.
-_SHOWN_PLACES = {
-    tables.STUDIOS: {"country": (1, 10), "city": (1, 10)},
-    tables.STORE_GAMES: {"genres": (1, 10), "publishers": (2, 11), "developers": (2, 11)},
-    tables.GAME_DETAILS: {"languages": (2, 11), "pc_requirements_minimum": (2, 11), "has_dlc": (1, None)},
-    tables.MOVIES: {"genre_name1": (1, None)},
-}
+# Rankings show ten places. These skip the first one, whose value would dwarf the rest of the chart.
+_PLACES = 10
+_WITHOUT_LEADER = ("publishers", "developers", "languages", "pc_requirements_minimum")
 
 # The game measures that share a scatter matrix, each time together with the review-based revenue.
 _GAME_MEASURE_SETS = (
@@ -67,8 +63,19 @@ def source_text_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The leading countries, cities, genres, companies, languages and system requirements."""
-    places = {table.name: shown for table, shown in _SHOWN_PLACES.items()}
-    return leading_values(_named(spark, folder, *_SHOWN_PLACES), places)
+    studios, store, details, movies = read_tables(
+        spark, folder, tables.LISTED_STUDIOS, tables.STORE_GAMES, tables.GAME_DETAILS, tables.MOVIES
+    )
+    many_valued = {
+        # The dimension adds only studios without a location, so the list alone gives the same counts.
+        tables.STUDIOS.name: studios.select("country", "city"),
+        tables.STORE_GAMES.name: store.select("genres", "publishers", "developers"),
+        tables.GAME_DETAILS.name: details.select("languages", "pc_requirements_minimum"),
+    }
+    few_valued = {tables.GAME_DETAILS.name: details.select("has_dlc"), tables.MOVIES.name: movies.select("genre_name1")}
+    shown_as = F.col("place") - F.col("column_name").isin(*_WITHOUT_LEADER).cast("int")
+    leaders = leading_values(many_valued, _PLACES + 1).where(shown_as.between(1, _PLACES))
+    return union_all(leaders, leading_values(few_valued, None))
 
 
 def reconcile_review_counts(spark: SparkSession, folder: str) -> DataFrame:

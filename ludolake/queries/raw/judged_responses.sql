@@ -10,7 +10,8 @@ SELECT response_id, source, request_key, page, snapshot_ts,
        CASE WHEN source = 'store_details' THEN entry -> 'data' ELSE document END AS document,
        CASE WHEN json_type(document) IS DISTINCT FROM 'OBJECT' THEN 'skipped'
             WHEN source = 'store_details'
-                THEN if((entry -> 'success')::VARCHAR = 'true' AND json_type(entry, '$.data') = 'OBJECT', 'ok', 'failed')
+                THEN if((entry -> 'success')::VARCHAR = 'true' AND json_type(entry, '$.data') = 'OBJECT',
+                        'ok', 'failed')
             WHEN source = 'usage_details'
                 THEN if(json_type(document, '$.name') = 'VARCHAR' AND (document ->> 'name') <> '', 'ok', 'failed')
             ELSE 'ok'

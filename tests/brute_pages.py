@@ -136,8 +136,8 @@ def studio_list(pages: list[dict]) -> Iterator[dict]:
     headers = {"developer_name": "Developer", "city": "City", "administrative_division": "Division",
                "country": "Country", "established_since": "Founded", "notable_games": "Games", "notes": "Notes"}
     for page, tree in _latest(pages, "commercial", "indie"):
-        tables = [each for each in tree.descendants("table", class_="wikitable") if each.nth(0, "th").text() == "Developer"]
-        for table in tables[:1]:
+        tables = tree.descendants("table", class_="wikitable")
+        for table in [each for each in tables if each.nth(0, "th").text() == "Developer"][:1]:
             header, *rows = [row for body in [table, *table.children("tbody")] for row in body.children("tr")]
             for row_no, row in enumerate(rows, start=1):
                 cells = row.children("td", "th")

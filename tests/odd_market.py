@@ -279,7 +279,7 @@ def _result(link: str, title: str) -> str:
 
 
 def _reviews(*sentences: str) -> str:
-    rows = (f"<div><div>Label</div><div><span>a</span><span>b</span><span>{text}</span></div></div>" for text in sentences)
+    rows = map("<div><div>Label</div><div><span>a</span><span>b</span><span>{}</span></div></div>".format, sentences)
     return f'<div id="userReviews"><br>{"".join(rows)}</div>'
 
 
@@ -304,7 +304,8 @@ PAGES = numbered("page_id", *({**page, "fetched_at": LATE} for page in _rows(
     ("listing", "list/2", None),
     ("listing", "changed kind", '<div id="search_resultsRows">' + _result("gone", "Gone") + "</div>"),
     ("game", "changed kind", "<p>Nothing here</p>"),
-    ("game", "https://s.example/app/1/?a=1&b=2", _DECOYS + _reviews("1% of the 2 user", "- 80.5% of the 1,500 user votes")
+    ("game", "https://s.example/app/1/?a=1&b=2", _DECOYS
+        + _reviews("1% of the 2 user", "- 80.5% of the 1,500 user votes")
         + """<div id="genresAndManufacturer"><b>Publisher:</b><div><b>Title:</b> Moon &amp; title: Sun</div>
         Release Date: soon <div><div>Genre: <a>Action</a>, <a>RPG</a></div></div> Title: Again</div>Developer: No"""),
     ("game", "https://s.example/app/2/", _reviews("55% of the 10 user votes", "Too few votes.")

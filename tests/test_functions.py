@@ -160,14 +160,14 @@ def test_iso_dates_and_instants_must_be_exact(check):
 
 def test_stamps_ignore_the_session_time_zone(check, configure):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    skipped_by_local_clocks = datetime(2022, 3, 13, 2, 30, tzinfo=UTC)
-    check(lambda time: dates.utc_stamp(time, "MMddyyyyHHmmss"), {skipped_by_local_clocks: "03132022023000"}, "timestamp")
-    check(lambda stamp: dates.from_utc_stamp(stamp, "MMddyyyyHHmmss"), {"03132022023000": skipped_by_local_clocks})
+    pattern, skipped_by_local_clocks = "MMddyyyyHHmmss", datetime(2022, 3, 13, 2, 30, tzinfo=UTC)
+    check(lambda time: dates.utc_stamp(time, pattern), {skipped_by_local_clocks: "03132022023000"}, "timestamp")
+    check(lambda stamp: dates.from_utc_stamp(stamp, pattern), {"03132022023000": skipped_by_local_clocks})
 
 
 def test_flags_are_never_null(check):
-    check(lambda vote: flags.exceeds(vote, 6.55), {(6.5 + 6.6) / 2: False, 6.55 + 1e-12: False, 6.56: True, None: False},
-          "double")
+    votes = {(6.5 + 6.6) / 2: False, 6.55 + 1e-12: False, 6.56: True, None: False}
+    check(lambda vote: flags.exceeds(vote, 6.55), votes, "double")
     check(lambda genre: ~flags.is_one_of(genre, ["RPG"]), {"RPG": False, "Indie": True, None: True})
     check(lambda first: F.array(*flags.pair_flags([first, F.lit(None)], "A", "B")),
           {"A": [True, False, False], None: [False, False, False]})
@@ -176,7 +176,7 @@ def test_flags_are_never_null(check):
 @pytest.mark.parametrize("declared, examples", [
     ("string", {'" a "': " a ", '""': None, "1": None, "{}": None, "null": None}),
     ("boolean", {"false": False, '"true"': None, "1": None}),
-    ("int", {"-7": -7, '"007"': 7, "7.0": 7, "7.5": None, '"-7"': None, '" 7"': None, "true": None, "2147483648": None}),
+    ("int", {"-7": -7, '"007"': 7, "7.0": 7, "7.5": None, '"-7"': None, '" 7"': None, "true": None, str(2**31): None}),
     ("double", {"-0.25": -0.25, "1e3": 1000.0, '"3"': 3.0, '"3.5"': None, '"NaN"': None, "1e999": None, "true": None}),
     ("array<bigint>", {'[2, "1", "x"]': [2, 1, None], "[]": [], "5": None}),
     ("array<string>", {'["", null]': ["", None], '"a"': None}),

@@ -135,10 +135,13 @@ def test_the_lake_holds_every_table_and_its_reports(spark, lake_folder, stated):
 
 
 def test_a_load_that_fails_last_publishes_nothing_and_a_rerun_changes_nothing(spark, odd_folder, lake_folder):
+    def bridge_to_nowhere(*sides):
+        return real_bridge(*sides).withColumn("app_id", -F.col("app_id"))
+
     lake, real_bridge = Lake(spark, lake_folder), studios.studio_bridge
     before = {table: (lake.zone.location(table.name), lake.read(table)) for table in tables.CLEANED_ZONE}
     with pytest.MonkeyPatch.context() as patch, pytest.raises(IntegrityError, match="foreign_key on app_id"):
-        patch.setattr(studios, "studio_bridge", lambda *sides: real_bridge(*sides).withColumn("app_id", -F.col("app_id")))
+        patch.setattr(studios, "studio_bridge", bridge_to_nowhere)
         refresh_games(spark, odd_folder, lake_folder)
     assert all(lake.zone.location(table.name) == location for table, (location, _) in before.items())
     refresh_games(spark, odd_folder, lake_folder)

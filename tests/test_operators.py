@@ -75,9 +75,8 @@ def test_surrogate_keys_stay_unique_and_stable_when_hashes_collide(spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_sliced_join_equals_a_plain_one(table, like_a_cluster, how):
     few = table("key string, tag int", ("hot", 1), ("hot", 2), ("copies", 3), ("cold", 4), ("alone", 5), (None, 6))
-    many = table(
-        "key string, id int", *(("hot", n) for n in range(50)), *[("copies", 0)] * 40, ("cold", 1), ("stray", 1), (None, 1)
-    )
+    frequent = [("hot", number) for number in range(50)] + [("copies", 0)] * 40
+    many = table("key string, id int", *frequent, ("cold", 1), ("stray", 1), (None, 1))
     assert_same_rows(skew.join_sliced(few, many, "key", ["id"], how, rows_per_slice=3), few.join(many, "key", how))
 
 
@@ -104,7 +103,8 @@ def test_a_bridge_equals_a_join_on_any_slot(table):
 
 
 def test_attach_one_never_multiplies_rows(table):
-    attached = joins.attach_one(table("id int", (1,), (2,)), table("id int, score int", (1, 5), (1, 7)), "id", "score DESC")
+    scores = table("id int, score int", (1, 5), (1, 7))
+    attached = joins.attach_one(table("id int", (1,), (2,)), scores, "id", "score DESC")
     assert tuples(attached) == {(1, 7): 1, (2, None): 1}
 
 
@@ -129,7 +129,8 @@ def test_rules_are_counted_listed_and_enforced(table):
 
 
 def test_numbering_has_no_gaps_across_ranges(spark, like_a_cluster):
-    numbered, count = ranking.number_rows(spark.range(1000).selectExpr("id", "id % 3 AS score"), [F.desc("score"), "id"])
+    scored = spark.range(1000).selectExpr("id", "id % 3 AS score")
+    numbered, count = ranking.number_rows(scored, [F.desc("score"), "id"])
     assert count == 1000
     expected = sorted(range(1000), key=lambda number: (-(number % 3), number))
     assert sorted(tuples(numbered.select("place", "id"))) == list(enumerate(expected, start=1))

@@ -1,6 +1,7 @@
 """Every query against its SQL statement or a brute-force computation, on generated, awkward and empty inputs."""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import numpy as np
 import pyarrow
@@ -100,10 +101,9 @@ def test_extraction_agrees_with_an_html_parser(market, name, read):
 
 
 def test_the_chain_gives_the_game_master_of_the_latest_raw_files(market):
-    catalog = sorted(brute_pages.store_catalog(market.expected("scraped_pages")), key=lambda r: (r["page_id"], r["pos"]))
-    scraped = pyarrow.Table.from_pylist(
-        [{"seq": seq, **row} for seq, row in enumerate(catalog)], to_arrow_schema(as_struct(f"seq int, {STORE_CATALOG}"))
-    )
+    catalog = sorted(brute_pages.store_catalog(market.expected("scraped_pages")), key=itemgetter("page_id", "pos"))
+    schema = to_arrow_schema(as_struct(f"seq int, {STORE_CATALOG}"))
+    scraped = pyarrow.Table.from_pylist([{"seq": seq, **row} for seq, row in enumerate(catalog)], schema)
     usage, details = (market.stated.rows(name) for name in ("usage_raw_zone", "details_raw_zone"))
     chained = Stated(market.folder)
     chained.replace_input("store_scrape", scraped)
@@ -119,7 +119,8 @@ def test_the_chain_gives_the_game_master_of_the_latest_raw_files(market):
 
 
 def test_t_test_of_log_revenue(market):
-    groups = ([game["log_revenue"] for game in market.log_sample() if game["success"] is side] for side in (False, True))
+    sample = market.log_sample()
+    groups = ([game["log_revenue"] for game in sample if game["success"] is side] for side in (False, True))
     assert_same_rows(market.result("media_effect_t_test"), [brute_statistics.t_test(*groups)], tolerance=1e-12)
 
 

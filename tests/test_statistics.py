@@ -68,7 +68,7 @@ def test_pair_density_bins_each_column_over_all_its_values(table):
 def test_group_differences_round_half_to_even(table):
     rows = table("x double, flag boolean", (1.0, False), (3.5, True))
     compared = compare_groups(rows, "x", "flag", {"both": F.lit(True), "one": F.col("x") < 2})
-    assert {row.stage: (row.n_true, row.mean_difference) for row in compared.collect()} == {"both": (1, 2), "one": (0, None)}
+    assert sorted(compared.select("stage", "n_true", "mean_difference").collect()) == [("both", 1, 2), ("one", 0, None)]
 
 
 @pytest.mark.parametrize("false, true", [([1, 2, 3], [2, 4, 6]), ([1], [2]), ([1, 1], [2]), ([], [1, 2, 3])])

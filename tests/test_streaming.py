@@ -54,9 +54,10 @@ def test_every_poll_row_reaches_the_master_once(spark, odd_folder, tmp_path):
 def test_details_are_ingested_once_and_failures_become_named_stubs(spark, odd_folder, tmp_path):
     responses = InputFolder(spark, odd_folder).read("api_responses")
     names = checkpointed(landed.indexed_names(landed.usage_index(responses)))
-    target = run_with_interruptions(responses, tmp_path, lambda *folders: append.ingest_details(spark, *folders, names, 1))
+    target = run_with_interruptions(responses, tmp_path, lambda *paths: append.ingest_details(spark, *paths, names, 1))
     ingested = append.read_ingested_details(spark, target).orderBy("response_id")
-    assert [tuple(row.values()) for row in as_rows(ingested.select("snapshot_ts", "is_stub", "steam_appid", "name"))] == [
+    rows = as_rows(ingested.select("snapshot_ts", "is_stub", "steam_appid", "name"))
+    assert [tuple(row.values()) for row in rows] == [
         (LATE, False, 1, "Moon"),
         (EARLY, False, 1, None),
         (LATE, True, 2, "Star"),
