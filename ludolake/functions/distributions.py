@@ -31,17 +31,13 @@ _INTEGRATION_STEP = 0.1
 _INTEGRATION_STEPS_PER_SIDE = 400
 
 
-def polynomial(x: Column | float, coefficients: Sequence[float]) -> Column | float:
-    """The polynomial with these coefficients, lowest power first, at a column or a number."""
-    result = coefficients[-1]
-    for coefficient in reversed(coefficients[:-1]):
-        result = result * x + coefficient
-    return result
+def _polynomial(x: Column, coefficients: Sequence[float]) -> Column:
+    return F.aggregate(F.lit(list(coefficients[::-1])), F.lit(0.0), lambda total, coefficient: total * x + coefficient)
 
 
 def _rational(x: Column, coefficients: tuple[Sequence[float], Sequence[float]]) -> Column:
     numerator, denominator = coefficients
-    return polynomial(x, numerator) / polynomial(x, denominator)
+    return _polynomial(x, numerator) / _polynomial(x, denominator)
 
 
 def normal_quantile(probability: Column) -> Column:

@@ -22,6 +22,8 @@ from pyspark.sql.types import (
 
 from ludolake.functions.numbers import finite
 
+_DIGITS = r"\A[0-9]+\z"
+
 
 def node(document: Column, path: str) -> Column:
     """The part of a document at a JSON path."""
@@ -58,12 +60,10 @@ def field(document: Column, path: str, data_type: DataType) -> Column:
         case BooleanType():
             return F.when(is_json("BOOLEAN"), read("boolean"))
         case IntegralType():
-            text = read("string")
-            fits = text.rlike(r"\A[0-9]+\z") | (text.rlike(r"\A-?[0-9]+(?:\.0)?\z") & ~is_json("STRING"))
-            return F.when(fits, read(declared))
+            return F.when(read("string").rlike(_DIGITS) | is_json("BIGINT"), read(declared))
         case FractionalType():
             text = read("string")
-            fits = text.rlike(r"\A[0-9]+\z") | (text.rlike(r"\A-?[0-9]") & ~is_json("STRING"))
+            fits = text.rlike(_DIGITS) | (text.rlike(r"\A-?[0-9]") & ~is_json("STRING"))
             return F.when(fits, finite(text.try_cast(declared)))
         case ArrayType(elementType=NumericType() as element_type):
             return F.transform(elements(document, path), lambda element: field(element, "$", element_type))

@@ -1,4 +1,8 @@
-"""From landed API responses to the flat files of the raw zone."""
+"""From landed API responses to the flat files of the raw zone.
+
+The jobs that keep a copy of every run take `since`, a time such as '2022-12-05T00:00:00Z'. Earlier runs are then
+not read, and their published copies stay as they are.
+"""
 
 from functools import partial
 
@@ -23,8 +27,9 @@ POLLED_TOP_GAMES = Snapshots("top_games", (JSON_LINES, CSV))
 STREAM_MASTER = "stream_master"
 
 
-def _responses(spark: SparkSession, source: str) -> DataFrame:
-    return InputFolder(spark, source).read("api_responses")
+def _responses(spark: SparkSession, source: str, since: str | None = None) -> DataFrame:
+    responses = InputFolder(spark, source).read("api_responses")
+    return responses.where(F.col("snapshot_ts") >= F.lit(since).cast("timestamp")) if since else responses
 
 
 def _publish_records(zone: Zone, copies: Snapshots, answers: DataFrame) -> DataFrame:
@@ -42,17 +47,19 @@ def _publish_records(zone: Zone, copies: Snapshots, answers: DataFrame) -> DataF
     return copies.read_runs(zone, records.schema).select(response_id, snapshot_ts, is_latest, *fields)
 
 
-def publish_usage(spark: SparkSession, source: str, target: str) -> DataFrame:
+def publish_usage(spark: SparkSession, source: str, target: str, since: str | None = None) -> DataFrame:
     """Publish the usage API's records per run and as a latest copy, with the failed ids and outcome counts.
 
     Returns the records of all published runs; is_latest marks those of the greatest.
     """
-    return _publish_records(Zone(spark, target), USAGE_RECORDS, landed.usage_answers(_responses(spark, source)))
+    answers = landed.usage_answers(_responses(spark, source, since))
+    return _publish_records(Zone(spark, target), USAGE_RECORDS, answers)
 
 
-def publish_details(spark: SparkSession, source: str, target: str) -> DataFrame:
+def publish_details(spark: SparkSession, source: str, target: str, since: str | None = None) -> DataFrame:
     """Like `publish_usage` for the store API, whose nested records become one column per leaf."""
-    return _publish_records(Zone(spark, target), STORE_RECORDS, landed.details_answers(_responses(spark, source)))
+    answers = landed.details_answers(_responses(spark, source, since))
+    return _publish_records(Zone(spark, target), STORE_RECORDS, answers)
 
 
 def publish_app_lists(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -92,9 +99,9 @@ def publish_media(spark: SparkSession, source: str, target: str) -> DataFrame:
     )
 
 
-def publish_streams(spark: SparkSession, source: str, target: str) -> DataFrame:
+def publish_streams(spark: SparkSession, source: str, target: str, since: str | None = None) -> DataFrame:
     """Keep each poll's streams and top games under its time stamp, then rebuild the master from all polls."""
-    zone, responses = Zone(spark, target), _responses(spark, source)
+    zone, responses = Zone(spark, target), _responses(spark, source, since)
     streams = landed.polled_streams(responses)
     concurrently(
         spark,

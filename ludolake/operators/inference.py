@@ -1,13 +1,13 @@
 """Comparing two groups, and testing a sample for normality."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.distributions import normal_quantile, normal_upper_tail, polynomial, student_two_sided
+from ludolake.functions.distributions import normal_quantile, normal_upper_tail, student_two_sided
 from ludolake.operators.ranking import number_rows
 from ludolake.operators.shape import literal_rows, union_all
 from ludolake.operators.summaries import describe
@@ -78,6 +78,10 @@ def qq_points(df: DataFrame, column: str, tie_breaker: str) -> DataFrame:
     return at_probability.withColumn("normal_quantile", normal_quantile(F.col("normal_quantile")))
 
 
+def _polynomial(x: float, coefficients: Sequence[float]) -> float:
+    return sum(coefficient * x**power for power, coefficient in enumerate(coefficients))
+
+
 def _expected_probability(place: Column | int, n: int) -> Column | float:
     return (place - 0.375) / (n + 0.25)
 
@@ -91,7 +95,7 @@ def _shapiro_w(n: int) -> Column:
         inner_sum, inner_length = F.col("score_products"), F.col("score_squares")
         for depth, correction in enumerate(_OUTER_WEIGHT_CORRECTIONS[: 2 if n > 5 else 1], start=1):
             score = -NormalDist().inv_cdf(_expected_probability(depth, n))
-            weight = score / F.sqrt("score_squares") + polynomial(n**-0.5, correction)
+            weight = score / F.sqrt("score_squares") + _polynomial(n**-0.5, correction)
             span = F.col(f"span_{depth}")
             outer_sum, outer_length = outer_sum + weight * span, outer_length + 2 * weight**2
             inner_sum, inner_length = inner_sum - score * span, inner_length - 2 * score**2
@@ -103,11 +107,11 @@ def _shapiro_p_value(w: Column, n: int) -> Column:
     if n == 3:
         return F.when(w > 0.75, 6 / math.pi * F.asin(F.sqrt(w)) - 2).when(w.isNotNull(), 0.0)
     if n <= _LARGEST_SMALL_SAMPLE:
-        transformed = -F.log(polynomial(n, _SMALL_SAMPLE_GAMMA) - F.log1p(-w))
-        mean, log_spread = polynomial(n, _SMALL_SAMPLE_MEAN), polynomial(n, _SMALL_SAMPLE_LOG_SPREAD)
+        transformed = -F.log(_polynomial(n, _SMALL_SAMPLE_GAMMA) - F.log1p(-w))
+        mean, log_spread = _polynomial(n, _SMALL_SAMPLE_MEAN), _polynomial(n, _SMALL_SAMPLE_LOG_SPREAD)
     else:
         transformed = F.log1p(-w)
-        mean, log_spread = (polynomial(math.log(n), each) for each in (_LARGE_SAMPLE_MEAN, _LARGE_SAMPLE_LOG_SPREAD))
+        mean, log_spread = (_polynomial(math.log(n), each) for each in (_LARGE_SAMPLE_MEAN, _LARGE_SAMPLE_LOG_SPREAD))
     return F.when(w == 1, 1.0).otherwise(normal_upper_tail((transformed - mean) / math.exp(log_spread)))
 
 

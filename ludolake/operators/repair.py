@@ -4,6 +4,7 @@ Corrections come as Python values when they are few, and are then part of the ro
 they may be any size, and are joined.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import cache
 
@@ -35,7 +36,8 @@ def nullify(df: DataFrame, without: Sequence[str] = (), keep_infinite: bool = Fa
 def correct_cells(df: DataFrame, corrections: Mapping[str, str] | DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace, once, each cell that equals a wrong value. A DataFrame holds unique (wrong, right) pairs."""
     if not isinstance(corrections, DataFrame):
-        return df.replace(dict(corrections), subset=list(columns)) if corrections else df
+        right = F.from_json(F.lit(json.dumps(dict(corrections))), "map<string, string>")
+        return df.withColumns({name: F.coalesce(right[F.col(name)], name) for name in columns})
     corrected = df
     for name in columns:
         corrected = lookup(corrected, corrections.toDF(name, "_right"), name)

@@ -30,12 +30,14 @@ def _counts_in_ranges(df: DataFrame, keys: Sequence[str], column: str, weight: s
 
 
 def _quantile(probability: float) -> Column:
+    """Interpolate between the values that cover the ranks just below and above probability * (n - 1)."""
     position = f"{probability}D * (max(n) - 1)"
     below, above = (f"max(value) FILTER (WHERE rank <= {side}({probability}D * (n - 1)))" for side in ("floor", "ceil"))
     return F.expr(f"{below} + ({above} - {below}) * ({position} - floor({position}))")
 
 
 def _summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give each value its first `rank` from 0, as the rows in earlier ranges plus those before it in its own."""
     counts = counts.withColumn("weight", F.expr("if(value IS NULL, 0, rows)"))
     group = Window.partitionBy(*keys)
     ranges = counts.groupBy(*keys, "range").agg(
@@ -88,9 +90,10 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str, weight: str | Non
         "range": F.explode("ranges"),
     })
     inside = F.col("value").between(F.col("low_fence"), F.col("high_fence"))
-    return counts.join(fences, [*keys, "range"]).groupBy(*keys, *SUMMARY).agg(
-        F.least(F.min(F.when(inside, F.col("value"))), "q1").alias("whisker_low"),
-        F.greatest(F.max(F.when(inside, F.col("value"))), "q3").alias("whisker_high"),
+    return counts.join(fences, [*keys, "range"]).groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in SUMMARY),
+        F.least(F.min(F.when(inside, F.col("value"))), F.max("q1")).alias("whisker_low"),
+        F.greatest(F.max(F.when(inside, F.col("value"))), F.max("q3")).alias("whisker_high"),
         F.sum(F.when(inside, 0).otherwise(F.col("rows"))).alias("outlier_count"),
     )
 

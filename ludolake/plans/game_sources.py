@@ -182,7 +182,7 @@ def with_release_month(records: DataFrame, corrections: Corrections) -> DataFram
 @cache
 def _lists_in_record() -> dict[str, Column]:
     def first_descriptions(records: str) -> Column:
-        return F.array(*(trim_space(F.get(f"{records}.description", index)) for index in range(SLOTS)))
+        return F.transform(F.slice(f"{records}.description", 1, SLOTS), trim_space)
 
     return {
         "genre_list": first_descriptions("genres"),

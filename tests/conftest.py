@@ -12,6 +12,8 @@ from ludolake.runtime import session_settings
 from ludolake.session import build_session
 from tests import odd_market
 
+ATTEMPTS_PER_TASK = 2
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -20,7 +22,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session(f"local[*,{ATTEMPTS_PER_TASK}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

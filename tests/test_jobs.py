@@ -64,6 +64,10 @@ def test_an_old_run_that_arrives_late_leaves_the_latest_copy(spark, odd_folder,
     assert as_rows(latest.distinct()) == [{"snapshot_ts": LATE}]
 
 
+def test_publishing_can_start_from_a_run(spark, odd_folder, target):
+    assert values(raw_zone.publish_usage(spark, odd_folder, target, since=LATE.isoformat()).select("appid")) == [1]
+
+
 def test_stream_job_keeps_rankings_out_of_the_master_and_can_be_repeated(spark, odd_folder, stated, target):
     raw_zone.publish_streams(spark, odd_folder, target)
     assert_same_rows(raw_zone.publish_streams(spark, odd_folder, target), stated.rows("stream_raw_zone"))

@@ -1,13 +1,16 @@
-"""Properties of the physical plans that decide whether a job still works on a large cluster."""
+"""What decides whether a job still works on a large cluster: the shape of its plan, and surviving lost tasks."""
 
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ludolake.operators.dedupe import keep_best
-from ludolake.operators.skew import across_all_cores, lookup
+from ludolake.operators.ranking import number_rows
+from ludolake.operators.skew import across_all_cores, join_sliced, lookup
 from ludolake.queries import all_queries
+from ludolake.sources.zone import Zone
 
 QUERIES = all_queries()
 
@@ -88,3 +91,20 @@ def test_only_inputs_with_few_files_are_dealt_out(spark, tmp_path, plan_of):
         spark.range(0, 1000, 1, files).write.parquet(str(tmp_path / str(files)))
         scan = spark.read.parquet(str(tmp_path / str(files)))
         assert ("Exchange" in plan_of(across_all_cores(scan, "id"))) is is_shuffled
+
+
+def losing_every_first_attempt(df: DataFrame) -> DataFrame:
+    def pass_on_then_fail(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This task was lost.")
+
+    return df.mapInArrow(pass_on_then_fail, df.schema)
+
+
+def test_salting_numbering_and_publishing_survive_lost_tasks(spark, tmp_path):
+    many = losing_every_first_attempt(spark.range(0, 3000, 1, 4).selectExpr("id", "id % 3 AS key"))
+    joined = join_sliced(spark.range(3).toDF("key"), many, "key", ["id"], "left", rows_per_slice=100)
+    numbered, _ = number_rows(losing_every_first_attempt(joined), ["id"])
+    stored = Zone(spark, str(tmp_path)).replace("numbered", losing_every_first_attempt(numbered))
+    assert sorted(stored.select("place", "id").collect()) == list(enumerate(range(3000), start=1))
