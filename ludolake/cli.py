@@ -72,4 +72,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if options["output"]:
             result.write.parquet(options["output"])
             result = spark.read.parquet(options["output"])
-    result.show(shown)
+    result.show(shown, truncate=40)

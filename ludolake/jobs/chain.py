@@ -1,5 +1,6 @@
 """The whole way in one run: landed responses and pages, the raw zone, the lake and the warehouse."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,34 @@ from ludolake.functions.payloads import flat_schema, nested_fields
 from ludolake.jobs import raw_zone, scraping
 from ludolake.jobs.cleaned_zone import LakeLoader
 from ludolake.jobs.warehouse import refresh_warehouse
-from ludolake.operators.shape import as_struct, union_labelled
+from ludolake.operators.dedupe import keep_best
+from ludolake.operators.shape import as_struct, conform, union_all, union_labelled
 from ludolake.plans import landed, scraped
 from ludolake.plans.derived import Derived
 from ludolake.plans.media import MOVIE, SERIES
 from ludolake.runtime import concurrently
-from ludolake.sources.formats import CSV, TSV
-from ludolake.sources.inputs import DETAILS_RECORD, USAGE_RECORD, InputFolder, Inputs
+from ludolake.sources.formats import CSV, TSV, lists_as_json
+from ludolake.sources.inputs import DETAILS_RECORD, SCHEMAS, USAGE_RECORD, InputFolder
 from ludolake.sources.lake import Lake
 from ludolake.sources.zone import Zone
 
-_MORE_THAN_A_PAGE = 1_000_000
-
 _GAME_JOBS = (raw_zone.publish_usage, raw_zone.publish_details, scraping.publish_store_catalog)
 _OTHER_JOBS = (scraping.publish_studio_list, raw_zone.publish_media, raw_zone.publish_streams)
 
+_ONLY_FLAT_FILES = ("player_counts", "fix_rules")
+_DEDUPLICATED = ("usage_stats", "store_details", "store_scrape", "studio_rows")
+
 
 class RawZoneInputs:
-    """The latest files of the raw zone in the shape of raw inputs; `others` supplies those it does not hold.
+    """The latest files of the raw zone in the shape of raw inputs; `flat_files` supplies those it never holds.
 
-    A row's place among the responses or pages stands for its `seq`.
+    Where the order of rows matters, their place among the responses or pages stands for `seq`.
     """
 
-    def __init__(self, zone: Zone, others: Inputs):
+    def __init__(self, zone: Zone, flat_files: InputFolder):
         self.spark = zone.spark
         self.zone = zone
-        self.others = others
+        self.flat_files = flat_files
 
     def read(self, name: str) -> DataFrame:
         """The input of that name."""
@@ -53,37 +56,58 @@ class RawZoneInputs:
                 return _in_order(zone.read(scraping.MERGED_STUDIO_LIST, scraped.STUDIO_LIST, CSV), "page_id", "row_no")
             case "movie_rows" | "series_rows":
                 titles = self._media_file("movies" if name == "movie_rows" else "series")
-                place = F.col("response_id") * _MORE_THAN_A_PAGE + F.col("pos")
-                return titles.withColumns({"seq": place, "genre_ids": F.to_json("genre_ids")})
+                return conform(lists_as_json(titles), SCHEMAS[name])
             case "media_genres":
                 lists = {medium: self._media_file(f"{medium}_genres") for medium in (MOVIE, SERIES)}
-                return union_labelled(lists, "medium").groupBy("id", "medium").agg(F.min("name").alias("name"))
+                return keep_best(union_labelled(lists, "medium").dropna(), ["medium", "id"], "name")
             case "stream_polls":
-                master = zone.read(raw_zone.STREAM_MASTER, landed.POLLED_STREAM)
-                return master.withColumn("tag_ids", F.to_json("tag_ids"))
-        return self.others.read(name)
+                return lists_as_json(zone.read(raw_zone.STREAM_MASTER, landed.POLLED_STREAM))
+        return self.flat_files.read(name)
 
     def _media_file(self, name: str) -> DataFrame:
         _, record = landed.MEDIA_RECORDS[name]
-        return self.zone.read(name, f"response_id bigint, pos int, {record}", CSV)
+        return self.zone.read(name, record, CSV)
+
+
+class AllInputs(RawZoneInputs):
+    """The raw zone's latest files together with the flat files of the same inputs, where there are any.
+
+    The raw zone is the newer source, so its rows win against the same game, studio or genre in a flat file.
+    """
+
+    def read(self, name: str) -> DataFrame:
+        newer = super().read(name)
+        if name in _ONLY_FLAT_FILES or not self.flat_files.has(name):
+            return newer
+        older = self.flat_files.read(name)
+        if name == "media_genres":
+            return union_all(newer, older.join(newer, ["medium", "id"], "anti"))
+        if name in _DEDUPLICATED:
+            newer = newer.withColumn("seq", F.expr("struct(1 AS turn, seq AS in_raw_zone)"))
+            older = older.withColumn("seq", F.expr("struct(2 AS turn, seq AS in_flat_file)"))
+        return union_all(newer, older)
 
 
 def _in_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.withColumn("seq", F.struct(*order)).drop(*order)
 
 
-def _through_raw_zone(spark: SparkSession, source: str, target: str, *raw_jobs) -> LakeLoader:
-    concurrently(spark, *(partial(job, spark, source, f"{target}/raw") for job in raw_jobs))
-    inputs = RawZoneInputs(Zone(spark, f"{target}/raw"), InputFolder(spark, source))
-    return LakeLoader(Derived(inputs), Lake(spark, f"{target}/lake"))
+def _fill_raw_zone(spark: SparkSession, source: str, target: str, *jobs: Callable[..., DataFrame]) -> Zone:
+    concurrently(spark, *(partial(job, spark, source, target) for job in jobs))
+    return Zone(spark, target)
 
 
 def landed_to_games(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Publish the raw game files under `target`/raw and, from their latest copies, the game master in /lake."""
-    return _through_raw_zone(spark, source, target, *_GAME_JOBS).load_game_master()
+    """Publish the raw game files in target/raw and, from their latest copies alone, the game master in target/lake."""
+    inputs = RawZoneInputs(_fill_raw_zone(spark, source, f"{target}/raw", *_GAME_JOBS), InputFolder(spark, source))
+    return LakeLoader(Derived(inputs), Lake(spark, f"{target}/lake")).load_game_master()
 
 
 def landed_to_views(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Run every stage into `target`/raw, /lake and /warehouse, and return the row counts of the fact and views."""
-    _through_raw_zone(spark, source, target, *_GAME_JOBS, *_OTHER_JOBS).load_everything()
+    """Bring all responses, pages and flat files through target/raw and target/lake into target/warehouse.
+
+    Returns the row counts of the fact table and its views.
+    """
+    raw = _fill_raw_zone(spark, source, f"{target}/raw", *_GAME_JOBS, *_OTHER_JOBS)
+    LakeLoader(Derived(AllInputs(raw, InputFolder(spark, source))), Lake(spark, f"{target}/lake")).load_everything()
     return refresh_warehouse(spark, f"{target}/lake", f"{target}/warehouse")

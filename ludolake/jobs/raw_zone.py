@@ -57,7 +57,7 @@ def publish_usage(spark: SparkSession, source: str, target: str, since: str | No
 
 
 def publish_details(spark: SparkSession, source: str, target: str, since: str | None = None) -> DataFrame:
-    """Like `publish_usage` for the store API, whose nested records become one column per leaf."""
+    """Publish the store API's records like the usage API's, with one column per leaf of their nested fields."""
     answers = landed.details_answers(_responses(spark, source, since))
     return _publish_records(Zone(spark, target), STORE_RECORDS, answers)
 

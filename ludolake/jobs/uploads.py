@@ -50,7 +50,7 @@ def _receipt(copies: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def upload_flat_files(spark: SparkSession, source: str, target: str, uploaded_at: datetime | None = None) -> DataFrame:
-    """Publish the `FLAT_FILES` in `source`, changing nothing but missing marks into nulls.
+    """Publish the delivered store, studio and owner files, changing nothing but missing marks into nulls.
 
     Returns a receipt from the latest copies to check against the originals: per table and column the rows, the
     missing and the distinct values and, for texts, the total number of characters.

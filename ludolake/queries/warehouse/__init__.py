@@ -36,7 +36,7 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landed_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
-    """Run every stage from the landed responses and stored pages to the views, and count the rows of each."""
+    """Bring the responses and pages, with the flat files, through every stage, and count each view's rows."""
     return chain.landed_to_views(spark, folder, scratch_folder(spark, "chain"))
 
 

@@ -80,13 +80,20 @@ class InputFolder:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds that input."""
+        return any(exists(self.spark, path) for path in self._paths(name))
+
     def read(self, name: str) -> DataFrame:
         """The input of that name, read by column name with its declared schema."""
-        parquet, csv = (f"{self.folder}/{name}.{extension}" for extension in ("parquet", "csv"))
+        parquet, csv = self._paths(name)
         if exists(self.spark, parquet) or not exists(self.spark, csv):
             return PARQUET.read(self.spark, [parquet], SCHEMAS[name])
         return _read_exported_csv(self.spark, csv, as_struct(SCHEMAS[name]))
 
+    def _paths(self, name: str) -> tuple[str, str]:
+        return f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
+
 
 def _from_cell(cell: Column, data_type: DataType) -> Column:
     match data_type:

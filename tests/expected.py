@@ -28,10 +28,11 @@ class Stated:
             self.database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{self.defined[step]}")
         return self.database.sql(f"FROM {name}").to_arrow_table()
 
-    def replace_input(self, name: str, rows: pyarrow.Table, columns: str = "*") -> None:
-        """Put other rows in place of an input."""
+    def replace_input(self, name: str, rows: pyarrow.Table, keep_old_rows: bool = False) -> None:
+        """Put other rows in place of an input, or beside its own."""
         self.database.register("replacement", rows)
-        self.database.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT {columns} FROM replacement")
+        old_rows = f"FROM {name} UNION ALL BY NAME" if keep_old_rows else ""
+        self.database.execute(f"CREATE OR REPLACE TABLE {name} AS {old_rows} FROM replacement")
 
 
 def _sort_key(row: dict) -> tuple:

@@ -187,13 +187,6 @@ def test_the_database_copy_returns_what_was_sent(spark, lake_folder, stated):
     }
 
 
-def test_the_whole_chain_reaches_the_views(spark, odd_folder):
-    counts = dict(QUERIES["landed_to_warehouse"](spark, odd_folder).collect())
-    titles = values(QUERIES["landed_to_game_master"](spark, odd_folder).select("title"))
-    assert values(spark.table("consultant_title")) == titles
-    assert counts["fact_sheet"] == len(titles) == 3 and len(counts) == 14
-
-
 def test_the_command_line_runs_jobs_and_queries(spark, odd_folder, stated, tmp_path, target, capsys):
     cli.main(["publish-app-lists", odd_folder, target])
     assert "usage_index" in capsys.readouterr().out and Zone(spark, target).has("app_list")

@@ -1,15 +1,11 @@
 """Every query against its SQL statement or a brute-force computation, on generated, awkward and empty inputs."""
 
 from concurrent.futures import ThreadPoolExecutor
-from operator import itemgetter
 
 import numpy as np
 import pyarrow
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from ludolake.operators.shape import as_struct
-from ludolake.plans.scraped import STORE_CATALOG
 from ludolake.queries import all_queries
 from ludolake.queries.statements import definitions, standalone
 from tests import brute_pages, brute_statistics
@@ -18,8 +14,8 @@ from tests.expected import Stated, as_rows, assert_same_rows
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in definitions()]
 
-# The tests of the jobs cover these, because they publish into the session or a database.
-TESTED_AS_JOBS = ("landed_to_warehouse", "database_table_copy")
+# The tests of the chain and of the jobs cover these.
+TESTED_AS_JOBS = ("landed_to_game_master", "landed_to_warehouse", "database_table_copy")
 
 # Columns whose values a statement cannot know.
 FREE_COLUMNS = {
@@ -100,24 +96,6 @@ def test_extraction_agrees_with_an_html_parser(market, name, read):
     assert_same_rows(market.result(name), read(market.expected("scraped_pages")))
 
 
-def test_the_chain_gives_the_game_master_of_the_latest_raw_files(market):
-    catalog = sorted(brute_pages.store_catalog(market.expected("scraped_pages")), key=itemgetter("page_id", "pos"))
-    schema = to_arrow_schema(as_struct(f"seq int, {STORE_CATALOG}"))
-    scraped = pyarrow.Table.from_pylist([{"seq": seq, **row} for seq, row in enumerate(catalog)], schema)
-    usage, details = (market.stated.rows(name) for name in ("usage_raw_zone", "details_raw_zone"))
-    chained = Stated(market.folder)
-    chained.replace_input("store_scrape", scraped)
-    chained.replace_input("usage_stats", usage.filter(usage["is_latest"]), "response_id AS seq, *")
-    chained.replace_input("store_details", details.filter(details["is_latest"]), """
-        response_id AS seq, * EXCLUDE (pc_requirements_minimum), {minimum: pc_requirements_minimum} AS pc_requirements,
-        {initial: price_overview_initial, final: price_overview_final,
-         discount_percent: price_overview_discount_percent} AS price_overview,
-        {score: metacritic_score} AS metacritic, {total: recommendations_total} AS recommendations,
-        {date: release_date_date} AS release_date""")
-    result = market.result("landed_to_game_master")
-    assert_same_rows(result, chained.rows("game_master").select(result.column_names))
-
-
 def test_t_test_of_log_revenue(market):
     sample = market.log_sample()
     groups = ([game["log_revenue"] for game in sample if game["success"] is side] for side in (False, True))
