@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.shape import union_all
-from ludolake.operators.skew import lookup
+from ludolake.operators.skew import join_sliced
 
 
 class IntegrityError(Exception):
@@ -88,7 +88,7 @@ def violating_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         if not rule.compares_rows:
             return df.where(rule.broken_by_row())
         repeated = df.groupBy(rule.column).count().where("count > 1").drop("count")
-        return lookup(df, repeated, rule.column, "semi")
+        return join_sliced(repeated, df, rule.column, df.columns)
 
     record = F.struct(*df.columns).alias("record")
     return union_all(*(breaking(rule).select(*_labels(rule), record) for rule in rules))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ludolake.operators.dedupe import keep_best
 from ludolake.operators.skew import lookup
 
+MOST_INLINED_NAMES = 200
+
 
 def enrich(base: DataFrame, key: str, *sources: DataFrame) -> DataFrame:
     """Add the columns of sources that have at most one row per key; null where a source lacks the key.
@@ -19,8 +21,19 @@ def enrich(base: DataFrame, key: str, *sources: DataFrame) -> DataFrame:
     return base
 
 
-def lookup_slots(df: DataFrame, names: DataFrame, slots: Mapping[str, str]) -> DataFrame:
-    """Translate several columns by one table of unique (key, value) rows. `slots` maps each to its new column."""
+def lookup_slots(
+    df: DataFrame, names: DataFrame, slots: Mapping[str, str], most_inlined: int = MOST_INLINED_NAMES
+) -> DataFrame:
+    """Translate several columns by one table of unique (key, value) rows. `slots` maps each to its new column.
+
+    A table that turns out to be short becomes part of the row expression; a longer one is joined.
+    """
+    pairs = names.dropna().take(most_inlined + 1)
+    if 0 < len(pairs) <= most_inlined:
+        name_of = F.map_from_arrays(*(
+            F.lit(list(values)).cast(f"array<{kind}>") for values, (_, kind) in zip(zip(*pairs), names.dtypes)
+        ))
+        return df.withColumns({translated: name_of[F.col(slot)] for slot, translated in slots.items()})
     for slot, translated in slots.items():
         df = lookup(df, names.toDF(slot, translated), slot)
     return df

@@ -9,7 +9,7 @@ from ludolake.runtime import checkpointed, shuffle_partitions
 
 # Any key outside the most frequent 10,000 holds less than 0.01% of the rows, and is joined in one piece.
 HOT_KEYS = 10_000
-ROWS_PER_SLICE = 20_000
+ROWS_PER_SLICE = 5_000
 
 BROADCAST_ROWS = 1_000_000
 

@@ -94,6 +94,14 @@ def test_only_counted_small_tables_are_broadcast(spark, like_a_cluster, capsys):
         assert ("BroadcastHashJoin" in capsys.readouterr().out) is is_broadcast
 
 
+@pytest.mark.parametrize("most_inlined", [2, 1])
+def test_slots_are_translated_alike_inline_and_by_join(table, most_inlined):
+    names = table("id bigint, name string", (1, "Action"), (2, "Drama"))
+    rows = table("a bigint, b bigint", (1, 2), (2**32 + 1, None))
+    named = joins.lookup_slots(rows, names, {"a": "first", "b": "second"}, most_inlined)
+    assert tuples(named.select("first", "second")) == {("Action", "Drama"): 1, (None, None): 1}
+
+
 def test_a_bridge_equals_a_join_on_any_slot(table):
     games = table("id int, a string, b string", (1, "Oak", "Oak"), (2, "Elm", "Oak"), (3, None, "Fir"), (4, None, None))
     studios = table("name string", ("Oak",), ("Elm",))
