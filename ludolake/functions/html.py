@@ -1,4 +1,4 @@
-"""Finding elements in stored web pages with linear-time patterns.
+"""Finding elements in stored web pages with patterns that never backtrack over a page.
 
 Pages are rarely well-formed XML, so Spark's XPath functions fail on them. These functions expect only that
 attributes are double-quoted. Apply `visible` first; the others take and return HTML fragments.
@@ -24,16 +24,21 @@ _VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _NAME_END = r"(?=[\s/>])"
 _ANY_NAME = rf"(?!(?:{_VOID}){_NAME_END})[a-z][a-z0-9-]*+"
 _REST_OF_TAG = r'(?:[^>"]++|"[^"]*+")*+>'
-_UP_TO_ATTRIBUTE = r'(?:[^>"]*+"[^"]*+")*?[^>"]*\s'
+
+
+def _through(attribute_start: str) -> str:
+    """The inside of a tag up to and including the first attribute that starts like this."""
+    return rf'(?:[^>"\s]++|"[^"]*+"|\s(?!{attribute_start}))*+\s{attribute_start}'
 
 
 def _opening(tag: str, element_id: str | None = None, css_class: str | None = None) -> str:
     """An opening tag, with its name as the first group."""
-    required = ""
+    attributes = []
     if element_id:
-        required += f'(?={_UP_TO_ATTRIBUTE}id="(?-i:{quoted(element_id)})")'
+        attributes.append(f'id="(?-i:{quoted(element_id)})"')
     if css_class:
-        required += rf'(?={_UP_TO_ATTRIBUTE}class="(?:[^"]*\s)?(?-i:{quoted(css_class)})[\s"])'
+        attributes.append(rf'class="(?:[^"]*\s)?(?-i:{quoted(css_class)})[\s"]')
+    required = "".join(f"(?={_through(each)})" for each in attributes)
     return f"(?i)<({tag}){_NAME_END}{required}{_REST_OF_TAG}"
 
 
@@ -84,12 +89,12 @@ def replace_elements(html: Column, replacement: str, tag: str = _ANY_NAME) -> Co
 
 def has_spanning_cell(row: Column) -> Column:
     """Whether a cell of the table row covers more than one column or row."""
-    return row.rlike(f'(?i)<(?:{CELL}){_NAME_END}{_UP_TO_ATTRIBUTE}(?:col|row)span="(?!1")')
+    return row.rlike(f"(?i)<(?:{CELL}){_NAME_END}" + _through('(?:col|row)span="(?!1")'))
 
 
 def attribute(element: Column, name: str) -> Column:
     """The decoded value of an attribute in the element's opening tag; null if absent or empty."""
-    value = F.regexp_extract(element, rf'(?i)\A{_UP_TO_ATTRIBUTE}{quoted(name)}="([^"]*+)"', 1)
+    value = F.regexp_extract(element, r"(?i)\A" + _through(f'{quoted(name)}="') + '([^"]*+)"', 1)
     return null_if_empty(replace_literals(value, ENTITIES))
 
 

@@ -1,14 +1,13 @@
 """From raw inputs to the lake: the cleaned sources, the game master and the relations around it."""
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ludolake.operators.dedupe import duplicate_groups
-from ludolake.operators.profiling import missing_profile, row_counts
-from ludolake.operators.shape import union_labelled
+from ludolake.operators.profiling import counts_side_by_side, missing_profile, row_counts
 from ludolake.plans import games, media, streams, studios, tables
 from ludolake.plans.derived import Derived
 from ludolake.runtime import checkpointed, concurrently
@@ -54,8 +53,16 @@ class LakeLoader:
         drafts[tables.GAMES] = self.lake.stage(tables.GAMES, merged)
         drafts |= self._stage_studios(drafts[tables.LISTED_STUDIOS].rows, drafts[tables.GAMES].rows)
         written = {table.name: draft.publish() for table, draft in drafts.items()}
+
         read = {table.name: self.derived.raw(table) for table in tables.GAME_SOURCES}
-        return _account(read, rejected, written)
+        counted = {"rows_read": read, "rows_rejected": rejected, "rows_written": written}
+        return counts_side_by_side(counted, "table_name").selectExpr(
+            "table_name",
+            "rows_read",
+            "rows_rejected",
+            "rows_read - rows_rejected - rows_written AS rows_duplicate",
+            "rows_written",
+        )
 
     def complete_studios(self) -> DataFrame:
         """Insert into the stored dimension, or at first the stored list, the studios that only games name."""
@@ -100,7 +107,7 @@ class LakeLoader:
 
     def load_relations(self) -> None:
         """Load only what the warehouse reads: the game master and its relations to studios, media and streams."""
-        def relate(table: Table, relation, *others: Table) -> None:
+        def relate(table: Table, relation: Callable[..., DataFrame], *others: Table) -> None:
             self.lake.load(table, relation(master, *map(self.derived.read, others)))
 
         master = self.load_game_master()
@@ -139,18 +146,6 @@ class LakeLoader:
         return {tables.STUDIOS: dimension, tables.STUDIO_BRIDGE: bridge}
 
 
-def _account(read: dict[str, DataFrame], rejected: dict[str, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
-    stages = {"rows_read": read, "rows_rejected": rejected, "rows_written": written}
-    counts = union_labelled({stage: row_counts(frames, "table_name") for stage, frames in stages.items()}, "stage")
-    return counts.groupBy("table_name").pivot("stage", list(stages)).agg(F.sum("row_count")).selectExpr(
-        "table_name",
-        "rows_read",
-        "rows_rejected",
-        "rows_read - rows_rejected - rows_written AS rows_duplicate",
-        "rows_written",
-    )
-
-
 def refresh_games(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the lake's eight game and studio tables and account for every raw row."""
     return LakeLoader.between(spark, source, target).load_games()

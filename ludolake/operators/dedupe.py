@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.operators.skew import broadcast_if_small, lookup, repeat_rows
+from ludolake.operators.skew import broadcast_if_small, join_sliced, lookup
+from ludolake.runtime import checkpointed
 
 
 def keep_best(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -30,26 +31,26 @@ def drop_identical(df: DataFrame, order: str = "seq") -> DataFrame:
 
 
 def _suspects(df: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """The rows whose hash repeats. Finding them shuffles 8 bytes a row, and only they need comparing in full."""
+    """The rows whose `_row_hash` repeats. Finding them shuffles 8 bytes a row; only they are compared in full."""
     hashed = df.withColumn("_row_hash", F.xxhash64(*compared))
     repeated = hashed.groupBy("_row_hash").count().where("count > 1").drop("count")
-    return lookup(hashed, broadcast_if_small(repeated), "_row_hash", "semi").drop("_row_hash")
+    return lookup(hashed, broadcast_if_small(repeated), "_row_hash", "semi")
+
+
+def _repeated(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.groupBy(*columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def duplicate_groups(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """One row per group of rows that are identical apart from the ignored columns, with its size as `copies`."""
     compared = [name for name in df.columns if name not in ignoring]
-    return _suspects(df, compared).groupBy(compared).agg(F.count("*").alias("copies")).where("copies > 1")
+    return _repeated(_suspects(df, compared), compared)
 
 
-def duplicate_rows(df: DataFrame, ignoring: Sequence[str] = (), show: Sequence[str] | None = None) -> DataFrame:
-    """The `show` columns of every member of the groups that `duplicate_groups` finds, with `copies`.
-
-    Copies are counted before they are compared and written out again at the end, so a group takes up one row
-    per value of the ignored columns, however large it is.
-    """
+def duplicate_rows(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
+    """Every member of the groups that `duplicate_groups` finds, with `copies`. No group has to fit one task."""
     compared = [name for name in df.columns if name not in ignoring]
-    counted = _suspects(df, compared).groupBy(df.columns).agg(F.count("*").alias("_times"))
-    copies = F.sum("_times").over(Window.partitionBy(compared))
-    members = counted.select(*(show or df.columns), copies.alias("copies"), "_times").where("copies > 1")
-    return repeat_rows(members, "_times")
+    suspects, content = checkpointed(_suspects(df, compared)), F.struct(*compared)
+    groups = _repeated(suspects, ["_row_hash", *compared]).select("_row_hash", content.alias("_content"), "copies")
+    members = join_sliced(groups, suspects, "_row_hash", ignoring).where(F.col("_content") == content)
+    return members.select(*df.columns, "copies")

@@ -1,4 +1,4 @@
-"""Joins and expansions that stay parallel when one key holds a large share of the rows."""
+"""Keeping work evenly shared among tasks, also when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -72,11 +72,3 @@ def across_all_cores(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, key) if 0 < len(scan.inputFiles()) < cores else scan
-
-
-def repeat_rows(df: DataFrame, times: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """Repeat each row as often as its positive `times` column says, sharing large counts among tasks."""
-    sliced = df.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(rows_per_slice))))
-    spread = sliced.repartition(shuffle_partitions(df.sparkSession), *sliced.columns)
-    in_slice = F.least(F.col(times) - F.col("_done"), F.lit(rows_per_slice))
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), in_slice))).drop(times, "_done", "_copy")

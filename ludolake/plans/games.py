@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.estimates import owner_revenue, review_revenue
 from ludolake.operators.dedupe import keep_best
-from ludolake.operators.joins import enrich
+from ludolake.operators.joins import attach_one, enrich
 from ludolake.operators.shape import conform
 from ludolake.plans import tables
 
@@ -55,3 +55,13 @@ def game_master(usage: DataFrame, store: DataFrame, details: DataFrame, player_c
     )
     games = keep_best(enriched, ["title"], "in_usage DESC NULLS LAST, app_id")
     return conform(games, tables.GAMES.schema, **_ratings_and_revenues())
+
+
+def with_pointers(games: DataFrame, studio_bridge: DataFrame, media_affinity: DataFrame) -> DataFrame:
+    """Each game with one of its bridge rows and one of its media rows, for tools that can follow only one link.
+
+    These are the rows of its first studio by name and of its chosen medium; null where it has none.
+    """
+    links = studio_bridge.select("app_id", "developed_games_id", "developer_name")
+    media = media_affinity.where("is_chosen").select("app_id", "media_affinity_id", "medium")
+    return enrich(attach_one(games, links, "app_id", "developer_name"), "app_id", media)

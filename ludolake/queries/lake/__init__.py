@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ludolake.jobs import chain
 from ludolake.jobs.cleaned_zone import LakeLoader, refresh_games, refresh_media, refresh_streams
 from ludolake.plans import tables
-from ludolake.runtime import scratch_folder
+from ludolake.plans.games import with_pointers
+from ludolake.runtime import concurrently, scratch_folder
 
 
 def _loader(spark: SparkSession, folder: str) -> LakeLoader:
@@ -81,6 +82,13 @@ def media_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_media(spark, folder, scratch_folder(spark, "lake")).drop("media_affinity_id")
 
 
+def game_pointers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each game, the one bridge row and the one media row that stand for it."""
+    loader = _loader(spark, folder)
+    games = loader.load_game_master().select("app_id", "title")
+    return with_pointers(games, *concurrently(spark, loader.load_studio_bridge, loader.load_media))
+
+
 def clean_streams(spark: SparkSession, folder: str) -> DataFrame:
     """Every stream observation, typed and with true nulls."""
     return _loader(spark, folder).load_streams()

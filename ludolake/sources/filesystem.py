@@ -1,11 +1,16 @@
 """Listing and marking files through Hadoop, so that any storage Spark can read works. Nothing is deleted."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_PATH = "org.apache.hadoop.fs.Path"
+_CODECS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
+
 
 def _resolve(spark: SparkSession, location: str):
     context = spark.sparkContext
-    path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(context._jvm, _PATH)(location)
     return path.getFileSystem(context._jsc.hadoopConfiguration()), path
 
 
@@ -28,14 +33,14 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 
 def first_line(spark: SparkSession, location: str, encoding: str) -> str | None:
-    """The first line of a file, or of one data file in a folder; None if there is no such line."""
+    """The first line of a possibly compressed file, or of one data file in a folder; None if there is none."""
     filesystem, path = _resolve(spark, location)
-    java_io = spark.sparkContext._jvm.java.io
+    jvm = spark.sparkContext._jvm
     for status in filesystem.listStatus(path):
-        if status.isFile() and status.getLen() and not status.getPath().getName().startswith(("_", ".")):
-            reader = java_io.BufferedReader(java_io.InputStreamReader(filesystem.open(status.getPath()), encoding))
-            try:
+        file = status.getPath()
+        if status.isFile() and status.getLen() and not file.getName().startswith(("_", ".")):
+            codec = getattr(jvm, _CODECS)(filesystem.getConf()).getCodec(file)
+            stream = codec.createInputStream(filesystem.open(file)) if codec else filesystem.open(file)
+            with closing(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, encoding))) as reader:
                 return reader.readLine()
-            finally:
-                reader.close()
     return None

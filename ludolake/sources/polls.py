@@ -20,7 +20,7 @@ def read_polls(spark: SparkSession, folder: str, prefix: str, schema: Schema, st
 
     That time becomes the column snapshot_ts. `stamp` is its pattern, with one letter per digit.
     """
-    name = rf"{quoted(prefix)}[_=-]?([0-9]{{{len(stamp)}}})(?:\.csv)?"
+    name = rf"{quoted(prefix)}[_=-]?([0-9]{{{len(stamp)}}})(?:\.csv(?:\.\w+)?)?"
     paths = [path for path in matching_paths(spark, f"{folder}/{prefix}*") if re.fullmatch(name, basename(path))]
     folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
     polled = from_utc_stamp(F.regexp_extract(folder_and_file, name, 1), stamp)

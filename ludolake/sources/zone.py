@@ -79,6 +79,11 @@ class Zone:
         newest = {basename(path).removeprefix(f"{_PART}="): path for path in folders if dirname(path) in published}
         return dict(sorted(newest.items()))
 
+    def superseded(self, name: str) -> list[str]:
+        """The published versions that new readers no longer use, and that may be expired."""
+        in_use = set(map(dirname, self.parts(name).values()))
+        return [version for version in self._published(name)[:-1] if version not in in_use]
+
     def _published(self, name: str) -> list[str]:
         return [dirname(marker) for marker in matching_paths(self.spark, f"{self.root}/{name}/v*/{_MARKER}")]
 

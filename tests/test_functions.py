@@ -199,6 +199,11 @@ def test_large_pages_are_read_to_the_end(evaluate):
     assert evaluate(lambda value: F.size(html.outermost(html.find(value, element_id="x"), "a")), [page]) == [50_000]
 
 
+def test_a_stray_quote_in_a_large_page_is_survived(evaluate):
+    page = '<b title=">' + '<i class="y"></i>' * 50_000 + '<div id="x">found</div>'
+    assert evaluate(lambda value: html.find(value, element_id="x"), [page]) == ["found"]
+
+
 def test_children_and_texts(check):
     check(lambda page: html.children(page, "div"), {"<p><b><div>a</div></b></p><br><div>b</div>": ["<div>b</div>"]})
     check(html.text, {" 1 < 2 &amp;lt;&nbsp;<b>3</b>\n": "1 < 2 &lt; 3", "<b> </b>": None})

@@ -57,8 +57,8 @@ def test_rows_that_only_hash_alike_are_no_duplicates(table):
     assert dedupe.duplicate_rows(table("a string, b string", ("x", None), (None, "x"))).isEmpty()
 
 
-def test_a_huge_group_of_copies_is_reported_whole_by_several_tasks(spark):
-    rows = spark.range(300_000).selectExpr("if(id < 200000, -1, id) AS value")
+def test_a_huge_group_of_copies_is_reported_whole_by_several_tasks(spark, like_a_cluster):
+    rows = spark.range(0, 300_000, 1, 16).selectExpr("if(id < 200000, -1, id) AS value")
     reported = dedupe.duplicate_rows(rows).groupBy("value", "copies", F.spark_partition_id()).count().collect()
     assert {(row.value, row.copies) for row in reported} == {(-1, 200_000)}
     assert sum(row["count"] for row in reported) == 200_000 and len(reported) > 2

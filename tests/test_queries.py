@@ -23,6 +23,7 @@ FREE_COLUMNS = {
     "studio_dimension": ["developer_id"],
     "studio_bridge": ["developed_games_id", "developer_id"],
     "streamed_games": ["streamed_games_id"],
+    "game_pointers": ["developed_games_id", "media_affinity_id"],
     "rejected_raw_rows": ["reason"],
 }
 
@@ -54,7 +55,7 @@ class Market:
 @pytest.fixture(scope="module", params=["generated", "odd", "empty"])
 def market(request, spark, data_dir, odd_folder, empty_folder):
     folders = {"generated": str(data_dir / "sf0.01"), "odd": odd_folder, "empty": empty_folder}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield Market(spark, folders[request.param], pool)
     pool.shutdown(cancel_futures=True)
 
@@ -85,6 +86,11 @@ def test_a_studio_has_the_same_id_in_every_table(market):
     assert listed | bridge == dimension
 
 
+def test_a_game_points_to_its_marked_bridge_row(market):
+    marked = {row["developed_games_id"] for row in as_rows(market.result("studio_bridge")) if row["is_game_pointer"]}
+    assert set(market.result("game_pointers")["developed_games_id"].drop_null().to_pylist()) == marked
+
+
 @pytest.mark.parametrize("name, read", [
     ("store_listing_rows", brute_pages.listing_rows),
     ("store_page_facts", brute_pages.page_facts),

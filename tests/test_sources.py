@@ -1,5 +1,6 @@
 """Round trips through files and a database, and what readers see while datasets are replaced."""
 
+import gzip
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -73,7 +74,7 @@ def test_inputs_exported_by_pandas_give_the_same_games(spark, data_dir, tmp_path
 
 
 def test_polls_take_their_time_from_the_name_and_ignore_other_files(spark, tmp_path):
-    (tmp_path / "streams12052022040000.csv").write_text("id,title\n1,a\n1,a\n")
+    (tmp_path / "streams12052022040000.csv.gz").write_bytes(gzip.compress(b"id,title\n1,a\n1,a\n"))
     (tmp_path / "streams_12062022040000").mkdir()
     (tmp_path / "streams_12062022040000" / "part-0.csv").write_text("extra,id\nx,2\n")
     for other in ("top_games12052022040000.csv", "streams_master.csv"):
@@ -107,6 +108,14 @@ def test_runs_are_replaced_one_by_one_and_the_greatest_is_latest(table, zone):
         assert ids(reader.read_latest(zone, "id int")) == [2]
 
 
+def test_only_versions_that_nothing_reads_are_superseded(spark, zone):
+    versions = []
+    for label in ("a", "b", "b"):
+        zone.replace_parts("numbers", spark.range(1), F.lit(label))
+        versions.append(zone.location("numbers"))
+    assert zone.superseded("numbers") == [versions[1]]
+
+
 def test_the_lake_refuses_unfit_tables(spark, table, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lake.load(PARENTS, table(PARENTS.schema, (1, "a")))
