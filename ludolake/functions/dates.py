@@ -64,8 +64,9 @@ def date_parts(date: Column, prefix: str) -> dict[str, Column]:
 def utc_stamp(instant: Column, pattern: str) -> Column:
     """An instant as its UTC wall-clock time, for use in file names."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.to_csv(F.struct(F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)),
-                    {"timestampNTZFormat": pattern})
+    wall_clock = F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    # date_format would read the wall clock in the session's zone, and move a time that its clocks skip.
+    return F.to_csv(F.struct(wall_clock), {"timestampNTZFormat": pattern})
 
 
 def from_utc_stamp(stamp: Column, pattern: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.operators.skew import broadcast_if_small, join_sliced, lookup
+from ludolake.operators.skew import join_sliced, join_to_many
 from ludolake.runtime import checkpointed
 
 
@@ -30,27 +30,27 @@ def drop_identical(df: DataFrame, order: str = "seq") -> DataFrame:
     return df.groupBy(df.drop(order).columns).agg(F.min(order).alias(order)).select(df.columns)
 
 
-def _suspects(df: DataFrame, compared: Sequence[str]) -> DataFrame:
-    """The rows whose `_row_hash` repeats. Finding them shuffles 8 bytes a row; only they are compared in full."""
-    hashed = df.withColumn("_row_hash", F.xxhash64(*compared))
-    repeated = hashed.groupBy("_row_hash").count().where("count > 1").drop("count")
-    return lookup(hashed, broadcast_if_small(repeated), "_row_hash", "semi")
-
-
 def _repeated(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
+def _suspects(df: DataFrame, compared: Sequence[str], ignored: Sequence[str]) -> DataFrame:
+    """The rows whose `_row_hash` repeats. Finding them shuffles 8 bytes a row; only they are compared in full."""
+    hashed = df.withColumn("_row_hash", F.xxhash64(*compared))
+    repeated = _repeated(hashed, ["_row_hash"])
+    return join_to_many(repeated, hashed, "_row_hash", ignored, counted_in="copies").drop("copies")
+
+
 def duplicate_groups(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """One row per group of rows that are identical apart from the ignored columns, with its size as `copies`."""
     compared = [name for name in df.columns if name not in ignoring]
-    return _repeated(_suspects(df, compared), compared)
+    return _repeated(_suspects(df, compared, ignoring), compared)
 
 
 def duplicate_rows(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """Every member of the groups that `duplicate_groups` finds, with `copies`. No group has to fit one task."""
     compared = [name for name in df.columns if name not in ignoring]
-    suspects, content = checkpointed(_suspects(df, compared)), F.struct(*compared)
+    suspects, content = checkpointed(_suspects(df, compared, ignoring)), F.struct(*compared)
     groups = _repeated(suspects, ["_row_hash", *compared]).select("_row_hash", content.alias("_content"), "copies")
-    members = join_sliced(groups, suspects, "_row_hash", ignoring).where(F.col("_content") == content)
-    return members.select(*df.columns, "copies")
+    members = join_sliced(groups, suspects, "_row_hash", ignoring, counted_in="copies")
+    return members.where(F.col("_content") == content).select(*df.columns, "copies")

@@ -87,8 +87,8 @@ def violating_rows(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def breaking(rule: Rule) -> DataFrame:
         if not rule.compares_rows:
             return df.where(rule.broken_by_row())
-        repeated = df.groupBy(rule.column).count().where("count > 1").drop("count")
-        return join_sliced(repeated, df, rule.column, df.columns)
+        repeated = df.groupBy(rule.column).agg(F.count("*").alias("_copies")).where("_copies > 1")
+        return join_sliced(repeated, df, rule.column, df.columns, counted_in="_copies")
 
     record = F.struct(*df.columns).alias("record")
     return union_all(*(breaking(rule).select(*_labels(rule), record) for rule in rules))

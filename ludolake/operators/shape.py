@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
+from types import UnionType
 from typing import NamedTuple
 
 import pyarrow
@@ -49,7 +50,7 @@ def conform(df: DataFrame, schema: Schema, **derived: Column) -> DataFrame:
     return extended.selectExpr(*(column(field.name, field.dataType.simpleString()) for field in as_struct(schema)))
 
 
-def columns_of_type(df: DataFrame, kind: type[DataType], without: Sequence[str] = ()) -> list[str]:
+def columns_of_type(df: DataFrame, kind: type[DataType] | UnionType, without: Sequence[str] = ()) -> list[str]:
     """The names of the columns of one kind, such as NumericType, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, kind) and field.name not in without]
 

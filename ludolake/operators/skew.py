@@ -1,17 +1,20 @@
 """Keeping work evenly shared among tasks, also when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from ludolake.operators.shape import columns_of_type, union_all
 from ludolake.runtime import checkpointed, shuffle_partitions
 
 # Any key outside the most frequent 10,000 holds less than 0.01% of the rows, and is joined in one piece.
 HOT_KEYS = 10_000
 ROWS_PER_SLICE = 5_000
 
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 2**20
 
 
 def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -29,21 +32,21 @@ def join_sliced(
     many: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    how: str = "inner",
+    how: Literal["inner", "left"] = "inner",
+    counted_in: str | None = None,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Join `few` (a handful of rows per key) to `many`, cutting the rows of each hot key into slices.
 
     Adaptive execution cannot split the optional side of a left join, so this salts by hand, and only the keys
-    that need it. `spread_by` names columns of `many` that vary within a key; `how` is 'inner' or 'left'.
+    that need it. `spread_by` names columns of `many` that vary within a key. If `few` was aggregated from
+    `many`, `counted_in` names its column of row counts, which spares counting them again.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"A sliced join is 'inner' or 'left', not {how!r}.")
     many = many.where(F.col(key).isNotNull())
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(4 * shuffle_partitions(many.sparkSession)))
+    counts = few.groupBy(key).agg(F.sum(counted_in).alias("count")) if counted_in else many.groupBy(key).count()
     hot = F.broadcast(
-        many.groupBy(key).count()
-        .where(F.col("count") > rows_per_slice)
+        counts.where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), key).limit(HOT_KEYS)
         .select(key, slices.alias("_slices"))
     )
@@ -59,10 +62,35 @@ def join_sliced(
     return joined.where(F.col("_matched") | F.isnull("_slices")).drop("_slice", "_slices", "_matched")
 
 
-def broadcast_if_small(narrow: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of short rows and mark it for broadcast if its count allows; else joins shuffle it."""
-    stored = checkpointed(narrow)
-    return F.broadcast(stored) if stored.count() <= most_rows else stored
+def _fits_a_broadcast(stored: DataFrame, most_bytes: int) -> bool:
+    """Measure a table, since the planner's estimate means little after joins. A session may forbid broadcasts."""
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    unbounded = columns_of_type(stored, StringType | BinaryType | ArrayType | MapType | StructType)
+    lengths = (f"coalesce(octet_length(string(`{name}`)), 0)" for name in unbounded)
+    row_bytes = " + ".join([f"{8 * (len(stored.columns) + 4)}L", *lengths])
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= most_bytes
+
+
+def join_to_many(
+    few: DataFrame,
+    many: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    counted_in: str | None = None,
+    most_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """The rows of `join_sliced`, but without shuffling `many` at all if `few` is small enough to broadcast.
+
+    All columns of `few` are computed to measure it, so select the needed ones first.
+    """
+    few = checkpointed(few)
+    if not _fits_a_broadcast(few, most_bytes):
+        return join_sliced(few, many, key, spread_by, how, counted_in)
+    matched = F.broadcast(few).join(many, key)
+    # Spark cannot broadcast the preserved side of an outer join, so the unmatched rows are found separately.
+    return matched if how == "inner" else union_all(matched, few.join(many.select(key).distinct(), key, "anti"))
 
 
 def across_all_cores(scan: DataFrame, key: str) -> DataFrame:

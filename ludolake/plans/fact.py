@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ludolake.operators.shape import conform
-from ludolake.operators.skew import join_sliced, lookup
+from ludolake.operators.skew import join_to_many, lookup
 from ludolake.plans import tables
 from ludolake.sources.lake import Tables
 
@@ -19,7 +19,7 @@ def fact_sheet(cleaned: Tables, pointed_games_only: bool = False) -> DataFrame:
     """Join the cleaned zone's relations. A game without studios or streams stays, with nulls for that side.
 
     With `pointed_games_only`, a studio's facts appear only on the one game that it points back to. The stream
-    observations are by far the largest input, so they are joined last and shuffled once.
+    observations are by far the largest input, so they are joined last and shuffled at most once.
     """
     links = cleaned.read(tables.STUDIO_BRIDGE).selectExpr(
         "app_id", "if(is_studio_pointer, developer_id, NULL) AS developer_id" if pointed_games_only else "developer_id"
@@ -28,4 +28,5 @@ def fact_sheet(cleaned: Tables, pointed_games_only: bool = False) -> DataFrame:
     success = cleaned.read(tables.MEDIA_AFFINITY).where("is_chosen").select("app_id", "has_successful_media")
     games = game_facts(cleaned.read(tables.GAMES)).join(success, "app_id", "left").join(studios, "app_id", "left")
     observations = cleaned.read(tables.STREAMED_GAMES).drop("title")
-    return conform(join_sliced(games, observations, "app_id", ["stream_id"], "left"), tables.FACT_SHEET.schema)
+    facts = games.select("app_id", *(name for name in tables.FACT_SHEET.columns if name in games.columns))
+    return conform(join_to_many(facts, observations, "app_id", ["stream_id"], "left"), tables.FACT_SHEET.schema)

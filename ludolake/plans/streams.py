@@ -9,7 +9,7 @@ from ludolake.functions.dates import utc_instant
 from ludolake.operators.ranking import top_per_group
 from ludolake.operators.repair import nullify
 from ludolake.operators.shape import conform
-from ludolake.operators.skew import broadcast_if_small, join_sliced, lookup
+from ludolake.operators.skew import join_to_many, lookup
 from ludolake.plans import tables
 
 # How many streams a poll's sample takes of each game, from the most watched game down.
@@ -25,12 +25,12 @@ def match_streams(games: DataFrame, streams: DataFrame, on: str = "game_name", h
     """Each game row once per observation whose `on` column equals its title exactly.
 
     Adds stream_id, snapshot_ts, game_name, user_name, language and viewer_count. With how='left', games without
-    observations stay.
+    observations stay. Pass only the game columns that are needed.
     """
     observations = streams.selectExpr(
         f"{on} AS title", "id AS stream_id", "snapshot_ts", "game_name", "user_name", "language", "viewer_count"
     )
-    return join_sliced(games, observations, "title", ["stream_id"], how)
+    return join_to_many(games, observations, "title", ["stream_id"], how)
 
 
 def viewer_counts_of(games: DataFrame, streams: DataFrame) -> DataFrame:
@@ -67,8 +67,9 @@ def sample_by_quota(polls: DataFrame, top_games: DataFrame, quotas: Sequence[int
         .groupBy(F.struct("snapshot_ts", F.col("id").alias("game_id")).alias("ranked"))
         .agg(F.min("game_rank").alias("game_rank"))
     )
+    observed = polls.withColumn("ranked", F.struct(*poll_and_game))
     candidates = (
-        lookup(polls.withColumn("ranked", F.struct(*poll_and_game)), broadcast_if_small(ranks), "ranked", "inner")
+        join_to_many(ranks, observed, "ranked", ["id"])
         .groupBy("snapshot_ts", "game_rank", "game_id", F.col("id").alias("stream_id"))
         .agg(F.max("viewer_count").alias("viewer_count"))
     )

@@ -48,6 +48,7 @@ def named_studios() -> Column:
 
 def with_studio_names(games: DataFrame, studios: DataFrame) -> DataFrame:
     """Add `studios`, the game's names that the dimension holds: all but the placeholder, unless a studio bears it."""
+    # Names are unique, so this is one row at most.
     bearer = studios.where(F.col("developer_name") == _PLACEHOLDER).selectExpr("developer_name AS _bearer")
     named = games.withColumn("studios", named_studios())
     mention = F.when(F.array_contains("studios", _PLACEHOLDER), _PLACEHOLDER)

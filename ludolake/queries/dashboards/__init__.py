@@ -98,7 +98,8 @@ def game_artist_revenue_country_genre(spark: SparkSession, folder: str) -> DataF
 def sm_developer_country(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows of located studios with their games' release month, genre and revenue, for a map."""
     cleaned = cleaned_tables(spark, folder)
-    return views.STUDIO_MAP.over(match_streams(_per_studio(cleaned), cleaned.read(tables.STREAMS), how="left"))
+    located = views.STUDIO_MAP.over(_per_studio(cleaned))
+    return match_streams(located, cleaned.read(tables.STREAMS), how="left").select(located.columns)
 
 
 def sm_top_viewed_games(spark: SparkSession, folder: str) -> DataFrame:

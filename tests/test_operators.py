@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,11 +74,14 @@ def test_surrogate_keys_stay_unique_and_stable_when_hashes_collide(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_sliced_join_equals_a_plain_one(table, like_a_cluster, how):
+@pytest.mark.parametrize("join", [
+    partial(skew.join_sliced, rows_per_slice=3), skew.join_to_many, partial(skew.join_to_many, most_bytes=0)
+])
+def test_joins_for_hot_keys_equal_a_plain_one(table, join, how):
     few = table("key string, tag int", ("hot", 1), ("hot", 2), ("copies", 3), ("cold", 4), ("alone", 5), (None, 6))
     frequent = [("hot", number) for number in range(50)] + [("copies", 0)] * 40
     many = table("key string, id int", *frequent, ("cold", 1), ("stray", 1), (None, 1))
-    assert_same_rows(skew.join_sliced(few, many, "key", ["id"], how, rows_per_slice=3), few.join(many, "key", how))
+    assert_same_rows(join(few, many, "key", ["id"], how), few.join(many, "key", how))
 
 
 @pytest.mark.parametrize("spread", ["id", "constant"])
@@ -88,10 +92,12 @@ def test_a_sliced_join_spreads_a_key_with_a_third_of_the_rows(spark, like_a_clus
     assert sum(sizes) == 90_000 and max(sizes) < 2 * 90_000 / 8
 
 
-def test_only_counted_small_tables_are_broadcast(spark, like_a_cluster, capsys):
-    for most_rows, is_broadcast in ((10, True), (9, False)):
-        spark.range(100).join(skew.broadcast_if_small(spark.range(10), most_rows), "id").explain()
-        assert ("BroadcastHashJoin" in capsys.readouterr().out) is is_broadcast
+def test_only_tables_measured_as_small_are_broadcast(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
+    for text_length, is_broadcast in ((10, True), (1000, False)):
+        ten_rows = spark.range(10).selectExpr("id", f"repeat('x', {text_length}) AS text")
+        skew.join_to_many(ten_rows, spark.range(100), "id", [], most_bytes=5000).explain()
+        assert ("hashpartitioning" not in capsys.readouterr().out) is is_broadcast
 
 
 @pytest.mark.parametrize("most_inlined", [2, 1])

@@ -11,6 +11,7 @@ from ludolake.operators.ranking import number_rows
 from ludolake.operators.skew import across_all_cores, join_sliced, lookup
 from ludolake.queries import all_queries
 from ludolake.sources.zone import Zone
+from tests.expected import Stated, assert_same_rows
 
 QUERIES = all_queries()
 
@@ -52,6 +53,18 @@ def test_no_step_runs_in_one_task_in_python_or_on_all_pairs(spark, odd_folder, p
     assert not re.findall(r"SinglePartition|Cartesian|NestedLoop|Python|collect_list|percentile\(", plan)
 
 
+@pytest.mark.parametrize("name", [
+    "fact_sheet", "sm_developer_country", "pca_feature_rows", "top_streams_per_game", "duplicate_stream_rows"
+])
+def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_folder, name):
+    assert_same_rows(QUERIES[name](spark, odd_folder), Stated(odd_folder).rows(name))
+
+
+def test_observations_are_not_shuffled_to_meet_a_small_catalogue(spark, odd_folder, configure, plan_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "0"})
+    assert "hashpartitioning" not in plan_of(QUERIES["audience_points"](spark, odd_folder))
+
+
 def test_sources_and_columns_that_a_report_does_not_use_are_not_read(spark, odd_folder, plan_of):
     plan = plan_of(QUERIES["consultant_title"](spark, odd_folder))
     assert scanned_columns(plan) == [{"seq", "appid", "name"}, {"seq", "link", "title"}]
