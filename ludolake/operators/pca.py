@@ -3,7 +3,7 @@
 Spark ML's PCA is not used because it takes no row weights, which would mean one row per stream observation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +21,10 @@ class Component:
     loadings: dict[str, float]
     variance_ratio: float
 
-    def score(self) -> Column:
-        """A row's coordinate on this component, from centred columns that are named after the features."""
-        return F.expr(" + ".join(f"`{feature}` * ({loading!r}D)" for feature, loading in self.loadings.items()))
+    def score(self, features: Iterable[str] | None = None) -> Column:
+        """A row's coordinate on this component, or the share of some features in it, from centred columns."""
+        terms = (f"`{name}` * ({self.loadings[name]!r}D)" for name in (self.loadings if features is None else features))
+        return F.expr(" + ".join(["0D", *terms]))
 
 
 def covariance(centred: DataFrame, features: Sequence[str], weight: str | None = None) -> np.ndarray:

@@ -187,9 +187,22 @@ class ComponentAnalysis:
         return literal_rows(self.games.sparkSession, rows, schema)
 
     def scores(self, study: Study) -> DataFrame:
-        """Each of the study's rows on the first two components, pc1 and pc2; no rows if there are none."""
-        components = self.components[study]
-        first, second, *_ = [component.score() for component in components[:2]] + [F.lit(None).cast("double")] * 2
-        return self.z_scores(study).where(F.lit(bool(components))).select(
-            "app_id", F.col("viewers").alias(VIEWERS), study.label, first.alias("pc1"), second.alias("pc2")
+        """Each of the study's rows on the first two components, pc1 and pc2; no rows if there are none.
+
+        A game's own share of each score is computed once, before it meets its observations.
+        """
+        axes = dict(zip(("pc1", "pc2"), self.components[study]))
+        scales = self._scales[study]
+        of_game = {feature: scale for feature, scale in scales.items() if feature != VIEWERS}
+        of_viewers = {feature: scale for feature, scale in scales.items() if feature == VIEWERS}
+        members = self._members(study).where(F.lit(bool(axes)))
+        games = standardize(members, of_game, keep=["app_id", "title", study.label]).select(
+            "app_id",
+            "title",
+            study.label,
+            *((axes[pc].score(of_game) if pc in axes else F.expr("double(NULL)")).alias(pc) for pc in ("pc1", "pc2")),
         )
+        kept = ["app_id", f"{VIEWERS} AS viewers", study.label, "pc1", "pc2"]
+        rows = standardize(match_streams(games, self.streams, how="left"), of_viewers, kept)
+        scored = rows.withColumns({pc: F.col(pc) + component.score(of_viewers) for pc, component in axes.items()})
+        return scored.drop(VIEWERS).withColumnRenamed("viewers", VIEWERS)
