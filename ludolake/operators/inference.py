@@ -54,7 +54,7 @@ def t_test(df: DataFrame, column: str, flag: str) -> DataFrame:
     """One row: the pooled two-sided t-test of the flag's false group minus its true group.
 
     It also holds each group's n, mean and population variance, and the ratio of these variances, true over
-    false, by which to judge whether pooling is fair. Whatever is undefined is null.
+    false, which shows whether pooling is fair. Whatever is undefined is null.
     """
     groups = df.selectExpr(*(
         f"{function}(`{column}`) FILTER (WHERE `{flag}` = {side}) AS {name}_{side}"
