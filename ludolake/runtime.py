@@ -65,6 +65,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpointed`, but as a Parquet table, so that each later step reads only the columns it needs."""
+    folder = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, wait for all, and return their results in order."""
     with ThreadPoolExecutor(_MOST_THREADS) as pool:
