@@ -15,6 +15,8 @@ from ludolake.runtime import checkpointed
 
 _CALIBRATION_FOLD = 0
 _EXAMPLES_PER_TASK = 10_000
+# Each split sees only some features, so that the trees spread their trust over the lexicons.
+_BOOSTING = {"stepSize": 0.3, "maxBins": 128, "minInstancesPerNode": 8, "featureSubsetStrategy": "onethird", "seed": 0}
 
 
 @dataclass(frozen=True)
@@ -61,9 +63,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     sample = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = texts_of(docs).join(F.broadcast(sample), "doc_id").select("text", "label")
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return checkpointed(
-        labelled.repartition(cores, "text").distinct().withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
-    )
+    fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
+    return checkpointed(labelled.repartition(cores, "text").distinct().withColumn("fold", fold))
 
 
 def fit_toxicity(
@@ -94,10 +95,11 @@ def fit_toxicity(
     # Boosting runs a job per tree level, so the few rows go into few partitions, in a repeatable order.
     gathered = checkpointed(with_features(examples, lexicon)).coalesce(count // _EXAMPLES_PER_TASK + 1)
     features = gathered.sortWithinPartitions("features", "label")
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, maxBins=128, stepSize=0.3, minInstancesPerNode=2, seed=0)
+    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, **_BOOSTING)
     boosted = boosting.fit(_as_vectors(features.where(for_trees)))
 
     # The two ends of the scale keep the calibration sensible when its fold lacks a class.
     ends = literal_rows(docs.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "uncalibrated double, label double")
     unseen = _uncalibrated(boosted, features.where(~for_trees)).select(*ends.columns).union(ends)
-    return ToxicityModel(lexicon, boosted, IsotonicRegression(featuresCol="uncalibrated", predictionCol="score").fit(unseen))
+    calibration = IsotonicRegression(featuresCol="uncalibrated", predictionCol="score").fit(unseen)
+    return ToxicityModel(lexicon, boosted, calibration)

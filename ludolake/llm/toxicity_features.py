@@ -29,7 +29,7 @@ SECOND_PERSON = (
     "tu", "toi", "ton", "vous", "votre",
     "tú", "usted", "ustedes", "vosotros",
 )
-LEXICONS = ("seed", "sure_words", "likely_words", "sure_stems", "likely_stems", "abusive")
+LEXICONS = ("seed", "sure_words", "likely_words", "sure_stems", "likely_stems", "abusive", "graded")
 FEATURES = (
     *(f"{lexicon}_{measure}" for lexicon in LEXICONS for measure in ("hits", "density")),
     "abusive_peak", "second_person_rate", "second_person_proximity",
@@ -38,7 +38,7 @@ FEATURES = (
 
 _LIKELY, _SURE = 1, 2
 _LEAST_PURITY = {_LIKELY: 0.7, _SURE: 0.9}
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 5, 6)
 _STEM_MARK = " …"
 _PEAK_SPAN, _PROXIMITY = 50, 4
 
@@ -53,33 +53,33 @@ def _mask(booleans: pa.Array) -> np.ndarray:
     return booleans.to_numpy(zero_copy_only=False)
 
 
-def _terms(spellings: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
-    """Each spelling's plain word and its stem, and whether it was disguised, as in `1d1ot` or `looooser`."""
+def _terms(spellings: pa.Array) -> tuple[pa.Array, list[pa.Array], np.ndarray]:
+    """Each spelling's plain word and its stems, and whether it was disguised, as in `1d1ot` or `looooser`."""
     words = pc.utf8_trim(pc.utf8_lower(spellings), _EDGES)
     disguised = pc.match_substring_regex(words, _DISGUISED)
     plain = [re.sub(r"(.)\1{2,}", r"\1", word.translate(_LOOK_ALIKES)) for word in words.filter(disguised).to_pylist()]
     words = pc.replace_with_mask(words, disguised, pa.array(plain, words.type))
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS), _STEM_MARK, "")
+    stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, n), _STEM_MARK, "") for n in _STEM_LETTERS]
     return words, stems, _mask(disguised)
 
 
 def _term_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per term and fold the number of clean documents, and for toxic ones a hash of the words around the term."""
+    """Per term and fold the number of its uses, and for those in toxic documents a hash of the words around it.
+
+    A document uses each of its words once, and a stem once for every word that has it.
+    """
     for chunk in text_chunks(batches):
         words = split_words(chunk["text"])
+        plain, stems, _ = _terms(words.vocabulary)
+        kinds = [kind.dictionary_encode() for kind in (plain, *stems)]
         owners = np.repeat(np.arange(len(chunk)), words.counts)
+        _, firsts = np.unique(owners << 32 | kinds[0].indices.to_numpy()[words.codes], return_index=True)
         hashes = hash_strings(words.vocabulary)[words.codes]
-        contexts = (np.roll(hashes, 1) * MIXER + np.roll(hashes, -1)).view(np.int64)
-        for kind in _terms(words.vocabulary)[:2]:
-            terms = kind.dictionary_encode()
-            codes = terms.indices.to_numpy()[words.codes]
-            _, firsts = np.unique(owners << 32 | codes, return_index=True)
-            is_clean = chunk["label"].to_numpy()[owners[firsts]] == 0
-            uses = pa.table({
-                "term": codes[firsts],
-                "context": pa.array(contexts[firsts], mask=is_clean),
-                "fold": chunk["fold"].take(owners[firsts]),
-            })
+        around = (np.roll(hashes, 1) * MIXER + np.roll(hashes, -1))[firsts].view(np.int64)
+        contexts = pa.array(around, mask=chunk["label"].to_numpy()[owners[firsts]] == 0)
+        for terms in kinds:
+            codes = terms.indices.take(words.codes[firsts])
+            uses = pa.table({"term": codes, "context": contexts, "fold": chunk["fold"].take(owners[firsts])})
             counted = uses.group_by(uses.column_names, use_threads=False).aggregate([([], "count_all")])
             yield from counted.set_column(0, "term", terms.dictionary.take(counted["term"])).to_batches()
 
@@ -91,17 +91,19 @@ class Lexicon:
     terms: pa.Array
     tiers: np.ndarray
 
-    def _tiers_of(self, terms: pa.Array, words: Words, folds: np.ndarray) -> np.ndarray:
-        known = pc.index_in(terms, self.terms).fill_null(len(self.terms)).to_numpy()
-        return np.pad(self.tiers, ((0, 0), (0, 1)))[folds, known[words.codes]]
+    def _best_tiers(self, kinds: list[pa.Array]) -> np.ndarray:
+        """Per row of `tiers` and per spelling, the highest tier among its terms of these kinds."""
+        padded = np.pad(self.tiers, ((0, 0), (0, 1)))
+        known = (pc.index_in(terms, self.terms).fill_null(len(self.terms)).to_numpy() for terms in kinds)
+        return np.maximum.reduce([padded[:, each] for each in known])
 
     def features(self, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
         """One row of `FEATURES` per text, each measured against the lexicon that its fold did not shape."""
         words = split_words(texts)
         spellings, owners = words.vocabulary, np.repeat(np.arange(len(texts)), words.counts)
         plain, stems, disguised = _terms(spellings)
-        word_tiers, stem_tiers = (self._tiers_of(kind, words, folds[owners]) for kind in (plain, stems))
-        seed, addressed = (_mask(pc.is_in(plain, pa.array(terms)))[words.codes] for terms in (SEED_TERMS, SECOND_PERSON))
+        word_tiers, stem_tiers = (self._best_tiers(kinds)[folds[owners], words.codes] for kinds in ([plain], stems))
+        seed, addressed = (_mask(pc.is_in(plain, pa.array(each)))[words.codes] for each in (SEED_TERMS, SECOND_PERSON))
         abusive = seed | (word_tiers == _SURE) | (stem_tiers == _SURE)
 
         def total(values: np.ndarray) -> np.ndarray:
@@ -115,9 +117,11 @@ class Lexicon:
         insults, pronouns = places[abusive], places[addressed]
         peaks, aimed = np.zeros(len(texts)), abusive.copy()
         np.maximum.at(peaks, owners[abusive], np.searchsorted(insults, insults + _PEAK_SPAN) - np.arange(len(insults)))
-        aimed[abusive] = np.searchsorted(pronouns, insults - _PROXIMITY) < np.searchsorted(pronouns, insults + _PROXIMITY + 1)
+        before, through = np.searchsorted(pronouns, [insults - _PROXIMITY, insults + _PROXIMITY + 1])
+        aimed[abusive] = before < through
 
-        lexicons = (seed, word_tiers == _SURE, word_tiers >= _LIKELY, stem_tiers == _SURE, stem_tiers >= _LIKELY, abusive)
+        learned = (tiers >= tier for tiers in (word_tiers, stem_tiers) for tier in (_SURE, _LIKELY))
+        lexicons = (seed, *learned, abusive, word_tiers + stem_tiers + 4 * abusive)
         lengths = pc.utf8_length(spellings).to_numpy()
         shouted = _mask(pc.utf8_is_upper(spellings)) & (lengths > 2)
         marks = lengths - pc.utf8_length(pc.utf8_trim(spellings, _EDGES)).to_numpy()
