@@ -1,17 +1,16 @@
 """Finding elements in stored web pages with patterns that never backtrack over a page.
 
 Pages are rarely well-formed XML, so Spark's XPath functions fail on them. These functions expect only that
-attributes are double-quoted. Apply `visible` first; the others take and return HTML fragments.
+attributes are double-quoted. Apply `visible` first; the others take and return HTML fragments. An element ends at
+the closing tag of its name that balances it, at any depth, or else at the end of the fragment.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ludolake.functions.nesting import let, with_levels
 from ludolake.functions.text import null_if_empty, quoted, replace_literals, squeeze_space
 
-# How deeply elements of one name, such as div within div, are followed inside a selected element.
-SAME_NAME_DEPTH = 64
-
 # The entities that are decoded. The ampersand comes last so that nothing is decoded twice.
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
 
@@ -42,19 +41,68 @@ def _opening(tag: str, element_id: str | None = None, css_class: str | None = No
     return f"(?i)<({tag}){_NAME_END}{required}{_REST_OF_TAG}"
 
 
-def _content(tag: str) -> str:
-    """What follows an opening tag up to the closing tag that balances it."""
-    if tag in _SELF_ENDING:
-        return f"(?:[^<]++|<(?!/?(?:{tag}){_NAME_END}))*+"
-    other = rf"[^<]++|<(?!/?\1{_NAME_END})"
-    pattern = f"(?:{other})*+"
-    for _ in range(SAME_NAME_DEPTH):
-        pattern = rf"(?:{other}|<\1{pattern}(?:</\1)?)*+"
-    return pattern
+def _up_to(tag: str) -> str:
+    """Everything before the next opening or closing tag of that name."""
+    return f"(?:[^<]++|<(?!/?(?:{tag}){_NAME_END}))*+"
+
+
+def _self_ending_element(tag: str) -> str:
+    return rf"{_opening(tag)}{_up_to(tag)}(?:</\1\s*>)?"
+
+
+def _pieces(html: Column, tag: str | Column) -> Column:
+    """The fragment cut into its tags of that name and the stretches between them."""
+    pattern = rf"(?i)</?(?:NAME){_NAME_END}(?:{_REST_OF_TAG})?+|(?!\z){_up_to('NAME')}"
+    return F.regexp_extract_all(html, F.replace(F.lit(pattern), F.lit("NAME"), F.lit(tag)), 0)
+
+
+def _joined(pieces: Column, start: Column, end: Column) -> Column:
+    return F.array_join(F.slice(pieces, start + 1, F.greatest(end - start, F.lit(0))), "")
+
+
+def _first_content(pieces: Column, tag: Column) -> Column:
+    """The content of the element that the first piece opens, found by a running depth."""
+    def step(seen: Column, piece: Column) -> Column:
+        mark = F.lower(F.regexp_extract(piece, rf"\A<(/?[^\s/>]++){_NAME_END}", 1))
+        change = let(mark, lambda name: F.when(name == tag, 1).when(name == F.concat(F.lit("/"), tag), -1).otherwise(0))
+        return F.when(seen[0] == 0, seen).otherwise(F.array(seen[0] + change, seen[1] + 1))
+
+    def content(seen: Column) -> Column:
+        return _joined(pieces, F.lit(1), F.when(seen[0] == 0, seen[1] - 1).otherwise(seen[1]))
+
+    return F.aggregate(F.slice(pieces, 2, F.array_size(pieces)), F.array(F.lit(1), F.lit(1)), step, content)
+
+
+def _extents(pieces: Column, tag: str) -> Column:
+    """For each element in page order, the numbers of the pieces that `open` and `close` it.
+
+    Sorted by name, level and place, each opening tag is followed by the closing tag that balances it, if any.
+    """
+    def mark(piece: Column, at: Column) -> Column:
+        name = F.lower(F.regexp_extract(piece, rf"(?i)\A</?({tag}){_NAME_END}", 1))
+        return F.struct(name.alias("tag"), at.alias("at"), (~piece.startswith("</")).alias("opens"))
 
+    def by_level(each: Column) -> Column:
+        return F.struct(F.struct(each.tag, each.level).alias("pair"), each.at.alias("at"), each.opens.alias("opens"))
 
-def _element(tag: str) -> str:
-    return rf"{_opening(tag)}{_content(tag)}(?:</\1\s*>)?"
+    def paired(ordered: Column) -> Column:
+        def extent(each: Column, index: Column) -> Column:
+            following = F.get(ordered, index + 1)
+            close = F.when(following.pair == each.pair, following.at).otherwise(F.array_size(pieces))
+            return F.when(each.opens, F.struct(each.at.alias("open"), close.alias("close")))
+
+        return F.sort_array(F.filter(F.transform(ordered, extent), lambda found: found.isNotNull()))
+
+    marks = F.sort_array(F.filter(F.transform(pieces, mark), lambda each: each.tag != ""))
+    return let(F.sort_array(F.transform(with_levels(marks), by_level)), paired)
+
+
+def _outer_extents(pieces: Column, tag: str) -> Column:
+    def add(outer: Column, extent: Column) -> Column:
+        is_inside = extent.open < F.try_element_at(outer, F.lit(-1)).close
+        return F.when(is_inside, outer).otherwise(F.concat(outer, F.array(extent)))
+
+    return F.aggregate(_extents(pieces, tag), F.array().cast("array<struct<open: int, close: int>>"), add)
 
 
 def visible(html: Column) -> Column:
@@ -64,17 +112,39 @@ def visible(html: Column) -> Column:
 
 def find(html: Column, tag: str = _ANY_NAME, element_id: str | None = None, css_class: str | None = None) -> Column:
     """The content of the first element with that tag, id and class; empty if there is none."""
-    return F.regexp_extract(html, f"{_opening(tag, element_id, css_class)}({_content(tag)})", 2)
+    opening = _opening(tag, element_id, css_class)
+    if tag in _SELF_ENDING:
+        return F.regexp_extract(html, f"{opening}({_up_to(tag)})", 2)
+
+    def content(onwards: Column) -> Column:
+        name = F.lower(F.regexp_extract(onwards, r"\A<([^\s/>]++)", 1))
+        return let(name, lambda found: let(_pieces(onwards, found), lambda pieces: _first_content(pieces, found)))
+
+    return let(F.regexp_extract(html, f"{opening}(?s).*+", 0), content)
 
 
 def find_all(html: Column, tag: str, css_class: str | None = None) -> Column:
     """The contents of all elements with that tag and class in page order, nested ones included."""
-    return F.regexp_extract_all(html, F.lit(f"{_opening(tag, None, css_class)}(?=({_content(tag)}))"), 2)
+    opening = _opening(tag, None, css_class)
+    if tag in _SELF_ENDING:
+        return F.regexp_extract_all(html, F.lit(f"{opening}(?=({_up_to(tag)}))"), 2)
+
+    def contents(pieces: Column) -> Column:
+        chosen = F.filter(_extents(pieces, tag), lambda extent: pieces[extent.open].rlike(rf"\A{opening}"))
+        return F.transform(chosen, lambda extent: _joined(pieces, extent.open + 1, extent.close))
+
+    return let(_pieces(html, tag), contents)
 
 
 def outermost(html: Column, tag: str = _ANY_NAME) -> Column:
     """The elements with that tag, opening tag included, that lie inside no other such element."""
-    return F.regexp_extract_all(html, F.lit(_element(tag)), 0)
+    if tag in _SELF_ENDING:
+        return F.regexp_extract_all(html, F.lit(_self_ending_element(tag)), 0)
+
+    def elements(pieces: Column) -> Column:
+        return F.transform(_outer_extents(pieces, tag), lambda extent: _joined(pieces, extent.open, extent.close + 1))
+
+    return let(_pieces(html, tag), elements)
 
 
 def children(html: Column, tag: str) -> Column:
@@ -84,7 +154,12 @@ def children(html: Column, tag: str) -> Column:
 
 def replace_elements(html: Column, replacement: str, tag: str = _ANY_NAME) -> Column:
     """The fragment with every element of that tag, content and all, replaced."""
-    return F.regexp_replace(html, _element(tag), replacement)
+    def between(pieces: Column, outer: Column) -> Column:
+        closes = F.concat(F.array(F.lit(-1)), outer["close"])
+        opens = F.concat(outer["open"], F.array(F.array_size(pieces)))
+        return F.array_join(F.zip_with(closes, opens, lambda end, start: _joined(pieces, end + 1, start)), replacement)
+
+    return let(_pieces(html, tag), lambda cut: let(_outer_extents(cut, tag), lambda outer: between(cut, outer)))
 
 
 def has_spanning_cell(row: Column) -> Column:

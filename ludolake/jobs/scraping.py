@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.operators.shape import conform
 from ludolake.plans import scraped
 from ludolake.runtime import checkpointed, concurrently
 from ludolake.sources.formats import CSV, TSV
@@ -23,7 +22,7 @@ def publish_studio_list(spark: SparkSession, source: str, target: str) -> DataFr
     """
     zone = Zone(spark, target)
     rows = checkpointed(scraped.studio_table_rows(InputFolder(spark, source).read("scraped_pages")))
-    studios = conform(rows.where("reason IS NULL"), scraped.STUDIO_LIST)
+    studios = scraped.studio_list(rows)
     files = {
         MERGED_STUDIO_LIST: studios.orderBy(F.asc_nulls_last("developer_name"), "page_id", "row_no"),
         "studio_list/rejected": rows.where("reason IS NOT NULL").select("page_id", "row_no", "cells", "reason"),

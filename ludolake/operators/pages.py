@@ -9,7 +9,6 @@ from ludolake.functions import html
 from ludolake.functions.text import any_of, null_if_empty, quoted
 from ludolake.operators.dedupe import keep_best
 from ludolake.operators.shape import first_fault, union_all
-from ludolake.operators.skew import across_all_cores
 
 _NESTED_TABLE = "<table>"
 
@@ -17,25 +16,22 @@ _NESTED_TABLE = "<table>"
 def from_latest_pages(pages: DataFrame, kinds: Sequence[str], extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The columns that `extract` adds from `html`, for the last fetch of each url if it is of one of the kinds.
 
-    Extraction runs on the scan and the last fetch is chosen afterwards, so a large input's HTML is never shuffled.
+    Extraction runs on the scan and the last fetch is chosen afterwards, so HTML is never shuffled.
     """
     fetch = ["page_id", "kind", "url"]
     wanted = F.col("kind").isin(*kinds)
-    of_kinds = across_all_cores(pages.where(wanted), "page_id")
-    extracted = extract(of_kinds.select(*fetch, html.visible(F.col("html")).alias("html"))).drop("html")
+    extracted = extract(pages.where(wanted).select(*fetch, html.visible(F.col("html")).alias("html"))).drop("html")
     fetches = union_all(extracted, pages.where(~wanted).select(fetch))
     return keep_best(fetches, ["url"], "page_id DESC").where(wanted)
 
 
-def extract_listing(pages: DataFrame, kind: str, container_id: str, classes: Mapping[str, str]) -> DataFrame:
-    """One row per anchor in a page's container: page_id, pos from 1, link, and a text per column in `classes`."""
-    def result(anchor: Column) -> Column:
+def listed_results(page: Column, container_id: str, classes: Mapping[str, str]) -> Column:
+    """For each anchor in a page's container: pos from 1, link, and a text per column in `classes`."""
+    def result(anchor: Column, index: Column) -> Column:
         texts = (html.text(html.find(anchor, css_class=css)).alias(name) for name, css in classes.items())
-        return F.struct(html.attribute(anchor, "href").alias("link"), *texts)
+        return F.struct((index + 1).alias("pos"), html.attribute(anchor, "href").alias("link"), *texts)
 
-    results = F.transform(html.outermost(html.find(F.col("html"), element_id=container_id), "a"), result)
-    listed = from_latest_pages(pages, [kind], lambda fetched: fetched.withColumn("results", results))
-    return listed.select("page_id", F.posexplode("results")).selectExpr("page_id", "pos + 1 AS pos", "col.*")
+    return F.transform(html.outermost(html.find(page, element_id=container_id), "a"), result)
 
 
 def labelled_fields(text: Column, labels: Mapping[str, str], other_labels: Sequence[str] = ()) -> dict[str, Column]:

@@ -17,13 +17,15 @@ ROWS_PER_SLICE = 5_000
 BROADCAST_BYTES = 64 * 2**20
 
 
-def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(many: DataFrame, one: DataFrame, key: str, how: str = "left", spread_by: Sequence[str] = ()) -> DataFrame:
     """Join rows to a table with one row per key, in a shape whose hot keys adaptive execution can split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle, and a table that was just
-    made unique by its key would skip its own. Adding the key's hash to the join keys rules that out.
+    made unique by its key would skip its own. Adding the key's hash to the join keys rules that out. Rows with a
+    null key match nothing, so they are dealt out by their `spread_by` columns instead of meeting in one task.
     """
-    many, one = (side.selectExpr("*", f"xxhash64(`{key}`) AS _hash") for side in (many, one))
+    spread = "".join(f", if(isnull(`{key}`), `{name}`, NULL)" for name in spread_by)
+    many, one = many.selectExpr("*", f"xxhash64(`{key}`{spread}) AS _hash"), one.withColumn("_hash", F.xxhash64(key))
     return many.join(one, ["_hash", key], how).drop("_hash")
 
 
@@ -93,10 +95,27 @@ def join_to_many(
     return matched if how == "inner" else union_all(matched, few.join(many.select(key).distinct(), key, "anti"))
 
 
-def across_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Deal out the rows of a scan that has fewer files than there are cores, before costly work on each row.
+def broadcast_if_small(stored: DataFrame, most_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """A stored or checkpointed table, marked for broadcasting if it measures at most that size."""
+    return F.broadcast(stored) if _fits_a_broadcast(stored, most_bytes) else stored
 
-    A large input has many files and is returned as it is.
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose key is not in the one column of `unwanted`, which is usually small enough to spare a shuffle.
+
+    Catalyst would move an anti-join below the steps that made `rows`, and so shuffle their wider input.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 0 < len(scan.inputFiles()) < cores else scan
+    marked = broadcast_if_small(checkpointed(unwanted.withColumn("_unwanted", F.lit(True))))
+    return rows.join(marked, unwanted.columns, "left").where(F.isnull("_unwanted")).select(rows.columns)
+
+
+def in_portions(df: DataFrame, times: str, most: int = ROWS_PER_SLICE) -> DataFrame:
+    """Cut each row that stands for so many `times` into rows with a bounded `portion` of them, dealt out evenly."""
+    cut = df.withColumn("_before", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(most))))
+    portions = cut.withColumn("portion", F.least(F.col(times) - F.col("_before"), F.lit(most)).cast("int"))
+    return portions.drop("_before", times).hint("rebalance")
+
+
+def expand_portions(portions: DataFrame) -> DataFrame:
+    """Each row as often as its `portion` says, and once if that is null."""
+    return portions.withColumn("portion", F.explode_outer(F.array_repeat(F.lit(True), "portion"))).drop("portion")

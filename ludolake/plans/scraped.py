@@ -1,15 +1,21 @@
 """Raw tables from the stored pages of the store, of a statistics site and of the studio lists."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions import html
 from ludolake.functions.estimates import review_count, review_percentage, split_ratings
+from ludolake.functions.nesting import let
 from ludolake.functions.numbers import money_amount
 from ludolake.functions.text import slug_link
-from ludolake.operators.pages import extract_listing, extract_table, first_text, from_latest_pages, labelled_fields
+from ludolake.operators.joins import natural_merge
+from ludolake.operators.pages import extract_table, first_text, from_latest_pages, labelled_fields, listed_results
+from ludolake.operators.repair import nullify
 from ludolake.operators.shape import conform
 from ludolake.operators.skew import lookup
+from ludolake.runtime import checkpointed
 from ludolake.sources.inputs import STUDIO_RECORD
 
 STUDIO_KINDS = ("commercial", "indie")
@@ -47,52 +53,90 @@ def studio_table_rows(pages: DataFrame) -> DataFrame:
     return extract_table(pages, STUDIO_KINDS, "wikitable", STUDIO_HEADERS).withColumnRenamed("kind", "developer_type")
 
 
-def listing_rows(pages: DataFrame) -> DataFrame:
-    """One row per search result on the store's listing pages."""
-    results = extract_listing(
-        pages, "listing", "search_resultsRows", {"title": "title", "release_text": "search_released"}
-    )
-    return results.select("page_id", "pos", "title", "link", "release_text")
+def studio_list(table_rows: DataFrame) -> DataFrame:
+    """The readable ones among the `studio_table_rows`."""
+    return conform(table_rows.where("reason IS NULL"), STUDIO_LIST)
 
 
-def game_page_facts(pages: DataFrame) -> DataFrame:
-    """One row per game page with its labelled fields and review figures; null for whatever the page lacks."""
-    def review_sentence(row_index: int) -> Column:
-        return F.get(html.find_all(F.get("review_rows", row_index), "span"), 2)
-
-    def extract(fetched: DataFrame) -> DataFrame:
-        blocks = fetched.withColumns({
-            "labelled": html.text(html.find(F.col("html"), element_id="genresAndManufacturer")),
-            "review_rows": html.children(html.find(F.col("html"), element_id="userReviews"), "div"),
-        })
+def merge_studio_lists(scraped_list: DataFrame, flat_list: DataFrame) -> DataFrame:
+    """One row per pair of lines that agree in all shared columns, and one per line that has no such partner.
+
+    Missing marks count as null, which matches null. found_in is 'both', 'scraped' or 'flat'.
+    """
+    merged = natural_merge(nullify(scraped_list), nullify(flat_list))
+    found_in = F.when(F.isnull("seq"), "scraped").when(F.isnull("page_id"), "flat").otherwise("both")
+    return merged.select("page_id", "row_no", *flat_list.columns, found_in.alias("found_in"))
+
+
+@cache
+def _read_from_pages(kind: str) -> dict[str, Column]:
+    """The few short texts that are taken from a page of that kind; null for pages of other kinds."""
+    page = F.when(F.col("kind") == kind, F.col("html"))
+    if kind == "listing":
+        classes = {"title": "title", "release_text": "search_released"}
+        return {"results": listed_results(page, "search_resultsRows", classes)}
+    if kind == "revenue":
+        paragraph = F.get(html.find_all(html.find(page, "section"), "p"), REVENUE_PARAGRAPH - 1)
+        return {"amount_text": html.own_text(paragraph)}
+    rows = F.slice(html.children(html.find(page, element_id="userReviews"), "div"), 1, 2)
+    sentences = F.transform(rows, lambda row: F.get(html.find_all(row, "span"), 2))
+    return {
+        "labelled": html.text(html.find(page, element_id="genresAndManufacturer")),
         # The second row sums up all reviews. A page with one row shows no recent reviews of their own.
-        return blocks.withColumn("sentence", first_text(review_sentence(1), review_sentence(0))).withColumns({
-            **labelled_fields(F.col("labelled"), GAME_LABELS, other_labels=["Release Date:"]),
-            "tot_ratings": review_count(F.col("sentence")),
-            "pos_ratings_perc": review_percentage(F.col("sentence")),
-        })
+        "sentence": let(sentences, lambda both: first_text(F.get(both, 1), F.get(both, 0))),
+    }
+
+
+def _read_pages(pages: DataFrame, *kinds: str) -> DataFrame:
+    columns = {name: column for kind in kinds for name, column in _read_from_pages(kind).items()}
+    return from_latest_pages(pages, kinds, lambda fetched: fetched.withColumns(columns))
+
+
+def _results(read: DataFrame) -> DataFrame:
+    return read.select("page_id", F.inline("results")).select("page_id", "pos", "title", "link", "release_text")
 
+
+def _facts(read: DataFrame) -> DataFrame:
     positive, negative = split_ratings(F.col("tot_ratings"), F.col("pos_ratings_perc"))
-    return from_latest_pages(pages, ["game"], extract).select(
+    return read.where("kind = 'game'").withColumns({
+        **labelled_fields(F.col("labelled"), GAME_LABELS, other_labels=["Release Date:"]),
+        "tot_ratings": review_count(F.col("sentence")),
+        "pos_ratings_perc": review_percentage(F.col("sentence")),
+    }).select(
         "page_id", "url", *GAME_LABELS, "tot_ratings", positive.alias("pos_ratings"), negative.alias("neg_ratings"),
         "pos_ratings_perc",
     )
 
 
+def _amounts(read: DataFrame) -> DataFrame:
+    revenue = money_amount(F.col("amount_text")).alias("revenue")
+    return read.where("kind = 'revenue'").select("page_id", "url", "amount_text", revenue)
+
+
+def listing_rows(pages: DataFrame) -> DataFrame:
+    """One row per search result on the store's listing pages."""
+    return _results(_read_pages(pages, "listing"))
+
+
+def game_page_facts(pages: DataFrame) -> DataFrame:
+    """One row per game page with its labelled fields and review figures; null for whatever the page lacks."""
+    return _facts(_read_pages(pages, "game"))
+
+
 def revenue_amounts(pages: DataFrame) -> DataFrame:
     """One row per page of the statistics site, with its revenue estimate as text and as money."""
-    paragraph = F.get(html.find_all(html.find(F.col("html"), "section"), "p"), REVENUE_PARAGRAPH - 1)
-    amounts = from_latest_pages(
-        pages, ["revenue"], lambda fetched: fetched.withColumn("amount_text", html.own_text(paragraph))
-    )
-    return amounts.select("page_id", "url", "amount_text", money_amount(F.col("amount_text")).alias("revenue"))
+    return _amounts(_read_pages(pages, "revenue"))
 
 
 def store_catalog(pages: DataFrame, statistics_site: str = STATISTICS_SITE) -> DataFrame:
-    """Each search result that leads to a titled game page, with that page's facts and the outside revenue."""
-    results = listing_rows(pages).selectExpr("page_id", "pos", "title AS title1", "link")
-    facts = game_page_facts(pages).where("title IS NOT NULL").drop("page_id").withColumnRenamed("url", "link")
+    """Each search result that leads to a titled game page, with that page's facts and the outside revenue.
+
+    The three kinds of pages are read in one pass.
+    """
+    read = checkpointed(_read_pages(pages, "listing", "game", "revenue"))
+    results = _results(read).selectExpr("page_id", "pos", "title AS title1", "link")
+    facts = _facts(read).where("title IS NOT NULL").drop("page_id").withColumnRenamed("url", "link")
     described = lookup(results, facts, "link", "inner")
     linked = described.withColumn("link_gamestat", slug_link(F.col("title1"), statistics_site))
-    revenues = revenue_amounts(pages).selectExpr("url AS link_gamestat", "revenue")
-    return conform(lookup(linked, revenues, "link_gamestat"), STORE_CATALOG)
+    revenues = _amounts(read).selectExpr("url AS link_gamestat", "revenue")
+    return conform(lookup(linked, revenues, "link_gamestat", spread_by=["page_id"]), STORE_CATALOG)
