@@ -14,16 +14,72 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
-    NumericType,
     StringType,
     StructField,
     StructType,
 )
 
+from ludolake.functions.nesting import let, with_levels
 from ludolake.functions.numbers import finite
 
 _DIGITS = r"\A[0-9]+\z"
 
+# Strict JSON, without the parser's limits on the length of texts and numbers and on nesting.
+_WITHOUT_LIMITS = {
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+}
+_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# Far deeper than any schema nests, and far longer than any name in it.
+_OUT_OF_REACH = 200
+
+
+def _with_short_keys(json: Column) -> Column:
+    long_key = f'("{_JSON_CHARACTER}{{{_OUT_OF_REACH}}}+){_JSON_CHARACTER}++(")(?=\\s*+:)'
+    return F.regexp_replace(json, f"{long_key}|({_JSON_TEXT})", "$1$2$3")
+
+
+def _with_shallow_values(json: Column) -> Column:
+    """Valid JSON with those arrays and objects emptied that no path can reach, since VARIANT is built recursively."""
+    def mark(piece: Column) -> Column:
+        return F.struct(piece.alias("text"), piece.rlike(r"\A[\[{]").alias("opens"))
+
+    def reachable(each: Column) -> Column:
+        text = F.when(each.opens & (each.level == _OUT_OF_REACH), F.left(each.text, F.lit(1))).otherwise(each.text)
+        return F.struct(each.rank, F.when(each.level <= _OUT_OF_REACH, text).alias("text"))
+
+    pieces = F.regexp_extract_all(json, F.lit(rf'[\[\]{{}}](?:[^\[\]{{}}"]++|{_JSON_TEXT})*+'), 0)
+    return F.array_join(F.sort_array(F.transform(with_levels(F.transform(pieces, mark)), reachable))["text"], "")
+
+
+def _wrapped(json: Column) -> Column:
+    """Parsers ignore whatever follows a complete value. So the text becomes the first element of an array whose
+    second holds the text's hash, which nothing in the text can imitate."""
+    return F.concat(F.lit("["), json, F.lit(',{"<end>":'), F.xxhash64(json).cast("string"), F.lit("}]"))
+
+
+def _parse_without_limits(json: Column) -> Column:
+    ends = F.get(F.from_json(_wrapped(json), "array<struct<`<end>`: bigint>>", _WITHOUT_LIMITS), 1)["<end>"]
+    listed = F.concat(F.lit("["), _with_shallow_values(json), F.lit("]"))
+    parsed = F.get(F.from_json(listed, "array<variant>", _WITHOUT_LIMITS), 0)
+    too_large = F.raise_error(F.lit("A valid JSON payload exceeds the size that Spark's VARIANT type can hold."))
+    return F.when(json.rlike(r"\A\s*+\{") & (ends == F.xxhash64(json)), F.coalesce(parsed, too_large))
+
+
+def parse_object(json: Column) -> Column:
+    """The text as VARIANT if it is one complete, valid JSON object, else null.
+
+    What Spark's usual parser refuses gets a second one without limits on length and depth. A valid object that no
+    VARIANT can hold raises an error, so that it is never taken for an invalid one.
+    """
+    def only_object(wrapper: Column) -> Column:
+        is_alone = F.try_variant_get(wrapper, "$[1]['<end>']", "bigint") == F.xxhash64(json)
+        second_try = let(_with_short_keys(json), _parse_without_limits)
+        return F.when(wrapper.isNull(), second_try).when(is_alone & is_object(wrapper, "$[0]"), node(wrapper, "$[0]"))
+
+    return let(F.try_parse_json(_wrapped(json)), only_object)
+
 
 def node(document: Column, path: str) -> Column:
     """The part of a document at a JSON path."""
@@ -65,12 +121,24 @@ def field(document: Column, path: str, data_type: DataType) -> Column:
             text = read("string")
             fits = text.rlike(_DIGITS) | (text.rlike(r"\A-?[0-9]") & ~is_json("STRING"))
             return F.when(fits, finite(text.try_cast(declared)))
-        case ArrayType(elementType=NumericType() as element_type):
-            return F.transform(elements(document, path), lambda element: field(element, "$", element_type))
+        case ArrayType():
+            return F.transform(elements(document, path), lambda element: _listed(element, "$", data_type.elementType))
         case _:
             return read(declared)
 
 
+def _listed(element: Column, path: str, data_type: DataType) -> Column:
+    """A value inside a list. There an empty text stays, and a number serves as a text, as ids often do."""
+    match data_type:
+        case StringType():
+            kind = F.schema_of_variant(node(element, path))
+            return F.when(kind.rlike("^(?:STRING|BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(element, path, "string"))
+        case StructType():
+            members = (_listed(element, f"{path}.{each.name}", each.dataType).alias(each.name) for each in data_type)
+            return F.when(is_object(element, path), F.struct(*members))
+    return field(element, path, data_type)
+
+
 def leaves(schema: StructType) -> Iterator[tuple[tuple[str, ...], DataType]]:
     """The path and type of every field that is not itself a struct."""
     for member in schema:

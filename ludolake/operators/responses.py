@@ -2,19 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.payloads import elements, entries, flat_fields, is_object, node
+from ludolake.functions.payloads import elements, entries, flat_fields, node, parse_object
 from ludolake.operators.shape import Schema, as_struct, computed_once
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 
-# The JSON parser ignores whatever follows a complete value. Parsing the payload as the first element of an
-# array that must end in this text shows that nothing did.
-_END_OF_PAYLOAD = "<end of payload>"
-
 
 @dataclass(frozen=True)
 class SuccessRule:
@@ -24,6 +21,11 @@ class SuccessRule:
     body: Callable[[Column], Column] = lambda document: document
 
 
+@cache
+def _parsed_payload() -> Column:
+    return parse_object(F.col("payload"))
+
+
 def route_responses(responses: DataFrame, rules: Mapping[str, SuccessRule]) -> DataFrame:
     """Replace `payload` by its parsed `body` and an `outcome`, in a batch or a stream.
 
@@ -32,16 +34,14 @@ def route_responses(responses: DataFrame, rules: Mapping[str, SuccessRule]) -> D
     """
     # JSON allows an object to repeat a key. Spark's parser has only this session setting to accept that.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_OF_PAYLOAD}"]')))
-    wrapped, source = F.col("payload"), F.col("source")
-    is_complete = is_object(wrapped, "$[0]") & (F.try_variant_get(wrapped, "$[1]", "string") == _END_OF_PAYLOAD)
-    document = node(wrapped, "$[0]")
+    document, source = F.col("payload"), F.col("source")
     body, succeeded = document, F.lit(True)
     for name, rule in rules.items():
         body = F.when(source == name, rule.body(document)).otherwise(body)
         succeeded = F.when(source == name, rule.succeeded(F.col("body"))).otherwise(succeeded)
-    outcome = F.when(is_complete, F.when(succeeded, OK).otherwise(FAILED)).otherwise(SKIPPED)
-    judged = responses.withColumn("payload", parsed).withColumn("body", body).withColumn("outcome", outcome)
+    outcome = F.when(document.isNotNull(), F.when(succeeded, OK).otherwise(FAILED)).otherwise(SKIPPED)
+    parsed = responses.withColumn("payload", _parsed_payload())
+    judged = parsed.withColumn("body", body).withColumn("outcome", outcome)
     return computed_once(judged.drop("payload"), ["outcome"])
 
 
@@ -57,6 +57,12 @@ def page_rows(routed: DataFrame, path: str, schema: Schema, keep: Sequence[str])
     return flatten_records(listed.withColumn("pos", F.col("pos") + 1), "$", schema, [*keep, "pos"])
 
 
+def page_lists(routed: DataFrame, path: str, schema: Schema, keep: Sequence[str]) -> DataFrame:
+    """One row per response: the `keep` columns, and the typed elements of the array at `path` as `records`."""
+    records = F.transform(elements(F.col("body"), path), lambda each: F.struct(*flat_fields(each, as_struct(schema))))
+    return routed.select(*keep, records.alias("records"))
+
+
 def keyed_rows(routed: DataFrame, schema: Schema, keep: Sequence[str]) -> DataFrame:
     """One row per entry of a body shaped {id: record}: the `keep` columns and the record's fields."""
     # Typing the entries before they become rows keeps the page's list of all ids from being copied into each.

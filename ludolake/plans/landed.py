@@ -1,11 +1,14 @@
 """Typed records from the responses that the API clients have landed."""
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType
+from pyspark.sql.types import BooleanType, LongType, StringType
 
 from ludolake.functions.numbers import whole_number
-from ludolake.functions.payloads import entries, field, is_object
+from ludolake.functions.payloads import elements, entries, field, is_object
 from ludolake.operators.dedupe import keep_best
 from ludolake.operators.responses import (
     FAILED,
@@ -14,11 +17,12 @@ from ludolake.operators.responses import (
     SuccessRule,
     flatten_records,
     keyed_rows,
+    page_lists,
     page_rows,
     route_responses,
 )
-from ludolake.operators.shape import conform
-from ludolake.operators.skew import across_all_cores, lookup
+from ludolake.operators.shape import conform, union_all
+from ludolake.operators.skew import join_to_many, lookup, without_keys
 from ludolake.sources.inputs import DETAILS_RECORD, STREAM_RECORD, USAGE_RECORD
 
 REQUEST = ("source", "request_key", "page", "snapshot_ts")
@@ -65,14 +69,25 @@ def _route(responses: DataFrame, source: str) -> DataFrame:
     return route_responses(responses, {name: rule for name, rule in _SUCCESS_RULES.items() if name == source})
 
 
-def answers(responses: DataFrame, source: str) -> DataFrame:
-    """The last response to each request of a source, parsed and with its outcome. Earlier ones were retried."""
-    return _route(keep_best(responses.where(F.col("source") == source), REQUEST, "response_id DESC"), source)
+def _retried(responses: DataFrame) -> DataFrame:
+    """The ids of the responses whose request was answered again later, found without reading a payload."""
+    asked = responses.select("response_id", F.struct(*REQUEST).alias("request"))
+    attempts = asked.groupBy("request").agg(F.count("*").alias("attempts"), F.max("response_id").alias("last"))
+    repeated = lookup(asked, attempts.where("attempts > 1"), "request", "inner")
+    return repeated.where("response_id < last").select("response_id")
+
 
+def _from_answers(
+    responses: DataFrame, source: str, unnest: Callable[..., DataFrame], keep: Sequence[str], only_ok: bool = True
+) -> DataFrame:
+    """The typed rows that `unnest` makes of the last response to each request of a source.
 
-def ok_answers(responses: DataFrame, source: str) -> DataFrame:
-    """Those `answers` that succeeded."""
-    return answers(responses, source).where(F.col("outcome") == OK)
+    Payloads are parsed on the scan, and the rows of retried requests are dropped afterwards.
+    """
+    own = responses.where(F.col("source") == source)
+    routed = _route(own, source)
+    rows = unnest(routed.where(F.col("outcome") == OK) if only_ok else routed, keep=["response_id", *keep])
+    return without_keys(rows, _retried(own))
 
 
 def count_outcomes(requests: DataFrame, *keys: str, **more: Column) -> DataFrame:
@@ -86,33 +101,36 @@ def count_outcomes(requests: DataFrame, *keys: str, **more: Column) -> DataFrame
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Per source and run: the landed responses, and the requests by outcome."""
-    requests = route_responses(across_all_cores(responses, "response_id"), _SUCCESS_RULES).groupBy(*REQUEST).agg(
+    requests = route_responses(responses, _SUCCESS_RULES).groupBy(*REQUEST).agg(
         F.count("*").alias("attempts"), F.max_by("outcome", "response_id").alias("outcome")
     )
     return count_outcomes(requests, "source", "snapshot_ts", responses=F.sum("attempts"))
 
 
-_ANSWER = ("response_id", "snapshot_ts", "request_key", "outcome")
+_ANSWER = ("snapshot_ts", "request_key", "outcome")
 
 
 def usage_answers(responses: DataFrame) -> DataFrame:
     """Each request to the usage API with its outcome and its record's fields."""
-    return flatten_records(answers(responses, "usage_details"), "$", USAGE_RECORD, _ANSWER)
+    records = partial(flatten_records, path="$", schema=USAGE_RECORD)
+    return _from_answers(responses, "usage_details", records, _ANSWER, only_ok=False)
 
 
 def details_answers(responses: DataFrame) -> DataFrame:
     """Each request to the store API with its outcome and a column per leaf of its nested record."""
-    return flatten_records(answers(responses, "store_details"), "$.data", DETAILS_RECORD, _ANSWER)
+    records = partial(flatten_records, path="$.data", schema=DETAILS_RECORD)
+    return _from_answers(responses, "store_details", records, _ANSWER, only_ok=False)
 
 
 def usage_index(responses: DataFrame) -> DataFrame:
     """The games that the usage API listed in each run: snapshot_ts, app_id and name."""
-    return keyed_rows(ok_answers(responses, "usage_index"), _APP, ["snapshot_ts"]).withColumnRenamed("appid", "app_id")
+    apps = _from_answers(responses, "usage_index", partial(keyed_rows, schema=_APP), ["snapshot_ts"])
+    return apps.selectExpr("snapshot_ts", "appid AS app_id", "name")
 
 
 def app_list(responses: DataFrame) -> DataFrame:
     """The games that the store listed in each run: snapshot_ts, app_id and name."""
-    apps = page_rows(ok_answers(responses, "app_list"), "$.applist.apps", _APP, ["snapshot_ts"])
+    apps = _from_answers(responses, "app_list", partial(page_rows, path="$.applist.apps", schema=_APP), ["snapshot_ts"])
     return apps.selectExpr("snapshot_ts", "appid AS app_id", "name")
 
 
@@ -121,42 +139,61 @@ def indexed_names(index: DataFrame) -> DataFrame:
     return index.dropna().groupBy("snapshot_ts", "app_id").agg(F.min("name").alias("name"))
 
 
-def details_or_stubs(responses: DataFrame, names: DataFrame) -> DataFrame:
+def _readable(responses: DataFrame, source: str) -> DataFrame:
+    return _route(responses.where(F.col("source") == source), source).where(F.col("outcome") != SKIPPED)
+
+
+def usage_with_tags(responses: DataFrame) -> DataFrame:
+    """Every readable usage API response, retries and nameless records included, from a batch or a stream.
+
+    `tags` lists each tag's name and votes in name order. The API writes a lack of tags as an empty array.
+    """
+    def tag(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), field(entry["value"], "$", LongType()).alias("votes"))
+
+    voted = F.sort_array(F.transform(F.map_entries(entries(F.col("body"), "$.tags")), tag))
+    tags = F.when(F.array_size(elements(F.col("body"), "$.tags")) == 0, F.array()).otherwise(voted)
+    tagged = _readable(responses, "usage_details").withColumn("tags", tags)
+    return flatten_records(tagged, "$", USAGE_RECORD, ["response_id", "snapshot_ts", "tags"])
+
+
+def details_or_stubs(responses: DataFrame) -> DataFrame:
     """Every readable store API response, retries included, from a batch or a stream.
 
-    A failed one gives a stub with only the id that was asked for and its name among the `indexed_names`.
+    A failed one gives a stub with only the id that was asked for.
     """
-    routed = _route(responses.where("source = 'store_details'"), "store_details")
     is_stub = F.col("outcome") == FAILED
-    readable = routed.where(F.col("outcome") != SKIPPED).withColumn("body", F.when(~is_stub, F.col("body")))
+    readable = _readable(responses, "store_details").withColumn("body", F.when(~is_stub, F.col("body")))
     asked_for = whole_number(F.col("request_key"), max_digits=19)
-    named = lookup(
-        flatten_records(readable, "$.data", DETAILS_RECORD, _ANSWER).withColumn(
-            "request", F.struct("snapshot_ts", asked_for.alias("app_id"))
-        ),
-        names.select(F.struct("snapshot_ts", "app_id").alias("request"), F.col("name").alias("indexed_name")),
-        "request",
-    )
-    return named.withColumns({
+    return flatten_records(readable, "$.data", DETAILS_RECORD, ["response_id", *_ANSWER]).withColumns({
         "is_stub": is_stub,
         "steam_appid": F.when(is_stub, asked_for).otherwise(F.col("steam_appid")),
-        "name": F.when(is_stub, F.col("indexed_name")).otherwise(F.col("name")),
-    }).drop("request", "request_key", "outcome", "indexed_name")
+    }).drop("request_key", "outcome")
+
+
+def with_stub_names(records: DataFrame, names: DataFrame) -> DataFrame:
+    """Stored `details_or_stubs` with each stub named from the `indexed_names`. Only the stubs are joined."""
+    request = F.struct("snapshot_ts", F.col("steam_appid").alias("app_id")).alias("request")
+    stubs = records.where("is_stub").select("response_id", "snapshot_ts", "is_stub", "steam_appid", request)
+    indexed = names.select(F.struct("snapshot_ts", "app_id").alias("request"), "name")
+    needed = join_to_many(stubs.select("request").distinct(), indexed, "request", [])
+    return union_all(records.where("NOT is_stub"), lookup(stubs, needed, "request").drop("request"))
 
 
-def media_records(ok_pages: DataFrame, source: str) -> DataFrame:
-    """The records on `ok_answers` of a media source, each with its response_id, page and pos."""
+def media_records(responses: DataFrame, source: str) -> DataFrame:
+    """The records on the ok pages of a media source, each with its response_id, page and pos."""
     path, record = MEDIA_RECORDS[source]
-    return page_rows(ok_pages, path, record, ["response_id", "page"])
+    return _from_answers(responses, source, partial(page_rows, path=path, schema=record), ["page"])
 
 
 def polled_streams(responses: DataFrame) -> DataFrame:
     """Every stream of every poll, with the poll's time as snapshot_ts."""
-    streams = page_rows(ok_answers(responses, "streams"), "$.data", _STREAM, ["snapshot_ts"])
+    streams = _from_answers(responses, "streams", partial(page_rows, path="$.data", schema=_STREAM), ["snapshot_ts"])
     return conform(streams, POLLED_STREAM)
 
 
 def top_games(responses: DataFrame) -> DataFrame:
     """Each poll's ranking of games, from its last ok response: snapshot_ts, game_rank from 1, id and name."""
-    rankings = keep_best(ok_answers(responses, "top_games"), ["snapshot_ts"], "response_id DESC")
-    return page_rows(rankings, "$.data", _NAMED_ID, ["snapshot_ts"]).withColumnRenamed("pos", "game_rank")
+    pages = _from_answers(responses, "top_games", partial(page_lists, path="$.data", schema=_NAMED_ID), ["snapshot_ts"])
+    rankings = keep_best(pages, ["snapshot_ts"], "response_id DESC").select("snapshot_ts", F.posexplode("records"))
+    return rankings.selectExpr("snapshot_ts", "pos + 1 AS game_rank", "col.*")
