@@ -1,6 +1,5 @@
 """Cleaning free text: missing marks, white space, ordered corrections, markup tokens and links."""
 
-import json
 import re
 from collections.abc import Sequence
 from itertools import groupby
@@ -19,7 +18,7 @@ TRADE_MARKS = "™®"
 # What turns a lower-cased title into the last part of its statistics page's address, in order of use.
 SLUG_REWRITES = (("™", "tm"), ("®", "r"), (" ", "-"), (":", ""), ("?", ""), ("---", "-"), ("!", ""), ("'", ""))
 
-_LONGEST_NESTED_CHAIN = 48
+_RULES_PER_GROUP = 48
 
 Rules = Sequence[tuple[str, str]]
 
@@ -65,21 +64,34 @@ def replace_literals(text: Column, rules: Rules) -> Column:
     return text
 
 
+def _replace_group(text: Column, rules: Rules, clues: Sequence[str]) -> Column:
+    replaced, has_clue = text, F.lit(False)
+    for pattern, replacement in rules:
+        replaced = F.regexp_replace(replaced, pattern, re.sub(r"([\\$])", r"\\\1", replacement))
+    for clue in dict.fromkeys(clues):
+        has_clue |= text.contains(clue)
+    return F.when(has_clue, replaced).otherwise(text)
+
+
 def _replace_in_order(text: Column, rules: Rules, clues: Sequence[str]) -> Column:
     """Apply (regular expression, literal replacement) rules, each to the previous result.
 
     `clues` holds for each rule a literal that all its matches contain. Most texts have none and skip the rules.
-    Nested calls compile each pattern once per task. A long list would nest too deeply to plan, so it is folded
-    over as an array instead.
+    The rules of a group are nested calls, which compile each pattern once per task, and the groups are looped over,
+    so the expression stays shallow however many rules there are.
     """
-    escaped = [(pattern, re.sub(r"([\\$])", r"\\\1", replacement)) for pattern, replacement in rules]
-    if len(escaped) > _LONGEST_NESTED_CHAIN:
-        listed = F.from_json(F.lit(json.dumps(escaped)), "array<array<string>>")
-        return F.aggregate(listed, text, lambda result, rule: F.regexp_replace(result, rule[0], rule[1]))
-    replaced, has_clue = text, F.lit(False)
-    for (pattern, replacement), clue in zip(escaped, clues):
-        replaced, has_clue = F.regexp_replace(replaced, pattern, replacement), has_clue | text.contains(clue)
-    return F.when(has_clue, replaced).otherwise(text)
+    groups = [slice(start, start + _RULES_PER_GROUP) for start in range(0, len(rules), _RULES_PER_GROUP)]
+    if len(groups) <= 1:
+        return _replace_group(text, rules, clues)
+
+    def apply(result: Column, number: Column, among: range) -> Column:
+        if len(among) == 1:
+            return _replace_group(result, rules[groups[among[0]]], clues[groups[among[0]]])
+        earlier, later = among[:len(among) // 2], among[len(among) // 2:]
+        return F.when(number < later[0], apply(result, number, earlier)).otherwise(apply(result, number, later))
+
+    numbers = F.sequence(F.lit(0), F.lit(len(groups) - 1))
+    return F.aggregate(numbers, text, lambda result, number: apply(result, number, range(len(groups))))
 
 
 def _longest_caseless_run(literal: str) -> str:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ludolake.functions.text import Rules
 
 MOST_INLINED_RULES = 500
-MOST_TITLE_RULES = 100_000
 
 
 @dataclass(frozen=True)
@@ -27,8 +26,8 @@ class Corrections:
     undated_apps: Sequence[str] | DataFrame = ()
 
 
-def _first_rules(rules: DataFrame, count: int) -> list[Row]:
-    return rules.orderBy("rule_no").select("kind", "pattern", "replacement").take(count)
+def _in_order(rules: DataFrame) -> DataFrame:
+    return rules.orderBy("rule_no").select("kind", "pattern", "replacement")
 
 
 def _of_kind(rules: Sequence[Row], kind: str) -> Rules:
@@ -42,14 +41,12 @@ def load_corrections(rules: DataFrame, most_inlined: int = MOST_INLINED_RULES) -
     DataFrames and are joined. Title rules cannot be joined, since each title passes through all of them in turn.
     """
     rules = rules.fillna("", subset=["pattern", "replacement"])
-    listed = _first_rules(rules, most_inlined + 1)
+    listed = _in_order(rules).take(most_inlined + 1)
     if len(listed) <= most_inlined:
         cells = dict(reversed(_of_kind(listed, "cell")))
         undated = tuple(pattern for pattern, _ in _of_kind(listed, "blank_date"))
     else:
         cells = rules.where("kind = 'cell'").groupBy("pattern").agg(F.min_by("replacement", "rule_no"))
         undated = rules.where("kind = 'blank_date'").select("pattern").distinct()
-        listed = _first_rules(rules.where("kind IN ('substring', 'like')"), MOST_TITLE_RULES + 1)
-        if len(listed) > MOST_TITLE_RULES:
-            raise ValueError(f"More than {MOST_TITLE_RULES} ordered title rules cannot be run on every title.")
+        listed = _in_order(rules.where("kind IN ('substring', 'like')")).collect()
     return Corrections(cells, _of_kind(listed, "substring"), _of_kind(listed, "like"), undated)
