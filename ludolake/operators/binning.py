@@ -19,11 +19,12 @@ class _Axis:
     low: float
     high: float
     bins: int
+    is_constant: bool
 
     def bin_of(self, value: Column) -> Column:
         """The bin from 1. A value on an edge goes to the upper bin, even if division leaves it a hair short."""
         scaled = self.bins * (value.cast("double") - self.low) / (self.high - self.low)
-        number = F.floor(scaled + HALF_OF_LAST_DECIMAL) + 1
+        number = F.lit(self.bins // 2 + 1) if self.is_constant else F.floor(scaled + HALF_OF_LAST_DECIMAL) + 1
         return F.when(value.isNotNull(), F.least(number, F.lit(self.bins)).cast("int"))
 
     def edge(self, number: int) -> float:
@@ -34,8 +35,8 @@ class _Axis:
 def _axes(df: DataFrame, bins: dict[str, int]) -> dict[str, _Axis]:
     """The axis of each column that has values: from minimum to maximum, or half a unit around a constant."""
     def axis(low: float, high: float, count: int) -> _Axis:
-        margin = max(0.5, abs(low) * 2.0**-40) if low == high else 0.0
-        return _Axis(low - margin, high + margin, count)
+        margin = 0.5 if low == high else 0.0
+        return _Axis(low - margin, high + margin, count, low == high)
 
     bounds = df.selectExpr(*(f"CAST(array(min(`{name}`), max(`{name}`)) AS array<double>)" for name in bins)).first()
     return {name: axis(low, high, bins[name]) for name, (low, high) in zip(bins, bounds) if low is not None}

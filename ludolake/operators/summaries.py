@@ -19,6 +19,8 @@ SUMMARY = ("n", "mean", "stddev", "min_value", "q1", "median", "q3", "max_value"
 # A box plot's fences lie this many interquartile ranges outside the box.
 FENCE_WIDTH = 1.5
 
+_EXACT_IN_DOUBLES = 2**53
+
 
 def _counts_in_ranges(df: DataFrame, keys: Sequence[str], column: str, weight: str | None) -> DataFrame:
     """Each group's distinct values with the number of `rows` that hold them and the `range` they fall into."""
@@ -99,12 +101,22 @@ def box_stats(df: DataFrame, keys: Sequence[str], column: str, weight: str | Non
 
 
 def approximate_quartiles(df: DataFrame, keys: Sequence[str], column: str, accuracy: int = 1000) -> DataFrame:
-    """Per group, in one pass: exact n and extremes, and quartiles whose rank is off by at most n / accuracy."""
-    sketched = df.dropna(subset=[*keys, column]).groupBy(*keys).agg(
+    """Per group: exact n and extremes, and as quartiles values of the group whose rank is off by at most n / accuracy.
+
+    The sketch works in doubles. The values that a double rounds are therefore looked up afterwards, by a filter
+    that file statistics answer without reading when there are none.
+    """
+    value, present = F.col(column), df.dropna(subset=[*keys, column])
+    summary = present.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.min(column).alias("min_value"),
         F.percentile_approx(column, list(QUARTILES.values()), accuracy).alias("quartiles"),
         F.max(column).alias("max_value"),
     )
-    quartiles = (F.col("quartiles")[index].alias(name) for index, name in enumerate(QUARTILES))
-    return sketched.select(*keys, "n", "min_value", *quartiles, "max_value")
+    huge = present.where((value >= _EXACT_IN_DOUBLES) | (value <= -_EXACT_IN_DOUBLES))
+    observed = huge.groupBy(*keys, value.cast("double").alias("rounded")).agg(F.min(value).alias("observed"))
+    for index, name in enumerate(QUARTILES):
+        sketched = F.col("quartiles")[index]
+        found = summary.withColumn("rounded", sketched.cast("double")).join(observed, [*keys, "rounded"], "left")
+        summary = found.withColumn(name, F.coalesce("observed", sketched)).drop("observed")
+    return summary.select(*keys, "n", "min_value", *QUARTILES, "max_value")

@@ -36,7 +36,7 @@ def audience_mean_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_viewer_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate viewer quartiles for every streamed game name, in one pass."""
+    """Approximate viewer quartiles for every streamed game name, without sorting the observations."""
     [streams] = read_tables(spark, folder, tables.STREAMS)
     return approximate_quartiles(streams, ["game_name"], "viewer_count")
 

@@ -13,7 +13,7 @@ from ludolake.operators.bootstrap import mean_interval
 from ludolake.operators.features import Scale, fit_scales, standardize
 from ludolake.operators.inference import compare_groups, shapiro_wilk, t_test
 from ludolake.operators.pca import covariance, principal_components
-from ludolake.operators.summaries import box_stats, describe
+from ludolake.operators.summaries import approximate_quartiles, box_stats, describe
 from tests import brute_statistics
 from tests.expected import assert_same_rows
 
@@ -59,6 +59,21 @@ def test_histogram_edges(table):
     assert [(row.lower_edge, row.upper_edge) for row in bins[3:]] == [(6.5, 7), (7, 7.5)]
 
 
+@pytest.mark.parametrize("constant", [4e12, -1e300])
+def test_a_constant_of_any_size_widens_by_a_half(table, constant):
+    bins = histograms(table("a double", (constant,)), {"a": 4}).orderBy("bin").collect()
+    assert (bins[0].lower_edge, bins[-1].upper_edge) == (constant - 0.5, constant + 0.5)
+    assert [row.value_count for row in bins] == [0, 0, 1, 0]
+
+
+def test_approximate_quartiles_are_observed_even_where_doubles_round(table):
+    huge = 2**53 + 1
+    rows = table("key string, value bigint", ("lone", huge), *(("mixed", value) for value in (-huge, 5, 2**63 - 2)))
+    assert sorted(approximate_quartiles(rows, ["key"], "value").collect()) == [
+        ("lone", 1, *[huge] * 5), ("mixed", 3, -huge, -huge, 5, 2**63 - 2, 2**63 - 2)
+    ]
+
+
 def test_pair_density_bins_each_column_over_all_its_values(table):
     rows = table("a int, b int, none int", (0, 0, None), (4, 1, None), (10, None, None))
     cells = pair_density(rows, [("a", "b"), ("a", "none")], bins=2)
