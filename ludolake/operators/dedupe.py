@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.operators.skew import join_sliced, join_to_many
-from ludolake.runtime import checkpointed
+from ludolake.operators.skew import expand_portions, in_portions
 
 
 def keep_best(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -25,32 +24,32 @@ def keep_first(df: DataFrame, keys_in_turn: Sequence[str], order: str = "seq") -
     return df
 
 
-def drop_identical(df: DataFrame, order: str = "seq") -> DataFrame:
-    """The earliest of each group of rows that differ only in the `order` column."""
-    return df.groupBy(df.drop(order).columns).agg(F.min(order).alias(order)).select(df.columns)
-
-
-def _repeated(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.groupBy(*columns).agg(F.count("*").alias("copies")).where("copies > 1")
+def count_losers(df: DataFrame, keys_in_turn: Sequence[str], order: str = "seq") -> DataFrame:
+    """One row with the number of rows that `keep_first` drops, as row_count, found from the keys alone."""
+    winners = df.select(order, *keys_in_turn, F.lit(0).cast("bigint").alias("beaten"))
+    for key in keys_in_turn:
+        earliest, beaten = F.min(F.struct(order, *keys_in_turn)), F.sum(F.col("beaten") + 1) - 1
+        winners = winners.groupBy(key).agg(earliest.alias("first"), beaten.alias("beaten")).select("first.*", "beaten")
+    return winners.selectExpr("coalesce(sum(beaten), 0) AS row_count")
 
 
-def _suspects(df: DataFrame, compared: Sequence[str], ignored: Sequence[str]) -> DataFrame:
-    """The rows whose `_row_hash` repeats. Finding them shuffles 8 bytes a row; only they are compared in full."""
-    hashed = df.withColumn("_row_hash", F.xxhash64(*compared))
-    repeated = _repeated(hashed, ["_row_hash"])
-    return join_to_many(repeated, hashed, "_row_hash", ignored, counted_in="copies").drop("copies")
+def drop_identical(df: DataFrame, order: str = "seq") -> DataFrame:
+    """The earliest of each group of rows that differ only in the `order` column, with its size as `copies`."""
+    groups = df.groupBy(df.drop(order).columns).agg(F.min(order).alias(order), F.count("*").alias("copies"))
+    return groups.select(*df.columns, "copies")
 
 
 def duplicate_groups(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
     """One row per group of rows that are identical apart from the ignored columns, with its size as `copies`."""
-    compared = [name for name in df.columns if name not in ignoring]
-    return _repeated(_suspects(df, compared, ignoring), compared)
+    return df.groupBy(df.drop(*ignoring).columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 def duplicate_rows(df: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
-    """Every member of the groups that `duplicate_groups` finds, with `copies`. No group has to fit one task."""
-    compared = [name for name in df.columns if name not in ignoring]
-    suspects, content = checkpointed(_suspects(df, compared, ignoring)), F.struct(*compared)
-    groups = _repeated(suspects, ["_row_hash", *compared]).select("_row_hash", content.alias("_content"), "copies")
-    members = join_sliced(groups, suspects, "_row_hash", ignoring, counted_in="copies")
-    return members.where(F.col("_content") == content).select(*df.columns, "copies")
+    """Every member of the groups that `duplicate_groups` finds, with `copies`, from one scan.
+
+    Identical rows are counted before they are shuffled, so a group meets in one task only as one row per value of
+    the ignored columns, such as per poll. It is expanded again by many tasks.
+    """
+    variants = df.groupBy(df.columns).agg(F.count("*").alias("_times"))
+    totals = variants.withColumn("copies", F.sum("_times").over(Window.partitionBy(df.drop(*ignoring).columns)))
+    return expand_portions(in_portions(totals.where("copies > 1"), "_times"))

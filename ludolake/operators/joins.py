@@ -1,6 +1,6 @@
 """Combining tables. Every join here is an equi-join that Spark sizes and plans by itself."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,10 @@ def enrich(base: DataFrame, key: str, *sources: DataFrame) -> DataFrame:
     """Add the columns of sources that have at most one row per key; null where a source lacks the key.
 
     Restating that the key is unique lets Catalyst leave out a whole source when none of its columns is used.
+    Partitioning first makes that restatement share the shuffle and the sort that the join needs anyway.
     """
     for source in sources:
-        base = base.join(source.dropDuplicates([key]), key, "left")
+        base = base.join(source.repartition(key).dropDuplicates([key]), key, "left")
     return base
 
 
@@ -44,13 +45,16 @@ def attach_one(df: DataFrame, related: DataFrame, key: str, order: str) -> DataF
     return lookup(df, keep_best(related, [key], order), key)
 
 
-def bridge(df: DataFrame, members: Column, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def bridge(
+    df: DataFrame, members: Column, dimension: DataFrame, key: str, how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per input row and dimension row whose key is among the array `members`; repeats match once.
 
-    This is `key = a OR key = b OR ...` as an equi-join. With how='left', rows without members stay.
+    This is `key = a OR key = b OR ...` as an equi-join. With how='left', rows without members stay, and are
+    dealt out by their `spread_by` columns.
     """
     listed = df.withColumn(key, F.array_except(members, F.array(F.lit(None))))
-    return lookup(listed.withColumn(key, F.explode_outer(key)), dimension, key, how)
+    return lookup(listed.withColumn(key, F.explode_outer(key)), dimension, key, how, spread_by)
 
 
 def reconcile(sides: Mapping[str, DataFrame], key: str) -> DataFrame:

@@ -116,7 +116,8 @@ class Screening:
 
 
 class Cleaned(NamedTuple):
-    """A cleaned table, and the screening that its raw rows went through."""
+    """A cleaned table, the screening that its raw rows went through, and the keys by which duplicates then lost."""
 
     rows: DataFrame
     screening: Screening
+    keys_in_turn: Sequence[str] = ()

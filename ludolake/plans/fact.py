@@ -24,7 +24,8 @@ def fact_sheet(cleaned: Tables, pointed_games_only: bool = False) -> DataFrame:
     links = cleaned.read(tables.STUDIO_BRIDGE).selectExpr(
         "app_id", "if(is_studio_pointer, developer_id, NULL) AS developer_id" if pointed_games_only else "developer_id"
     )
-    studios = lookup(links, cleaned.read(tables.STUDIOS).select("developer_id", *_STUDIO_FACTS), "developer_id")
+    dimension = cleaned.read(tables.STUDIOS).select("developer_id", *_STUDIO_FACTS)
+    studios = lookup(links, dimension, "developer_id", spread_by=["app_id"])
     success = cleaned.read(tables.MEDIA_AFFINITY).where("is_chosen").select("app_id", "has_successful_media")
     games = game_facts(cleaned.read(tables.GAMES)).join(success, "app_id", "left").join(studios, "app_id", "left")
     observations = cleaned.read(tables.STREAMED_GAMES).drop("title")

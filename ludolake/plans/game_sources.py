@@ -26,6 +26,7 @@ from ludolake.functions.text import (
     trim_space,
 )
 from ludolake.operators.dedupe import keep_first
+from ludolake.operators.joins import enrich
 from ludolake.operators.repair import blank_for_keys, nullify
 from ludolake.operators.shape import Cleaned, Screening, conform
 from ludolake.plans import tables
@@ -42,6 +43,8 @@ REQUIREMENTS_MARKUP = (*LAYOUT_MARKUP, "\r", "\t", "\n")
 GENRE_FLAGS = ("action", "adventure", "action_and_adventure")
 
 _ID_AND_TITLE = {"app_id": "no app id", "title": "no title"}
+_ID_THEN_TITLE = ("app_id", "title")
+_TITLE_THEN_ID = ("title", "app_id")
 
 
 def genre_flags(first_genre: Column, second_genre: Column) -> dict[str, Column]:
@@ -102,7 +105,8 @@ def clean_player_counts(raw: DataFrame) -> Cleaned:
     """The owner estimates, whose lines often arrive packed into the title cell. Earliest per id, then title."""
     required = {"title": "no title", "owners_estimate": "no number of owners", "app_id": "no app id"}
     screening = Screening(nullify(raw).withColumns(_unpacked_counts()), required)
-    return Cleaned(conform(keep_first(screening.accepted, ["app_id", "title"]), tables.PLAYER_COUNTS.schema), screening)
+    counts = keep_first(screening.accepted, _ID_THEN_TITLE)
+    return Cleaned(conform(counts, tables.PLAYER_COUNTS.schema), screening, _ID_THEN_TITLE)
 
 
 @cache
@@ -121,9 +125,9 @@ def _usage_columns() -> dict[str, Column]:
 def clean_game_usage(raw: DataFrame, corrections: Corrections) -> Cleaned:
     """The usage API's playtimes, owner ranges and prices. Earliest per id, then per title."""
     screening = _screen_games(raw, F.col("appid"), "name", corrections)
-    games = nullify(keep_first(screening.accepted, ["app_id", "title"]), without=["title"])
+    games = nullify(keep_first(screening.accepted, _ID_THEN_TITLE), without=["title"])
     listed = games.withColumns(_lists_in_cells("genre"))
-    return Cleaned(conform(listed, tables.GAME_USAGE.schema, **_usage_columns()), screening)
+    return Cleaned(conform(listed, tables.GAME_USAGE.schema, **_usage_columns()), screening, _ID_THEN_TITLE)
 
 
 @cache
@@ -150,12 +154,14 @@ def clean_store_games(raw: DataFrame, corrections: Corrections) -> Cleaned:
     Title overrides apply to the survivors, so titles may repeat here until the sources are merged.
     """
     screening = _screen_games(raw, app_id_in_link(F.col("link")), "title", corrections)
-    games = nullify(keep_first(screening.accepted, ["title", "app_id"]), without=["title"])
+    games = nullify(keep_first(screening.accepted, _TITLE_THEN_ID), without=["title"])
     listed = games.withColumns(_lists_in_cells("genres"))
     title = _overridden_title(tuple(corrections.title_overrides))
-    return Cleaned(conform(listed, tables.STORE_GAMES.schema, title=title, **_store_columns()), screening)
+    rows = conform(listed, tables.STORE_GAMES.schema, title=title, **_store_columns())
+    return Cleaned(rows, screening, _TITLE_THEN_ID)
 
 
+@cache
 def plain_texts() -> dict[str, Column]:
     """The description, language list and system requirements of a store record, without the listed markup."""
     def stripped(column: str, markup: tuple[str, ...]) -> Column:
@@ -203,15 +209,18 @@ def _details_columns() -> dict[str, Column]:
         "metacritic_score": F.col("metacritic.score"),
         "total_nr_recommendations": F.col("recommendations.total"),
         "has_dlc": F.isnotnull("dlc"),
-        **plain_texts(),
         **slots(F.col("tag_list"), "tag"),
         **_slots_and_flags(),
     }
 
 
 def clean_game_details(raw: DataFrame, corrections: Corrections) -> Cleaned:
-    """The store API's nested records, with release month and plain texts. Earliest per id, then per title."""
+    """The store API's nested records, with release month and plain texts. Earliest per id, then per title.
+
+    The long texts take no part in the contest by title. They are shuffled once, by id, and only if they are used.
+    """
     screening = _screen_games(raw, F.col("steam_appid"), "name", corrections)
-    games = with_release_month(keep_first(screening.accepted, ["app_id", "title"]), corrections)
-    listed = games.withColumns(_lists_in_record())
-    return Cleaned(conform(listed, tables.GAME_DETAILS.schema, **_details_columns()), screening)
+    games = with_release_month(keep_first(screening.accepted, _ID_THEN_TITLE), corrections)
+    texts = keep_first(screening.accepted, ["app_id"]).withColumns(plain_texts()).select("app_id", *plain_texts())
+    listed = enrich(games.drop(*plain_texts()), "app_id", texts).withColumns(_lists_in_record())
+    return Cleaned(conform(listed, tables.GAME_DETAILS.schema, **_details_columns()), screening, _ID_THEN_TITLE)

@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from ludolake.functions.estimates import owner_revenue, review_revenue
 from ludolake.operators.dedupe import keep_best
 from ludolake.operators.joins import attach_one, enrich
-from ludolake.operators.shape import conform
+from ludolake.operators.shape import conform, union_distinct
+from ludolake.operators.skew import lookup
 from ludolake.plans import tables
+from ludolake.runtime import checkpointed
 
 MERGED_SOURCES = (tables.GAME_USAGE, tables.STORE_GAMES, tables.GAME_DETAILS, tables.PLAYER_COUNTS)
 
 _FROM_STORE = ("total_ratings", "positivity", "revenue_thirdparty")
 _FROM_DETAILS = (
     "required_age", "is_free", "dlc", "has_dlc", "metacritic_score", "total_nr_recommendations", "release_date",
-    "tag1", "tag2", "tag3", "detailed_description", "pc_requirements_minimum",
+    "tag1", "tag2", "tag3",
 )
+_LONG_TEXTS = ("detailed_description", "pc_requirements_minimum")
 _FROM_PLAYER_COUNTS = ("owners_estimate",)
 
 
@@ -36,25 +39,43 @@ def game_master(usage: DataFrame, store: DataFrame, details: DataFrame, player_c
 
     The usage API leads: its games are enriched from the other sources, each column from one of them. A game that
     it lacks but the scraped store has keeps only what the store knows. Among games that share a title, an
-    enriched one wins, then the lowest app_id. Each source is read once and all joins share one partitioning.
+    enriched one wins, then the lowest app_id. The long texts are attached last, so that they stay where they are.
     """
     shared = [name for name in usage.columns if name in store.columns and name != "app_id"]
-    candidates = usage.selectExpr("*", "true AS in_usage").join(
-        store.selectExpr("app_id", *_FROM_STORE, *(f"{name} AS store_{name}" for name in shared)), "app_id", "full"
-    )
     enriched = enrich(
-        candidates,
+        usage.selectExpr("*", "true AS in_usage"),
         "app_id",
-        details.selectExpr("app_id", *_FROM_DETAILS),
-        player_counts.selectExpr("app_id", *_FROM_PLAYER_COUNTS),
-    ).selectExpr(
-        "in_usage",
+        details.select("app_id", *_FROM_DETAILS),
+        player_counts.select("app_id", *_FROM_PLAYER_COUNTS),
+    )
+    from_store = store.selectExpr("app_id", *_FROM_STORE, *(f"{name} AS store_{name}" for name in shared))
+    candidates = enriched.join(from_store, "app_id", "full").selectExpr(
         *_FROM_STORE,
-        *(f"if(in_usage, {name}, store_{name}) AS {name}" if name in shared else name for name in usage.columns),
-        *(f"if(in_usage, {name}, NULL) AS {name}" for name in _FROM_DETAILS + _FROM_PLAYER_COUNTS),
+        *(f"if(in_usage, {name}, store_{name}) AS {name}" if name in shared else name for name in enriched.columns),
+    )
+    games = keep_best(candidates, ["title"], "in_usage DESC NULLS LAST, app_id")
+    described = enrich(games, "app_id", details.select("app_id", *_LONG_TEXTS))
+    texts = {name: F.when(F.col("in_usage"), F.col(name)) for name in _LONG_TEXTS}
+    return conform(described, tables.GAMES.schema, **texts, **_ratings_and_revenues())
+
+
+def known_games(usage: DataFrame, store: DataFrame, details: DataFrame, player_counts: DataFrame) -> DataFrame:
+    """Each distinct (app_id, title) of the four sources, and how far they disagree about it.
+
+    titles_of_id and ids_of_title count the pairs that share its id and its title. in_master says whether the
+    `game_master` has just this pair.
+    """
+    sources, pair = (usage, store, details, player_counts), ["app_id", "title"]
+    known = checkpointed(union_distinct(*(source.select(pair) for source in sources)))
+    by_title = lookup(known, known.groupBy("title").agg(F.count("*").alias("ids_of_title")), "title")
+    mastered = game_master(*sources).select(*pair, F.lit(True).alias("in_master"))
+    # Ids are unique within each source, so the window holds four rows at most.
+    return by_title.join(mastered, pair, "left").selectExpr(
+        *pair,
+        "count(*) OVER (PARTITION BY app_id) AS titles_of_id",
+        "ids_of_title",
+        "isnotnull(in_master) AS in_master",
     )
-    games = keep_best(enriched, ["title"], "in_usage DESC NULLS LAST, app_id")
-    return conform(games, tables.GAMES.schema, **_ratings_and_revenues())
 
 
 def with_pointers(games: DataFrame, studio_bridge: DataFrame, media_affinity: DataFrame) -> DataFrame:

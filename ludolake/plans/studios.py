@@ -14,6 +14,7 @@ from ludolake.operators.joins import bridge
 from ludolake.operators.keys import with_surrogate_key
 from ludolake.operators.repair import correct_cells, nullify
 from ludolake.operators.shape import Cleaned, Screening, columns_of_type, conform
+from ludolake.operators.skew import lookup
 from ludolake.plans import tables
 from ludolake.plans.corrections import Corrections
 
@@ -37,8 +38,9 @@ def clean_studios(raw: DataFrame, corrections: Corrections) -> Cleaned:
     """The earliest corrected row of each cleaned name. Rows that are left without a name are rejected."""
     corrected = correct_cells(nullify(raw), corrections.cells, columns_of_type(raw, StringType))
     screening = Screening(corrected.withColumns(_name_and_year()), {"developer_name": "no name"})
-    studios = with_surrogate_key(keep_first(screening.accepted, ["developer_name"]), "developer_id", ["developer_name"])
-    return Cleaned(conform(studios, tables.LISTED_STUDIOS.schema), screening)
+    keys = ["developer_name"]
+    studios = with_surrogate_key(keep_first(screening.accepted, keys), "developer_id", keys)
+    return Cleaned(conform(studios, tables.LISTED_STUDIOS.schema), screening, keys)
 
 
 def named_studios() -> Column:
@@ -65,7 +67,8 @@ def with_studios(games: DataFrame, listed: DataFrame) -> DataFrame:
     This equals going through the bridge and the dimension, without building either.
     """
     named = games.withColumn("studios", named_studios())
-    pairs = bridge(named, F.col("studios"), listed.withColumn("is_listed", F.lit(True)), "developer_name", "left")
+    marked = listed.withColumn("is_listed", F.lit(True))
+    pairs = bridge(named, F.col("studios"), marked, "developer_name", "left", spread_by=["title"])
     is_studio = F.isnotnull("is_listed") | (F.col("developer_name") != _PLACEHOLDER)
     return (
         pairs.where(is_studio | (F.array_size("studios") <= 1))
@@ -105,3 +108,12 @@ def studio_bridge(games: DataFrame, dimension: DataFrame) -> DataFrame:
     })
     keyed = with_surrogate_key(pairs, "developed_games_id", ["app_id", "developer_name"])
     return conform(keyed, tables.STUDIO_BRIDGE.schema)
+
+
+def with_first_studio(games: DataFrame, links: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each game with its studio_count in the bridge, and the name, type and place of the studio that it points to."""
+    pointed_to = F.max(F.when(F.col("is_game_pointer"), F.col("developer_id"))).alias("developer_id")
+    pointers = links.groupBy("app_id").agg(F.count("*").alias("studio_count"), pointed_to)
+    facts = ("developer_name", "developer_type", "city", "country")
+    described = games.join(lookup(pointers, dimension.select("developer_id", *facts), "developer_id"), "app_id", "left")
+    return described.fillna(0, ["studio_count"]).select(*games.columns, "studio_count", *facts)

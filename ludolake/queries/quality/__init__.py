@@ -1,19 +1,16 @@
 """Reports on what is wrong with the inputs."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.jobs.admission import admit_inputs
 from ludolake.operators.dedupe import drop_identical, duplicate_rows
 from ludolake.operators.integrity import orphans
-from ludolake.operators.profiling import counts_side_by_side
 from ludolake.operators.shape import union_labelled
 from ludolake.plans import studios, tables
 from ludolake.plans.derived import RAW_INPUT, Derived
 from ludolake.plans.media import MOVIE, SERIES, genre_names
-from ludolake.runtime import checkpointed, concurrently, scratch_folder
+from ludolake.runtime import checkpointed, scratch_folder
 from ludolake.sources.inputs import InputFolder
 
 
@@ -25,14 +22,14 @@ def duplicate_stream_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """For each raw studio and game file: its rows, its distinct rows, and the rows that have an exact copy."""
-    files = {RAW_INPUT[table]: InputFolder(spark, folder).read(RAW_INPUT[table]) for table in tables.GAME_SOURCES}
-    repeated = concurrently(spark, *(partial(duplicate_rows, rows, ["seq"]) for rows in files.values()))
-    counted = {
-        "row_count": files,
-        "distinct_rows": {name: drop_identical(rows) for name, rows in files.items()},
-        "rows_with_a_copy": dict(zip(files, repeated)),
-    }
-    return counts_side_by_side(counted, "table_name")
+    def summary(name: str) -> DataFrame:
+        return drop_identical(InputFolder(spark, folder).read(name)).selectExpr(
+            "coalesce(sum(copies), 0) AS row_count",
+            "count(*) AS distinct_rows",
+            "coalesce(sum(copies) FILTER (WHERE copies > 1), 0) AS rows_with_a_copy",
+        )
+
+    return union_labelled({RAW_INPUT[table]: summary(RAW_INPUT[table]) for table in tables.GAME_SOURCES}, "table_name")
 
 
 def contract_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,11 +45,12 @@ def test_the_order_of_keys_decides_the_survivors(table):
     rows = table("seq int, id int, title string", (3, 2, "B"), (2, 1, "B"), (1, 1, "A"))
     assert set(tuples(dedupe.keep_first(rows, ["id", "title"]))) == {(1, 1, "A"), (3, 2, "B")}
     assert set(tuples(dedupe.keep_first(rows, ["title", "id"]))) == {(1, 1, "A")}
+    assert [dedupe.count_losers(rows, keys).first()[0] for keys in (["id", "title"], ["title", "id"])] == [1, 2]
 
 
 def test_identical_rows(table):
     rows = table("seq int, text string", (2, None), (1, None), (3, ""))
-    assert set(tuples(dedupe.drop_identical(rows))) == {(1, None), (3, "")}
+    assert set(tuples(dedupe.drop_identical(rows))) == {(1, None, 2), (3, "", 1)}
     assert tuples(dedupe.duplicate_groups(rows, ["seq"])) == {(None, 2): 1}
     assert tuples(dedupe.duplicate_rows(rows, ["seq"])) == {(1, None, 2): 1, (2, None, 2): 1}
 
@@ -158,3 +159,25 @@ def test_trimming_drops_ties_at_the_cut(table, values, kept):
 def test_a_payload_may_repeat_a_key(table):
     responses = table("source string, payload string", ("any", '{"a": 1, "a": 2}'), ("any", '{"a": 1}]'))
     assert [row.outcome for row in route_responses(responses, {}).select("outcome").collect()] == ["ok", "skipped"]
+
+
+def test_valid_payloads_are_ok_at_any_length_and_depth(table):
+    def record(extra: str) -> str:
+        return f'{{"extra": {extra}, "name": "[{{\\"}}"}}'
+
+    deep = "[" * 50_000 + "]" * 50_000
+    valid = [f'"{"x" * 21_000_000}"', deep, '{"a":' * 1001 + "1" + "}" * 1001, "9" * 2000, f'{{"{"k" * 60_000}": 1}}']
+    invalid = [
+        record(deep[:-1]), record(deep.replace("[]", "[1 2]")), record(deep) + "x", record(deep) + ",{}", record("NaN"),
+        "{'a': 1}", '{"a":1},"<end of payload>"', '{"a":1},{"<end>":1}]', "[" * 50_000, "[]", "null", "", None,
+    ]
+    responses = table("source string, payload string", *(("any", each) for each in (*map(record, valid), *invalid)))
+    routed = route_responses(responses, {}).select("outcome", F.variant_get("body", "$.name", "string"))
+    assert routed.collect() == [("ok", '[{"}')] * len(valid) + [("skipped", None)] * len(invalid)
+
+
+def test_null_keys_of_a_lookup_are_dealt_out(spark, like_a_cluster):
+    many = spark.range(8000).selectExpr("id", "if(id % 8 = 0, id, NULL) AS key")
+    joined = skew.lookup(many, spark.range(8000).selectExpr("id AS key", "1 AS found"), "key", spread_by=["id"])
+    shares = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    assert max(share[1] for share in shares) < 2000 and sum(share[2] for share in shares) == 1000
