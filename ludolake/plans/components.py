@@ -17,8 +17,9 @@ from ludolake.functions.flags import is_one_of
 from ludolake.operators.features import Scale, kept_scales, scaling_table, standardize
 from ludolake.operators.pca import Component, covariance, principal_components
 from ludolake.operators.shape import literal_rows, melt, union_all
+from ludolake.operators.skew import expand_portions, in_portions, join_to_many, lookup
 from ludolake.plans.media import with_chosen_media
-from ludolake.plans.streams import match_streams, viewer_counts_of
+from ludolake.plans.streams import match_streams
 from ludolake.runtime import checkpointed, concurrently
 
 VIEWERS = "viewer_count"
@@ -74,12 +75,17 @@ def feature_rows(featured: DataFrame, streams: DataFrame) -> DataFrame:
     return rows.select("app_id", "genre1", "has_successful_media", *FEATURES)
 
 
-def _with_audience(featured: DataFrame, streams: DataFrame) -> DataFrame:
+def _counted_viewers(streams: DataFrame) -> DataFrame:
+    """The number of `observations` per title and viewer count. No study needs more of the streams than this."""
+    return streams.groupBy(F.col("game_name").alias("title"), VIEWERS).agg(F.count("*").alias("observations"))
+
+
+def _with_audience(featured: DataFrame, counted: DataFrame) -> DataFrame:
     """Add how many feature `rows` a game has, how many of them have a viewer count, and the sum of these."""
-    audience = streams.groupBy(F.col("game_name").alias("title")).agg(
-        F.count("*").alias("rows"),
-        F.count(VIEWERS).alias("counted_rows"),
-        F.sum(F.col(VIEWERS).cast("double")).alias("counted_viewers"),
+    audience = counted.groupBy("title").agg(
+        F.sum("observations").alias("rows"),
+        F.sum(F.when(F.isnotnull(VIEWERS), F.col("observations"))).alias("counted_rows"),
+        F.sum(F.col(VIEWERS).cast("double") * F.col("observations")).alias("counted_viewers"),
     )
     return featured.join(audience, "title", "left").fillna({"rows": 1, "counted_rows": 0, "counted_viewers": 0})
 
@@ -94,27 +100,27 @@ def label_counts(featured: DataFrame, streams: DataFrame, studies: Sequence[Stud
         )
         for study in studies
     ))
-    labelled = _with_audience(featured, streams).select(F.inline(labels), "rows").dropna()
+    labelled = _with_audience(featured, _counted_viewers(streams)).select(F.inline(labels), "rows").dropna()
     return labelled.groupBy("study", "label", "is_excluded").agg(
         F.count("*").alias("game_count"), F.sum("rows").alias("row_count")
     )
 
 
 class ComponentAnalysis:
-    """Scaling, components and scores of some studies, from the `game_features` and the cleaned streams."""
+    """Scaling, components and scores of some studies, from the `game_features` and one scan of the streams."""
 
     def __init__(self, featured: DataFrame, streams: DataFrame, studies: Sequence[Study] = STUDIES):
-        self.streams = streams
+        self.counted = checkpointed(_counted_viewers(streams))
         self.studies = studies
         member_of = F.array_remove(F.array(*(F.when(each.has_row(), each.name).otherwise("") for each in studies)), "")
-        self.games = checkpointed(_with_audience(featured, streams).withColumn("studies", member_of))
+        self.games = checkpointed(_with_audience(featured, self.counted).withColumn("studies", member_of))
 
     @cached_property
     def scaling(self) -> DataFrame:
         """The `scaling_table` with one row per study and feature."""
         spark = self.games.sparkSession
         games = self.games.withColumn("study", F.explode("studies"))
-        counted = viewer_counts_of(self.games.select("title", "studies"), self.streams)
+        counted = lookup(self.counted.dropna(), self.games.select("title", "studies"), "title", "inner")
         viewers = union_all(
             counted.selectExpr("explode(studies) AS study", f"double({VIEWERS}) AS value", "observations AS rows"),
             games.selectExpr("study", "rows - counted_rows AS rows").where("rows > 0"),
@@ -155,13 +161,21 @@ class ComponentAnalysis:
     def _members(self, study: Study) -> DataFrame:
         return self.games.where(F.array_contains("studies", study.name))
 
+    @cached_property
+    def _portions(self) -> DataFrame:
+        return checkpointed(in_portions(self.counted, "observations"))
+
+    def _with_viewers(self, games: DataFrame) -> DataFrame:
+        """Each game once per observation with its viewer count, or once without."""
+        return expand_portions(join_to_many(games, self._portions, "title", [VIEWERS], "left"))
+
     def _numbered_components(self) -> Iterable[tuple[Study, int, Component]]:
         for study, components in self.components.items():
             yield from ((study, number, component) for number, component in enumerate(components, start=1))
 
     def z_scores(self, study: Study) -> DataFrame:
         """The study's rows: app_id, the observed `viewers`, the label and the z-score of each kept feature."""
-        rows = match_streams(self._members(study), self.streams, how="left")
+        rows = self._with_viewers(self._members(study))
         return standardize(rows, self._scales[study], keep=["app_id", f"{VIEWERS} AS viewers", study.label])
 
     def loadings(self) -> DataFrame:
@@ -203,6 +217,6 @@ class ComponentAnalysis:
             *((axes[pc].score(of_game) if pc in axes else F.expr("double(NULL)")).alias(pc) for pc in ("pc1", "pc2")),
         )
         kept = ["app_id", f"{VIEWERS} AS viewers", study.label, "pc1", "pc2"]
-        rows = standardize(match_streams(games, self.streams, how="left"), of_viewers, kept)
+        rows = standardize(self._with_viewers(games), of_viewers, kept)
         scored = rows.withColumns({pc: F.col(pc) + component.score(of_viewers) for pc, component in axes.items()})
         return scored.drop(VIEWERS).withColumnRenamed("viewers", VIEWERS)

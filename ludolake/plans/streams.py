@@ -9,8 +9,9 @@ from ludolake.functions.dates import utc_instant
 from ludolake.operators.ranking import top_per_group
 from ludolake.operators.repair import nullify
 from ludolake.operators.shape import conform
-from ludolake.operators.skew import join_to_many, lookup
+from ludolake.operators.skew import broadcast_if_small, join_to_many, lookup
 from ludolake.plans import tables
+from ludolake.runtime import checkpointed
 
 # How many streams a poll's sample takes of each game, from the most watched game down.
 STREAM_QUOTAS = (100,) + (25,) * 18
@@ -55,6 +56,12 @@ def streamed_games(games: DataFrame, streams: DataFrame, on: str = "game_name")
     return conform(matched, tables.STREAMED_GAMES.schema, streamed_games_id=F.monotonically_increasing_id())
 
 
+def with_app_ids(streams: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Every observation with the app_id that the `streamed_games` give its game name; null if they give none."""
+    ids = broadcast_if_small(checkpointed(streamed.selectExpr("title AS game_name", "app_id").distinct()))
+    return lookup(streams, ids, "game_name", spread_by=["id"]).select(*streams.columns, "app_id")
+
+
 def sample_by_quota(polls: DataFrame, top_games: DataFrame, quotas: Sequence[int] = STREAM_QUOTAS) -> DataFrame:
     """The most watched streams of each poll's leading games, as many as the quota of the game's rank allows.
 

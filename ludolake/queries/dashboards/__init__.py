@@ -8,6 +8,7 @@ averaged are reduced to one row per game first.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.operators.skew import lookup
 from ludolake.plans import tables, views
 from ludolake.plans.derived import cleaned_tables
 from ludolake.plans.fact import game_facts
@@ -107,5 +108,6 @@ def sm_top_viewed_games(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = cleaned_tables(spark, folder)
     named = with_studio_names(_games(cleaned), cleaned.read(tables.LISTED_STUDIOS))
     games = named.selectExpr("title", "greatest(array_size(studios), 1) AS studio_rows")
-    observed = match_streams(games, cleaned.read(tables.STREAMS))
+    viewed = cleaned.read(tables.STREAMS).groupBy(F.col("game_name").alias("title"), "user_name", "language")
+    observed = lookup(viewed.agg(F.sum("viewer_count").alias("viewer_count")), games, "title", "inner")
     return views.TOP_VIEWED_GAMES.over(observed.withColumn("viewer_count", F.expr("viewer_count * studio_rows")))
