@@ -2,7 +2,6 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from ludolake.functions.text import SPACE, trim_space
 
@@ -37,12 +36,6 @@ def decode_text_list(text: Column) -> Column:
     return F.when(_is_list_of(text, _QUOTED_TEXT), F.regexp_extract_all(text, F.lit(r"""(?s)(['"])(.*?)\1"""), 2))
 
 
-def decode_literal(text: Column, data_type: DataType | str) -> Column:
-    """A list that is written as JSON or the way Python prints it, such as "[{'id': 2, 'description': 'Solo'}]"."""
-    with_json_escapes = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*+)\\x(?=\p{XDigit}{2})", r"$1\\u00")
-    return F.from_json(with_json_escapes, data_type)
-
-
 def unpack_record(packed: Column, *others: Column) -> list[Column]:
     """The cells of a row whose whole line may have landed in its first cell, as in `Moon,"1,234",77`.
 

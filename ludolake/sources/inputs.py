@@ -1,15 +1,18 @@
 """The raw inputs and their declared schemas. `seq` is a row's place in its file and decides among duplicates."""
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, NumericType, StructType
 
-from ludolake.functions.lists import decode_literal
+from ludolake.functions.literals import decode_list
 from ludolake.functions.numbers import grouped_number
 from ludolake.functions.payloads import flat_schema, nested_fields
+from ludolake.operators.ranking import number_rows
 from ludolake.operators.shape import as_struct
+from ludolake.operators.skew import join_to_many
 from ludolake.sources.filesystem import exists
 from ludolake.sources.formats import CSV, PARQUET
 
@@ -38,10 +41,15 @@ STREAM_RECORD = """
     title string, viewer_count bigint, started_at string, language string, thumbnail_url string, tag_ids string,
     is_mature boolean"""
 
+_FETCHED_PAGE = "page_id bigint, kind string, url string, html string, fetched_at timestamp"
+
 SCHEMAS = {
     "api_responses": """
         response_id bigint, source string, request_key string, page int, payload string, snapshot_ts timestamp""",
-    "scraped_pages": "page_id bigint, kind string, url string, html string, fetched_at timestamp",
+    "scraped_pages": _FETCHED_PAGE,
+    "studio_pages": _FETCHED_PAGE,
+    "game_files": "file_id bigint, source string, exported_at timestamp, file_name string, content string",
+    "poll_files": "file_id bigint, file_name string, content string",
     "studio_rows": f"seq bigint, {STUDIO_RECORD}",
     "player_counts": "seq bigint, title string, players_estimate string, steam_app_id string",
     "store_scrape": """
@@ -63,6 +71,9 @@ SCHEMAS = {
     "fix_rules": "rule_no bigint, kind string, pattern string, replacement string",
 }
 
+# The low bits of `monotonically_increasing_id`, which count the rows of a task.
+_POSITION_BITS = 33
+
 
 class Inputs(Protocol):
     """Anything that supplies the raw inputs by name."""
@@ -95,23 +106,40 @@ class InputFolder:
         return f"{self.folder}/{name}.parquet", f"{self.folder}/{name}.csv"
 
 
+class ReplacedInputs:
+    """Other inputs, but for some that an earlier stage has produced."""
+
+    def __init__(self, others: Inputs, replacements: Mapping[str, DataFrame]):
+        self.spark = others.spark
+        self.others = others
+        self.replacements = replacements
+
+    def read(self, name: str) -> DataFrame:
+        """The input of that name."""
+        return self.replacements[name] if name in self.replacements else self.others.read(name)
+
+
 def _from_cell(cell: Column, data_type: DataType) -> Column:
     match data_type:
         case NumericType():
             return grouped_number(cell, data_type.simpleString())
         case ArrayType():
-            return decode_literal(cell, data_type)
+            return decode_list(cell, data_type.elementType)
     return cell.try_cast(data_type)
 
 
 def _read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """CSV as data frame libraries export it: dotted headers for nested fields, printed lists, and 7.0 for 7.
 
-    Without a seq column, the rows of each file are numbered in their order.
+    Without a seq column, rows are numbered by the name of their file and then by their position in it.
     """
-    flat = flat_schema(schema)
-    cells = CSV.read(spark, [path], ", ".join(f"{name} string" for name in flat.names))
+    flat, file = flat_schema(schema), F.col("_metadata.file_name")
+    cells = CSV.read(spark, [path], ", ".join(f"{name} string" for name in flat.names), _file=file)
     typed = {field.name: _from_cell(F.col(field.name), field.dataType) for field in flat}
     if "seq" in typed:
-        typed["seq"] = F.coalesce(typed["seq"], F.monotonically_increasing_id())
+        files, _ = number_rows(spark.read.format("binaryFile").load(path).select(file.alias("_file")), ["_file"])
+        # One task reads a file from start to end, so its row numbers rise within the file.
+        cells = cells.withColumn("_position", F.monotonically_increasing_id() % 2**_POSITION_BITS)
+        cells = join_to_many(files, cells, "_file", ["_position"])
+        typed["seq"] = F.coalesce(typed["seq"], F.shiftleft("place", _POSITION_BITS) + F.col("_position"))
     return cells.withColumns(typed).select(nested_fields(schema))

@@ -1,27 +1,48 @@
-"""Poll files, whose time of polling is recorded only in their name."""
+"""CSV poll files, whose time of polling is recorded only in their name, and whose columns vary from file to file."""
 
-import re
-from posixpath import basename
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.functions.dates import from_utc_stamp
 from ludolake.functions.text import quoted
-from ludolake.operators.shape import Schema
-from ludolake.sources.filesystem import matching_paths
-from ludolake.sources.formats import CSV
+from ludolake.operators.delimited import parse_files
+from ludolake.operators.shape import Schema, as_struct
+from ludolake.sources.formats import FileFormat
 
+POLL_PREFIX = "streams"
 POLL_STAMP = "MMddyyyyHHmmss"
 
+_WHOLE_FILES = FileFormat("text", {"wholetext": True, "recursiveFileLookup": True})
+_CONTENT = "content string"
+_STAMP_DIGITS = f"([0-9]{{{len(POLL_STAMP)}}})"
 
-def read_polls(spark: SparkSession, folder: str, prefix: str, schema: Schema, stamp: str = POLL_STAMP) -> DataFrame:
-    """Stack, by column name, the CSV files and folders that are named `prefix` plus a UTC time.
 
-    That time becomes the column snapshot_ts. `stamp` is its pattern, with one letter per digit.
-    """
-    name = rf"{quoted(prefix)}[_=-]?([0-9]{{{len(stamp)}}})(?:\.csv(?:\.\w+)?)?"
-    paths = [path for path in matching_paths(spark, f"{folder}/{prefix}*") if re.fullmatch(name, basename(path))]
+def _records(files: DataFrame, stamp: Column, schema: Schema) -> DataFrame:
+    polls = files.withColumn("snapshot_ts", from_utc_stamp(stamp, POLL_STAMP)).where("snapshot_ts IS NOT NULL")
+    return parse_files(polls, schema, ["snapshot_ts"], missing=[""]).select(*as_struct(schema).names, "snapshot_ts")
+
+
+def _stamp_in_path(prefix: str) -> Column:
+    """A poll is a file, or a folder of files, whose name begins with the prefix and the time."""
     folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    polled = from_utc_stamp(F.regexp_extract(folder_and_file, name, 1), stamp)
-    return CSV.read(spark, paths, schema, snapshot_ts=polled)
+    return F.regexp_extract(folder_and_file, rf"(?:\A|/){quoted(prefix)}[_=-]?{_STAMP_DIGITS}", 1)
+
+
+def poll_records(files: DataFrame, schema: Schema, prefix: str = POLL_PREFIX) -> DataFrame:
+    """The records of those `(file_name, content)` rows whose name begins with the prefix and a valid UTC time.
+
+    That time becomes the column snapshot_ts. Only empty and unfit cells are null.
+    """
+    return _records(files, F.regexp_extract("file_name", rf"\A{quoted(prefix)}{_STAMP_DIGITS}", 1), schema)
+
+
+def read_polls(spark: SparkSession, folder: str, prefix: str, schema: Schema) -> DataFrame:
+    """Like `poll_records`, for the files in a folder. They may be compressed, and other files are not opened."""
+    return _records(_WHOLE_FILES.read(spark, [folder], _CONTENT), _stamp_in_path(prefix), schema)
+
+
+def read_arriving_polls(
+    spark: SparkSession, folder: str, prefix: str, schema: Schema, files_per_batch: int
+) -> DataFrame:
+    """The rows of `read_polls` as a stream of bounded batches."""
+    return _records(_WHOLE_FILES.read_stream(spark, folder, _CONTENT, files_per_batch), _stamp_in_path(prefix), schema)

@@ -11,13 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ludolake.operators.dedupe import keep_best
 from ludolake.operators.shape import conform, union_all
-from ludolake.operators.skew import lookup
+from ludolake.operators.skew import broadcast_if_small, lookup
 from ludolake.plans.streams import clean_streams
 from ludolake.runtime import checkpointed, session_settings, shuffle_partitions
 from ludolake.sources.formats import PARQUET
-from ludolake.sources.inputs import SCHEMAS
 from ludolake.sources.zone import Zone
-from ludolake.streaming.append import FILES_PER_BATCH
+from ludolake.streaming.append import FILES_PER_BATCH, arriving_observations
 
 TOTALS = """
     app_id bigint, title string, user_name string, language string, viewer_count bigint, observations bigint,
@@ -29,6 +28,9 @@ BATCHES_PER_FULL_COPY = 24
 _DATASET = "totals"
 _FULL_COPY = "-full"
 
+# A stateful stream has no adaptive execution, so each title is matched in this many slices.
+_SALTS = 16
+
 # Keys never expire, so the state lives on disk, and only its changes are uploaded with each batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
@@ -57,11 +59,13 @@ def update_audience(
     files_per_batch: int = FILES_PER_BATCH,
     batches_per_full_copy: int = BATCHES_PER_FULL_COPY,
     state_partitions: int | None = None,
+    form: str = "rows",
 ) -> StreamingQuery:
-    """Add the poll files that are new in `arrivals` to the totals in `target`, then stop.
+    """Add the `arriving_observations` that are new in `arrivals` to the totals in `target`, then stop.
 
-    `games` is a stored game master. Observations of other games, or without a viewer count, are left out.
-    The first run fixes `state_partitions` for good; by default they are the session's shuffle partitions.
+    `games` is a stored game master. Observations of other games, or without a viewer count, are left out before
+    they reach the state. The first run fixes `state_partitions` for good; by default they are the session's
+    shuffle partitions.
     """
     zone, titles = Zone(spark, target), games.select("app_id", "title")
 
@@ -73,9 +77,13 @@ def update_audience(
             totals, label = _newest(union_all(_stored_parts(zone), totals)), label + _FULL_COPY
         zone.replace_parts(_DATASET, totals, F.lit(label))
 
-    observations = clean_streams(PARQUET.read_stream(spark, arrivals, SCHEMAS["stream_polls"], files_per_batch))
+    observations = clean_streams(arriving_observations(spark, arrivals, form, files_per_batch))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
+    known = broadcast_if_small(games.select(F.col("title").alias("game_name"), salts))
     running = (
         observations.dropna(subset=["game_name", "viewer_count"])
+        .withColumn("salt", F.pmod(F.hash("id"), F.lit(_SALTS)))
+        .join(known, ["game_name", "salt"], "semi")
         .groupBy(F.col("game_name").alias("title"), "user_name", "language")
         .agg(
             F.sum("viewer_count").alias("viewer_count"),

@@ -4,6 +4,7 @@ import math
 import re
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from ludolake.functions import companies, dates, distributions, estimates, flags, html, lists, numbers, payloads, text
+from ludolake.functions.literals import decode_cell
 from tests.brute_statistics import NORMAL, student_p_value
 from tests.odd_market import NBSP
 
@@ -106,12 +108,32 @@ def test_comma_lists_keep_empty_pieces(check):
 def test_list_texts(check):
     check(lists.decode_number_list, {" [ 1,02 ] ": [1, 2], "[]": [], "[1,]": None, "[-1]": None, f"[{10**18}]": None})
     check(lists.decode_text_list, {"""['a"', "b', 'c", '']""": ['a"', "b', 'c", ""], "[a]": None, "['a' 'b']": None})
-    check(lambda value: lists.decode_literal(value, "array<struct<description: string>>")["description"], {
+    check(lambda value: decode_cell(value, DataType.fromDDL("array<struct<description: string>>"))["description"], {
         "[{'id': 2, 'description': 'Solo'}, {'description': 'a\\xa0b'}]": ["Solo", f"a{NBSP}b"],
         "[]": [],
     })
 
 
+@pytest.mark.parametrize("declared, examples", [
+    ("int", {"-7": -7, "7.0": 7, "7.5": None, " 7": None, "18+": None, str(2**31): None}),
+    ("double", {"1e2": 100.0, "-.5": -0.5, "1d": None, "1,000": None}),
+    ("boolean", {"True": True, "False": False, "yes": None}),
+    ("array<bigint>", {"[1, None, -2]": [1, None, -2], "[]": [], "['1']": None, f"[{2**63}]": None, "[1, 2": None}),
+    ("array<string>", {"['None', None]": ["None", None], "[1]": None, r"['\xa']": None, "['a' 'b'": None}),
+])
+def test_printed_cells_are_null_unless_they_fit(check, declared, examples):
+    check(lambda cell: decode_cell(cell, DataType.fromDDL(declared)), examples)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.lists(st.none() | st.text() | st.text("'\"\\,[]{}:x0")), min_size=30))
+def test_printed_lists_come_back_as_they_were(evaluate, lists_of_texts):
+    records = [[each and {"id": each[::-1], "description": each} or None for each in texts] for texts in lists_of_texts]
+    for declared, values in (("string", lists_of_texts), ("struct<id: string, description: string>", records)):
+        decode = partial(decode_cell, data_type=DataType.fromDDL(f"array<{declared}>"))
+        assert evaluate(decode, list(map(repr, values))) == values
+
+
 def test_numbers_from_text(check):
     check(lambda value: numbers.grouped_number(value, "bigint"), {"1,234": 1234, "2.9": 2, "many": None})
     check(numbers.whole_number, {"007": 7, "7\n": None, "+7": None, "٧": None})
@@ -179,14 +201,16 @@ def test_flags_are_never_null(check):
     ("int", {"-7": -7, '"007"': 7, "7.0": 7, "7.5": None, '"-7"': None, '" 7"': None, "true": None, str(2**31): None}),
     ("double", {"-0.25": -0.25, "1e3": 1000.0, '"3"': 3.0, '"3.5"': None, '"NaN"': None, "1e999": None, "true": None}),
     ("array<bigint>", {'[2, "1", "x"]': [2, 1, None], "[]": [], "5": None}),
-    ("array<string>", {'["", null]': ["", None], '"a"': None}),
+    ("array<string>", {'["", null]': ["", None], '"a"': None, '[{"a": 1}, true, [], 7]': [None, None, None, "7"]}),
+    ("array<struct<id: string>>", {'[{"id": 2}, {"id": true}, "x"]': [{"id": "2"}, {"id": None}, None]}),
 ])
 def test_payload_fields_are_null_unless_they_fit(check, declared, examples):
     check(lambda json: payloads.field(F.parse_json(json), "$", DataType.fromDDL(declared)), examples)
 
 
-def test_an_element_ends_at_its_own_closing_tag(check):
-    nested = "<div>" * 40 + "deep" + "</div>" * 40
+@pytest.mark.parametrize("depth", [40, 65, 1000, 20_000])
+def test_an_element_ends_at_its_own_closing_tag(check, depth):
+    nested = "<div>" * depth + "deep" + "</div>" * depth
     check(lambda page: html.find(page, element_id="x"), {
         f'<div><DIV id="x">{nested}<divide></div>after</div>': nested + "<divide>",
         '<b data-id="x">no</b><i title="id=" id="x">unclosed': "unclosed",
@@ -194,6 +218,17 @@ def test_an_element_ends_at_its_own_closing_tag(check):
     })
 
 
+@pytest.mark.parametrize("depth", [1, 65, 1000])
+def test_nothing_is_lost_after_deeply_nested_elements(check, depth):
+    nested = "<div>" * depth + "deep" + "</div>" * depth
+    page = f'<div id="x"><a>1</a>{nested}<a>2</a></div><a>outside</a>'
+    check(lambda value: html.outermost(html.find(value, element_id="x"), "a"), {page: ["<a>1</a>", "<a>2</a>"]})
+    check(lambda value: html.children(value, "div"), {f"</div>{nested}x<div>open": [nested, "<div>open"], None: None})
+    check(html.own_text, {f"a {nested} b": "a b", None: None})
+    texts = {f"{nested}<div>b": ["deep"] * depth + ["b"]}
+    check(lambda value: F.transform(html.find_all(value, "div"), html.text), texts)
+
+
 def test_large_pages_are_read_to_the_end(evaluate):
     page = '<div id="x">' + '<a href="y"><div>result</div></a>' * 50_000 + "</div>"
     assert evaluate(lambda value: F.size(html.outermost(html.find(value, element_id="x"), "a")), [page]) == [50_000]
