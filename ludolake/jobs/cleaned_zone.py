@@ -1,21 +1,26 @@
 """From raw inputs to the lake: the cleaned sources, the game master and the relations around it."""
 
-import logging
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.operators.dedupe import duplicate_groups
-from ludolake.operators.profiling import counts_side_by_side, missing_profile, row_counts
+from ludolake.operators.dedupe import count_losers, duplicate_groups
+from ludolake.operators.profiling import missing_profile, row_counts
+from ludolake.operators.shape import union_labelled
 from ludolake.plans import games, media, streams, studios, tables
 from ludolake.plans.derived import Derived
 from ludolake.runtime import checkpointed, concurrently
-from ludolake.sources.inputs import InputFolder
+from ludolake.sources.inputs import InputFolder, ReplacedInputs
 from ludolake.sources.lake import Lake, Table
 from ludolake.sources.zone import Draft
 
-log = logging.getLogger(__name__)
+
+class _StagedSource(NamedTuple):
+    draft: Draft
+    rejected: DataFrame
+    losers: DataFrame
 
 
 class LakeLoader:
@@ -27,14 +32,13 @@ class LakeLoader:
         self._concurrently = partial(concurrently, lake.spark)
 
     @classmethod
-    def between(cls, spark: SparkSession, source: str, target: str) -> "LakeLoader":
-        """A loader from the raw inputs in `source` to the lake in `target`."""
-        return cls(Derived(InputFolder(spark, source)), Lake(spark, target))
+    def between(cls, spark: SparkSession, source: str, target: str, **replaced: DataFrame) -> "LakeLoader":
+        """A loader from the raw inputs in `source`, but for the `replaced` ones, to the lake in `target`."""
+        return cls(Derived(ReplacedInputs(InputFolder(spark, source), replaced)), Lake(spark, target))
 
     def load_source(self, table: Table) -> DataFrame:
         """Load one cleaned source and keep its rejected rows with their reason."""
-        draft, _ = self._stage_source(table)
-        return draft.publish()
+        return self._stage_source(table).draft.publish()
 
     def load_game_master(self) -> DataFrame:
         """Load the game master straight from the raw inputs, without storing the cleaned sources."""
@@ -43,26 +47,25 @@ class LakeLoader:
     def load_games(self) -> DataFrame:
         """Load the five game sources, the game master, the studio dimension and the bridge.
 
-        Nothing is published before all eight tables have passed their checks. Returns per table the rows that
-        were written and, for the sources, those read, rejected and lost to an earlier duplicate.
+        All eight tables are published in one step, once they have passed their checks. Returns per table the rows
+        that were written and, for the sources, those read, rejected and lost to an earlier duplicate. Each of these
+        is counted on its own, so they add up only if no row went astray.
         """
-        staged = self._concurrently(*(partial(self._stage_source, table) for table in tables.GAME_SOURCES))
-        drafts = {table: draft for table, (draft, _) in zip(tables.GAME_SOURCES, staged)}
-        rejected = {table.name: rows for table, (_, rows) in zip(tables.GAME_SOURCES, staged)}
+        stages = (partial(self._stage_source, table) for table in tables.GAME_SOURCES)
+        staged = dict(zip(tables.GAME_SOURCES, self._concurrently(*stages)))
+        drafts = {table: source.draft for table, source in staged.items()}
         merged = games.game_master(*(drafts[table].rows for table in games.MERGED_SOURCES))
         drafts[tables.GAMES] = self.lake.stage(tables.GAMES, merged)
         drafts |= self._stage_studios(drafts[tables.LISTED_STUDIOS].rows, drafts[tables.GAMES].rows)
-        written = {table.name: draft.publish() for table, draft in drafts.items()}
-
-        read = {table.name: self.derived.raw(table) for table in tables.GAME_SOURCES}
-        counted = {"rows_read": read, "rows_rejected": rejected, "rows_written": written}
-        return counts_side_by_side(counted, "table_name").selectExpr(
-            "table_name",
-            "rows_read",
-            "rows_rejected",
-            "rows_read - rows_rejected - rows_written AS rows_duplicate",
-            "rows_written",
-        )
+        self.lake.zone.publish_together(drafts.values())
+
+        counts = {
+            "rows_read": row_counts({table.name: self.derived.raw(table) for table in staged}, "table_name"),
+            "rows_rejected": row_counts({table.name: each.rejected for table, each in staged.items()}, "table_name"),
+            "rows_duplicate": union_labelled({table.name: each.losers for table, each in staged.items()}, "table_name"),
+            "rows_written": row_counts({table.name: draft.rows for table, draft in drafts.items()}, "table_name"),
+        }
+        return union_labelled(counts, "count").groupBy("table_name").pivot("count", list(counts)).sum("row_count")
 
     def complete_studios(self) -> DataFrame:
         """Insert into the stored dimension, or at first the stored list, the studios that only games name."""
@@ -77,33 +80,32 @@ class LakeLoader:
     def load_studio_bridge(self) -> DataFrame:
         """Load the studio dimension and the bridge from games to it; return the bridge."""
         drafts = self._stage_studios(self.derived.read(tables.LISTED_STUDIOS), self._games(*studios.GAME_COLUMNS))
-        _, bridge = [draft.publish() for draft in drafts.values()]
-        return bridge
+        self.lake.zone.publish_together(drafts.values())
+        return drafts[tables.STUDIO_BRIDGE].rows
 
     def load_media(self) -> DataFrame:
-        """Load the films, the series and their relation to games; return the relation."""
+        """Load the films, the series and their relation to games in one step; return the relation."""
         flagged, movies, series = self._concurrently(
             partial(self._games, *media.GAME_COLUMNS),
-            partial(self.load_source, tables.MOVIES),
-            partial(self.load_source, tables.SERIES),
+            lambda: self._stage_source(tables.MOVIES).draft,
+            lambda: self._stage_source(tables.SERIES).draft,
         )
-        affinity = media.media_affinity(flagged, movies, series)
-        return self.lake.load(tables.MEDIA_AFFINITY, affinity, {tables.GAMES: flagged})
+        affinity = media.media_affinity(flagged, movies.rows, series.rows)
+        relation = self.lake.stage(tables.MEDIA_AFFINITY, affinity, {tables.GAMES: flagged})
+        self.lake.zone.publish_together([movies, series, relation])
+        return relation.rows
 
     def load_streams(self) -> DataFrame:
         """Load the stream observations, reporting identical rows and gaps but removing nothing."""
-        table, cleaned = tables.STREAMS, self.derived.read(tables.STREAMS)
-        stored, _ = self._concurrently(
-            partial(self.lake.load, table, cleaned),
-            lambda: self.lake.report(table, "identical", duplicate_groups(self.derived.raw(table), ["snapshot_ts"])),
-        )
-        self.lake.report(table, "missing", missing_profile({table.name: stored}).where("missing_count > 0"))
-        return stored
+        return self._stage_streams().publish()
 
     def load_streamed_games(self) -> DataFrame:
-        """Load the stream observations and their match to games; return the match."""
-        titles, observed = self._concurrently(partial(self._games, "app_id", "title"), self.load_streams)
-        return self.lake.load(tables.STREAMED_GAMES, streams.streamed_games(titles, observed), {tables.GAMES: titles})
+        """Load the stream observations and their match to games in one step; return the match."""
+        titles, observed = self._concurrently(partial(self._games, "app_id", "title"), self._stage_streams)
+        matched = streams.streamed_games(titles, observed.rows)
+        relation = self.lake.stage(tables.STREAMED_GAMES, matched, {tables.GAMES: titles})
+        self.lake.zone.publish_together([observed, relation])
+        return relation.rows
 
     def load_relations(self) -> None:
         """Load only what the warehouse reads: the game master and its relations to studios, media and streams."""
@@ -129,15 +131,23 @@ class LakeLoader:
             return self.lake.read(tables.GAMES).select(*columns)
         return checkpointed(self.derived.read(tables.GAMES).select(*columns))
 
-    def _stage_source(self, table: Table) -> tuple[Draft, DataFrame]:
-        """The source's checked draft, and its rejected rows as stored."""
-        def keep_rejected() -> DataFrame:
-            rejected = self.lake.report(table, "rejected", cleaned.screening.rejected)
-            log.info("%s leaves out %d raw rows", table.name, rejected.count())
-            return rejected
-
+    def _stage_source(self, table: Table) -> _StagedSource:
+        """The source's checked draft, its rejected rows as stored, and the count of its duplicates."""
         cleaned = self.derived.cleaned(table)
-        return tuple(self._concurrently(partial(self.lake.stage, table, cleaned.rows), keep_rejected))
+        return _StagedSource(*self._concurrently(
+            partial(self.lake.stage, table, cleaned.rows),
+            lambda: self.lake.report(table, "rejected", cleaned.screening.rejected),
+            lambda: count_losers(cleaned.screening.accepted, cleaned.keys_in_turn),
+        ))
+
+    def _stage_streams(self) -> Draft:
+        table, cleaned = tables.STREAMS, self.derived.read(tables.STREAMS)
+        draft, _ = self._concurrently(
+            partial(self.lake.stage, table, cleaned),
+            lambda: self.lake.report(table, "identical", duplicate_groups(self.derived.raw(table), ["snapshot_ts"])),
+        )
+        self.lake.report(table, "missing", missing_profile({table.name: draft.rows}).where("missing_count > 0"))
+        return draft
 
     def _stage_studios(self, listed: DataFrame, master: DataFrame) -> dict[Table, Draft]:
         dimension = self.lake.stage(tables.STUDIOS, studios.studio_dimension(listed, master))

@@ -1,10 +1,11 @@
 """From landed API responses to the flat files of the raw zone.
 
 The jobs that keep a copy of every run take `since`, a time such as '2022-12-05T00:00:00Z'. Earlier runs are then
-not read, and their published copies stay as they are.
+not read, and their published copies and reports stay as they are.
 """
 
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from ludolake.plans.media import MOVIE, SERIES
 from ludolake.runtime import checkpointed, concurrently
 from ludolake.sources.formats import CSV, JSON_LINES
 from ludolake.sources.inputs import STREAM_RECORD, InputFolder
-from ludolake.sources.polls import read_polls
-from ludolake.sources.snapshots import Snapshots
+from ludolake.sources.polls import POLL_PREFIX, poll_records, read_polls
+from ludolake.sources.snapshots import Snapshots, run_stamp
 from ludolake.sources.zone import Zone
 
 USAGE_RECORDS = Snapshots("usage_details", (JSON_LINES, CSV))
@@ -32,15 +33,25 @@ def _responses(spark: SparkSession, source: str, since: str | None = None) -> Da
     return responses.where(F.col("snapshot_ts") >= F.lit(since).cast("timestamp")) if since else responses
 
 
+def report_of(copies: Snapshots, subject: Literal["failed", "outcomes"]) -> Snapshots:
+    """The failed ids or the outcome counts that are kept for each run beside its records."""
+    return Snapshots(f"{copies.name}/{subject}", (CSV,))
+
+
 def _publish_records(zone: Zone, copies: Snapshots, answers: DataFrame) -> DataFrame:
-    answers = checkpointed(answers)
+    answers, run = checkpointed(answers), F.col("snapshot_ts")
     records = answers.where(F.col("outcome") == OK).drop("request_key", "outcome")
-    failed = answers.where(F.col("outcome") == FAILED).selectExpr("snapshot_ts", "request_key AS app_id")
+
+    def report_failures() -> None:
+        failed = answers.where(F.col("outcome") == FAILED).selectExpr("snapshot_ts", "request_key AS app_id")
+        stamps = [stamp for stamp, in answers.select(run).distinct().select(run_stamp(run)).collect()]
+        report_of(copies, "failed").keep_runs(zone, failed, run, stamps)
+
     concurrently(
         zone.spark,
-        lambda: copies.publish(zone, records, F.col("snapshot_ts")),
-        lambda: zone.replace(f"{copies.name}/failed", failed, CSV),
-        lambda: zone.replace(f"{copies.name}/outcomes", landed.count_outcomes(answers, "snapshot_ts"), CSV),
+        lambda: copies.publish(zone, records, run),
+        lambda: report_of(copies, "outcomes").keep_runs(zone, landed.count_outcomes(answers, "snapshot_ts"), run),
+        report_failures,
     )
     is_latest = (F.col("snapshot_ts") == copies.latest_run(zone)).alias("is_latest")
     response_id, snapshot_ts, *fields = records.columns
@@ -86,8 +97,7 @@ def publish_media(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     def replace_file(name: str) -> DataFrame:
         last_run = F.timestamp_micros(F.lit(last_runs.get(name)).cast("bigint"))
-        pages = landed.ok_answers(responses.where(F.col("snapshot_ts") == last_run), name)
-        return zone.replace(name, landed.media_records(pages, name), CSV)
+        return zone.replace(name, landed.media_records(responses.where(F.col("snapshot_ts") == last_run), name), CSV)
 
     written = concurrently(spark, *(partial(replace_file, name) for name in landed.MEDIA_RECORDS))
     files = dict(zip(landed.MEDIA_RECORDS, written))
@@ -111,6 +121,12 @@ def publish_streams(spark: SparkSession, source: str, target: str, since: str |
     return zone.replace(STREAM_MASTER, POLLED_STREAMS.read_runs(zone, streams.schema))
 
 
-def rebuild_stream_master(spark: SparkSession, source: str, target: str, prefix: str = "streams") -> DataFrame:
+def rebuild_stream_master(spark: SparkSession, source: str, target: str, prefix: str = POLL_PREFIX) -> DataFrame:
     """Replace the master by all CSV poll files in `source` that are named with the prefix and a poll time."""
     return Zone(spark, target).replace(STREAM_MASTER, read_polls(spark, source, prefix, STREAM_RECORD))
+
+
+def publish_poll_files(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Replace the master by the records of all poll files that have landed as rows of the input poll_files."""
+    records = poll_records(InputFolder(spark, source).read("poll_files"), STREAM_RECORD)
+    return Zone(spark, target).replace(STREAM_MASTER, records)

@@ -20,12 +20,6 @@ def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     return union_labelled({name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}, label)
 
 
-def counts_side_by_side(columns: Mapping[str, Mapping[str, DataFrame]], label: str) -> DataFrame:
-    """One row per table name, with a column of `row_counts` for each set of tables; null where a set lacks it."""
-    counts = union_labelled({column: row_counts(tables, label) for column, tables in columns.items()}, "column")
-    return counts.groupBy(label).pivot("column", list(columns)).agg(F.sum("row_count"))
-
-
 def missing_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its data_type, the row_count and the missing_count of nulls."""
     def profile(table: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ class Lake(Tables):
         """The table as last loaded."""
         return self.zone.read(table.name, table.schema)
 
+    def read_all(self, *wanted: Table) -> list[DataFrame]:
+        """Several tables. Those that a load publishes together come from one and the same load."""
+        zone = self.zone.as_of_now()
+        return concurrently(self.spark, *(partial(zone.read, table.name, table.schema) for table in wanted))
+
     def stage(self, table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame] | None = None) -> Draft:
         """Write and check the table's next version without publishing it; raise IntegrityError if it is unfit.
 

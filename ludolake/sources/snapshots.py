@@ -1,5 +1,6 @@
 """Raw datasets that keep a time-stamped copy of every run beside a copy of the latest one."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,6 +17,11 @@ from ludolake.sources.zone import Zone
 RUN_STAMP = "yyyyMMdd'T'HHmmss.SSSSSS"
 
 
+def run_stamp(run: Column) -> Column:
+    """The label under which a run is kept."""
+    return utc_stamp(run, RUN_STAMP)
+
+
 @dataclass(frozen=True)
 class Snapshots:
     """The copies of one dataset. All `formats` are written; the first is the one that is read."""
@@ -23,21 +29,22 @@ class Snapshots:
     name: str
     formats: tuple[FileFormat, ...]
 
-    def publish(self, zone: Zone, rows: DataFrame, run: Column) -> None:
+    def publish(self, zone: Zone, rows: DataFrame, run: Column, stamps: Sequence[str] = ()) -> None:
         """Keep a copy of each run in `rows`, and make the greatest run ever kept the latest copy.
 
         Publishing a run again replaces its copy, and publishing an old run late leaves the latest one.
+        The runs that `stamps` names count even if they have no rows.
         """
         def publish_format(file_format: FileFormat) -> None:
-            self._keep_runs(zone, rows, run, file_format)
+            self._keep_runs(zone, rows, run, stamps, file_format)
             latest = list(zone.parts(self._runs(file_format)).values())[-1:]
             zone.replace(self._latest(file_format), file_format.read(zone.spark, latest, rows.schema), file_format)
 
         concurrently(zone.spark, *(partial(publish_format, file_format) for file_format in self.formats))
 
-    def keep_runs(self, zone: Zone, rows: DataFrame, run: Column) -> None:
-        """Keep a copy of each run in `rows`, for a dataset that needs no latest copy."""
-        concurrently(zone.spark, *(partial(self._keep_runs, zone, rows, run, each) for each in self.formats))
+    def keep_runs(self, zone: Zone, rows: DataFrame, run: Column, stamps: Sequence[str] = ()) -> None:
+        """Keep a copy of each run in `rows` or `stamps`, for a dataset that needs no latest copy."""
+        concurrently(zone.spark, *(partial(self._keep_runs, zone, rows, run, stamps, each) for each in self.formats))
 
     def replace_latest(self, zone: Zone, rows: DataFrame) -> None:
         """Make `rows` the latest copy, for a dataset that needs no history."""
@@ -46,7 +53,11 @@ class Snapshots:
 
     def read_runs(self, zone: Zone, schema: Schema) -> DataFrame:
         """The rows of all runs."""
-        return self.formats[0].read(zone.spark, list(zone.parts(self._runs(self.formats[0])).values()), schema)
+        return zone.read_parts(self._runs(self.formats[0]), schema, self.formats[0])
+
+    def has_latest(self, zone: Zone) -> bool:
+        """Whether a latest copy was ever published."""
+        return zone.has(self._latest(self.formats[0]))
 
     def read_latest(self, zone: Zone, schema: Schema) -> DataFrame:
         """The rows of the latest copy."""
@@ -56,8 +67,10 @@ class Snapshots:
         """The time of the greatest run as a constant; null if there is no run."""
         return from_utc_stamp(F.lit(max(zone.parts(self._runs(self.formats[0])), default="")), RUN_STAMP)
 
-    def _keep_runs(self, zone: Zone, rows: DataFrame, run: Column, file_format: FileFormat) -> None:
-        zone.replace_parts(self._runs(file_format), rows, utc_stamp(run, RUN_STAMP), file_format)
+    def _keep_runs(
+        self, zone: Zone, rows: DataFrame, run: Column, stamps: Sequence[str], file_format: FileFormat
+    ) -> None:
+        zone.replace_parts(self._runs(file_format), rows, run_stamp(run), file_format, stamps)
 
     def _runs(self, file_format: FileFormat) -> str:
         return f"{self.name}/{file_format.name}/runs"

@@ -5,8 +5,14 @@ folder instead, which becomes visible when an empty marker file is added to it::
 
     <root>/<name>/v000000001-3f2a9c1e/_PUBLISHED
     <root>/<name>/v000000002-b41d07aa/              a write that is running, failed or was refused
+
+Datasets that must change together get markers that name a commit, and count only once that commit's file exists::
+
+    <root>/<name>/v000000003-77c0e1d2/_PUBLISHED-with-9f3b
+    <root>/_commits/9f3b
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from posixpath import basename, dirname
 from uuid import uuid4
@@ -18,6 +24,8 @@ from ludolake.sources.filesystem import create_marker, matching_paths
 from ludolake.sources.formats import PARQUET, FileFormat
 
 _MARKER = "_PUBLISHED"
+_WITH_COMMIT = "-with-"
+_COMMITS = "_commits"
 _PART = "part"
 
 
@@ -37,9 +45,14 @@ class Draft:
 class Zone:
     """A folder of published datasets."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, commits: frozenset[str] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._pinned_commits = commits
+
+    def as_of_now(self) -> "Zone":
+        """A view that ignores later commits, for reading datasets that were published together."""
+        return Zone(self.spark, self.root, self._commits())
 
     def draft(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> Draft:
         """Write the next version of a dataset, so that it can be checked before it is published."""
@@ -51,41 +64,71 @@ class Zone:
         """Replace a dataset in full and return it as read back."""
         return self.draft(name, rows, file_format).publish()
 
+    def publish_together(self, drafts: Iterable[Draft]) -> None:
+        """Publish all drafts in one step. If that is stopped at any point, readers see none of them."""
+        commit = uuid4().hex
+        for draft in drafts:
+            create_marker(self.spark, f"{draft.path}/{_MARKER}{_WITH_COMMIT}{commit}")
+        create_marker(self.spark, f"{self.root}/{_COMMITS}/{commit}")
+
     def has(self, name: str) -> bool:
         """Whether the dataset was ever published."""
-        return bool(self._published(name))
+        return any(self._newest_first(name))
 
     def location(self, name: str) -> str:
         """The folder of the current version."""
-        versions = self._published(name)
-        if not versions:
-            raise FileNotFoundError(f"No dataset {name} is published under {self.root}.")
-        return versions[-1]
+        for version in self._newest_first(name):
+            return version
+        raise FileNotFoundError(f"No dataset {name} is published under {self.root}.")
 
     def read(self, name: str, schema: Schema, file_format: FileFormat = PARQUET) -> DataFrame:
         """The current version of a dataset."""
         return file_format.read(self.spark, [self.location(name)], schema)
 
-    def replace_parts(self, name: str, rows: DataFrame, label: Column, file_format: FileFormat = PARQUET) -> None:
-        """Replace the parts whose labels occur in `rows`, all at once, and leave the dataset's other parts."""
+    def replace_parts(
+        self, name: str, rows: DataFrame, label: Column, file_format: FileFormat = PARQUET, labels: Sequence[str] = ()
+    ) -> None:
+        """Replace the parts whose labels occur in `rows`, all at once, and leave the dataset's other parts.
+
+        The parts that `labels` lists are replaced too, by empty ones where `rows` has nothing for them.
+        """
         path = self._next_version(name)
         file_format.write(rows.withColumn(_PART, label), path, [_PART])
+        for listed in labels:
+            create_marker(self.spark, f"{path}/{_PART}={listed}/_REPLACED")
         create_marker(self.spark, f"{path}/{_MARKER}")
 
     def parts(self, name: str) -> dict[str, str]:
         """The current folder of each part that `replace_parts` has written, in label order."""
-        published = set(self._published(name))
+        published = set(self._published(f"{self.root}/{name}/v*"))
         folders = matching_paths(self.spark, f"{self.root}/{name}/v*/{_PART}=*")
         newest = {basename(path).removeprefix(f"{_PART}="): path for path in folders if dirname(path) in published}
         return dict(sorted(newest.items()))
 
+    def read_parts(self, name: str, schema: Schema, file_format: FileFormat = PARQUET) -> DataFrame:
+        """The rows of all current `parts`."""
+        return file_format.read(self.spark, list(self.parts(name).values()), schema)
+
     def superseded(self, name: str) -> list[str]:
         """The published versions that new readers no longer use, and that may be expired."""
         in_use = set(map(dirname, self.parts(name).values()))
-        return [version for version in self._published(name)[:-1] if version not in in_use]
-
-    def _published(self, name: str) -> list[str]:
-        return [dirname(marker) for marker in matching_paths(self.spark, f"{self.root}/{name}/v*/{_MARKER}")]
+        return [version for version in self._published(f"{self.root}/{name}/v*")[:-1] if version not in in_use]
+
+    def _commits(self) -> frozenset[str]:
+        if self._pinned_commits is not None:
+            return self._pinned_commits
+        return frozenset(map(basename, matching_paths(self.spark, f"{self.root}/{_COMMITS}/*")))
+
+    def _published(self, versions: str) -> list[str]:
+        markers = matching_paths(self.spark, f"{versions}/{_MARKER}*")
+        commits = {dirname(marker): basename(marker).partition(_WITH_COMMIT)[2] for marker in markers}
+        completed = self._commits() if any(commits.values()) else ()
+        return [version for version, commit in commits.items() if not commit or commit in completed]
+
+    def _newest_first(self, name: str) -> Iterator[str]:
+        """The published versions. Only as many folders are opened as the caller asks for."""
+        for version in reversed(matching_paths(self.spark, f"{self.root}/{name}/v[0-9]*-*")):
+            yield from self._published(version)
 
     def _next_version(self, name: str) -> str:
         taken = matching_paths(self.spark, f"{self.root}/{name}/v[0-9]*-*")
