@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 from ludolake.operators.shape import union_labelled
 from ludolake.plans import tables
 from ludolake.runtime import is_single_process, scratch_folder
-from ludolake.sources.database import Database, primary_key
+from ludolake.sources.database import CONNECTIONS, Database, primary_key
 from ludolake.sources.formats import lists_as_json
 from ludolake.sources.lake import Lake, Table
 
-URL_SETTING = "spark.ludolake.jdbc.url"
+JDBC_SETTINGS = "spark.ludolake.jdbc."
+URL_SETTING = f"{JDBC_SETTINGS}url"
 
 
 def configured_database(spark: SparkSession) -> Database:
-    """The database that the session names. A session of one process that names none gets an embedded Derby."""
-    if url := spark.conf.get(URL_SETTING, None):
-        return Database(spark, url)
+    """The database that the session names. A session of one process that names none gets an embedded Derby.
+
+    Of the settings under `JDBC_SETTINGS`, `url` is the address and `connections` the number of tasks per table.
+    All others, such as `driver`, `user` and `password`, are passed on as connection properties.
+    """
+    named = {name: value for name, value in spark.conf.getAll.items() if name.startswith(JDBC_SETTINGS)}
+    properties = {name.removeprefix(JDBC_SETTINGS): value for name, value in named.items()}
+    if url := properties.pop("url", None):
+        connections = int(properties.pop("connections", CONNECTIONS))
+        return Database(spark, url, properties, connections)
     scheme, _, folder, *_ = urlsplit(scratch_folder(spark, "database"))
     if not is_single_process(spark) or scheme not in ("", "file"):
         raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach.")
