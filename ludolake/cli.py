@@ -20,17 +20,26 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "publish-studio-list": scraping.publish_studio_list,
     "publish-store-catalog": scraping.publish_store_catalog,
     "upload-flat-files": uploads.upload_flat_files,
+    "upload-deliveries": uploads.upload_deliveries,
+    "publish-poll-files": raw_zone.publish_poll_files,
     "rebuild-stream-master": raw_zone.rebuild_stream_master,
     "admit-inputs": admission.admit_inputs,
     "refresh-games": cleaned_zone.refresh_games,
     "refresh-media": cleaned_zone.refresh_media,
     "refresh-streams": cleaned_zone.refresh_streams,
     "refresh-lake": cleaned_zone.refresh_lake,
+    "clean-uploads": chain.clean_uploads,
+    "clean-admitted": chain.clean_admitted,
+    "clean-stream-master": chain.clean_stream_master,
+    "clean-ingested-details": chain.clean_ingested_details,
     "refresh-warehouse": warehouse.refresh_warehouse,
     "export-database": export.export_database,
     "catch-up-polls": catch_up.catch_up_polls,
+    "catch-up-usage": catch_up.catch_up_usage,
     "catch-up-details": catch_up.catch_up_details,
     "catch-up-audience": catch_up.catch_up_audience,
+    "deliveries-to-games": chain.deliveries_to_games,
+    "polls-to-streamed-games": chain.polls_to_streamed_games,
     "landed-to-games": chain.landed_to_games,
     "landed-to-views": chain.landed_to_views,
 }

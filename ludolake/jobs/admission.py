@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ludolake.operators.integrity import check_rules, key, max_length, not_null, unique, violating_rows
 from ludolake.operators.shape import union_labelled
 from ludolake.runtime import concurrently
-from ludolake.sources.inputs import InputFolder
+from ludolake.sources.inputs import SCHEMAS, InputFolder
 from ludolake.sources.zone import Zone
 
 # The keys and text lengths that the relational tables declare.
@@ -43,3 +43,8 @@ def admit_inputs(spark: SparkSession, source: str, target: str) -> DataFrame:
 
     concurrently(spark, *(partial(admit_or_refuse, name) for name in inputs))
     return report
+
+
+def admitted_inputs(spark: SparkSession, gate: str) -> dict[str, DataFrame]:
+    """Each gated input as it was last admitted. Raises FileNotFoundError if one never was."""
+    return {name: Zone(spark, gate).read(f"admitted/{name}", SCHEMAS[name]) for name in INPUT_RULES}

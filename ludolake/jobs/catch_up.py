@@ -1,4 +1,7 @@
-"""The streaming jobs as scheduled runs: each takes in what has arrived since its last run and returns its table."""
+"""The streaming jobs as scheduled runs: each takes in what has arrived since its last run and returns its table.
+
+Polls arrive in the `form` csv, as the poller writes them; landed, as Parquet rows of such files; or rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +12,18 @@ from ludolake.sources.zone import Zone
 from ludolake.streaming import append, audience
 
 
-def catch_up_polls(spark: SparkSession, arrivals: str, target: str) -> DataFrame:
+def catch_up_polls(spark: SparkSession, arrivals: str, target: str, form: str = "rows") -> DataFrame:
     """Add new poll files to the stream master, each row exactly once."""
-    append.accumulate_polls(spark, arrivals, target).awaitTermination()
+    append.accumulate_polls(spark, arrivals, target, form=form).awaitTermination()
     return append.read_accumulated_polls(spark, target)
 
 
+def catch_up_usage(spark: SparkSession, arrivals: str, target: str) -> DataFrame:
+    """Add new usage API responses as whole records with their tag votes."""
+    append.ingest_usage(spark, arrivals, target).awaitTermination()
+    return append.read_ingested_usage(spark, target)
+
+
 def catch_up_details(spark: SparkSession, arrivals: str, target: str, raw_zone: str) -> DataFrame:
     """Add new store API responses, with failures as stubs named from the raw zone's usage index."""
     index = Zone(spark, raw_zone).read("usage_index", "snapshot_ts timestamp, app_id bigint, name string", CSV)
@@ -23,7 +32,8 @@ def catch_up_details(spark: SparkSession, arrivals: str, target: str, raw_zone:
     return append.read_ingested_details(spark, target)
 
 
-def catch_up_audience(spark: SparkSession, arrivals: str, target: str, lake: str) -> DataFrame:
+def catch_up_audience(spark: SparkSession, arrivals: str, target: str, lake: str, form: str = "rows") -> DataFrame:
     """Add new poll files to the viewer totals of the lake's games."""
-    audience.update_audience(spark, arrivals, target, Lake(spark, lake).read(tables.GAMES)).awaitTermination()
+    games = Lake(spark, lake).read(tables.GAMES)
+    audience.update_audience(spark, arrivals, target, games, form=form).awaitTermination()
     return audience.read_audience(spark, target)

@@ -1,4 +1,4 @@
-"""The whole way in one run: landed responses and pages, the raw zone, the lake and the warehouse."""
+"""Connecting the stages: what has landed, the raw zone, the lake and the warehouse."""
 
 from collections.abc import Callable
 from functools import partial
@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.functions.payloads import flat_schema, nested_fields
-from ludolake.jobs import raw_zone, scraping
+from ludolake.jobs import raw_zone, scraping, uploads
+from ludolake.jobs.admission import admitted_inputs
 from ludolake.jobs.cleaned_zone import LakeLoader
 from ludolake.jobs.warehouse import refresh_warehouse
 from ludolake.operators.dedupe import keep_best
 from ludolake.operators.shape import as_struct, conform, union_all, union_labelled
-from ludolake.plans import landed, scraped
+from ludolake.plans import landed, scraped, tables
 from ludolake.plans.derived import Derived
 from ludolake.plans.media import MOVIE, SERIES
 from ludolake.runtime import concurrently
@@ -20,10 +21,12 @@ from ludolake.sources.formats import CSV, TSV, lists_as_json
 from ludolake.sources.inputs import DETAILS_RECORD, SCHEMAS, USAGE_RECORD, InputFolder
 from ludolake.sources.lake import Lake
 from ludolake.sources.zone import Zone
+from ludolake.streaming import append
 
 _GAME_JOBS = (raw_zone.publish_usage, raw_zone.publish_details, scraping.publish_store_catalog)
 _OTHER_JOBS = (scraping.publish_studio_list, raw_zone.publish_media, raw_zone.publish_streams)
 
+_STORE_ANSWER = f"response_id bigint, {DETAILS_RECORD}"
 _ONLY_FLAT_FILES = ("player_counts", "fix_rules")
 _DEDUPLICATED = ("usage_stats", "store_details", "store_scrape", "studio_rows")
 
@@ -47,9 +50,8 @@ class RawZoneInputs:
                 records = raw_zone.USAGE_RECORDS.read_latest(zone, f"response_id bigint, {USAGE_RECORD}")
                 return records.withColumnRenamed("response_id", "seq")
             case "store_details":
-                nested = as_struct(f"response_id bigint, {DETAILS_RECORD}")
-                records = raw_zone.STORE_RECORDS.read_latest(zone, flat_schema(nested))
-                return records.select(nested_fields(nested)).withColumnRenamed("response_id", "seq")
+                records = raw_zone.STORE_RECORDS.read_latest(zone, flat_schema(as_struct(_STORE_ANSWER)))
+                return _as_store_details(records)
             case "store_scrape":
                 return _in_order(zone.read(scraping.STORE_CATALOG, scraped.STORE_CATALOG, TSV), "page_id", "pos")
             case "studio_rows":
@@ -61,7 +63,7 @@ class RawZoneInputs:
                 lists = {medium: self._media_file(f"{medium}_genres") for medium in (MOVIE, SERIES)}
                 return keep_best(union_labelled(lists, "medium").dropna(), ["medium", "id"], "name")
             case "stream_polls":
-                return lists_as_json(zone.read(raw_zone.STREAM_MASTER, landed.POLLED_STREAM))
+                return _stream_master(zone)
         return self.flat_files.read(name)
 
     def _media_file(self, name: str) -> DataFrame:
@@ -88,6 +90,17 @@ class AllInputs(RawZoneInputs):
         return union_all(newer, older)
 
 
+def _as_store_details(flat_records: DataFrame) -> DataFrame:
+    return flat_records.select(nested_fields(as_struct(_STORE_ANSWER))).withColumnRenamed("response_id", "seq")
+
+
+def _stream_master(zone: Zone) -> DataFrame:
+    """The tags are a list in a master that was built from responses, and text in one built from poll files."""
+    stored = dict(zone.spark.read.parquet(zone.location(raw_zone.STREAM_MASTER)).dtypes)
+    declared = SCHEMAS["stream_polls"] if stored["tag_ids"] == "string" else landed.POLLED_STREAM
+    return lists_as_json(zone.read(raw_zone.STREAM_MASTER, declared))
+
+
 def _in_order(rows: DataFrame, *order: str) -> DataFrame:
     return rows.withColumn("seq", F.struct(*order)).drop(*order)
 
@@ -111,3 +124,50 @@ def landed_to_views(spark: SparkSession, source: str, target: str) -> DataFrame:
     raw = _fill_raw_zone(spark, source, f"{target}/raw", *_GAME_JOBS, *_OTHER_JOBS)
     LakeLoader(Derived(AllInputs(raw, InputFolder(spark, source))), Lake(spark, f"{target}/lake")).load_everything()
     return refresh_warehouse(spark, f"{target}/lake", f"{target}/warehouse")
+
+
+def clean_uploads(spark: SparkSession, source: str, raw: str, target: str) -> DataFrame:
+    """Replace the lake's eight game and studio tables from the latest copies that were uploaded to `raw`.
+
+    `source` supplies the corrections, and any input that was never uploaded.
+    """
+    return LakeLoader.between(spark, source, target, **uploads.uploaded_inputs(Zone(spark, raw))).load_games()
+
+
+def deliveries_to_games(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Upload the delivered game files to target/raw, and clean their latest copies into target/lake."""
+    uploads.upload_deliveries(spark, source, f"{target}/raw")
+    return clean_uploads(spark, source, f"{target}/raw", f"{target}/lake")
+
+
+def clean_admitted(spark: SparkSession, source: str, gate: str, target: str) -> DataFrame:
+    """Replace every table of the lake from the inputs that were last admitted to `gate`.
+
+    `source` supplies only the inputs that the gate has no rules for.
+    """
+    return LakeLoader.between(spark, source, target, **admitted_inputs(spark, gate)).load_everything()
+
+
+def clean_stream_master(spark: SparkSession, source: str, master: str, target: str) -> DataFrame:
+    """Replace the lake's stream observations and their match to games from a stored stream master.
+
+    `master` is a raw zone in which it was rebuilt, or the folder in which it is accumulated.
+    """
+    zone = Zone(spark, master)
+    polls = _stream_master(zone) if zone.has(raw_zone.STREAM_MASTER) else append.read_accumulated_polls(spark, master)
+    return LakeLoader.between(spark, source, target, stream_polls=polls).load_streamed_games()
+
+
+def polls_to_streamed_games(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Build the stream master in target/raw from the landed poll files, and clean it into target/lake."""
+    raw_zone.publish_poll_files(spark, source, f"{target}/raw")
+    return clean_stream_master(spark, source, f"{target}/raw", f"{target}/lake")
+
+
+def clean_ingested_details(spark: SparkSession, source: str, ingested: str, target: str) -> DataFrame:
+    """Replace the lake's game details from the ingested store records, where a game's earliest one wins.
+
+    `source` supplies the corrections.
+    """
+    records = _as_store_details(append.read_ingested_details(spark, ingested))
+    return LakeLoader.between(spark, source, target, store_details=records).load_source(tables.GAME_DETAILS)

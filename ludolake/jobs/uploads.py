@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ludolake.operators.profiling import describe_texts
+from ludolake.functions.payloads import flat_schema, nested_fields
+from ludolake.operators.profiling import describe_texts, row_counts
 from ludolake.operators.repair import nullify
-from ludolake.operators.shape import columns_of_type
+from ludolake.operators.shape import as_struct, columns_of_type
+from ludolake.plans.deliveries import FILE_ORDER, SEPARATORS, delivered_records
 from ludolake.runtime import concurrently
 from ludolake.sources.formats import CSV, TSV, Delimited
-from ludolake.sources.inputs import SCHEMAS
-from ludolake.sources.snapshots import Snapshots
+from ludolake.sources.inputs import SCHEMAS, InputFolder
+from ludolake.sources.snapshots import Snapshots, run_stamp
 from ludolake.sources.zone import Zone
 
 
@@ -36,6 +38,10 @@ FLAT_FILES = (
 )
 
 
+def _copies_of(name: str) -> Snapshots:
+    return Snapshots(name, (CSV,))
+
+
 def _receipt(copies: Mapping[str, DataFrame]) -> DataFrame:
     texts = [f"{name}.{column}" for name, copy in copies.items() for column in columns_of_type(copy, StringType)]
     is_text = F.concat_ws(".", "source", "column_name").isin(texts)
@@ -59,7 +65,7 @@ def upload_flat_files(spark: SparkSession, source: str, target: str, uploaded_at
 
     def publish(file: FlatFile) -> DataFrame:
         delivered = file.file_format.read(spark, [f"{source}/{file.file_name}"], SCHEMAS[file.table])
-        rows, copies = nullify(delivered, keep_infinite=True), Snapshots(file.table, (CSV,))
+        rows, copies = nullify(delivered, keep_infinite=True), _copies_of(file.table)
         if file.keeps_history:
             copies.publish(zone, rows, upload)
         else:
@@ -68,3 +74,35 @@ def upload_flat_files(spark: SparkSession, source: str, target: str, uploaded_at
 
     latest = concurrently(spark, *(partial(publish, file) for file in FLAT_FILES))
     return _receipt({file.table: copy for file, copy in zip(FLAT_FILES, latest)})
+
+
+def upload_deliveries(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Publish the files that have landed as rows of the input game_files: a copy per delivery, and a latest copy.
+
+    An input's latest copy is its delivery with the greatest exported_at ever uploaded, whatever the order of the
+    uploads, and is empty if there is none. Returns the row count of each latest copy.
+    """
+    zone, files, delivery = Zone(spark, target), InputFolder(spark, source).read("game_files"), F.col("exported_at")
+    known = files.where(F.col("source").isin(*SEPARATORS))
+    deliveries = known.select("source", run_stamp(delivery)).distinct().collect()
+
+    def publish(name: str) -> DataFrame:
+        stamps = [stamp for delivered, stamp in deliveries if delivered == name]
+        _copies_of(name).publish(zone, delivered_records(files, name), delivery, stamps)
+        return read_uploaded(zone, name)
+
+    latest = concurrently(spark, *(partial(publish, name) for name in SEPARATORS))
+    return row_counts(dict(zip(SEPARATORS, latest)), "table_name")
+
+
+def read_uploaded(zone: Zone, name: str) -> DataFrame:
+    """The latest uploaded copy of a raw input. Rows without a seq are ordered by file and by position in it."""
+    nested = as_struct(f"{SCHEMAS[name]}, {FILE_ORDER}")
+    order = as_struct(FILE_ORDER).names
+    rows = _copies_of(name).read_latest(zone, flat_schema(nested)).select(nested_fields(nested))
+    return rows.withColumn("seq", F.struct("seq", *order)).drop(*order)
+
+
+def uploaded_inputs(zone: Zone) -> dict[str, DataFrame]:
+    """The latest copy of each raw input that was ever uploaded to the zone."""
+    return {name: read_uploaded(zone, name) for name in SEPARATORS if _copies_of(name).has_latest(zone)}

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.jobs import chain
 from ludolake.jobs.cleaned_zone import LakeLoader, refresh_games, refresh_media, refresh_streams
-from ludolake.plans import tables
-from ludolake.plans.games import with_pointers
+from ludolake.plans import games, streams, studios, tables
+from ludolake.plans.derived import read_tables
 from ludolake.runtime import concurrently, scratch_folder
+from ludolake.sources.lake import Lake
 
 
 def _loader(spark: SparkSession, folder: str) -> LakeLoader:
@@ -43,6 +44,11 @@ def game_master(spark: SparkSession, folder: str) -> DataFrame:
     return _loader(spark, folder).load_game_master()
 
 
+def known_games(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct games of all four sources: where ids and titles disagree, and which games the master lacks."""
+    return games.known_games(*read_tables(spark, folder, *games.MERGED_SOURCES))
+
+
 def studio_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The listed studios, completed by those that only games name."""
     return _loader(spark, folder).complete_studios()
@@ -67,6 +73,14 @@ def landed_to_game_master(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def uploaded_to_cleaned_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The game master that results from the latest delivered files, with each game's studios."""
+    target = scratch_folder(spark, "chain")
+    chain.deliveries_to_games(spark, folder, target)
+    loaded = Lake(spark, f"{target}/lake").read_all(tables.GAMES, tables.STUDIO_BRIDGE, tables.STUDIOS)
+    return studios.with_first_studio(*loaded)
+
+
 def clean_movies(spark: SparkSession, folder: str) -> DataFrame:
     """The films that have a genre, with two genre names, flags and the release month."""
     return _loader(spark, folder).load_source(tables.MOVIES)
@@ -85,8 +99,8 @@ def media_affinity(spark: SparkSession, folder: str) -> DataFrame:
 def game_pointers(spark: SparkSession, folder: str) -> DataFrame:
     """For each game, the one bridge row and the one media row that stand for it."""
     loader = _loader(spark, folder)
-    games = loader.load_game_master().select("app_id", "title")
-    return with_pointers(games, *concurrently(spark, loader.load_studio_bridge, loader.load_media))
+    titles = loader.load_game_master().select("app_id", "title")
+    return games.with_pointers(titles, *concurrently(spark, loader.load_studio_bridge, loader.load_media))
 
 
 def clean_streams(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +111,10 @@ def clean_streams(spark: SparkSession, folder: str) -> DataFrame:
 def streamed_games(spark: SparkSession, folder: str) -> DataFrame:
     """Every stream observation whose game name is the title of a known game."""
     return refresh_streams(spark, folder, scratch_folder(spark, "lake"))
+
+
+def polls_to_cleaned_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Every observation in the landed poll files, cleaned from the stored master, with the app_id of its game."""
+    target = scratch_folder(spark, "chain")
+    chain.polls_to_streamed_games(spark, folder, target)
+    return streams.with_app_ids(*Lake(spark, f"{target}/lake").read_all(tables.STREAMS, tables.STREAMED_GAMES))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.jobs import raw_zone, scraping
-from ludolake.plans import landed, scraped, streams
+from ludolake.plans import deliveries, landed, scraped, streams
 from ludolake.runtime import scratch_folder
 from ludolake.sources.inputs import InputFolder
 
@@ -71,3 +71,16 @@ def scrape_studio_list(spark: SparkSession, folder: str) -> DataFrame:
 def scrape_store_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The store's listed games with their page facts and outside revenue, as published to the raw zone."""
     return scraping.publish_store_catalog(spark, folder, scratch_folder(spark, "raw"))
+
+
+def merge_studio_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """A newly scraped studio list set against the flat one: which lines are in both, and which in only one."""
+    inputs = InputFolder(spark, folder)
+    newly_scraped = scraped.studio_list(scraped.studio_table_rows(inputs.read("studio_pages")))
+    return scraped.merge_studio_lists(newly_scraped, inputs.read("studio_rows"))
+
+
+def read_details_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed records of every exported store API file, each with its file and its position there."""
+    records = deliveries.delivered_records(InputFolder(spark, folder).read("game_files"), "store_details")
+    return records.drop("exported_at", "file_name")

@@ -7,7 +7,9 @@ from pathlib import Path
 import duckdb
 import pyarrow
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from ludolake.operators.shape import as_struct
 from ludolake.queries.statements import definitions, with_prerequisites
 from ludolake.sources.inputs import SCHEMAS
 
@@ -28,8 +30,10 @@ class Stated:
             self.database.execute(f"CREATE TABLE IF NOT EXISTS {step} AS\n{self.defined[step]}")
         return self.database.sql(f"FROM {name}").to_arrow_table()
 
-    def replace_input(self, name: str, rows: pyarrow.Table, keep_old_rows: bool = False) -> None:
+    def replace_input(self, name: str, rows: pyarrow.Table | list[dict], keep_old_rows: bool = False) -> None:
         """Put other rows in place of an input, or beside its own."""
+        if isinstance(rows, list):
+            rows = pyarrow.Table.from_pylist(rows, to_arrow_schema(as_struct(SCHEMAS[name])))
         self.database.register("replacement", rows)
         old_rows = f"FROM {name} UNION ALL BY NAME" if keep_old_rows else ""
         self.database.execute(f"CREATE OR REPLACE TABLE {name} AS {old_rows} FROM replacement")

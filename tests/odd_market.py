@@ -331,7 +331,59 @@ PAGES = numbered("page_id", *({**page, "fetched_at": LATE} for page in _rows(
     ("indie", "studios/3", '<table class="navbox"><tr><th>Developer</th></tr><tr><td>Menu</td></tr></table>'),
 )))
 
+_STUDIO_LINE = "<tr><td>Oak</td><td>Later</td><td>South</td><td>2000</td><td>NA</td></tr>"
+
+STUDIO_PAGES = [
+    *PAGES,
+    {"page_id": 1, "kind": "commercial", "url": "again/1", "fetched_at": LAST, "html": """<table class="wikitable">
+        <tr><th>Developer</th><th>City</th><th>Country</th><th>Founded</th><th>Notes</th></tr>""" + _STUDIO_LINE * 2},
+    {"page_id": 2, "kind": "commercial", "url": "again/2", "fetched_at": LAST,
+     "html": '<table class="wikitable"><tr><th>Developer</th></tr><tr><td>NaN</td></tr></table>'},
+]
+
+_DETAILS_EXPORT = "\n".join([
+    "",
+    ",name,steam_appid,developers,dlc,genres,price_overview.initial,is_free,required_age,platforms.windows",
+    r"""0,Moon,1.0,"['Oak, Ltd.', ""Elm's\xa0Shed"", None, 'a\\b\'\U0001f600']","[11, None]",[],999.0,True,18+,True""",
+    """1,"Two\r\n""lines""\\",2,"['cut",[1.5],"""
+    """"[{'id': 2, 'x': 'id', 'description': ""'id': 'no'}""}, {}]",9.5,true,3000000000""",
+    "",
+    '2,"NA",3,[1],[\'1\'],[\'a\'],NaN,False,0,True,surplus',
+    "3, Short ,4",
+])
+
+GAME_FILES = numbered("file_id", *_rows(
+    "source exported_at file_name content",
+    ("usage_stats", LATE, "b.csv", "appid,name,developer\n" + "1,Second,Ash\n" * 50 + "2,Star,\n"),
+    ("usage_stats", LATE, "a.csv", 'name,appid,developer,initialprice\r\nMoon,1.0,"Oak, Ash",1999\r\n'),
+    ("usage_stats", LATE, "a.csv", "appid,name\n1,Third"),
+    ("usage_stats", EARLY, "0.csv", "appid,name\n1,Old\n9,Gone"),
+    ("store_details", LATE, "a.csv", _DETAILS_EXPORT),
+    ("store_details", LATE, "b.csv", "name,steam_appid\n"),
+    ("store_details", LATE, "c.csv", ""),
+    ("store_scrape", EARLY, "a.tsv", '"link"\t"title"\t"tot_ratings"\n"x/app/1/"\t"Moon,\tagain"\t1e2\nNA\tNA\tNA\n'),
+    ("studio_rows", LATE, "a.csv", '"developer_name","city","developer_type"\n"Ash Ltd",NA,"indie"\n'),
+    ("player_counts", EARLY, "a.csv", 'title,players_estimate,steam_app_id\r\n"Moon,""1,234"",1",,\r\n'),
+    ("player_counts", LATE, "a.csv", None),
+    ("other", LAST, "a.csv", "appid,name\n7,Stray"),
+))
+
+POLL_FILES = numbered("file_id", *_rows(
+    "file_name content",
+    ("streams12062022040000-0.csv", ',id,game_name,viewer_count,is_mature,title\n0,1,Moon,12.0,True," a\\""\nb"\n'),
+    ("streams12062022040000-0.csv", "title,game_name,id,language\r\n" + "NA,Moon,2,en\r\n\r\n" * 2 + '"",moon,3'),
+    ("streams120520220400009", "id,game_name\n4,"),
+    ("streams12072022040000.csv", None),
+    ("streams12072022040000.csv", "id\n"),
+    ("streams13322022000000.csv", "id\n9"),
+    ("streams_12062022040000.csv", "id\n9"),
+    ("topgames12062022040000.csv", "id\n9"),
+))
+
 INPUTS = {
+    "studio_pages": STUDIO_PAGES,
+    "game_files": GAME_FILES,
+    "poll_files": POLL_FILES,
     "api_responses": RESPONSES,
     "scraped_pages": PAGES,
     "studio_rows": STUDIOS,

@@ -1,17 +1,24 @@
 """What the batch jobs leave behind, and that running them again or after a failure is safe."""
 
+import csv
+import io
+import logging
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from ludolake import cli
-from ludolake.jobs import admission, raw_zone, scraping, uploads
+from ludolake.jobs import admission, chain, raw_zone, scraping, uploads
 from ludolake.jobs.cleaned_zone import LakeLoader, refresh_games, refresh_lake
 from ludolake.jobs.warehouse import refresh_warehouse
 from ludolake.operators.integrity import IntegrityError
 from ludolake.plans import game_sources, studios, tables
 from ludolake.plans.corrections import load_corrections
+from ludolake.plans.games import with_pointers
 from ludolake.plans.views import VIEWS
 from ludolake.queries import all_queries
+from ludolake.sources import zone as zones
 from ludolake.sources.formats import CSV
 from ludolake.sources.inputs import SCHEMAS, InputFolder
 from ludolake.sources.lake import Lake
@@ -22,6 +29,7 @@ from tests.expected import Stated, as_rows, assert_same_rows
 from tests.odd_market import EARLY, LATE
 
 QUERIES = all_queries()
+FAILED_IDS, OUTCOMES = (raw_zone.report_of(raw_zone.USAGE_RECORDS, subject) for subject in ("failed", "outcomes"))
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +59,8 @@ def test_usage_job_reports_failures_and_can_be_repeated(spark, odd_folder, state
     assert_same_rows(published, stated.rows("usage_raw_zone"))
     zone, latest = Zone(spark, target), published.where("is_latest").drop("is_latest")
     assert_same_rows(Snapshots("usage_details", (CSV,)).read_latest(zone, latest.schema), latest)
-    assert values(zone.read("usage_details/failed", "app_id string", CSV)) == ["3", "4"]
-    assert values(zone.read("usage_details/outcomes", "failed bigint", CSV)) == [0, 0, 2]
+    assert values(FAILED_IDS.read_runs(zone, "app_id string")) == ["3", "4"]
+    assert values(OUTCOMES.read_runs(zone, "failed bigint")) == [0, 0, 2]
 
 
 def test_an_old_run_that_arrives_late_leaves_the_latest_copy(spark, odd_folder, tmp_path, target):
@@ -68,6 +76,34 @@ def test_publishing_can_start_from_a_run(spark, odd_folder, target):
     assert values(raw_zone.publish_usage(spark, odd_folder, target, since=LATE.isoformat()).select("appid")) == [1]
 
 
+def test_publishing_from_a_run_keeps_the_reports_of_earlier_runs(spark, tmp_path, target):
+    def publish(*answers: tuple, since: str | None = None) -> tuple[list, list]:
+        responses = [
+            {"source": "usage_details", "request_key": key, "payload": payload, "snapshot_ts": run}
+            for key, payload, run in answers
+        ]
+        folder = odd_market.write(tmp_path, {"api_responses": odd_market.numbered("response_id", *responses)})
+        raw_zone.publish_usage(spark, folder, target, since)
+        zone = Zone(spark, target)
+        return values(FAILED_IDS.read_runs(zone, "app_id string")), values(OUTCOMES.read_runs(zone, "failed bigint"))
+
+    failures = ("1", "{}", EARLY), ("2", "{}", LATE)
+    assert publish(*failures) == publish(*failures, since=LATE.isoformat()) == (["1", "2"], [1, 1])
+    assert publish(*failures, ("2", '{"name": "Retried"}', LATE), since=LATE.isoformat()) == (["1"], [0, 1])
+
+
+def test_the_usage_index_and_the_merged_studio_list_are_stored_in_order(spark, data_dir, target):
+    def stored_column(name: str, column: str) -> list[str]:
+        files = sorted(Path(Zone(spark, target).location(name).removeprefix("file:")).glob("part-*"))
+        return [row[column] for file in files for row in csv.DictReader(io.StringIO(file.read_text())) if row[column]]
+
+    raw_zone.publish_app_lists(spark, str(data_dir / "sf0.01"), target)
+    scraping.publish_studio_list(spark, str(data_dir / "sf0.01"), target)
+    ids, names = stored_column("usage_index", "app_id"), stored_column(scraping.MERGED_STUDIO_LIST, "developer_name")
+    assert ids and ids == sorted(ids, key=int)
+    assert names and names == sorted(names)
+
+
 def test_stream_job_keeps_rankings_out_of_the_master_and_can_be_repeated(spark, odd_folder, stated, target):
     raw_zone.publish_streams(spark, odd_folder, target)
     assert_same_rows(raw_zone.publish_streams(spark, odd_folder, target), stated.rows("stream_raw_zone"))
@@ -109,6 +145,39 @@ def test_uploads_change_only_missing_marks_and_keep_earlier_copies(spark, tmp_pa
     assert values(Snapshots("studio_rows", (CSV,)).read_runs(zone, "developer_name string")) == ["Oak", "Oak"]
 
 
+def test_an_older_delivery_that_is_uploaded_last_changes_no_latest_copy(spark, odd_folder, tmp_path, target):
+    older = [file for file in odd_market.GAME_FILES if file["exported_at"] == EARLY]
+    first = dict(uploads.upload_deliveries(spark, odd_folder, target).collect())
+    again = dict(uploads.upload_deliveries(spark, odd_market.write(tmp_path, {"game_files": older}), target).collect())
+    assert again == first
+    assert first == {"usage_stats": 53, "store_details": 4, "store_scrape": 2, "studio_rows": 1, "player_counts": 0}
+    assert Snapshots("usage_stats", (CSV,)).read_runs(Zone(spark, target), "name string").count() == 55
+
+
+def test_cleaning_reads_what_the_flat_file_upload_published(spark, odd_folder, tmp_path, target):
+    (tmp_path / "store_scrape.tsv").write_text("seq\tlink\ttitle\n2\t/app/77/\tLater\n1\t/app/77/\tUploaded\n")
+    (tmp_path / "studio_rows.csv").write_text("seq,developer_name\n1,Oak\n")
+    (tmp_path / "player_counts.csv").write_text("seq,title\n", encoding="utf-16")
+    uploads.upload_flat_files(spark, str(tmp_path), f"{target}/raw")
+    chain.clean_uploads(spark, odd_folder, f"{target}/raw", target)
+    games = dict(Lake(spark, target).read(tables.GAMES).select("app_id", "title").collect())
+    assert (games[77], games[1], games.get(20)) == ("Uploaded", "Moon", None)
+
+
+def test_cleaning_reads_what_the_gate_last_admitted(spark, odd_folder, tmp_path, target):
+    sound = odd_market.write(tmp_path, {"usage_stats": [{"seq": 1, "appid": 5, "name": "Admitted"}]})
+    admission.admit_inputs(spark, sound, f"{target}/gate")
+    chain.clean_admitted(spark, odd_folder, f"{target}/gate", target)
+    assert values(Lake(spark, target).read(tables.GAMES).select("title")) == ["Admitted"]
+
+
+def test_an_observation_without_an_id_leaves_both_stream_tables(spark, tmp_path, target):
+    nameless = [{"file_id": 1, "file_name": "streams12052022040000", "content": "id,title\n,a"}]
+    with pytest.raises(IntegrityError, match="not_null on id"):
+        chain.polls_to_streamed_games(spark, odd_market.write(tmp_path, {"poll_files": nameless}), target)
+    assert not any(map(Lake(spark, f"{target}/lake").has, (tables.STREAMS, tables.STREAMED_GAMES)))
+
+
 def test_only_inputs_without_violations_are_admitted(spark, odd_folder, target):
     report = admission.admit_inputs(spark, odd_folder, target)
     zone = Zone(spark, target)
@@ -154,6 +223,35 @@ def test_a_load_that_fails_last_publishes_nothing_and_a_rerun_changes_nothing(sp
         assert_same_rows(lake.read(table), rows)
 
 
+@pytest.mark.parametrize("stopped_at", ["game_master", "_commits"])
+def test_a_stop_during_publishing_leaves_all_tables_old(spark, empty_folder, lake_folder, monkeypatch, stopped_at):
+    def create_until_stopped(session, location: str) -> None:
+        if stopped_at in location.removeprefix(lake_folder):
+            raise InterruptedError(location)
+        create_marker(session, location)
+
+    zone, create_marker = Zone(spark, lake_folder), zones.create_marker
+    before = [zone.location(table.name) for table in tables.CLEANED_ZONE]
+    monkeypatch.setattr(zones, "create_marker", create_until_stopped)
+    with pytest.raises(InterruptedError):
+        refresh_games(spark, empty_folder, lake_folder)
+    assert [zone.location(table.name) for table in tables.CLEANED_ZONE] == before
+
+
+def test_games_point_to_their_chosen_media_rows(spark, lake_folder):
+    games, links, media = Lake(spark, lake_folder).read_all(tables.GAMES, tables.STUDIO_BRIDGE, tables.MEDIA_AFFINITY)
+    pointers = with_pointers(games, links, media).select("app_id", "media_affinity_id").dropna()
+    assert not pointers.isEmpty()
+    assert_same_rows(pointers, media.where("is_chosen").select(pointers.columns))
+
+
+def test_the_warehouse_load_shows_its_first_two_games(spark, lake_folder, stated, target, caplog):
+    with caplog.at_level(logging.INFO, "ludolake"):
+        refresh_warehouse(spark, lake_folder, target)
+    shown = [record.args[0].title for record in caplog.records if record.name == "ludolake.jobs.warehouse"]
+    assert shown == sorted(stated.rows("game_master")["title"].to_pylist())[:2]
+
+
 @pytest.mark.parametrize("name", ["analysis_frame", "game_artist_revenue_country_genre", "source_numeric_summary"])
 def test_reports_also_run_on_a_loaded_lake(spark, lake_folder, stated, name):
     assert_same_rows(QUERIES[name](spark, lake_folder), stated.rows(name))

@@ -1,14 +1,16 @@
 """Every query against its SQL statement or a brute-force computation, on generated, awkward and empty inputs."""
 
+from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow
 import pytest
 
+from ludolake.plans.deliveries import SEPARATORS
 from ludolake.queries import all_queries
 from ludolake.queries.statements import definitions, standalone
-from tests import brute_pages, brute_statistics
+from tests import brute_files, brute_pages, brute_statistics
 from tests.expected import Stated, as_rows, assert_same_rows
 
 QUERIES = all_queries()
@@ -102,6 +104,84 @@ def test_extraction_agrees_with_an_html_parser(market, name, read):
     assert_same_rows(market.result(name), read(market.expected("scraped_pages")))
 
 
+def test_exported_details_agree_with_a_csv_parser(market):
+    expected = brute_files.delivered(market.expected("game_files"), "store_details")
+    assert_same_rows(market.result("read_details_export"), expected)
+
+
+def test_uploaded_deliveries_are_cleaned_like_flat_files(market):
+    stated = Stated(market.folder)
+    for source in SEPARATORS:
+        stated.replace_input(source, brute_files.latest_delivery(market.expected("game_files"), source))
+    stated.rows("studio_bridge")
+    expected = stated.database.sql("""
+        SELECT g.*, (SELECT count(*) FROM studio_bridge WHERE app_id = g.app_id) AS studio_count,
+               d.developer_name, developer_type, city, country
+        FROM game_master g
+        LEFT JOIN studio_bridge b ON b.app_id = g.app_id AND is_game_pointer
+        LEFT JOIN studio_dimension d ON d.developer_name = b.developer_name""")
+    assert_same_rows(market.result("uploaded_to_cleaned_zone"), expected.to_arrow_table())
+
+
+def test_poll_files_are_cleaned_like_stream_polls(market):
+    stated = Stated(market.folder)
+    stated.replace_input("stream_polls", list(brute_files.polled(market.expected("poll_files"))))
+    for name in ("clean_streams", "game_master"):
+        stated.rows(name)
+    matched = "SELECT s.*, app_id FROM clean_streams s LEFT JOIN game_master g ON g.title = game_name"
+    assert_same_rows(market.result("polls_to_cleaned_zone"), stated.database.sql(matched).to_arrow_table())
+
+
+def test_merged_studio_lists_pair_all_equal_lines(market):
+    scraped, flat = defaultdict(list), defaultdict(list)
+    sides = (
+        (scraped, brute_pages.studio_list(market.expected("studio_pages")), ["page_id", "row_no"]),
+        (flat, market.expected("studio_rows"), ["seq"]),
+    )
+    for places, lines, keys in sides:
+        for line in lines:
+            place = {key: line.pop(key) for key in keys}
+            cells = frozenset((name, None if cell in ("", "NA", "NaN") else cell) for name, cell in line.items())
+            places[cells].append(place)
+    assert_same_rows(market.result("merge_studio_lists"), [
+        dict(cells) | one | other | {"found_in": "flat" if not scraped[cells] else "both" if flat[cells] else "scraped"}
+        for cells in {*scraped, *flat}
+        for one in scraped[cells] or [{"page_id": None, "row_no": None}]
+        for other in flat[cells] or [{"seq": None}]
+    ])
+
+
+def test_a_game_points_to_the_media_row_of_its_medium(market):
+    pointers = as_rows(market.result("game_pointers"))
+    ids = [row["media_affinity_id"] for row in pointers if row["medium"]]
+    assert None not in ids and len(set(ids)) == len(ids)
+    assert all(row["media_affinity_id"] is None for row in pointers if not row["medium"])
+
+
+def test_top_viewed_games_come_greatest_first(market):
+    viewers = market.result("sm_top_viewed_games")["viewer_count"].to_pylist()
+    assert viewers == sorted(viewers, reverse=True)
+
+
+def test_every_source_gives_the_reasons_for_its_rejects(spark, odd_folder):
+    rejected = QUERIES["rejected_raw_rows"](spark, odd_folder).select("table_name", "reason")
+    assert Counter(map(tuple, rejected.collect())) == {
+        ("clean_studios", "no name"): 4,
+        ("clean_player_counts", "no title"): 2,
+        ("clean_player_counts", "no number of owners"): 4,
+        ("clean_player_counts", "no app id"): 1,
+        ("clean_store_games", "no app id"): 3,
+        ("clean_store_games", "no title"): 1,
+        ("clean_game_details", "no app id"): 1,
+        ("clean_game_details", "no title"): 1,
+        ("clean_game_usage", "no app id"): 1,
+        ("clean_game_usage", "no title"): 2,
+        ("clean_movies", "no genre"): 4,
+        ("clean_series", "no genre"): 1,
+        ("clean_series", "no date"): 1,
+    }
+
+
 def test_t_test_of_log_revenue(market):
     sample = market.log_sample()
     groups = ([game["log_revenue"] for game in sample if game["success"] is side] for side in (False, True))

@@ -6,10 +6,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from ludolake.operators.dedupe import keep_best
+from ludolake.operators.dedupe import duplicate_groups, keep_best
 from ludolake.operators.ranking import number_rows
-from ludolake.operators.skew import across_all_cores, join_sliced, lookup
+from ludolake.operators.skew import join_sliced, lookup
+from ludolake.plans import landed, scraped, tables
+from ludolake.plans.derived import read_tables
 from ludolake.queries import all_queries
+from ludolake.sources.inputs import InputFolder
 from ludolake.sources.zone import Zone
 from tests.expected import Stated, assert_same_rows
 
@@ -99,11 +102,43 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, configure, plan_o
     assert "skew=true" in plan_of(joined)
 
 
-def test_only_inputs_with_few_files_are_dealt_out(spark, tmp_path, plan_of):
-    for files, is_shuffled in ((1, True), (spark.sparkContext.defaultParallelism, False)):
-        spark.range(0, 1000, 1, files).write.parquet(str(tmp_path / str(files)))
-        scan = spark.read.parquet(str(tmp_path / str(files)))
-        assert ("Exchange" in plan_of(across_all_cores(scan, "id"))) is is_shuffled
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """The columns that each shuffle of the plan carries."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"\d\) Exchange\nInput \[\d+\]: (.*)", plan)]
+
+
+@pytest.mark.parametrize("table", [tables.GAME_DETAILS, tables.GAMES], ids=lambda table: table.name)
+def test_descriptions_are_shuffled_once(spark, odd_folder, table):
+    [rows] = read_tables(spark, odd_folder, table)
+    assert sum("detailed_description" in columns for columns in shuffled_columns(rows)) == 1
+
+
+@pytest.mark.parametrize("plan, source", [
+    *((plan, "api_responses") for plan in (
+        landed.response_outcomes, landed.details_answers, landed.usage_index, landed.polled_streams, landed.top_games
+    )),
+    *((plan, "scraped_pages") for plan in (scraped.listing_rows, scraped.game_page_facts, scraped.studio_table_rows)),
+])
+def test_raw_payloads_and_pages_are_never_shuffled(spark, odd_folder, plan, source):
+    shuffled = shuffled_columns(plan(InputFolder(spark, odd_folder).read(source)))
+    assert shuffled and not set().union(*shuffled) & {"payload", "body", "html"}
+
+
+def test_duplicate_reports_scan_the_observations_once(spark, odd_folder, plan_of):
+    groups = duplicate_groups(InputFolder(spark, odd_folder).read("stream_polls"), ["snapshot_ts"])
+    for report, shuffles in ((groups, 1), (QUERIES["duplicate_stream_rows"](spark, odd_folder), 3)):
+        assert (len(scanned_columns(plan_of(report))), len(shuffled_columns(report))) == (1, shuffles)
+
+
+def test_viewers_are_summed_before_they_meet_their_games(spark, odd_folder, plan_of):
+    plan = plan_of(QUERIES["sm_top_viewed_games"](spark, odd_folder))
+    assert {"game_name", "user_name", "language", "viewer_count"} in scanned_columns(plan)
+    assert re.search(r"partial_sum\(viewer_count.*\n(.*(Project|Filter).*\n)*.*FileScan", plan)
+
+
+def test_scores_do_not_go_back_to_the_observations(spark, odd_folder, plan_of):
+    assert scanned_columns(plan_of(QUERIES["pca_scores_by_genre"](spark, odd_folder))) == []
 
 
 def losing_every_first_attempt(df: DataFrame) -> DataFrame:

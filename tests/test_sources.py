@@ -16,6 +16,7 @@ from ludolake.operators.integrity import IntegrityError, key
 from ludolake.plans.derived import read_tables
 from ludolake.plans.tables import GAMES
 from ludolake.sources.formats import CSV, JSON_LINES, PARQUET, TSV, Delimited
+from ludolake.sources.inputs import InputFolder
 from ludolake.sources.lake import Lake, Table
 from ludolake.sources.polls import read_polls
 from ludolake.sources.snapshots import Snapshots
@@ -73,6 +74,14 @@ def test_inputs_exported_by_pandas_give_the_same_games(spark, data_dir, tmp_path
     assert_same_rows(games, stated.rows("game_master"))
 
 
+def test_rows_of_many_files_are_ordered_by_file_name_whatever_their_size(spark, tmp_path):
+    (tmp_path / "usage_stats.csv").mkdir()
+    (tmp_path / "usage_stats.csv" / "part-0.csv").write_text("appid,name\n1,First\n1,Second\n")
+    (tmp_path / "usage_stats.csv" / "part-1.csv").write_text("appid,name\n1,Third\n" + "2,Filler\n" * 1000)
+    rows = InputFolder(spark, str(tmp_path)).read("usage_stats").where("appid = 1").orderBy("seq")
+    assert [row.name for row in rows.collect()] == ["First", "Second", "Third"]
+
+
 def test_polls_take_their_time_from_the_name_and_ignore_other_files(spark, tmp_path):
     (tmp_path / "streams12052022040000.csv.gz").write_bytes(gzip.compress(b"id,title\n1,a\n1,a\n"))
     (tmp_path / "streams_12062022040000").mkdir()
@@ -99,6 +108,16 @@ def test_readers_see_the_old_version_until_the_new_one_is_published(spark, zone)
     assert ids(first) == [0]
 
 
+def test_a_reader_keeps_seeing_one_commit_of_datasets_that_change_together(spark, zone):
+    def publish(number: int) -> None:
+        zone.publish_together([zone.draft(name, spark.range(number, number + 1)) for name in ("a", "b")])
+
+    publish(1)
+    earlier = zone.as_of_now()
+    publish(2)
+    assert [ids(view.read(name, "id bigint")) for view in (earlier, zone) for name in "ab"] == [[1], [1], [2], [2]]
+
+
 def test_runs_are_replaced_one_by_one_and_the_greatest_is_latest(table, zone):
     copies = Snapshots("numbers", (CSV, JSON_LINES))
     for number, run in ((1, LATE), (2, LATE), (3, EARLY)):
@@ -149,6 +168,13 @@ def test_database_tables_are_replaced_together_with_their_keys(spark, table):
     assert result.select(F.spark_partition_id()).distinct().count() == database.connections
 
 
+def test_the_database_is_configured_by_session_settings(spark, configure):
+    settings = {"url": "jdbc:postgresql://db.test/market", "connections": "3", "user": "made-up"}
+    configure({f"spark.ludolake.jdbc.{name}": value for name, value in settings.items()})
+    database = configured_database(spark)
+    assert (database.url, database.connections, database.properties) == (settings["url"], 3, {"user": "made-up"})
+
+
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING, None)
     first, second = (runtime.scratch_folder(spark, "test") for _ in range(2))

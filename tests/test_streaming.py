@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, however their input is split and wherever they are stopped."""
 
+import json
 from collections.abc import Callable
 from pathlib import Path
 
@@ -7,17 +8,18 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.jobs import catch_up
+from ludolake.jobs import catch_up, chain
 from ludolake.jobs.cleaned_zone import LakeLoader
-from ludolake.jobs.raw_zone import publish_app_lists
+from ludolake.jobs.raw_zone import publish_app_lists, rebuild_stream_master
 from ludolake.plans import landed, tables
 from ludolake.plans.derived import read_tables
 from ludolake.runtime import checkpointed
-from ludolake.sources.inputs import InputFolder
+from ludolake.sources.inputs import SCHEMAS, InputFolder
 from ludolake.sources.zone import Zone
 from ludolake.streaming import append, audience
+from tests import brute_files
 from tests.expected import Stated, as_rows, assert_same_rows
-from tests.odd_market import EARLY, LATE, STREAMS
+from tests.odd_market import EARLY, LATE, POLL_FILES, STREAMS
 
 
 def forget_last_commit(target: Path) -> None:
@@ -51,6 +53,65 @@ def test_every_poll_row_reaches_the_master_once(spark, odd_folder, tmp_path):
     assert_same_rows(append.read_accumulated_polls(spark, target), polls)
 
 
+def test_csv_poll_files_accumulate_to_the_rebuilt_master(spark, tmp_path):
+    arrivals, target = tmp_path / "arrivals", str(tmp_path / "target")
+    arrivals.mkdir()
+    for files in (POLL_FILES[::2], POLL_FILES[1::2], []):
+        for file in files:
+            (arrivals / f"{file['file_name']}-{file['file_id']}").write_bytes((file["content"] or "").encode())
+        accumulated = catch_up.catch_up_polls(spark, str(arrivals), target, form="csv")
+        if files:
+            forget_last_commit(Path(target))
+    assert accumulated.count() == 6
+    assert_same_rows(accumulated, rebuild_stream_master(spark, str(arrivals), str(tmp_path / "raw")))
+
+
+def test_an_accumulated_master_is_cleaned_like_a_rebuilt_one(spark, odd_folder, tmp_path):
+    files = InputFolder(spark, odd_folder).read("poll_files")
+    target = run_with_interruptions(files, tmp_path, lambda *paths: append.accumulate_polls(spark, *paths, 1, "landed"))
+    assert_same_rows(append.read_accumulated_polls(spark, target), brute_files.polled(POLL_FILES))
+    matched = chain.clean_stream_master(spark, odd_folder, target, str(tmp_path / "lake"))
+    at_once = chain.polls_to_streamed_games(spark, odd_folder, str(tmp_path / "chain"))
+    assert matched.count() == 4
+    assert_same_rows(matched.drop("streamed_games_id"), at_once.drop("streamed_games_id"))
+
+
+def test_ingested_usage_records_equal_the_published_ones(spark, data_dir, tmp_path):
+    stated, responses = Stated(data_dir / "sf0.01"), InputFolder(spark, data_dir / "sf0.01").read("api_responses")
+    target = run_with_interruptions(responses, tmp_path, lambda *paths: append.ingest_usage(spark, *paths, 1))
+    ingested = as_rows(append.read_ingested_usage(spark, target))
+    judged = [row for row in as_rows(stated.rows("judged_responses")) if row["source"] == "usage_details"]
+    readable = [row["response_id"] for row in judged if row["outcome"] != "skipped"]
+    assert sorted(row["response_id"] for row in ingested) == sorted(readable)
+    published = stated.rows("usage_raw_zone").drop_columns("is_latest")
+    by_id = {row["response_id"]: {name: row[name] for name in published.column_names} for row in ingested}
+    assert_same_rows([by_id[key] for key in published["response_id"].to_pylist()], published)
+
+
+def test_tag_votes_are_listed_by_name(table):
+    expected = {
+        '{"é": "7", "b": 1, "B": "x", "b": 2}': [("B", None), ("b", 2), ("é", 7)],
+        "{}": [], "[]": [], "[1]": None, '""': None, "null": None,
+    }
+    responses = [(1, "usage_details", "1", None, f'{{"tags": {tags}}}', LATE) for tags in expected]
+    tagged = landed.usage_with_tags(table(SCHEMAS["api_responses"], *responses))
+    assert [row.tags for row in tagged.collect()] == list(expected.values())
+
+
+def test_ingested_details_are_cleaned_like_flat_records(spark, data_dir, tmp_path):
+    def response(record: dict) -> tuple:
+        payload = json.dumps({"1": {"success": True, "data": record}})
+        return record["seq"], "store_details", "1", None, payload, LATE
+
+    folder = str(data_dir / "sf0.01")
+    stated = Stated(folder)
+    responses = spark.createDataFrame(map(response, as_rows(stated.rows("store_details"))), SCHEMAS["api_responses"])
+    names = landed.indexed_names(landed.usage_index(responses))
+    target = run_with_interruptions(responses, tmp_path, lambda *paths: append.ingest_details(spark, *paths, names))
+    cleaned = chain.clean_ingested_details(spark, folder, target, str(tmp_path / "lake"))
+    assert_same_rows(cleaned, stated.rows("clean_game_details"))
+
+
 def test_details_are_ingested_once_and_failures_become_named_stubs(spark, odd_folder, tmp_path):
     responses = InputFolder(spark, odd_folder).read("api_responses")
     names = checkpointed(landed.indexed_names(landed.usage_index(responses)))
