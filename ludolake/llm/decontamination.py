@@ -7,6 +7,7 @@ fixes where the window would start; if the window fits the document there, the s
 The benchmark travels to the documents in blocks of bounded size, so document text is never shuffled.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ludolake.llm.arrays import Words, binaries, covered, flat_bytes, portions, split_words, spread, text_chunks
@@ -25,7 +26,7 @@ from ludolake.runtime import stored
 BLOCK_BYTES = 2 * 2**20
 
 # Lower-cases A to Z, and turns every other ASCII character but letters and digits into a space.
-_FOLDED = np.array([byte if byte > 127 else ord(chr(byte).lower() if chr(byte).isalnum() else " ") for byte in range(256)], np.uint8)
+_FOLDED = np.frombuffer(re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 _UNKNOWN, _PADDING = -1, -2
 _CANDIDATES_AT_ONCE = 2**17
 _HITS = "doc_id long, n_words long, hit_words array<int>, item_ids array<string>"
@@ -184,6 +185,10 @@ def _search_block(texts: DataFrame, windows: Windows) -> DataFrame:
     return stored(texts.mapInArrow(index.search, _HITS), "benchmark-hits")
 
 
+def _merged(lists: str) -> Column:
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set(lists)))).alias(lists)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -205,7 +210,6 @@ def find_contamination(
         raise ValueError("min_containment must lie in (0, 1].")
     items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text")).dropna()
     sized = items.withColumn("size", F.octet_length("text") + F.octet_length("item_id")).toLocalIterator()
-    texts = texts_of(docs)
-    hits = [_search_block(texts, Windows.of(block, window_words, min_containment)) for block in _blocks(sized, block_bytes)]
-    merged = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(name)))).alias(name) for name in ("hit_words", "item_ids"))
-    return union_all(*hits).groupBy("doc_id").agg(F.max("n_words").alias("n_words"), *merged)
+    blocks = (Windows.of(block, window_words, min_containment) for block in _blocks(sized, block_bytes))
+    hits = union_all(*(_search_block(texts_of(docs), windows) for windows in blocks))
+    return hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), _merged("hit_words"), _merged("item_ids"))

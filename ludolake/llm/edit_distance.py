@@ -9,17 +9,14 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ludolake.functions.nesting import let
+
 MOST_EDITS = 30
 
 _CHARACTER_BYTES = 4
 _NO_CHARACTER = b"\xff" * _CHARACTER_BYTES
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `body` mentions it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _characters(wide: Column, skipped: Column | int, count: Column | int) -> Column:
     return F.substring(wide, skipped * _CHARACTER_BYTES + 1, count * _CHARACTER_BYTES)
 
@@ -58,9 +55,9 @@ def _differing_middles(a: Column, b: Column) -> Column:
     def middles(head: Column, tail: Column) -> Column:
         return F.array(*(_characters(text, head, _length(text) - head - tail) for text in (a, b)))
 
-    return _let(
+    return let(
         _common_run(shorter, begin_alike),
-        lambda head: _let(_common_run(shorter - head, end_alike), lambda tail: middles(head, tail)),
+        lambda head: let(_common_run(shorter - head, end_alike), lambda tail: middles(head, tail)),
     )
 
 
@@ -91,13 +88,13 @@ def _banded_distance(a: Column, b: Column, bound: int) -> Column:
 
     def sweep(padded: Column) -> Column:
         def step(old: Column, column: Column) -> Column:
-            level = _let(matches(padded, column), lambda equal: level_diagonals(old, equal))
-            return F.when(old.distance > bound, old).otherwise(_let(level, lambda known: advanced(old, known)))
+            level = let(matches(padded, column), lambda equal: level_diagonals(old, equal))
+            return F.when(old.distance > bound, old).otherwise(let(level, lambda known: advanced(old, known)))
 
         start = state(band - above, above, F.abs(surplus))
         return F.aggregate(F.sequence(F.lit(0), _length(b) - 1), start, step, lambda last: last.distance)
 
-    return F.when(_length(b) == 0, surplus).otherwise(_let(F.concat(F.lit(_NO_CHARACTER * bound), a), sweep))
+    return F.when(_length(b) == 0, surplus).otherwise(let(F.concat(F.lit(_NO_CHARACTER * bound), a), sweep))
 
 
 def bounded_edit_distance(one: Column, other: Column, bound: int) -> Column:
@@ -106,11 +103,11 @@ def bounded_edit_distance(one: Column, other: Column, bound: int) -> Column:
         raise ValueError(f"The band must fit a machine word, so the bound is from 0 to {MOST_EDITS}.")
 
     def distance(wide: Column) -> Column:
-        within_reach = _let(_differing_middles(wide[0], wide[1]), lambda pair: _banded_distance(pair[0], pair[1], bound))
+        within_reach = let(_differing_middles(wide[0], wide[1]), lambda pair: _banded_distance(pair[0], pair[1], bound))
         return F.when(F.abs(_length(wide[0]) - _length(wide[1])) > bound, bound + 1).otherwise(within_reach)
 
     both = F.array(F.encode(one, "UTF-32"), F.encode(other, "UTF-32"))
-    return F.when(one.isNotNull() & other.isNotNull(), _let(both, distance))
+    return F.when(one.isNotNull() & other.isNotNull(), let(both, distance))
 
 
 def bigram_parity(text: Column) -> Column:
@@ -121,7 +118,7 @@ def bigram_parity(text: Column) -> Column:
 
         return F.aggregate(F.sequence(F.lit(0), _length(wide)), F.lit(0).cast("long"), flip)
 
-    return _let(F.encode(text, "UTF-32"), fold)
+    return let(F.encode(text, "UTF-32"), fold)
 
 
 def may_be_within(one_parity: Column, other_parity: Column, bound: int) -> Column:

@@ -40,8 +40,8 @@ def _parent(width: int) -> Column:
 def merkle_levels(spans: DataFrame, shape: TreeShape = TreeShape()) -> list[DataFrame]:
     """The spans themselves, then each level up to the roots: `replica`, `archive`, `node`, `digest` and counts."""
     is_sound = (F.col("state") == SOUND).cast("long")
-    counted = {"node": F.col("offset"), "digest": F.lower(F.hex("sha256")), "n_records": is_sound, "n_damaged": 1 - is_sound}
-    levels = [spans.withColumns(counted)]
+    counts = {"n_records": is_sound, "n_damaged": 1 - is_sound}
+    levels = [spans.withColumns({"node": F.col("offset"), "digest": F.lower(F.hex("sha256")), **counts})]
     children = F.sort_array(F.collect_set(F.struct("node", "digest", "n_records", "n_damaged"))).alias("children")
     spelled = F.array_join(F.transform("children", lambda child: F.concat_ws(":", child.node, child.digest)), " ")
     sums = [

@@ -100,7 +100,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES
     numbered = pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("row"))
     numbered = stored(numbered, "pieces")
     fitting = numbered.where(F.col("piece.length").between(1, capacity)).select(
-        "row", F.col("piece.length").cast("long").alias("length"), F.xxhash64("piece.doc_id", "piece.piece").alias("tiebreak")
+        "row",
+        F.col("piece.length").cast("long").alias("length"),
+        F.xxhash64("piece.doc_id", "piece.piece").alias("tiebreak"),
     )
     shards = max(1, math.ceil(fitting.count() / pieces_per_shard))
     dealt = fitting.withColumn("shard", F.pmod("tiebreak", F.lit(shards))).groupBy("shard")

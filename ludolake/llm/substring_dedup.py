@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ludolake.llm.arrays import (
     CHUNK_BYTES,
-    MIXER,
     Words,
     bounds_of,
     covered,
@@ -80,7 +79,8 @@ def _pack(addresses: np.ndarray, columns: Columns, chosen: np.ndarray) -> pa.Rec
     rows = np.flatnonzero(chosen)
     rows = rows[np.argsort(addresses[rows], kind="stable")]
     starts = np.flatnonzero(run_starts(addresses[rows]))
-    lists = {name: pa.ListArray.from_arrays(np.append(starts, len(rows)), values[rows]) for name, values in columns.items()}
+    bounds = np.append(starts, len(rows))
+    lists = {name: pa.ListArray.from_arrays(bounds, values[rows]) for name, values in columns.items()}
     return pa.record_batch({"address": addresses[rows[starts]], **lists})
 
 

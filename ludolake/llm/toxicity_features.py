@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from ludolake.llm.arrays import MIXER, Words, bounds_of, hash_strings, split_words, text_chunks
+from ludolake.llm.arrays import MIXER, Words, bounds_of, hash_strings, run_starts, split_words, text_chunks
 
 FOLDS = 4
 
@@ -75,7 +75,8 @@ def _term_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         owners = np.repeat(np.arange(len(chunk)), words.counts)
         _, firsts = np.unique(owners << 32 | kinds[0].indices.to_numpy()[words.codes], return_index=True)
         hashes = hash_strings(words.vocabulary)[words.codes]
-        around = (np.roll(hashes, 1) * MIXER + np.roll(hashes, -1))[firsts].view(np.int64)
+        follows = ~run_starts(owners)
+        around = (np.roll(hashes, 1) * follows * MIXER + np.roll(hashes * follows, -1))[firsts].view(np.int64)
         contexts = pa.array(around, mask=chunk["label"].to_numpy()[owners[firsts]] == 0)
         for terms in kinds:
             codes = terms.indices.take(words.codes[firsts])

@@ -121,8 +121,8 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     counted = split_urls(pages, "is_bad").groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
     )
-    routes = checkpointed(counted.withColumns({"route": F.monotonically_increasing_id(), "segments": F.split("shape", "/")}))
-    routes = _merge_branches(_generalise(routes, settings), settings)
+    routes = counted.withColumns({"route": F.monotonically_increasing_id(), "segments": F.split("shape", "/")})
+    routes = _merge_branches(_generalise(checkpointed(routes), settings), settings)
     routes = routes.withColumn("leaf", F.struct("host", F.array_join("segments", "/").alias("template")))
 
     def smoothed(prior: Column) -> Column:

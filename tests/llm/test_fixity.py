@@ -30,8 +30,8 @@ def findings_of(rows) -> set:
 
 def test_pages_come_back_from_their_files(spark, table, tmp_path):
     pages = [
-        (1, "http://x.test/é a\r\nInjected: 1", "<p>é</p>"), (2, None, None), (3, "http://x.test/", RECORDS[0].decode()),
-        (4, "http://x.test/long", prose(1, 300_000)), (5, "u", ""), (5, "u", ""),
+        (1, "http://x.test/é a\r\nInjected: 1", "<p>é</p>"), (2, None, None), (5, "u", ""), (5, "u", ""),
+        (3, "http://x.test/", RECORDS[0].decode()), (4, "http://x.test/long", prose(1, 300_000)),
     ]
     rows = with_clashing_columns(table("page_id long, url string, html string", *pages, (None, "u", "h"))).coalesce(1)
     assert write_archives(archive_pages(rows, WHEN, archive_bytes=10_000), str(tmp_path)) == 2
@@ -39,7 +39,8 @@ def test_pages_come_back_from_their_files(spark, table, tmp_path):
     contents = dict(archives.collect())
     spans = list_spans(archives).collect()
     stored = [gzip.decompress(contents[span.archive][span.offset:span.offset + span.length]) for span in spans]
-    assert sorted(record.split(b"\r\n\r\n", 1)[1][:-4].decode() for record in stored) == sorted(h or "" for *_, h in pages)
+    blocks = [record.split(b"\r\n\r\n", 1)[1][:-4].decode() for record in stored]
+    assert sorted(blocks) == sorted(html or "" for *_, html in pages)
     assert {span.state for span in spans} == {"sound"}
     assert {"urn:page:2", "http://x.test/%C3%A9%20a%0D%0AInjected:%201"} < {span.target_uri for span in spans}
 
@@ -51,7 +52,7 @@ def test_spans_cover_every_byte_and_reading_resumes_after_damage(compressed, at,
     whole = b"".join(parts)
     content = whole[:at] + junk + whole[at + lost:]
     spans = list(spans_of(memoryview(content)))
-    assert [*(span.offset for span in spans), len(content)] == list(accumulate((span.length for span in spans), initial=0))
+    assert [*(span.offset for span in spans), len(content)] == [0, *accumulate(span.length for span in spans)]
     assert sum(span.state == "sound" for span in spans) >= 17
 
 
@@ -92,8 +93,8 @@ def test_each_kind_of_damage_is_located(table):
 
 def test_only_the_damaged_range_is_reached(table):
     contents = {"a": WHOLE, "b": flipped(WHOLE, OFFSETS[77] + 50)}
-    spans = union_labelled({name: list_spans(table(ARCHIVE, ("x", each))) for name, each in contents.items()}, "replica")
-    shape = TreeShape(1024, 8)
+    listed = {name: list_spans(table(ARCHIVE, ("x", each))) for name, each in contents.items()}
+    spans, shape = union_labelled(listed, "replica"), TreeShape(1024, 8)
     reached = mismatching_spans(merkle_levels(spans, shape), 2, shape).collect()
     assert {span.offset // 1024 for span in reached} == {OFFSETS[77] // 1024}
 

@@ -53,10 +53,12 @@ def results_of(deduplicated) -> dict:
 def test_the_bit_parallel_distance_equals_the_plain_one(table, bound):
     chance = random.Random(bound)
     lines = ["".join(chance.choices("ab😀", k=chance.choice([0, 1, 3, 10, 90]))) for _ in range(600)]
-    pairs = table("a string, b string", *((line, edited(line, chance.randint(0, 2 * bound + 2), chance)) for line in lines))
+    pairs = [(line, edited(line, chance.randint(0, 2 * bound + 2), chance)) for line in lines]
     a, b = F.col("a"), F.col("b")
-    measured = pairs.select(
-        bounded_edit_distance(a, b, bound), F.levenshtein(a, b), may_be_within(bigram_parity(a), bigram_parity(b), bound)
+    measured = table("a string, b string", *pairs).select(
+        bounded_edit_distance(a, b, bound),
+        F.levenshtein(a, b),
+        may_be_within(bigram_parity(a), bigram_parity(b), bound),
     ).collect()
     assert [banded for banded, _, _ in measured] == [min(plain, bound + 1) for _, plain, _ in measured]
     assert all(passes for _, plain, passes in measured if plain <= bound)

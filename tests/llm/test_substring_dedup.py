@@ -39,7 +39,7 @@ def test_passages_at_every_alignment_are_found_across_tasks(table, window):
     chance, passages = random.Random(window), [prose(seed, window + seed % 3 - 1) for seed in range(60)]
     passages += [prose(99, 2 * window)] * 30
     texts = {
-        number: " ".join([prose(-number, chance.randrange(30)), chance.choice(passages), prose(1000 + number, number % 4)])
+        number: f"{prose(-number, chance.randrange(30))} {chance.choice(passages)} {prose(1000 + number, number % 4)}"
         for number in chance.sample(range(100, 10_000), 300)
     }
     found = dedupe_substrings(table(DOCUMENT, *texts.items()).repartition(7), window, shard_bytes=4000)
@@ -49,8 +49,8 @@ def test_passages_at_every_alignment_are_found_across_tasks(table, window):
 def test_odd_documents(table):
     long, passage = prose(1, 200_000), prose(2, 13)
     texts = {
-        1: None, 2: "", 3: " \x0b", 4: f"{passage} {passage}", 5: f"a\u00a0b\n{passage}\tc {passage}", 6: passage.upper(),
-        -(2**63): long, 2**63 - 1: long[5000:] + " end", 9: "x " * 5000, 10: "x " * 13,
+        1: None, 2: "", 3: " \x0b", 4: f"{passage} {passage}", 5: f"a\u00a0b\n{passage}\tc {passage}",
+        6: passage.upper(), -(2**63): long, 2**63 - 1: long[5000:] + " end", 9: "x " * 5000, 10: "x " * 13,
     }
     rows = table(DOCUMENT, *texts.items(), (4, texts[4]), (5, "z " + long[:900]), (None, passage))
     found = dedupe_substrings(with_clashing_columns(rows)).cache()

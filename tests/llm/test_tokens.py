@@ -12,9 +12,10 @@ from ludolake.llm.token_pieces import token_pieces
 from tests.llm.samples import DOCUMENT, by_id, plan_of, prose, with_clashing_columns
 
 FRAGMENTS = (
-    " ", "  ", "\n", "\t", "\r", "\x00", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "▁", "the", "The", "ing", "a", "aa", "'s",
-    "'LL", ".", "...", ",", "!?", "1", "2024", "é", "e\u0301", "\u0301", "ß", "ÿ", "İ", "ΟΔΟΣ", "µ", "ª", "ÀÞ", "×", "привет",
-    "中文", "梦", "😀", "ｆ", "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "<|ENDOFTEXT|>",
+    " ", "  ", "\n", "\t", "\r", "\x00", "\x0b", "\x1c", "\x85", " ", " ", "▁",
+    "the", "The", "ing", "a", "aa", "'s", "'LL", ".", "...", ",", "!?", "1", "2024",
+    "é", "é", "́", "ß", "ÿ", "İ", "ΟΔΟΣ", "µ", "ª", "ÀÞ", "×", "привет", "中文", "梦", "😀", "ｆ",
+    "<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "<|ENDOFTEXT|>",
 )
 
 

@@ -59,7 +59,8 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(model
 def test_odd_documents(model, table):
     clean = prose(1000, 60)
     rows = [
-        (1, None), (2, ""), (3, clean), (3, clean), (4, abusive(1001)), (5, f"{clean} GR0BN1K, sn@rfle b.l.o.r.p.i.s.h!"),
+        (1, None), (2, ""), (3, clean), (3, clean), (4, abusive(1001)),
+        (5, f"{clean} GR0BN1K, sn@rfle b.l.o.r.p.i.s.h!"),
         (6, f"{prose(1002, 200_000)} {abusive(1003)}"), (7, prose(1002, 200_000)), (None, clean),
     ]
     scored = model.score(with_clashing_columns(table(DOCUMENT, *rows))).collect()

@@ -37,7 +37,8 @@ def test_a_variable_segment_in_the_middle_becomes_a_wildcard(judged):
 
 
 def test_similar_branches_are_merged(judged):
-    assert judged["https://a.test/news/1.html"] == judged["https://a.test/sport/0.html"] == ("allow", "/{news|…}/*.html")
+    for section in ("news", "sport"):
+        assert judged[f"https://a.test/{section}/0.html"] == ("allow", "/{news|…}/*.html")
 
 
 def test_one_bad_label_does_not_reject_a_template(judged):
@@ -61,7 +62,7 @@ def test_rules_and_odd_urls(table):
     }
     rows = [(number, url, None) for number, url in enumerate(expected)]
     result = filter_urls(with_clashing_columns(table(PAGE, *rows, *rows, (None, "a://b", None))), queries.URL_RULES)
-    assert [row[1:5] for row in sorted(result.collect())] == [outcome for outcome in expected.values() for _ in range(2)]
+    assert [row[1:5] for row in sorted(result.collect())] == [each for each in expected.values() for _ in range(2)]
 
 
 def test_a_rule_overrides_the_template(table):
