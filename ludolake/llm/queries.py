@@ -59,10 +59,10 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def plan_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+def sequence_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `token_pieces` of each document for the training sequences, with a checksum of their ids."""
     pieces = token_pieces(docs, _tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,8 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every document piece in training sequences of 4,096 tokens."""
-    return plan_sequences(read_table(spark, folder, "documents"), tokenizer_dir)
+    pieces = sequence_pieces(read_table(spark, folder, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
