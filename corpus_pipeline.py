@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from ludolake.llm.decontamination import find_contamination
 from ludolake.llm.jaccard_join import jaccard_join
 from ludolake.llm.line_dedup import dedupe_lines
-from ludolake.llm.queries import judge_toxicity, plan_sequences, read_table
+from ludolake.llm.packing import pack_pieces
+from ludolake.llm.queries import SEQUENCE_TOKENS, judge_toxicity, read_table, sequence_pieces
+from ludolake.operators.skew import broadcast_if_small
 from ludolake.runtime import stored
 from ludolake.session import build_session
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     identified = docs.where(F.col("doc_id").isNotNull())
-    ids = stored(rejected.select("doc_id"), "rejected")
+    ids = broadcast_if_small(stored(rejected.select("doc_id"), "rejected"))
     return identified.join(ids, identified["doc_id"] == ids["doc_id"], "anti")
 
 
@@ -51,8 +53,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and give each of its pieces a place in a training sequence."""
-    return plan_sequences(docs)
+    """Tokenize every row. Each piece comes with its token `ids`, a `sequence_id` and its `offset` there."""
+    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
