@@ -1,22 +1,21 @@
 """Scoring documents for toxicity with gradient-boosted trees over dense features, calibrated isotonically."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.llm.arrays import text_chunks
+from ludolake.llm.boosting import Booster, Split, isotonic_curve, predict
 from ludolake.llm.corpus import texts_of
-from ludolake.llm.toxicity_features import FOLDS, Lexicon, learn_lexicon, with_features
-from ludolake.operators.shape import literal_rows
+from ludolake.llm.toxicity_features import FEATURES, FOLDS, Lexicon, learn_lexicon
 from ludolake.runtime import checkpointed
 
-_CALIBRATION_FOLD = 0
-_EXAMPLES_PER_TASK = 10_000
-# Each split sees only some features, so that the trees spread their trust over the lexicons.
-_BOOSTING = {"stepSize": 0.3, "maxBins": 128, "minInstancesPerNode": 8, "featureSubsetStrategy": "onethird", "seed": 0}
+# More of any sign of abuse never lowers a score. Only the length of a text may act either way.
+_BOOSTER = Booster(rising=np.array(FEATURES) != "words")
 
 
 @dataclass(frozen=True)
@@ -32,11 +31,11 @@ class BaseRate:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A learned lexicon, the trees over its features, and the map from their output to a probability."""
+    """A learned lexicon, the trees over its features, and the curve from their output to a probability."""
 
     lexicon: Lexicon
-    trees: GBTClassificationModel
-    calibration: IsotonicRegressionModel
+    trees: list[Split | float]
+    calibration: tuple[np.ndarray, np.ndarray]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, `doc_id` and the probability that its text is toxic, `score`, without a shuffle.
@@ -44,16 +43,12 @@ class ToxicityModel:
         The score depends on the whole text, however long, and on nothing else. A null text scores like an empty
         one, and repeated rows are each scored.
         """
-        features = with_features(texts_of(docs, F.lit(FOLDS).alias("fold")), self.lexicon)
-        return self.calibration.transform(_uncalibrated(self.trees, features)).select("doc_id", "score")
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in text_chunks(batches):
+                uncalibrated = predict(self.trees, self.lexicon.features(chunk["text"], np.full(len(chunk), FOLDS)))
+                yield pa.record_batch({"doc_id": chunk["doc_id"], "score": np.interp(uncalibrated, *self.calibration)})
 
-
-def _as_vectors(features: DataFrame) -> DataFrame:
-    return features.withColumn("features", array_to_vector("features"))
-
-
-def _uncalibrated(trees: GBTClassificationModel, features: DataFrame) -> DataFrame:
-    return trees.transform(_as_vectors(features)).withColumn("uncalibrated", vector_to_array("probability")[1])
+        return texts_of(docs).mapInArrow(score, "doc_id long, score double")
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -67,39 +62,40 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return checkpointed(labelled.repartition(cores, "text").distinct().withColumn("fold", fold))
 
 
+def _measured(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
+    """Per example its fold, its label and its features, sorted so that the partitioning leaves no trace."""
+    names = ["fold", "label", *FEATURES]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            features = lexicon.features(chunk["text"], chunk["fold"].to_numpy())
+            yield pa.record_batch([chunk["fold"].cast(pa.float64()), chunk["label"], *features.T], names)
+
+    rows = np.array(examples.mapInArrow(measure, ", ".join(f"{name} double" for name in names)).toArrow())
+    return rows[np.lexsort(rows.T)]
+
+
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_terms: int = 50_000,
-    trees: int = 15,
-    depth: int = 3,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 50_000
 ) -> ToxicityModel | BaseRate:
     """Learn from the documents that `(doc_id, toxic)` labels with 1 or 0.
 
-    At most `max_examples` of them are used, chosen by a hash of their id. Each is measured against a lexicon learned
-    from the other folds, as an unseen text would be. One fold is kept from the trees and calibrates them.
+    At most `max_examples` of them are used, chosen by a hash of their id, and only their features are collected.
+    Each is measured against a lexicon of at most `max_terms` terms learned from the other folds, as an unseen text
+    would be. The calibration likewise rests on the scores that each fold gets from trees grown on the others.
 
     Null and other labels are ignored, a document labelled both ways is toxic, and identical texts count once.
     Without an example of each class the result is a `BaseRate`, which is 0 if there are no labels at all.
     """
     examples = _examples(docs, labels, max_examples)
-    for_trees = F.col("fold") != _CALIBRATION_FOLD
-    count, toxic_share, classes = examples.agg(
-        F.count("*"), F.avg("label"), F.size(F.collect_set(F.when(for_trees, F.col("label"))))
-    ).first()
-    if classes < 2:
-        return BaseRate(toxic_share or 0.0)
+    toxic_share = examples.agg(F.avg("label")).first()[0] or 0.0
+    if toxic_share in (0, 1):
+        return BaseRate(toxic_share)
 
     lexicon = learn_lexicon(examples, toxic_share, max_terms)
-    # Boosting runs a job per tree level, so the few rows go into few partitions, in a repeatable order.
-    gathered = checkpointed(with_features(examples, lexicon)).coalesce(count // _EXAMPLES_PER_TASK + 1)
-    features = gathered.sortWithinPartitions("features", "label")
-    boosting = GBTClassifier(maxIter=trees, maxDepth=depth, **_BOOSTING)
-    boosted = boosting.fit(_as_vectors(features.where(for_trees)))
-
-    # The two ends of the scale keep the calibration sensible when its fold lacks a class.
-    ends = literal_rows(docs.sparkSession, [(0.0, 0.0), (1.0, 1.0)], "uncalibrated double, label double")
-    unseen = _uncalibrated(boosted, features.where(~for_trees)).select(*ends.columns).union(ends)
-    calibration = IsotonicRegression(featuresCol="uncalibrated", predictionCol="score").fit(unseen)
-    return ToxicityModel(lexicon, boosted, calibration)
+    measured = _measured(examples, lexicon)
+    folds, toxic, features = measured[:, 0], measured[:, 1], measured[:, 2:]
+    unseen_scores = np.empty(len(toxic))
+    for left_out in (folds == fold for fold in range(FOLDS)):
+        unseen_scores[left_out] = predict(_BOOSTER.fit(features[~left_out], toxic[~left_out]), features[left_out])
+    return ToxicityModel(lexicon, _BOOSTER.fit(features, toxic), isotonic_curve(unseen_scores, toxic))

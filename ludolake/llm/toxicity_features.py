@@ -11,7 +11,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from ludolake.llm.arrays import MIXER, Words, bounds_of, hash_strings, run_starts, split_words, text_chunks
 
@@ -99,7 +98,7 @@ class Lexicon:
         return np.maximum.reduce([padded[:, each] for each in known])
 
     def features(self, texts: pa.Array, folds: np.ndarray) -> np.ndarray:
-        """One row of `FEATURES` per text, each measured against the lexicon that its fold did not shape."""
+        """One row of `FEATURES` per text, by the tiers that its fold did not shape. New texts have the fold `FOLDS`."""
         words = split_words(texts)
         spellings, owners = words.vocabulary, np.repeat(np.arange(len(texts)), words.counts)
         plain, stems, disguised = _terms(spellings)
@@ -162,14 +161,3 @@ def learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> Le
     best = listed.orderBy(F.col("toxic")[FOLDS].desc(), "term").select("term", "tiers").limit(max_terms).toArrow()
     tiers = pc.list_flatten(best["tiers"]).to_numpy().astype(np.int8).reshape(-1, FOLDS + 1).T
     return Lexicon(best["term"].combine_chunks(), tiers)
-
-
-def with_features(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace `text` by an array of `features`. `fold` is `FOLDS` for a text that the lexicon has not seen."""
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            rows = lexicon.features(chunk["text"], chunk["fold"].to_numpy())
-            features = pa.ListArray.from_arrays(np.arange(0, rows.size + 1, len(FEATURES)), rows.ravel())
-            yield chunk.drop_columns("text").append_column("features", features)
-
-    return texts.mapInArrow(measure, texts.drop("text").schema.add("features", ArrayType(DoubleType())))
