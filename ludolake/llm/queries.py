@@ -52,9 +52,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Fit a model on the labels that are not held out, and give `doc_id`, `held_out`, `score` and `predicted`."""
-    scores = fit_toxicity(docs, labels.where(~is_held_out())).score(docs)
+def judge_toxicity(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`doc_id`, `held_out`, `score` and `predicted` of `docs`, by a model of the labels that are not held out."""
+    scores = fit_toxicity(labelled_docs, labels.where(~is_held_out())).score(docs)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
@@ -110,7 +110,8 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and whether it is rejected."""
-    return judge_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    docs = read_table(spark, folder, "documents")
+    return judge_toxicity(docs, docs, read_table(spark, folder, "labels"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,8 +29,9 @@ SECOND_PERSON = (
     "tú", "usted", "ustedes", "vosotros",
 )
 LEXICONS = ("seed", "sure_words", "likely_words", "sure_stems", "likely_stems", "abusive", "graded")
+# Counts come first and so win ties with densities, which a long text dilutes.
 FEATURES = (
-    *(f"{lexicon}_{measure}" for lexicon in LEXICONS for measure in ("hits", "density")),
+    *(f"{lexicon}_{measure}" for measure in ("hits", "density") for lexicon in LEXICONS),
     "abusive_peak", "second_person_rate", "second_person_proximity",
     "capital_rate", "punctuation_rate", "exclamation_rate", "obfuscation_rate", "words",
 )
@@ -127,7 +128,7 @@ class Lexicon:
         marks = lengths - pc.utf8_length(pc.utf8_trim(spellings, _EDGES)).to_numpy()
         exclamations = pc.count_substring(spellings, "!").to_numpy()
         return np.column_stack([
-            *(measure(hits) for hits in lexicons for measure in (total, rate)),
+            *(measure(hits) for measure in (total, rate) for hits in lexicons),
             peaks, rate(addressed), rate(aimed),
             *(rate(values[words.codes]) for values in (shouted, marks, exclamations, disguised)),
             words.counts,

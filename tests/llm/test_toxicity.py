@@ -48,7 +48,8 @@ def test_held_out_documents_are_judged_well(spark, data_dir):
 def test_held_out_labels_do_not_change_any_score(spark, corpus):
     docs, labels = (queries.read_table(spark, corpus, name) for name in ("documents", "labels"))
     flipped = labels.withColumn("toxic", F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
-    assert by_id(queries.judge_toxicity(docs, flipped), "score") == by_id(queries.judge_toxicity(docs, labels), "score")
+    one, other = (by_id(queries.judge_toxicity(docs, docs, each), "score") for each in (labels, flipped))
+    assert one == other
 
 
 def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(model):
