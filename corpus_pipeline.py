@@ -27,8 +27,9 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on the folder's `labels` rejects. Rows that share an id go together."""
-    return _without(docs, judge_toxicity(docs, read_table(spark, sf_dir, "labels")).where("predicted = 1"))
+    """Drop what a model of the folder's labelled `documents` rejects. Rows that share an id go together."""
+    judged = judge_toxicity(docs, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return _without(docs, judged.where("predicted = 1"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
