@@ -15,7 +15,7 @@ from ludolake.llm.corpus import fingerprint, readable
 from ludolake.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from ludolake.operators.shape import computed_once
 from ludolake.operators.skew import lookup
-from ludolake.runtime import checkpointed, stored
+from ludolake.runtime import checkpointed, releasing_shuffles, stored
 
 LINES_PER_SLICE = 2000
 
@@ -56,7 +56,8 @@ class SegmentScheme:
             F.array(*self._keys(line, length, each, shifted=False), *self._keys(line, length, each, shifted=True))
             for each in (own, lowest + highest - own)
         )
-        return F.when(length >= self.min_length, F.concat(in_own, F.when(lowest < highest, in_other).otherwise(F.array())))
+        keys = F.concat(in_own, F.when(lowest < highest, in_other).otherwise(F.array()))
+        return F.when(length >= self.min_length, keys)
 
 
 def _split(text: Column | str) -> Column:
@@ -94,9 +95,8 @@ def _meeting_lines(texts: DataFrame, distinct: DataFrame, scheme: SegmentScheme)
     placed = keyed.join(distinct.select("line_id", *_PLACE), "line_id")
     wanted = placed.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_id", "line_no", "keys")).alias("wanted"))
     opened = computed_once(texts.join(wanted, _DOCUMENT).withColumn("text", _split("text")), ["text"])
-    fetched = opened.select(*_DOCUMENT, "text", F.inline("wanted")).select(
-        "line_id", "keys", F.struct(*_PLACE).alias("place"), _content(F.get("text", "line_no")).alias("line")
-    )
+    with_lines = F.transform("wanted", lambda each: each.withField("line", _content(F.get("text", each.line_no))))
+    fetched = opened.select(*_DOCUMENT, F.inline(with_lines)).withColumn("place", F.struct(*_PLACE)).drop(*_PLACE)
     sketched = fetched.withColumns({"length": F.length("line"), "parity": bigram_parity(F.col("line"))})
     entry = F.struct("place", "length", "parity", "line").alias("entry")
     return stored(sketched, "meeting-lines").select("line_id", entry, F.inline("keys"))
@@ -142,8 +142,9 @@ def repeated_lines(
         raise ValueError("min_length must exceed max_edits, so that no segment is empty.")
     scheme = SegmentScheme(max_edits, min_length)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.hash("text").alias("version"), "text")
-    distinct = _distinct_lines(texts, scheme)
-    near = _near_repeats(_meeting_lines(texts, distinct, scheme), max_edits, lines_per_slice)
+    with releasing_shuffles(docs.sparkSession):
+        distinct = _distinct_lines(texts, scheme)
+        near = _near_repeats(_meeting_lines(texts, distinct, scheme), max_edits, lines_per_slice)
 
     content = F.struct("high", "low").alias("content")
     firsts = distinct.where("occurrences > 1").select(content, F.struct(*_PLACE).alias("first"))
