@@ -7,11 +7,13 @@ Everything here is built from Spark's own functions.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.corpus import fingerprint, readable
+from ludolake.llm.corpus import fingerprint
 from ludolake.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from ludolake.operators.shape import computed_once
 from ludolake.operators.skew import lookup
@@ -61,11 +63,13 @@ class SegmentScheme:
 
 
 def _split(text: Column | str) -> Column:
-    return F.split(readable(text), "\n")
+    return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
 def _content(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+    """Trimming walks the whole line, so it is spared the many lines that have no blank at either end."""
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
