@@ -33,7 +33,7 @@ def collapse_copies(items: DataFrame) -> DataFrame:
     members = items.groupBy("id").agg(F.min("fingerprint").alias("fingerprint"))
     groups = members.groupBy("fingerprint").agg(F.min("id").alias("representative"), F.count("*").alias("copies"))
     alone = {"representative": F.coalesce("representative", "id"), "copies": F.coalesce("copies", F.lit(1))}
-    return checkpointed(lookup(members, groups, "fingerprint").withColumns(alone))
+    return checkpointed(lookup(members, groups, "fingerprint", spread_by=["id"]).withColumns(alone))
 
 
 def representatives(members: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max(fault).alias("is_bad"))
     shown = F.regexp_extract("url", _DOCUMENT_IN_URL, 1).try_cast("long").alias("doc_id")
     pages = read_table(spark, folder, "pages").select("page_id", "url", shown)
-    return filter_urls(lookup(pages, labels, "doc_id"), URL_RULES)
+    return filter_urls(lookup(pages, labels, "doc_id", spread_by=["page_id"]), URL_RULES)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
