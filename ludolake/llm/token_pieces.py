@@ -4,11 +4,13 @@ import json
 import re
 import struct
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -30,18 +32,19 @@ _WORD_LEVEL_PRE_TOKENIZERS = [
 ]
 
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
-_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([.,;:!?]*)")
-_REMEMBERED_WORDS = 2**19
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_MARKS}]*$"
+_CHUNKS_PER_VOCABULARY = 10
 
-# Gives the ids of all texts in one array, and the bounds of each text in it.
-Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# The ids of some texts in one array, and the bounds of each text in it.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _flat_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _flat_ids(packed: pa.Array) -> Encoded:
     data, bounds = flat_bytes(packed)
     return data.view(TOKEN), bounds // TOKEN.itemsize
 
@@ -55,42 +58,58 @@ def _is_word_level(definition: dict) -> bool:
     )
 
 
-def _text_encoder(tokenizer: Tokenizer) -> Encoder:
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [_packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()]
-        return _flat_ids(pa.array(ids, pa.large_binary()))
+def _once_each(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+    distinct = texts.dictionary_encode()
+    packed = [_packed(ids_of(text)) for text in distinct.dictionary.to_numpy(zero_copy_only=False)]
+    return pa.array(packed, pa.large_binary()).take(distinct.indices)
 
-    return encode
 
+def _library_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
-def _word_encoder(tokenizer: Tokenizer) -> Encoder:
-    """Encodes each distinct word once. A run of Latin letters is one pre-token, so it goes straight to the model."""
+
+def _encode_texts(tokenizer: Tokenizer, chunks: list[pa.Array]) -> Iterator[Encoded]:
+    return (_flat_ids(_once_each(texts, partial(_library_ids, tokenizer))) for texts in chunks)
+
+
+def _word_ids(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """A run of Latin letters is one pre-token, so it goes straight to the model. The rest takes every step."""
     spelling = {
         ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
         for letter in _LATIN_LETTERS
     }
     merge = tokenizer.model.tokenize
 
-    @lru_cache(_REMEMBERED_WORDS)
-    def letter_ids(letters: str) -> bytes:
-        return _packed([token.id for token in merge(letters if letters.isascii() else letters.translate(spelling))])
+    def letter_ids(run: str) -> list[int]:
+        return [token.id for token in merge(run if run.isascii() else run.translate(spelling))]
+
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    letters = _once_each(pc.if_else(is_plain, pc.ascii_lower(pc.utf8_rtrim(words, _MARKS)), ""), letter_ids)
+    others = pc.if_else(is_plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words)
+    rest = _once_each(others, partial(_library_ids, tokenizer))
+    return pc.binary_join_element_wise(letters, rest, pa.scalar(b"", pa.large_binary()))
 
-    @lru_cache(_REMEMBERED_WORDS // 64)
-    def mark_ids(marks: str) -> bytes:
-        return _packed(tokenizer.encode(marks, add_special_tokens=False).ids)
 
-    def word_ids(word: str) -> bytes:
-        if plain := _PLAIN_WORD.fullmatch(word):
-            return letter_ids(plain[1].lower()) + mark_ids(plain[2])
-        return _packed(tokenizer.encode(word, add_special_tokens=False).ids)
+def _encode_words(tokenizer: Tokenizer, chunks: list[pa.Array]) -> Iterator[Encoded]:
+    """Encode each distinct word of all the chunks once."""
+    split = [split_words(texts) for texts in chunks]
+    spellings = pa.concat_arrays([words.vocabulary for words in split]).dictionary_encode()
+    known = _word_ids(tokenizer, spellings.dictionary)
+    for words, start in zip(split, bounds_of([len(words.vocabulary) for words in split])):
+        ids, bounds = _flat_ids(known.take(spellings.indices.slice(start, len(words.vocabulary))).take(words.codes))
+        yield ids, bounds[words.bounds]
 
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        distinct = pa.array(map(word_ids, words.vocabulary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, bounds = _flat_ids(distinct.take(words.codes))
-        return ids, bounds[words.bounds]
 
-    return encode
+def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+    owners, numbers = spread(-(-sizes // max_tokens))
+    lengths = np.minimum(sizes[owners] - numbers * max_tokens, max_tokens)
+    return pa.record_batch({
+        "doc_id": doc_ids.take(owners),
+        "piece": numbers.astype(np.int32),
+        "start": numbers * max_tokens,
+        "length": lengths,
+        "ids": binaries(ids, TOKEN.itemsize * bounds_of(lengths)),
+    })
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int, end_id: int) -> DataFrame:
@@ -102,24 +121,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | Path, max_tokens: int, e
     each give their own pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = _word_encoder if _is_word_level(json.loads(definition)) else _text_encoder
+    encode = _encode_words if _is_word_level(json.loads(definition)) else _encode_texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        encode = encoder(tokenizer)
-        for chunk in text_chunks(batches):
-            ids, bounds = encode(chunk["text"])
-            ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-            owners, numbers = spread(-(-sizes // max_tokens))
-            lengths = np.minimum(sizes[owners] - numbers * max_tokens, max_tokens)
-            yield pa.record_batch({
-                "doc_id": chunk["doc_id"].take(owners),
-                "piece": numbers.astype(np.int32),
-                "start": numbers * max_tokens,
-                "length": lengths,
-                "ids": binaries(ids, TOKEN.itemsize * bounds_of(lengths)),
-            })
+        for chunks in batched(text_chunks(batches), _CHUNKS_PER_VOCABULARY):
+            for chunk, (ids, bounds) in zip(chunks, encode(tokenizer, [chunk["text"] for chunk in chunks])):
+                yield _pieces(chunk["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
     return texts_of(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
