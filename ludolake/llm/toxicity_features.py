@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.arrays import MIXER, Words, bounds_of, hash_strings, run_starts, split_words, text_chunks
+from ludolake.llm.arrays import MIXER, bounds_of, hash_strings, run_starts, split_words, text_chunks
 
 FOLDS = 4
 
