@@ -7,7 +7,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ludolake.jobs import admission, catch_up, chain, cleaned_zone, export, raw_zone, scraping, uploads, warehouse
+from ludolake.jobs import (
+    admission,
+    catch_up,
+    chain,
+    cleaned_zone,
+    export,
+    raw_zone,
+    retention,
+    scraping,
+    uploads,
+    warehouse,
+)
 from ludolake.queries import all_queries
 from ludolake.session import build_session
 
@@ -42,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "polls-to-streamed-games": chain.polls_to_streamed_games,
     "landed-to-games": chain.landed_to_games,
     "landed-to-views": chain.landed_to_views,
+    "list-superseded": retention.list_superseded,
 }
 
 

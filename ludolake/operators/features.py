@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
-from ludolake.operators.shape import melt
 from ludolake.operators.summaries import describe
 
 
@@ -46,11 +45,6 @@ def kept_scales(table_rows: Iterable[Row]) -> dict[str, Scale]:
     return dict(sorted((row.feature, Scale(row.median, row.mean, row.stddev)) for row in table_rows if row.kept))
 
 
-def fit_scales(df: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
-    """The scales of the usable ones among these numeric or boolean columns."""
-    return kept_scales(scaling_table(melt(df, features, "double", "feature"), ["feature"]).collect())
-
-
 def standardize(df: DataFrame, scales: Mapping[str, Scale], keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` expressions, then each scaled feature as a z-score with gaps filled. A constant feature is 0."""
     def z_score(name: str, scale: Scale) -> str:

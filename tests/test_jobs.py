@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludolake import cli
-from ludolake.jobs import admission, chain, raw_zone, scraping, uploads
+from ludolake.jobs import admission, chain, raw_zone, retention, scraping, uploads
 from ludolake.jobs.cleaned_zone import LakeLoader, refresh_games, refresh_lake
 from ludolake.jobs.warehouse import refresh_warehouse
 from ludolake.operators.integrity import IntegrityError
@@ -221,6 +221,8 @@ def test_a_load_that_fails_last_publishes_nothing_and_a_rerun_changes_nothing(sp
     LakeLoader.between(spark, odd_folder, lake_folder).complete_studios()
     for table, (_, rows) in before.items():
         assert_same_rows(lake.read(table), rows)
+    expirable = retention.list_superseded(spark, lake_folder).where("table_name = 'game_master'")
+    assert values(expirable.select("path")) == [before[tables.GAMES][0]]
 
 
 @pytest.mark.parametrize("stopped_at", ["game_master", "_commits"])

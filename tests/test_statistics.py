@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from ludolake.operators.binning import histograms, pair_density
 from ludolake.operators.bootstrap import mean_interval
-from ludolake.operators.features import Scale, fit_scales, standardize
+from ludolake.operators.features import Scale, kept_scales, scaling_table, standardize
 from ludolake.operators.inference import compare_groups, shapiro_wilk, t_test
 from ludolake.operators.pca import covariance, principal_components
+from ludolake.operators.shape import melt
 from ludolake.operators.summaries import approximate_quartiles, box_stats, describe
 from tests import brute_statistics
 from tests.expected import assert_same_rows
@@ -20,6 +21,10 @@ from tests.expected import assert_same_rows
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
+def fit_scales(rows, features: list[str]) -> dict[str, Scale]:
+    return kept_scales(scaling_table(melt(rows, features, "double", "feature"), ["feature"]).collect())
+
+
 def test_weighted_summaries_equal_those_of_the_repeated_rows(table):
     random = np.random.default_rng(0)
     groups = {
