@@ -29,7 +29,8 @@ _WITHOUT_LIMITS = {
     **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
     **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
 }
-_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"'
+# The closing quote is optional, or a cut-off text would be scanned again from each of its escaped quotes.
+_JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"?'
 _JSON_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 # Far deeper than any schema nests, and far longer than any name in it.
 _OUT_OF_REACH = 200

@@ -113,7 +113,8 @@ def in_portions(df: DataFrame, times: str, most: int = ROWS_PER_SLICE) -> DataFr
     """Cut each row that stands for so many `times` into rows with a bounded `portion` of them, dealt out evenly."""
     cut = df.withColumn("_before", F.explode(F.sequence(F.lit(0), F.col(times) - 1, F.lit(most))))
     portions = cut.withColumn("portion", F.least(F.col(times) - F.col("_before"), F.lit(most)).cast("int"))
-    return portions.drop("_before", times).hint("rebalance")
+    # With a stated number of partitions, adaptive execution does not merge these small rows that grow so much.
+    return portions.drop("_before", times).repartition(shuffle_partitions(df.sparkSession))
 
 
 def expand_portions(portions: DataFrame) -> DataFrame:

@@ -21,13 +21,15 @@ def fact_sheet(cleaned: Tables, pointed_games_only: bool = False) -> DataFrame:
     With `pointed_games_only`, a studio's facts appear only on the one game that it points back to. The stream
     observations are by far the largest input, so they are joined last and shuffled at most once.
     """
-    links = cleaned.read(tables.STUDIO_BRIDGE).selectExpr(
+    master, bridge, dimension, affinity, streamed = cleaned.read_all(
+        tables.GAMES, tables.STUDIO_BRIDGE, tables.STUDIOS, tables.MEDIA_AFFINITY, tables.STREAMED_GAMES
+    )
+    links = bridge.selectExpr(
         "app_id", "if(is_studio_pointer, developer_id, NULL) AS developer_id" if pointed_games_only else "developer_id"
     )
-    dimension = cleaned.read(tables.STUDIOS).select("developer_id", *_STUDIO_FACTS)
-    studios = lookup(links, dimension, "developer_id", spread_by=["app_id"])
-    success = cleaned.read(tables.MEDIA_AFFINITY).where("is_chosen").select("app_id", "has_successful_media")
-    games = game_facts(cleaned.read(tables.GAMES)).join(success, "app_id", "left").join(studios, "app_id", "left")
-    observations = cleaned.read(tables.STREAMED_GAMES).drop("title")
+    studios = lookup(links, dimension.select("developer_id", *_STUDIO_FACTS), "developer_id", spread_by=["app_id"])
+    success = affinity.where("is_chosen").select("app_id", "has_successful_media")
+    games = game_facts(master).join(success, "app_id", "left").join(studios, "app_id", "left")
+    observations = streamed.drop("title")
     facts = games.select("app_id", *(name for name in tables.FACT_SHEET.columns if name in games.columns))
     return conform(join_to_many(facts, observations, "app_id", ["stream_id"], "left"), tables.FACT_SHEET.schema)

@@ -20,7 +20,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ludolake.operators.shape import Schema
-from ludolake.sources.filesystem import create_marker, matching_paths
+from ludolake.sources.filesystem import create_marker, exists, matching_paths
 from ludolake.sources.formats import PARQUET, FileFormat
 
 _MARKER = "_PUBLISHED"
@@ -52,7 +52,8 @@ class Zone:
 
     def as_of_now(self) -> "Zone":
         """A view that ignores later commits, for reading datasets that were published together."""
-        return Zone(self.spark, self.root, self._commits())
+        commits = matching_paths(self.spark, f"{self.root}/{_COMMITS}/*")
+        return Zone(self.spark, self.root, frozenset(map(basename, commits)))
 
     def draft(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> Draft:
         """Write the next version of a dataset, so that it can be checked before it is published."""
@@ -114,16 +115,15 @@ class Zone:
         in_use = set(map(dirname, self.parts(name).values()))
         return [version for version in self._published(f"{self.root}/{name}/v*")[:-1] if version not in in_use]
 
-    def _commits(self) -> frozenset[str]:
+    def _is_committed(self, commit: str) -> bool:
         if self._pinned_commits is not None:
-            return self._pinned_commits
-        return frozenset(map(basename, matching_paths(self.spark, f"{self.root}/{_COMMITS}/*")))
+            return commit in self._pinned_commits
+        return exists(self.spark, f"{self.root}/{_COMMITS}/{commit}")
 
     def _published(self, versions: str) -> list[str]:
         markers = matching_paths(self.spark, f"{versions}/{_MARKER}*")
         commits = {dirname(marker): basename(marker).partition(_WITH_COMMIT)[2] for marker in markers}
-        completed = self._commits() if any(commits.values()) else ()
-        return [version for version, commit in commits.items() if not commit or commit in completed]
+        return [version for version, commit in commits.items() if not commit or self._is_committed(commit)]
 
     def _newest_first(self, name: str) -> Iterator[str]:
         """The published versions. Only as many folders are opened as the caller asks for."""

@@ -170,6 +170,7 @@ def test_valid_payloads_are_ok_at_any_length_and_depth(table):
     invalid = [
         record(deep[:-1]), record(deep.replace("[]", "[1 2]")), record(deep) + "x", record(deep) + ",{}", record("NaN"),
         "{'a': 1}", '{"a":1},"<end of payload>"', '{"a":1},{"<end>":1}]', "[" * 50_000, "[]", "null", "", None,
+        '{"cut off": "' + 'a\\"' * 300_000,
     ]
     responses = table("source string, payload string", *(("any", each) for each in (*map(record, valid), *invalid)))
     routed = route_responses(responses, {}).select("outcome", F.variant_get("body", "$.name", "string"))
