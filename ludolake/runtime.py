@@ -43,7 +43,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark drop each action's shuffle files when it ends, for steps whose results are stored anyway."""
+    """DataFrames that are built inside drop their shuffle files once they have been stored or checkpointed."""
     return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
