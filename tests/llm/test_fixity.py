@@ -30,8 +30,9 @@ def findings_of(rows) -> set:
 
 def test_pages_come_back_from_their_files(spark, table, tmp_path):
     pages = [
-        (1, "http://x.test/é a\r\nInjected: 1", "<p>é</p>"), (2, None, None), (5, "u", ""), (5, "u", ""),
+        (1, "http://x.test/é a\r\nInjected: 1", "<p>é</p>"), (2, None, None),
         (3, "http://x.test/", RECORDS[0].decode()), (4, "http://x.test/long", prose(1, 300_000)),
+        (5, "u", ""), (5, "u", ""),
     ]
     rows = with_clashing_columns(table("page_id long, url string, html string", *pages, (None, "u", "h"))).coalesce(1)
     assert write_archives(archive_pages(rows, WHEN, archive_bytes=10_000), str(tmp_path)) == 2
