@@ -59,7 +59,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     labelled = texts_of(docs).join(F.broadcast(sample), "doc_id").select("text", "label")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
-    return checkpointed(labelled.repartition(cores, "text").distinct().withColumn("fold", fold))
+    return checkpointed(labelled.distinct().repartition(cores, "text").withColumn("fold", fold))
 
 
 def _measured(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
