@@ -1,8 +1,13 @@
 """The view of a document table that all operators share."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.llm.arrays import CHUNK_BYTES
+from ludolake.runtime import session_settings
+
 
 def readable(text: Column | str) -> Column:
     """The text with null as empty, and with U+FFFD in place of bytes that are not UTF-8."""
@@ -18,3 +23,8 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
 def fingerprint(*content: Column | str) -> Column:
     """128 bits that stand for the content, so that equal values meet without being shuffled themselves."""
     return F.struct(F.xxhash64(*content).alias("high"), F.xxhash64(F.lit(1), *content).alias("low"))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions inside hand text to Python a chunk at a time, which spares memory outside the JVM's heap."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": CHUNK_BYTES})

@@ -29,7 +29,7 @@ from ludolake.llm.arrays import (
     spread,
     text_chunks,
 )
-from ludolake.llm.corpus import fingerprint, texts_of
+from ludolake.llm.corpus import fingerprint, small_batches, texts_of
 from ludolake.operators.skew import lookup
 from ludolake.runtime import shuffle_partitions, stored
 
@@ -168,7 +168,9 @@ def jaccard_join(
     content = F.when(F.col("text").rlike(r"\S"), fingerprint("text")).alias("fingerprint")
     texts = texts_of(docs).select(F.col("doc_id").alias("id"), content, "text")
     layout = texts.drop("text").schema.add("shingles", "long").add("signature", "binary")
-    signed = stored(texts.mapInArrow(partial(_sign, forest=forest, shingle_words=shingle_words), layout), "signatures")
+    sign = partial(_sign, forest=forest, shingle_words=shingle_words)
+    with small_batches(docs.sparkSession):
+        signed = stored(texts.mapInArrow(sign, layout), "signatures")
     members = linking.collapse_copies(signed)
     chosen = linking.representatives(members)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludolake.llm.arrays import text_chunks
 from ludolake.llm.boosting import Booster, Split, isotonic_curve, predict
-from ludolake.llm.corpus import texts_of
+from ludolake.llm.corpus import small_batches, texts_of
 from ludolake.llm.toxicity_features import FEATURES, FOLDS, Lexicon, learn_lexicon
 from ludolake.runtime import checkpointed
 
@@ -92,8 +92,9 @@ def fit_toxicity(
     if toxic_share in (0, 1):
         return BaseRate(toxic_share)
 
-    lexicon = learn_lexicon(examples, toxic_share, max_terms)
-    measured = _measured(examples, lexicon)
+    with small_batches(docs.sparkSession):
+        lexicon = learn_lexicon(examples, toxic_share, max_terms)
+        measured = _measured(examples, lexicon)
     folds, toxic, features = measured[:, 0], measured[:, 1], measured[:, 2:]
     unseen_scores = np.empty(len(toxic))
     for left_out in (folds == fold for fold in range(FOLDS)):
