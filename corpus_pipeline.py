@@ -10,6 +10,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.llm.corpus import small_batches
 from ludolake.llm.decontamination import find_contamination
 from ludolake.llm.jaccard_join import jaccard_join
 from ludolake.llm.line_dedup import dedupe_lines
@@ -22,7 +23,8 @@ from ludolake.session import build_session
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     identified = docs.where(F.col("doc_id").isNotNull())
-    ids = broadcast_if_small(stored(rejected.select("doc_id"), "rejected"))
+    with small_batches(docs.sparkSession):
+        ids = broadcast_if_small(stored(rejected.select("doc_id"), "rejected"))
     return identified.join(ids, identified["doc_id"] == ids["doc_id"], "anti")
 
 
@@ -55,7 +57,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row. Each piece comes with its token `ids`, a `sequence_id` and its `offset` there."""
-    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
+    with small_batches(spark):
+        return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
