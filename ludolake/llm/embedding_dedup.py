@@ -24,7 +24,8 @@ from ludolake.runtime import stored
 
 # In fewer dimensions than this, Hadamard rotations are far from random.
 _LEAST_WIDTH = 32
-_BUCKETS_PER_VECTOR = 64
+# A false candidate costs far more than a table entry, so nearly all buckets are left empty.
+_BUCKETS_PER_VECTOR = 2048
 _TRIAL_PAIRS = 2000
 _VALUES_PER_CHUNK = 2**18
 
@@ -50,7 +51,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CrossPolytope:
-    """The hash tables for `population` vectors of one `dimension`, sized so that chance collisions stay rare."""
+    """The hash tables for vectors of one `dimension`, sized for comparing groups of up to `population`."""
 
     dimension: int
     population: int
@@ -60,17 +61,24 @@ class CrossPolytope:
     def _width(self) -> int:
         return max(_LEAST_WIDTH, 1 << (self.dimension - 1).bit_length())
 
+    def _polytopes(self) -> Iterator[int]:
+        """The number of axes of each hash in a table. The last has only as many as are still needed."""
+        wanted = _BUCKETS_PER_VECTOR * self.population
+        while wanted > 2:
+            yield min(self._width, math.ceil(wanted / 2))
+            wanted /= 2 * self._width
+
     def buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
         """Per vector its likeliest buckets in one table, its own first."""
         padded = np.zeros((self._width, len(vectors)), np.float32)
         padded[:self.dimension] = _unit(vectors).T
         keys, costs = np.full((len(vectors), 1), table + 1, np.uint64), np.zeros((len(vectors), 1), np.float32)
-        hashes = math.ceil(math.log(_BUCKETS_PER_VECTOR * self.population, 2 * self._width))
-        for rotation in np.random.default_rng(table).choice(np.float32([-1, 1]), (hashes, 3, self._width, 1)):
+        chance = np.random.default_rng(table)
+        for axes in self._polytopes():
             rotated = padded
-            for signs in rotation:
+            for signs in chance.choice(np.float32([-1, 1]), (3, self._width, 1)):
                 rotated = hadamard(rotated * signs)
-            vertices, gaps = self._nearest_vertices(rotated.T)
+            vertices, gaps = self._nearest_vertices(rotated[:axes].T)
             keys = (keys[:, :, None] * MIXER + vertices[:, None, :]).reshape(len(vectors), -1)
             costs = (costs[:, :, None] + gaps[:, None, :] ** 2).reshape(len(vectors), -1)
             likeliest = np.argsort(costs, axis=1, kind="stable")[:, :self.probes]
@@ -80,7 +88,7 @@ class CrossPolytope:
     def _nearest_vertices(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         reach, rows = np.abs(rotated, order="C"), np.arange(len(rotated))
         vertices, heights = [], []
-        for _ in range(min(self.probes // 2 + 1, self._width)):
+        for _ in range(min(self.probes // 2 + 1, reach.shape[1])):
             axes = reach.argmax(axis=1)
             vertices.append(2 * axes + (rotated[rows, axes] < 0))
             heights.append(reach[rows, axes])
@@ -158,7 +166,8 @@ def dedupe_embeddings(
     chosen = linking.representatives(members)
     distinct = items.join(chosen, ["id", "fingerprint"]).drop("fingerprint")
 
-    hashing = partial(_hash_vectors, population=chosen.count(), probes=probes, cosine=min_cosine, recall=recall)
+    population = items.groupBy("scope").count().agg(F.max("count")).first()[0]
+    hashing = partial(_hash_vectors, population=population, probes=probes, cosine=min_cosine, recall=recall)
     hashed = stored(distinct.mapInArrow(hashing, "id long, buckets array<long>"), "vector-buckets")
     residents = hashed.groupBy(F.col("buckets")[0].alias("bucket")).agg(F.min("id").alias("resident"))
     visits = lookup(hashed.select("id", F.explode("buckets").alias("bucket")), residents, "bucket", "inner")
