@@ -31,6 +31,7 @@ from ludolake.llm.arrays import (
     text_chunks,
 )
 from ludolake.llm.corpus import texts_of
+from ludolake.runtime import checkpointed, releasing_shuffles
 
 # Perfect difference sets by period: every remainder is the difference of two members.
 DIFFERENCE_COVERS = {
@@ -205,7 +206,8 @@ def dedupe_substrings(docs: DataFrame, window_words: int = 13, shard_bytes: int
         )
 
     anchors = texts.mapInArrow(search.anchors, _ANCHORS)
-    shared = anchors.groupBy("address").applyInArrow(lambda parcels: search.shared_anchors(parcels), _PLACES)
-    windows = with_documents(shared, search.extended, _WINDOWS)
+    with releasing_shuffles(docs.sparkSession):
+        shared = anchors.groupBy("address").applyInArrow(lambda parcels: search.shared_anchors(parcels), _PLACES)
+        windows = with_documents(checkpointed(shared), search.extended, _WINDOWS)
     repeated = windows.groupBy("address").applyInArrow(lambda parcels: search.repeated_windows(parcels), _PLACES)
     return with_documents(repeated, search.trimmed, _RESULT)
