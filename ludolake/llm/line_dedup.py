@@ -98,7 +98,8 @@ def _meeting_lines(texts: DataFrame, distinct: DataFrame, scheme: SegmentScheme)
 
     placed = keyed.join(distinct.select("line_id", *_PLACE), "line_id")
     wanted = placed.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_id", "line_no", "keys")).alias("wanted"))
-    opened = computed_once(texts.join(wanted, _DOCUMENT).withColumn("text", _split("text")), ["text"])
+    asked = texts.join(checkpointed(wanted), _DOCUMENT)
+    opened = computed_once(asked.withColumn("text", _split("text")), ["text"])
     with_lines = F.transform("wanted", lambda each: each.withField("line", _content(F.get("text", each.line_no))))
     fetched = opened.select(*_DOCUMENT, F.inline(with_lines)).withColumn("place", F.struct(*_PLACE)).drop(*_PLACE)
     sketched = fetched.withColumns({"length": F.length("line"), "parity": bigram_parity(F.col("line"))})
