@@ -113,17 +113,21 @@ class _Search:
 
     @property
     def shard_sql(self) -> str:
+        """A document's address, as `_shards` computes it."""
         return f"-1 - pmod(doc_id, {_ID_MODULUS}) * {_ID_FACTOR} % {_ID_MODULUS} % {self.addresses}"
 
-    def _send(self, hashes: np.ndarray, columns: Columns, rule: Rule) -> list[pa.RecordBatch]:
-        """Apply the rule here first, so that a frequent hash reaches its address only once from each chunk."""
-        proofs = [columns["proof"]] if "proof" in columns else []
-        reported, witnesses = _judge([*proofs, hashes], columns["doc_id"], rule)
-        keyed = {"doc_id": None, "position": None, "key": hashes.astype(np.int32)} | columns
-        bare = keyed | {name: np.zeros_like(keyed[name]) for name in keyed.keys() - {"doc_id", "position"}}
+    def _send(self, places: Columns, hashes: np.ndarray, rule: Rule, **more: np.ndarray) -> list[pa.RecordBatch]:
+        """Apply the rule here first, so that a frequent hash reaches its address only once from each chunk.
+
+        The high half of a hash is its address and the low half its key. Places that are settled already go straight
+        to their document's address, with zeros for hashes.
+        """
+        reported, witnesses = _judge([*more.values(), hashes], places["doc_id"], rule)
+        keys = {"key": hashes.astype(np.int32), **more}
+        zeros = {name: np.zeros_like(values) for name, values in keys.items()}
         return [
-            _pack((hashes >> 32).astype(np.int64) % self.addresses, keyed, ~reported | witnesses),
-            _pack(self._shards(columns["doc_id"]), bare, reported),
+            _pack((hashes >> 32).astype(np.int64) % self.addresses, places | keys, ~reported | witnesses),
+            _pack(self._shards(places["doc_id"]), places | zeros, reported),
         ]
 
     def _answer(self, parcels: pa.Table, rule: Rule) -> pa.Table:
@@ -135,6 +139,7 @@ class _Search:
         return pa.table(_pack(self._shards(places["doc_id"]), places, reported))
 
     def anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Step 1: hash the words at each cover position, as many as fit in a window after any step."""
         length, in_cover = self.window - self._period + 1, np.isin(range(self._period), DIFFERENCE_COVERS[self._period])
         for chunk in text_chunks(batches):
             words = split_words(chunk["text"])
@@ -143,12 +148,14 @@ class _Search:
             owners, positions = owners[chosen], positions[chosen]
             hashes = hash_runs(hash_strings(words.vocabulary)[words.codes], words.bounds[owners] + positions, length)
             places = {"doc_id": chunk["doc_id"].to_numpy()[owners], "position": positions.astype(np.int32)}
-            yield from self._send(hashes, places, _in_several_documents)
+            yield from self._send(places, hashes, _in_several_documents)
 
     def shared_anchors(self, parcels: pa.Table) -> pa.Table:
+        """Step 2: tell the documents which of their anchors another one has too."""
         return self._answer(parcels, _in_several_documents)
 
     def extended(self, docs: pa.Table, anchors: pa.Table) -> pa.Table:
+        """Step 3: hash every window that contains a shared anchor."""
         ids, words, owners, positions = _open_shard(docs, anchors)
         first = np.maximum(positions - self._period + 1, 0)
         last = np.minimum(positions, words.counts[owners] - self.window)
@@ -158,14 +165,15 @@ class _Search:
         hashes, proofs = (
             hash_runs(hash_strings(words.vocabulary, seed)[words.codes], starts, self.window) for seed in (1, 2)
         )
-        positions = (starts - words.bounds[owners]).astype(np.int32)
-        windows = {"doc_id": ids[owners], "position": positions, "proof": proofs.view(np.int64)}
-        return pa.Table.from_batches(self._send(hashes, windows, _after_the_first_document))
+        places = {"doc_id": ids[owners], "position": (starts - words.bounds[owners]).astype(np.int32)}
+        return pa.Table.from_batches(self._send(places, hashes, _after_the_first_document, proof=proofs.view(np.int64)))
 
     def repeated_windows(self, parcels: pa.Table) -> pa.Table:
+        """Step 4: tell the documents which of these windows an earlier one has too."""
         return self._answer(parcels, _after_the_first_document)
 
     def trimmed(self, docs: pa.Table, windows: pa.Table) -> pa.Table:
+        """Step 5: cut those windows out."""
         ids, words, owners, positions = _open_shard(docs, windows)
         starts = words.bounds[owners] + positions
         gone = covered(starts, starts + self.window, len(words.codes))
