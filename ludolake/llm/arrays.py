@@ -3,6 +3,7 @@
 Ragged data is one flat array plus `bounds`: item `i` owns the elements from `bounds[i]` up to `bounds[i + 1]`.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,6 +18,9 @@ CHUNK_BYTES = 4 * 2**20
 # An odd 64-bit constant with well-mixed bits: 2^64 divided by the golden ratio.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+# Lower-cases A to Z, and turns every other ASCII character but letters and digits into a space.
+_FOLDED = np.frombuffer(re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of items with these lengths."""
@@ -107,6 +111,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words(bounds_of(is_word)[parts.offsets.to_numpy()], codes[is_word], encoded.dictionary)
 
 
+def split_alphanumeric(texts: pa.Array) -> Words:
+    """Split into runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased."""
+    data, bounds = flat_bytes(texts)
+    return split_words(binaries(_FOLDED[data], bounds).view(pa.string()))
+
+
 def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

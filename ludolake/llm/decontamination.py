@@ -4,11 +4,11 @@ A benchmark window is a set of shingles, each with its offset. They are ordered
 and only the shortest prefix that no occurrence can miss entirely is indexed. A document shingle that joins a prefix
 fixes where the window would start; if the window fits the document there, the span is verified word by word.
 
-The benchmark travels to the documents in blocks of bounded size, so document text is never shuffled.
+A benchmark that is measured as small travels to the documents as one index, so no text is shuffled. A larger one
+is joined as a table, by `window_join`.
 """
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,25 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ludolake.llm.arrays import Words, binaries, covered, flat_bytes, portions, split_words, spread, text_chunks
+from ludolake.llm.arrays import Words, covered, portions, split_alphanumeric, spread, text_chunks
 from ludolake.llm.corpus import readable, texts_of
-from ludolake.operators.shape import union_all
+from ludolake.llm.window_join import join_windows, slack_of
 from ludolake.runtime import stored
 
-BLOCK_BYTES = 2 * 2**20
+BROADCAST_BYTES = 2 * 2**20
 
-# Lower-cases A to Z, and turns every other ASCII character but letters and digits into a space.
-_FOLDED = np.frombuffer(re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower()), np.uint8)
 _UNKNOWN, _PADDING = -1, -2
 _CANDIDATES_AT_ONCE = 2**17
+_BYTES_PER_ITEM = 16
 _HITS = "doc_id long, n_words long, hit_words array<int>, item_ids array<string>"
 
 
-def _words(texts: pa.Array) -> Words:
-    data, bounds = flat_bytes(texts)
-    return split_words(binaries(_FOLDED[data], bounds).view(pa.string()))
-
-
 def _pair_shingles(words: np.ndarray) -> np.ndarray:
     """A code for each word with the next, along the last axis. A single word's shingle is its own number."""
     return (words[..., :-1].astype(np.int64) + 1) << 32 | words[..., 1:]
@@ -44,7 +38,7 @@ def _pair_shingles(words: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Windows:
-    """The distinct windows of a benchmark block, as padded rows of word numbers, and the items that have them."""
+    """The distinct windows of a small benchmark, as padded rows of word numbers, and the items that have them."""
 
     vocabulary: pa.Array
     words: np.ndarray
@@ -54,17 +48,17 @@ class Windows:
     items: np.ndarray
 
     @staticmethod
-    def of(block: list[Row], window_words: int, min_containment: float) -> "Windows":
+    def of(benchmark: list[Row], window_words: int, min_containment: float) -> "Windows":
         """Cut `(item_id, text)` rows into windows. `slack` is how many words of each an occurrence may lack."""
-        words = _words(pa.array([item.text for item in block], pa.string()))
+        words = split_alphanumeric(pa.array([item.text for item in benchmark], pa.string()))
         items, starts = spread(np.maximum(words.counts - window_words + 1, words.counts > 0))
         steps = np.arange(window_words)
         spans = np.pad(words.codes, (0, window_words))[(words.bounds[items] + starts)[:, None] + steps]
         spans[steps >= words.counts[items, None]] = _PADDING
         distinct, numbers = np.unique(spans, axis=0, return_inverse=True)
         order, lengths = np.argsort(numbers), (distinct != _PADDING).sum(axis=1)
-        slack = lengths - np.ceil(np.round(lengths * min_containment, 9)).astype(np.int64)
-        item_ids = pa.array([item.item_id for item in block], pa.string())
+        slack = slack_of(lengths, min_containment)
+        item_ids = pa.array([item.item_id for item in benchmark], pa.string())
         item_bounds = np.searchsorted(numbers[order], np.arange(len(distinct) + 1))
         return Windows(words.vocabulary, distinct, slack, item_ids, item_bounds, items[order])
 
@@ -99,7 +93,7 @@ def _count_shingles(
 ) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(len(shingles), np.int64)
     for chunk in text_chunks(batches):
-        _, found = _occurrences(_numbered(_words(chunk["text"]), vocabulary), shingles)
+        _, found = _occurrences(_numbered(split_alphanumeric(chunk["text"]), vocabulary), shingles)
         counts += np.bincount(found, minlength=len(shingles))
     yield pa.record_batch({"shingle": np.flatnonzero(counts), "occurrences": counts[counts > 0]})
 
@@ -145,7 +139,7 @@ class PrefixIndex:
         """Per document, the positions of its words that are hit and the items that hit them."""
         windows, item_counts = self.windows, np.diff(self.windows.item_bounds)
         for chunk in text_chunks(batches):
-            words = _words(chunk["text"])
+            words = split_alphanumeric(chunk["text"])
             is_hit, doc_items = np.zeros(len(words.codes), bool), np.empty(0, np.int64)
             for docs, starts, rows in self._matches(words):
                 is_hit |= covered(starts, starts + windows.lengths(rows), len(is_hit))
@@ -164,18 +158,7 @@ class PrefixIndex:
             })
 
 
-def _blocks(items: Iterable[Row], block_bytes: int) -> Iterator[list[Row]]:
-    block, size = [], 0
-    for item in items:
-        if block and size + item.size > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append(item)
-        size += item.size
-    yield block
-
-
-def _search_block(texts: DataFrame, windows: Windows) -> DataFrame:
+def _search_with_index(texts: DataFrame, windows: Windows) -> DataFrame:
     shingles, _ = windows.shingles()
     known = np.unique(shingles[shingles >= 0])
     counting = partial(_count_shingles, vocabulary=windows.vocabulary, shingles=known)
@@ -194,14 +177,15 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     min_containment: float = 1.0,
-    block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Find in each document the runs of `window_words` consecutive words of a benchmark's `(item_id, text)` rows.
 
     Returns per `doc_id`: `n_words`, the sorted positions of the words inside an occurrence, `hit_words`, and the
     `item_ids` that occur, sorted as strings. A span is an occurrence if the share `min_containment` of the window's
     words stand in their places. An item of fewer words is one window. Words are runs of ASCII letters, digits and
-    non-ASCII characters, with A to Z lower-cased. The corpus is read twice for every `block_bytes` of benchmark.
+    non-ASCII characters, with A to Z lower-cased. The corpus is read twice. A benchmark is collected only if it
+    measures at most `broadcast_bytes`, and the result is the same either way.
 
     Null and empty texts have no words, on either side, and texts of any length are searched in full. An item
     without an id is left out. Repeated items count once, and rows that share a `doc_id` are reported together.
@@ -209,7 +193,9 @@ def find_contamination(
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must lie in (0, 1].")
     items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text")).dropna()
-    sized = items.withColumn("size", F.octet_length("text") + F.octet_length("item_id")).toLocalIterator()
-    blocks = (Windows.of(block, window_words, min_containment) for block in _blocks(sized, block_bytes))
-    hits = union_all(*(_search_block(texts_of(docs), windows) for windows in blocks))
+    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + _BYTES_PER_ITEM)).first()[0] or 0
+    if size <= broadcast_bytes:
+        hits = _search_with_index(texts_of(docs), Windows.of(items.collect(), window_words, min_containment))
+    else:
+        hits = join_windows(texts_of(docs), items, window_words, min_containment)
     return hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), _merged("hit_words"), _merged("item_ids"))

@@ -1,0 +1,197 @@
+"""The prefix-filtered set join for a benchmark that is too large to broadcast.
+
+Windows, their shingles and the shingles' frequencies all stay in tables. The corpus is read twice, whatever the
+benchmark's size: once to count the benchmark's shingles, and once to fetch the words around those that stand in a
+prefix. A Bloom filter of bounded size keeps nearly all other shingles out of the shuffles, and never loses one.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ludolake.llm.arrays import (
+    Words,
+    bounds_of,
+    hash_runs,
+    hash_strings,
+    portions,
+    split_alphanumeric,
+    spread,
+    text_chunks,
+)
+from ludolake.llm.corpus import fingerprint, small_batches
+from ludolake.operators.shape import union_all
+from ludolake.operators.skew import lookup
+from ludolake.runtime import stored
+
+FILTER_BYTES = 32 * 2**20
+
+# A window takes the longest of these of which an occurrence must leave one intact.
+_SHINGLE_WORDS = np.array([1, 2, 3, 5])
+# Where a hash holds the six-bit numbers of its filter bits. Its high half picks their cell.
+_BIT_FIELDS = (8, 14, 20, 26)
+_WORDS_AT_ONCE = 2**20
+
+_WINDOWS = "item_id string, words string, length long, slack long, shingle_words long, shingles array<long>"
+_PROBES = "doc_id long, n_words long, shingle long, position long, context_start long, context string"
+
+
+def slack_of(lengths: np.ndarray, min_containment: float) -> np.ndarray:
+    """How many words an occurrence may lack of windows with these lengths."""
+    return lengths - np.maximum(np.ceil(np.round(lengths * min_containment, 9)).astype(np.int64), 1)
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """A set of 64-bit hashes that may claim a few more. Each sets some bits in one of the 64-bit `cells`."""
+
+    cells: np.ndarray
+
+    @staticmethod
+    def of(hashes: DataFrame, most_bytes: int) -> "BloomFilter":
+        """Fill the cells from a table of one column. Only the cells are collected."""
+        size = max(1, min(hashes.count() // 2, most_bytes // 8))
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(hash, {field}) & 63))" for field in _BIT_FIELDS)
+        filled = hashes.toDF("hash").groupBy(F.pmod(F.shiftright("hash", 32), F.lit(size))).agg(F.bit_or(F.expr(bits)))
+        numbers, values = (column.to_numpy() for column in filled.toArrow().columns)
+        cells = np.zeros(size, np.int64)
+        cells[numbers] = values
+        return BloomFilter(cells)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """False only for hashes that are not in the set."""
+        bits = np.bitwise_or.reduce([1 << (hashes >> field & 63) for field in _BIT_FIELDS])
+        return self.cells[(hashes >> 32) % len(self.cells)] & bits == bits
+
+
+def _spelled(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of words, each joined by spaces."""
+    runs, steps = spread(lengths)
+    spellings = words.vocabulary.take(words.codes[starts[runs] + steps])
+    return pc.binary_join(pa.ListArray.from_arrays(bounds_of(lengths), spellings), " ")
+
+
+def _cut_windows(
+    batches: Iterator[pa.RecordBatch], window_words: int, min_containment: float
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        words = split_alphanumeric(chunk["text"])
+        hashes, lengths = hash_strings(words.vocabulary)[words.codes], np.minimum(words.counts, window_words)
+        for length in np.unique(lengths[lengths > 0]):
+            slack = slack_of(length, min_containment)
+            size = _SHINGLE_WORDS[_SHINGLE_WORDS * (slack + 1) <= length].max()
+            offsets = np.arange(length - size + 1)
+            items, positions = spread(np.where(lengths == length, words.counts - length + 1, 0))
+            for some in portions(np.full(len(items), length), _WORDS_AT_ONCE):
+                starts = words.bounds[items[some]] + positions[some]
+                shingles = hash_runs(hashes, (starts[:, None] + offsets).ravel(), size).view(np.int64)
+                yield pa.record_batch({
+                    "item_id": chunk["item_id"].take(items[some]),
+                    "words": _spelled(words, starts, np.full_like(starts, length)),
+                    "length": np.full_like(starts, length),
+                    "slack": np.full_like(starts, slack),
+                    "shingle_words": np.full_like(starts, size),
+                    "shingles": pa.ListArray.from_arrays(np.arange(0, len(shingles) + 1, len(offsets)), shingles),
+                })
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """A pass over the corpus for the `wanted` shingles, which have one of the `sizes`."""
+
+    wanted: BloomFilter
+    sizes: list[int]
+    window_words: int
+
+    def _passing(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per size, the document, position and hash of each shingle that the filter lets through."""
+        hashes = hash_strings(words.vocabulary)[words.codes]
+        for size in self.sizes:
+            docs, positions = spread(np.maximum(words.counts - size + 1, 0))
+            shingles = hash_runs(hashes, words.bounds[docs] + positions, size).view(np.int64)
+            passes = self.wanted.may_hold(shingles)
+            yield size, docs[passes], positions[passes], shingles[passes]
+
+    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each of the shingles occurs in each chunk."""
+        for chunk in text_chunks(batches):
+            for *_, shingles in self._passing(split_alphanumeric(chunk["text"])):
+                yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "occurrences"])
+
+    def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each occurrence with all the words that a window around it can reach, and one bare row per document."""
+        names = [column.split()[0] for column in _PROBES.split(",")]
+        for chunk in text_chunks(batches):
+            words = split_alphanumeric(chunk["text"])
+            blanks = [pa.nulls(len(chunk), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.string())]
+            yield pa.record_batch([chunk["doc_id"], words.counts, *blanks], names)
+            for size, docs, positions, shingles in self._passing(words):
+                ids, n_words = chunk["doc_id"].take(docs), words.counts[docs]
+                firsts = np.maximum(positions + size - self.window_words, 0)
+                lengths = np.minimum(positions + self.window_words, n_words) - firsts
+                for some in portions(lengths, _WORDS_AT_ONCE):
+                    context = _spelled(words, words.bounds[docs[some]] + firsts[some], lengths[some])
+                    places = [column[some] for column in (ids, n_words, shingles, positions, firsts)]
+                    yield pa.record_batch([*places, context], names)
+
+
+def _prefixes(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each distinct window with every `shingle` of its prefix that the corpus has at all, and its `offset`.
+
+    A missing word spoils as many shingles as they have words, so the prefix is one longer than all that can be.
+    """
+    distinct = windows.drop("item_id").distinct()
+    placed = distinct.select("window", F.posexplode("shingles").alias("offset", "shingle"))
+    counted = lookup(placed, frequencies, "shingle").fillna(0, ["frequency"])
+    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "offset"))).alias("by_rarity")
+    ordered = counted.groupBy("window").agg(by_rarity).join(distinct, "window")
+    prefix = F.slice("by_rarity", 1, (F.col("shingle_words") * F.col("slack") + 1).cast("int"))
+    return ordered.select("window", "words", "length", "slack", F.inline(prefix)).where("frequency > 0")
+
+
+def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """`doc_id`, `window`, `start` and `length` wherever a probe puts a window inside its document and it holds."""
+    met = lookup(probes, prefixes, "shingle", "inner").withColumn("start", F.col("position") - F.col("offset"))
+    span = F.expr("slice(split(context, ' '), int(start - context_start + 1), int(length))")
+    agreeing = F.zip_with(span, F.split("words", " "), lambda found, wanted: found == wanted)
+    contained = F.size(F.array_remove(agreeing, True)) <= F.col("slack")
+    fits = F.expr("start >= 0 AND start + length <= n_words")
+    return met.where(F.when(fits, contained)).select("doc_id", "window", "start", "length").distinct()
+
+
+def join_windows(
+    texts: DataFrame, items: DataFrame, window_words: int, min_containment: float, filter_bytes: int = FILTER_BYTES
+) -> DataFrame:
+    """Join `(doc_id, text)` with the windows of `(item_id, text)`, both without nulls.
+
+    Returns several rows per `doc_id`, each with its `n_words`, some of its `hit_words` or some of its `item_ids`.
+    The Bloom filters take at most `filter_bytes` each; smaller ones shuffle more and give the same result.
+    """
+    with small_batches(texts.sparkSession):
+        cutting = partial(_cut_windows, window_words=window_words, min_containment=min_containment)
+        windows = stored(items.mapInArrow(cutting, _WINDOWS).withColumn("window", fingerprint("words")), "windows")
+        sizes = windows.agg(F.collect_set("shingle_words")).first()[0]
+
+        def scan_for(shingles: DataFrame) -> _Scan:
+            return _Scan(BloomFilter.of(shingles, filter_bytes), sizes, window_words)
+
+        counting = scan_for(windows.select(F.explode("shingles"))).count
+        counts = texts.mapInArrow(counting, "shingle long, occurrences long")
+        frequencies = counts.groupBy("shingle").agg(F.sum("occurrences").alias("frequency"))
+        prefixes = stored(_prefixes(windows, frequencies), "window-prefixes")
+        probes = stored(texts.mapInArrow(scan_for(prefixes.select("shingle")).probe, _PROBES), "window-probes")
+
+    found = stored(_occurrences(probes, prefixes), "window-occurrences")
+    owners = windows.select("window", "item_id").distinct()
+    quoted = lookup(found.select("doc_id", "window").distinct(), owners, "window", "inner")
+    return union_all(
+        probes.where("shingle IS NULL").select("doc_id", "n_words"),
+        found.selectExpr("doc_id", "sequence(int(start), int(start + length - 1)) AS hit_words"),
+        quoted.select("doc_id", F.array("item_id").alias("item_ids")),
+    )
