@@ -27,7 +27,7 @@ from ludolake.llm.arrays import (
 )
 from ludolake.llm.corpus import fingerprint, small_batches
 from ludolake.operators.shape import union_all
-from ludolake.operators.skew import lookup
+from ludolake.operators.skew import broadcast_if_small, lookup
 from ludolake.runtime import stored
 
 FILTER_BYTES = 32 * 2**20
@@ -145,14 +145,16 @@ def _prefixes(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
     """Each distinct window with every `shingle` of its prefix that the corpus has at all, and its `offset`.
 
     A missing word spoils as many shingles as they have words, so the prefix is one longer than all that can be.
+    Absent shingles are the rarest, so it is enough to order the present ones and to cut the suffix off.
     """
-    distinct = windows.drop("item_id").distinct()
-    placed = distinct.select("window", F.posexplode("shingles").alias("offset", "shingle"))
-    counted = lookup(placed, frequencies, "shingle").fillna(0, ["frequency"])
-    by_rarity = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "offset"))).alias("by_rarity")
-    ordered = counted.groupBy("window").agg(by_rarity).join(distinct, "window")
-    prefix = F.slice("by_rarity", 1, (F.col("shingle_words") * F.col("slack") + 1).cast("int"))
-    return ordered.select("window", "words", "length", "slack", F.inline(prefix)).where("frequency > 0")
+    suffix = F.expr("int(size(shingles) - shingle_words * slack - 1) AS suffix")
+    placed = windows.select("window", suffix, F.posexplode("shingles").alias("offset", "shingle"))
+    by_rarity = F.sort_array(F.collect_set(F.struct("frequency", "shingle", "offset"))).alias("present")
+    ordered = lookup(placed, frequencies, "shingle", "inner").groupBy("window", "suffix").agg(by_rarity)
+    spelled = windows.select("window", "words", "length", "slack").distinct()
+    return ordered.where("size(present) > suffix").join(spelled, "window").selectExpr(
+        *spelled.columns, "inline(slice(present, 1, size(present) - suffix))"
+    )
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
@@ -183,8 +185,8 @@ def join_windows(
 
         counting = scan_for(windows.select(F.explode("shingles"))).count
         counts = texts.mapInArrow(counting, "shingle long, occurrences long")
-        frequencies = counts.groupBy("shingle").agg(F.sum("occurrences").alias("frequency"))
-        prefixes = stored(_prefixes(windows, frequencies), "window-prefixes")
+        frequencies = stored(counts.groupBy("shingle").agg(F.sum("occurrences").alias("frequency")), "frequencies")
+        prefixes = stored(_prefixes(windows, broadcast_if_small(frequencies)), "window-prefixes")
         probes = stored(texts.mapInArrow(scan_for(prefixes.select("shingle")).probe, _PROBES), "window-probes")
 
     found = stored(_occurrences(probes, prefixes), "window-occurrences")
