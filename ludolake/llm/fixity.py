@@ -8,20 +8,24 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.llm.warc import SOUND, list_spans
+from ludolake.llm.warc import SOUND, list_file_spans, list_spans
 from ludolake.operators.shape import union_labelled
 from ludolake.runtime import checkpointed, stored
 
-_LARGEST_ARCHIVE = 2**31
+_BALANCED_BYTES = 2**31
+_EVERYTHING = 2**63 - 1
 _NODE = ["archive", "node"]
 
 
 @dataclass(frozen=True)
 class TreeShape:
-    """A leaf covers `range_bytes` of offsets and a node `fan_out` children. All trees have the same height."""
+    """A leaf covers `range_bytes` of offsets and a node `fan_out` children.
+
+    All trees have the same height, so the root of an archive beyond 2 GiB has more children.
+    """
 
     range_bytes: int = 2**16
     fan_out: int = 32
@@ -29,8 +33,8 @@ class TreeShape:
     @property
     def widths(self) -> list[int]:
         """For each level from the leaves to the root, how many positions of the level below a node covers."""
-        height = math.ceil(round(math.log(_LARGEST_ARCHIVE / self.range_bytes, self.fan_out), 9))
-        return [self.range_bytes, *[self.fan_out] * height]
+        height = math.ceil(round(math.log(_BALANCED_BYTES / self.range_bytes, self.fan_out), 9))
+        return [self.range_bytes, *[self.fan_out] * (height - 1), _EVERYTHING]
 
 
 def _parent(width: int) -> Column:
@@ -88,6 +92,18 @@ def _findings(spans: DataFrame, names: list[str]) -> DataFrame:
     return disputed.select("archive", F.inline(F.when(trusted, missing).otherwise(surplus)))
 
 
+def _audit(spans: Mapping[str, DataFrame], shape: TreeShape) -> DataFrame:
+    names = list(spans)
+    levels = merkle_levels(stored(union_labelled(spans, "replica"), "archive-spans"), shape)
+    findings = _findings(mismatching_spans(levels, len(names), shape), names)
+    expected = _compared(levels[-1], len(names)).select("archive", "agree", F.explode(F.lit(names)).alias("replica"))
+    audited = expected.join(levels[-1], ["archive", "replica"], "left").join(findings, ["archive", "replica"], "left")
+    return audited.fillna(0, ["n_records", "n_damaged"]).selectExpr(
+        "archive", "replica", "digest AS root_sha256", "agree AS roots_agree", "n_records", "n_damaged",
+        "finding", "offset", "length", "record_id", "target_uri", "repair_from",
+    )
+
+
 def audit_replicas(replicas: Mapping[str, DataFrame], shape: TreeShape = TreeShape()) -> DataFrame:
     """Compare named replicas, each a table of `(archive, content)`, and locate what is wrong in which.
 
@@ -102,13 +118,9 @@ def audit_replicas(replicas: Mapping[str, DataFrame], shape: TreeShape = TreeSha
     Roots that differ without any finding mean that the same records are reordered or repeated. Damage that all
     replicas share shows only in `n_damaged`. A null or empty file is unreadable, and repeated rows count once.
     """
-    names = list(replicas)
-    spans = union_labelled({name: list_spans(archives) for name, archives in replicas.items()}, "replica")
-    levels = merkle_levels(stored(spans, "archive-spans"), shape)
-    findings = _findings(mismatching_spans(levels, len(names), shape), names)
-    expected = _compared(levels[-1], len(names)).select("archive", "agree", F.explode(F.lit(names)).alias("replica"))
-    audited = expected.join(levels[-1], ["archive", "replica"], "left").join(findings, ["archive", "replica"], "left")
-    return audited.fillna(0, ["n_records", "n_damaged"]).selectExpr(
-        "archive", "replica", "digest AS root_sha256", "agree AS roots_agree", "n_records", "n_damaged",
-        "finding", "offset", "length", "record_id", "target_uri", "repair_from",
-    )
+    return _audit({name: list_spans(archives) for name, archives in replicas.items()}, shape)
+
+
+def audit_folders(spark: SparkSession, folders: Mapping[str, str], shape: TreeShape = TreeShape()) -> DataFrame:
+    """The rows of `audit_replicas` for replicas that are named folders. Their files may have any size."""
+    return _audit({name: list_file_spans(spark, folder) for name, folder in folders.items()}, shape)

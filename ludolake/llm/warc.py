@@ -1,6 +1,7 @@
 """Writing pages as WARC files (ISO 28500), and listing the records of such files even when they are damaged.
 
-Archives are rows of a name, `archive`, and the file's bytes, `content`, so one file holds less than 2 GiB.
+As rows, archives are a name, `archive`, and the file's bytes, `content`, which must be less than 2 GiB. Files of any
+size are listed where they lie, a block at a time.
 """
 
 import base64
@@ -8,27 +9,32 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import batched
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.llm.corpus import readable
 from ludolake.operators.shape import no_rows
+from ludolake.runtime import shuffle_partitions
 from ludolake.sources.filesystem import exists
 
 SOUND, BAD_DIGEST, UNREADABLE = "sound", "bad_digest", "unreadable"
+BLOCK_BYTES = 8 * 2**20
 
 _GZIP_MAGIC, _GZIP_FORMAT = b"\x1f\x8b\x08", 31
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
-_INFLATE_STEP = 2**14
+_LONGEST_START = len(b"WARC/1.1\r\n")
+_STEP = 2**14
+_SPANS_PER_BATCH = 10_000
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
 
@@ -44,7 +50,32 @@ class Span(NamedTuple):
 
 
 _SPAN_TYPES = (pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.string(), pa.string())
-_SPAN_COLUMNS = "offset long, length long, sha256 binary, state string, record_id string, target_uri string"
+_SPANS = "archive string, offset long, length long, sha256 binary, state string, record_id string, target_uri string"
+
+
+class FileBytes:
+    """An open file that can be sliced like its bytes, while only the block of the latest slice is held."""
+
+    def __init__(self, file: pa.NativeFile, block_bytes: int = BLOCK_BYTES):
+        self._file, self._size, self._block_bytes = file, file.size(), block_bytes
+        self._start, self._block = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> memoryview:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._block):
+            wanted = min(max(stop - start, self._block_bytes), self._size - start)
+            self._start, self._block = start, memoryview(self._file.read_at(wanted, start))
+        return self._block[start - self._start:stop - self._start]
+
+
+Content = memoryview | FileBytes
+
+
+def _filesystem(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
 
 
 def resource_record(page_id: int, url: str, html: str, captured_at: datetime) -> bytes:
@@ -97,7 +128,7 @@ def write_archives(archives: DataFrame, folder: str) -> int:
     A file appears under its name only when it is complete, so a task may be lost and run again.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+        filesystem, root = _filesystem(folder)
         filesystem.create_dir(root)
         for batch in batches:
             for name, content in zip(batch["archive"].to_pylist(), batch["content"]):
@@ -111,19 +142,19 @@ def write_archives(archives: DataFrame, folder: str) -> int:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.warc` and `.warc.gz` files in a folder. A folder that does not exist has none."""
+    """The non-empty `.warc` and `.warc.gz` files in a folder. A folder that does not exist has none."""
     if not exists(spark, folder):
         return no_rows(spark, "archive string, content binary")
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select(F.col("_metadata.file_name").alias("archive"), "content")
+    return files.select(F.substring_index("path", "/", -1).alias("archive"), "content")
 
 
-def _inflate(content: memoryview, offset: int) -> tuple[bytes, int]:
+def _inflate(content: Content, offset: int) -> tuple[bytes, int]:
     """The gzip member at the offset and where it ends; no bytes if it is damaged or cut off."""
     inflater, parts = zlib.decompressobj(_GZIP_FORMAT), []
     try:
         while not inflater.eof and offset < len(content):
-            step = content[offset:offset + _INFLATE_STEP]
+            step = content[offset:offset + _STEP]
             parts.append(inflater.decompress(step))
             offset += len(step)
     except zlib.error:
@@ -131,52 +162,88 @@ def _inflate(content: memoryview, offset: int) -> tuple[bytes, int]:
     return b"".join(parts) if inflater.eof else b"", offset - len(inflater.unused_data)
 
 
-def _digest_holds(stated: str, block: memoryview) -> bool:
+def _steps(content: Content, start: int, end: int) -> Iterator[memoryview]:
+    return (content[at:min(at + _STEP, end)] for at in range(start, end, _STEP))
+
+
+def _digest(algorithm: str, parts: Iterable[memoryview]) -> bytes:
+    hashed = hashlib.new(algorithm)
+    for part in parts:
+        hashed.update(part)
+    return hashed.digest()
+
+
+def _digest_holds(stated: str, block: Iterable[memoryview]) -> bool:
     """Digests are stated in base 32 or 16. One that is absent or of an unknown algorithm cannot fail."""
     algorithm, _, value = stated.lower().partition(":")
     if (algorithm := algorithm.replace("-", "")) not in ("md5", "sha1", "sha256", "sha512"):
         return True
-    digest = hashlib.new(algorithm, block).digest()
+    digest = _digest(algorithm, block)
     return value.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
 
 
-def _read_record(content: memoryview, offset: int) -> Span | None:
+def _header_at(content: Content, start: int) -> re.Match | None:
+    """Look as far ahead as it takes to see a blank line."""
+    size = _STEP
+    while not (header := _HEADER.match(ahead := content[start:start + size])):
+        if len(ahead) < size or _BLANK_LINE in bytes(ahead):
+            break
+        size *= 2
+    return header
+
+
+def _read_record(content: Content, offset: int) -> Span | None:
     data, start, member_end = content, offset, None
     if content[offset:offset + len(_GZIP_MAGIC)] == _GZIP_MAGIC:
         inflated, member_end = _inflate(content, offset)
         data, start = memoryview(inflated), 0
-    if not (header := _HEADER.match(data, start)):
+    if not (header := _header_at(data, start)):
         return None
     lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))
     fields = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    block_end = header.end() + int(fields["content-length"])
+    block_start = start + header.end()
+    block_end = block_start + int(fields["content-length"])
     if data[block_end:block_end + len(_BLANK_LINE)] != _BLANK_LINE:
         return None
-    stored = content[offset:member_end or block_end + len(_BLANK_LINE)]
-    state = SOUND if _digest_holds(fields.get("warc-block-digest", ""), data[header.end():block_end]) else BAD_DIGEST
-    digest = hashlib.sha256(stored).digest()
-    return Span(offset, len(stored), digest, state, fields.get("warc-record-id"), fields.get("warc-target-uri"))
+    holds = _digest_holds(fields.get("warc-block-digest", ""), _steps(data, block_start, block_end))
+    end, state = member_end or block_end + len(_BLANK_LINE), SOUND if holds else BAD_DIGEST
+    digest = _digest("sha256", _steps(content, offset, end))
+    return Span(offset, end - offset, digest, state, fields.get("warc-record-id"), fields.get("warc-target-uri"))
+
 
+def _next_start(content: Content, offset: int) -> int | None:
+    """The first place from the offset on that looks like the start of a record."""
+    for at in range(offset, len(content), _STEP):
+        if found := _RECORD_START.search(content[at:at + _STEP + _LONGEST_START]):
+            return at + found.start()
+    return None
 
-def spans_of(content: memoryview) -> Iterator[Span]:
+
+def spans_of(content: Content) -> Iterator[Span]:
     """Spans that cover every byte of an archive. After damage, reading resumes at the next readable record."""
     def unreadable(start: int, end: int) -> Iterator[Span]:
         if start < end or not content:
-            yield Span(start, end - start, hashlib.sha256(content[start:end]).digest(), UNREADABLE, None, None)
+            yield Span(start, end - start, _digest("sha256", _steps(content, start, end)), UNREADABLE, None, None)
 
     read_to = search_from = 0
-    while candidate := _RECORD_START.search(content, search_from):
-        if record := _read_record(content, candidate.start()):
+    while (candidate := _next_start(content, search_from)) is not None:
+        if record := _read_record(content, candidate):
             yield from unreadable(read_to, record.offset)
             yield record
             read_to = search_from = record.offset + record.length
         else:
-            search_from = candidate.start() + 1
+            search_from = candidate + 1
     yield from unreadable(read_to, len(content))
 
 
+def _span_batches(name: pa.Scalar, content: Content) -> Iterator[pa.RecordBatch]:
+    for spans in batched(spans_of(content), _SPANS_PER_BATCH):
+        columns = [pa.array(values, kind) for values, kind in zip(zip(*spans), _SPAN_TYPES)]
+        yield pa.record_batch([pa.repeat(name, len(spans)), *columns], ["archive", *Span._fields])
+
+
 def list_spans(archives: DataFrame) -> DataFrame:
     """`archive` and the fields of `Span`, for plain files and those with a gzip member per record.
 
@@ -185,9 +252,30 @@ def list_spans(archives: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(*batch.columns):
-                spans = list(spans_of(memoryview(content.as_buffer() or b"").cast("B")))
-                columns = [pa.array(values, kind) for values, kind in zip(zip(*spans), _SPAN_TYPES)]
-                yield pa.record_batch([pa.repeat(name, len(spans)), *columns], ["archive", *Span._fields])
+                yield from _span_batches(name, memoryview(content.as_buffer() or b"").cast("B"))
 
     named = archives.where(F.col("archive").isNotNull()).select("archive", F.coalesce("content", F.lit(b"")))
-    return named.mapInArrow(scan, f"archive string, {_SPAN_COLUMNS}")
+    return named.mapInArrow(scan, _SPANS)
+
+
+def list_file_spans(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The rows of `list_spans` for the archives in a shared folder, given as an absolute path or URI.
+
+    Files may have any size, also none: a task holds `block_bytes` of one, and one inflated record. A folder that does
+    not exist has no archives.
+    """
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _filesystem(folder)
+        entries = filesystem.get_file_info(FileSelector(root, allow_not_found=True))
+        names = [each.base_name for each in entries if each.is_file and each.base_name.endswith((".warc", ".warc.gz"))]
+        yield pa.record_batch({"archive": pa.array(names, pa.string())})
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _filesystem(folder)
+        for batch in batches:
+            for name in batch["archive"]:
+                with filesystem.open_input_file(f"{root.rstrip('/')}/{name}") as file:
+                    yield from _span_batches(name, FileBytes(file, block_bytes))
+
+    listed = spark.range(1, numPartitions=1).mapInArrow(list_names, "archive string")
+    return listed.repartition(shuffle_partitions(spark)).mapInArrow(scan, _SPANS)

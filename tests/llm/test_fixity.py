@@ -4,11 +4,21 @@ import gzip
 from datetime import UTC, datetime
 from itertools import accumulate
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ludolake.llm.fixity import TreeShape, audit_replicas, merkle_levels, mismatching_spans
-from ludolake.llm.warc import archive_pages, list_spans, read_archives, resource_record, spans_of, write_archives
+from ludolake.llm.fixity import TreeShape, audit_folders, audit_replicas, merkle_levels, mismatching_spans
+from ludolake.llm.warc import (
+    FileBytes,
+    archive_pages,
+    list_file_spans,
+    list_spans,
+    read_archives,
+    resource_record,
+    spans_of,
+    write_archives,
+)
 from ludolake.operators.shape import union_labelled
 from tests.llm.samples import prose, with_clashing_columns
 
@@ -55,6 +65,38 @@ def test_spans_cover_every_byte_and_reading_resumes_after_damage(compressed, at,
     spans = list(spans_of(memoryview(content)))
     assert [*(span.offset for span in spans), len(content)] == [0, *accumulate(span.length for span in spans)]
     assert sum(span.state == "sound" for span in spans) >= 17
+    assert list(spans_of(FileBytes(pa.BufferReader(content), block_bytes=100))) == spans
+
+
+def test_a_record_is_found_after_any_length_of_junk_and_with_any_length_of_header():
+    record = resource_record(1, "http://x.test/" + "a" * 100_000, "page", WHEN)
+    for junk in (*range(2**14 - 12, 2**14 + 12), 100_000):
+        spans = spans_of(FileBytes(pa.BufferReader(bytes(junk) + record), block_bytes=100))
+        assert [(span.length, span.state) for span in spans] == [(junk, "unreadable"), (len(record), "sound")]
+
+
+def test_files_read_in_blocks_give_the_spans_of_their_whole_contents(spark, table, tmp_path):
+    contents = {"a b%20é.warc.gz": flipped(WHOLE, 5000), "plain.warc": b"".join(RECORDS)[:-9], "empty.warc": b""}
+    for name, content in (contents | {"notes.txt": WHOLE}).items():
+        (tmp_path / name).write_bytes(content)
+    listed = list_file_spans(spark, str(tmp_path), block_bytes=1000)
+    assert sorted(listed.collect()) == sorted(list_spans(table(ARCHIVE, *contents.items())).collect())
+
+
+def test_a_lost_record_is_located_beyond_two_gibibytes(spark, tmp_path):
+    far, folders = 2**31 + 5, {name: tmp_path / name for name in ("whole", "cut")}
+    for name, folder in folders.items():
+        folder.mkdir()
+        with open(folder / "x.warc.gz", "wb") as file:
+            file.write(MEMBERS[0])
+            if name == "whole":
+                # The gap is a hole in the file, which takes no room on disk.
+                file.seek(far)
+                file.write(MEMBERS[1])
+    rows = audit_folders(spark, {name: str(folder) for name, folder in folders.items()}).collect()
+    assert sorted((row.replica, row.n_records, row.finding, row.offset) for row in rows) == [
+        ("cut", 1, "missing", far), ("whole", 2, "unreadable", OFFSETS[1])
+    ]
 
 
 def test_each_kind_of_damage_is_located(table):
@@ -103,3 +145,4 @@ def test_only_the_damaged_range_is_reached(table):
 def test_empty_replicas(spark, table, tmp_path):
     assert write_archives(archive_pages(table("page_id long, url string, html string"), WHEN), str(tmp_path)) == 0
     assert audit_replicas({"a": table(ARCHIVE), "b": read_archives(spark, f"{tmp_path}/none")}).collect() == []
+    assert audit_folders(spark, {"a": str(tmp_path), "b": f"{tmp_path}/none"}).collect() == []
