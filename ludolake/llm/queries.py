@@ -1,25 +1,31 @@
 """Each operator with production settings on the tables of one folder.
 
-The folder holds `documents`, `embeddings`, `pages`, `benchmark` and `labels`, each as `<name>.parquet`.
+The folder holds `documents`, `embeddings`, `pages`, `benchmark`, `labels` and `conversations`, each as
+`<name>.parquet`.
 """
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.llm.chat_format import digest_pieces, format_chats, read_back
 from ludolake.llm.decontamination import find_contamination
 from ludolake.llm.embedding_dedup import dedupe_embeddings
 from ludolake.llm.jaccard_join import jaccard_join
 from ludolake.llm.line_dedup import dedupe_lines
 from ludolake.llm.packing import pack_pieces
+from ludolake.llm.ranked_search import rank_documents
 from ludolake.llm.substring_dedup import dedupe_substrings
 from ludolake.llm.token_counts import count_tokens
 from ludolake.llm.token_pieces import token_pieces
 from ludolake.llm.toxicity import fit_toxicity
 from ludolake.llm.url_filter import Rule, filter_urls
-from ludolake.operators.skew import lookup
+from ludolake.llm.vector_codes import fit_codebooks
+from ludolake.operators.skew import join_to_many, lookup
+from ludolake.runtime import stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -126,3 +132,46 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join(read_table(spark, folder, "documents"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's eight-byte code and its error, the total error of its label, and a digest of the codebooks."""
+    vectors = read_table(spark, folder, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    # Inside a struct, a null label is a key like any other.
+    coded = stored(codebooks.encode(vectors, keep=["label"]), "codes").withColumn("label", F.struct("label"))
+    totals = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("vectors"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel())).encode()).hexdigest()
+    return join_to_many(totals, coded, "label", ["vec_id"], counted_in="vectors").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+        "is_clipped",
+    )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Per conversation, sizes and digests of what its formatted text reads back as, and its faults of turn order."""
+    spelled = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    hashed = {"turns_sha256": F.array_join(spelled, ""), "loss_sha256": F.col("loss_text")}
+    summed = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("loss_text"),
+        "formatted_chars": F.length("text"),
+        "n_faults": F.size("faults"),
+    }
+    return digest_pieces(read_back(format_chats(turns)), hashed, summed).select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_faults"
+    )
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The `chat_digests` of all conversations."""
+    return chat_digests(read_table(spark, folder, "conversations"))
+
+
+def benchmark_rankings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    return rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -90,3 +90,55 @@ SELECT doc_id, min(origin) AS class_id, (SELECT count(*) FROM links WHERE links.
        doc_id = min(origin) AS kept
 FROM reached
 GROUP BY doc_id"""
+
+BENCHMARK_RANKINGS = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL SELECT true, item_id, text FROM benchmark
+), counted AS MATERIALIZED (
+    SELECT is_item, id, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY id) AS n, count(*) OVER (PARTITION BY term) AS df,
+           count(DISTINCT id) OVER () AS n_documents, sum(tf) OVER () AS n_terms
+    FROM counted
+    WHERE NOT is_item
+), scored AS (
+    SELECT asked.id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * postings.tf // (1000 * postings.tf + 20 * (50 + 50 * n * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM postings JOIN counted AS asked USING (term)
+    WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scored
+WHERE score > 0
+QUALIFY rank <= 50"""
+
+FORMATTED_CONVERSATIONS = r"""
+WITH turns AS (
+    SELECT *, row_number() OVER own AS place, lag(role, 1, '^') OVER own AS before, lead(role) OVER own AS after
+    FROM (SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations)
+    WINDOW own AS (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, text)
+)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+       sum(if(role = 'assistant', length(text), 0))::BIGINT AS loss_chars,
+       sha256(string_agg(if(role = 'assistant', text, ''), '' ORDER BY place)) AS loss_sha256,
+       sum(length('<|im_start|>' || url_encode(role) || chr(10) || text || '<|im_end|>' || chr(10))
+           + len(regexp_extract_all(text, '<\\*\|(im_start|im_end|endoftext)\|>')))::BIGINT
+           + length('<|endoftext|>') AS formatted_chars,
+       count(*) FILTER (before || ' ' || role NOT IN (
+           '^ system', '^ user', 'system user', 'user assistant', 'assistant user', 'assistant tool',
+           'tool assistant', 'tool tool'
+       )) + count(*) FILTER (after IS NULL AND role <> 'assistant') AS n_faults
+FROM turns
+GROUP BY conv_id"""

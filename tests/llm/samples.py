@@ -12,7 +12,8 @@ DOCUMENT = "doc_id long, text string"
 CLASHING = (
     "id", "address", "block", "bucket", "class_id", "content", "doc", "features", "fingerprint", "fold", "host", "kept",
     "key", "length", "line", "lines", "n_links", "n_words", "offset", "path", "probability", "row", "rule", "score",
-    "shard", "vector", "version",
+    "shard", "vector", "version", "code", "components", "count", "error", "integers", "part", "piece", "place", "rank",
+    "section", "segments", "size", "term", "terms", "weight",
 )
 
 

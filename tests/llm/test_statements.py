@@ -12,6 +12,10 @@ ADDED_ROWS = {
     "embeddings": """
         SELECT -1 - vec_id AS vec_id, label, embedding[:-2] || [if(vec_id < 40, 0, NULL)::FLOAT] AS embedding
         FROM given WHERE vec_id < 50""",
+    # Made-up turns.
+    "conversations": """
+        SELECT * FROM (VALUES (-1, NULL, 'user', NULL), (-1, 0, NULL, '<|im_end|>'), (-2, 0, 'assistant', 'é😀'))
+        AS t(conv_id, turn, role, text)""",
 }
 
 
@@ -20,6 +24,8 @@ ADDED_ROWS = {
     queries.benchmark_contamination,
     queries.deduplicated_passages,
     queries.similar_documents,
+    queries.benchmark_rankings,
+    queries.formatted_conversations,
 ])
 def test_a_query_returns_what_its_statement_says(spark, corpus, tmp_path, query):
     database = duckdb.connect()
