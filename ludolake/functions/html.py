@@ -8,7 +8,7 @@ the closing tag of its name that balances it, at any depth, or else at the end o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ludolake.functions.nesting import let, with_levels
+from ludolake.functions.nesting import chain, count_below, let, with_levels
 from ludolake.functions.text import null_if_empty, quoted, replace_literals, squeeze_space
 
 # The entities that are decoded. The ampersand comes last so that nothing is decoded twice.
@@ -98,11 +98,15 @@ def _extents(pieces: Column, tag: str) -> Column:
 
 
 def _outer_extents(pieces: Column, tag: str) -> Column:
-    def add(outer: Column, extent: Column) -> Column:
-        is_inside = extent.open < F.try_element_at(outer, F.lit(-1)).close
-        return F.when(is_inside, outer).otherwise(F.concat(outer, F.array(extent)))
+    """The first extent, then the first that opens after its end, and so on.
 
-    return F.aggregate(_extents(pieces, tag), F.array().cast("array<struct<open: int, close: int>>"), add)
+    Unlike a running maximum of all ends, this is not misled by an inner element that was never closed.
+    """
+    def outer(extents: Column, opens: Column) -> Column:
+        following = F.transform(extents, lambda extent: count_below(opens, extent.close))
+        return F.transform(chain(following), lambda index: extents[index])
+
+    return let(_extents(pieces, tag), lambda extents: let(extents["open"], lambda opens: outer(extents, opens)))
 
 
 def visible(html: Column) -> Column:
@@ -162,6 +166,31 @@ def replace_elements(html: Column, replacement: str, tag: str = _ANY_NAME) -> Co
     return let(_pieces(html, tag), lambda cut: let(_outer_extents(cut, tag), lambda outer: between(cut, outer)))
 
 
+def find_table(html: Column, css_class: str, heading: str) -> Column:
+    """The content of the first table with that class whose first header cell has that text; null if there is none.
+
+    Each header cell is read once, and only the chosen table is put together, however deeply tables are nested.
+    """
+    def header(piece: Column, at: Column, pieces: Column) -> Column:
+        fits = text(F.get(pieces, at + 1)) == heading
+        return F.when(piece.rlike(rf"\A{_opening('th')}"), F.struct(at.alias("at"), fits.alias("fits")))
+
+    def content(pieces: Column, headers: Column, places: Column) -> Column:
+        def is_wanted(extent: Column) -> Column:
+            first = F.get(headers, count_below(places, extent.open))
+            has_class = pieces[extent.open].rlike(rf"\A{_opening('table', None, css_class)}")
+            return has_class & let(first, lambda cell: (cell.at < extent.close) & cell.fits)
+
+        chosen = F.slice(F.filter(_extents(pieces, "table"), is_wanted), 1, 1)
+        return F.get(F.transform(chosen, lambda extent: _joined(pieces, extent.open + 1, extent.close)), 0)
+
+    def among(pieces: Column) -> Column:
+        cells = F.filter(F.transform(pieces, lambda piece, at: header(piece, at, pieces)), F.isnotnull)
+        return let(cells, lambda headers: let(headers["at"], lambda places: content(pieces, headers, places)))
+
+    return let(_pieces(html, "table|th"), among)
+
+
 def has_spanning_cell(row: Column) -> Column:
     """Whether a cell of the table row covers more than one column or row."""
     return row.rlike(f"(?i)<(?:{CELL}){_NAME_END}" + _through('(?:col|row)span="(?!1")'))

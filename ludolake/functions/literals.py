@@ -4,19 +4,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, FractionalType, IntegralType, StringType, StructType
 
-from ludolake.functions.nesting import let
+from ludolake.functions.nesting import emptied_from, let
 from ludolake.functions.text import quoted
 
 # What the character after a backslash stands for.
-ESCAPES = {"\\": "\\", "'": "'", '"': '"', "a": "\a", "b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v"}
+ESCAPES = {
+    "\\": "\\", "'": "'", '"': '"', "\n": "",
+    "a": "\a", "b": "\b", "f": "\f", "n": "\n", "r": "\r", "t": "\t", "v": "\v",
+}
 
 _WHOLE = r"-?[0-9]++(?:\.0)?+"
 _REAL = r"[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?+"
-_CODE_POINT = r"\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
+_CODE_POINT = r"\\(?:[0-7]{1,3}+|x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"
 _ESCAPE = rf"{_CODE_POINT}|\\[^xuU]"
 _TEXT = rf"""(?:'(?:[^'\\]++|{_ESCAPE})*+'|"(?:[^"\\]++|{_ESCAPE})*+")"""
 _SCALAR = f"(?:{_TEXT}|{_REAL}|None|True|False)"
-_ENTRY = rf"{_TEXT}\s*+:\s*+{_SCALAR}"
+# What a record's field holds, once the lists, tuples and records inside it have been emptied.
+_ENTRY = rf"{_SCALAR}\s*+:\s*+(?:{_SCALAR}|\[\]|\(\)|\{{\}})"
 # What pads a code point's digits to UTF-32 with a byte order mark.
 _MARK_AND_ZEROS = "0000feff00000000"
 
@@ -25,17 +29,44 @@ def _separated(item: str) -> str:
     return rf"\s*+(?:{item}\s*+(?:,\s*+{item}\s*+)*+,?+\s*+)?+"
 
 
+def _key(name: str) -> str:
+    return rf"""['"]{quoted(name)}['"]\s*+:\s*+"""
+
+
 def _element_pattern(data_type: DataType) -> str:
     match data_type:
         case StructType():
-            return rf"(?:\{{{_separated(_ENTRY)}\}}|None)"
+            # Exports print some ids as whole numbers and others as texts.
+            fit = (f"{_key(each.name)}(?:{_element_pattern(each.dataType)}|-?[0-9]++)" for each in data_type)
+            entry = f"(?:{'|'.join(fit)}|(?!{'|'.join(map(_key, data_type.names))}){_ENTRY})"
+            return rf"(?:\{{{_separated(entry)}\}}|None)"
         case StringType():
             return f"(?:{_TEXT}|None)"
     return f"(?:{_WHOLE}|None)"
 
 
+def _is_well_formed(text: Column) -> Column:
+    """Whether replacing the innermost brackets by a scalar, again and again, leaves just a scalar."""
+    items, entries = _separated(_SCALAR), _separated(rf"{_SCALAR}\s*+:\s*+{_SCALAR}")
+    innermost = rf"{_TEXT}|\[{items}\]|\({items}\)|\{{{entries}\}}|\{{{items}\}}"
+
+    def reduce(last_two: Column, _: Column) -> Column:
+        reduced = F.array(last_two[1], F.regexp_replace(last_two[1], innermost, " 0 "))
+        return F.when(last_two[0] == last_two[1], last_two).otherwise(reduced)
+
+    passes = F.sequence(F.lit(0), F.regexp_count(text, F.lit(r"[\[({]")))
+    return F.aggregate(passes, F.array(F.lit(""), text), reduce)[1].rlike(r"\A\s*+0\s*+\z")
+
+
+def _with_flat_records(text: Column) -> Column:
+    """A printed list of records without what is nested inside their fields; null if that is malformed."""
+    is_nested = text.rlike(rf"""\A(?:[^'":]++|{_TEXT}|:(?!\s*+[\[({{]))*+:""")
+    return F.when(~is_nested, text).when(_is_well_formed(text), emptied_from(text, 2, _TEXT, "[({", "])}"))
+
+
 def _unescaped(part: Column) -> Column:
-    character = F.decode(F.unhex(F.lpad(F.substring(part, 3, 8), 16, _MARK_AND_ZEROS)), "UTF-32")
+    digits = F.when(part.rlike(r"\A.[0-7]"), F.conv(F.substring(part, 2, 3), 8, 16)).otherwise(F.substring(part, 3, 8))
+    character = F.decode(F.unhex(F.lpad(digits, 16, _MARK_AND_ZEROS)), "UTF-32")
     simple = F.create_map(*(F.lit(each) for letter, meaning in ESCAPES.items() for each in (f"\\{letter}", meaning)))
     return F.when(part.rlike(rf"\A{_CODE_POINT}"), character).otherwise(F.coalesce(simple[part], part))
 
@@ -50,18 +81,14 @@ def _scalar_text(literal: Column) -> Column:
 
 def _record(literal: Column, schema: StructType) -> Column:
     def value(name: str) -> Column:
-        entries = rf"""\{{(?:\s*+(?:['"]{quoted(name)}['"]\s*+:\s*+({_SCALAR})|{_ENTRY})\s*+,?+)*+"""
+        entries = rf"\{{(?:\s*+(?:{_key(name)}({_SCALAR})|{_ENTRY})\s*+,?+)*+"
         return let(F.regexp_extract(literal, entries, 1), _scalar_text)
 
     fields = (value(member.name).try_cast(member.dataType).alias(member.name) for member in schema)
     return F.when(literal != "None", F.struct(*fields))
 
 
-def decode_list(text: Column, element_type: DataType) -> Column:
-    """A printed list of integers, of texts or of flat records, such as "[{'id': 2, 'description': 'Solo'}]".
-
-    None is a null element. A malformed list is null, and so is one with an element of another kind.
-    """
+def _flat_list(text: Column, element_type: DataType) -> Column:
     element = _element_pattern(element_type)
     literals = F.regexp_extract_all(text, F.lit(element), 0)
     match element_type:
@@ -75,6 +102,17 @@ def decode_list(text: Column, element_type: DataType) -> Column:
     return F.when(text.rlike(rf"\A\s*+\[{_separated(element)}\]\s*+\z"), decoded)
 
 
+def decode_list(text: Column, element_type: DataType) -> Column:
+    """A printed list of integers, of texts or of records, such as "[{'id': 2, 'description': 'Solo'}]".
+
+    None is a null element. A malformed list is null, and so is one with an element of another kind. A record's
+    declared fields must be absent or fit, where a whole number serves as a text. Its others may hold anything.
+    """
+    if isinstance(element_type, StructType):
+        return let(_with_flat_records(text), lambda flat: _flat_list(flat, element_type))
+    return _flat_list(text, element_type)
+
+
 def decode_cell(text: Column, data_type: DataType) -> Column:
     """The value that a cell spells; null if it is unfit for the type."""
     match data_type:

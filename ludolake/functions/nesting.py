@@ -25,3 +25,53 @@ def with_levels(marks: Column) -> Column:
         )
 
     return let(F.transform(marks, lambda mark, rank: mark.withField("rank", rank)), levelled)
+
+
+def emptied_from(text: Column, level: int, quoted_text: str, openers: str = "[{", closers: str = "]}") -> Column:
+    """Balanced text that begins with a bracket, without the contents of the pairs at this level.
+
+    `quoted_text` is a regular expression for the stretches in which brackets mean nothing.
+    """
+    opening, any_bracket = ("".join(f"\\{each}" for each in brackets) for brackets in (openers, openers + closers))
+
+    def mark(piece: Column) -> Column:
+        return F.struct(piece.alias("text"), piece.rlike(rf"\A[{opening}]").alias("opens"))
+
+    def remains(each: Column) -> Column:
+        kept = F.when(each.opens & (each.level == level), F.left(each.text, F.lit(1))).otherwise(each.text)
+        return F.struct(each.rank, F.when(each.level <= level, kept).alias("text"))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"""[{any_bracket}](?:[^{any_bracket}'"]++|{quoted_text})*+"""), 0)
+    return F.array_join(F.sort_array(F.transform(with_levels(F.transform(pieces, mark)), remains))["text"], "")
+
+
+def _halvings(size: Column) -> Column:
+    """The exponents of all powers of two up to a size, from the greatest, and 0 in any case."""
+    return F.sequence(F.length(F.bin(size)) - 1, F.lit(0), F.lit(-1))
+
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many elements of a sorted array are less than a value, by bisection. Pass an array that `let` has bound."""
+    def extend(count: Column, exponent: Column) -> Column:
+        more = count + F.call_function("shiftleft", F.lit(1), exponent)
+        return F.when(F.get(ascending, more - 1) < value, more).otherwise(count)
+
+    return F.aggregate(_halvings(F.array_size(ascending)), F.lit(0), extend)
+
+
+def chain(successors: Column) -> Column:
+    """The indexes that are reached from 0 if each element names a later one to go to, until the array is left.
+
+    Appending one at a time would copy the result as often. Here every pass doubles both the chain and the stride.
+    """
+    def doubled(state: Column, _: Column) -> Column:
+        reached, strides = state[0], state[1]
+        onwards = (F.transform(indexes, lambda index: F.get(strides, index)) for indexes in (reached, strides))
+        return F.array(F.concat(reached, next(onwards)), next(onwards))
+
+    def follow(strides: Column) -> Column:
+        size = F.array_size(strides)
+        reached = F.aggregate(_halvings(size), F.array(F.array(F.lit(0)), strides), doubled)[0]
+        return F.filter(reached, lambda index: index < size)
+
+    return let(successors, follow)

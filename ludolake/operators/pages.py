@@ -54,9 +54,6 @@ def extract_table(pages: DataFrame, kinds: Sequence[str], css_class: str, header
     `headers` maps each column to its header. The table is the first with the class that starts with the first
     of these headers. A row whose cells cannot be assigned to the columns has a `reason` to reject it.
     """
-    def starts_right(table: Column) -> Column:
-        return html.text(html.find(table, "th")) == next(iter(headers.values()))
-
     def read_row(row: Column) -> Column:
         return F.struct(
             F.transform(html.find_all(row, html.CELL), html.text).alias("cells"),
@@ -65,7 +62,7 @@ def extract_table(pages: DataFrame, kinds: Sequence[str], css_class: str, header
             row.rlike(r"(?i)<th[\s>]").alias("heads"),
         )
 
-    table = F.get(F.filter(html.find_all(F.col("html"), "table", css_class), starts_right), 0)
+    table = html.find_table(F.col("html"), css_class, next(iter(headers.values())))
     rows = F.transform(html.find_all(html.replace_elements(table, _NESTED_TABLE, "table"), "tr"), read_row)
     body = (
         from_latest_pages(pages, kinds, lambda fetched: fetched.withColumn("rows", rows))

@@ -3,6 +3,7 @@
 import ast
 import csv
 import io
+import json
 import re
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
@@ -20,6 +21,8 @@ def _element(value, data_type: DataType):
     if value is not None and type(value) is not {StructType: dict, StringType: str}.get(type(data_type), int):
         raise ValueError(value)
     if isinstance(value, dict):
+        if any(type(value.get(name)) not in (str, int, type(None)) for name in data_type.names):
+            raise ValueError(value)
         return {name: None if value.get(name) is None else str(value[name]) for name in data_type.names}
     return value
 
@@ -83,3 +86,26 @@ def polled(files: list[dict]) -> Iterator[dict]:
             continue
         for record in _records(file["content"], as_struct(STREAM_RECORD), ",", [""]):
             yield record | {"snapshot_ts": snapshot_ts}
+
+
+def leaves(judged_responses: list[dict]) -> Iterator[dict]:
+    """The leaves of the successful usage and store records, with lists decoded."""
+    def walk(value, keys: tuple[str, ...]) -> Iterator[tuple[str, object]]:
+        if isinstance(value, dict):
+            for key, inner in value.items():
+                yield from walk(inner, (*keys, key))
+        else:
+            yield ".".join(keys), value
+
+    kinds = {str: "text", bool: "boolean", int: "number", float: "number", list: "list", type(None): "null"}
+    for row in judged_responses:
+        if row["source"] in ("usage_details", "store_details") and row["is_last"] and row["outcome"] == "ok":
+            for name, value in dict(walk(json.loads(row["document"]), ())).items():
+                kind = kinds[type(value)]
+                yield {key: row[key] for key in ("response_id", "source", "snapshot_ts")} | {
+                    "column_name": name,
+                    "kind": kind,
+                    "text_value": {"text": value, "boolean": str(value).lower()}.get(kind),
+                    "number_value": float(value) if kind == "number" else None,
+                    "list_value": value if kind == "list" else None,
+                }

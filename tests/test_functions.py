@@ -267,3 +267,19 @@ def test_student_tails(evaluate, freedom):
 def test_student_tails_approach_the_normal_ones(evaluate):
     [p_value] = evaluate(lambda t: distributions.student_two_sided(t, F.lit(10**13)), [2.0], "double")
     assert p_value == pytest.approx(math.erfc(math.sqrt(2)), rel=1e-11)
+
+
+def test_printed_records_need_fit_fields_and_may_have_any_others(evaluate):
+    expected = {
+        "[{'id': 2, 'description': 'Solo'}, None, {}]": [("2", "Solo"), None, (None, None)],
+        "[{'id': True}]": None,
+        "[{'description': 2.5}]": None,
+        "[{'id': ['1']}]": None,
+        "[{'x': [1, {'id': ']'}, (2,)], 'id': '1', 3: {'y': {4}}, 'description': 'a: [b'}]": [("1", "a: [b")],
+        "[{'id': '1', 'x': [1 2]}]": None,
+        "[{'id': '1', 'x': [1}]": None,
+        "[{'id': '\\101\\0\\1018\\8', 'description': 'a\\\nb'}]": [("A\0A8\\8", "ab")],
+    }
+    records = DataType.fromDDL("array<struct<id: string, description: string>>")
+    decoded = evaluate(lambda cell: decode_cell(cell, records), list(expected))
+    assert [each and [one and tuple(one.values()) for one in each] for each in decoded] == list(expected.values())
