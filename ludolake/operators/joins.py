@@ -1,4 +1,4 @@
-"""Combining tables. Every join here is an equi-join that Spark sizes and plans by itself."""
+"""Combining tables. Every join here is an equi-join."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.dedupe import keep_best
-from ludolake.operators.skew import lookup
+from ludolake.operators.skew import full_join_in_grid, lookup
 
 MOST_INLINED_NAMES = 200
 
@@ -66,10 +66,10 @@ def reconcile(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 
 def natural_merge(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Full outer join on all shared columns, in which null matches null."""
+    """Full outer join on all shared columns, in which null matches null. Repeated lines are paired by many tasks."""
     shared = [name for name in left.columns if name in right.columns]
     if not shared:
         raise ValueError("The tables share no column to merge on.")
     packed_left, packed_right = (side.withColumn("_shared", F.struct(*shared)).drop(*shared) for side in (left, right))
-    merged = packed_left.join(packed_right, "_shared", "full")
+    merged = full_join_in_grid(packed_left, packed_right, "_shared")
     return merged.select("_shared.*", *merged.drop("_shared").columns)

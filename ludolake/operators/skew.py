@@ -1,18 +1,21 @@
 """Keeping work evenly shared among tasks, also when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from ludolake.operators.shape import columns_of_type, union_all
-from ludolake.runtime import checkpointed, shuffle_partitions
+from ludolake.runtime import checkpointed, concurrently, shuffle_partitions
 
 # Any key outside the most frequent 10,000 holds less than 0.01% of the rows, and is joined in one piece.
 HOT_KEYS = 10_000
 ROWS_PER_SLICE = 5_000
+# Where both sides repeat a key, two slices of this size make 10,000 rows.
+ROWS_PER_CELL = 100
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -100,6 +103,47 @@ def broadcast_if_small(stored: DataFrame, most_bytes: int = BROADCAST_BYTES) ->
     return F.broadcast(stored) if _fits_a_broadcast(stored, most_bytes) else stored
 
 
+def full_join_in_grid(left: DataFrame, right: DataFrame, key: str, rows_per_cell: int = ROWS_PER_CELL) -> DataFrame:
+    """A full outer join on a non-null key that both sides may repeat very often. Adaptive execution cannot split it.
+
+    A hot key gets a grid that is shaped like its two row counts. Each left row goes to all cells of one grid row, and
+    each right row to all cells of one column, so every pair meets exactly once and the cells share the work.
+    """
+    spark, sides = left.sparkSession, ("_left", "_right")
+    tasks = shuffle_partitions(spark)
+    # Once checkpointed, a row keeps its number and thus its slice when a lost task is run again.
+    left, right = concurrently(spark, *(
+        partial(checkpointed, rows.withColumn(side, F.monotonically_increasing_id()))
+        for rows, side in zip((left, right), sides)
+    ))
+
+    def slices(own: str, other: str) -> Column:
+        balanced = F.sqrt(4 * tasks * F.col(own) / F.greatest(other, F.lit(1)))
+        return F.greatest(F.ceil(F.least(balanced, F.col(own) / rows_per_cell, F.lit(4 * tasks))), F.lit(1))
+
+    counts = union_all(left.select(key, "_left"), right.select(key, "_right")).groupBy(key).agg(
+        *(F.count(side).alias(side) for side in sides)
+    )
+    work = (F.col("_left") + 1.0) * (F.col("_right") + 1.0)
+    hot = counts.where(F.greatest(*sides) > rows_per_cell).orderBy(work.desc(), key).limit(HOT_KEYS)
+    grid = F.struct(slices(*sides).alias("rows"), slices(*reversed(sides)).alias("columns")).alias("_grid")
+    grids = broadcast_if_small(checkpointed(hot.select(key, grid, (F.least(*sides) > 0).alias("_is_paired"))))
+    rows, columns = (F.coalesce(f"_grid.{name}", F.lit(1)) for name in ("rows", "columns"))
+
+    def dealt(side: DataFrame, name: str, first: Column, step: Column, count: Column) -> DataFrame:
+        cell = F.explode(F.sequence(first, first + (count - 1) * step, step))
+        copies = side.join(grids, key, "left").withColumn("_cell", cell).withColumn(name, F.col("_is_paired"))
+        # With a stated number of partitions, adaptive execution does not merge these small cells that grow so much.
+        return copies.drop("_grid", "_is_paired").repartition(tasks, key, "_cell")
+
+    joined = dealt(left, "_left", F.pmod(F.xxhash64("_left"), rows) * columns, F.lit(1), columns).join(
+        dealt(right, "_right", F.pmod(F.xxhash64("_right"), columns), columns, rows), [key, "_cell"], "full"
+    )
+    # A row of a hot key that both sides have is matched in some cell, even if the other side left this one empty.
+    is_paired = [F.coalesce(side, F.lit(False)) for side in sides]
+    return joined.where(is_paired[0] == is_paired[1]).drop("_cell", *sides)
+
+
 def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows whose key is not in the one column of `unwanted`, which is usually small enough to spare a shuffle.
 

@@ -1,14 +1,18 @@
 """What decides whether a job still works on a large cluster: the shape of its plan, and surviving lost tasks."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ludolake.functions import html
 from ludolake.operators.dedupe import duplicate_groups, keep_best
+from ludolake.operators.joins import natural_merge
 from ludolake.operators.ranking import number_rows
-from ludolake.operators.skew import join_sliced, lookup
+from ludolake.operators.skew import full_join_in_grid, join_sliced, lookup
 from ludolake.plans import landed, scraped, tables
 from ludolake.plans.derived import read_tables
 from ludolake.queries import all_queries
@@ -102,6 +106,37 @@ def test_a_lookup_splits_a_key_with_a_third_of_the_rows(spark, configure, plan_o
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_line_that_both_sides_repeat_is_paired_by_many_tasks(spark):
+    left, right = (
+        spark.range(3000).selectExpr(f"id AS {side}", f"if(id < 1000, NULL, id + {shift}) AS name")
+        for side, shift in (("left_id", 0), ("right_id", 500))
+    )
+    shares = natural_merge(left, right).groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.sum(F.when(F.isnull("name"), F.col("left_id") * F.col("right_id")))
+    ).collect()
+    _, rows, products = zip(*shares)
+    assert (sum(rows), sum(filter(None, products))) == (1000**2 + 2500, sum(range(1000)) ** 2)
+    assert max(rows) < sum(rows) / 3
+
+
+def test_a_grid_with_empty_cells_gives_the_rows_of_a_full_join(table):
+    sizes = {"both": (4, 3), "wide": (1, 40), "left": (9, 0), "right": (0, 9), "pair": (1, 1), "lone": (1, 0)}
+    left, right = (
+        table(f"key string, value{side} int", *((key, n % 2) for key in sizes for n in range(sizes[key][side])))
+        for side in (0, 1)
+    )
+    joined = full_join_in_grid(left, right, "key", rows_per_cell=1)
+    assert Counter(joined.collect()) == Counter(left.join(right, "key", "full").collect())
+
+
+def test_a_hundred_thousand_siblings_and_deeply_nested_tables_take_no_quadratic_time(evaluate):
+    siblings = "<div><li>never closed</div>" + "<div>x</div>" * 100_000
+    assert evaluate(lambda page: F.size(html.children(page, "div")), [siblings]) == [100_001]
+    nested = '<table class="list"><tr><td>' * 30_000 + "<th>Other" + "</table>" * 30_000
+    pages = [f'{nested}<table class="list"></table><th>Name</th><table class="list"><th> Name <th>City</table>', nested]
+    assert evaluate(lambda page: html.find_table(page, "list", "Name"), pages) == ["<th> Name <th>City", None]
+
+
 def shuffled_columns(df: DataFrame) -> list[set[str]]:
     """The columns that each shuffle of the plan carries."""
     plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
