@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from ludolake.jobs import (
     admission,
+    catalogs,
     catch_up,
     chain,
     cleaned_zone,
     export,
     raw_zone,
+    report,
     retention,
     scraping,
     uploads,
@@ -25,7 +27,9 @@ from ludolake.session import build_session
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "publish-usage": raw_zone.publish_usage,
     "publish-details": raw_zone.publish_details,
+    "publish-whole-records": raw_zone.publish_whole_records,
     "publish-app-lists": raw_zone.publish_app_lists,
+    "plan-fetches": catalogs.plan_fetches,
     "publish-media": raw_zone.publish_media,
     "publish-streams": raw_zone.publish_streams,
     "publish-studio-list": scraping.publish_studio_list,
@@ -34,6 +38,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "upload-deliveries": uploads.upload_deliveries,
     "publish-poll-files": raw_zone.publish_poll_files,
     "rebuild-stream-master": raw_zone.rebuild_stream_master,
+    "import-stream-master": raw_zone.import_stream_master,
     "admit-inputs": admission.admit_inputs,
     "refresh-games": cleaned_zone.refresh_games,
     "refresh-media": cleaned_zone.refresh_media,
@@ -44,6 +49,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "clean-stream-master": chain.clean_stream_master,
     "clean-ingested-details": chain.clean_ingested_details,
     "refresh-warehouse": warehouse.refresh_warehouse,
+    "publish-report": report.publish_report,
     "export-database": export.export_database,
     "catch-up-polls": catch_up.catch_up_polls,
     "catch-up-usage": catch_up.catch_up_usage,

@@ -4,7 +4,7 @@ APIs are loose about types: they write numbers as strings and empty objects as [
 read on its own, and one that is absent, empty or unfit for its type is null without harming the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from ludolake.functions.nesting import let, with_levels
+from ludolake.functions.nesting import emptied_from, let
 from ludolake.functions.numbers import finite
 
 _DIGITS = r"\A[0-9]+\z"
@@ -32,26 +32,36 @@ _WITHOUT_LIMITS = {
 # The closing quote is optional, or a cut-off text would be scanned again from each of its escaped quotes.
 _JSON_TEXT = r'"(?:[^"\\]++|\\.)*+"?'
 _JSON_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
-# Far deeper than any schema nests, and far longer than any name in it.
+# Far deeper than any schema nests. VARIANT is built recursively, so it cannot hold what lies much further down.
 _OUT_OF_REACH = 200
 
+# No option lifts the parser's limit on the length of a key. So a long key travels as a value, under _NAME_OF and its
+# hash, with its own value under _VALUE_OF and that hash. `entries` puts the two together again.
+_LONG_KEY = f'"{_JSON_CHARACTER}{{10000}}+{_JSON_CHARACTER}*+"'
+_HAS_STAND_INS, _NAME_OF, _VALUE_OF = "<long keys>", "<name of long key>", "<value of long key>"
 
-def _with_short_keys(json: Column) -> Column:
-    long_key = f'("{_JSON_CHARACTER}{{{_OUT_OF_REACH}}}+){_JSON_CHARACTER}++(")(?=\\s*+:)'
-    return F.regexp_replace(json, f"{long_key}|({_JSON_TEXT})", "$1$2$3")
+_FAULT = "_corrupt_record"
 
 
-def _with_shallow_values(json: Column) -> Column:
-    """Valid JSON with those arrays and objects emptied that no path can reach, since VARIANT is built recursively."""
-    def mark(piece: Column) -> Column:
-        return F.struct(piece.alias("text"), piece.rlike(r"\A[\[{]").alias("opens"))
+def _with_stand_in_keys(json: Column) -> Column:
+    def replaced(piece: Column) -> Column:
+        name = F.from_json(F.concat(F.lit("["), piece, F.lit("]")), "array<string>", _WITHOUT_LIMITS)[0]
+        stand_ins = f'"{_HAS_STAND_INS}":true,"{_NAME_OF}%1$s":%2$s,"{_VALUE_OF}%1$s"'
+        is_long_key = piece.rlike(rf"\A{_LONG_KEY}\z")
+        return F.when(is_long_key, F.format_string(stand_ins, F.sha2(name, 256), piece)).otherwise(piece)
 
-    def reachable(each: Column) -> Column:
-        text = F.when(each.opens & (each.level == _OUT_OF_REACH), F.left(each.text, F.lit(1))).otherwise(each.text)
-        return F.struct(each.rank, F.when(each.level <= _OUT_OF_REACH, text).alias("text"))
+    key = rf"{_LONG_KEY}(?=\s*+:)"
+    pieces = F.regexp_extract_all(json, F.lit(f'{key}|(?:[^"]++|(?!{key}){_JSON_TEXT})++'), 0)
+    return F.array_join(F.transform(pieces, replaced), "")
 
-    pieces = F.regexp_extract_all(json, F.lit(rf'[\[\]{{}}](?:[^\[\]{{}}"]++|{_JSON_TEXT})*+'), 0)
-    return F.array_join(F.sort_array(F.transform(with_levels(F.transform(pieces, mark)), reachable))["text"], "")
+
+def _with_true_keys(members: Column) -> Column:
+    def true_key(key: Column, _: Column) -> Column:
+        name = members[F.replace(key, F.lit(_VALUE_OF), F.lit(_NAME_OF))].cast("string")
+        return F.coalesce(F.when(key.startswith(_VALUE_OF), name), key)
+
+    values = F.map_filter(members, lambda key, _: (key != _HAS_STAND_INS) & ~key.startswith(_NAME_OF))
+    return F.when(F.map_contains_key(members, _HAS_STAND_INS), F.transform_keys(values, true_key)).otherwise(members)
 
 
 def _wrapped(json: Column) -> Column:
@@ -60,28 +70,94 @@ def _wrapped(json: Column) -> Column:
     return F.concat(F.lit("["), json, F.lit(',{"<end>":'), F.xxhash64(json).cast("string"), F.lit("}]"))
 
 
-def _parse_without_limits(json: Column) -> Column:
-    ends = F.get(F.from_json(_wrapped(json), "array<struct<`<end>`: bigint>>", _WITHOUT_LIMITS), 1)["<end>"]
-    listed = F.concat(F.lit("["), _with_shallow_values(json), F.lit("]"))
-    parsed = F.get(F.from_json(listed, "array<variant>", _WITHOUT_LIMITS), 0)
-    too_large = F.raise_error(F.lit("A valid JSON payload exceeds the size that Spark's VARIANT type can hold."))
-    return F.when(json.rlike(r"\A\s*+\{") & (ends == F.xxhash64(json)), F.coalesce(parsed, too_large))
+def _within_reach(json: Column) -> Column:
+    """The text without what no path can reach, if it is one valid object. Checking that builds none of its values."""
+    def is_valid(options: dict[str, str]) -> Column:
+        marks = F.from_json(_wrapped(json), "array<struct<`<end>`: bigint>>", options)
+        return F.get(marks, 1)["<end>"] == F.xxhash64(json)
+
+    is_shallow = is_valid(_WITHOUT_LIMITS | {"maxNestingDepth": str(_OUT_OF_REACH)})
+    text = F.when(is_shallow, json).when(is_valid(_WITHOUT_LIMITS), emptied_from(json, _OUT_OF_REACH, _JSON_TEXT))
+    return F.when(json.rlike(r"\A\s*+\{"), text)
 
 
 def parse_object(json: Column) -> Column:
-    """The text as VARIANT if it is one complete, valid JSON object, else null.
+    """A struct with the text as the VARIANT `document` if it is one complete, valid JSON object, else with null.
 
     What Spark's usual parser refuses gets a second one without limits on length and depth. A valid object that no
-    VARIANT can hold raises an error, so that it is never taken for an invalid one.
+    VARIANT can hold is returned as the text `oversized` instead, to be parsed entry by entry.
     """
+    def result(document: Column, oversized: Column) -> Column:
+        return F.struct(document.alias("document"), oversized.alias("oversized"))
+
+    def second_try(text: Column) -> Column:
+        parsed = F.get(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", _WITHOUT_LIMITS), 0)
+        return let(parsed, lambda document: result(document, F.when(document.isNull(), text)))
+
     def only_object(wrapper: Column) -> Column:
         is_alone = F.try_variant_get(wrapper, "$[1]['<end>']", "bigint") == F.xxhash64(json)
-        second_try = let(_with_short_keys(json), _parse_without_limits)
-        return F.when(wrapper.isNull(), second_try).when(is_alone & is_object(wrapper, "$[0]"), node(wrapper, "$[0]"))
+        first_try = result(F.when(is_alone & is_object(wrapper, "$[0]"), node(wrapper, "$[0]")), F.lit(None))
+        refused = let(let(_with_stand_in_keys(json), _within_reach), second_try)
+        return F.when(wrapper.isNull(), refused).otherwise(first_try)
 
     return let(F.try_parse_json(_wrapped(json)), only_object)
 
 
+def only_fields(schema: StructType) -> str:
+    """The type that takes from a record just the schema's fields, each as a VARIANT of its own."""
+    return f"struct<{', '.join(f'`{name}`: variant' for name in schema.names)}>"
+
+
+def _part(oversized: Column, path: str, attempts: dict[str, Callable[[Column], Column]]) -> Column:
+    """The part at a path, parsed as the first type that fits all of it and passed to that type's function."""
+    if not attempts:
+        return F.raise_error("An oversized JSON payload has another shape than declared, or one huge declared value.")
+    (data_type, finish), *others = attempts.items()
+    steps = path.split(".")
+    for step in reversed(steps[1:]):
+        data_type = f"struct<`{step}`: {data_type}>"
+
+    def unless_faulty(parsed: Column) -> Column:
+        part = parsed
+        for step in steps:
+            part = part[step]
+        return F.when(parsed[_FAULT].isNull(), finish(part)).otherwise(_part(oversized, path, dict(others)))
+
+    rooted, options = F.concat(F.lit('{"$":'), oversized, F.lit("}")), {"columnNameOfCorruptRecord": _FAULT}
+    return let(F.from_json(rooted, f"`$` {data_type}, {_FAULT} string", _WITHOUT_LIMITS | options), unless_faulty)
+
+
+def oversized_excerpt(oversized: Column, data_type: str) -> Column:
+    """An oversized object as one VARIANT, with only what a type of maps and `only_fields` names."""
+    return _part(oversized, "$", {data_type: F.to_variant_object})
+
+
+def oversized_elements(oversized: Column, path: str, schema: StructType) -> Column:
+    """Like `elements`. Each is parsed on its own, and keeps at least the fields of the schema."""
+    return _part(oversized, path, {
+        f"array<{only_fields(schema)}>": lambda records: F.transform(records, lambda each: F.to_variant_object(each)),
+        "array<variant>": lambda values: values,
+    })
+
+
+def _last_of_each_key(pairs: Column) -> Column:
+    def last_places(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, rank: ~each.key.eqNullSafe(F.get(ordered, rank + 1).key))["place"]
+
+    ordered = F.sort_array(F.transform(pairs, lambda pair, place: F.struct(pair.key, place.alias("place"))))
+    is_unique = F.size(F.array_distinct(pairs["key"])) == F.size(pairs)
+    return F.when(is_unique, pairs).otherwise(F.transform(let(ordered, last_places), lambda place: pairs[place]))
+
+
+def oversized_entries(oversized: Column, schema: StructType) -> Column:
+    """The `key` and `value` of each entry of an oversized object, parsed like `oversized_elements`."""
+    def as_variants(records: Column) -> Column:
+        return F.transform_values(records, lambda _, record: F.to_variant_object(record))
+
+    attempts = {f"map<string, {only_fields(schema)}>": as_variants, "map<string, variant>": _with_true_keys}
+    return let(F.map_entries(_part(oversized, "$", attempts)), _last_of_each_key)
+
+
 def node(document: Column, path: str) -> Column:
     """The part of a document at a JSON path."""
     return document if path == "$" else F.try_variant_get(document, path, "variant")
@@ -93,8 +169,8 @@ def elements(document: Column, path: str) -> Column:
 
 
 def entries(document: Column, path: str = "$") -> Column:
-    """The object at a path as a map; null if there is no object."""
-    return F.try_variant_get(document, path, "map<string, variant>")
+    """The object at a path as a map, with keys of any length; null if there is no object."""
+    return let(F.try_variant_get(document, path, "map<string, variant>"), _with_true_keys)
 
 
 def is_object(document: Column, path: str = "$") -> Column:

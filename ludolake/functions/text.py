@@ -18,6 +18,9 @@ TRADE_MARKS = "™®"
 # What turns a lower-cased title into the last part of its statistics page's address, in order of use.
 SLUG_REWRITES = (("™", "tm"), ("®", "r"), (" ", "-"), (":", ""), ("?", ""), ("---", "-"), ("!", ""), ("'", ""))
 
+# The characters that need a backslash to stand for themselves in a regular expression, and in its replacement.
+REGEX_SYNTAX, REPLACEMENT_SYNTAX = r"[\\^$.|?*+()\[\]{}]", r"[\\$]"
+
 _RULES_PER_GROUP = 48
 
 Rules = Sequence[tuple[str, str]]
@@ -25,7 +28,7 @@ Rules = Sequence[tuple[str, str]]
 
 def quoted(literal: str) -> str:
     """A regular expression that matches exactly `literal`."""
-    return re.sub(r"([\\^$.|?*+()\[\]{}])", r"\\\1", literal)
+    return re.sub(REGEX_SYNTAX, r"\\\g<0>", literal)
 
 
 def any_of(literals: Sequence[str]) -> str:
@@ -67,7 +70,7 @@ def replace_literals(text: Column, rules: Rules) -> Column:
 def _replace_group(text: Column, rules: Rules, clues: Sequence[str]) -> Column:
     replaced, has_clue = text, F.lit(False)
     for pattern, replacement in rules:
-        replaced = F.regexp_replace(replaced, pattern, re.sub(r"([\\$])", r"\\\1", replacement))
+        replaced = F.regexp_replace(replaced, pattern, re.sub(REPLACEMENT_SYNTAX, r"\\\g<0>", replacement))
     for clue in dict.fromkeys(clues):
         has_clue |= text.contains(clue)
     return F.when(has_clue, replaced).otherwise(text)
@@ -119,10 +122,14 @@ def override_like(text: Column, rules: Rules) -> Column:
     return _replace_in_order(text, [(_wildcard_regex(pattern), new) for pattern, new in rules], clues)
 
 
+def tidy_title(title: Column) -> Column:
+    """A title without trade marks or outer white space; null if nothing is left."""
+    return null_if_empty(trim_space(F.regexp_replace(title, f"[{TRADE_MARKS}]", "")))
+
+
 def normalize_title(name: Column, rewrites: Rules = ()) -> Column:
-    """A title after the rewrites, without trade marks or outer white space; null if nothing is left."""
-    rewritten = F.when(~name.isin(*MISSING_MARKS), rewrite_substrings(name, rewrites))
-    return null_if_empty(trim_space(F.regexp_replace(rewritten, f"[{TRADE_MARKS}]", "")))
+    """The `tidy_title` of a name after the rewrites; null for a missing mark."""
+    return tidy_title(F.when(~name.isin(*MISSING_MARKS), rewrite_substrings(name, rewrites)))
 
 
 def cut_annotations(text: Column) -> Column:

@@ -4,23 +4,34 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ludolake.operators.dedupe import count_losers, duplicate_groups
 from ludolake.operators.profiling import missing_profile, row_counts
-from ludolake.operators.shape import union_labelled
+from ludolake.operators.shape import literal_rows
 from ludolake.plans import games, media, streams, studios, tables
 from ludolake.plans.derived import Derived
-from ludolake.runtime import checkpointed, concurrently
+from ludolake.runtime import checkpointed, concurrently, stored
 from ludolake.sources.inputs import InputFolder, ReplacedInputs
 from ludolake.sources.lake import Lake, Table
 from ludolake.sources.zone import Draft
 
+_ACCOUNTS = "table_name string, rows_read bigint, rows_rejected bigint, rows_duplicate bigint, rows_written bigint"
 
-class _StagedSource(NamedTuple):
-    draft: Draft
-    rejected: DataFrame
-    losers: DataFrame
+
+class _Account(NamedTuple):
+    """What became of a table's raw rows. Each number is counted on its own."""
+
+    read: int | None = None
+    rejected: int | None = None
+    duplicate: int | None = None
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that gives their number once an action has read them."""
+    observation = Observation()
+    return rows.observe(observation, F.count("*").alias("rows")), lambda: observation.get.get("rows", 0)
 
 
 class LakeLoader:
@@ -38,7 +49,7 @@ class LakeLoader:
 
     def load_source(self, table: Table) -> DataFrame:
         """Load one cleaned source and keep its rejected rows with their reason."""
-        return self._stage_source(table).draft.publish()
+        return self._stage_source(table).publish()
 
     def load_game_master(self) -> DataFrame:
         """Load the game master straight from the raw inputs, without storing the cleaned sources."""
@@ -49,23 +60,18 @@ class LakeLoader:
 
         All eight tables are published in one step, once they have passed their checks. Returns per table the rows
         that were written and, for the sources, those read, rejected and lost to an earlier duplicate. Each of these
-        is counted on its own, so they add up only if no row went astray.
+        is counted on its own, so they add up only if no row went astray. Each raw input is scanned twice.
         """
-        stages = (partial(self._stage_source, table) for table in tables.GAME_SOURCES)
-        staged = dict(zip(tables.GAME_SOURCES, self._concurrently(*stages)))
-        drafts = {table: source.draft for table, source in staged.items()}
+        staged = self._concurrently(*(partial(self._stage_with_account, table) for table in tables.GAME_SOURCES))
+        drafts, accounts = (dict(zip(tables.GAME_SOURCES, each)) for each in zip(*staged))
         merged = games.game_master(*(drafts[table].rows for table in games.MERGED_SOURCES))
         drafts[tables.GAMES] = self.lake.stage(tables.GAMES, merged)
         drafts |= self._stage_studios(drafts[tables.LISTED_STUDIOS].rows, drafts[tables.GAMES].rows)
         self.lake.zone.publish_together(drafts.values())
 
-        counts = {
-            "rows_read": row_counts({table.name: self.derived.raw(table) for table in staged}, "table_name"),
-            "rows_rejected": row_counts({table.name: each.rejected for table, each in staged.items()}, "table_name"),
-            "rows_duplicate": union_labelled({table.name: each.losers for table, each in staged.items()}, "table_name"),
-            "rows_written": row_counts({table.name: draft.rows for table, draft in drafts.items()}, "table_name"),
-        }
-        return union_labelled(counts, "count").groupBy("table_name").pivot("count", list(counts)).sum("row_count")
+        written = self._concurrently(*(draft.rows.count for draft in drafts.values()))
+        rows = [(table.name, *accounts.get(table, _Account()), count) for table, count in zip(drafts, written)]
+        return literal_rows(self.lake.spark, rows, _ACCOUNTS)
 
     def complete_studios(self) -> DataFrame:
         """Insert into the stored dimension, or at first the stored list, the studios that only games name."""
@@ -87,8 +93,8 @@ class LakeLoader:
         """Load the films, the series and their relation to games in one step; return the relation."""
         flagged, movies, series = self._concurrently(
             partial(self._games, *media.GAME_COLUMNS),
-            lambda: self._stage_source(tables.MOVIES).draft,
-            lambda: self._stage_source(tables.SERIES).draft,
+            partial(self._stage_source, tables.MOVIES),
+            partial(self._stage_source, tables.SERIES),
         )
         affinity = media.media_affinity(flagged, movies.rows, series.rows)
         relation = self.lake.stage(tables.MEDIA_AFFINITY, affinity, {tables.GAMES: flagged})
@@ -131,14 +137,28 @@ class LakeLoader:
             return self.lake.read(tables.GAMES).select(*columns)
         return checkpointed(self.derived.read(tables.GAMES).select(*columns))
 
-    def _stage_source(self, table: Table) -> _StagedSource:
-        """The source's checked draft, its rejected rows as stored, and the count of its duplicates."""
+    def _stage_source(self, table: Table) -> Draft:
+        """The source's checked draft. Its rejected rows are kept as a report."""
         cleaned = self.derived.cleaned(table)
-        return _StagedSource(*self._concurrently(
+        draft, _ = self._concurrently(
             partial(self.lake.stage, table, cleaned.rows),
             lambda: self.lake.report(table, "rejected", cleaned.screening.rejected),
-            lambda: count_losers(cleaned.screening.accepted, cleaned.keys_in_turn),
-        ))
+        )
+        return draft
+
+    def _stage_with_account(self, table: Table) -> tuple[Draft, _Account]:
+        """One scan counts the raw rows and leaves a narrow ledger, which gives the rejects and the duplicates."""
+        raw, rows_read = _counted(self.derived.raw(table))
+        cleaned = self.derived.cleaned(table, raw)
+        ledger = stored(cleaned.screening.ledger(["seq", *cleaned.keys_in_turn]), "ledger")
+        keys = ledger.where("rejected IS NULL").drop("rejected")
+        rejected, rows_rejected = _counted(ledger.where("rejected IS NOT NULL").select("rejected.*"))
+        draft, _, [rows_duplicate] = self._concurrently(
+            lambda: self.lake.stage(table, cleaned.in_one_scan(keys) if cleaned.in_one_scan else cleaned.rows),
+            partial(self.lake.report, table, "rejected", rejected),
+            lambda: count_losers(keys, cleaned.keys_in_turn).first(),
+        )
+        return draft, _Account(rows_read(), rows_rejected(), rows_duplicate)
 
     def _stage_streams(self) -> Draft:
         table, cleaned = tables.STREAMS, self.derived.read(tables.STREAMS)

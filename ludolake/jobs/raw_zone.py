@@ -10,22 +10,26 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.operators.leaves import wide_lines
 from ludolake.operators.responses import FAILED, OK
 from ludolake.operators.shape import union_labelled
 from ludolake.plans import landed
 from ludolake.plans.media import MOVIE, SERIES
-from ludolake.runtime import checkpointed, concurrently
-from ludolake.sources.formats import CSV, JSON_LINES
-from ludolake.sources.inputs import STREAM_RECORD, InputFolder
+from ludolake.runtime import checkpointed, concurrently, stored
+from ludolake.sources.formats import CSV, JSON_LINES, TEXT
+from ludolake.sources.inputs import SCHEMAS, STREAM_RECORD, InputFolder
+from ludolake.sources.large_files import read_records
 from ludolake.sources.polls import POLL_PREFIX, poll_records, read_polls
-from ludolake.sources.snapshots import Snapshots, run_stamp
-from ludolake.sources.zone import Zone
+from ludolake.sources.snapshots import Snapshots, run_stamp, source_and_run
+from ludolake.sources.zone import PART, Zone
 
 USAGE_RECORDS = Snapshots("usage_details", (JSON_LINES, CSV))
 STORE_RECORDS = Snapshots("store_details", (JSON_LINES,))
 POLLED_STREAMS = Snapshots("streams", (JSON_LINES, CSV))
 POLLED_TOP_GAMES = Snapshots("top_games", (JSON_LINES, CSV))
 STREAM_MASTER = "stream_master"
+RECORD_LEAVES = "record_leaves"
+WIDE_RECORDS = "wide_records"
 
 
 def _responses(spark: SparkSession, source: str, since: str | None = None) -> DataFrame:
@@ -73,6 +77,28 @@ def publish_details(spark: SparkSession, source: str, target: str, since: str |
     return _publish_records(Zone(spark, target), STORE_RECORDS, answers)
 
 
+def publish_whole_records(spark: SparkSession, source: str, target: str, since: str | None = None) -> DataFrame:
+    """Publish the usage and store records with every field that they have, known or not, as wide CSV per run.
+
+    The same leaves are kept as a long table, which is returned for all published runs: each with its column_name,
+    its kind, and its value as text, number or JSON list.
+    """
+    zone, leaves = Zone(spark, target), stored(landed.record_leaves(_responses(spark, source, since)), "leaves")
+    typed = leaves.dropna(subset=["column_name"]).selectExpr(
+        *leaves.drop("cell").columns,
+        "if(kind IN ('text', 'boolean'), cell, NULL) AS text_value",
+        "double(if(kind = 'number', cell, NULL)) AS number_value",
+        "if(kind = 'list', cell, NULL) AS list_value",
+    )
+
+    def publish_wide() -> None:
+        lines = wide_lines(leaves.withColumn(PART, source_and_run()), PART, "response_id")
+        zone.replace_parts(WIDE_RECORDS, lines, F.col(PART), TEXT)
+
+    concurrently(spark, publish_wide, lambda: zone.replace_parts(RECORD_LEAVES, typed, source_and_run()))
+    return zone.read_parts(RECORD_LEAVES, typed.schema)
+
+
 def publish_app_lists(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the two lists of all known games, the usage index sorted by app id, and return both."""
     zone, responses = Zone(spark, target), _responses(spark, source)
@@ -126,6 +152,11 @@ def rebuild_stream_master(spark: SparkSession, source: str, target: str, prefix:
     return Zone(spark, target).replace(STREAM_MASTER, read_polls(spark, source, prefix, STREAM_RECORD))
 
 
+def import_stream_master(spark: SparkSession, file: str, target: str) -> DataFrame:
+    """Replace the master by the records of one CSV file of any size. record_no keeps their order."""
+    return Zone(spark, target).replace(STREAM_MASTER, read_records(spark, file, SCHEMAS["stream_polls"]).drop("file"))
+
+
 def publish_poll_files(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Replace the master by the records of all poll files that have landed as rows of the input poll_files."""
     records = poll_records(InputFolder(spark, source).read("poll_files"), STREAM_RECORD)

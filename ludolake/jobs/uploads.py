@@ -17,6 +17,7 @@ from ludolake.plans.deliveries import FILE_ORDER, SEPARATORS, delivered_records
 from ludolake.runtime import concurrently
 from ludolake.sources.formats import CSV, TSV, Delimited
 from ludolake.sources.inputs import SCHEMAS, InputFolder
+from ludolake.sources.large_files import read_records
 from ludolake.sources.snapshots import Snapshots, run_stamp
 from ludolake.sources.zone import Zone
 
@@ -30,6 +31,13 @@ class FlatFile:
     file_format: Delimited
     keeps_history: bool
 
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The file's records. Text can be shared among tasks at its line feeds only if it is UTF-8."""
+        path, schema, options = f"{folder}/{self.file_name}", SCHEMAS[self.table], self.file_format.options
+        if options["encoding"] != "UTF-8":
+            return self.file_format.read(spark, [path], schema)
+        return read_records(spark, path, schema, options["sep"]).drop("file", "record_no")
+
 
 FLAT_FILES = (
     FlatFile("store_scrape", "store_scrape.tsv", TSV, keeps_history=True),
@@ -64,8 +72,7 @@ def upload_flat_files(spark: SparkSession, source: str, target: str, uploaded_at
     zone, upload = Zone(spark, target), F.lit(uploaded_at or datetime.now(UTC))
 
     def publish(file: FlatFile) -> DataFrame:
-        delivered = file.file_format.read(spark, [f"{source}/{file.file_name}"], SCHEMAS[file.table])
-        rows, copies = nullify(delivered, keep_infinite=True), _copies_of(file.table)
+        rows, copies = nullify(file.read(spark, source), keep_infinite=True), _copies_of(file.table)
         if file.keeps_history:
             copies.publish(zone, rows, upload)
         else:

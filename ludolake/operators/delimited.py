@@ -1,22 +1,39 @@
 """Reading delimited files that are rows of a table, each by its own header, in a batch or a stream.
 
 Spark's CSV source gives all files of a scan one layout. Here every file may have other columns in another order,
-and no header has to be fetched beforehand. A file is parsed by one task and must fit its memory.
+and no header has to be fetched beforehand. A row must fit a task's memory, so large files come as many pages.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions.literals import decode_cell
-from ludolake.functions.text import MISSING_MARKS, null_if_missing, quoted
+from ludolake.functions.text import MISSING_MARKS, SPACE, null_if_missing, quoted
 from ludolake.operators.shape import Schema, as_struct, computed_once
 
 
 def _unquoted(cell: Column) -> Column:
-    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inside).otherwise(cell)
+    """As in Python's `csv`, anything after the closing quote is plain text of the same cell."""
+    inside, after = (F.regexp_extract(cell, r'(?s)\A"((?:[^"]++|"")*+)"?(.*)', group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
+
+
+def exact_name(header_cell: Column) -> Column:
+    """The column that a header names, with dots read as underscores."""
+    return F.translate(header_cell, ".", "_")
+
+
+def loose_name(header_cell: Column) -> Column:
+    """Hand-made files pad and capitalize their headers: ' Players Estimate ' names players_estimate."""
+    return F.array_join(F.regexp_extract_all(F.lower(header_cell), F.lit(f"[^.{SPACE}]++"), 0), "_")
+
+
+def written_cell(text: Column, separator: str = ",") -> Column:
+    """A text as a cell, quoted only if it holds the separator, a quote or a line break. Null is the empty cell."""
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(rf'[{quoted(separator)}"\r\n]'), in_quotes).otherwise(F.coalesce(text, F.lit("")))
 
 
 def parse_files(
@@ -25,12 +42,13 @@ def parse_files(
     keep: Sequence[str],
     separator: str = ",",
     missing: Sequence[str] = MISSING_MARKS,
+    name_of: Callable[[Column], Column] = exact_name,
 ) -> DataFrame:
     """One row per record in the `content` of each file: the `keep` columns, `pos` from 1, and the schema's columns.
 
     Lines end in LF or CRLF, and empty ones are skipped. A quoted cell may hold separators, line breaks and doubled
-    quotes. Cells map by exact header name, with dots read as underscores, and undeclared ones are dropped. A cell
-    that is absent, is one of the `missing` marks or is unfit for its type is null.
+    quotes. Cells map by the `name_of` their header, and undeclared ones are dropped. A cell that is absent, is
+    one of the `missing` marks or is unfit for its type is null.
     """
     declared, between = as_struct(schema), quoted(separator)
     cell = rf'(?:"(?:[^"]++|"")*+")?+(?:[^{between}\r\n]++|\r(?!\n))*+'
@@ -39,7 +57,7 @@ def parse_files(
     def cells(text: Column) -> Column:
         return F.regexp_extract_all(F.concat(F.lit(separator), text), F.lit(f"{between}({cell})"))
 
-    header = F.transform(cells(F.translate(F.regexp_extract("content", line, 0), ".", "_")), _unquoted)
+    header = F.transform(cells(F.regexp_extract("content", line, 0)), lambda each: name_of(_unquoted(each)))
     columns = F.array(*(F.array_position("_header", name).cast("int") - 1 for name in declared.names))
     headed = computed_once(files.withColumn("_header", header), ["_header"]).withColumn("_columns", columns)
     lines = F.posexplode(F.regexp_extract_all("content", F.lit(line), 0)).alias("pos", "_line")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.operators.shape import literal_rows
+from ludolake.operators.skew import join_to_many
 from ludolake.runtime import checkpointed
 
 
@@ -29,6 +30,14 @@ def number_rows(df: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame
     return ranged.join(F.broadcast(shifts), "_range").select(place, *df.columns), rows_before[-1]
 
 
+def number_within(df: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Like `number_rows`, but `place` starts anew for each non-null key. One key may hold any share of the rows."""
+    numbered, _ = number_rows(df, [key, *order])
+    starts = numbered.groupBy(key).agg(F.min("place").alias("_start"), F.count("*").alias("_rows"))
+    placed = join_to_many(starts, numbered, key, ["place"], counted_in="_rows")
+    return placed.select((F.col("place") - F.col("_start") + 1).alias("place"), *df.columns)
+
+
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int | None) -> DataFrame:
     """The first `count` rows of each group with their `place`; without a count, all rows of small groups.
 

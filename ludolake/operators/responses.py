@@ -7,7 +7,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.payloads import elements, entries, flat_fields, node, parse_object
+from ludolake.functions import payloads
+from ludolake.functions.payloads import flat_fields
 from ludolake.operators.shape import Schema, as_struct, computed_once
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
@@ -15,58 +16,82 @@ OK, FAILED, SKIPPED = "ok", "failed", "skipped"
 
 @dataclass(frozen=True)
 class SuccessRule:
-    """How one source reports success: `body` picks from the payload the part that `succeeded` judges."""
+    """How one source reports success: `body` picks from the payload the part that `succeeded` judges.
+
+    `excerpt` is a type that names all fields which are ever read. Of an oversized payload only these are parsed.
+    """
 
     succeeded: Callable[[Column], Column]
+    excerpt: str
     body: Callable[[Column], Column] = lambda document: document
 
 
 @cache
 def _parsed_payload() -> Column:
-    return parse_object(F.col("payload"))
+    return payloads.parse_object(F.col("payload"))
+
+
+def _unless_oversized(usual: Column, oversized: Column) -> Column:
+    return F.when(F.isnull("oversized"), usual).otherwise(oversized)
+
+
+@cache
+def _body(rule: SuccessRule) -> Column:
+    return rule.body(_unless_oversized(F.col("document"), payloads.oversized_excerpt(F.col("oversized"), rule.excerpt)))
 
 
 def route_responses(responses: DataFrame, rules: Mapping[str, SuccessRule]) -> DataFrame:
     """Replace `payload` by its parsed `body` and an `outcome`, in a batch or a stream.
 
     A payload that is not one complete JSON object is skipped. The others are ok, unless the rule for their
-    `source` finds that they failed.
+    `source` finds that they failed. One that is too large for a VARIANT stays as the text `oversized`, which the
+    functions below cut into its entries before they parse it.
     """
     # JSON allows an object to repeat a key. Spark's parser has only this session setting to accept that.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    document, source = F.col("payload"), F.col("source")
-    body, succeeded = document, F.lit(True)
+    body, succeeded, source = F.col("document"), F.lit(True), F.col("source")
     for name, rule in rules.items():
-        body = F.when(source == name, rule.body(document)).otherwise(body)
+        body = F.when(source == name, _body(rule)).otherwise(body)
         succeeded = F.when(source == name, rule.succeeded(F.col("body"))).otherwise(succeeded)
-    outcome = F.when(document.isNotNull(), F.when(succeeded, OK).otherwise(FAILED)).otherwise(SKIPPED)
-    parsed = responses.withColumn("payload", _parsed_payload())
+    is_unusable = F.isnull("document") & F.isnull("oversized")
+    outcome = F.when(is_unusable, SKIPPED).when(succeeded, OK).otherwise(FAILED)
+    parsed = responses.select("*", F.inline(F.array(_parsed_payload()))).drop("payload")
     judged = parsed.withColumn("body", body).withColumn("outcome", outcome)
-    return computed_once(judged.drop("payload"), ["outcome"])
+    return computed_once(judged.drop("document"), ["outcome"])
 
 
 def flatten_records(routed: DataFrame, path: str, schema: Schema, keep: Sequence[str]) -> DataFrame:
     """One row per response: the `keep` columns and a column per leaf of the record at `path` in its body."""
-    records = routed.withColumn("body", node(F.col("body"), path))
+    records = routed.withColumn("body", payloads.node(F.col("body"), path))
     return records.select(*keep, *flat_fields(F.col("body"), as_struct(schema)))
 
 
+@cache
+def _elements(path: str, fields: str) -> Column:
+    oversized = payloads.oversized_elements(F.col("oversized"), path, as_struct(fields))
+    return _unless_oversized(payloads.elements(F.col("body"), path), oversized)
+
+
 def page_rows(routed: DataFrame, path: str, schema: Schema, keep: Sequence[str]) -> DataFrame:
     """One row per element of the array at `path`: the `keep` columns, `pos` from 1, and the element's fields."""
-    listed = routed.select(*keep, F.posexplode(elements(F.col("body"), path)).alias("pos", "body"))
+    listed = routed.select(*keep, F.posexplode(_elements(path, as_struct(schema).simpleString())).alias("pos", "body"))
     return flatten_records(listed.withColumn("pos", F.col("pos") + 1), "$", schema, [*keep, "pos"])
 
 
 def page_lists(routed: DataFrame, path: str, schema: Schema, keep: Sequence[str]) -> DataFrame:
     """One row per response: the `keep` columns, and the typed elements of the array at `path` as `records`."""
-    records = F.transform(elements(F.col("body"), path), lambda each: F.struct(*flat_fields(each, as_struct(schema))))
+    fields = as_struct(schema)
+    records = F.transform(_elements(path, fields.simpleString()), lambda each: F.struct(*flat_fields(each, fields)))
     return routed.select(*keep, records.alias("records"))
 
 
 def keyed_rows(routed: DataFrame, schema: Schema, keep: Sequence[str]) -> DataFrame:
-    """One row per entry of a body shaped {id: record}: the `keep` columns and the record's fields."""
+    """One row per entry of a body shaped {id: record}: the `keep` columns, its `key` and the record's fields."""
+    fields = as_struct(schema)
+    usual, oversized = payloads.entries(F.col("body")), payloads.oversized_entries(F.col("oversized"), fields)
     # Typing the entries before they become rows keeps the page's list of all ids from being copied into each.
     records = F.transform(
-        F.map_values(entries(F.col("body"))), lambda entry: F.struct(*flat_fields(entry, as_struct(schema)))
+        _unless_oversized(F.map_entries(usual), oversized),
+        lambda entry: F.struct(entry["key"], *flat_fields(entry["value"], fields)),
     )
     return routed.select(*keep, F.inline(records))

@@ -1,6 +1,6 @@
 """Choosing, stacking and screening columns and rows. Nothing here shuffles."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache, reduce
 from types import UnionType
@@ -107,8 +107,16 @@ class Screening:
     @property
     def rejected(self) -> DataFrame:
         """The other rows, with the `reason` of the first value that they lack."""
+        return self._judged.where(f"NOT ({self._is_complete})")
+
+    def ledger(self, keys: Sequence[str]) -> DataFrame:
+        """One narrow row per row: its `keys`, and the whole of it as the struct `rejected` only if it is."""
+        return self._judged.selectExpr(*keys, f"if({self._is_complete}, NULL, struct(*)) AS rejected")
+
+    @property
+    def _judged(self) -> DataFrame:
         reason = first_fault({reason: F.isnull(name) for name, reason in self.required.items()})
-        return computed_once(self.rows, self.required).where(f"NOT ({self._is_complete})").withColumn("reason", reason)
+        return computed_once(self.rows, self.required).withColumn("reason", reason)
 
     @property
     def _is_complete(self) -> str:
@@ -116,8 +124,12 @@ class Screening:
 
 
 class Cleaned(NamedTuple):
-    """A cleaned table, the screening that its raw rows went through, and the keys by which duplicates then lost."""
+    """A cleaned table, the screening that its raw rows went through, and the keys by which duplicates then lost.
+
+    Where `rows` scans its source twice, `in_one_scan` makes them from the accepted rows' stored seq and keys instead.
+    """
 
     rows: DataFrame
     screening: Screening
     keys_in_turn: Sequence[str] = ()
+    in_one_scan: Callable[[DataFrame], DataFrame] | None = None

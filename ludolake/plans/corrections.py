@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ludolake.functions.text import Rules
+from ludolake.operators.rewriting import substring_rules, wildcard_rules
 
 MOST_INLINED_RULES = 500
 
@@ -21,32 +22,35 @@ class Corrections:
     """
 
     cells: Mapping[str, str] | DataFrame = field(default_factory=dict)
-    title_rewrites: Rules = ()
-    title_overrides: Rules = ()
+    title_rewrites: Rules | DataFrame = ()
+    title_overrides: Rules | DataFrame = ()
     undated_apps: Sequence[str] | DataFrame = ()
 
 
-def _in_order(rules: DataFrame) -> DataFrame:
-    return rules.orderBy("rule_no").select("kind", "pattern", "replacement")
+def _without_nulls(rules: DataFrame) -> DataFrame:
+    return rules.fillna("", subset=["pattern", "replacement"])
 
 
 def _of_kind(rules: Sequence[Row], kind: str) -> Rules:
     return tuple((rule.pattern, rule.replacement) for rule in rules if rule.kind == kind)
 
 
-def load_corrections(rules: DataFrame, most_inlined: int = MOST_INLINED_RULES) -> Corrections:
-    """Read a table of (rule_no, kind, pattern, replacement), in which an empty cell is the empty text.
+def joined_corrections(rules: DataFrame) -> Corrections:
+    """A table of (rule_no, kind, pattern, replacement) of any size, in which an empty cell is the empty text."""
+    rules = _without_nulls(rules)
+    return Corrections(
+        rules.where("kind = 'cell'").groupBy("pattern").agg(F.min_by("replacement", "rule_no")),
+        substring_rules(rules.where("kind = 'substring'")),
+        wildcard_rules(rules.where("kind = 'like'")),
+        rules.where("kind = 'blank_date'").select("pattern").distinct(),
+    )
 
-    A short table becomes part of the cleaning expressions. In a long one, the rules that match by equality stay
-    DataFrames and are joined. Title rules cannot be joined, since each title passes through all of them in turn.
-    """
-    rules = rules.fillna("", subset=["pattern", "replacement"])
-    listed = _in_order(rules).take(most_inlined + 1)
-    if len(listed) <= most_inlined:
-        cells = dict(reversed(_of_kind(listed, "cell")))
-        undated = tuple(pattern for pattern, _ in _of_kind(listed, "blank_date"))
-    else:
-        cells = rules.where("kind = 'cell'").groupBy("pattern").agg(F.min_by("replacement", "rule_no"))
-        undated = rules.where("kind = 'blank_date'").select("pattern").distinct()
-        listed = _in_order(rules.where("kind IN ('substring', 'like')")).collect()
+
+def load_corrections(rules: DataFrame, most_inlined: int = MOST_INLINED_RULES) -> Corrections:
+    """The `joined_corrections`, unless the table is short enough to become part of the cleaning expressions."""
+    listed = _without_nulls(rules).orderBy("rule_no").take(most_inlined + 1)
+    if len(listed) > most_inlined:
+        return joined_corrections(rules)
+    cells = dict(reversed(_of_kind(listed, "cell")))
+    undated = tuple(pattern for pattern, _ in _of_kind(listed, "blank_date"))
     return Corrections(cells, _of_kind(listed, "substring"), _of_kind(listed, "like"), undated)

@@ -10,6 +10,9 @@ from ludolake.plans.corrections import Corrections, load_corrections
 from ludolake.sources.inputs import InputFolder, Inputs
 from ludolake.sources.lake import Lake, Table, Tables
 
+# The path of a lake or of raw inputs, or tables that are already open.
+Folder = str | Tables
+
 # The raw input that each cleaned source is made from.
 RAW_INPUT = {
     tables.LISTED_STUDIOS: "studio_rows",
@@ -44,9 +47,9 @@ class Derived(Tables):
         """The raw input of a cleaned source."""
         return self.inputs.read(RAW_INPUT[table])
 
-    def cleaned(self, table: Table) -> Cleaned:
-        """A source whose cleaning can reject rows."""
-        raw = self.raw(table)
+    def cleaned(self, table: Table, raw: DataFrame | None = None) -> Cleaned:
+        """A source whose cleaning can reject rows, from its raw input unless other rows are given."""
+        raw = self.raw(table) if raw is None else raw
         match table:
             case tables.LISTED_STUDIOS:
                 return studios.clean_studios(raw, self.corrections)
@@ -82,12 +85,14 @@ class Derived(Tables):
         return self.cleaned(table).rows
 
 
-def cleaned_tables(spark: SparkSession, folder: str) -> Tables:
+def cleaned_tables(spark: SparkSession, folder: Folder) -> Tables:
     """The tables of the lake in `folder`; if it holds raw inputs instead, the same tables derived from them."""
+    if isinstance(folder, Tables):
+        return folder
     lake = Lake(spark, folder)
     return lake if lake.has(tables.GAMES) else Derived(InputFolder(spark, folder))
 
 
-def read_tables(spark: SparkSession, folder: str, *wanted: Table) -> list[DataFrame]:
+def read_tables(spark: SparkSession, folder: Folder, *wanted: Table) -> list[DataFrame]:
     """Some of the `cleaned_tables`, in the order asked for."""
     return cleaned_tables(spark, folder).read_all(*wanted)

@@ -23,11 +23,13 @@ from ludolake.functions.text import (
     null_if_missing,
     override_like,
     strip_markup,
+    tidy_title,
     trim_space,
 )
 from ludolake.operators.dedupe import keep_first
 from ludolake.operators.joins import enrich
 from ludolake.operators.repair import blank_for_keys, nullify
+from ludolake.operators.rewriting import rewrite_column
 from ludolake.operators.shape import Cleaned, Screening, conform
 from ludolake.plans import tables
 from ludolake.plans.corrections import Corrections
@@ -62,9 +64,23 @@ def _overridden_title(overrides: Rules) -> Column:
     return override_like(F.col("title"), overrides)
 
 
+def with_clean_title(rows: DataFrame, name: str, corrections: Corrections) -> DataFrame:
+    """The rows with a tidy `title` that is made from their `name` column by the substring rewrites."""
+    if not isinstance(corrections.title_rewrites, DataFrame):
+        return rows.withColumn("title", _title(name, tuple(corrections.title_rewrites)))
+    named = rows.withColumn("title", null_if_missing(F.col(name)))
+    return rewrite_column(named, "title", corrections.title_rewrites).withColumn("title", tidy_title(F.col("title")))
+
+
+def with_final_title(rows: DataFrame, corrections: Corrections) -> DataFrame:
+    """The rows with their `title` after the wildcard overrides."""
+    if not isinstance(corrections.title_overrides, DataFrame):
+        return rows.withColumn("title", _overridden_title(tuple(corrections.title_overrides)))
+    return rewrite_column(rows, "title", corrections.title_overrides)
+
+
 def _screen_games(raw: DataFrame, app_id: Column, name: str, corrections: Corrections) -> Screening:
-    keys = {"app_id": app_id, "title": _title(name, tuple(corrections.title_rewrites))}
-    return Screening(raw.withColumns(keys), _ID_AND_TITLE)
+    return Screening(with_clean_title(raw.withColumn("app_id", app_id), name, corrections), _ID_AND_TITLE)
 
 
 @cache
@@ -155,10 +171,8 @@ def clean_store_games(raw: DataFrame, corrections: Corrections) -> Cleaned:
     """
     screening = _screen_games(raw, app_id_in_link(F.col("link")), "title", corrections)
     games = nullify(keep_first(screening.accepted, _TITLE_THEN_ID), without=["title"])
-    listed = games.withColumns(_lists_in_cells("genres"))
-    title = _overridden_title(tuple(corrections.title_overrides))
-    rows = conform(listed, tables.STORE_GAMES.schema, title=title, **_store_columns())
-    return Cleaned(rows, screening, _TITLE_THEN_ID)
+    listed = with_final_title(games, corrections).withColumns(_lists_in_cells("genres"))
+    return Cleaned(conform(listed, tables.STORE_GAMES.schema, **_store_columns()), screening, _TITLE_THEN_ID)
 
 
 @cache
@@ -219,8 +233,15 @@ def clean_game_details(raw: DataFrame, corrections: Corrections) -> Cleaned:
 
     The long texts take no part in the contest by title. They are shuffled once, by id, and only if they are used.
     """
+    def finished(games: DataFrame) -> DataFrame:
+        listed = with_release_month(games, corrections).withColumns(_lists_in_record())
+        return conform(listed, tables.GAME_DETAILS.schema, **_details_columns())
+
+    def in_one_scan(keys: DataFrame) -> DataFrame:
+        return finished(earliest.join(keep_first(keys, _ID_THEN_TITLE).select("app_id"), "app_id"))
+
     screening = _screen_games(raw, F.col("steam_appid"), "name", corrections)
-    games = with_release_month(keep_first(screening.accepted, _ID_THEN_TITLE), corrections)
-    texts = keep_first(screening.accepted, ["app_id"]).withColumns(plain_texts()).select("app_id", *plain_texts())
-    listed = enrich(games.drop(*plain_texts()), "app_id", texts).withColumns(_lists_in_record())
-    return Cleaned(conform(listed, tables.GAME_DETAILS.schema, **_details_columns()), screening, _ID_THEN_TITLE)
+    earliest = keep_first(screening.accepted, ["app_id"]).withColumns(plain_texts())
+    survivors = keep_first(screening.accepted, _ID_THEN_TITLE).drop(*plain_texts())
+    rows = finished(enrich(survivors, "app_id", earliest.select("app_id", *plain_texts())))
+    return Cleaned(rows, screening, _ID_THEN_TITLE, in_one_scan)

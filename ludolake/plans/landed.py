@@ -1,15 +1,16 @@
 """Typed records from the responses that the API clients have landed."""
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType
 
 from ludolake.functions.numbers import whole_number
-from ludolake.functions.payloads import elements, entries, field, is_object
+from ludolake.functions.payloads import elements, entries, field, is_object, only_fields
 from ludolake.operators.dedupe import keep_best
+from ludolake.operators.leaves import json_leaves
 from ludolake.operators.responses import (
     FAILED,
     OK,
@@ -21,13 +22,16 @@ from ludolake.operators.responses import (
     page_rows,
     route_responses,
 )
-from ludolake.operators.shape import conform, union_all
+from ludolake.operators.shape import as_struct, conform, union_all
 from ludolake.operators.skew import join_to_many, lookup, without_keys
 from ludolake.sources.inputs import DETAILS_RECORD, STREAM_RECORD, USAGE_RECORD
 
 REQUEST = ("source", "request_key", "page", "snapshot_ts")
 
-_APP = "appid bigint, name string"
+# A game in either catalogue, and the keys under which the store's lists them.
+APP = "appid bigint, name string"
+APP_LIST_KEYS = ("applist", "apps")
+
 _NAMED_ID = "id bigint, name string"
 _TITLE = """
     id bigint, genre_ids array<bigint>, original_language string, overview string, popularity double,
@@ -59,14 +63,17 @@ def _has_name(record: Column) -> Column:
     return field(record, "$.name", StringType()).isNotNull()
 
 
-_SUCCESS_RULES = {
-    "store_details": SuccessRule(_has_store_record, body=lambda document: entries(document)[F.col("request_key")]),
-    "usage_details": SuccessRule(_has_name),
-}
+@cache
+def _success_rules() -> dict[str, SuccessRule]:
+    answers = f"map<string, struct<success: variant, data: {only_fields(as_struct(DETAILS_RECORD))}>>"
+    return {
+        "store_details": SuccessRule(_has_store_record, answers, lambda page: entries(page)[F.col("request_key")]),
+        "usage_details": SuccessRule(_has_name, only_fields(as_struct(f"{USAGE_RECORD}, tags variant"))),
+    }
 
 
 def _route(responses: DataFrame, source: str) -> DataFrame:
-    return route_responses(responses, {name: rule for name, rule in _SUCCESS_RULES.items() if name == source})
+    return route_responses(responses, {name: rule for name, rule in _success_rules().items() if name == source})
 
 
 def _retried(responses: DataFrame) -> DataFrame:
@@ -99,12 +106,16 @@ def count_outcomes(requests: DataFrame, *keys: str, **more: Column) -> DataFrame
     )
 
 
-def response_outcomes(responses: DataFrame) -> DataFrame:
-    """Per source and run: the landed responses, and the requests by outcome."""
-    requests = route_responses(responses, _SUCCESS_RULES).groupBy(*REQUEST).agg(
+def request_outcomes(responses: DataFrame) -> DataFrame:
+    """Each request with its number of attempts and the outcome of the last."""
+    return route_responses(responses, _success_rules()).groupBy(*REQUEST).agg(
         F.count("*").alias("attempts"), F.max_by("outcome", "response_id").alias("outcome")
     )
-    return count_outcomes(requests, "source", "snapshot_ts", responses=F.sum("attempts"))
+
+
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Per source and run: the landed responses, and the requests by outcome."""
+    return count_outcomes(request_outcomes(responses), "source", "snapshot_ts", responses=F.sum("attempts"))
 
 
 _ANSWER = ("snapshot_ts", "request_key", "outcome")
@@ -122,16 +133,31 @@ def details_answers(responses: DataFrame) -> DataFrame:
     return _from_answers(responses, "store_details", records, _ANSWER, only_ok=False)
 
 
+def record_leaves(responses: DataFrame) -> DataFrame:
+    """The `json_leaves` of every successful usage and store record, whatever fields it has."""
+    def of(source: str, *keys: Column) -> DataFrame:
+        leaves = partial(json_leaves, text="text", under=keys)
+        return _from_answers(responses.withColumn("text", F.col("payload")), source, leaves, ["source", "snapshot_ts"])
+
+    return union_all(of("usage_details"), of("store_details", F.col("request_key"), F.lit("data")))
+
+
 def usage_index(responses: DataFrame) -> DataFrame:
     """The games that the usage API listed in each run: snapshot_ts, app_id and name."""
-    apps = _from_answers(responses, "usage_index", partial(keyed_rows, schema=_APP), ["snapshot_ts"])
+    apps = _from_answers(responses, "usage_index", partial(keyed_rows, schema=APP), ["snapshot_ts"])
     return apps.selectExpr("snapshot_ts", "appid AS app_id", "name")
 
 
+def listed_apps(responses: DataFrame) -> DataFrame:
+    """The rows of `app_list`, each after the response_id of its page and its pos there."""
+    listed = partial(page_rows, path=".".join(["$", *APP_LIST_KEYS]), schema=APP)
+    apps = _from_answers(responses, "app_list", listed, ["snapshot_ts"])
+    return apps.selectExpr("response_id", "pos", "snapshot_ts", "appid AS app_id", "name")
+
+
 def app_list(responses: DataFrame) -> DataFrame:
     """The games that the store listed in each run: snapshot_ts, app_id and name."""
-    apps = _from_answers(responses, "app_list", partial(page_rows, path="$.applist.apps", schema=_APP), ["snapshot_ts"])
-    return apps.selectExpr("snapshot_ts", "appid AS app_id", "name")
+    return listed_apps(responses).drop("response_id", "pos")
 
 
 def indexed_names(index: DataFrame) -> DataFrame:

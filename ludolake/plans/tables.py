@@ -31,7 +31,12 @@ LISTED_STUDIOS = Table(
     (*key("developer_id"), *key("developer_name")),
 )
 
-PLAYER_COUNTS = Table("clean_player_counts", "app_id bigint, title string, owners_estimate bigint", _ONE_ROW_PER_GAME)
+PLAYER_COUNTS = Table(
+    "clean_player_counts",
+    "app_id bigint, title string, owners_estimate bigint",
+    _ONE_ROW_PER_GAME,
+    bucketed_by="app_id",
+)
 
 STORE_GAMES = Table(
     "clean_store_games",
@@ -39,6 +44,7 @@ STORE_GAMES = Table(
     publishers string, total_ratings bigint, estimated_units bigint, positivity double,
     revenue_thirdparty decimal(20,2), franchise1 string, franchise2 string, franchise3 string, {_SLOTS}, {_FLAGS}""",
     key("app_id"),
+    bucketed_by="app_id",
 )
 
 GAME_DETAILS = Table(
@@ -49,6 +55,7 @@ GAME_DETAILS = Table(
     pc_requirements_minimum string, dlc array<bigint>, has_dlc boolean, tag1 string, tag2 string, tag3 string,
     {_SLOTS}, {_FLAGS}""",
     _ONE_ROW_PER_GAME,
+    bucketed_by="app_id",
 )
 
 GAME_USAGE = Table(
@@ -56,6 +63,7 @@ GAME_USAGE = Table(
     f"""app_id bigint, title string, score_rank double, positive bigint, negative bigint, userscore int,
     {_USAGE_MEASURES}, {_SLOTS}, {_FLAGS}""",
     _ONE_ROW_PER_GAME,
+    bucketed_by="app_id",
 )
 
 GAMES = Table(

@@ -5,23 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ludolake.operators.bootstrap import mean_interval
 from ludolake.operators.summaries import approximate_quartiles, box_stats
 from ludolake.plans import tables
-from ludolake.plans.derived import read_tables
+from ludolake.plans.derived import Folder, read_tables
 from ludolake.plans.streams import match_streams, viewer_counts_of
 
 
-def _earning_games_and_streams(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _earning_games_and_streams(spark: SparkSession, folder: Folder) -> tuple[DataFrame, DataFrame]:
     games, streams = read_tables(spark, folder, tables.GAMES, tables.STREAMS)
     earning = games.select("title", "genre1", "revenue_reviews").where("genre1 IS NOT NULL AND revenue_reviews > 0")
     return earning, streams.dropna(subset=["user_name", "viewer_count"])
 
 
-def audience_points(spark: SparkSession, folder: str) -> DataFrame:
+def audience_points(spark: SparkSession, folder: Folder) -> DataFrame:
     """Viewers against revenue: one complete point per stream observation of a game that earns something."""
     points = match_streams(*_earning_games_and_streams(spark, folder))
     return points.select("title", "genre1", "revenue_reviews", "user_name", "viewer_count")
 
 
-def audience_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+def audience_box_stats(spark: SparkSession, folder: Folder) -> DataFrame:
     """The box plot of the viewers among `audience_points`, per first genre and over all genres."""
     scoped = viewer_counts_of(*_earning_games_and_streams(spark, folder)).selectExpr(
         "stack(2, 'genre', genre1, 'all', '') AS (scope, genre1)", "viewer_count", "observations"
@@ -29,19 +29,19 @@ def audience_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return box_stats(scoped, ["scope", "genre1"], "viewer_count", weight="observations")
 
 
-def audience_mean_interval(spark: SparkSession, folder: str) -> DataFrame:
+def audience_mean_interval(spark: SparkSession, folder: Folder) -> DataFrame:
     """The mean viewers among `audience_points` per first genre, with a 95% bootstrap interval."""
     counts = viewer_counts_of(*_earning_games_and_streams(spark, folder))
     return mean_interval(counts, "genre1", "viewer_count", weight="observations")
 
 
-def approx_viewer_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_viewer_quartiles(spark: SparkSession, folder: Folder) -> DataFrame:
     """Approximate viewer quartiles for every streamed game name, without sorting the observations."""
     [streams] = read_tables(spark, folder, tables.STREAMS)
     return approximate_quartiles(streams, ["game_name"], "viewer_count")
 
 
-def streams_by_headline(spark: SparkSession, folder: str) -> DataFrame:
+def streams_by_headline(spark: SparkSession, folder: Folder) -> DataFrame:
     """The observations whose headline is a game's title, and whether their game name says the same."""
     games, streams = read_tables(spark, folder, tables.GAMES, tables.STREAMS)
     return match_streams(games.select("app_id", "title"), streams, on="title").selectExpr(

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from ludolake.functions import companies
 from ludolake.functions.dates import date_parts
 from ludolake.functions.lists import decode_number_list, decode_text_list
-from ludolake.functions.text import normalize_title, override_like
+from ludolake.functions.text import null_if_missing, tidy_title
 from ludolake.operators.repair import nullify
-from ludolake.operators.shape import melt
+from ludolake.operators.rewriting import rewrite_steps, with_last_results
+from ludolake.operators.shape import melt, union_labelled
 from ludolake.plans import game_sources
-from ludolake.plans.corrections import load_corrections
+from ludolake.plans.corrections import joined_corrections, load_corrections
 from ludolake.sources.inputs import InputFolder
 
 
@@ -36,9 +37,23 @@ def title_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Each usage record's name after the substring rewrites, and after the wildcard overrides as well."""
     inputs = InputFolder(spark, folder)
     corrections = load_corrections(inputs.read("fix_rules"))
-    rewritten = normalize_title(F.col("name"), corrections.title_rewrites).alias("clean_title")
-    titles = inputs.read("usage_stats").select("seq", rewritten)
-    return titles.withColumn("final_title", override_like(F.col("clean_title"), corrections.title_overrides))
+    cleaned = game_sources.with_clean_title(inputs.read("usage_stats"), "name", corrections)
+    titles = game_sources.with_final_title(cleaned.selectExpr("seq", "title AS clean_title", "title"), corrections)
+    return titles.withColumnRenamed("title", "final_title")
+
+
+def title_correction_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change that a title rule makes to a distinct name of the usage records, for reviewing a long rule table."""
+    inputs = InputFolder(spark, folder)
+    corrections, name = joined_corrections(inputs.read("fix_rules")), null_if_missing(F.col("name"))
+    names = inputs.read("usage_stats").select(name.alias("raw_title"), name.alias("text")).distinct()
+    rewrites = rewrite_steps(names.select("text"), corrections.title_rewrites)
+    cleaned = with_last_results(names, "text", rewrites).withColumn("text", tidy_title(F.col("text")))
+    overrides = rewrite_steps(cleaned.select("text"), corrections.title_overrides)
+    by_kind = {"substring": rewrites.withColumn("raw_title", F.col("text")), "like": cleaned.join(overrides, "text")}
+    return union_labelled(by_kind, "kind").selectExpr(
+        "kind", "raw_title", "rule_no", "before AS title_before", "result AS title_after"
+    )
 
 
 def plain_texts(spark: SparkSession, folder: str) -> DataFrame:

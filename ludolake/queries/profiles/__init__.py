@@ -13,7 +13,7 @@ from ludolake.operators.profiling import describe_numbers, describe_texts, leadi
 from ludolake.operators.shape import columns_of_type, melt, union_all, union_labelled
 from ludolake.operators.summaries import box_stats
 from ludolake.plans import tables
-from ludolake.plans.derived import read_tables
+from ludolake.plans.derived import Folder, read_tables
 from ludolake.plans.media import MOVIE, SERIES, with_chosen_media
 from ludolake.runtime import checkpointed, concurrently
 from ludolake.sources.lake import Table
@@ -38,7 +38,7 @@ _MEDIA_MEASURES = ("popularity", "vote_average", "vote_count")
 _BINS = 10
 
 
-def _named(spark: SparkSession, folder: str, *wanted: Table) -> dict[str, DataFrame]:
+def _named(spark: SparkSession, folder: Folder, *wanted: Table) -> dict[str, DataFrame]:
     return {table.name: rows for table, rows in zip(wanted, read_tables(spark, folder, *wanted))}
 
 
@@ -46,22 +46,22 @@ def _only(kind: type[DataType], sources: dict[str, DataFrame]) -> dict[str, Data
     return {name: rows.select(columns_of_type(rows, kind, _IDENTIFIERS)) for name, rows in sources.items()}
 
 
-def source_missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+def source_missing_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """The rows, column types and missing values of every cleaned source."""
     return missing_profile(_named(spark, folder, *_SOURCES, tables.STREAMS))
 
 
-def source_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+def source_numeric_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Mean, spread and exact quartiles of every measure in the studio, game and media sources."""
     return describe_numbers(_only(NumericType, _named(spark, folder, *_SOURCES)))
 
 
-def source_text_summary(spark: SparkSession, folder: str) -> DataFrame:
+def source_text_summary(spark: SparkSession, folder: Folder) -> DataFrame:
     """Count, distinct values and the most frequent one of every text column in the studio and game sources."""
     return describe_texts(_only(StringType, _named(spark, folder, *_TEXT_SOURCES))).drop("missing_count", "total_chars")
 
 
-def source_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+def source_top_categories(spark: SparkSession, folder: Folder) -> DataFrame:
     """The leading countries, cities, genres, companies, languages and system requirements."""
     studios, store, details, movies = read_tables(
         spark, folder, tables.LISTED_STUDIOS, tables.STORE_GAMES, tables.GAME_DETAILS, tables.MOVIES
@@ -78,7 +78,7 @@ def source_top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(leaders, leading_values(few_valued, None))
 
 
-def reconcile_review_counts(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_review_counts(spark: SparkSession, folder: Folder) -> DataFrame:
     """The scraped store's rating count beside the store API's recommendation count, for every game in either."""
     store, details = read_tables(spark, folder, tables.STORE_GAMES, tables.GAME_DETAILS)
     sides = {
@@ -88,7 +88,7 @@ def reconcile_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(sides, "app_id")
 
 
-def rating_measure_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def rating_measure_histograms(spark: SparkSession, folder: Folder) -> DataFrame:
     """Histograms that set ratings against recommendations, and the users' positivity against the critics' score."""
     store, details, games = read_tables(spark, folder, tables.STORE_GAMES, tables.GAME_DETAILS, tables.GAMES)
     measures = checkpointed(union_all(
@@ -99,26 +99,26 @@ def rating_measure_histograms(spark: SparkSession, folder: str) -> DataFrame:
     return histograms(measures, dict.fromkeys(measures.columns, _BINS))
 
 
-def _media_measures(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def _media_measures(spark: SparkSession, folder: Folder) -> dict[str, DataFrame]:
     movies, series = read_tables(spark, folder, tables.MOVIES, tables.SERIES)
     return {MOVIE: movies.select(*_MEDIA_MEASURES), SERIES: series.select(*_MEDIA_MEASURES)}
 
 
-def media_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def media_histograms(spark: SparkSession, folder: Folder) -> DataFrame:
     """Histograms of the vote average, vote count and popularity of films and of series."""
     media, bins = _media_measures(spark, folder), dict.fromkeys(_MEDIA_MEASURES, _BINS)
     binned = concurrently(spark, *(partial(histograms, rows, bins) for rows in media.values()))
     return union_labelled(dict(zip(media, binned)), "medium").withColumnRenamed("series", "measure")
 
 
-def media_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+def media_box_stats(spark: SparkSession, folder: Folder) -> DataFrame:
     """Box plots of the vote count and popularity of films and of series."""
     media = union_labelled(_media_measures(spark, folder), "medium")
     values = melt(media, ["vote_count", "popularity"], "double", "measure", keep=["medium"])
     return box_stats(values, ["medium", "measure"], "value")
 
 
-def measure_pair_density(spark: SparkSession, folder: str) -> DataFrame:
+def measure_pair_density(spark: SparkSession, folder: Folder) -> DataFrame:
     """The scatter matrices of game measures and of film measures, as counts on a 10 by 10 grid per pair."""
     games, movies, series = read_tables(spark, folder, tables.GAMES, tables.MOVIES, tables.SERIES)
     pairs = [pair for names in _GAME_MEASURE_SETS for pair in combinations(sorted((*names, "revenue_reviews")), 2)]

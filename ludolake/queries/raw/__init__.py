@@ -28,6 +28,11 @@ def details_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     return raw_zone.publish_details(spark, folder, scratch_folder(spark, "raw"))
 
 
+def flatten_whole_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of every usage and store record under its own key, as published with the wide files."""
+    return raw_zone.publish_whole_records(spark, folder, scratch_folder(spark, "raw"))
+
+
 def media_raw_zone(spark: SparkSession, folder: str) -> DataFrame:
     """The films and series of the latest run, as published to the raw zone."""
     return raw_zone.publish_media(spark, folder, scratch_folder(spark, "raw"))

@@ -7,90 +7,90 @@ from ludolake.operators.inference import qq_points, shapiro_wilk, t_test
 from ludolake.operators.profiling import describe_numbers, missing_profile
 from ludolake.operators.ranking import number_rows, trim_top
 from ludolake.plans import revenue, tables
-from ludolake.plans.derived import read_tables
+from ludolake.plans.derived import Folder, read_tables
 from ludolake.runtime import checkpointed
 
 
-def analysis_frame(spark: SparkSession, folder: str) -> DataFrame:
+def analysis_frame(spark: SparkSession, folder: Folder) -> DataFrame:
     """The analysts' table: one row per game, with one studio and one media row."""
     return revenue.analysis_frame(
         *read_tables(spark, folder, tables.GAMES, tables.LISTED_STUDIOS, tables.MOVIES, tables.SERIES)
     )
 
 
-def analysis_frame_profile(spark: SparkSession, folder: str) -> DataFrame:
+def analysis_frame_profile(spark: SparkSession, folder: Folder) -> DataFrame:
     """The size, column types and gaps of the `analysis_frame`, which show how many games a study can use."""
     return missing_profile({"analysis_frame": analysis_frame(spark, folder)}).drop("source")
 
 
-def top_indie_studios_counted_once(spark: SparkSession, folder: str) -> DataFrame:
+def top_indie_studios_counted_once(spark: SparkSession, folder: Folder) -> DataFrame:
     """The five leading indie studios by revenue and by ratings, unaffected by how often their games are streamed."""
     return revenue.top_indie_studios(*read_tables(spark, folder, tables.GAMES, tables.LISTED_STUDIOS))
 
 
-def country_genre_revenue_counted_once(spark: SparkSession, folder: str) -> DataFrame:
+def country_genre_revenue_counted_once(spark: SparkSession, folder: Folder) -> DataFrame:
     """Review-based revenue by studio country and first genre, with each game counted once per country."""
     return revenue.revenue_by_country_and_genre(*read_tables(spark, folder, tables.GAMES, tables.LISTED_STUDIOS))
 
 
-def _with_owner_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def _with_owner_revenue(spark: SparkSession, folder: Folder) -> DataFrame:
     [games] = read_tables(spark, folder, tables.GAMES)
     return games.select("app_id", "title", "revenue_owners", "revenue_reviews").dropna(subset=["revenue_owners"])
 
 
-def games_ranked_by_owner_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def games_ranked_by_owner_revenue(spark: SparkSession, folder: Folder) -> DataFrame:
     """All games that have an owner-based revenue, numbered from the greatest, beside the review-based one."""
     ranked, _ = number_rows(_with_owner_revenue(spark, folder), [F.desc("revenue_owners"), "app_id"])
     return ranked
 
 
-def revenue_estimate_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_estimate_comparison(spark: SparkSession, folder: Folder) -> DataFrame:
     """The distributions of the owner-based and the review-based revenue among games that have the former."""
     estimates = _with_owner_revenue(spark, folder).select("revenue_owners", "revenue_reviews")
     return describe_numbers({"games": estimates}).drop("source").withColumnRenamed("column_name", "measure")
 
 
-def trim_top_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def trim_top_revenue(spark: SparkSession, folder: Folder) -> DataFrame:
     """The games whose review-based revenue lies below the third greatest, which is given as `cut`."""
     [games] = read_tables(spark, folder, tables.GAMES)
     return trim_top(checkpointed(games.select("app_id", "title", "revenue_reviews").dropna()), "revenue_reviews", 3)
 
 
-def revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_by_genre(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether revenue depends on genre: its count, sum, mean and median per first genre."""
     return revenue.revenue_by_genre(*read_tables(spark, folder, tables.GAMES))
 
 
-def revenue_over_time(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_over_time(spark: SparkSession, folder: Folder) -> DataFrame:
     """Revenue against release month, without zeros and extreme values."""
     return revenue.revenue_over_time(*read_tables(spark, folder, tables.GAMES))
 
 
-def _media_study(spark: SparkSession, folder: str) -> DataFrame:
+def _media_study(spark: SparkSession, folder: Folder) -> DataFrame:
     return revenue.media_study_games(*read_tables(spark, folder, tables.GAMES, tables.MOVIES, tables.SERIES))
 
 
-def media_effect_groups(spark: SparkSession, folder: str) -> DataFrame:
+def media_effect_groups(spark: SparkSession, folder: Folder) -> DataFrame:
     """Revenue with and without successful media in the release month, before and after removing outliers."""
     return revenue.media_effect(_media_study(spark, folder))
 
 
-def media_effect_t_test(spark: SparkSession, folder: str) -> DataFrame:
+def media_effect_t_test(spark: SparkSession, folder: Folder) -> DataFrame:
     """Whether log revenue differs with successful media: the variance ratio and a pooled t-test."""
     return t_test(revenue.log_sample(_media_study(spark, folder)), "log_revenue", "has_successful_media")
 
 
-def revenue_histograms(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_histograms(spark: SparkSession, folder: Folder) -> DataFrame:
     """Histograms of revenue and of log revenue, overall and by media success."""
     return revenue.revenue_histograms(_media_study(spark, folder))
 
 
-def log_revenue_qq_points(spark: SparkSession, folder: str) -> DataFrame:
+def log_revenue_qq_points(spark: SparkSession, folder: Folder) -> DataFrame:
     """Sorted log revenue against the quantiles of the normal distribution."""
     sample = revenue.log_sample(_media_study(spark, folder)).select("app_id", "log_revenue")
     return qq_points(sample, "log_revenue", "app_id")
 
 
-def log_revenue_normality(spark: SparkSession, folder: str) -> DataFrame:
+def log_revenue_normality(spark: SparkSession, folder: Folder) -> DataFrame:
     """The Shapiro-Wilk test of whether log revenue is normally distributed."""
     return shapiro_wilk(revenue.log_sample(_media_study(spark, folder)), "log_revenue", "app_id")

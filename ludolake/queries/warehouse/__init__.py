@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.jobs import chain, export
+from ludolake.jobs import chain, export, report
 from ludolake.jobs.cleaned_zone import LakeLoader
 from ludolake.jobs.warehouse import load_fact, refresh_warehouse
 from ludolake.plans import tables
@@ -40,6 +40,12 @@ def landed_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return chain.landed_to_views(spark, folder, scratch_folder(spark, "chain"))
 
 
+def analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the 26 tables of the analysts' study from the lake, and count the rows and nulls of each."""
+    lake = _lake_folder(spark, folder, LakeLoader.load_everything)
+    return report.publish_report(spark, lake, scratch_folder(spark, "report"))
+
+
 def database_table_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Copy the lake's tables and the fact table into the configured database, and verify each copy."""
     lake, warehouse = _lake_folder(spark, folder, LakeLoader.load_everything), scratch_folder(spark, "warehouse")

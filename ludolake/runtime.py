@@ -1,6 +1,7 @@
 """What jobs need from the cluster: shared scratch space, durable checkpoints and concurrent actions."""
 
 import re
+import sys
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +9,7 @@ from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -26,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def ship_with_tasks(module: str) -> None:
+    """Send the module's code along with the tasks that use it, so that executors do not need it installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change settings for a while, such as those that a streaming query copies when it starts."""
@@ -70,10 +76,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like `checkpointed`, but as a Parquet table, so that each later step reads only the columns it needs."""
     folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.options(**options or {}).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -1,12 +1,18 @@
 """Listing and marking files through Hadoop, so that any storage Spark can read works. Nothing is deleted."""
 
 from contextlib import closing
+from posixpath import dirname
+from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _PATH = "org.apache.hadoop.fs.Path"
 _CODECS = "org.apache.hadoop.io.compress.CompressionCodecFactory"
 
+# HDFS and object stores refuse to rename onto an existing file. A local disk does not, so threads take turns.
+_NAMING = Lock()
+
 
 def _resolve(spark: SparkSession, location: str):
     context = spark.sparkContext
@@ -20,16 +26,40 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and absolute path."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that fit a glob pattern, sorted."""
     filesystem, path = _resolve(spark, pattern)
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file. Unlike renaming a folder, this is atomic on object stores too."""
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def create_marker(spark: SparkSession, location: str, content: str = "") -> None:
+    """Create a small file that appears whole or not at all. Raise FileExistsError if there already is one."""
+    filesystem, unnamed = _resolve(spark, f"{dirname(location)}/.{uuid4().hex}")
+    with closing(filesystem.create(unnamed, False)) as file:
+        file.write(content.encode())
+    _, path = _resolve(spark, location)
+    with _NAMING:
+        if filesystem.exists(path) or not filesystem.rename(unnamed, path):
+            raise FileExistsError(location) if filesystem.exists(path) else OSError(f"Cannot create {location}.")
+
+
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The content of a file that `create_marker` has made."""
     filesystem, path = _resolve(spark, location)
-    filesystem.create(path, False).close()
+    with closing(filesystem.open(path)) as file:
+        return file.readAllBytes().decode()
 
 
 def first_line(spark: SparkSession, location: str, encoding: str) -> str | None:

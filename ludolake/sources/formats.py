@@ -2,8 +2,10 @@
 
 import csv
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,9 @@ from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from ludolake.operators.shape import Schema, as_struct, conform, no_rows, union_all
 from ludolake.runtime import concurrently
-from ludolake.sources.filesystem import first_line
+from ludolake.sources.filesystem import first_line, qualified
+
+BYTES_PER_BATCH = 32 * 2**30
 
 _MICROSECOND_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -33,13 +37,65 @@ class FileFormat:
             return no_rows(spark, schema)
         return spark.read.load(list(paths), self.name, schema, **self.options)
 
-    def read_stream(self, spark: SparkSession, path: str, schema: Schema, files_per_batch: int) -> DataFrame:
-        """The files that arrive in a folder, in bounded batches."""
-        return spark.readStream.load(path, self.name, schema, maxFilesPerTrigger=files_per_batch, **self.options)
+    def read_stream(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        files_per_batch: int | None = None,
+        bytes_per_batch: int = BYTES_PER_BATCH,
+    ) -> DataFrame:
+        """The files that arrive in a folder, in batches of so many bytes unless a number of files is given.
+
+        A file that alone is larger makes a batch of its own.
+        """
+        bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": bytes_per_batch}
+        return spark.readStream.load(path, self.name, schema, **bound, **self.options)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """A name for an external table that is needed for a moment. Dropping it leaves its files and DataFrames."""
+    name = f"spark_catalog.default.ludolake_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+class Bucketed(FileFormat):
+    """Parquet with one sorted file per hash bucket of a key, so that joins and checks on that key shuffle nothing.
+
+    Spark learns of buckets only from its catalog, so each write and read passes through a table there.
+    """
+
+    def __init__(self, key: str, buckets: int):
+        super().__init__("parquet")
+        self.key = key
+        self.buckets = buckets
+
+    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+        writer = rows.repartition(self.buckets, self.key).write.bucketBy(self.buckets, self.key).sortBy(self.key)
+        location = qualified(rows.sparkSession, path)
+        with _passing_table(rows.sparkSession) as table:
+            writer.saveAsTable(table, self.name, partitionBy=list(partition_by) or None, path=location)
+
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
+        [path] = paths
+        location = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        with _passing_table(spark) as table:
+            spark.sql(f"""
+                CREATE TABLE {table} ({as_struct(schema).toNullable().toDDL()}) USING {self.name}
+                CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS LOCATION '{location}'""")
+            return spark.table(table).select("*")
 
 
 class Delimited(FileFormat):
-    """Headered text with doubled quotes and multi-line cells. Lists are kept as JSON; empty cells are null."""
+    """Headered text with doubled quotes and multi-line cells. Lists are kept as JSON; empty cells are null.
+
+    Spark's own reader gives each such file to one task. That suits the files that Spark has written. For delivered
+    ones, which may be huge, there is `large_files.read_records`.
+    """
 
     def __init__(self, separator: str = ",", encoding: str = "UTF-8"):
         super().__init__("csv", {
@@ -111,6 +167,7 @@ def _column_name(header_cell: str) -> str:
 
 
 PARQUET = FileFormat("parquet")
+TEXT = FileFormat("text")
 JSON_LINES = FileFormat("json", _MICROSECOND_INSTANTS)
 CSV = Delimited()
 TSV = Delimited("\t")

@@ -14,7 +14,8 @@ from ludolake.operators.ranking import number_rows
 from ludolake.operators.shape import as_struct
 from ludolake.operators.skew import join_to_many
 from ludolake.sources.filesystem import exists
-from ludolake.sources.formats import CSV, PARQUET
+from ludolake.sources.formats import PARQUET
+from ludolake.sources.large_files import read_records
 
 USAGE_RECORD = """
     appid bigint, name string, developer string, publisher string, score_rank double, positive bigint,
@@ -71,8 +72,8 @@ SCHEMAS = {
     "fix_rules": "rule_no bigint, kind string, pattern string, replacement string",
 }
 
-# The low bits of `monotonically_increasing_id`, which count the rows of a task.
-_POSITION_BITS = 33
+# The low bits of a made-up seq, which count the records of one file.
+_POSITION_BITS = 40
 
 
 class Inputs(Protocol):
@@ -133,13 +134,12 @@ def _read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> Da
 
     Without a seq column, rows are numbered by the name of their file and then by their position in it.
     """
-    flat, file = flat_schema(schema), F.col("_metadata.file_name")
-    cells = CSV.read(spark, [path], ", ".join(f"{name} string" for name in flat.names), _file=file)
+    flat = flat_schema(schema)
+    cells = read_records(spark, path, ", ".join(f"{name} string" for name in flat.names))
     typed = {field.name: _from_cell(F.col(field.name), field.dataType) for field in flat}
     if "seq" in typed:
-        files, _ = number_rows(spark.read.format("binaryFile").load(path).select(file.alias("_file")), ["_file"])
-        # One task reads a file from start to end, so its row numbers rise within the file.
-        cells = cells.withColumn("_position", F.monotonically_increasing_id() % 2**_POSITION_BITS)
-        cells = join_to_many(files, cells, "_file", ["_position"])
-        typed["seq"] = F.coalesce(typed["seq"], F.shiftleft("place", _POSITION_BITS) + F.col("_position"))
+        listed = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+        files, _ = number_rows(listed.selectExpr("_metadata.file_path AS file"), ["file"])
+        cells = join_to_many(files, cells, "file", ["record_no"])
+        typed["seq"] = F.coalesce(typed["seq"], F.shiftleft("place", _POSITION_BITS) + F.col("record_no"))
     return cells.withColumns(typed).select(nested_fields(schema))

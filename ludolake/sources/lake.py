@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludolake.operators.integrity import IntegrityError, Rule, enforce
 from ludolake.operators.shape import as_struct
-from ludolake.runtime import concurrently
+from ludolake.runtime import concurrently, shuffle_partitions
+from ludolake.sources.formats import PARQUET, Bucketed, FileFormat
 from ludolake.sources.zone import Draft, Zone
 
+_MOST_BUCKETS = 100_000
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their types, the rules on its rows, and its (column, parent) references."""
+    """A table's name, its columns with their types, the rules on its rows, and its (column, parent) references.
+
+    Tables that are `bucketed_by` the same column are stored so that joining them on it shuffles neither.
+    """
 
     name: str
     schema: str
     rules: tuple[Rule, ...] = ()
     foreign_keys: tuple[tuple[str, "Table"], ...] = ()
+    bucketed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -28,6 +35,15 @@ class Table:
         return list(as_struct(self.schema).names)
 
 
+def _format(table: Table, buckets: int | None) -> FileFormat:
+    return Bucketed(table.bucketed_by, buckets) if table.bucketed_by and buckets else PARQUET
+
+
+def _read(zone: Zone, table: Table) -> DataFrame:
+    path, notes = zone.version(table.name)
+    return _format(table, notes.get("buckets")).read(zone.spark, [path], table.schema)
+
+
 class Tables(ABC):
     """Anything that supplies declared tables, stored or computed."""
 
@@ -42,6 +58,18 @@ class Tables(ABC):
         return concurrently(self.spark, *(partial(self.read, table) for table in wanted))
 
 
+class Pinned(Tables):
+    """Some tables as they were when this was made, whatever is loaded later."""
+
+    def __init__(self, source: Tables, *wanted: Table):
+        self.spark = source.spark
+        self._rows = dict(zip(wanted, source.read_all(*wanted)))
+
+    def read(self, table: Table) -> DataFrame:
+        """One of the wanted tables."""
+        return self._rows[table]
+
+
 class Lake(Tables):
     """A zone of Parquet tables, with reports on their loads beside them."""
 
@@ -55,12 +83,12 @@ class Lake(Tables):
 
     def read(self, table: Table) -> DataFrame:
         """The table as last loaded."""
-        return self.zone.read(table.name, table.schema)
+        return _read(self.zone, table)
 
     def read_all(self, *wanted: Table) -> list[DataFrame]:
         """Several tables. Those that a load publishes together come from one and the same load."""
         zone = self.zone.as_of_now()
-        return concurrently(self.spark, *(partial(zone.read, table.name, table.schema) for table in wanted))
+        return concurrently(self.spark, *(partial(_read, zone, table) for table in wanted))
 
     def stage(self, table: Table, rows: DataFrame, parents: Mapping[Table, DataFrame] | None = None) -> Draft:
         """Write and check the table's next version without publishing it; raise IntegrityError if it is unfit.
@@ -71,7 +99,8 @@ class Lake(Tables):
         declared = {field.name: field.dataType.simpleString() for field in as_struct(table.schema)}
         if mismatches := declared.items() ^ set(rows.dtypes):
             raise IntegrityError(f"{table.name}: columns differ from the declared schema in {sorted(mismatches)}")
-        draft = self.zone.draft(table.name, rows.select(table.columns))
+        buckets = min(shuffle_partitions(self.spark), _MOST_BUCKETS) if table.bucketed_by else None
+        draft = self.zone.draft(table.name, rows.select(table.columns), _format(table, buckets), buckets=buckets)
         parent_keys = [
             (parents[parent] if parents and parent in parents else self.read(parent)).select(column)
             for column, parent in table.foreign_keys

@@ -7,25 +7,32 @@ from ludolake.functions.dates import from_utc_stamp
 from ludolake.functions.text import quoted
 from ludolake.operators.delimited import parse_files
 from ludolake.operators.shape import Schema, as_struct
-from ludolake.sources.formats import FileFormat
+from ludolake.sources.cutters import RecordCutter
+from ludolake.sources.paging import LINE, blocks_of, pages_in_turn, pages_of, split_text
 
 POLL_PREFIX = "streams"
 POLL_STAMP = "MMddyyyyHHmmss"
 
-_WHOLE_FILES = FileFormat("text", {"wholetext": True, "recursiveFileLookup": True})
-_CONTENT = "content string"
+_CUTTER = RecordCutter(",")
 _STAMP_DIGITS = f"([0-9]{{{len(POLL_STAMP)}}})"
 
+POLL_LINES = split_text(_CUTTER)
 
-def _records(files: DataFrame, stamp: Column, schema: Schema) -> DataFrame:
-    polls = files.withColumn("snapshot_ts", from_utc_stamp(stamp, POLL_STAMP)).where("snapshot_ts IS NOT NULL")
+
+def _records(files: DataFrame, polled_at: Column, schema: Schema) -> DataFrame:
+    polls = files.withColumn("snapshot_ts", polled_at).where("snapshot_ts IS NOT NULL")
     return parse_files(polls, schema, ["snapshot_ts"], missing=[""]).select(*as_struct(schema).names, "snapshot_ts")
 
 
-def _stamp_in_path(prefix: str) -> Column:
+def _time_in_path(path: str, prefix: str) -> Column:
     """A poll is a file, or a folder of files, whose name begins with the prefix and the time."""
-    folder_and_file = F.substring_index("_metadata.file_path", "/", -2)
-    return F.regexp_extract(folder_and_file, rf"(?:\A|/){quoted(prefix)}[_=-]?{_STAMP_DIGITS}", 1)
+    folder_and_file = F.substring_index(path, "/", -2)
+    stamp = F.regexp_extract(folder_and_file, rf"(?:\A|/){quoted(prefix)}[_=-]?{_STAMP_DIGITS}", 1)
+    return from_utc_stamp(stamp, POLL_STAMP)
+
+
+def _of_polls(lines: DataFrame, prefix: str) -> DataFrame:
+    return lines.where(_time_in_path("_metadata.file_path", prefix).isNotNull())
 
 
 def poll_records(files: DataFrame, schema: Schema, prefix: str = POLL_PREFIX) -> DataFrame:
@@ -33,16 +40,25 @@ def poll_records(files: DataFrame, schema: Schema, prefix: str = POLL_PREFIX) ->
 
     That time becomes the column snapshot_ts. Only empty and unfit cells are null.
     """
-    return _records(files, F.regexp_extract("file_name", rf"\A{quoted(prefix)}{_STAMP_DIGITS}", 1), schema)
+    stamp = F.regexp_extract("file_name", rf"\A{quoted(prefix)}{_STAMP_DIGITS}", 1)
+    return _records(files, from_utc_stamp(stamp, POLL_STAMP), schema)
 
 
-def read_polls(spark: SparkSession, folder: str, prefix: str, schema: Schema) -> DataFrame:
-    """Like `poll_records`, for the files in a folder. They may be compressed, and other files are not opened."""
-    return _records(_WHOLE_FILES.read(spark, [folder], _CONTENT), _stamp_in_path(prefix), schema)
+def poll_blocks(lines: DataFrame, prefix: str = POLL_PREFIX) -> DataFrame:
+    """The blocks of the polls among files that are read as `POLL_LINES`. Other files are not opened."""
+    return blocks_of(_of_polls(lines, prefix), _CUTTER)
+
 
+def records_in_blocks(blocks: DataFrame, schema: Schema, prefix: str = POLL_PREFIX) -> DataFrame:
+    """Like `poll_records`, for a batch of `poll_blocks`."""
+    return _records(pages_of(blocks, _CUTTER), _time_in_path("file", prefix), schema)
 
-def read_arriving_polls(
-    spark: SparkSession, folder: str, prefix: str, schema: Schema, files_per_batch: int
-) -> DataFrame:
-    """The rows of `read_polls` as a stream of bounded batches."""
-    return _records(_WHOLE_FILES.read_stream(spark, folder, _CONTENT, files_per_batch), _stamp_in_path(prefix), schema)
+
+def records_in_turn(lines: DataFrame, schema: Schema, prefix: str = POLL_PREFIX) -> DataFrame:
+    """Like `poll_records`, for a stream of `POLL_LINES` that is read `without_splits`."""
+    return _records(pages_in_turn(_of_polls(lines, prefix), _CUTTER), _time_in_path("file", prefix), schema)
+
+
+def read_polls(spark: SparkSession, folder: str, prefix: str, schema: Schema) -> DataFrame:
+    """Like `poll_records`, for the files in a folder. They may have any size and may be compressed."""
+    return records_in_blocks(poll_blocks(POLL_LINES.read(spark, [folder], LINE), prefix), schema, prefix)

@@ -22,6 +22,11 @@ def run_stamp(run: Column) -> Column:
     return utc_stamp(run, RUN_STAMP)
 
 
+def source_and_run() -> Column:
+    """The label of a row's source and snapshot_ts, for datasets that keep a part for each."""
+    return F.concat_ws("_", "source", run_stamp(F.col("snapshot_ts")))
+
+
 @dataclass(frozen=True)
 class Snapshots:
     """The copies of one dataset. All `formats` are written; the first is the one that is read."""

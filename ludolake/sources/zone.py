@@ -1,136 +1,197 @@
 """Named datasets under one folder, replaced without a moment in which readers see half of one.
 
-Spark's overwrite mode deletes a table before it writes the new one. Here each write goes to a new numbered
-folder instead, which becomes visible when an empty marker file is added to it::
+Spark's overwrite mode deletes a table before it writes the new one. Here each write goes to a new folder instead,
+which becomes visible when a manifest that names it is added to the dataset's log::
 
-    <root>/<name>/v000000001-3f2a9c1e/_PUBLISHED
-    <root>/<name>/v000000002-b41d07aa/              a write that is running, failed or was refused
+    <root>/<name>/v000000001-3f2a9c1e/
+    <root>/<name>/v000000002-b41d07aa/      a write that is running, failed or was refused
+    <root>/<name>/_log/000000001            the current folder, or those of all current parts
 
-Datasets that must change together get markers that name a commit, and count only once that commit's file exists::
-
-    <root>/<name>/v000000003-77c0e1d2/_PUBLISHED-with-9f3b
-    <root>/_commits/9f3b
+Manifests are numbered without gaps, so the last is found by a few probes and no history is ever listed. Datasets that
+must change together get manifests that count only once the zone's own log, `<root>/_commits`, names them.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from posixpath import basename, dirname
+import json
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ludolake.operators.shape import Schema
-from ludolake.sources.filesystem import create_marker, exists, matching_paths
+from ludolake.sources.filesystem import create_marker, exists, matching_paths, read_marker
 from ludolake.sources.formats import PARQUET, FileFormat
 
-_MARKER = "_PUBLISHED"
-_WITH_COMMIT = "-with-"
-_COMMITS = "_commits"
-_PART = "part"
+PART = "part"
+
+
+@dataclass(frozen=True)
+class _Log:
+    """A folder of JSON entries that are numbered from 1."""
+
+    spark: SparkSession
+    folder: str
+
+    def length(self) -> int:
+        def is_free(number: int) -> bool:
+            return not exists(self.spark, self._path(number))
+
+        free = 1
+        while not is_free(free):
+            free *= 2
+        return bisect_left(range(free), True, free // 2 + 1, key=is_free) - 1
+
+    def entry(self, number: int) -> dict:
+        return json.loads(read_marker(self.spark, self._path(number))) if number else {}
+
+    def append(self, following: Callable[[dict], dict]) -> int:
+        """Add what follows from the last entry, and return its number. If another writer is faster, follow that."""
+        while True:
+            last = self.length()
+            with suppress(FileExistsError):
+                create_marker(self.spark, self._path(last + 1), json.dumps(following(self.entry(last))))
+                return last + 1
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:09d}"
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet visible to readers."""
+    """Rows that are written but not yet visible to readers, and `notes` that will be published with them."""
 
+    zone: "Zone"
+    name: str
     path: str
     rows: DataFrame
+    notes: Mapping = field(default_factory=dict)
 
     def publish(self) -> DataFrame:
         """Make this the dataset's current version and return its rows."""
-        create_marker(self.rows.sparkSession, f"{self.path}/{_MARKER}")
+        self.zone.announce(self, awaits_commit=False)
         return self.rows
 
 
 class Zone:
     """A folder of published datasets."""
 
-    def __init__(self, spark: SparkSession, root: str, commits: frozenset[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, committed: Mapping[str, int] | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._pinned_commits = commits
+        self._commits = _Log(spark, f"{self.root}/_commits")
+        self._pinned = committed
 
     def as_of_now(self) -> "Zone":
         """A view that ignores later commits, for reading datasets that were published together."""
-        commits = matching_paths(self.spark, f"{self.root}/{_COMMITS}/*")
-        return Zone(self.spark, self.root, frozenset(map(basename, commits)))
+        return Zone(self.spark, self.root, self._committed())
 
-    def draft(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> Draft:
+    def draft(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET, **notes) -> Draft:
         """Write the next version of a dataset, so that it can be checked before it is published."""
         path = self._next_version(name)
         file_format.write(rows, path)
-        return Draft(path, file_format.read(self.spark, [path], rows.schema))
+        return Draft(self, name, path, file_format.read(self.spark, [path], rows.schema), notes)
 
     def replace(self, name: str, rows: DataFrame, file_format: FileFormat = PARQUET) -> DataFrame:
         """Replace a dataset in full and return it as read back."""
         return self.draft(name, rows, file_format).publish()
 
+    def announce(self, draft: Draft, awaits_commit: bool) -> int:
+        """Add the draft's manifest to the log of its dataset, and return its number there."""
+        manifest = {"version": basename(draft.path), "notes": draft.notes, "awaits_commit": awaits_commit}
+        return self._log(draft.name).append(lambda _: manifest)
+
     def publish_together(self, drafts: Iterable[Draft]) -> None:
         """Publish all drafts in one step. If that is stopped at any point, readers see none of them."""
-        commit = uuid4().hex
-        for draft in drafts:
-            create_marker(self.spark, f"{draft.path}/{_MARKER}{_WITH_COMMIT}{commit}")
-        create_marker(self.spark, f"{self.root}/{_COMMITS}/{commit}")
+        numbers = {draft.name: self.announce(draft, awaits_commit=True) for draft in drafts}
+        self._commits.append(lambda committed: committed | numbers)
 
     def has(self, name: str) -> bool:
         """Whether the dataset was ever published."""
-        return any(self._newest_first(name))
+        return bool(self._current(name)[0])
 
     def location(self, name: str) -> str:
         """The folder of the current version."""
-        for version in self._newest_first(name):
-            return version
-        raise FileNotFoundError(f"No dataset {name} is published under {self.root}.")
+        return self.version(name)[0]
+
+    def version(self, name: str) -> tuple[str, dict]:
+        """The folder of the current version, and the notes that were published with it."""
+        number, manifest = self._current(name)
+        if not number:
+            raise FileNotFoundError(f"No dataset {name} is published under {self.root}.")
+        return f"{self.root}/{name}/{manifest['version']}", manifest["notes"]
+
+    def notes(self, name: str) -> dict:
+        """The notes of the current version; none if the dataset was never published."""
+        return self._current(name)[1].get("notes", {})
 
     def read(self, name: str, schema: Schema, file_format: FileFormat = PARQUET) -> DataFrame:
         """The current version of a dataset."""
         return file_format.read(self.spark, [self.location(name)], schema)
 
     def replace_parts(
-        self, name: str, rows: DataFrame, label: Column, file_format: FileFormat = PARQUET, labels: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        label: Column,
+        file_format: FileFormat = PARQUET,
+        labels: Sequence[str] = (),
+        retired: Collection[str] = (),
     ) -> None:
         """Replace the parts whose labels occur in `rows`, all at once, and leave the dataset's other parts.
 
-        The parts that `labels` lists are replaced too, by empty ones where `rows` has nothing for them.
+        The parts that `labels` lists are replaced too, by empty ones where `rows` has nothing for them. The `retired`
+        ones leave the dataset in the same step.
         """
         path = self._next_version(name)
-        file_format.write(rows.withColumn(_PART, label), path, [_PART])
+        file_format.write(rows.withColumn(PART, label), path, [PART])
         for listed in labels:
-            create_marker(self.spark, f"{path}/{_PART}={listed}/_REPLACED")
-        create_marker(self.spark, f"{path}/{_MARKER}")
+            create_marker(self.spark, f"{path}/{PART}={listed}/_REPLACED")
+        folders = map(basename, matching_paths(self.spark, f"{path}/{PART}=*"))
+        self.exchange_parts(name, path, {folder.removeprefix(f"{PART}="): folder for folder in folders}, retired)
+
+    def exchange_parts(self, name: str, path: str, added: Mapping[str, str], retired: Collection[str], **notes) -> None:
+        """In one step, retire some parts and publish others. `added` has their folders within the version at `path`."""
+        def following(manifest: dict) -> dict:
+            parts = {label: folder for label, folder in manifest.get("parts", {}).items() if label not in retired}
+            parts |= {label: f"{basename(path)}/{folder}".rstrip("/") for label, folder in added.items()}
+            return {"version": basename(path), "notes": notes, "parts": dict(sorted(parts.items()))}
+
+        self._log(name).append(following)
 
     def parts(self, name: str) -> dict[str, str]:
-        """The current folder of each part that `replace_parts` has written, in label order."""
-        published = set(self._published(f"{self.root}/{name}/v*"))
-        folders = matching_paths(self.spark, f"{self.root}/{name}/v*/{_PART}=*")
-        newest = {basename(path).removeprefix(f"{_PART}="): path for path in folders if dirname(path) in published}
-        return dict(sorted(newest.items()))
+        """The folder of each current part, in label order."""
+        parts = self._current(name)[1].get("parts", {})
+        return {label: f"{self.root}/{name}/{folder}" for label, folder in parts.items()}
 
     def read_parts(self, name: str, schema: Schema, file_format: FileFormat = PARQUET) -> DataFrame:
         """The rows of all current `parts`."""
         return file_format.read(self.spark, list(self.parts(name).values()), schema)
 
     def superseded(self, name: str) -> list[str]:
-        """The published versions that new readers no longer use, and that may be expired."""
-        in_use = set(map(dirname, self.parts(name).values()))
-        return [version for version in self._published(f"{self.root}/{name}/v*")[:-1] if version not in in_use]
-
-    def _is_committed(self, commit: str) -> bool:
-        if self._pinned_commits is not None:
-            return commit in self._pinned_commits
-        return exists(self.spark, f"{self.root}/{_COMMITS}/{commit}")
-
-    def _published(self, versions: str) -> list[str]:
-        markers = matching_paths(self.spark, f"{versions}/{_MARKER}*")
-        commits = {dirname(marker): basename(marker).partition(_WITH_COMMIT)[2] for marker in markers}
-        return [version for version, commit in commits.items() if not commit or self._is_committed(commit)]
-
-    def _newest_first(self, name: str) -> Iterator[str]:
-        """The published versions. Only as many folders are opened as the caller asks for."""
-        for version in reversed(matching_paths(self.spark, f"{self.root}/{name}/v[0-9]*-*")):
-            yield from self._published(version)
+        """The earlier versions that new readers no longer use, and that may be expired. This reads the whole log."""
+        current, manifest = self._current(name)
+        in_use = {folder.partition("/")[0] for folder in manifest.get("parts", {}).values()}
+        earlier = (self._log(name).entry(number)["version"] for number in range(1, current))
+        return [f"{self.root}/{name}/{version}" for version in earlier if version not in in_use]
+
+    def _log(self, name: str) -> _Log:
+        return _Log(self.spark, f"{self.root}/{name}/_log")
+
+    def _committed(self) -> Mapping[str, int]:
+        """For each dataset that was ever published with others, the manifest that its last commit names."""
+        return self._commits.entry(self._commits.length()) if self._pinned is None else self._pinned
+
+    def _current(self, name: str) -> tuple[int, dict]:
+        """The last manifest that counts and its number, which is 0 if there is none."""
+        log = self._log(name)
+        for number in range(log.length(), 0, -1):
+            manifest = log.entry(number)
+            if not manifest.get("awaits_commit") or self._committed().get(name) == number:
+                return number, manifest
+        return 0, {}
 
     def _next_version(self, name: str) -> str:
-        taken = matching_paths(self.spark, f"{self.root}/{name}/v[0-9]*-*")
-        number = max((int(basename(path)[1:].partition("-")[0]) for path in taken), default=0) + 1
-        return f"{self.root}/{name}/v{number:09d}-{uuid4().hex[:8]}"
+        return f"{self.root}/{name}/v{self._log(name).length() + 1:09d}-{uuid4().hex[:8]}"

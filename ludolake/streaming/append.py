@@ -1,70 +1,90 @@
 """Appending arriving files to a table exactly once.
 
-A batch becomes visible as a whole, and one that was written but not yet recorded when the job stopped is recognized
-or replaced on restart, so rows are neither lost nor repeated. No watermark is used: rows of an old poll count,
-however late they come.
+A batch is bounded by its bytes, or else by a number of files. It becomes visible as a whole, and one that was written
+but not yet recorded when the job stopped is recognized on restart, so rows are neither lost nor repeated. Small
+batches are merged as they pile up. No watermark is used: rows of an old poll count, however late they come.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludolake.functions.payloads import flat_schema
 from ludolake.operators.shape import as_struct
 from ludolake.plans import landed
 from ludolake.runtime import checkpointed
-from ludolake.sources.formats import PARQUET
+from ludolake.sources import polls
+from ludolake.sources.batches import BatchTable
+from ludolake.sources.formats import BYTES_PER_BATCH, PARQUET
 from ludolake.sources.inputs import DETAILS_RECORD, SCHEMAS, STREAM_RECORD, USAGE_RECORD
-from ludolake.sources.polls import POLL_PREFIX, poll_records, read_arriving_polls
+from ludolake.sources.paging import LINE, without_splits
 from ludolake.sources.zone import Zone
 
-FILES_PER_BATCH = 1000
-
 INGESTED_DETAILS = f"response_id bigint, snapshot_ts timestamp, is_stub boolean, {DETAILS_RECORD}"
 INGESTED_USAGE = f"""
     response_id bigint, snapshot_ts timestamp, {USAGE_RECORD}, tags array<struct<name: string, votes: bigint>>"""
 
-_ROWS = "rows"
 
+def _table(spark: SparkSession, target: str) -> BatchTable:
+    return BatchTable(Zone(spark, target), "rows")
 
-def _append_available(rows: DataFrame, target: str) -> StreamingQuery:
-    return rows.writeStream.trigger(availableNow=True).start(
-        f"{target}/{_ROWS}", PARQUET.name, checkpointLocation=f"{target}/progress"
-    )
 
+def _append_available(
+    arriving: DataFrame, target: str, rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> StreamingQuery:
+    table = _table(arriving.sparkSession, target)
+    writer = arriving.writeStream.foreachBatch(lambda batch, number: table.append(rows_of(batch), number))
+    return writer.trigger(availableNow=True).start(checkpointLocation=f"{target}/progress")
 
-def arriving_observations(spark: SparkSession, arrivals: str, form: str, files_per_batch: int) -> DataFrame:
+
+def arriving_observations(
+    spark: SparkSession, arrivals: str, form: str, files_per_batch: int | None, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """The stream observations that arrive in a folder, in one of three forms.
 
     `csv`: the poller's own files, with the poll time in their names. `landed`: such files as Parquet rows of
     file_name and content. `rows`: Parquet that already has snapshot_ts.
     """
+    bounds = files_per_batch, bytes_per_batch
     match form:
         case "csv":
-            return read_arriving_polls(spark, arrivals, POLL_PREFIX, STREAM_RECORD, files_per_batch)
+            lines = polls.POLL_LINES.read_stream(without_splits(spark), arrivals, LINE, *bounds)
+            return polls.records_in_turn(lines, STREAM_RECORD)
         case "landed":
-            files = PARQUET.read_stream(spark, arrivals, SCHEMAS["poll_files"], files_per_batch)
-            return poll_records(files, STREAM_RECORD)
+            files = PARQUET.read_stream(spark, arrivals, SCHEMAS["poll_files"], *bounds)
+            return polls.poll_records(files, STREAM_RECORD)
         case "rows":
-            return PARQUET.read_stream(spark, arrivals, SCHEMAS["stream_polls"], files_per_batch)
+            return PARQUET.read_stream(spark, arrivals, SCHEMAS["stream_polls"], *bounds)
     raise ValueError(f"Polls arrive as csv, landed or rows, not as {form}.")
 
 
 def accumulate_polls(
-    spark: SparkSession, arrivals: str, target: str, files_per_batch: int = FILES_PER_BATCH, form: str = "rows"
+    spark: SparkSession,
+    arrivals: str,
+    target: str,
+    files_per_batch: int | None = None,
+    form: str = "rows",
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
-    """Add the `arriving_observations` that are new in `arrivals` to the master in `target`, then stop."""
-    return _append_available(arriving_observations(spark, arrivals, form, files_per_batch), target)
+    """Add the `arriving_observations` that are new in `arrivals` to the master in `target`, then stop.
+
+    A CSV file may have any size, and is shared among tasks.
+    """
+    bounds = files_per_batch, bytes_per_batch
+    if form != "csv":
+        return _append_available(arriving_observations(spark, arrivals, form, *bounds), target)
+    blocks = polls.poll_blocks(polls.POLL_LINES.read_stream(spark, arrivals, LINE, *bounds))
+    return _append_available(blocks, target, partial(polls.records_in_blocks, schema=STREAM_RECORD))
 
 
 def read_accumulated_polls(spark: SparkSession, target: str) -> DataFrame:
     """The master that `accumulate_polls` keeps."""
-    return PARQUET.read(spark, [f"{target}/{_ROWS}"], SCHEMAS["stream_polls"])
+    return _table(spark, target).read(SCHEMAS["stream_polls"])
 
 
-def ingest_usage(
-    spark: SparkSession, arrivals: str, target: str, files_per_batch: int = FILES_PER_BATCH
-) -> StreamingQuery:
+def ingest_usage(spark: SparkSession, arrivals: str, target: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Add the whole records of the usage API responses that are new in `arrivals` to `target`, then stop."""
     responses = PARQUET.read_stream(spark, arrivals, SCHEMAS["api_responses"], files_per_batch)
     return _append_available(landed.usage_with_tags(responses), target)
@@ -72,25 +92,20 @@ def ingest_usage(
 
 def read_ingested_usage(spark: SparkSession, target: str) -> DataFrame:
     """The table that `ingest_usage` keeps."""
-    return PARQUET.read(spark, [f"{target}/{_ROWS}"], INGESTED_USAGE)
+    return _table(spark, target).read(INGESTED_USAGE)
 
 
 def ingest_details(
-    spark: SparkSession, arrivals: str, target: str, names: DataFrame, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, arrivals: str, target: str, names: DataFrame, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Add the whole records of the store API responses that are new in `arrivals` to `target`, then stop.
 
     Failed responses become stubs that are named from `names`, a stored `indexed_names` table.
     """
-    def store(records: DataFrame, batch: int) -> None:
-        named = landed.with_stub_names(checkpointed(records), names)
-        Zone(spark, target).replace_parts(_ROWS, named, F.lit(f"{batch:012d}"))
-
-    responses = PARQUET.read_stream(spark, arrivals, SCHEMAS["api_responses"], files_per_batch)
-    writer = landed.details_or_stubs(responses).writeStream.foreachBatch(store).trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{target}/progress")
+    records = landed.details_or_stubs(PARQUET.read_stream(spark, arrivals, SCHEMAS["api_responses"], files_per_batch))
+    return _append_available(records, target, lambda batch: landed.with_stub_names(checkpointed(batch), names))
 
 
 def read_ingested_details(spark: SparkSession, target: str) -> DataFrame:
     """The table that `ingest_details` keeps, with one column per leaf of the records' nested fields."""
-    return Zone(spark, target).read_parts(_ROWS, flat_schema(as_struct(INGESTED_DETAILS)))
+    return _table(spark, target).read(flat_schema(as_struct(INGESTED_DETAILS)))

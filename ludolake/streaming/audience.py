@@ -14,9 +14,8 @@ from ludolake.operators.shape import conform, union_all
 from ludolake.operators.skew import broadcast_if_small, lookup
 from ludolake.plans.streams import clean_streams
 from ludolake.runtime import checkpointed, session_settings, shuffle_partitions
-from ludolake.sources.formats import PARQUET
 from ludolake.sources.zone import Zone
-from ludolake.streaming.append import FILES_PER_BATCH, arriving_observations
+from ludolake.streaming.append import arriving_observations
 
 TOTALS = """
     app_id bigint, title string, user_name string, language string, viewer_count bigint, observations bigint,
@@ -40,12 +39,6 @@ _STATE_SETTINGS = {
 }
 
 
-def _stored_parts(zone: Zone) -> DataFrame:
-    parts = zone.parts(_DATASET)
-    last_full_copy = max((label for label in parts if label.endswith(_FULL_COPY)), default="")
-    return PARQUET.read(zone.spark, [path for label, path in parts.items() if label >= last_full_copy], TOTALS)
-
-
 def _newest(totals: DataFrame) -> DataFrame:
     """Observations are only ever added, so a key's newest total is the one that counts the most."""
     return keep_best(totals, ["app_id", "user_name", "language"], "observations DESC")
@@ -56,7 +49,7 @@ def update_audience(
     arrivals: str,
     target: str,
     games: DataFrame,
-    files_per_batch: int = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
     batches_per_full_copy: int = BATCHES_PER_FULL_COPY,
     state_partitions: int | None = None,
     form: str = "rows",
@@ -72,10 +65,11 @@ def update_audience(
     def store(changed: DataFrame, batch: int) -> None:
         # A join runs in the session of its left side, and the stream's own has adaptive execution switched off.
         totals = conform(lookup(titles, checkpointed(changed), "title", "inner"), TOTALS)
-        label = f"{batch:012d}"
+        label, merged = f"{batch:012d}", ()
         if (batch + 1) % batches_per_full_copy == 0:
-            totals, label = _newest(union_all(_stored_parts(zone), totals)), label + _FULL_COPY
-        zone.replace_parts(_DATASET, totals, F.lit(label))
+            label, merged = label + _FULL_COPY, zone.parts(_DATASET)
+            totals = _newest(union_all(zone.read_parts(_DATASET, TOTALS), totals))
+        zone.replace_parts(_DATASET, totals, F.lit(label), retired=merged)
 
     observations = clean_streams(arriving_observations(spark, arrivals, form, files_per_batch))
     salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
@@ -93,10 +87,10 @@ def update_audience(
     )
     writer = running.writeStream.outputMode("update").foreachBatch(store).trigger(availableNow=True)
     partitions = {"spark.sql.shuffle.partitions": state_partitions or shuffle_partitions(spark)}
-    with session_settings(spark, _STATE_SETTINGS | partitions):
+    with session_settings(running.sparkSession, _STATE_SETTINGS | partitions):
         return writer.start(checkpointLocation=f"{target}/progress")
 
 
 def read_audience(spark: SparkSession, target: str) -> DataFrame:
     """The current totals that `update_audience` keeps."""
-    return _newest(_stored_parts(Zone(spark, target)))
+    return _newest(Zone(spark, target).read_parts(_DATASET, TOTALS))

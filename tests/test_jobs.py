@@ -3,19 +3,21 @@
 import csv
 import io
 import logging
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ludolake import cli
-from ludolake.jobs import admission, chain, raw_zone, retention, scraping, uploads
+from ludolake.jobs import admission, chain, raw_zone, report, retention, scraping, uploads
 from ludolake.jobs.cleaned_zone import LakeLoader, refresh_games, refresh_lake
 from ludolake.jobs.warehouse import refresh_warehouse
 from ludolake.operators.integrity import IntegrityError
 from ludolake.plans import game_sources, studios, tables
 from ludolake.plans.corrections import load_corrections
-from ludolake.plans.games import with_pointers
+from ludolake.plans.derived import RAW_INPUT
+from ludolake.plans.games import MERGED_SOURCES, game_master, with_pointers
 from ludolake.plans.views import VIEWS
 from ludolake.queries import all_queries
 from ludolake.sources import zone as zones
@@ -27,6 +29,7 @@ from ludolake.sources.zone import Zone
 from tests import odd_market
 from tests.expected import Stated, as_rows, assert_same_rows
 from tests.odd_market import EARLY, LATE
+from tests.test_scale import shuffled_columns
 
 QUERIES = all_queries()
 FAILED_IDS, OUTCOMES = (raw_zone.report_of(raw_zone.USAGE_RECORDS, subject) for subject in ("failed", "outcomes"))
@@ -227,10 +230,10 @@ def test_a_load_that_fails_last_publishes_nothing_and_a_rerun_changes_nothing(sp
 
 @pytest.mark.parametrize("stopped_at", ["game_master", "_commits"])
 def test_a_stop_during_publishing_leaves_all_tables_old(spark, empty_folder, lake_folder, monkeypatch, stopped_at):
-    def create_until_stopped(session, location: str) -> None:
+    def create_until_stopped(session, location: str, *content: str) -> None:
         if stopped_at in location.removeprefix(lake_folder):
             raise InterruptedError(location)
-        create_marker(session, location)
+        create_marker(session, location, *content)
 
     zone, create_marker = Zone(spark, lake_folder), zones.create_marker
     before = [zone.location(table.name) for table in tables.CLEANED_ZONE]
@@ -240,6 +243,57 @@ def test_a_stop_during_publishing_leaves_all_tables_old(spark, empty_folder, lak
     assert [zone.location(table.name) for table in tables.CLEANED_ZONE] == before
 
 
+def test_stored_sources_meet_in_their_buckets(spark, lake_folder, stated, like_a_cluster):
+    master = game_master(*Lake(spark, lake_folder).read_all(*MERGED_SOURCES))
+    shuffled = shuffled_columns(master)
+    assert len(shuffled) == 2 and "detailed_description" not in set().union(*shuffled)
+    assert_same_rows(master, stated.rows("game_master"))
+    assert not [table for table in spark.catalog.listTables("default") if not table.isTemporary]
+
+
+def test_buckets_are_read_as_they_were_written(spark, lake_folder, stated, like_a_cluster, configure):
+    configure({"spark.sql.shuffle.partitions": 3})
+    assert_same_rows(game_master(*Lake(spark, lake_folder).read_all(*MERGED_SOURCES)), stated.rows("game_master"))
+
+
+def test_each_raw_input_is_scanned_twice_and_a_lost_row_shows(spark, odd_folder, stated, target, monkeypatch):
+    def counting_reads(name: str):
+        counter = counters[name] = spark.sparkContext.accumulator(0)
+        is_read = F.udf(lambda _: counter.add(1) or True, "boolean").asNondeterministic()
+        return InputFolder(spark, odd_folder).read(name).where(is_read("seq"))
+
+    def losing_a_game(*inputs):
+        cleaned = clean_game_usage(*inputs)
+        return cleaned._replace(rows=cleaned.rows.where("app_id != 1"))
+
+    counters, clean_game_usage = {}, game_sources.clean_game_usage
+    monkeypatch.setattr(game_sources, "clean_game_usage", losing_a_game)
+    inputs = {RAW_INPUT[table]: counting_reads(RAW_INPUT[table]) for table in tables.GAME_SOURCES}
+    accounts = LakeLoader.between(spark, odd_folder, target, **inputs).load_games().dropna().collect()
+    assert {counter.value / stated.rows(name).num_rows for name, counter in counters.items()} == {2}
+    assert Counter({name: read - sum(others) for name, read, *others in accounts}) == Counter(clean_game_usage=1)
+
+
+def test_the_report_holds_every_result_and_is_replaced_as_a_whole(spark, lake_folder, stated, target, monkeypatch):
+    sizes = {name: tuple(size) for name, *size in report.publish_report(spark, lake_folder, target).collect()}
+    zone = Zone(spark, target)
+    before = {name: zone.location(name) for name in sizes}
+    assert len(sizes) == 26 and sizes.keys() <= QUERIES.keys()
+    for name in [*sizes.keys() & stated.defined.keys(), "pca_scores_by_year"]:
+        expected = stated.rows(name) if name in stated.defined else QUERIES[name](spark, lake_folder).toArrow()
+        assert_same_rows(spark.read.parquet(before[name]), expected)
+        assert sizes[name] == (expected.num_rows, sum(column.null_count for column in expected.columns))
+
+    def stopped(*_):
+        raise InterruptedError
+
+    monkeypatch.setattr(report, "_STUDIES_AND_PROFILES", [QUERIES["revenue_over_time"]])
+    monkeypatch.setattr(report, "ComponentAnalysis", stopped)
+    with pytest.raises(InterruptedError):
+        report.publish_report(spark, lake_folder, target)
+    assert {name: zone.location(name) for name in sizes} == before
+
+
 def test_games_point_to_their_chosen_media_rows(spark, lake_folder):
     games, links, media = Lake(spark, lake_folder).read_all(tables.GAMES, tables.STUDIO_BRIDGE, tables.MEDIA_AFFINITY)
     pointers = with_pointers(games, links, media).select("app_id", "media_affinity_id").dropna()

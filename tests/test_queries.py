@@ -1,5 +1,6 @@
 """Every query against its SQL statement or a brute-force computation, on generated, awkward and empty inputs."""
 
+import json
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,7 +18,7 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in definitions()]
 
 # The tests of the chain and of the jobs cover these.
-TESTED_AS_JOBS = ("landed_to_game_master", "landed_to_warehouse", "database_table_copy")
+TESTED_AS_JOBS = ("landed_to_game_master", "landed_to_warehouse", "database_table_copy", "analysis_report")
 
 # Columns whose values a statement cannot know.
 FREE_COLUMNS = {
@@ -104,6 +105,12 @@ def test_extraction_agrees_with_an_html_parser(market, name, read):
     assert_same_rows(market.result(name), read(market.expected("scraped_pages")))
 
 
+def test_whole_records_agree_with_a_json_parser(market):
+    found = as_rows(market.result("flatten_whole_records"))
+    decoded = [row | {"list_value": json.loads(row["list_value"] or "null")} for row in found]
+    assert_same_rows(decoded, brute_files.leaves(market.expected("judged_responses")))
+
+
 def test_exported_details_agree_with_a_csv_parser(market):
     expected = brute_files.delivered(market.expected("game_files"), "store_details")
     assert_same_rows(market.result("read_details_export"), expected)

@@ -1,6 +1,7 @@
 """Round trips through files and a database, and what readers see while datasets are replaced."""
 
 import gzip
+import json
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -15,6 +16,8 @@ from ludolake.jobs.export import configured_database, export_tables
 from ludolake.operators.integrity import IntegrityError, key
 from ludolake.plans.derived import read_tables
 from ludolake.plans.tables import GAMES
+from ludolake.sources import zone as zones
+from ludolake.sources.batches import BatchTable
 from ludolake.sources.formats import CSV, JSON_LINES, PARQUET, TSV, Delimited
 from ludolake.sources.inputs import InputFolder
 from ludolake.sources.lake import Lake, Table
@@ -135,6 +138,52 @@ def test_only_versions_that_nothing_reads_are_superseded(spark, zone):
     assert zone.superseded("numbers") == [versions[1]]
 
 
+@pytest.mark.parametrize("versions", [1, 2, 3, 1000, 1024])
+def test_the_current_version_is_found_by_a_few_probes_and_no_listing(zone, tmp_path, monkeypatch, versions):
+    (log := tmp_path / "numbers" / "_log").mkdir(parents=True)
+    for number in range(1, versions + 1):
+        (log / f"{number:09d}").write_text(json.dumps({"version": f"v{number}", "notes": {}}))
+    probed, exists = [], zones.exists
+    monkeypatch.setattr(zones, "exists", lambda *where: probed.append(where) or exists(*where))
+    monkeypatch.delattr(zones, "matching_paths")
+    assert zone.as_of_now().location("numbers") == f"{tmp_path}/numbers/v{versions}"
+    assert len(probed) <= 2 * versions.bit_length() + 2
+
+
+def test_writers_that_publish_at_once_lose_no_part(spark, zone):
+    labels = list("abcdefgh")
+    runtime.concurrently(spark, *(
+        lambda label=label: zone.exchange_parts("numbers", f"v-{label}", {label: ""}, []) for label in labels
+    ))
+    assert list(zone.parts("numbers")) == labels
+
+
+def test_small_batches_are_merged_and_a_replay_adds_no_rows(spark, zone):
+    batches, part_counts = BatchTable(zone, "numbers", fan_in=3), []
+    for number in [*range(9), 8, 2, 9]:
+        batches.append(spark.range(number, number + 1, 1, 1), number)
+        part_counts.append(len(zone.parts("numbers")))
+    assert part_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 1, 1, 2]
+    assert ids(batches.read("id bigint")) == list(range(10))
+    assert len(batches.read("id bigint").inputFiles()) == 2 and len(zone.superseded("numbers")) == 12
+
+
+def test_a_stopped_merge_is_made_up_for_and_large_parts_stay(spark, zone, monkeypatch):
+    def stopped(*_):
+        raise InterruptedError
+
+    batches = BatchTable(zone, "numbers", fan_in=2, large_bytes=10_000)
+    batches.append(spark.range(2, 10_000, 1, 1), 0)
+    large = zone.parts("numbers")
+    batches.append(spark.range(0, 1, 1, 1), 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BatchTable, "_merge", stopped)
+        batches.append(spark.range(1, 2, 1, 1), 2)
+    batches.append(spark.range(1, 2, 1, 1), 2)
+    assert len(zone.parts("numbers")) == 2 and large.items() <= zone.parts("numbers").items()
+    assert ids(batches.read("id bigint")) == list(range(10_000))
+
+
 def test_the_lake_refuses_unfit_tables(spark, table, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lake.load(PARENTS, table(PARENTS.schema, (1, "a")))
