@@ -13,7 +13,8 @@ WITH RECURSIVE rules AS (
     SELECT raw_title, rules.turn, title_after, CASE kind
         WHEN 'substring' THEN regexp_replace(title_after, regexp_escape(pattern), replace(replacement, '\', '\\'), 'gi')
         WHEN 'like' THEN if(title_after LIKE pattern, replacement, title_after)
-        ELSE nullif(regexp_replace(translate(title_after, '™®', ''), '^[\s\v\x85\p{Z}]+|[\s\v\x85\p{Z}]+$', '', 'g'), '')
+        ELSE nullif(regexp_replace(
+            translate(title_after, '™®', ''), '^[\s\v\x85\p{Z}]+|[\s\v\x85\p{Z}]+$', '', 'g'), '')
     END
     FROM walked JOIN rules ON rules.turn = walked.turn + 1
 )

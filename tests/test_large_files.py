@@ -87,7 +87,7 @@ def awkward_file(tmp_path_factory) -> tuple[str, list[tuple]]:
 
 
 @pytest.mark.parametrize("split_bytes, block_bytes", [(7001, 1), (2**20, 1500)])
-def test_one_file_is_read_like_pythons_csv_however_it_is_split(spark, awkward_file, configure, split_bytes, block_bytes):
+def test_one_file_is_read_like_pythons_csv_in_any_splits(spark, awkward_file, configure, split_bytes, block_bytes):
     path, expected = awkward_file
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     records = read_records(spark, path, COLUMNS, block_bytes=block_bytes).drop("file")
@@ -114,7 +114,8 @@ def test_a_split_poll_file_is_ingested_once_in_batches_bounded_by_bytes(spark, t
     arrivals.mkdir()
     for part in range(2):
         lines = (f'{number},"line\n{number}",Moon,1\n' for number in range(part, 4000, 2))
-        (arrivals / f"streams12052022040000-{part}.csv").write_text("id,title,game_name,viewer_count\n" + "".join(lines))
+        content = "id,title,game_name,viewer_count\n" + "".join(lines)
+        (arrivals / f"streams12052022040000-{part}.csv").write_text(content)
     configure({"spark.sql.files.maxPartitionBytes": 20_000})
     for _ in range(2):
         query = append.accumulate_polls(spark, str(arrivals), str(target), form="csv", bytes_per_batch=10_000)

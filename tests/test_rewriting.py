@@ -13,18 +13,21 @@ from ludolake.plans.game_sources import with_clean_title, with_final_title
 RULE = "rule_no bigint, pattern string, replacement string"
 
 SUBSTRINGS = [
-    ("late", "never"), ("İSTANBUL nights", "la"), ("ΟΔΌΣ", "$1\\"), ("", "x"), ("(x+)", "te"), ("LATE", "\N{KELVIN SIGN}"),
-    ("k", "ẞ"), ("ß😀", "a"), ("ıi", ""), ("a", "a"), ("aa", "a"),
+    ("late", "never"), ("İSTANBUL nights", "la"), ("ΟΔΌΣ", "$1\\"), ("", "x"), ("(x+)", "te"),
+    ("LATE", "\N{KELVIN SIGN}"), ("k", "ẞ"), ("ß😀", "a"), ("ıi", ""), ("a", "a"), ("aa", "a"),
 ]
-WILDCARDS = [("%(x+)%a_", "a\\b"), ("a\\%", "_"), ("_", ""), ("", "$0"), ("%%όσ%", "k"), ("K", "never"), ("late%te", "a")]
+WILDCARDS = [
+    ("%(x+)%a_", "a\\b"), ("a\\%", "_"), ("_", ""), ("", "$0"), ("%%όσ%", "k"), ("K", "never"), ("late%te", "a"),
+]
+SCRAPS = ["istanbul Nights", "οδόσ", "(x+)", "late", "te", "K", "ß", "😀", "a", "A", "İ", "\n"]
 
 
 @pytest.mark.parametrize("rules, prepared, inlined", [
     (SUBSTRINGS, substring_rules, rewrite_substrings), (WILDCARDS, wildcard_rules, override_like)
 ])
 def test_joined_rules_equal_inlined_ones_in_every_script(table, rules, prepared, inlined):
-    scraps, chance = ["istanbul Nights", "οδόσ", "(x+)", "late", "te", "K", "ß", "😀", "a", "A", "İ", "\n"], random.Random(1)
-    titles = [None, *("".join(chance.choices(scraps, k=chance.randrange(5))) for _ in range(3000))]
+    chance = random.Random(1)
+    titles = [None, *("".join(chance.choices(SCRAPS, k=chance.randrange(5))) for _ in range(3000))]
     rows = table("title string", *zip(titles)).withColumn("expected", inlined(F.col("title"), rules))
     numbered = table(RULE, *((number - 3, *rule) for number, rule in enumerate(rules)))
     found = rewrite_column(rows, "title", prepared(numbered)).collect()
