@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ludolake.llm.warc import SOUND, list_file_spans, list_spans
 from ludolake.operators.shape import union_labelled
+from ludolake.operators.skew import lookup
 from ludolake.runtime import checkpointed, stored
 
 _BALANCED_BYTES = 2**31
@@ -45,7 +46,9 @@ def merkle_levels(spans: DataFrame, shape: TreeShape = TreeShape()) -> list[Data
     """The spans themselves, then each level up to the roots: `replica`, `archive`, `node`, `digest` and counts."""
     is_sound = (F.col("state") == SOUND).cast("long")
     counts = {"n_records": is_sound, "n_damaged": 1 - is_sound}
-    levels = [spans.withColumns({"node": F.col("offset"), "digest": F.lower(F.hex("sha256")), **counts})]
+    # The records of one gzip member share its offset, and are told apart by their place inside it.
+    position = F.col("offset") + F.coalesce("inflated_offset", F.lit(0))
+    levels = [spans.withColumns({"node": position, "digest": F.lower(F.hex("sha256")), **counts})]
     children = F.sort_array(F.collect_set(F.struct("node", "digest", "n_records", "n_damaged"))).alias("children")
     spelled = F.array_join(F.transform("children", lambda child: F.concat_ws(":", child.node, child.digest)), " ")
     sums = [
@@ -75,21 +78,27 @@ def _compared(nodes: DataFrame, replicas: int) -> DataFrame:
 
 def _findings(spans: DataFrame, names: list[str]) -> DataFrame:
     """Spans are matched by their hash, so records that damage has merely shifted are not blamed."""
-    details = ("offset", "length", "record_id", "target_uri")
+    details = ("offset", "inflated_offset", "length", "record_id", "target_uri")
     held = spans.groupBy("archive", "digest", "state").agg(
         F.sort_array(F.collect_set(F.struct("replica", *details))).alias("copies")
     )
     lacking = F.array_except(F.lit(names), "copies.replica")
-    disputed = held.withColumn("lacking", lacking).where(F.size("lacking") > 0)
-    trusted = (F.col("state") == SOUND) & (2 * F.size("lacking") <= len(names))
+    uneven = checkpointed(held.withColumn("lacking", lacking).where(F.size("lacking") > 0))
+    is_sound = F.col("state") == SOUND
+    is_tied = is_sound & (2 * F.size("lacking") == len(names))
+    tied_holders = uneven.where(is_tied).select("archive", F.explode("copies.replica").alias("holder"))
+    rivalled = lookup(uneven, tied_holders.groupBy("archive").agg(F.collect_set("holder").alias("rivals")), "archive")
+    is_disputed = is_tied & F.arrays_overlap("lacking", "rivals")
+    trusted = is_sound & (2 * F.size("lacking") <= len(names)) & ~is_disputed
 
     def finding(copy: Column, replica: Column, kind: Column, source: Column) -> Column:
         return copy.withField("replica", replica).withField("finding", kind).withField("repair_from", source)
 
-    source, fault = F.col("copies")[0], F.when(F.col("state") == SOUND, "outvoted").otherwise(F.col("state"))
+    source = F.col("copies")[0]
+    fault = F.when(is_disputed, "disputed").when(is_sound, "outvoted").otherwise(F.col("state"))
     missing = F.transform("lacking", lambda replica: finding(source, replica, F.lit("missing"), source.replica))
     surplus = F.transform("copies", lambda copy: finding(copy, copy.replica, fault, F.lit(None).cast("string")))
-    return disputed.select("archive", F.inline(F.when(trusted, missing).otherwise(surplus)))
+    return rivalled.select("archive", F.inline(F.when(trusted, missing).otherwise(surplus)))
 
 
 def _audit(spans: Mapping[str, DataFrame], shape: TreeShape) -> DataFrame:
@@ -100,7 +109,7 @@ def _audit(spans: Mapping[str, DataFrame], shape: TreeShape) -> DataFrame:
     audited = expected.join(levels[-1], ["archive", "replica"], "left").join(findings, ["archive", "replica"], "left")
     return audited.fillna(0, ["n_records", "n_damaged"]).selectExpr(
         "archive", "replica", "digest AS root_sha256", "agree AS roots_agree", "n_records", "n_damaged",
-        "finding", "offset", "length", "record_id", "target_uri", "repair_from",
+        "finding", "offset", "length", "record_id", "target_uri", "repair_from", "inflated_offset",
     )
 
 
@@ -109,10 +118,12 @@ def audit_replicas(replicas: Mapping[str, DataFrame], shape: TreeShape = TreeSha
 
     Returns for every `archive` and `replica` its `root_sha256` (null if it lacks the file), `roots_agree`, the sound
     `n_records` and the `n_damaged` spans, once per `finding`, or once with a null finding. A finding has `offset`,
-    `length`, `record_id` and `target_uri`, and is one of:
+    `length`, `record_id`, `target_uri` and `inflated_offset` as a `Span` has, and is one of:
 
     - `unreadable` or `bad_digest`: bytes of this replica are no record, or one that fails its own digest.
     - `missing`: a sound record that at least half of the replicas hold. The offset is that in `repair_from`.
+    - `disputed`: a sound record that just half hold, while one of the others has such a record of its own in that
+      archive. Neither version is better attested, so there is no `repair_from`.
     - `outvoted`: a sound record that most replicas do not hold.
 
     Roots that differ without any finding mean that the same records are reordered or repeated. Damage that all

@@ -6,6 +6,8 @@ The folder holds `documents`, `embeddings`, `pages`, `benchmark`, `labels` and `
 
 import hashlib
 import os
+from collections.abc import Callable
+from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from ludolake.llm.chat_format import digest_pieces, format_chats, read_back
 from ludolake.llm.decontamination import find_contamination
 from ludolake.llm.embedding_dedup import dedupe_embeddings
+from ludolake.llm.fixity import audit_folders
 from ludolake.llm.jaccard_join import jaccard_join
 from ludolake.llm.line_dedup import dedupe_lines
 from ludolake.llm.packing import pack_pieces
@@ -24,8 +27,9 @@ from ludolake.llm.token_pieces import token_pieces
 from ludolake.llm.toxicity import fit_toxicity
 from ludolake.llm.url_filter import Rule, filter_urls
 from ludolake.llm.vector_codes import fit_codebooks
+from ludolake.llm.warc import archive_pages, read_archives, write_archives
 from ludolake.operators.skew import join_to_many, lookup
-from ludolake.runtime import stored
+from ludolake.runtime import scratch_folder, stored
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
@@ -33,6 +37,8 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 DUPLICATE_COSINE = 0.93
 TOXIC_FROM = 0.3
+CAPTURED_AT = datetime(2023, 1, 1, tzinfo=UTC)
+ARCHIVE_BYTES = 2**20
 URL_RULES = (
     Rule("block", "net", "/"),
     Rule("allow", "example.net", "/en/"),
@@ -129,6 +135,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return filter_urls(lookup(pages, labels, "doc_id", spread_by=["page_id"]), URL_RULES)
 
 
+def mirror_audit(
+    spark: SparkSession, folder: str, transfer: Callable[[DataFrame], DataFrame] = lambda archives: archives
+) -> DataFrame:
+    """Write every page into WARC files, `transfer` them to a mirror, and audit the two replicas against each other."""
+    root = scratch_folder(spark, "replicas")
+    write_archives(archive_pages(read_table(spark, folder, "pages"), CAPTURED_AT, ARCHIVE_BYTES), f"{root}/primary")
+    write_archives(transfer(read_archives(spark, f"{root}/primary")), f"{root}/mirror")
+    return audit_folders(spark, {name: f"{root}/{name}" for name in ("primary", "mirror")})
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join(read_table(spark, folder, "documents"))

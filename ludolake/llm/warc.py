@@ -11,7 +11,9 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import batched
+from functools import partial
+from itertools import batched, chain, islice
+from posixpath import relpath
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from ludolake.llm.corpus import readable
 from ludolake.operators.shape import no_rows
 from ludolake.runtime import shuffle_partitions
-from ludolake.sources.filesystem import exists
+from ludolake.sources.filesystem import exists, qualified
 
 SOUND, BAD_DIGEST, UNREADABLE = "sound", "bad_digest", "unreadable"
 BLOCK_BYTES = 8 * 2**20
@@ -33,13 +35,17 @@ _BLANK_LINE = b"\r\n\r\n"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
 _LONGEST_START = len(b"WARC/1.1\r\n")
-_STEP = 2**14
+_STEP, _CAREFUL_STEP = 2**14, 64
 _SPANS_PER_BATCH = 10_000
 _URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 
 
 class Span(NamedTuple):
-    """A stretch of an archive: one record as stored, or the bytes between two records that cannot be read."""
+    """A stretch of an archive: one record as stored, or the bytes between two records that cannot be read.
+
+    Within a gzip member that is more than one record, `offset` is the member's. The span's own place is then its
+    `inflated_offset` there, and its length and hash are those of the inflated bytes.
+    """
 
     offset: int
     length: int
@@ -47,10 +53,13 @@ class Span(NamedTuple):
     state: str
     record_id: str | None
     target_uri: str | None
+    inflated_offset: int | None = None
 
 
-_SPAN_TYPES = (pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.string(), pa.string())
-_SPANS = "archive string, offset long, length long, sha256 binary, state string, record_id string, target_uri string"
+_SPAN_TYPES = (pa.int64(), pa.int64(), pa.binary(), pa.string(), pa.string(), pa.string(), pa.int64())
+_SPANS = """
+    archive string, offset long, length long, sha256 binary, state string, record_id string, target_uri string,
+    inflated_offset long"""
 
 
 class FileBytes:
@@ -142,24 +151,52 @@ def write_archives(archives: DataFrame, folder: str) -> int:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty `.warc` and `.warc.gz` files in a folder. A folder that does not exist has none."""
+    """The non-empty `.warc` and `.warc.gz` files below a folder, by relative path. A missing folder has none."""
     if not exists(spark, folder):
         return no_rows(spark, "archive string, content binary")
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select(F.substring_index("path", "/", -1).alias("archive"), "content")
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    below = F.substr("path", F.lit(len(qualified(spark, folder).rstrip("/")) + 2))
+    return files.select(below.alias("archive"), "content")
 
 
-def _inflate(content: Content, offset: int) -> tuple[bytes, int]:
-    """The gzip member at the offset and where it ends; no bytes if it is damaged or cut off."""
-    inflater, parts = zlib.decompressobj(_GZIP_FORMAT), []
-    try:
-        while not inflater.eof and offset < len(content):
-            step = content[offset:offset + _STEP]
-            parts.append(inflater.decompress(step))
-            offset += len(step)
-    except zlib.error:
-        return b"", offset
-    return b"".join(parts) if inflater.eof else b"", offset - len(inflater.unused_data)
+class _Member:
+    """The gzip member at an offset as a file of its inflated bytes, as far as they can be had.
+
+    Of all but the last block only the inflater's state is kept. `end` is None if the member is damaged or cut off.
+    """
+
+    def __init__(self, content: Content, offset: int):
+        self._content, self._block_starts, inflater = content, [], zlib.decompressobj(_GZIP_FORMAT)
+        while not self._block_starts or len(self._last_block) == BLOCK_BYTES:
+            self._block_starts.append((inflater, offset))
+            self._last_block, inflater, offset = self._inflate_block(inflater, offset)
+        self.end = offset if inflater.eof else None
+
+    def _inflate_block(self, start, start_offset: int, step_bytes: int = _STEP) -> tuple:
+        inflater, offset, block = start.copy(), start_offset, bytearray()
+        try:
+            while len(block) < BLOCK_BYTES and not inflater.eof:
+                step = self._content[offset:offset + step_bytes]
+                block += inflater.decompress(step, BLOCK_BYTES - len(block))
+                offset += len(step) - len(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
+                if not step:
+                    break
+        except zlib.error:
+            # All that a failing step has inflated is lost, so the damage is approached again in small ones.
+            if step_bytes > _CAREFUL_STEP:
+                return self._inflate_block(start, start_offset, _CAREFUL_STEP)
+        return block, inflater, offset
+
+    def size(self) -> int:
+        return (len(self._block_starts) - 1) * BLOCK_BYTES + len(self._last_block)
+
+    def read_at(self, count: int, start: int) -> memoryview:
+        first, skipped = divmod(start, BLOCK_BYTES)
+        needed = self._block_starts[first:(start + count - 1) // BLOCK_BYTES + 1]
+        return memoryview(b"".join(self._inflate_block(*each)[0] for each in needed))[skipped:skipped + count]
+
+    def inflated(self) -> Content:
+        return memoryview(self._last_block) if len(self._block_starts) == 1 else FileBytes(self)
 
 
 def _steps(content: Content, start: int, end: int) -> Iterator[memoryview]:
@@ -186,31 +223,48 @@ def _header_at(content: Content, start: int) -> re.Match | None:
     """Look as far ahead as it takes to see a blank line."""
     size = _STEP
     while not (header := _HEADER.match(ahead := content[start:start + size])):
-        if len(ahead) < size or _BLANK_LINE in bytes(ahead):
+        if len(ahead) < size or ahead[:5] != b"WARC/" or _BLANK_LINE in bytes(ahead):
             break
         size *= 2
     return header
 
 
-def _read_record(content: Content, offset: int) -> Span | None:
-    data, start, member_end = content, offset, None
-    if content[offset:offset + len(_GZIP_MAGIC)] == _GZIP_MAGIC:
-        inflated, member_end = _inflate(content, offset)
-        data, start = memoryview(inflated), 0
-    if not (header := _header_at(data, start)):
+def _hashed(content: Content, start: int, end: int, state: str = UNREADABLE, *names: str | None) -> Span:
+    return Span(start, end - start, _digest("sha256", _steps(content, start, end)), state, *names or (None, None))
+
+
+def _read_record(content: Content, offset: int) -> tuple[int, str, str | None, str | None] | None:
+    """The end, state, id and target of the plain record at the offset, if there is one."""
+    if not (header := _header_at(content, offset)):
         return None
-    lines = (line.partition(":") for line in header[1].decode(errors="replace").split("\r\n"))
+    lines = (line.partition(":") for line in bytes(header[1]).decode(errors="replace").split("\r\n"))
     fields = {name.lower(): value.strip() for name, _, value in lines}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
-    block_start = start + header.end()
+    block_start = offset + header.end()
     block_end = block_start + int(fields["content-length"])
-    if data[block_end:block_end + len(_BLANK_LINE)] != _BLANK_LINE:
+    if content[block_end:block_end + len(_BLANK_LINE)] != _BLANK_LINE:
         return None
-    holds = _digest_holds(fields.get("warc-block-digest", ""), _steps(data, block_start, block_end))
-    end, state = member_end or block_end + len(_BLANK_LINE), SOUND if holds else BAD_DIGEST
-    digest = _digest("sha256", _steps(content, offset, end))
-    return Span(offset, end - offset, digest, state, fields.get("warc-record-id"), fields.get("warc-target-uri"))
+    holds = _digest_holds(fields.get("warc-block-digest", ""), _steps(content, block_start, block_end))
+    state = SOUND if holds else BAD_DIGEST
+    return block_end + len(_BLANK_LINE), state, fields.get("warc-record-id"), fields.get("warc-target-uri")
+
+
+def _read_member(content: Content, offset: int) -> tuple[Iterable[Span], int | None]:
+    """The spans of the gzip member at the offset, and its end unless it is damaged or holds no record.
+
+    A damaged member still gives the records that can be read from it, if there are several to tell apart.
+    """
+    member = _Member(content, offset)
+    inflated = member.inflated()
+    if member.end and (first := _read_record(inflated, 0)) and first[0] == len(inflated):
+        return [_hashed(content, offset, member.end, *first[1:])], member.end
+    inner = (span._replace(offset=offset, inflated_offset=span.offset) for span in spans_of(inflated, is_inflated=True))
+    # Unreadable spans are never neighbours, so two records are among the first four spans if there are two at all.
+    leading = list(islice(inner, 4))
+    if sum(span.state != UNREADABLE for span in leading) < (1 if member.end else 2):
+        return (), None
+    return chain(leading, inner), member.end
 
 
 def _next_start(content: Content, offset: int) -> int | None:
@@ -221,21 +275,22 @@ def _next_start(content: Content, offset: int) -> int | None:
     return None
 
 
-def spans_of(content: Content) -> Iterator[Span]:
+def spans_of(content: Content, is_inflated: bool = False) -> Iterator[Span]:
     """Spans that cover every byte of an archive. After damage, reading resumes at the next readable record."""
-    def unreadable(start: int, end: int) -> Iterator[Span]:
-        if start < end or not content:
-            yield Span(start, end - start, _digest("sha256", _steps(content, start, end)), UNREADABLE, None, None)
-
     read_to = search_from = 0
     while (candidate := _next_start(content, search_from)) is not None:
-        if record := _read_record(content, candidate):
-            yield from unreadable(read_to, record.offset)
-            yield record
-            read_to = search_from = record.offset + record.length
-        else:
-            search_from = candidate + 1
-    yield from unreadable(read_to, len(content))
+        spans, end = (), None
+        if content[candidate:candidate + len(_GZIP_MAGIC)] != _GZIP_MAGIC:
+            if record := _read_record(content, candidate):
+                spans, end = [_hashed(content, candidate, *record)], record[0]
+        elif not is_inflated:
+            spans, end = _read_member(content, candidate)
+        if end and read_to < candidate:
+            yield _hashed(content, read_to, candidate)
+        yield from spans
+        read_to, search_from = end or read_to, end or candidate + 1
+    if read_to < len(content) or not content:
+        yield _hashed(content, read_to, len(content))
 
 
 def _span_batches(name: pa.Scalar, content: Content) -> Iterator[pa.RecordBatch]:
@@ -245,7 +300,7 @@ def _span_batches(name: pa.Scalar, content: Content) -> Iterator[pa.RecordBatch]
 
 
 def list_spans(archives: DataFrame) -> DataFrame:
-    """`archive` and the fields of `Span`, for plain files and those with a gzip member per record.
+    """`archive` and the fields of `Span`, for plain files and gzip members of any number of records.
 
     An empty or null content is one unreadable span of no bytes. A row without a name is left out.
     """
@@ -259,16 +314,21 @@ def list_spans(archives: DataFrame) -> DataFrame:
 
 
 def list_file_spans(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The rows of `list_spans` for the archives in a shared folder, given as an absolute path or URI.
+    """The rows of `list_spans` for the archives below a shared folder, given as an absolute path or URI.
 
-    Files may have any size, also none: a task holds `block_bytes` of one, and one inflated record. A folder that does
-    not exist has no archives.
+    Archives are named by their relative path. Files, members and records may have any size, since a task holds only
+    a few blocks of them. A folder that does not exist has no archives.
     """
-    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
         filesystem, root = _filesystem(folder)
-        entries = filesystem.get_file_info(FileSelector(root, allow_not_found=True))
-        names = [each.base_name for each in entries if each.is_file and each.base_name.endswith((".warc", ".warc.gz"))]
-        yield pa.record_batch({"archive": pa.array(names, pa.string())})
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for entry in batch.to_pylist():
+                if not entry["is_file"]:
+                    inside = FileSelector(f"{root.rstrip('/')}/{entry['archive']}", True, recursive)
+                    found = filesystem.get_file_info(inside)
+                    names = [relpath(each.path, root) for each in found]
+                    yield pa.record_batch([names, [each.is_file for each in found]], schema=batch.schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _filesystem(folder)
@@ -277,5 +337,8 @@ def list_file_spans(spark: SparkSession, folder: str, block_bytes: int = BLOCK_B
                 with filesystem.open_input_file(f"{root.rstrip('/')}/{name}") as file:
                     yield from _span_batches(name, FileBytes(file, block_bytes))
 
-    listed = spark.range(1, numPartitions=1).mapInArrow(list_names, "archive string")
-    return listed.repartition(shuffle_partitions(spark)).mapInArrow(scan, _SPANS)
+    entries = spark.range(1, numPartitions=1).selectExpr("'' AS archive", "false AS is_file")
+    for recursive in (False, True):
+        listed = entries.mapInArrow(partial(open_folders, recursive=recursive), entries.schema.toNullable())
+        entries = listed.repartition(shuffle_partitions(spark))
+    return entries.where(F.col("is_file") & F.col("archive").rlike(r"\.warc(?:\.gz)?\z")).mapInArrow(scan, _SPANS)

@@ -1,6 +1,8 @@
 """All pages are made up, and archives are corrupted on purpose."""
 
 import gzip
+import random
+import tracemalloc
 from datetime import UTC, datetime
 from itertools import accumulate
 
@@ -8,6 +10,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ludolake.llm import queries
 from ludolake.llm.fixity import TreeShape, audit_folders, audit_replicas, merkle_levels, mismatching_spans
 from ludolake.llm.warc import (
     FileBytes,
@@ -134,6 +137,78 @@ def test_each_kind_of_damage_is_located(table):
     }
 
 
+def test_every_record_of_one_member_is_read_in_bounded_memory():
+    records = [*RECORDS[:3], resource_record(1, "http://x.test/huge", "a" * 100_000_000, WHEN), b"junk", RECORDS[4]]
+    content = memoryview(MEMBERS[0] + gzip.compress(b"".join(records), 1) + MEMBERS[1])
+    tracemalloc.start()
+    first, *inner, last = spans_of(content)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 80_000_000
+    assert (first.inflated_offset, last.offset + last.length) == (None, len(content))
+    assert [(span.offset, span.inflated_offset, span.length, span.state == "sound") for span in inner] == [
+        (OFFSETS[1], start, len(record), record != b"junk")
+        for start, record in zip(accumulate(map(len, records), initial=0), records)
+    ]
+
+
+def test_a_member_that_is_cut_off_gives_the_records_before_the_cut():
+    content = gzip.compress(b"".join(RECORDS))
+    whole, (*readable, _, stored) = (list(spans_of(memoryview(each))) for each in (content, content[:-5000]))
+    assert len(readable) > 100 and readable == whole[:len(readable)]
+    assert (stored.state, stored.offset, stored.length) == ("unreadable", 0, len(content) - 5000)
+
+
+def test_damage_in_a_shared_member_or_a_subfolder_is_located_and_a_tie_names_no_source(spark, tmp_path):
+    plain, start = b"".join(RECORDS[:50]), len(b"".join(RECORDS[:30]))
+    copies = {
+        "one.warc.gz": (gzip.compress(plain), gzip.compress(flipped(plain, start + len(RECORDS[30]) - 10))),
+        "seg/a b/n.warc": (RECORDS[1], flipped(RECORDS[1], len(RECORDS[1]) - 10)),
+        "seg/tie.warc": (RECORDS[2], RECORDS[2].replace(b"x.test/2", b"y.test/2")),
+    }
+    for name, contents in copies.items():
+        for replica, content in zip("ab", contents):
+            (tmp_path / replica / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / replica / name).write_bytes(content)
+    rows = audit_folders(spark, {replica: f"{tmp_path}/{replica}/" for replica in "ab"}).collect()
+    assert findings_of(rows) == {
+        ("one.warc.gz", "b", "bad_digest", "http://x.test/30", None),
+        ("one.warc.gz", "b", "missing", "http://x.test/30", "a"),
+        ("seg/a b/n.warc", "b", "bad_digest", "http://x.test/1", None),
+        ("seg/a b/n.warc", "b", "missing", "http://x.test/1", "a"),
+        ("seg/tie.warc", "a", "disputed", "http://x.test/2", None),
+        ("seg/tie.warc", "b", "disputed", "http://y.test/2", None),
+    }
+    assert {(row.offset, row.inflated_offset) for row in rows if row.target_uri == "http://x.test/30"} == {(0, start)}
+    assert {row.archive for row in read_archives(spark, f"{tmp_path}/a/").collect()} == copies.keys()
+
+
+def test_the_trees_find_what_comparing_record_by_record_finds(table):
+    chance = random.Random(2)
+    held = {
+        (archive, replica): {number for number in range(200) if chance.random() > loss}
+        for archive, loss in (("whole", 0), ("nicked", 0.01), ("riddled", 0.3))
+        for replica in "abc"
+    }
+    expected = set()
+    for archive, replica in held:
+        for number in range(200):
+            holders, uri = [each for each in "abc" if number in held[archive, each]], f"http://x.test/{number}"
+            if holders == [replica]:
+                expected.add((archive, replica, "outvoted", uri, None))
+            elif len(holders) == 2 and replica not in holders:
+                expected.add((archive, replica, "missing", uri, holders[0]))
+    files = {key: b"".join(MEMBERS[number] for number in sorted(numbers)) for key, numbers in held.items()}
+    replicas = {each: table(ARCHIVE, *((key[0], files[key]) for key in files if key[1] == each)) for each in "abc"}
+    assert findings_of(audit_replicas(replicas, TreeShape(1024, 256)).collect()) == expected
+
+
+def test_a_faithful_mirror_of_all_pages_has_no_findings(spark, corpus):
+    rows = queries.mirror_audit(spark, corpus).collect()
+    assert {(row.roots_agree, row.n_damaged, row.finding) for row in rows} == {(True, 0, None)}
+    assert sum(row.n_records for row in rows) == 2 * queries.read_table(spark, corpus, "pages").count()
+
+
 def test_only_the_damaged_range_is_reached(table):
     contents = {"a": WHOLE, "b": flipped(WHOLE, OFFSETS[77] + 50)}
     listed = {name: list_spans(table(ARCHIVE, ("x", each))) for name, each in contents.items()}
