@@ -2,7 +2,8 @@
 
 Pieces are dealt by hash into shards of bounded size, each with the corpus's mix of lengths. A shard starts from
 best-fit decreasing. Local search then moves or exchanges pieces between bins that are not full whenever the sum of
-squared fills grows, which drains the emptiest bins until they vanish (Loh, Golden and Wasil, 2008).
+squared fills grows, which drains the emptiest bins until they vanish (Loh, Golden and Wasil, 2008). The emptiest
+bins that remain in several shards form a shard of their own and are packed again, until only one shard is left.
 """
 
 import math
@@ -15,11 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.llm.arrays import portions
+from ludolake.operators.shape import union_all
 from ludolake.runtime import stored
 
 PIECES_PER_SHARD = 16_384
 
 _BIN_BITS = 32
+_SHARDS_PER_MERGE = 16
+_PLACES = "row long, length long, tiebreak long, shard long, sequence_id long, offset long, goes_on boolean"
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -76,20 +81,39 @@ def improve_by_swaps(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np
     return bins
 
 
-def _pack_shard(shard: pa.Table, capacity: int) -> pa.Table:
+def _pack_shard(shard: pa.Table, capacity: int, shards_before: int, pieces_to_pass: int) -> pa.Table:
+    """Start from best fit or the given sequences, whichever are fewer. The pieces of the emptiest bins go on."""
     shard = shard.sort_by([("tiebreak", "ascending"), ("row", "ascending")])
-    lengths = shard["length"].to_numpy()
-    bins = improve_by_swaps(lengths, best_fit_decreasing(lengths, capacity), capacity)
+    lengths, given = shard["length"].to_numpy(), np.unique(shard["sequence_id"].to_numpy(), return_inverse=True)[1]
+    bins = improve_by_swaps(lengths, min(best_fit_decreasing(lengths, capacity), given, key=np.max), capacity)
     order = np.argsort(bins, kind="stable")
-    _, firsts, numbers = np.unique(bins[order], return_index=True, return_inverse=True)
-    before = np.cumsum(lengths[order]) - lengths[order]
+    _, firsts, numbers, sizes = np.unique(bins[order], return_index=True, return_inverse=True, return_counts=True)
+    before, fills = np.cumsum(lengths[order]) - lengths[order], np.add.reduceat(lengths[order], firsts)
+    emptiest = np.argsort(fills, kind="stable")
+    passed = emptiest[next(portions(sizes[emptiest], pieces_to_pass))]
     return pa.table({
-        "row": shard["row"].take(order),
-        "sequence_id": (shard["shard"][0].as_py() << _BIN_BITS) + numbers,
+        **{name: shard[name].take(order) for name in ("row", "length", "tiebreak", "shard")},
+        "sequence_id": ((shards_before + shard["shard"][0].as_py()) << _BIN_BITS) + numbers,
         "offset": before - before[firsts][numbers],
+        "goes_on": np.isin(numbers, passed[fills[passed] < capacity]),
     })
 
 
+def _packed_in_tiers(dealt: DataFrame, shards: int, capacity: int, pieces_to_pass: int, before: int = 0) -> DataFrame:
+    """The final `sequence_id` and `offset` of each `row`. Sequences are numbered apart from so many shards `before`."""
+    def pack(shard: pa.Table) -> pa.Table:
+        return _pack_shard(shard, capacity, before, pieces_to_pass)
+
+    packed, place = dealt.groupBy("shard").applyInArrow(pack, _PLACES), ["row", "sequence_id", "offset"]
+    if shards == 1:
+        return packed.select(place)
+    packed = stored(packed, "places")
+    merged = packed.where("goes_on").withColumn("shard", F.expr(f"shard div {_SHARDS_PER_MERGE}"))
+    fewer = math.ceil(shards / _SHARDS_PER_MERGE)
+    repacked = _packed_in_tiers(merged, fewer, capacity, pieces_to_pass, before + shards)
+    return union_all(packed.where("NOT goes_on").select(place), repacked)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
     """Give each row of `doc_id`, `piece` and `length` a `sequence_id` and an `offset` there, gapless from 0.
 
@@ -105,8 +129,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = PIECES
         F.xxhash64("piece.doc_id", "piece.piece").alias("tiebreak"),
     )
     shards = max(1, math.ceil(fitting.count() / pieces_per_shard))
-    dealt = fitting.withColumn("shard", F.pmod("tiebreak", F.lit(shards))).groupBy("shard")
-    places = dealt.applyInArrow(lambda shard: _pack_shard(shard, capacity), "row long, sequence_id long, offset long")
+    dealt = fitting.withColumns({"shard": F.pmod("tiebreak", F.lit(shards)), "sequence_id": F.col("row")})
+    places = _packed_in_tiers(dealt, shards, capacity, max(1, pieces_per_shard // _SHARDS_PER_MERGE))
     placed = F.col("piece").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
     return numbered.join(places, "row", "left").select(placed.alias("piece")).select("piece.*")
 

@@ -50,6 +50,30 @@ def test_swaps_never_overfill_and_never_lose_squared_fill(lengths):
     assert (after**2).sum() >= (before**2).sum()
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The exact optimum: for every subset, the least pair of bins and fill of the last one."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        ways = ((*best[subset ^ 1 << item], length) for item, length in enumerate(lengths) if subset >> item & 1)
+        best.append(min((n, fill + more) if fill + more <= capacity else (n + 1, more) for n, fill, more in ways))
+    return best[-1][0]
+
+
+def test_small_inputs_nearly_always_reach_the_exact_optimum():
+    chance, excess = random.Random(0), []
+    for _ in range(300):
+        lengths = np.array([chance.randint(15, 60) for _ in range(10)])
+        bins = improve_by_swaps(lengths, best_fit_decreasing(lengths, 100), 100)
+        excess.append(len(set(bins)) - fewest_bins(lengths.tolist(), 100))
+    assert set(excess) <= {0, 1} and sum(excess) <= 0.02 * len(excess)
+
+
+def test_the_small_pieces_of_all_shards_share_one_sequence(table):
+    rows = [(number, 0, 10 if number % 20 == 0 else 4096) for number in range(2060)]
+    fills = fills_of(pack_pieces(table(PIECE, *rows), 4096, pieces_per_shard=50).collect(), 4096)
+    assert sorted(fills) == [1030] + [4096] * 1957
+
+
 def test_the_whole_corpus_is_packed_almost_perfectly(spark, corpus):
     fills = fills_of(queries.packed_sequences(spark, corpus).collect(), 4096)
     assert len(fills) <= math.ceil(sum(fills) / 4096) + 1
