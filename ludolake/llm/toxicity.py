@@ -75,14 +75,12 @@ def _measured(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return rows[np.lexsort(rows.T)]
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 50_000
-) -> ToxicityModel | BaseRate:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel | BaseRate:
     """Learn from the documents that `(doc_id, toxic)` labels with 1 or 0.
 
     At most `max_examples` of them are used, chosen by a hash of their id, and only their features are collected.
-    Each is measured against a lexicon of at most `max_terms` terms learned from the other folds, as an unseen text
-    would be. The calibration likewise rests on the scores that each fold gets from trees grown on the others.
+    Each is measured against the lexicon that is learned from the other folds, as an unseen text would be. The
+    calibration likewise rests on the scores that each fold gets from trees grown on the others.
 
     Null and other labels are ignored, a document labelled both ways is toxic, and identical texts count once.
     Without an example of each class the result is a `BaseRate`, which is 0 if there are no labels at all.
@@ -93,7 +91,7 @@ def fit_toxicity(
         return BaseRate(toxic_share)
 
     with small_batches(docs.sparkSession):
-        lexicon = learn_lexicon(examples, toxic_share, max_terms)
+        lexicon = learn_lexicon(examples, toxic_share)
         measured = _measured(examples, lexicon)
     folds, toxic, features = measured[:, 0], measured[:, 1], measured[:, 2:]
     unseen_scores = np.empty(len(toxic))

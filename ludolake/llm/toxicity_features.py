@@ -135,8 +135,8 @@ class Lexicon:
         ])
 
 
-def learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> Lexicon:
-    """The `max_terms` best-attested words and stems that nearly only the toxic `(text, label, fold)` rows use.
+def learn_lexicon(examples: DataFrame, toxic_share: float) -> Lexicon:
+    """All words and stems that nearly only the toxic `(text, label, fold)` rows use.
 
     A term's toxic uses are counted by their distinct contexts, so copies of one text do not make its words
     abusive. A term is likely from two uses, and sure once so many would happen by chance only once in a million.
@@ -159,6 +159,6 @@ def learn_lexicon(examples: DataFrame, toxic_share: float, max_terms: int) -> Le
 
     attested = counted.where(F.col("toxic")[FOLDS] >= least_uses[_LIKELY])
     listed = attested.withColumn("tiers", F.zip_with("toxic", "clean", tier)).where(F.array_max("tiers") > 0)
-    best = listed.orderBy(F.col("toxic")[FOLDS].desc(), "term").select("term", "tiers").limit(max_terms).toArrow()
-    tiers = pc.list_flatten(best["tiers"]).to_numpy().astype(np.int8).reshape(-1, FOLDS + 1).T
-    return Lexicon(best["term"].combine_chunks(), tiers)
+    terms = listed.select("term", "tiers").toArrow().sort_by("term")
+    tiers = pc.list_flatten(terms["tiers"]).to_numpy().astype(np.int8).reshape(-1, FOLDS + 1).T
+    return Lexicon(terms["term"].combine_chunks(), tiers)
