@@ -1,8 +1,9 @@
 """Judging URLs by hand-kept rules and by a learned tree of path templates for each host.
 
-Variable path segments become wildcards, sibling branches whose labels do not differ significantly are merged, and a
-template is rejected if its smoothed share of bad pages is high. Pages are counted by host and path shape before
-anything else, so a huge host is as many rows as it has shapes. Everything here is built from Spark's own functions.
+Variable path segments become wildcards, sibling branches whose labels do not differ significantly are merged from the
+root downwards, and a template is rejected if its smoothed share of bad pages is high. Pages are counted by host and
+path shape before anything else, so a huge host is as many rows as it has shapes. Everything here is built from
+Spark's own functions.
 """
 
 import string
@@ -10,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludolake.llm.corpus import readable
@@ -23,7 +24,6 @@ WILDCARD = "*"
 _IDENTIFIERS = r"(?i)\b[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\b|\b(?=[a-f]*[0-9])[0-9a-f]{8,}+\b|[0-9]+"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _COUNTS = ("pages", "labelled", "bad")
-_PURITY_BANDS = 4
 
 
 class Rule(NamedTuple):
@@ -76,43 +76,57 @@ def _totals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _steps(routes: DataFrame) -> DataFrame:
-    """One row per route and `depth`, with its `segment` there and a hash of the tree node above, `parent`."""
-    steps = routes.select("route", "host", "segments", *_COUNTS, F.posexplode("segments").alias("depth", "segment"))
-    return steps.withColumn("parent", F.xxhash64("host", "depth", F.slice("segments", 1, "depth"))).drop("segments")
+def _generalise(steps: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Steps, one per route and `depth`, with a wildcard for each variable `segment`."""
+    slotted = steps.withColumn("slot", F.xxhash64("host", "depth", "segment"))
+    support = slotted.groupBy("slot").agg(F.sum("pages").alias("support"))
+    segment = F.when(F.col("support") >= settings.min_pages, F.col("segment")).when(F.col("segment") == "", "")
+    return lookup(slotted, support, "slot").withColumn("segment", segment.otherwise(WILDCARD)).select(steps.columns)
 
 
-def _rewritten(routes: DataFrame, steps: DataFrame, segment: Column) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("depth", segment.alias("segment"))))
-    paths = steps.groupBy("route").agg(in_order["segment"].alias("segments"))
-    return checkpointed(routes.drop("segments").join(paths, "route"))
+def _in_tree(steps: DataFrame) -> DataFrame:
+    """The steps with hashes of their `node` and its `parent`, which are running totals along the route."""
+    own = F.xxhash64("host", "depth", "segment")
+    placed = steps.withColumn("node", F.bit_xor(own).over(Window.partitionBy("route").orderBy("depth")))
+    return checkpointed(placed.withColumn("parent", F.col("node").bitwiseXOR(own)))
 
 
-def _generalise(routes: DataFrame, settings: TreeSettings) -> DataFrame:
-    steps = _steps(routes).withColumn("slot", F.xxhash64("host", "depth", "segment"))
-    support = steps.groupBy("slot").agg(F.sum("pages").alias("support"))
-    segment = F.when(F.col("support") >= settings.min_pages, F.col("segment")).when(F.col("segment") == "", "")
-    return _rewritten(routes, lookup(steps, support, "slot"), segment.otherwise(WILDCARD))
-
-
-def _merge_branches(routes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Among siblings of about the same purity, those that a two-proportion test cannot tell from the best-labelled
-    one join it, and together they are shown as `{its segment|…}`."""
-    steps = _steps(routes).withColumn("node", F.xxhash64("parent", "segment"))
-    branches = _totals(steps, "node", "parent", "segment").where(F.col("labelled") >= max(1, settings.min_labels))
-    band = F.least(F.floor(_PURITY_BANDS * F.col("bad") / F.col("labelled")), F.lit(_PURITY_BANDS - 1))
-    branches = checkpointed(branches.withColumn("siblings", F.xxhash64("parent", band)))
-    trunks = branches.groupBy("siblings").agg(F.max(F.struct("labelled", "bad", "segment", "node")).alias("trunk"))
-
-    labelled, bad, trunk = F.col("labelled"), F.col("bad"), F.col("trunk")
-    pooled = (bad + trunk.bad) / (labelled + trunk.labelled)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / labelled + 1 / trunk.labelled))
-    alike = F.abs(bad / labelled - trunk.bad / trunk.labelled) <= settings.merge_z * error
-    joining = lookup(branches, trunks, "siblings").where(alike & (F.col("node") != trunk.node))
-    merged = joining.select(
-        F.explode(F.array("node", trunk.node)).alias("node"), F.format_string("{%s|…}", trunk.segment).alias("merged")
-    )
-    return _rewritten(routes, lookup(steps, merged.distinct(), "node"), F.coalesce("merged", "segment"))
+def _alike_siblings(steps: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The `node`s that merge with siblings, their `depth`, and their `merged` name, `{best-labelled segment|…}`.
+
+    From the best-labelled sibling down, each joins the first trunk that a two-proportion test cannot tell it from, or
+    becomes a trunk. Only a parent's distinct pairs of counts meet in one row: about a million for a billion labels.
+    """
+    def alike(one: Column, other: Column) -> Column:
+        pooled = (one.bad + other.bad) / (one.labelled + other.labelled)
+        error = F.sqrt(pooled * (1 - pooled) * (1 / one.labelled + 1 / other.labelled))
+        return F.abs(one.bad / one.labelled - other.bad / other.labelled) <= settings.merge_z * error
+
+    def planted(trunks: Column, pair: Column) -> Column:
+        has_trunk = F.exists(trunks, lambda trunk: alike(pair, trunk))
+        return F.when(has_trunk, trunks).otherwise(F.array_append(trunks, pair))
+
+    counts, branches = F.struct("labelled", "bad"), _totals(steps, "depth", "parent", "node", "segment")
+    branches = checkpointed(branches.where(F.col("labelled") >= max(1, settings.min_labels)))
+    no_trunks = F.array().cast("array<struct<labelled: bigint, bad: bigint>>")
+    trunks = F.aggregate(F.sort_array(F.collect_set(counts), asc=False), no_trunks, planted).alias("trunks")
+    group = F.xxhash64("parent", F.filter("trunks", lambda trunk: alike(counts, trunk))[0])
+    grouped = lookup(branches, branches.groupBy("parent").agg(trunks), "parent").withColumn("group", group)
+    name = F.format_string("{%s|…}", F.max(F.struct(counts, "segment")).segment).alias("merged")
+    names = grouped.groupBy("group").agg(name, F.count("*").alias("members")).where("members > 1")
+    return lookup(grouped, names, "group", "inner").select("node", "depth", "merged")
+
+
+def _merge_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Merge level by level, so that the children of merged branches are pooled. Levels without a merge are skipped."""
+    steps, done = _in_tree(steps), 0
+    while True:
+        merging = checkpointed(_alike_siblings(steps.where(F.col("depth") > done), settings))
+        done = merging.agg(F.min("depth")).first()[0]
+        if done is None:
+            return steps
+        renamed = lookup(steps, merging.where(F.col("depth") == done).drop("depth"), "node")
+        steps = _in_tree(renamed.withColumn("segment", F.coalesce("merged", "segment")).drop("merged"))
 
 
 def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -122,8 +136,13 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
         F.count("*").alias("pages"), F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad")
     )
     routes = counted.withColumns({"route": F.monotonically_increasing_id(), "segments": F.split("shape", "/")})
-    routes = _merge_branches(_generalise(checkpointed(routes), settings), settings)
-    routes = routes.withColumn("leaf", F.struct("host", F.array_join("segments", "/").alias("template")))
+    routes = checkpointed(routes)
+    steps = routes.select("route", "host", *_COUNTS, F.posexplode("segments").alias("depth", "segment"))
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "segment")))["segment"]
+    templates = _merge_branches(_generalise(steps, settings), settings).groupBy("route").agg(
+        F.array_join(in_order, "/").alias("template")
+    )
+    routes = checkpointed(routes.join(templates, "route")).withColumn("leaf", F.struct("host", "template"))
 
     def smoothed(prior: Column) -> Column:
         return (F.col("bad") + settings.prior_weight * prior) / (F.col("labelled") + settings.prior_weight)

@@ -1,9 +1,11 @@
 """Made-up documents for the tests."""
 
 import random
-from collections.abc import Iterable
+import re
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOCUMENT = "doc_id long, text string"
@@ -61,3 +63,18 @@ def classes_of(ids: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int
 
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def python_steps(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the steps that ran in Python, from the plans of all actions inside."""
+    def plans() -> dict:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return {each.executionId(): each for each in map(executions.apply, range(executions.size()))}
+
+    earlier, steps = plans(), []
+    yield steps
+    executed = [each.physicalPlanDescription() for number, each in plans().items() if number not in earlier]
+    assert executed
+    steps += re.findall(r"\w*(?:Python|Arrow|Pandas)\w*", "".join(executed))

@@ -1,8 +1,13 @@
+import math
+import random
+import re
+from collections import Counter, defaultdict
+
 import pytest
 
 from ludolake.llm import queries
-from ludolake.llm.url_filter import filter_urls
-from tests.llm.samples import by_id, plan_of, prose, with_clashing_columns
+from ludolake.llm.url_filter import Rule, filter_urls
+from tests.llm.samples import by_id, prose, python_steps, with_clashing_columns
 
 PAGE = "page_id long, url string, is_bad boolean"
 
@@ -71,10 +76,79 @@ def test_a_rule_overrides_the_template(table):
     assert set(result.select("rule", "verdict").collect()) == {("org/fr/", "allow"), (None, "block")}
 
 
-def test_every_page_is_judged_without_python(spark, corpus):
-    result = queries.url_verdicts(spark, corpus)
-    assert len(by_id(result.where("purity > 0"))) == queries.read_table(spark, corpus, "pages").count()
-    assert "Python" not in plan_of(result)
+def test_of_equally_long_rules_the_longer_host_wins_and_then_blocking(table):
+    rules = [Rule("block", "org", "/abc"), Rule("allow", "x.org", "/a")]
+    rules += [Rule("allow", "y", "/"), Rule("block", "y", "/")]
+    result = filter_urls(table(PAGE, (1, "a://x.org/abc", None), (2, "a://y/", None)), rules)
+    assert by_id(result, "rule", "verdict") == {1: ("x.org/a", "allow"), 2: ("y/", "block")}
+
+
+def plain_trie(pages: list[tuple]) -> dict[int, tuple[str, float]]:
+    """Each page's template and purity, from a tree that is merged by recursion."""
+    def counts(members) -> tuple[int, int]:
+        return sum(labels[each] is not None for each in members), sum(bool(labels[each]) for each in members)
+
+    def alike(one: tuple[int, int], other: tuple[int, int]) -> bool:
+        pooled = (one[1] + other[1]) / (one[0] + other[0])
+        error = math.sqrt(pooled * (1 - pooled) * (1 / one[0] + 1 / other[0]))
+        return abs(one[1] / one[0] - other[1] / other[0]) <= 1.96 * error
+
+    def smoothed(members, prior: float) -> float:
+        return (counts(members)[1] + 5 * prior) / (counts(members)[0] + 5)
+
+    def descend(members: list[int], template: list[str], prior: float) -> None:
+        depth, children, trunks = len(template), defaultdict(list), {}
+        ending = [each for each in members if len(paths[each]) == depth]
+        found.update(dict.fromkeys(ending, ("/".join(template), pytest.approx(smoothed(ending, prior)))))
+        for each in set(members) - set(ending):
+            segment = paths[each][depth]
+            children[segment if support[hosts[each], depth, segment] >= 5 or not segment else "*"].append(each)
+        for pair, name in sorted(((counts(own), name) for name, own in children.items()), reverse=True):
+            trunk = next((each for each in trunks if pair[0] >= 3 and alike(pair, each[0])), (pair, name))
+            trunks.setdefault(trunk, []).append(name)
+        for (_, name), names in trunks.items():
+            pooled = [each for member in names for each in children[member]]
+            descend(pooled, [*template, f"{{{name}|…}}" if len(names) > 1 else name], prior)
+
+    labels, hosts, paths, found = {}, {}, {}, {}
+    for page_id, url, labels[page_id] in pages:
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        hosts[page_id], paths[page_id] = host.lower(), re.sub("[0-9]+", "*", path).split("/")
+    support = Counter((hosts[each], *step) for each in paths for step in enumerate(paths[each]))
+    for host in set(hosts.values()):
+        members = [each for each in hosts if hosts[each] == host]
+        descend(members, [], smoothed(members, smoothed(labels, 0)))
+    return found
+
+
+def test_merging_level_by_level_equals_a_plain_trie_and_pools_a_rare_bad_child(table):
+    chance, labelled = random.Random(4), []
+    for _ in range(1500):
+        steps = chance.choices("abcdefg", [9, 6, 4, 3, 2, 1, 0.1], k=chance.randrange(5))
+        is_bad = chance.random() < random.Random("".join(steps[:2])).choice([0.05, 0.24, 0.26, 0.9])
+        labelled.append((f"https://{chance.choice('pq')}.test/{'/'.join(steps)}", chance.choice([is_bad, None])))
+    for section in "rstuvw":
+        labelled += [(f"https://c.test/{section}/story", False)] * 20 + [(f"https://c.test/{section}/ads", True)] * 2
+    rows = [(number, *page) for number, page in enumerate(labelled)]
+    judged = by_id(filter_urls(table(PAGE, *rows)), "template", "purity", "verdict")
+    assert {page_id: outcome[:2] for page_id, outcome in judged.items()} == plain_trie(rows)
+    assert judged[len(rows) - 1][::2] == ("/{w|…}/ads", "block")
+
+
+def test_every_page_is_judged_by_its_rule_or_the_trie_without_python(spark, corpus):
+    with python_steps(spark) as steps:
+        judged = by_id(queries.url_verdicts(spark, corpus), "template", "purity", "verdict", "host", "path")
+    assert steps == []
+    labels, pages = (queries.read_table(spark, corpus, name).collect() for name in ("labels", "pages"))
+    is_bad = {str(row.doc_id): row.toxic == 1 or row.quality == 0 for row in labels}
+    shown = {page.page_id: re.findall("[0-9]+", judged[page.page_id][4])[-1] for page in pages}
+    expected = plain_trie([(page.page_id, page.url, is_bad.get(shown[page.page_id])) for page in pages])
+    assert {page_id: outcome[:2] for page_id, outcome in judged.items()} == expected
+    for _, purity, verdict, host, path in judged.values():
+        of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+        rules = [rule for rule in of_host if path.startswith(rule.path)]
+        longest = max(rules, key=lambda rule: len(rule.host + rule.path), default=None)
+        assert verdict == (longest.verdict if longest else "block" if purity >= 0.6 else "allow")
 
 
 def test_an_empty_table(table):
