@@ -3,18 +3,23 @@
 A line that is cut into one more segment than there may be edits keeps at least one segment intact. So each distinct
 line indexes its segments under its length class, and probes the index with the few substrings at which a segment
 of a similar line can lie. Only hashes are shuffled until two lines meet; those are fetched and verified.
+
+Lines that follow one template crowd under the same keys. What remains of two similar lines without a segment that
+they share is just as similar, so the remains under a crowded key are joined in the same way, until no key is crowded.
 Everything here is built from Spark's own functions.
 """
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.corpus import fingerprint
-from ludolake.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
+from ludolake.llm.edit_distance import bigram_parity, bounded_edit_distance, common_start, may_be_within
 from ludolake.operators.shape import computed_once
 from ludolake.operators.skew import lookup
 from ludolake.runtime import checkpointed, releasing_shuffles, stored
@@ -36,30 +41,71 @@ class SegmentScheme:
     """
 
     max_edits: int
-    min_length: int
+    shortest: int
+    class_width: int
 
     def _length_class(self, length: Column) -> Column:
-        return F.greatest(length - F.pmod(length, F.lit(max(16, 2 * self.max_edits))), F.lit(self.min_length))
-
-    def _keys(self, line: Column, length: Column, length_class: Column, shifted: bool) -> list[Column]:
-        size, keys = F.floor(length_class / (self.max_edits + 1)).cast("int"), []
-        for before in range(self.max_edits + 1):
-            after = self.max_edits - before
-            start, reach = (size * before, before) if before <= after else (length - size * (after + 1), after)
-            for shift in range(-reach, reach + 1):
-                if bool(shift) == shifted:
-                    keys.append(F.xxhash64(length_class, F.lit(before), F.substring(line, start + shift + 1, size)))
-        return keys
+        """Classes are at least twice `max_edits` wide, and twice as wide again for long lines."""
+        width = F.when(length < 4 * self.class_width, self.class_width).otherwise(2 * self.class_width)
+        return F.greatest(length - F.pmod(length, width), F.lit(self.shortest))
+
+    def _segments(self, line: Column, length: Column, describe: Callable[[Column, Column, Column], Column]) -> Column:
+        def in_class(length_class: Column) -> Column:
+            size, found = F.floor(length_class / (self.max_edits + 1)).cast("int"), {}
+            for before in range(self.max_edits + 1):
+                after = self.max_edits - before
+                start, reach = (size * before, before) if before <= after else (length - size * (after + 1), after)
+                for shift in range(-reach, reach + 1):
+                    key = F.xxhash64(length_class, F.lit(before), F.substring(line, start + shift + 1, size))
+                    found[abs(shift), before, shift] = describe(key, start + shift, size)
+            return F.array(*(found[each] for each in sorted(found)))
+
+        own, lowest, highest = (self._length_class(length + change) for change in (0, -self.max_edits, self.max_edits))
+        others = F.when(lowest < highest, in_class(lowest + highest - own)).otherwise(F.array())
+        return F.when(length >= self.shortest, F.concat(in_class(own), others))
 
     def probes(self, line: Column, length: Column) -> Column:
         """The index keys under which a line within reach may be filed. The line's own come first."""
-        own, lowest, highest = (self._length_class(length + change) for change in (0, -self.max_edits, self.max_edits))
-        in_own, in_other = (
-            F.array(*self._keys(line, length, each, shifted=False), *self._keys(line, length, each, shifted=True))
-            for each in (own, lowest + highest - own)
+        return self._segments(line, length, lambda key, start, size: key)
+
+    def remains(self, line: Column, length: Column, key: Column) -> Column:
+        """The line without the segment that gives this key, once for each place where it has one."""
+        def without(own_key: Column, start: Column, size: Column) -> Column:
+            return F.when(own_key == key, F.overlay(line, F.lit(""), start + 1, size))
+
+        return F.array_distinct(F.array_compact(self._segments(line, length, without)))
+
+
+@dataclass(frozen=True)
+class Tolerance:
+    """How many edits apart two lines may be: `max_edits` if the longer has `full_length`, else fewer in proportion."""
+
+    max_edits: int
+    full_length: int
+
+    @cached_property
+    def repeats(self) -> Column:
+        """Whether the `(place, length, parity, line)` of `entry` repeats that of `earlier`. Cheap tests come first."""
+        entry, earlier = F.col("entry"), F.col("earlier")
+        longer = F.least(F.greatest(earlier.length, entry.length), F.lit(self.full_length))
+        plausible = (
+            (F.abs(earlier.length - entry.length) <= self.max_edits)
+            & may_be_within(earlier.parity, entry.parity, self.max_edits)
+            & (earlier.place < entry.place)
         )
-        keys = F.concat(in_own, F.when(lowest < highest, in_other).otherwise(F.array()))
-        return F.when(length >= self.min_length, keys)
+        distance = bounded_edit_distance(earlier.line, entry.line, self.max_edits)
+        return F.when(plausible, distance * self.full_length <= longer * self.max_edits)
+
+    @property
+    def for_lines(self) -> SegmentScheme:
+        """Lines that are too short to be allowed an edit, even against a longer one, need no segments."""
+        shortest = math.ceil(self.full_length / max(1, self.max_edits)) - 1
+        return SegmentScheme(self.max_edits, shortest, max(8, 2 * self.max_edits))
+
+    @property
+    def for_remains(self) -> SegmentScheme:
+        """Remains may have any length, and are cut as finely as the classes allow."""
+        return SegmentScheme(self.max_edits, 0, max(1, 2 * self.max_edits))
 
 
 def _split(text: Column | str) -> Column:
@@ -103,35 +149,67 @@ def _meeting_lines(texts: DataFrame, distinct: DataFrame, scheme: SegmentScheme)
     with_lines = F.transform("wanted", lambda each: each.withField("line", _content(F.get("text", each.line_no))))
     fetched = opened.select(*_DOCUMENT, F.inline(with_lines)).withColumn("place", F.struct(*_PLACE)).drop(*_PLACE)
     sketched = fetched.withColumns({"length": F.length("line"), "parity": bigram_parity(F.col("line"))})
-    entry = F.struct("place", "length", "parity", "line").alias("entry")
-    return stored(sketched, "meeting-lines").select("line_id", entry, F.inline("keys"))
+    return stored(sketched, "meeting-lines").selectExpr(
+        "line_id", "struct(place, length, parity, line) AS entry", "inline(keys)",
+        "true AS searches", "line AS rest", "length AS rest_length", "0L AS salt",
+    )
 
 
-def _near_repeats(meeting: DataFrame, max_edits: int, lines_per_slice: int) -> DataFrame:
+def _joined_again(crowd: DataFrame, scheme: SegmentScheme, finer: SegmentScheme) -> DataFrame:
+    """Meeting lines under the keys of their `rest`: without the segment of their key, and without the start and end
+    that all rests under that key share. A `salt` keeps the new keys of different old ones apart."""
+    rest, length = F.col("rest"), F.col("rest_length")
+    remains = F.explode(scheme.remains(rest, length, F.col("key").bitwiseXOR(F.col("salt"))))
+    cut = stored(crowd.withColumn("rest", remains), "line-remains")
+    extremes = cut.groupBy("key").agg(
+        F.min(F.length(rest)).alias("shortest"),
+        F.array(F.min(rest), F.max(rest), F.min(F.reverse(rest)), F.max(F.reverse(rest))).alias("ends"),
+    )
+    head, tail = (common_start(F.col("ends")[first], F.col("ends")[first + 1]) for first in (0, 2))
+    shared = extremes.select("key", head.alias("head"), F.least(head + tail, "shortest").alias("lost"))
+    middle = F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("lost"))
+    trimmed = lookup(cut, shared, "key").withColumn("rest", middle).withColumn("rest_length", F.length(rest))
+    salted = trimmed.withColumn("salt", F.xxhash64("key")).withColumn("key", finer.probes(rest, length))
+    probing = stored(salted.select(crowd.columns), "trimmed-remains").select("*", F.posexplode("key"))
+    return probing.withColumns({
+        "key": F.col("col").bitwiseXOR(F.col("salt")), "filed": F.col("filed") & (F.col("pos") <= finer.max_edits)
+    }).select(crowd.columns)
+
+
+def _near_repeats(meeting: DataFrame, scheme: SegmentScheme, tolerance: Tolerance, lines_per_slice: int) -> DataFrame:
     """The `line_id`s that have an earlier line within reach.
 
     Most are settled by the earliest line under a key. The others search the rest of that key's lines, in slices
-    and only up to the first match, so no pairs are ever written out.
+    and only up to the first match, so no pairs are ever written out. A key with more than a slice of both kinds is
+    crowded, and its lines are joined again instead, as long as they are long enough to be cut.
     """
     entry, earlier = F.col("entry"), F.col("earlier")
-    plausible = (
-        (F.abs(earlier.length - entry.length) <= max_edits)
-        & may_be_within(earlier.parity, entry.parity, max_edits)
-        & (earlier.place < entry.place)
-    )
-    repeats = F.when(plausible, bounded_edit_distance(earlier.line, entry.line, max_edits) <= max_edits)
+    repeats, finer = tolerance.repeats, tolerance.for_remains
 
-    filed = meeting.where("filed").select("key", entry.alias("earlier"))
+    filed = meeting.where("filed").select("key", entry.alias("earlier"), "rest_length")
     leaders = filed.groupBy("key").agg(F.min("earlier").alias("earlier"))
-    settled = checkpointed(lookup(meeting, leaders, "key", "inner").where(repeats).select("line_id").distinct())
+    led = lookup(meeting.where("searches"), leaders, "key", "inner")
+    settled = checkpointed(led.where(repeats).select("line_id").distinct())
+    unsettled = meeting.where("searches").join(settled, "line_id", "anti")
+
+    slices = checkpointed(filed.groupBy("key").agg(
+        F.count("*").alias("count"), (F.min("rest_length") >= scheme.class_width).alias("can_be_cut")
+    ).where("count > 1").withColumn("slices", F.ceil(F.col("count") / lines_per_slice)).drop("count"))
+    under_long_keys = lookup(unsettled.select("key"), slices.where("slices > 1 AND can_be_cut"), "key", "inner")
+    crowded = checkpointed(under_long_keys.groupBy("key").count().where(F.col("count") > lines_per_slice).drop("count"))
+    if not crowded.isEmpty():
+        slices = slices.join(crowded, "key", "anti")
+        done = settled.withColumn("done", F.lit(True))
+        marked = lookup(meeting, crowded, "key", "inner").join(done, "line_id", "left")
+        crowd = marked.withColumn("searches", F.col("searches") & F.isnull("done")).where("filed OR searches")
+        again = _joined_again(crowd.select(meeting.columns), scheme, finer)
+        settled = settled.union(_near_repeats(again, finer, tolerance, lines_per_slice))
 
-    crowded = filed.groupBy("key").count().where("count > 1")
-    slices = checkpointed(crowded.select("key", F.ceil(F.col("count") / lines_per_slice).alias("slices")))
     shelved = lookup(filed, slices, "key", "inner").select(
         F.xxhash64("key", F.pmod(F.xxhash64(earlier.place), F.col("slices"))).alias("shelf"), "earlier"
     )
     searching = (
-        lookup(meeting.join(settled, "line_id", "anti"), slices, "key", "inner")
+        lookup(unsettled, slices, "key", "inner")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .select(F.xxhash64("key", "slice").alias("searched"), "line_id", "entry")
     )
@@ -140,16 +218,17 @@ def _near_repeats(meeting: DataFrame, max_edits: int, lines_per_slice: int) -> D
 
 
 def repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 24, lines_per_slice: int = LINES_PER_SLICE
+    docs: DataFrame, max_edits: int = 2, full_length: int = 24, lines_per_slice: int = LINES_PER_SLICE
 ) -> DataFrame:
     """The lines that `dedupe_lines` removes: `doc_id`, `version` (a hash of the text), `line_no` and `is_exact`."""
-    if min_length <= max_edits:
-        raise ValueError("min_length must exceed max_edits, so that no segment is empty.")
-    scheme = SegmentScheme(max_edits, min_length)
+    if full_length <= max_edits:
+        raise ValueError("full_length must exceed max_edits, or any two short lines would repeat each other.")
+    tolerance = Tolerance(max_edits, full_length)
+    scheme = tolerance.for_lines
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.hash("text").alias("version"), "text")
     with releasing_shuffles(docs.sparkSession):
         distinct = _distinct_lines(texts, scheme)
-        near = _near_repeats(_meeting_lines(texts, distinct, scheme), max_edits, lines_per_slice)
+        near = _near_repeats(_meeting_lines(texts, distinct, scheme), scheme, tolerance, lines_per_slice)
 
     content = F.struct("high", "low").alias("content")
     firsts = distinct.where("occurrences > 1").select(content, F.struct(*_PLACE).alias("first"))
@@ -159,19 +238,20 @@ def repeated_lines(
 
 
 def dedupe_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 24, lines_per_slice: int = LINES_PER_SLICE
+    docs: DataFrame, max_edits: int = 2, full_length: int = 24, lines_per_slice: int = LINES_PER_SLICE
 ) -> DataFrame:
     """Remove every line that equals an earlier line of the corpus, or lies within `max_edits` edits of one.
 
     Returns per row: `doc` (a struct of all its columns, with the remaining `text`), `n_lines`, `n_exact` and
     `n_near`. Lines end at line feeds and are compared without the spaces, tabs and carriage returns around them.
-    Earlier means a smaller `doc_id`, or further up in the same text; that line need not stay itself. Lines shorter
-    than `min_length` characters only match exactly. Blank lines always stay and are not counted.
+    Earlier means a smaller `doc_id`, or further up in the same text; that line need not stay itself. If the longer
+    of two lines has less than `full_length` characters, the edits allowed shrink in proportion, rounded down: by
+    default one from 12 characters and two from 24. Blank lines always stay and are not counted.
 
     A text that loses nothing, such as a null or empty one, is returned unchanged. Lines and texts may have any
     length. Identical rows all get the same result; different texts under one id are ordered by their hash.
     """
-    removed = repeated_lines(docs, max_edits, min_length, lines_per_slice).groupBy(*_DOCUMENT).agg(
+    removed = repeated_lines(docs, max_edits, full_length, lines_per_slice).groupBy(*_DOCUMENT).agg(
         F.collect_set(F.when(F.col("is_exact"), F.col("line_no"))).alias("exact"),
         F.collect_set(F.when(~F.col("is_exact"), F.col("line_no"))).alias("near"),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ludolake.llm import queries
 from ludolake.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
 from ludolake.llm.line_dedup import dedupe_lines
-from tests.llm.samples import CLASHING, DOCUMENT, by_id, plan_of, prose, with_clashing_columns
+from tests.llm.samples import CLASHING, DOCUMENT, by_id, prose, python_steps, with_clashing_columns
 
 
 def edited(line: str, edits: int, chance: random.Random, alphabet: str = "abé😀") -> str:
@@ -24,17 +24,20 @@ def is_within(one: str, other: str, edits: int) -> bool:
     return any(is_within(a, b, edits - 1) for a, b in ((one[1:], other), (one, other[1:]), (one[1:], other[1:])))
 
 
-def brute_force(texts: dict[int, str], max_edits: int = 2, min_length: int = 24) -> dict:
+def brute_force(texts: dict[int, str], max_edits: int = 2, full_length: int = 24) -> dict:
+    def allowed(other_length: int) -> int:
+        return min(max_edits, max(len(line), other_length) * max_edits // full_length)
+
     seen, results = {}, {}
     for doc_id, text in sorted(texts.items()):
         kept, n_lines, n_exact, n_near = [], 0, 0, 0
         for raw in (text or "").split("\n"):
             line = raw.strip(" \t\r")
-            lengths = range(max(min_length, len(line) - max_edits), len(line) + max_edits + 1)
+            lengths = filter(allowed, range(max(1, len(line) - max_edits), len(line) + max_edits + 1))
             earlier = (each for length in lengths for each in seen.get(length, ()))
             if line and line in seen.get(len(line), ()):
                 n_exact += 1
-            elif len(line) >= min_length and any(is_within(line, each, max_edits) for each in earlier):
+            elif line and any(is_within(line, each, allowed(len(each))) for each in earlier):
                 n_near += 1
             else:
                 kept.append(raw)
@@ -64,23 +67,35 @@ def test_the_bit_parallel_distance_equals_the_plain_one(table, bound):
     assert all(passes for _, plain, passes in measured if plain <= bound)
 
 
-@pytest.mark.parametrize("max_edits, min_length", [(1, 8), (2, 24), (3, 13)])
-def test_edited_lines_of_all_lengths_match_brute_force(table, max_edits, min_length):
+@pytest.mark.parametrize("max_edits, full_length", [(1, 8), (2, 24), (3, 13)])
+def test_edited_lines_of_all_lengths_match_brute_force(table, max_edits, full_length):
     chance = random.Random(max_edits)
     originals = ["".join(chance.choices("abcé", k=length)) for length in range(5, 70)]
     crowd = [f"Copyright {chance.randrange(10**5)} by the same old site" for _ in range(300)]
     lines = [edited(line, chance.randint(0, max_edits + 2), chance) for line in originals * 10] + crowd
     chance.shuffle(lines)
     texts = {number: "\n".join(lines[number::100]) for number in range(100)}
-    found = dedupe_lines(table(DOCUMENT, *texts.items()), max_edits, min_length, lines_per_slice=40)
-    assert results_of(found) == brute_force(texts, max_edits, min_length)
+    found = dedupe_lines(table(DOCUMENT, *texts.items()), max_edits, full_length, lines_per_slice=40)
+    assert results_of(found) == brute_force(texts, max_edits, full_length)
 
 
 def test_the_whole_corpus_matches_brute_force(spark, corpus, corpus_texts):
     expected = {key: (text, exact + near) for key, (text, _, exact, near) in brute_force(corpus_texts).items()}
-    result = queries.deduplicated_lines(spark, corpus)
-    assert by_id(result, "text", "n_removed") == expected
-    assert "Python" not in plan_of(result)
+    with python_steps(spark) as steps:
+        assert by_id(queries.deduplicated_lines(spark, corpus), "text", "n_removed") == expected
+    assert steps == []
+
+
+def test_lines_of_one_template_are_joined_again_instead_of_all_being_compared(spark):
+    posts = spark.range(60_000).selectExpr(
+        "id AS doc_id", "concat('Posted in the general forum by member ', left(sha1(string(id)), 20)) AS text"
+    )
+    edited_posts = posts.where("doc_id < 58").selectExpr(
+        "doc_id + 100000", "overlay(text PLACING '##' FROM int(doc_id) + 1 FOR 1)"
+    )
+    short = spark.range(23, 25).selectExpr("id + 200000", "left('A line of just two dozen', id)")
+    found = dedupe_lines(posts.union(edited_posts).union(short)).where("n_near > 0").select("doc.doc_id").collect()
+    assert sorted(row.doc_id for row in found) == [*range(100_000, 100_058), 200_024]
 
 
 def test_odd_documents(table):
