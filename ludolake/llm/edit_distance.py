@@ -42,17 +42,6 @@ def _common_run(most: Column, agree: Callable[[Column, Column], Column]) -> Colu
     return F.aggregate(F.sequence(F.log2(most + 1).cast("int"), F.lit(0), F.lit(-1)), F.lit(0), extend)
 
 
-def common_start(one: Column, other: Column) -> Column:
-    """How many characters two texts begin with alike."""
-    def run(wide: Column) -> Column:
-        def agree(skipped: Column, step: Column) -> Column:
-            return _characters(wide[0], skipped, step) == _characters(wide[1], skipped, step)
-
-        return _common_run(F.least(_length(wide[0]), _length(wide[1])), agree)
-
-    return let(F.array(F.encode(one, "UTF-32"), F.encode(other, "UTF-32")), run)
-
-
 def _differing_middles(a: Column, b: Column) -> Column:
     """Both texts without their common beginning and end, which do not change the distance."""
     shorter = F.least(_length(a), _length(b))
