@@ -1,8 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, by an LSH forest (Bawa et al., 2005).
 
 Every document has one path of MinHash labels in each tree. Sorted, the paths of a tree are its trie, and the
-documents below one node are neighbours. Matching starts at the leaves and shortens the matched prefix until the
-target recall is certain; where the subtree is still small it goes on, since more recall is nearly free there.
+documents below one node are neighbours. Documents meet at the longest prefix that makes the target recall certain.
+Where the subtree above is still small the prefix is shortened further, since more recall is nearly free there.
 """
 
 from collections.abc import Iterator
