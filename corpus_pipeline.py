@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input tables. All but
 the last return the columns that they were given. A row without a `doc_id` is dropped. Null and empty texts are
-nobody's duplicates, so they stay unless they score as toxic, and are packed as a lone end-of-document token.
+nobody's duplicates, so they stay unless they score as toxic, and are packed as a lone end-of-document token. Texts
+of any length are read whole, an empty table gives an empty table, and further columns pass through whatever their name.
 """
 
 import sys
