@@ -189,8 +189,11 @@ class Zone:
         log = self._log(name)
         for number in range(log.length(), 0, -1):
             manifest = log.entry(number)
-            if not manifest.get("awaits_commit") or self._committed().get(name) == number:
+            if not manifest.get("awaits_commit"):
                 return number, manifest
+            # A commit may have overtaken the end of the log since that was looked for.
+            if (committed := self._committed().get(name, 0)) >= number:
+                return committed, log.entry(committed)
         return 0, {}
 
     def _next_version(self, name: str) -> str:
