@@ -17,7 +17,8 @@ _CHARACTER_BYTES = 4
 _NO_CHARACTER = b"\xff" * _CHARACTER_BYTES
 
 
-def _characters(wide: Column, skipped: Column | int, count: Column | int) -> Column:
+def characters(wide: Column, skipped: Column | int, count: Column | int) -> Column:
+    """Of a text in UTF-32, at most `count` characters after the `skipped` ones."""
     return F.substring(wide, skipped * _CHARACTER_BYTES + 1, count * _CHARACTER_BYTES)
 
 
@@ -47,13 +48,13 @@ def _differing_middles(a: Column, b: Column) -> Column:
     shorter = F.least(_length(a), _length(b))
 
     def begin_alike(run: Column, step: Column) -> Column:
-        return _characters(a, run, step) == _characters(b, run, step)
+        return characters(a, run, step) == characters(b, run, step)
 
     def end_alike(run: Column, step: Column) -> Column:
-        return _characters(a, _length(a) - run - step, step) == _characters(b, _length(b) - run - step, step)
+        return characters(a, _length(a) - run - step, step) == characters(b, _length(b) - run - step, step)
 
     def middles(head: Column, tail: Column) -> Column:
-        return F.array(*(_characters(text, head, _length(text) - head - tail) for text in (a, b)))
+        return F.array(*(characters(text, head, _length(text) - head - tail) for text in (a, b)))
 
     return let(
         _common_run(shorter, begin_alike),
@@ -74,7 +75,7 @@ def _banded_distance(a: Column, b: Column, bound: int) -> Column:
         return F.struct(rises.alias("rises"), falls.alias("falls"), distance.alias("distance"))
 
     def matches(padded: Column, column: Column) -> Column:
-        equal = [_characters(padded, column + k, 1) == _characters(b, column, 1) for k in range(2 * bound + 1)]
+        equal = [characters(padded, column + k, 1) == characters(b, column, 1) for k in range(2 * bound + 1)]
         return _any(*(F.shiftleft(each.cast("long"), k) for k, each in enumerate(equal)))
 
     def level_diagonals(old: Column, equal: Column) -> Column:
@@ -114,7 +115,7 @@ def bigram_parity(text: Column) -> Column:
     """A 64-bit sketch in which every pair of adjacent characters flips one bit."""
     def fold(wide: Column) -> Column:
         def flip(bits: Column, skipped: Column) -> Column:
-            return bits.bitwiseXOR(_bit(F.hash(_characters(wide, skipped, 2))))
+            return bits.bitwiseXOR(_bit(F.hash(characters(wide, skipped, 2))))
 
         return F.aggregate(F.sequence(F.lit(0), _length(wide)), F.lit(0).cast("long"), flip)
 

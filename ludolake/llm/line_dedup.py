@@ -3,18 +3,24 @@
 A line that is cut into one more segment than there may be edits keeps at least one segment intact. So each distinct
 line indexes its segments under its length class, and probes the index with the few substrings at which a segment
 of a similar line can lie. Only hashes are shuffled until two lines meet; those are fetched and verified.
+
+Lines that follow one template crowd under the same keys. But any segments will do as long as they do not overlap,
+so each of these lines is filed anew under the short segments that the fewest others of its crowd have.
 Everything here is built from Spark's own functions.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.functions.nesting import let
 from ludolake.llm.corpus import fingerprint
-from ludolake.llm.edit_distance import bigram_parity, bounded_edit_distance, may_be_within
+from ludolake.llm.edit_distance import bigram_parity, bounded_edit_distance, characters, may_be_within
 from ludolake.operators.shape import computed_once
 from ludolake.operators.skew import lookup
 from ludolake.runtime import checkpointed, releasing_shuffles, stored
@@ -25,41 +31,91 @@ _BLANKS = " \t\r"
 # The version tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "version"]
 _PLACE = [*_DOCUMENT, "line_no"]
+_KEYED_LINE = ["key", "line_id", "entry"]
+_LONGEST_LINE = 2**31 - 1
+# A short segment is long enough to tell the lines of a crowd apart if each character is one of this many.
+_ALPHABET = 16.0
 
 
 @dataclass(frozen=True)
 class SegmentScheme:
-    """Where lines are cut. Lengths are rounded down to a class, and lines of one class are cut alike.
+    """Where lines of `shortest` to `longest` characters are cut, to find those that are at most `edits` apart.
 
-    The first half of the segments is measured from the start of a line and the rest from its end. Some intact
-    segment has at most as many edits before it as segments, and likewise after it, which bounds its shift.
+    Lengths are rounded down to a class, and lines of one class are cut alike. The first half of the segments is
+    measured from the start of a line and the rest from its end. Some intact segment has at most as many edits
+    before it as segments, and likewise after it, which bounds its shift.
     """
 
-    max_edits: int
-    min_length: int
+    edits: int
+    shortest: int
+    longest: int
+
+    def covers(self, length: Column) -> Column:
+        """Whether a line of this length takes part."""
+        return length.between(self.shortest, self.longest)
 
     def _length_class(self, length: Column) -> Column:
-        return F.greatest(length - F.pmod(length, F.lit(max(16, 2 * self.max_edits))), F.lit(self.min_length))
+        return F.greatest(length - F.pmod(length, F.lit(max(16, 2 * self.edits))), F.lit(self.shortest))
 
     def _keys(self, line: Column, length: Column, length_class: Column, shifted: bool) -> list[Column]:
-        size, keys = F.floor(length_class / (self.max_edits + 1)).cast("int"), []
-        for before in range(self.max_edits + 1):
-            after = self.max_edits - before
+        size, keys = F.floor(length_class / (self.edits + 1)).cast("int"), []
+        for before in range(self.edits + 1):
+            after = self.edits - before
             start, reach = (size * before, before) if before <= after else (length - size * (after + 1), after)
             for shift in range(-reach, reach + 1):
                 if bool(shift) == shifted:
                     keys.append(F.xxhash64(length_class, F.lit(before), F.substring(line, start + shift + 1, size)))
         return keys
 
-    def probes(self, line: Column, length: Column) -> Column:
-        """The index keys under which a line within reach may be filed. The line's own come first."""
-        own, lowest, highest = (self._length_class(length + change) for change in (0, -self.max_edits, self.max_edits))
-        in_own, in_other = (
-            F.array(*self._keys(line, length, each, shifted=False), *self._keys(line, length, each, shifted=True))
-            for each in (own, lowest + highest - own)
-        )
+    def own_keys(self, line: Column, length: Column) -> Column:
+        """The index keys under which the line is filed, one per segment."""
+        keys = self._keys(line, length, self._length_class(length), shifted=False)
+        return F.when(self.covers(length), F.array(*keys)).otherwise(F.array())
+
+    def other_keys(self, line: Column, length: Column) -> Column:
+        """The further keys under which a line within reach may be filed."""
+        own, lowest, highest = (self._length_class(length + change) for change in (0, -self.edits, self.edits))
+        other = lowest + highest - own
+        in_own = F.array(*self._keys(line, length, own, shifted=True))
+        in_other = F.array(*(key for shifted in (False, True) for key in self._keys(line, length, other, shifted)))
         keys = F.concat(in_own, F.when(lowest < highest, in_other).otherwise(F.array()))
-        return F.when(length >= self.min_length, keys)
+        return F.when(self.covers(length), keys).otherwise(F.array())
+
+
+@dataclass(frozen=True)
+class Tolerance:
+    """How far apart two lines may be: `max_edits` if the longer one has `full_length`, else fewer in proportion."""
+
+    max_edits: int
+    full_length: int
+
+    def __post_init__(self):
+        if self.full_length <= self.max_edits:
+            raise ValueError("full_length must exceed max_edits, or any two short lines would repeat each other.")
+
+    def edits(self, longer: Column) -> Column:
+        """The edits allowed where the longer line has this length."""
+        return F.floor(F.least(longer, F.lit(self.full_length)) * self.max_edits / self.full_length).cast("int")
+
+    def probes(self, line: Column, length: Column) -> list[Column]:
+        """The line's `probes` by the scheme of each threshold that it can meet. It is filed under the first `n_own`."""
+        starts = [math.ceil(edits * self.full_length / self.max_edits) for edits in range(1, self.max_edits + 1)]
+        spans = enumerate(pairwise([*starts, _LONGEST_LINE + 1]), 1)
+        schemes = [SegmentScheme(edits, start - edits, end - 1) for edits, (start, end) in spans]
+        own = [scheme.own_keys(line, length) for scheme in schemes]
+        others = [scheme.other_keys(line, length) for scheme in schemes]
+        n_own = sum((scheme.covers(length).cast("int") * (scheme.edits + 1) for scheme in schemes), F.lit(0))
+        return [F.concat(F.array().cast("array<long>"), *own, *others).alias("probes"), n_own.alias("n_own")]
+
+    def repeats(self, entry: Column, earlier: Column) -> Column:
+        """Whether one `(place, length, parity, line)` repeats the other. The cheap tests come first."""
+        allowed = self.edits(F.greatest(earlier.length, entry.length))
+        plausible = (
+            may_be_within(earlier.parity, entry.parity, self.max_edits)
+            & (F.abs(earlier.length - entry.length) <= allowed)
+            & (earlier.place < entry.place)
+        )
+        return F.when(plausible, bounded_edit_distance(earlier.line, entry.line, self.max_edits) <= allowed)
 
 
 def _split(text: Column | str) -> Column:
@@ -78,19 +134,19 @@ def _lines(texts: DataFrame) -> DataFrame:
     return filled.withColumn("content", fingerprint("line")).select(*filled.columns, "content.*")
 
 
-def _distinct_lines(texts: DataFrame, scheme: SegmentScheme) -> DataFrame:
+def _distinct_lines(texts: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Per distinct line its fingerprint, first place, number of `occurrences`, `probes` and a `line_id`."""
     measured = _lines(texts).withColumn("length", F.length("line"))
-    first = F.min(F.struct(*_PLACE, scheme.probes(F.col("line"), F.col("length")).alias("probes")))
+    first = F.min(F.struct(*_PLACE, *tolerance.probes(F.col("line"), F.col("length"))))
     grouped = measured.groupBy("high", "low").agg(first.alias("first"), F.count("*").alias("occurrences"))
     numbered = grouped.select("high", "low", "occurrences", "first.*", F.monotonically_increasing_id().alias("line_id"))
     return stored(numbered, "distinct-lines")
 
 
-def _meeting_lines(texts: DataFrame, distinct: DataFrame, scheme: SegmentScheme) -> DataFrame:
+def _meeting_lines(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """One row per line and `key` under which it meets another, with its text and whether it is `filed` there."""
-    probes = distinct.select("line_id", F.posexplode("probes").alias("number", "key"))
-    probes = probes.select("key", "line_id", (F.col("number") <= scheme.max_edits).alias("filed"))
+    probes = distinct.select("line_id", "n_own", F.posexplode("probes").alias("number", "key"))
+    probes = probes.select("key", "line_id", (F.col("number") < F.col("n_own")).alias("filed"))
     index = probes.where("filed").groupBy("key").agg(F.min("line_id").alias("resident"))
     met = lookup(probes, index, "key", "inner").where("line_id != resident")
     both = met.selectExpr("key", "inline(array(struct(line_id, filed), struct(resident AS line_id, true AS filed)))")
@@ -107,31 +163,72 @@ def _meeting_lines(texts: DataFrame, distinct: DataFrame, scheme: SegmentScheme)
     return stored(sketched, "meeting-lines").select("line_id", entry, F.inline("keys"))
 
 
-def _near_repeats(meeting: DataFrame, max_edits: int, lines_per_slice: int) -> DataFrame:
-    """The `line_id`s that have an earlier line within reach.
+def _short_segments(reach: int) -> Column:
+    """Keys for the short segments of a line under a `key` that has `count` lines, at every shift up to `reach`."""
+    size = F.ceil(F.log(_ALPHABET, "count")).cast("int")
+    starts = F.sequence(F.lit(0), F.col("entry.length") - 1 + reach, size)
 
-    Most are settled by the earliest line under a key. The others search the rest of that key's lines, in slices
-    and only up to the first match, so no pairs are ever written out.
+    def cut(wide: Column, size: Column) -> Column:
+        def shifted(start: Column) -> Column:
+            segments = (characters(wide, start + shift, size) for shift in range(-reach, reach + 1))
+            return F.array(*(F.xxhash64("key", start, segment) for segment in segments))
+
+        return F.flatten(F.transform(starts, shifted))
+
+    return let(F.encode("entry.line", "UTF-32"), lambda wide: let(size, lambda known: cut(wide, known)))
+
+
+def _thinned_out(filed: DataFrame, searching: DataFrame, tolerance: Tolerance) -> tuple[DataFrame, ...]:
+    """The filed and the searching lines of crowded keys under new keys, and the `count` of filed ones under each.
+
+    A filed line moves to its rarest short segments, one more than it may have edits, if that at least halves the
+    lines that it meets. The others stay together. A searching line probes both kinds of key, by their hashes alone.
     """
-    entry, earlier = F.col("entry"), F.col("earlier")
-    plausible = (
-        (F.abs(earlier.length - entry.length) <= max_edits)
-        & may_be_within(earlier.parity, entry.parity, max_edits)
-        & (earlier.place < entry.place)
+    together, needed = F.xxhash64("key"), tolerance.edits(F.col("entry.length") + tolerance.max_edits) + 1
+    segments = filed.select("key", "line_id", F.explode(_short_segments(0)).alias("segment"))
+    shared = checkpointed(segments.groupBy("segment").agg(F.count("*").alias("lines")).where("lines > 1"))
+    rated = lookup(segments, shared, "segment").fillna({"lines": 1}).groupBy("key", "line_id").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("lines", "segment"))), 1, tolerance.max_edits + 1).alias("rarest")
     )
-    repeats = F.when(plausible, bounded_edit_distance(earlier.line, entry.line, max_edits) <= max_edits)
+    rarest = F.slice("rarest", 1, needed)
+    met = F.aggregate(rarest.lines, F.lit(0).cast("long"), lambda total, more: total + more)
+    keys = F.when((F.size(rarest) == needed) & (2 * met <= F.col("count")), rarest.segment).otherwise(F.array(together))
+    moved = filed.join(rated, ["key", "line_id"]).withColumn("key", F.explode(keys))
+    refiled = stored(moved.select(_KEYED_LINE), "refiled-lines")
+
+    sizes = checkpointed(refiled.groupBy("key").count())
+    probes = searching.select("line_id", F.explode(F.array_append(_short_segments(tolerance.max_edits), together)))
+    hits = lookup(probes.toDF("line_id", "key"), sizes.select("key"), "key", "inner")
+    asked = hits.groupBy("line_id").agg(F.collect_set("key").alias("keys"))
+    probing = searching.dropDuplicates(["line_id"]).join(asked, "line_id").withColumn("key", F.explode("keys"))
+    return refiled, probing.select(_KEYED_LINE), sizes
 
-    filed = meeting.where("filed").select("key", entry.alias("earlier"))
-    leaders = filed.groupBy("key").agg(F.min("earlier").alias("earlier"))
+
+def _near_repeats(meeting: DataFrame, tolerance: Tolerance, lines_per_slice: int) -> DataFrame:
+    """The `line_id`s that have an earlier line within reach.
+
+    Most are settled by the earliest line under a key. The others search the rest of that key's lines, in slices
+    and only up to the first match, so no pairs are ever written out. A key with several slices is thinned out first.
+    """
+    earlier = F.col("earlier")
+    repeats = tolerance.repeats(F.col("entry"), earlier)
+    filed = meeting.where("filed").select(_KEYED_LINE)
+    leaders = filed.groupBy("key").agg(F.min("entry").alias("earlier"))
     settled = checkpointed(lookup(meeting, leaders, "key", "inner").where(repeats).select("line_id").distinct())
+    unsettled = meeting.join(settled, "line_id", "anti").select(_KEYED_LINE)
+
+    sizes, is_crowded = checkpointed(filed.groupBy("key").count().where("count > 1")), F.col("count") > lines_per_slice
+    if not sizes.where(is_crowded).isEmpty():
+        crowd = stored(lookup(meeting, sizes.where(is_crowded), "key", "inner"), "crowded-lines")
+        refiled, probing, counts = _thinned_out(crowd.where("filed"), crowd.join(settled, "line_id", "anti"), tolerance)
+        filed, unsettled, sizes = filed.union(refiled), unsettled.union(probing), sizes.where(~is_crowded).union(counts)
 
-    crowded = filed.groupBy("key").count().where("count > 1")
-    slices = checkpointed(crowded.select("key", F.ceil(F.col("count") / lines_per_slice).alias("slices")))
-    shelved = lookup(filed, slices, "key", "inner").select(
+    slices = sizes.select("key", F.ceil(F.col("count") / lines_per_slice).alias("slices"))
+    shelved = lookup(filed.selectExpr("key", "entry AS earlier"), slices, "key", "inner").select(
         F.xxhash64("key", F.pmod(F.xxhash64(earlier.place), F.col("slices"))).alias("shelf"), "earlier"
     )
     searching = (
-        lookup(meeting.join(settled, "line_id", "anti"), slices, "key", "inner")
+        lookup(unsettled, slices, "key", "inner")
         .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .select(F.xxhash64("key", "slice").alias("searched"), "line_id", "entry")
     )
@@ -140,16 +237,14 @@ def _near_repeats(meeting: DataFrame, max_edits: int, lines_per_slice: int) -> D
 
 
 def repeated_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 24, lines_per_slice: int = LINES_PER_SLICE
+    docs: DataFrame, max_edits: int = 2, full_length: int = 24, lines_per_slice: int = LINES_PER_SLICE
 ) -> DataFrame:
     """The lines that `dedupe_lines` removes: `doc_id`, `version` (a hash of the text), `line_no` and `is_exact`."""
-    if min_length <= max_edits:
-        raise ValueError("min_length must exceed max_edits, so that no segment is empty.")
-    scheme = SegmentScheme(max_edits, min_length)
+    tolerance = Tolerance(max_edits, full_length)
     texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.hash("text").alias("version"), "text")
     with releasing_shuffles(docs.sparkSession):
-        distinct = _distinct_lines(texts, scheme)
-        near = _near_repeats(_meeting_lines(texts, distinct, scheme), max_edits, lines_per_slice)
+        distinct = _distinct_lines(texts, tolerance)
+        near = _near_repeats(_meeting_lines(texts, distinct), tolerance, lines_per_slice)
 
     content = F.struct("high", "low").alias("content")
     firsts = distinct.where("occurrences > 1").select(content, F.struct(*_PLACE).alias("first"))
@@ -159,19 +254,20 @@ def repeated_lines(
 
 
 def dedupe_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 24, lines_per_slice: int = LINES_PER_SLICE
+    docs: DataFrame, max_edits: int = 2, full_length: int = 24, lines_per_slice: int = LINES_PER_SLICE
 ) -> DataFrame:
     """Remove every line that equals an earlier line of the corpus, or lies within `max_edits` edits of one.
 
     Returns per row: `doc` (a struct of all its columns, with the remaining `text`), `n_lines`, `n_exact` and
     `n_near`. Lines end at line feeds and are compared without the spaces, tabs and carriage returns around them.
-    Earlier means a smaller `doc_id`, or further up in the same text; that line need not stay itself. Lines shorter
-    than `min_length` characters only match exactly. Blank lines always stay and are not counted.
+    Earlier means a smaller `doc_id`, or further up in the same text; that line need not stay itself. If the longer
+    of two lines has less than `full_length` characters, the edits allowed shrink in proportion, rounded down: by
+    default one from 12 characters and two from 24. Blank lines always stay and are not counted.
 
     A text that loses nothing, such as a null or empty one, is returned unchanged. Lines and texts may have any
     length. Identical rows all get the same result; different texts under one id are ordered by their hash.
     """
-    removed = repeated_lines(docs, max_edits, min_length, lines_per_slice).groupBy(*_DOCUMENT).agg(
+    removed = repeated_lines(docs, max_edits, full_length, lines_per_slice).groupBy(*_DOCUMENT).agg(
         F.collect_set(F.when(F.col("is_exact"), F.col("line_no"))).alias("exact"),
         F.collect_set(F.when(~F.col("is_exact"), F.col("line_no"))).alias("near"),
     )

@@ -24,17 +24,20 @@ def is_within(one: str, other: str, edits: int) -> bool:
     return any(is_within(a, b, edits - 1) for a, b in ((one[1:], other), (one, other[1:]), (one[1:], other[1:])))
 
 
-def brute_force(texts: dict[int, str], max_edits: int = 2, min_length: int = 24) -> dict:
+def brute_force(texts: dict[int, str], max_edits: int = 2, full_length: int = 24) -> dict:
+    def allowed(other_length: int) -> int:
+        return min(max_edits, max(len(line), other_length) * max_edits // full_length)
+
     seen, results = {}, {}
     for doc_id, text in sorted(texts.items()):
         kept, n_lines, n_exact, n_near = [], 0, 0, 0
         for raw in (text or "").split("\n"):
             line = raw.strip(" \t\r")
-            lengths = range(max(min_length, len(line) - max_edits), len(line) + max_edits + 1)
+            lengths = filter(allowed, range(max(1, len(line) - max_edits), len(line) + max_edits + 1))
             earlier = (each for length in lengths for each in seen.get(length, ()))
             if line and line in seen.get(len(line), ()):
                 n_exact += 1
-            elif len(line) >= min_length and any(is_within(line, each, max_edits) for each in earlier):
+            elif line and any(is_within(line, each, allowed(len(each))) for each in earlier):
                 n_near += 1
             else:
                 kept.append(raw)
@@ -64,16 +67,16 @@ def test_the_bit_parallel_distance_equals_the_plain_one(table, bound):
     assert all(passes for _, plain, passes in measured if plain <= bound)
 
 
-@pytest.mark.parametrize("max_edits, min_length", [(1, 8), (2, 24), (3, 13)])
-def test_edited_lines_of_all_lengths_match_brute_force(table, max_edits, min_length):
+@pytest.mark.parametrize("max_edits, full_length", [(1, 8), (2, 24), (3, 13)])
+def test_edited_lines_of_all_lengths_match_brute_force(table, max_edits, full_length):
     chance = random.Random(max_edits)
     originals = ["".join(chance.choices("abcé", k=length)) for length in range(5, 70)]
     crowd = [f"Copyright {chance.randrange(10**5)} by the same old site" for _ in range(300)]
     lines = [edited(line, chance.randint(0, max_edits + 2), chance) for line in originals * 10] + crowd
     chance.shuffle(lines)
     texts = {number: "\n".join(lines[number::100]) for number in range(100)}
-    found = dedupe_lines(table(DOCUMENT, *texts.items()), max_edits, min_length, lines_per_slice=40)
-    assert results_of(found) == brute_force(texts, max_edits, min_length)
+    found = dedupe_lines(table(DOCUMENT, *texts.items()), max_edits, full_length, lines_per_slice=40)
+    assert results_of(found) == brute_force(texts, max_edits, full_length)
 
 
 def test_the_whole_corpus_matches_brute_force(spark, corpus, corpus_texts):
@@ -83,6 +86,34 @@ def test_the_whole_corpus_matches_brute_force(spark, corpus, corpus_texts):
     assert steps == []
 
 
+def test_edited_lines_of_crowded_templates_match_brute_force(table):
+    chance = random.Random(5)
+    templates = ("Posted in the general forum by {0}{1}", "{0} wrote this on the board {1} today", "Item number {1}")
+    fields = [["".join(chance.choices("abcdé😀", k=size)) for size in (9, chance.randint(1, 8))] for _ in range(90)]
+    originals = [template.format(*each) for template in templates for each in fields]
+    lines = [edited(line, chance.randint(0, 3), chance) for line in originals * 3]
+    chance.shuffle(lines)
+    texts = {number: "\n".join(lines[number::50]) for number in range(50)}
+    texts |= {51: "A line of two dozen les", 52: "A line of two dozen less"}
+    texts |= {53: "Eleven here\nEleven here!\nEleven hare"}
+    found = results_of(dedupe_lines(table(DOCUMENT, *texts.items()), lines_per_slice=10))
+    assert found == brute_force(texts)
+    assert [found[number][0] for number in (52, 53)] == ["", "Eleven here\nEleven hare"]
+
+
+def test_the_lines_of_one_template_are_not_all_compared_with_each_other(spark):
+    posts = spark.range(200_000).selectExpr(
+        "id AS doc_id", "concat('Posted in the general forum by member ', left(sha1(string(id)), 20)) AS text"
+    )
+    edited_posts = posts.where("doc_id < 58").selectExpr(
+        "doc_id + 200000", "overlay(text PLACING '##' FROM int(doc_id) + 1 FOR 1)"
+    )
+    with python_steps(spark) as steps:
+        found = dedupe_lines(posts.union(edited_posts)).where("n_near > 0").select("doc.doc_id").collect()
+    assert sorted(row.doc_id for row in found) == list(range(200_000, 200_058))
+    assert steps == []
+
+
 def test_odd_documents(table):
     long = prose(1, 60_000)
     texts = {
