@@ -2,9 +2,9 @@
 
 Texts are cut into pre-tokens where no piece can reach across. The distinct pre-tokens of a batch lie side by side in
 one array of symbols, and in every round each of them merges its own lowest-ranked pair. What survives is counted.
+A very long pre-token goes through the same rounds as many overlapping windows.
 """
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,6 +13,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -24,8 +25,11 @@ WORD_MARK = "▁"
 
 _NO_MERGE = 2**30
 _CODE_POINTS = 0x110000
-# Rounds cost the square of a sequence's length, so longer ones do the same merges from a priority queue.
-_LONGEST_IN_STEP = 256
+_NO_SYMBOL = -1
+# Rounds cost the square of a sequence's length, so longer ones are merged as windows that lie a stride apart.
+_LONGEST_WHOLE = 2048
+_STRIDE = 64
+_STRIDES_PER_BATCH = 64
 
 
 @dataclass(frozen=True)
@@ -37,6 +41,7 @@ class MergeTable:
     merged: np.ndarray
     adjacent: np.ndarray
     known_characters: np.ndarray
+    longest_piece: int
 
     @staticmethod
     def of(model: SentencePieceProcessor) -> "MergeTable":
@@ -58,7 +63,8 @@ class MergeTable:
         pairs, costs, merged = map(np.array, zip(*merges))
         adjacent = np.unique([ord(one) << 32 | ord(other) for piece in pieces for one, other in pairwise(piece)])
         characters = np.array([ord(piece) for piece in pieces if len(piece) == 1])
-        return MergeTable(pairs, np.unique(costs, return_inverse=True)[1], merged, adjacent, characters)
+        ranks = np.unique(costs, return_inverse=True)[1]
+        return MergeTable(pairs, ranks, merged, adjacent, characters, max(map(len, pieces)))
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pairs = left << 32 | right
@@ -66,44 +72,47 @@ class MergeTable:
         return np.where(self.pairs[rows] == pairs, self.ranks[rows], _NO_MERGE), self.merged[rows]
 
     def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """How many symbols of each sequence survive. A sequence leaves the arrays once it has nothing to merge."""
-        survivors, active = lengths.copy(), np.arange(len(lengths))
+        """Where the surviving symbols begin. A sequence leaves the arrays once it has nothing to merge."""
+        survives, places = np.ones(len(symbols), bool), np.arange(len(symbols))
         ranks, merged = self._look_up(symbols, np.roll(symbols, -1))
-        while len(active):
-            bounds = bounds_of(survivors[active])
+        while len(lengths):
+            bounds = bounds_of(lengths)
             ranks[bounds[1:] - 1] = _NO_MERGE
             # The position in the low bits makes the leftmost of equal ranks win.
             best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), bounds[:-1])
             merging = best >> 32 < _NO_MERGE
-            at, stays = best[merging] & 0xFFFFFFFF, np.repeat(merging, survivors[active])
-            symbols[at], stays[at + 1] = merged[at], False
+            at, stays = best[merging] & 0xFFFFFFFF, np.repeat(merging, lengths)
+            symbols[at], stays[at + 1], survives[places[at + 1]] = merged[at], False, False
             ranks[at - 1], merged[at - 1] = self._look_up(symbols[at - 1], symbols[at])
             ranks[at], merged[at] = self._look_up(symbols[at], symbols[(at + 2) % len(symbols)])
-            symbols, ranks, merged, active = symbols[stays], ranks[stays], merged[stays], active[merging]
-            survivors[active] -= 1
+            symbols, ranks, merged, places = symbols[stays], ranks[stays], merged[stays], places[stays]
+            lengths = lengths[merging] - 1
+        return survives
+
+    def count_in_windows(self, symbols: np.ndarray, stride: int = _STRIDE, margin: int = 16) -> int:
+        """How many symbols of one sequence survive, at a cost in proportion to its length.
+
+        Some token begins less than a piece's length after each stride, so a window is merged from every such place.
+        Each window that begins with a true token then names the next one. Tokens are right if every two neighbours
+        are, so the result is exact where windows agree on the token at their seam. If not, the margin is doubled.
+        """
+        width = stride + 2 * self.longest_piece + margin
+        windows = sliding_window_view(np.pad(symbols, (0, 2 * width), constant_values=_NO_SYMBOL), width)
+        survivors, start, token_end = 0, 0, None
+        while start < len(symbols):
+            strides = np.arange(start, min(start + stride * _STRIDES_PER_BATCH, len(symbols)), stride)
+            starts = strides[:, None] + np.arange(self.longest_piece)
+            distinct = binaries(windows[starts].ravel(), np.arange(starts.size + 1) * width * 8).dictionary_encode()
+            side_by_side = flat_bytes(distinct.dictionary)[0].view(np.int64).copy()
+            survives = self._merge_in_step(side_by_side, np.full(len(distinct.dictionary), width)).reshape(-1, width)
+            for first, choices in zip(strides, distinct.indices.to_numpy().reshape(starts.shape)):
+                tokens = start + np.flatnonzero(survives[choices[start - first]])
+                if token_end not in (None, tokens[1]):
+                    return self.count_in_windows(symbols, stride, 2 * margin)
+                taken = np.searchsorted(tokens, min(first + stride, len(symbols)))
+                survivors, start, token_end = survivors + taken, tokens[taken], tokens[taken + 1]
         return survivors
 
-    def _merge_from_queue(self, sequences: list[list[int]]) -> Iterator[int]:
-        merges = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.merged.tolist()))) if sequences else {}
-        for symbols in sequences:
-            end = survivors = len(symbols)
-            before, after = list(range(-1, end)), list(range(1, end + 1))
-            pairs = enumerate(left << 32 | right for left, right in pairwise(symbols))
-            queue = sorted((merges[pair][0], at, pair) for at, pair in pairs if pair in merges)
-            # The last entry, which is also entry -1, closes both ends and merges with nothing.
-            symbols.append(-1)
-            while queue:
-                _, at, pair = heapq.heappop(queue)
-                if symbols[at] << 32 | symbols[after[at]] == pair:
-                    symbols[at], symbols[after[at]] = merges[pair][1], -1
-                    after[at] = after[after[at]]
-                    before[after[at]] = at
-                    survivors -= 1
-                    for left, right in ((before[at], at), (at, after[at])):
-                        if (pair := symbols[left] << 32 | symbols[right]) in merges:
-                            heapq.heappush(queue, (merges[pair][0], left, pair))
-            yield survivors
-
     def count(self, pretokens: pa.Array) -> np.ndarray:
         """The number of tokens in each non-empty string. A character without a piece takes one per byte."""
         spelled = flat_bytes(pretokens)[0].tobytes().decode().encode("utf-32-le")
@@ -114,13 +123,14 @@ class MergeTable:
         opens[bounds[:-1]] = True
         starts = np.flatnonzero(opens)
         lengths = np.diff(starts, append=len(symbols))
-        short = lengths <= _LONGEST_IN_STEP
+        short = lengths <= _LONGEST_WHOLE
+        in_short = np.repeat(short, lengths)
 
         further_bytes = np.searchsorted([0x80, 0x800, 0x10000], symbols, "right")
         tokens = np.where(np.isin(symbols, self.known_characters), 0, further_bytes)
-        tokens[starts[short]] += self._merge_in_step(symbols[np.repeat(short, lengths)], lengths[short])
-        long = [symbols[start:start + length].tolist() for start, length in zip(starts[~short], lengths[~short])]
-        tokens[starts[~short]] += np.fromiter(self._merge_from_queue(long), np.int64)
+        tokens[in_short] += self._merge_in_step(symbols[in_short], lengths[short])
+        for start, length in zip(starts[~short], lengths[~short]):
+            tokens[start] += self.count_in_windows(symbols[start:start + length])
         return np.diff(bounds_of(tokens)[bounds])
 
 

@@ -2,12 +2,14 @@ import random
 import struct
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from ludolake.llm import queries
-from ludolake.llm.token_counts import count_tokens
+from ludolake.llm.token_counts import MergeTable, count_tokens
 from ludolake.llm.token_pieces import token_pieces
 from tests.llm.samples import DOCUMENT, by_id, plan_of, prose, with_clashing_columns
 
@@ -46,6 +48,28 @@ def test_counts_of_the_whole_corpus_equal_the_library(spark, tokenizer_dir, corp
     assert "Exchange" not in plan_of(result)
 
 
+def test_very_long_words_count_as_in_the_library(tokenizer_dir):
+    model, chance = SentencePieceProcessor(model_file=str(tokenizer_dir / queries.COUNTING_TOKENIZER)), random.Random(4)
+    words = [
+        " " * 500_000, "x" + "a" * 500_001, "abc" * 5000, "-=" * 3000, "".join(chance.choices("ACGT", k=9000)),
+        "".join(chance.choice(["=", "-", "*", "."]) * chance.randint(1, 70) for _ in range(200)),
+    ]
+    counts = MergeTable.of(model).count(pa.array([model.normalize(word) for word in words]))
+    assert counts.tolist() == [len(model.encode(word)) for word in words]
+
+
+@pytest.mark.parametrize("length", [300, 301, 302, 303])
+def test_windows_widen_where_the_last_symbol_decides_the_first_token(length):
+    # A made-up vocabulary: symbols pair up from the right, and two pairs merge again only at a multiple of four.
+    merges = sorted([
+        *((left << 32 | left + 1, 1000 - left, 1000 + left) for left in range(length)),
+        *((1000 + left << 32 | 1002 + left, 2000, 2000 + left) for left in range(0, length, 4)),
+    ])
+    vocabulary = MergeTable(*np.array(merges).T, adjacent=np.empty(0), known_characters=np.empty(0), longest_piece=4)
+    expected = (length + 1) // 2 if length % 2 else (length + 2) // 4
+    assert vocabulary.count_in_windows(np.arange(length), stride=9, margin=1) == expected
+
+
 def library_pieces(tokenizer_file, rows, max_tokens: int) -> list[tuple]:
     tokenizer, pieces = Tokenizer.from_file(str(tokenizer_file)), []
     for doc_id, text in rows:
