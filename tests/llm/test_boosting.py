@@ -1,6 +1,6 @@
 import numpy as np
 
-from ludolake.llm.boosting import Booster, isotonic_curve, predict
+from ludolake.llm.boosting import Booster, Split, isotonic_curve, predict
 
 
 def test_trees_learn_an_interaction_on_held_out_rows():
@@ -26,3 +26,31 @@ def test_calibration_pools_ties_and_violators():
     scores, rates = isotonic_curve(np.array([0.1, 0.2, 0.4, 0.6, 0.8, 0.8]), np.array([0, 1, 0, 0, 0, 1]))
     np.testing.assert_allclose(scores, [0, 0.1, 0.4, 0.8, 1])
     np.testing.assert_allclose(rates, [0, 0, 1 / 3, 0.5, 1])
+
+
+def test_calibration_equals_the_largest_of_the_least_means_around_each_score():
+    chance = np.random.default_rng(2)
+    scores = np.sort(chance.random(40))
+    labels = (chance.random(40) < scores).astype(float)
+    fitted = np.array([
+        max(min(labels[start:end + 1].mean() for end in range(at, 40)) for start in range(at + 1)) for at in range(40)
+    ])
+    expected = [(scores[fitted == rate].mean(), rate) for rate in np.unique(fitted)]
+    np.testing.assert_allclose(np.transpose(isotonic_curve(scores, labels))[1:-1], expected)
+
+
+def test_each_stump_is_the_best_cut_of_its_feature_by_exhaustive_search():
+    chance = np.random.default_rng(3)
+    rows = chance.integers(0, 12, (400, 3)).astype(float)
+    labels = (rows.sum(axis=1) + chance.normal(0, 3, 400) > 17).astype(float)
+    trees = Booster(np.zeros(3, bool), rounds=12, depth=1).fit(rows, labels)
+    stumps = [(number, tree) for number, tree in enumerate(trees) if isinstance(tree, Split)]
+    assert len(stumps) > 5
+    for number, stump in stumps:
+        expected, column, cuts = predict(trees[:number], rows), rows[:, stump.feature], []
+        for threshold in np.arange(0.5, 11):
+            sides = [column <= threshold, column > threshold]
+            sums = [((labels - expected)[side].sum(), (expected * (1 - expected))[side].sum() + 1) for side in sides]
+            leaves = [0.3 * slope / curvature for slope, curvature in sums]
+            cuts.append((sum(slope**2 / curvature for slope, curvature in sums), threshold, *leaves))
+        np.testing.assert_allclose(stump[1:], max(cuts)[1:])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ludolake.llm import queries
 from ludolake.llm.toxicity import fit_toxicity
 from ludolake.llm.toxicity_features import FEATURES, FOLDS, Lexicon
+from tests.llm import brute_toxicity
 from tests.llm.samples import DOCUMENT, by_id, prose, reworded, with_clashing_columns
 
 LABEL = "doc_id long, toxic int"
@@ -57,6 +58,19 @@ def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_text(model
     assert {term for term, tier in tiers.items() if tier == 2 and " " not in term} == set(INSULTS)
 
 
+def test_features_and_scores_equal_those_computed_word_by_word(model, table):
+    chance = random.Random(6)
+    signs = [*INSULTS, "grobniks", "SNARFLE!", "bl0rp1sh", "s.n.a.r.f.l.e", "idiot,", "foool", "You", "«toi»", "?!"]
+    words = prose(7, 120, vocabulary=400).split()
+    texts = ["", *(" ".join(chance.choices(words + signs[n % 14:], k=chance.randint(1, 150))) for n in range(120))]
+    tiers = brute_toxicity.tiers_of(model)
+    measured = model.lexicon.features(pa.array(texts), np.full(len(texts), FOLDS))
+    np.testing.assert_allclose(measured, [brute_toxicity.features(text, tiers) for text in texts])
+    scores = [row.score for row in sorted(model.score(table(DOCUMENT, *enumerate(texts))).collect())]
+    assert scores == pytest.approx([brute_toxicity.score(text, model) for text in texts])
+    assert min(scores) < 0.1 < 0.9 < max(scores)
+
+
 def test_odd_documents(model, table):
     clean = prose(1000, 60)
     rows = [
