@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -37,8 +37,13 @@ _FRAGMENTS = """
     is_whole boolean"""
 _PAGES = "file string, page long, records_before long, content binary"
 
-# Parquet is read a row group at a time, and these rows are large.
-_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "32", "parquet.enable.dictionary": "false"}
+# These rows are large. A reader holds several copies of a row group at a time, and a writer would keep the least and
+# the greatest value of every group until the file ends.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.row.count.limit": "4",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 _FRAGMENTS_PER_BATCH = 1000
 
 
@@ -162,8 +167,10 @@ def pages_of(blocks: DataFrame, cutter: Cutter) -> DataFrame:
     fragments = planned.fillna({"page": 0, "records_before": 0, "is_whole": True}).select(
         *page, "place", "is_whole", F.coalesce(part, plain).cast("string").alias("content")
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", "content")))["content"]
-    spanning = fragments.where("NOT is_whole").groupBy(page).agg(F.array_join(in_order, ""))
+    # A window holds one page at a time. An aggregation would hold over a hundred, in memory that cannot spill.
+    in_order = Window.partitionBy(page).orderBy("place").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    gathered = fragments.where("NOT is_whole").withColumn("parts", F.collect_list("content").over(in_order))
+    spanning = gathered.where("place = 0").select(*page, F.array_join("parts", ""))
     return fragments.where("is_whole").select(*page, "content").union(spanning)
 
 
