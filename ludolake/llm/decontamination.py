@@ -1,11 +1,12 @@
 """Finding benchmark text in a corpus, by a prefix-filtered set join (Chaudhuri et al., 2006; Xiao et al., 2008).
 
 A benchmark window is a set of shingles, each with its offset. They are ordered by how rare they are in the corpus,
-and only the shortest prefix that no occurrence can miss entirely is indexed. A document shingle that joins a prefix
+and only the shortest prefix that no occurrence can miss entirely is joined. A document shingle that meets a prefix
 fixes where the window would start; if the window fits the document there, the span is verified word by word.
 
-A benchmark that is measured as small travels to the documents as one index, so no text is shuffled. A larger one
-is joined as a table, by `window_join`.
+Windows, shingles and frequencies all stay in tables, so the benchmark may have any size. The corpus is read twice:
+once to count the benchmark's shingles, and once to fetch the words around those that stand in a prefix. A Bloom
+filter keeps nearly all other shingles out of the shuffles, and never loses one.
 """
 
 from collections.abc import Iterator
@@ -15,157 +16,164 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.arrays import Words, covered, portions, split_alphanumeric, spread, text_chunks
-from ludolake.llm.corpus import readable, texts_of
-from ludolake.llm.window_join import join_windows, slack_of
+from ludolake.llm.arrays import (
+    Words,
+    bounds_of,
+    hash_runs,
+    hash_strings,
+    portions,
+    split_alphanumeric,
+    spread,
+    text_chunks,
+)
+from ludolake.llm.bloom import FILTER_BYTES, BloomFilter
+from ludolake.llm.corpus import fingerprint, readable, small_batches, texts_of
+from ludolake.operators.shape import union_all
+from ludolake.operators.skew import broadcast_if_small, lookup
 from ludolake.runtime import stored
 
-BROADCAST_BYTES = 2 * 2**20
+# A window takes the longest of these of which an occurrence must leave one intact.
+_SHINGLE_WORDS = np.array([1, 2, 3, 5])
+_WORDS_AT_ONCE = 2**20
 
-_UNKNOWN, _PADDING = -1, -2
-_CANDIDATES_AT_ONCE = 2**17
-_BYTES_PER_ITEM = 16
-_HITS = "doc_id long, n_words long, hit_words array<int>, item_ids array<string>"
+_WINDOWS = "item_id string, words string, length long, slack long, shingle_words long, shingles array<long>"
+_PROBES = "doc_id long, n_words long, shingle long, position long, context_start long, context string"
 
 
-def _pair_shingles(words: np.ndarray) -> np.ndarray:
-    """A code for each word with the next, along the last axis. A single word's shingle is its own number."""
-    return (words[..., :-1].astype(np.int64) + 1) << 32 | words[..., 1:]
+def _slack_of(lengths: np.ndarray, min_containment: float) -> np.ndarray:
+    """How many words an occurrence may lack of windows with these lengths."""
+    return lengths - np.maximum(np.ceil(np.round(lengths * min_containment, 9)).astype(np.int64), 1)
 
 
-@dataclass(frozen=True)
-class Windows:
-    """The distinct windows of a small benchmark, as padded rows of word numbers, and the items that have them."""
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    slack: np.ndarray
-    item_ids: pa.Array
-    item_bounds: np.ndarray
-    items: np.ndarray
-
-    @staticmethod
-    def of(benchmark: list[Row], window_words: int, min_containment: float) -> "Windows":
-        """Cut `(item_id, text)` rows into windows. `slack` is how many words of each an occurrence may lack."""
-        words = split_alphanumeric(pa.array([item.text for item in benchmark], pa.string()))
-        items, starts = spread(np.maximum(words.counts - window_words + 1, words.counts > 0))
-        steps = np.arange(window_words)
-        spans = np.pad(words.codes, (0, window_words))[(words.bounds[items] + starts)[:, None] + steps]
-        spans[steps >= words.counts[items, None]] = _PADDING
-        distinct, numbers = np.unique(spans, axis=0, return_inverse=True)
-        order, lengths = np.argsort(numbers), (distinct != _PADDING).sum(axis=1)
-        slack = slack_of(lengths, min_containment)
-        item_ids = pa.array([item.item_id for item in benchmark], pa.string())
-        item_bounds = np.searchsorted(numbers[order], np.arange(len(distinct) + 1))
-        return Windows(words.vocabulary, distinct, slack, item_ids, item_bounds, items[order])
-
-    def lengths(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The number of words in these windows."""
-        return (self.words[rows] != _PADDING).sum(axis=1)
-
-    def shingles(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each window's shingles by offset, negative where it has none, and the length of its necessary prefix.
-
-        A missing word spoils two word pairs. A window with too few pairs for that has single words as shingles.
-        """
-        in_pairs = 2 * self.slack + 1 < self.lengths()
-        pairs = _pair_shingles(np.pad(self.words, ((0, 0), (0, 1)), constant_values=_PADDING))
-        return np.where(in_pairs[:, None], pairs, self.words), (1 + in_pairs) * self.slack + 1
-
-
-def _numbered(words: Words, vocabulary: pa.Array) -> np.ndarray:
-    return pc.index_in(words.vocabulary, vocabulary).fill_null(_UNKNOWN).to_numpy()[words.codes]
-
-
-def _occurrences(numbers: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which one of the distinct, sorted shingles starts, and which one."""
-    kinds = [_pair_shingles(numbers)] + ([numbers.astype(np.int64)] if (shingles[:1] < 2**32).any() else [])
-    found = [pc.index_in(kind, pa.array(shingles)).fill_null(_UNKNOWN).to_numpy() for kind in kinds]
-    positions = [np.flatnonzero(each != _UNKNOWN) for each in found]
-    return np.concatenate(positions), np.concatenate([each[at] for each, at in zip(found, positions)])
-
-
-def _count_shingles(
-    batches: Iterator[pa.RecordBatch], vocabulary: pa.Array, shingles: np.ndarray
+def _spelled(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Runs of words, each joined by spaces."""
+    runs, steps = spread(lengths)
+    spellings = words.vocabulary.take(words.codes[starts[runs] + steps])
+    return pc.binary_join(pa.ListArray.from_arrays(bounds_of(lengths), spellings), " ")
+
+
+def _cut_windows(
+    batches: Iterator[pa.RecordBatch], window_words: int, min_containment: float
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(shingles), np.int64)
     for chunk in text_chunks(batches):
-        _, found = _occurrences(_numbered(split_alphanumeric(chunk["text"]), vocabulary), shingles)
-        counts += np.bincount(found, minlength=len(shingles))
-    yield pa.record_batch({"shingle": np.flatnonzero(counts), "occurrences": counts[counts > 0]})
+        words = split_alphanumeric(chunk["text"])
+        hashes, lengths = hash_strings(words.vocabulary)[words.codes], np.minimum(words.counts, window_words)
+        for length in np.unique(lengths[lengths > 0]):
+            slack = _slack_of(length, min_containment)
+            size = _SHINGLE_WORDS[_SHINGLE_WORDS * (slack + 1) <= length].max()
+            offsets = np.arange(length - size + 1)
+            items, positions = spread(np.where(lengths == length, words.counts - length + 1, 0))
+            for some in portions(np.full(len(items), length), _WORDS_AT_ONCE):
+                starts = words.bounds[items[some]] + positions[some]
+                shingles = hash_runs(hashes, (starts[:, None] + offsets).ravel(), size).view(np.int64)
+                yield pa.record_batch({
+                    "item_id": chunk["item_id"].take(items[some]),
+                    "words": _spelled(words, starts, np.full_like(starts, length)),
+                    "length": np.full_like(starts, length),
+                    "slack": np.full_like(starts, slack),
+                    "shingle_words": np.full_like(starts, size),
+                    "shingles": pa.ListArray.from_arrays(np.arange(0, len(shingles) + 1, len(offsets)), shingles),
+                })
 
 
 @dataclass(frozen=True)
-class PrefixIndex:
-    """For each of the sorted `shingles`, the windows in whose prefix it stands, and at which offset."""
-
-    windows: Windows
-    shingles: np.ndarray
-    bounds: np.ndarray
-    owners: np.ndarray
-    offsets: np.ndarray
-
-    @staticmethod
-    def of(windows: Windows, known: np.ndarray, frequencies: np.ndarray) -> "PrefixIndex":
-        """Index the rarest shingles of each window, given how often each `known` shingle occurs."""
-        shingles, needed = windows.shingles()
-        rarity = np.where(shingles >= 0, frequencies[np.searchsorted(known, shingles)], np.inf)
-        owners, ranks = spread(needed)
-        offsets = np.argsort(rarity, axis=1, kind="stable")[owners, ranks]
-        order = np.argsort(shingles[owners, offsets], kind="stable")
-        distinct, starts = np.unique(shingles[owners, offsets][order], return_index=True)
-        return PrefixIndex(windows, distinct, np.append(starts, len(order)), owners[order], offsets[order])
-
-    def _matches(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The document, first word and window of every verified occurrence."""
-        numbers, width = _numbered(words, self.windows.vocabulary), self.windows.words.shape[1]
-        positions, found = _occurrences(numbers, self.shingles)
-        numbers, joined = np.pad(numbers, (0, width)), np.diff(self.bounds)[found]
-        for some in portions(joined, _CANDIDATES_AT_ONCE):
-            probes, steps = spread(joined[some])
-            entries, at = self.bounds[found[some][probes]] + steps, positions[some][probes]
-            docs, rows = np.searchsorted(words.bounds, at, "right") - 1, self.owners[entries]
-            starts, lengths = at - self.offsets[entries], self.windows.lengths(rows)
-            fits = (starts >= words.bounds[docs]) & (starts + lengths <= words.bounds[docs + 1])
-            docs, rows, starts, lengths = docs[fits], rows[fits], starts[fits], lengths[fits]
-            in_place = (numbers[starts[:, None] + np.arange(width)] == self.windows.words[rows]).sum(axis=1)
-            contained = in_place >= lengths - self.windows.slack[rows]
-            yield docs[contained], starts[contained], rows[contained]
-
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per document, the positions of its words that are hit and the items that hit them."""
-        windows, item_counts = self.windows, np.diff(self.windows.item_bounds)
+class _Scan:
+    """A pass over the corpus for the `wanted` shingles, which have one of the `sizes`."""
+
+    wanted: BloomFilter
+    sizes: list[int]
+    window_words: int
+
+    def _passing(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Per size, the document, position and hash of each shingle that the filter lets through."""
+        hashes = hash_strings(words.vocabulary)[words.codes]
+        for size in self.sizes:
+            docs, positions = spread(np.maximum(words.counts - size + 1, 0))
+            shingles = hash_runs(hashes, words.bounds[docs] + positions, size).view(np.int64)
+            passes = self.wanted.may_hold(shingles)
+            yield size, docs[passes], positions[passes], shingles[passes]
+
+    def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """How often each of the shingles occurs in each chunk."""
+        for chunk in text_chunks(batches):
+            for *_, shingles in self._passing(split_alphanumeric(chunk["text"])):
+                yield pa.record_batch(list(np.unique(shingles, return_counts=True)), ["shingle", "occurrences"])
+
+    def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each occurrence with all the words that a window around it can reach, and one bare row per document."""
+        names = [column.split()[0] for column in _PROBES.split(",")]
         for chunk in text_chunks(batches):
             words = split_alphanumeric(chunk["text"])
-            is_hit, doc_items = np.zeros(len(words.codes), bool), np.empty(0, np.int64)
-            for docs, starts, rows in self._matches(words):
-                is_hit |= covered(starts, starts + windows.lengths(rows), len(is_hit))
-                docs, rows = np.divmod(np.unique(docs << 32 | rows), 2**32)
-                pairs, steps = spread(item_counts[rows])
-                items = windows.items[windows.item_bounds[rows[pairs]] + steps]
-                doc_items = np.union1d(doc_items, docs[pairs] << 32 | items)
-            hits, (docs, items) = np.flatnonzero(is_hit), np.divmod(doc_items, 2**32)
-            hit_bounds, item_bounds = np.searchsorted(hits, words.bounds), np.searchsorted(docs, range(len(chunk) + 1))
-            positions = hits - np.repeat(words.bounds[:-1], np.diff(hit_bounds))
-            yield pa.record_batch({
-                "doc_id": chunk["doc_id"],
-                "n_words": words.counts,
-                "hit_words": pa.ListArray.from_arrays(hit_bounds, positions.astype(np.int32)),
-                "item_ids": pa.ListArray.from_arrays(item_bounds, windows.item_ids.take(items)),
-            })
-
-
-def _search_with_index(texts: DataFrame, windows: Windows) -> DataFrame:
-    shingles, _ = windows.shingles()
-    known = np.unique(shingles[shingles >= 0])
-    counting = partial(_count_shingles, vocabulary=windows.vocabulary, shingles=known)
-    counted = texts.mapInArrow(counting, "shingle long, occurrences long").groupBy("shingle").sum("occurrences")
-    seen, occurrences = (column.to_numpy() for column in counted.toArrow().columns)
-    index = PrefixIndex.of(windows, known, np.bincount(seen, occurrences, len(known)))
-    return stored(texts.mapInArrow(index.search, _HITS), "benchmark-hits")
+            blanks = [pa.nulls(len(chunk), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.string())]
+            yield pa.record_batch([chunk["doc_id"], words.counts, *blanks], names)
+            for size, docs, positions, shingles in self._passing(words):
+                ids, n_words = chunk["doc_id"].take(docs), words.counts[docs]
+                firsts = np.maximum(positions + size - self.window_words, 0)
+                lengths = np.minimum(positions + self.window_words, n_words) - firsts
+                for some in portions(lengths, _WORDS_AT_ONCE):
+                    context = _spelled(words, words.bounds[docs[some]] + firsts[some], lengths[some])
+                    places = [column[some] for column in (ids, n_words, shingles, positions, firsts)]
+                    yield pa.record_batch([*places, context], names)
+
+
+def _prefixes(windows: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Each distinct window with every `shingle` of its prefix that the corpus has at all, and its `offset`.
+
+    A missing word spoils as many shingles as they have words, so the prefix is one longer than all that can be.
+    Absent shingles are the rarest, so it is enough to order the present ones and to cut the suffix off.
+    """
+    suffix = F.expr("int(size(shingles) - shingle_words * slack - 1) AS suffix")
+    placed = windows.select("window", suffix, F.posexplode("shingles").alias("offset", "shingle"))
+    by_rarity = F.sort_array(F.collect_set(F.struct("frequency", "shingle", "offset"))).alias("present")
+    ordered = lookup(placed, frequencies, "shingle", "inner").groupBy("window", "suffix").agg(by_rarity)
+    spelled = windows.select("window", "words", "length", "slack").distinct()
+    return ordered.where("size(present) > suffix").join(spelled, "window").selectExpr(
+        *spelled.columns, "inline(slice(present, 1, size(present) - suffix))"
+    )
+
+
+def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """`doc_id`, `window`, `start` and `length` wherever a probe puts a window inside its document and it holds."""
+    met = lookup(probes, prefixes, "shingle", "inner").withColumn("start", F.col("position") - F.col("offset"))
+    span = F.expr("slice(split(context, ' '), int(start - context_start + 1), int(length))")
+    agreeing = F.zip_with(span, F.split("words", " "), lambda found, wanted: found == wanted)
+    contained = F.size(F.array_remove(agreeing, True)) <= F.col("slack")
+    fits = F.expr("start >= 0 AND start + length <= n_words")
+    return met.where(F.when(fits, contained)).select("doc_id", "window", "start", "length").distinct()
+
+
+def _join_windows(
+    texts: DataFrame, items: DataFrame, window_words: int, min_containment: float, filter_bytes: int
+) -> DataFrame:
+    """Join `(doc_id, text)` with the windows of `(item_id, text)`, both without nulls.
+
+    Returns several rows per `doc_id`, each with its `n_words`, some of its `hit_words` or some of its `item_ids`.
+    """
+    with small_batches(texts.sparkSession):
+        cutting = partial(_cut_windows, window_words=window_words, min_containment=min_containment)
+        windows = stored(items.mapInArrow(cutting, _WINDOWS).withColumn("window", fingerprint("words")), "windows")
+        sizes = windows.agg(F.collect_set("shingle_words")).first()[0]
+
+        def scan_for(shingles: DataFrame) -> _Scan:
+            return _Scan(BloomFilter.of(shingles, filter_bytes), sizes, window_words)
+
+        counting = scan_for(windows.select(F.explode("shingles"))).count
+        counts = texts.mapInArrow(counting, "shingle long, occurrences long")
+        frequencies = stored(counts.groupBy("shingle").agg(F.sum("occurrences").alias("frequency")), "frequencies")
+        prefixes = stored(_prefixes(windows, broadcast_if_small(frequencies)), "window-prefixes")
+        probes = stored(texts.mapInArrow(scan_for(prefixes.select("shingle")).probe, _PROBES), "window-probes")
+
+    found = stored(_occurrences(probes, prefixes), "window-occurrences")
+    owners = windows.select("window", "item_id").distinct()
+    quoted = lookup(found.select("doc_id", "window").distinct(), owners, "window", "inner")
+    return union_all(
+        probes.where("shingle IS NULL").select("doc_id", "n_words"),
+        found.selectExpr("doc_id", "sequence(int(start), int(start + length - 1)) AS hit_words"),
+        quoted.select("doc_id", F.array("item_id").alias("item_ids")),
+    )
 
 
 def _merged(lists: str) -> Column:
@@ -177,15 +185,15 @@ def find_contamination(
     benchmark: DataFrame,
     window_words: int = 10,
     min_containment: float = 1.0,
-    broadcast_bytes: int = BROADCAST_BYTES,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Find in each document the runs of `window_words` consecutive words of a benchmark's `(item_id, text)` rows.
 
     Returns per `doc_id`: `n_words`, the sorted positions of the words inside an occurrence, `hit_words`, and the
     `item_ids` that occur, sorted as strings. A span is an occurrence if the share `min_containment` of the window's
     words stand in their places. An item of fewer words is one window. Words are runs of ASCII letters, digits and
-    non-ASCII characters, with A to Z lower-cased. The corpus is read twice. A benchmark is collected only if it
-    measures at most `broadcast_bytes`, and the result is the same either way.
+    non-ASCII characters, with A to Z lower-cased. Only the two Bloom filters are collected. They take at most
+    `filter_bytes` each; smaller ones shuffle more and give the same result.
 
     Null and empty texts have no words, on either side, and texts of any length are searched in full. An item
     without an id is left out. Repeated items count once, and rows that share a `doc_id` are reported together.
@@ -193,9 +201,5 @@ def find_contamination(
     if not 0 < min_containment <= 1:
         raise ValueError("min_containment must lie in (0, 1].")
     items = benchmark.select(F.col("item_id").cast("string"), readable("text").alias("text")).dropna()
-    size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + _BYTES_PER_ITEM)).first()[0] or 0
-    if size <= broadcast_bytes:
-        hits = _search_with_index(texts_of(docs), Windows.of(items.collect(), window_words, min_containment))
-    else:
-        hits = join_windows(texts_of(docs), items, window_words, min_containment)
+    hits = _join_windows(texts_of(docs), items, window_words, min_containment, filter_bytes)
     return hits.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), _merged("hit_words"), _merged("item_ids"))

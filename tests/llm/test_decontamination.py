@@ -7,15 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from ludolake.llm import queries
-from ludolake.llm.decontamination import BROADCAST_BYTES, find_contamination
-from ludolake.llm.window_join import BloomFilter
+from ludolake.llm.bloom import FILTER_BYTES, BloomFilter
+from ludolake.llm.decontamination import find_contamination
 from tests.llm.samples import DOCUMENT, by_id, prose, with_clashing_columns
 from tests.test_scale import losing_every_first_attempt
 
 ITEM = "item_id long, text string"
-NEVER = -1
 
-either_way = pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, NEVER], ids=["broadcast", "joined"])
+either_way = pytest.mark.parametrize("filter_bytes", [FILTER_BYTES, 8], ids=["roomy filter", "full filter"])
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -58,14 +57,14 @@ def test_the_whole_corpus_matches_brute_force(spark, corpus, corpus_texts):
     assert by_id(result, *result.columns[1:]) == expected
 
 
-def test_a_joined_benchmark_gives_the_same_on_the_whole_corpus_though_tasks_are_lost(spark, corpus, corpus_texts):
+def test_the_whole_corpus_gives_the_same_though_tasks_are_lost(spark, corpus, corpus_texts):
     docs, benchmark = (queries.read_table(spark, corpus, name) for name in ("documents", "benchmark"))
-    found = find_contamination(losing_every_first_attempt(docs), benchmark, broadcast_bytes=300)
+    found = find_contamination(losing_every_first_attempt(docs), benchmark)
     assert by_id(found, "n_words", "hit_words", "item_ids") == brute_force(corpus_texts, benchmark.collect())
 
 
 @either_way
-def test_the_corpus_is_read_twice(spark, table, broadcast_bytes):
+def test_the_corpus_is_read_twice(spark, table, filter_bytes):
     rows_read = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -75,7 +74,7 @@ def test_the_corpus_is_read_twice(spark, table, broadcast_bytes):
 
     texts = [(number, prose(number, 30)) for number in range(50)]
     docs = table(DOCUMENT, *texts).mapInArrow(counted, DOCUMENT)
-    found = find_contamination(docs, table(ITEM, *texts), broadcast_bytes=broadcast_bytes)
+    found = find_contamination(docs, table(ITEM, *texts), filter_bytes=filter_bytes)
     assert by_id(found, "item_ids") == {number: ([str(number)],) for number, _ in texts}
     assert rows_read.value == 2 * len(texts)
 
@@ -91,15 +90,15 @@ def test_a_bloom_filter_keeps_its_bound_and_loses_no_hash(spark, most_bytes, fal
 
 @either_way
 @pytest.mark.parametrize("containment", [1.0, 0.8, 0.6, 0.5])
-def test_dense_overlaps_match_brute_force(table, containment, broadcast_bytes):
+def test_dense_overlaps_match_brute_force(table, containment, filter_bytes):
     items = [(number, prose(number, 3 + number % 9, vocabulary=5)) for number in range(40)]
     texts = {number: prose(100 + number, number, vocabulary=6) for number in range(60)}
-    found = find_contamination(table(DOCUMENT, *texts.items()), table(ITEM, *items), 6, containment, broadcast_bytes)
+    found = find_contamination(table(DOCUMENT, *texts.items()), table(ITEM, *items), 6, containment, filter_bytes)
     assert by_id(found, "n_words", "hit_words", "item_ids") == brute_force(texts, items, 6, containment)
 
 
 @either_way
-def test_odd_documents_and_items(table, broadcast_bytes):
+def test_odd_documents_and_items(table, filter_bytes):
     question = prose(1, 12)
     items = [(10, question), (9, question), (9, question), (2, "Solo"), (3, "É b"), (4, None), (5, "?!")]
     texts = {
@@ -108,13 +107,13 @@ def test_odd_documents_and_items(table, broadcast_bytes):
     }
     docs = with_clashing_columns(table(DOCUMENT, *texts.items(), (6, texts[6]), (None, question)))
     benchmark = with_clashing_columns(table(ITEM, *items, (None, "b")))
-    found = find_contamination(docs, benchmark, broadcast_bytes=broadcast_bytes)
+    found = find_contamination(docs, benchmark, filter_bytes=filter_bytes)
     assert by_id(found, "n_words", "hit_words", "item_ids") == brute_force(texts, items)
 
 
 @either_way
-def test_empty_tables(table, broadcast_bytes):
-    search = partial(find_contamination, broadcast_bytes=broadcast_bytes)
+def test_empty_tables(table, filter_bytes):
+    search = partial(find_contamination, filter_bytes=filter_bytes)
     assert search(table(DOCUMENT), table(ITEM, (1, "a b"))).collect() == []
     assert search(table(DOCUMENT, (1, "a b")), table(ITEM)).collect() == [(1, 2, [], [])]
     assert search(table(DOCUMENT, (1, None)), table(ITEM, (1, "a"))).collect() == [(1, 0, [], [])]
