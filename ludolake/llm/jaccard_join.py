@@ -1,12 +1,13 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, by an LSH forest (Bawa et al., 2005).
 
 Every document has one path of MinHash labels in each tree. Sorted, the paths of a tree are its trie, and the
-documents below one node are neighbours. Documents meet at the longest prefix that makes the target recall certain.
-Where the subtree above is still small the prefix is shortened further, since more recall is nearly free there.
+documents below one node are neighbours. Prefixes are shortened until they reach the target recall, and no label
+beyond them is computed. Where the subtree above a leaf is still small the prefix is shortened further, since more
+recall is nearly free there. Among the members of a large group, only their differences from its consensus travel.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from ludolake.llm import linking
 from ludolake.llm.arrays import (
@@ -30,6 +32,7 @@ from ludolake.llm.arrays import (
     text_chunks,
 )
 from ludolake.llm.corpus import fingerprint, small_batches, texts_of
+from ludolake.operators.shape import union_all
 from ludolake.operators.skew import lookup
 from ludolake.runtime import shuffle_partitions, stored
 
@@ -96,10 +99,9 @@ def _with_neighbour(batches: Iterator[pa.RecordBatch], labels: int) -> Iterator[
         yield batch.filter(continues[:-1] | continues[1:])
 
 
-def _shared_subtrees(signed: DataFrame, forest: LshForest, similarity: float, recall: float) -> DataFrame:
+def _shared_subtrees(signed: DataFrame, forest: LshForest) -> DataFrame:
     """From `(id, signature)`, an `(id, bucket)` row for each trie node at which a document meets others."""
-    sure = forest.sure_prefix(similarity, recall)
-    shortest, width = max(1, sure - forest.spare_levels), _LABEL.itemsize * (forest.depth + 1)
+    shortest, width = max(1, forest.depth - forest.spare_levels), _LABEL.itemsize * (forest.depth + 1)
     starts = F.explode(F.sequence(F.lit(1), F.lit(width * forest.trees), F.lit(width)))
     paths = signed.withColumn("start", starts).selectExpr("id", f"substring(signature, start, {width}) AS path")
     # The id takes part in the ranges, so that a crowded node is shared among tasks.
@@ -107,15 +109,15 @@ def _shared_subtrees(signed: DataFrame, forest: LshForest, similarity: float, re
     accompanied = partial(_with_neighbour, labels=shortest + 1)
     leaves = stored(tries.sortWithinPartitions("path").mapInArrow(accompanied, paths.schema), "forest-leaves")
 
-    ancestors = leaves.withColumn("prefix", F.explode(F.sequence(F.lit(shortest), F.lit(sure)))).select(
+    ancestors = leaves.withColumn("prefix", F.explode(F.sequence(F.lit(shortest), F.lit(forest.depth)))).select(
         "id",
         "prefix",
         F.substring("path", 1, _LABEL.itemsize).alias("tree"),
         F.xxhash64(F.substring("path", 1, _LABEL.itemsize * (F.col("prefix") + 1))).alias("bucket"),
     )
     sizes = ancestors.groupBy("bucket", "prefix").count()
-    matched = sizes.where(f"count > 1 AND (prefix = {sure} OR count <= {forest.small_subtree})").select("bucket")
-    reached = lookup(ancestors, matched, "bucket", "inner")
+    matched = sizes.where(f"count > 1 AND (prefix = {forest.depth} OR count <= {forest.small_subtree})")
+    reached = lookup(ancestors, matched.select("bucket"), "bucket", "inner")
     return reached.groupBy("id", "tree").agg(F.min_by("bucket", "prefix").alias("bucket")).drop("tree")
 
 
@@ -126,15 +128,45 @@ def _sign(batches: Iterator[pa.RecordBatch], forest: LshForest, shingle_words: i
         yield signed.append_column("signature", forest.signatures(shingles, counts))
 
 
-def _similar_enough(
-    tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, similarity: float, shingle_words: int
-) -> np.ndarray:
-    shingles, counts = shingle_hashes(tile["text"], shingle_words)
-    order = np.argsort(shingles, kind="stable")
+def _shingle(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        shingles, counts = shingle_hashes(chunk["text"], shingle_words)
+        listed = pa.ListArray.from_arrays(bounds_of(counts), shingles.view(np.int64))
+        yield chunk.drop_columns("text").append_column("shingles", listed)
+
+
+def _shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows with their distinct `shingles`, and the `size` of that set, in place of their `text`."""
+    layout = texts.drop("text").schema.add("shingles", ArrayType(LongType()))
+    listed = texts.mapInArrow(partial(_shingle, shingle_words=shingle_words), layout)
+    return listed.withColumn("shingles", F.array_distinct("shingles")).withColumn("size", F.size("shingles"))
+
+
+def against_consensus(sets: DataFrame) -> DataFrame:
+    """What each planned set of `shingles` sends to its `partners`.
+
+    Its `siblings` get the symmetric difference from the shingles that most of the group hold. Two such differences
+    differ exactly as their sets do, and those of a group are never larger in total than its sets. Other partners
+    get the set itself.
+    """
+    cut = sets.where("size(siblings) > 0")
+    held = cut.select("group", "group_items", F.explode("shingles").alias("shingle"))
+    usual = held.groupBy(*held.columns).count().where("2 * count > group_items")
+    consensus = usual.groupBy("group").agg(F.collect_list("shingle").alias("consensus"))
+    per_block = lookup(cut.select("group", "block").distinct(), consensus, "group", "inner").drop("group")
+    differences = F.concat(F.array_except("shingles", "consensus"), F.array_except("consensus", "shingles"))
+    for_siblings = {"shingles": F.coalesce(differences, "shingles"), "partners": F.col("siblings")}
+    sent = ["id", "block", "partners", "copies", "size", "shingles"]
+    return union_all(
+        cut.join(per_block, "block", "left").withColumns(for_siblings).select(*sent),
+        sets.withColumn("partners", F.array_except("partners", "siblings")).select(*sent),
+    )
+
+
+def _similar_enough(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    shingles, counts = tile["shingles"].flatten().to_numpy(), pc.list_value_length(tile["shingles"]).to_numpy()
+    order = np.argsort(shingles)
     shingles, owners = shingles[order], np.repeat(np.arange(len(tile)), counts)[order]
-    distinct = run_starts(shingles, owners)
-    shingles, owners = shingles[distinct], owners[distinct]
-    sizes = np.bincount(owners, minlength=len(tile))
 
     is_new = run_starts(shingles)
     in_several = ~(is_new & np.append(is_new[1:], True))
@@ -144,7 +176,9 @@ def _similar_enough(
         holds = np.zeros((len(tile), columns[end - 1] % step + 1), np.float32)
         holds[owners[start:end], columns[start:end] % step] = 1
         common += holds[left] @ holds[right].T
-    return common / (sizes[left, None] + sizes[right] - common) >= similarity
+    sizes = tile["size"].to_numpy()
+    together, differing = sizes[left, None] + sizes[right], counts[left, None] + counts[right] - 2 * common
+    return (together - differing) / (together + differing) >= similarity
 
 
 def jaccard_join(
@@ -165,6 +199,7 @@ def jaccard_join(
     a null or blank one links with nothing. Rows that share an id count once, with one of their texts, the same in
     every run.
     """
+    forest = replace(forest, depth=forest.sure_prefix(min_similarity, recall))
     content = F.when(F.col("text").rlike(r"\S"), fingerprint("text")).alias("fingerprint")
     texts = texts_of(docs).select(F.col("doc_id").alias("id"), content, "text")
     layout = texts.drop("text").schema.add("shingles", "long").add("signature", "binary")
@@ -174,10 +209,12 @@ def jaccard_join(
     members = linking.collapse_copies(signed)
     chosen = linking.representatives(members)
 
-    memberships = _shared_subtrees(signed.join(chosen, ["id", "fingerprint"], "semi"), forest, min_similarity, recall)
+    memberships = _shared_subtrees(signed.join(chosen, ["id", "fingerprint"], "semi"), forest)
     loads = signed.groupBy("id").agg((F.max("shingles") / _SHINGLES_PER_BLOCK).alias("load"))
     planned = linking.plan_tiles(memberships, loads, block_items).join(chosen, "id")
-    verify = partial(_similar_enough, similarity=min_similarity, shingle_words=shingle_words)
-    verified = linking.verify_tiles(planned.join(texts, ["id", "fingerprint"]).drop("fingerprint"), verify)
+    candidates = planned.join(texts, ["id", "fingerprint"]).drop("fingerprint")
+    with small_batches(docs.sparkSession):
+        sets = stored(_shingle_sets(candidates, shingle_words), "shingle-sets")
+        verified = linking.verify_tiles(against_consensus(sets), partial(_similar_enough, similarity=min_similarity))
     linked = linking.classes(members, verified)
     return linked.selectExpr("id AS doc_id", "component AS class_id", "n_links", "id = component AS kept")

@@ -5,6 +5,7 @@ two blocks that share a bucket form a tile. Each candidate pair thus lies in exa
 in a matrix product. A tile returns one row per linked item, and a huge bucket becomes many tiles in many tasks.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from itertools import batched
 
@@ -19,6 +20,8 @@ from ludolake.runtime import checkpointed, shuffle_partitions
 
 BLOCK_ITEMS = 1024
 
+_LEAST_BLOCK_ITEMS = 32
+_TILES_PER_TASK = 2
 _TILES_PER_BATCH = 256
 
 # Given a tile's rows and two lists of row numbers, says for each pair of them whether it is a link.
@@ -41,27 +44,40 @@ def representatives(members: DataFrame) -> DataFrame:
     return members.where("id = representative AND fingerprint IS NOT NULL").drop("representative")
 
 
+def _items_per_block(groups: DataFrame, most: int) -> int:
+    """Few enough that the pairs within all groups make tiles for every task, unless those would be tiny."""
+    pairs = groups.agg(F.sum(F.pow("group_items", 2)) / 2).first()[0] or 0
+    tiles = _TILES_PER_TASK * shuffle_partitions(groups.sparkSession)
+    return min(most, max(_LEAST_BLOCK_ITEMS, math.ceil(math.sqrt(pairs / tiles))))
+
+
 def _blocks(memberships: DataFrame, loads: DataFrame | None, block_items: int) -> DataFrame:
-    """A `block` for each id: items gather round the least id two buckets away, in as many blocks as they fill."""
+    """A `block` for each id. Items form a `group` round the least id two buckets away, which is cut into blocks."""
     leaders = memberships.groupBy("bucket").agg(F.min("id").alias("leader"))
     nearest = lookup(memberships, leaders, "bucket").groupBy("id").agg(F.min("leader").alias("leader"))
     loaded = nearest.withColumn("load", F.lit(0.0)) if loads is None else nearest.join(loads, "id")
-    onward = nearest.select(F.col("id").alias("leader"), F.col("leader").alias("home"))
-    homes = checkpointed(lookup(loaded, onward, "leader"))
-    needed = homes.groupBy("home").agg(F.ceil(F.greatest(F.sum("load"), F.count("*") / block_items)).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    return lookup(homes, needed, "home").select("id", block.alias("block"))
+    onward = nearest.select(F.col("id").alias("leader"), F.col("leader").alias("group"))
+    grouped = checkpointed(lookup(loaded, onward, "leader"))
+    groups = grouped.groupBy("group").agg(F.sum("load").alias("group_load"), F.count("*").alias("group_items"))
+    needed = F.ceil(F.greatest("group_load", F.col("group_items") / _items_per_block(groups, block_items)))
+    block = F.xxhash64("group", F.pmod(F.xxhash64("id"), needed)).alias("block")
+    return lookup(grouped, groups, "group").select("id", block, "group", "group_items", (needed > 1).alias("is_cut"))
 
 
 def plan_tiles(memberships: DataFrame, loads: DataFrame | None = None, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per id of `(id, bucket)` rows, its `block` and the `partners`: the blocks with which it shares a bucket.
 
-    A block holds about `block_items` items. `loads` may give, once per id, the share of a block that it takes up.
+    A block holds up to about `block_items` items. `loads` may give, once per id, the share of a block that it takes
+    up. Each id also has its `group` of `group_items` items. If that was cut into several blocks, `siblings` are the
+    partners that belong to it; otherwise there are none.
     """
     memberships = checkpointed(memberships)
     placed = checkpointed(memberships.join(_blocks(memberships, loads, block_items), "id"))
-    present = placed.select("bucket", F.col("block").alias("partner")).distinct()
-    return lookup(placed, present, "bucket").groupBy("id", "block").agg(F.collect_set("partner").alias("partners"))
+    present = placed.selectExpr("bucket", "block AS partner", "group AS partner_group").distinct()
+    return lookup(placed, present, "bucket").groupBy("id", "block", "group", "group_items").agg(
+        F.collect_set("partner").alias("partners"),
+        F.expr("collect_set(partner) FILTER (WHERE is_cut AND partner_group = group)").alias("siblings"),
+    )
 
 
 def _least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -89,7 +105,7 @@ def _link_tile(tile: pa.RecordBatch, verify: Verifier) -> np.ndarray:
 
 
 def verify_tiles(planned: DataFrame, verify: Verifier) -> DataFrame:
-    """Verify the rows of `plan_tiles`, joined with their `copies` and whatever content `verify` reads.
+    """Verify rows of `id`, `block` and `partners`, with their `copies` and whatever content `verify` reads.
 
     Per tile and linked item, gives its `id`, its `links` there and the least id that it reaches there, `root`.
     """

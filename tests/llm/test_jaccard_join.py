@@ -4,7 +4,7 @@ from itertools import combinations
 import pytest
 
 from ludolake.llm import queries
-from ludolake.llm.jaccard_join import LshForest, jaccard_join
+from ludolake.llm.jaccard_join import LshForest, against_consensus, jaccard_join
 from tests.llm.samples import DOCUMENT, by_id, classes_of, prose, reworded, with_clashing_columns
 
 
@@ -35,6 +35,44 @@ def test_large_groups_of_near_and_exact_copies_are_counted_exactly(table):
     assert by_id(found, "n_links", "class_id") == brute_force(texts)
 
 
+def test_a_drifting_chain_of_copies_is_linked_across_its_groups(table):
+    words = prose(3, 700).split()
+    texts = {number: " ".join(words[2 * number:2 * number + 100]) for number in range(300)}
+    found = jaccard_join(table(DOCUMENT, *texts.items()), block_items=4)
+    assert by_id(found, "n_links", "class_id") == brute_force(texts)
+
+
+def test_different_texts_with_equal_shingles_are_all_linked(table):
+    texts = {number: prose(4, 30) + " " * number for number in range(40)}
+    found = jaccard_join(table(DOCUMENT, *texts.items()), block_items=8)
+    assert by_id(found, "n_links", "class_id") == dict.fromkeys(texts, (39, 0))
+
+
+def test_siblings_get_differences_and_other_partners_whole_sets(table):
+    sets = table(
+        "id long, block long, group long, group_items long, partners array<long>, siblings array<long>, "
+        "shingles array<long>",
+        (1, 10, 1, 3, [10, 11], [10, 11], [1, 2, 3]),
+        (2, 10, 1, 3, [10, 11], [10, 11], [1, 2, 3, 4]),
+        (3, 11, 1, 3, [10, 11, 12], [10, 11], [1, 2, 5]),
+        (4, 12, 4, 1, [11, 12], [], [2, 5]),
+        (5, 13, 5, 2, [13, 14], [13, 14], [6]),
+        (6, 14, 5, 2, [13, 14], [13, 14], [7]),
+    ).selectExpr("*", "1 AS copies", "size(shingles) AS size")
+    sent = [(row.id, row.partners, sorted(row.shingles)) for row in against_consensus(sets).collect() if row.partners]
+    assert sorted(sent) == [
+        (1, [10, 11], []), (2, [10, 11], [4]), (3, [10, 11], [3, 5]), (3, [12], [1, 2, 5]), (4, [11, 12], [2, 5]),
+        (5, [13, 14], [6]), (6, [13, 14], [7]),
+    ]
+
+
+def test_one_of_the_texts_under_an_id_counts_whatever_their_order(table):
+    rows = [(1, prose(1, 30)), (2, prose(2, 30)), (3, prose(1, 30)), (3, prose(2, 30))]
+    one, other = (by_id(jaccard_join(table(DOCUMENT, *each)), "n_links", "class_id") for each in (rows, rows[::-1]))
+    assert one == other
+    assert one in (brute_force(dict(rows)), brute_force(dict(rows[:3])))
+
+
 def test_pairs_exactly_at_the_threshold_are_linked(table):
     originals = [prose(seed, 104).split() for seed in range(150)]
     texts = dict(enumerate(" ".join(part) for words in originals for part in (words, words[:84], words[21:])))

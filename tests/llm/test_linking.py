@@ -30,6 +30,15 @@ def test_a_huge_bucket_becomes_small_tiles_that_cover_each_pair_once(table):
             assert planned[one][1].count(planned[other][0]) == planned[other][1].count(planned[one][0]) == 1
 
 
+def test_a_lone_large_group_makes_tiles_for_every_task(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "50"})
+    planned = plan_tiles(spark.range(1003).selectExpr("id", "id DIV 1000 AS bucket")).collect()
+    large, small = ([row for row in planned if row.group == group] for group in (0, 1000))
+    assert 50 <= len({frozenset((row.block, partner)) for row in large for partner in row.partners}) <= 150
+    assert all(row.group_items == 1000 and sorted(row.siblings) == sorted(row.partners) for row in large)
+    assert [(row.partners, row.siblings) for row in small] == [([small[0].block], [])] * 3
+
+
 def test_groups_continue_across_batches():
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3, 3])]
     assert [group["key"].to_pylist() for group in sorted_groups(batches, "key")] == [[1], [2, 2, 2], [3, 3]]
