@@ -1,8 +1,9 @@
 """From hash buckets to classes of similar items, without ever listing pairs as rows.
 
-Exact copies are collapsed first. The remaining items that share buckets are put into blocks of bounded load, and
-two blocks that share a bucket form a tile. Each candidate pair thus lies in exactly one tile, where it is verified
-in a matrix product. A tile returns one row per linked item, and a huge bucket becomes many tiles in many tasks.
+Exact copies are collapsed first. The remaining items that share buckets form groups, which are cut into blocks of
+bounded load. Two blocks whose groups share a bucket form a tile. Each candidate pair thus lies in exactly one tile,
+where it is verified in a matrix product. A tile returns one row per linked item, and a huge bucket becomes many
+tiles in many tasks.
 """
 
 import math
@@ -11,7 +12,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.arrays import sorted_groups
@@ -61,22 +62,29 @@ def _blocks(memberships: DataFrame, loads: DataFrame | None, block_items: int) -
     groups = grouped.groupBy("group").agg(F.sum("load").alias("group_load"), F.count("*").alias("group_items"))
     needed = F.ceil(F.greatest("group_load", F.col("group_items") / _items_per_block(groups, block_items)))
     block = F.xxhash64("group", F.pmod(F.xxhash64("id"), needed)).alias("block")
-    return lookup(grouped, groups, "group").select("id", block, "group", "group_items", (needed > 1).alias("is_cut"))
+    return lookup(grouped, groups, "group").select("id", block, "group", "group_items", needed.alias("blocks"))
+
+
+def _blocks_of(group: Column, blocks: Column) -> Column:
+    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda number: F.xxhash64(group, number))
 
 
 def plan_tiles(memberships: DataFrame, loads: DataFrame | None = None, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """Per id of `(id, bucket)` rows, its `block` and the `partners`: the blocks with which it shares a bucket.
+    """Per id of `(id, bucket)` rows, its `block` and the `partners`: the blocks of the groups in its buckets.
 
+    Buckets are joined to groups and not to their blocks, so planning costs no more per item as a group grows.
     A block holds up to about `block_items` items. `loads` may give, once per id, the share of a block that it takes
-    up. Each id also has its `group` of `group_items` items. If that was cut into several blocks, `siblings` are the
-    partners that belong to it; otherwise there are none.
+    up. Each id also has its `group` of `group_items` items. If that was cut into several blocks, these are its
+    `siblings`; otherwise it has none.
     """
     memberships = checkpointed(memberships)
     placed = checkpointed(memberships.join(_blocks(memberships, loads, block_items), "id"))
-    present = placed.selectExpr("bucket", "block AS partner", "group AS partner_group").distinct()
-    return lookup(placed, present, "bucket").groupBy("id", "block", "group", "group_items").agg(
-        F.collect_set("partner").alias("partners"),
-        F.expr("collect_set(partner) FILTER (WHERE is_cut AND partner_group = group)").alias("siblings"),
+    present = placed.select("bucket", "group", "blocks").distinct().selectExpr("bucket", "struct(group, blocks) AS met")
+    own = ["id", "block", "group", "group_items"]
+    return lookup(placed, present, "bucket").groupBy(*own, "blocks").agg(F.collect_set("met").alias("met")).select(
+        *own,
+        F.flatten(F.transform("met", lambda met: _blocks_of(met.group, met.blocks))).alias("partners"),
+        F.when(F.col("blocks") > 1, _blocks_of(F.col("group"), F.col("blocks"))).otherwise(F.array()).alias("siblings"),
     )
 
 
@@ -95,7 +103,7 @@ def _link_tile(tile: pa.RecordBatch, verify: Verifier) -> np.ndarray:
     blocks, copies = tile["block"].to_numpy()[rows], tile["copies"].to_numpy()[rows]
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    if len(ids) < 2:
+    if len(ids) < 2 or not len(left) or not len(right):
         return np.empty((3, 0), np.int64)
     linked = verify(tile, rows[left], rows[right])
     one, other = np.nonzero(np.triu(linked, 1) if low == high else linked)
