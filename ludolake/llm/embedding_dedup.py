@@ -2,7 +2,8 @@
 
 A vector is rotated by three rounds of random signs and a fast Hadamard transform, and hashed to the nearest signed
 axis. A table concatenates several such hashes. Each vector lives in one bucket per table and also probes the
-buckets of its next-nearest axes. All candidates are verified in double precision.
+buckets of its next-nearest axes. Most of those are empty, and Bloom filters drop such probes before the shuffle.
+All candidates are verified in double precision.
 """
 
 import math
@@ -18,14 +19,17 @@ from pyspark.sql import functions as F
 
 from ludolake.llm import linking
 from ludolake.llm.arrays import MIXER, portions
+from ludolake.llm.bloom import FILTER_BYTES, BloomFilter
 from ludolake.llm.corpus import fingerprint
+from ludolake.operators.shape import union_all
 from ludolake.operators.skew import lookup
-from ludolake.runtime import stored
+from ludolake.runtime import scratch_folder, stored
 
 # In fewer dimensions than this, Hadamard rotations are far from random.
 _LEAST_WIDTH = 32
 # A false candidate costs far more than a table entry, so nearly all buckets are left empty.
 _BUCKETS_PER_VECTOR = 2048
+_FILTER_BYTES_PER_ENTRY = 2
 _TRIAL_PAIRS = 2000
 _VALUES_PER_CHUNK = 2**18
 
@@ -83,7 +87,7 @@ class CrossPolytope:
             costs = (costs[:, :, None] + gaps[:, None, :] ** 2).reshape(len(vectors), -1)
             likeliest = np.argsort(costs, axis=1, kind="stable")[:, :self.probes]
             keys, costs = np.take_along_axis(keys, likeliest, 1), np.take_along_axis(costs, likeliest, 1)
-        return keys
+        return keys * MIXER
 
     def _nearest_vertices(self, rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         reach, rows = np.abs(rotated, order="C"), np.arange(len(rotated))
@@ -117,11 +121,32 @@ def _hash_vectors(
             if dimension not in tables:
                 tables[dimension] = family.tables_for(cosine, recall)
             for rows in portions(np.full(len(alike), dimension), _VALUES_PER_CHUNK):
-                vectors, scopes = _matrix(alike["vector"][rows]), alike["scope"][rows].to_numpy()
+                ids, vectors, scopes = alike["id"][rows], _matrix(alike["vector"][rows]), alike["scope"][rows]
                 for table in range(tables[dimension]):
-                    keys = family.buckets(vectors, table).view(np.int64) ^ scopes[:, None]
+                    keys = family.buckets(vectors, table).view(np.int64) ^ scopes.to_numpy()[:, None]
                     probed = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, keys.shape[1]), keys.ravel())
-                    yield pa.record_batch([alike["id"][rows], probed], ["id", "buckets"])
+                    yield pa.record_batch({"id": ids, "buckets": probed, "table": np.full(len(ids), table)})
+
+
+def _promising_probes(batches: Iterator[pa.RecordBatch], occupied: BloomFilter) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        buckets = batch["buckets"].flatten()
+        probes = pa.record_batch({"id": batch["id"].take(batch["buckets"].value_parent_indices()), "bucket": buckets})
+        yield probes.filter(occupied.may_hold(buckets.to_numpy()))
+
+
+def visits_to_occupied(hashed: DataFrame, filter_bytes: int) -> DataFrame:
+    """From `(id, buckets, table)`, an `(id, bucket)` row for each probe of a bucket that may be some vector's first.
+
+    The tables are dealt to as many Bloom filters as they need, up to one each, which are used one after another.
+    """
+    entries, tables = hashed.agg(F.count("*"), F.count_distinct("table")).first()
+    filters, visits = max(1, min(tables, math.ceil(entries * _FILTER_BYTES_PER_ENTRY / filter_bytes))), []
+    for number in range(filters):
+        some = hashed.where(F.col("table") % filters == number)
+        sieve = partial(_promising_probes, occupied=BloomFilter.of(some.select(F.col("buckets")[0]), filter_bytes))
+        visits.append(stored(some.mapInArrow(sieve, "id long, bucket long"), "vector-visits"))
+    return union_all(*visits)
 
 
 def _close_enough(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
@@ -141,12 +166,14 @@ def dedupe_embeddings(
     recall: float = 0.999,
     probes: int = 8,
     block_items: int = linking.BLOCK_ITEMS,
+    filter_bytes: int = FILTER_BYTES,
 ) -> DataFrame:
     """Link the `embedding`s whose cosine is at least `min_cosine`, and keep one of each connected group.
 
     Returns per `vec_id`: `n_links` (others linked directly), `component_id` (the least id reached by links) and
     `kept`. No pair below the threshold is linked. A pair right at it is found with probability `recall`, and
-    closer pairs more surely. With `within`, only rows that are equal in that column are compared.
+    closer pairs more surely. With `within`, only rows that are equal in that column are compared. A Bloom filter
+    takes at most `filter_bytes`; one that is too full shuffles more and gives the same result.
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or has a null in
     `within`. Vectors of different lengths are not compared. Equal vectors under different ids are all linked. Rows
@@ -168,11 +195,14 @@ def dedupe_embeddings(
 
     population = items.groupBy("scope").count().agg(F.max("count")).first()[0]
     hashing = partial(_hash_vectors, population=population, probes=probes, cosine=min_cosine, recall=recall)
-    hashed = stored(distinct.mapInArrow(hashing, "id long, buckets array<long>"), "vector-buckets")
+    layout, folder = "id long, buckets array<long>, table long", scratch_folder(items.sparkSession, "vector-buckets")
+    distinct.mapInArrow(hashing, layout).write.partitionBy("table").parquet(folder)
+    hashed = items.sparkSession.read.schema(layout).parquet(folder)
     residents = hashed.groupBy(F.col("buckets")[0].alias("bucket")).agg(F.min("id").alias("resident"))
-    visits = lookup(hashed.select("id", F.explode("buckets").alias("bucket")), residents, "bucket", "inner")
+    visits = lookup(visits_to_occupied(hashed, filter_bytes), residents, "bucket", "inner")
     meetings = visits.where("id != resident").select(F.explode(F.array("id", "resident")).alias("id"), "bucket")
 
-    planned = linking.plan_tiles(meetings.distinct(), block_items=block_items).join(distinct, "id")
-    linked = linking.classes(members, linking.verify_tiles(planned, partial(_close_enough, cosine=min_cosine)))
+    planned = linking.plan_tiles(meetings.distinct(), block_items=block_items).select("id", "block", "partners")
+    verified = linking.verify_tiles(planned.join(distinct, "id"), partial(_close_enough, cosine=min_cosine))
+    linked = linking.classes(members, verified)
     return linked.selectExpr("id AS vec_id", "n_links", "component AS component_id", "id = component AS kept")

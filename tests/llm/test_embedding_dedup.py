@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from ludolake.llm import queries
-from ludolake.llm.embedding_dedup import dedupe_embeddings, hadamard
+from ludolake.llm.embedding_dedup import CrossPolytope, dedupe_embeddings, hadamard, visits_to_occupied
 from tests.llm.samples import by_id, classes_of, with_clashing_columns
 
 EMBEDDING = "vec_id long, embedding array<double>, label int"
@@ -59,6 +60,26 @@ def test_a_dense_cloud_with_copies_is_counted_exactly_across_tiles(table):
     assert by_id(found, "n_links", "component_id") == brute_force(vectors, labels)
 
 
+@pytest.mark.parametrize("filter_bytes, share_passed", [(2**20, 0.15), (2**11, 0.15), (8, 1.0)])
+def test_probes_of_empty_buckets_are_dropped_and_no_others(spark, filter_bytes, share_passed):
+    vectors = np.random.default_rng(3).normal(size=(1000, 32))
+    vectors[500:] = vectors[:500] + 0.3 * vectors[500:]
+    keys = np.vstack([CrossPolytope(32, 1000, 16).buckets(vectors, number) for number in range(3)]).view(np.int64)
+    ids = np.tile(np.arange(1000), 3)
+    hashed = spark.createDataFrame(pa.table({"id": ids, "buckets": list(keys), "table": np.repeat(range(3), 1000)}))
+    rows, columns = np.nonzero(np.isin(keys, keys[:, 0]))
+    visits = visits_to_occupied(hashed, filter_bytes).collect()
+    assert columns.any() and set(zip(ids[rows].tolist(), keys[rows, columns].tolist())) <= set(visits)
+    assert len(visits) <= share_passed * keys.size
+
+
+def test_one_of_the_vectors_under_an_id_counts_whatever_their_order(table):
+    rows = [(1, [1.0, 0.0], 0), (2, [0.0, 1.0], 0), (3, [2.0, 0.0], 0), (3, [0.0, 2.0], 0)]
+    one, other = (by_id(dedupe_embeddings(table(EMBEDDING, *each), 0.93), "n_links") for each in (rows, rows[::-1]))
+    assert one == other
+    assert one in ({1: (1,), 2: (0,), 3: (1,)}, {1: (0,), 2: (1,), 3: (1,)})
+
+
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [
