@@ -18,6 +18,7 @@ from ludolake.plans.derived import read_tables
 from ludolake.plans.tables import GAMES
 from ludolake.sources import zone as zones
 from ludolake.sources.batches import BatchTable
+from ludolake.sources.filesystem import concatenate
 from ludolake.sources.formats import CSV, JSON_LINES, PARQUET, TSV, Delimited
 from ludolake.sources.inputs import InputFolder
 from ludolake.sources.lake import Lake, Table
@@ -228,3 +229,17 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     shared = spark.conf.get(runtime.CHECKPOINT_SETTING, None)
     first, second = (runtime.scratch_folder(spark, "test") for _ in range(2))
     assert first != second and first.startswith(shared or spark.sparkContext.getCheckpointDir())
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_parts_are_concatenated_in_the_given_order_into_a_new_file(spark, tmp_path, is_mounted):
+    spark.sparkContext._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.t{is_mounted}.link./in", tmp_path.as_uri())
+    folder = str(tmp_path) if is_mounted else f"viewfs://t{is_mounted}/in"
+    contents = {"z": "first\n", "empty": "", "100% a b": "星\n" * 50_000, "a": "last\n"}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    concatenate(spark, [f"{folder}/{name}" for name in contents], f"{folder}/new/whole")
+    with pytest.raises(FileExistsError):
+        concatenate(spark, [f"{folder}/a"], f"{folder}/new/whole")
+    assert spark.read.text(f"{folder}/new/whole", wholetext=True).first().value == "".join(contents.values())
+    assert {name: (tmp_path / name).read_bytes().decode() for name in contents} == contents
