@@ -3,13 +3,19 @@
 Pages are rarely well-formed XML, so Spark's XPath functions fail on them. These functions expect only that
 attributes are double-quoted. Apply `visible` first; the others take and return HTML fragments. An element ends at
 the closing tag of its name that balances it, at any depth, or else at the end of the fragment.
+
+Elements that are closed and not deeply nested, as most are, are matched by one pattern. Only the other fragments
+are cut into their tags to pair these, which gives the same result at several times the cost.
 """
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ludolake.functions.nesting import chain, count_below, let, with_levels
-from ludolake.functions.text import null_if_empty, quoted, replace_literals, squeeze_space
+from ludolake.functions.text import REPLACEMENT_SYNTAX, null_if_empty, quoted, replace_literals, squeeze_space
 
 # The entities that are decoded. The ampersand comes last so that nothing is decoded twice.
 ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&"))
@@ -24,6 +30,9 @@ _NAME_END = r"(?=[\s/>])"
 _ANY_NAME = rf"(?!(?:{_VOID}){_NAME_END})[a-z][a-z0-9-]*+"
 _REST_OF_TAG = r'(?:[^>"]++|"[^"]*+")*+>'
 
+# How many elements of its own name a pattern follows into an element, one inside the other.
+_SHALLOW = 6
+
 
 def _through(attribute_start: str) -> str:
     """The inside of a tag up to and including the first attribute that starts like this."""
@@ -50,6 +59,37 @@ def _self_ending_element(tag: str) -> str:
     return rf"{_opening(tag)}{_up_to(tag)}(?:</\1\s*>)?"
 
 
+def _shallow_parts(tag: str, sees_other_names: bool = True) -> tuple[str, str, str]:
+    """The opening tag, content and closing tag of an element that is closed and shallow. Its name is the one group.
+
+    Tags of the other names that `tag` allows are skipped whole, attributes and all, or else are taken as text.
+    """
+    own = rf"\k<name>{_NAME_END}"
+    closing = f"</{own}{_REST_OF_TAG}"
+    other = f"[^<]++|<(?!/?{own})" + (f"(?:/?(?:{tag}){_NAME_END}{_REST_OF_TAG})?+" if sees_other_names else "")
+    content = f"(?:{other})*+"
+    for _ in range(_SHALLOW):
+        content = f"(?:{other}|<{own}{_REST_OF_TAG}{content}{closing})*+"
+    return f"<(?<name>{tag}){_NAME_END}{_REST_OF_TAG}", content, closing
+
+
+def _gap(tag: str) -> str:
+    """Everything before the next opening tag of that name."""
+    return f"(?:[^<]++|<(?!(?:{tag}){_NAME_END})(?:/(?:{tag}){_NAME_END}{_REST_OF_TAG})?+)*+"
+
+
+def _if_shallow(
+    html: Column, tag: str, by_pattern: Callable[[Column], Column], by_pieces: Callable[[Column], Column]
+) -> Column:
+    """One function of the fragment if all its outermost elements are closed and shallow, else one of its pieces."""
+    shallow = rf"(?i)\A{_gap(tag)}(?:{''.join(_shallow_parts(tag))}{_gap(tag)})*+\z"
+
+    def chosen(fragment: Column) -> Column:
+        return F.when(fragment.rlike(shallow), by_pattern(fragment)).otherwise(let(_pieces(fragment, tag), by_pieces))
+
+    return let(html, chosen)
+
+
 def _pieces(html: Column, tag: str | Column) -> Column:
     """The fragment cut into its tags of that name and the stretches between them."""
     pattern = rf"(?i)</?(?:NAME){_NAME_END}(?:{_REST_OF_TAG})?+|(?!\z){_up_to('NAME')}"
@@ -120,9 +160,12 @@ def find(html: Column, tag: str = _ANY_NAME, element_id: str | None = None, css_
     if tag in _SELF_ENDING:
         return F.regexp_extract(html, f"{opening}({_up_to(tag)})", 2)
 
+    start, inside, end = _shallow_parts(tag, sees_other_names=False)
+
     def content(onwards: Column) -> Column:
         name = F.lower(F.regexp_extract(onwards, r"\A<([^\s/>]++)", 1))
-        return let(name, lambda found: let(_pieces(onwards, found), lambda pieces: _first_content(pieces, found)))
+        paired = let(name, lambda found: let(_pieces(onwards, found), lambda pieces: _first_content(pieces, found)))
+        return F.coalesce(F.get(F.regexp_extract_all(onwards, F.lit(rf"(?i)\A{start}({inside}){end}"), 2), 0), paired)
 
     return let(F.regexp_extract(html, f"{opening}(?s).*+", 0), content)
 
@@ -137,7 +180,14 @@ def find_all(html: Column, tag: str, css_class: str | None = None) -> Column:
         chosen = F.filter(_extents(pieces, tag), lambda extent: pieces[extent.open].rlike(rf"\A{opening}"))
         return F.transform(chosen, lambda extent: _joined(pieces, extent.open + 1, extent.close))
 
-    return let(_pieces(html, tag), contents)
+    def matched(fragment: Column) -> Column:
+        start, inside, _ = _shallow_parts(tag)
+        return F.regexp_extract_all(fragment, F.lit(rf"(?i)\G{_gap(tag)}{start}(?=({inside}))"), 2)
+
+    # Within a closed element, only those of its own name are sure to be closed too.
+    if css_class or not tag.isalnum():
+        return let(_pieces(html, tag), contents)
+    return _if_shallow(html, tag, matched, contents)
 
 
 def outermost(html: Column, tag: str = _ANY_NAME) -> Column:
@@ -148,7 +198,10 @@ def outermost(html: Column, tag: str = _ANY_NAME) -> Column:
     def elements(pieces: Column) -> Column:
         return F.transform(_outer_extents(pieces, tag), lambda extent: _joined(pieces, extent.open, extent.close + 1))
 
-    return let(_pieces(html, tag), elements)
+    def matched(fragment: Column) -> Column:
+        return F.regexp_extract_all(fragment, F.lit(rf"(?i)\G{_gap(tag)}({''.join(_shallow_parts(tag))})"), 1)
+
+    return _if_shallow(html, tag, matched, elements)
 
 
 def children(html: Column, tag: str) -> Column:
@@ -163,7 +216,12 @@ def replace_elements(html: Column, replacement: str, tag: str = _ANY_NAME) -> Co
         opens = F.concat(outer["open"], F.array(F.array_size(pieces)))
         return F.array_join(F.zip_with(closes, opens, lambda end, start: _joined(pieces, end + 1, start)), replacement)
 
-    return let(_pieces(html, tag), lambda cut: let(_outer_extents(cut, tag), lambda outer: between(cut, outer)))
+    def matched(fragment: Column) -> Column:
+        literal = re.sub(REPLACEMENT_SYNTAX, r"\\\g<0>", replacement)
+        element = "".join(_shallow_parts(tag))
+        return F.regexp_replace(fragment, rf"(?i)\G(?<gap>{_gap(tag)}){element}", "${gap}" + literal)
+
+    return _if_shallow(html, tag, matched, lambda cut: let(_outer_extents(cut, tag), lambda outer: between(cut, outer)))
 
 
 def find_table(html: Column, css_class: str, heading: str) -> Column:

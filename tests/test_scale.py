@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.functions import html
@@ -137,6 +137,30 @@ def test_a_hundred_thousand_siblings_and_deeply_nested_tables_take_no_quadratic_
     assert evaluate(lambda page: html.find_table(page, "list", "Name"), pages) == ["<th> Name <th>City", None]
 
 
+def found_divs(page: Column) -> Column:
+    return F.array(
+        F.array(html.find(page, "div")),
+        html.find_all(page, "div"),
+        html.children(page, "div"),
+        F.array(html.replace_elements(page, "$1")),
+    )
+
+
+def test_closed_elements_are_found_without_cutting_the_page_into_its_tags(evaluate, monkeypatch):
+    monkeypatch.setattr(html, "_pieces", lambda page, _: F.raise_error(page).cast("array<string>"))
+    element = '<div title="</div>">b<br><DIV><li>c</div></Div >'
+    assert evaluate(found_divs, [f"a</div>{element}d"]) == [
+        [["b<br><DIV><li>c</div>"], ["b<br><DIV><li>c</div>", "<li>c"], [element], ["a</div>$1d"]]
+    ]
+
+
+def test_shallow_and_deep_elements_are_found_alike(evaluate):
+    nested = ["<div>" * depth + "x" + "</div>" * depth for depth in range(13)]
+    assert evaluate(found_divs, [f"{element}after" for element in nested[1:]]) == [
+        [[nested[depth - 1]], nested[depth - 1::-1], [nested[depth]], ["$1after"]] for depth in range(1, 13)
+    ]
+
+
 def shuffled_columns(df: DataFrame) -> list[set[str]]:
     """The columns that each shuffle of the plan carries."""
     plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
